@@ -197,8 +197,3 @@ Grid = Frequency | FrequencyColumn
 def shift(grid: Grid, aligned: str, periods: int | str) -> str:
     """The label that lies ``periods`` steps after an aligned time."""
     return grid.time_at(f"{grid.position(aligned)} + ({periods}) * {grid.step}")
-
-
-def time_range(grid: Grid, first: str, periods: int | str) -> str:
-    """An array of ``periods`` consecutive labels, starting at the aligned time ``first``."""
-    return f"transform(sequence(0, {periods} - 1), ahead -> {shift(grid, first, 'ahead')})"

@@ -37,6 +37,11 @@ def sample_quantiles(sorted_samples: str, levels: Sequence[float]) -> str:
     return f"array({', '.join(sample_quantile(sorted_samples, level) for level in levels)})"
 
 
+def certain_quantiles(values: str, levels: Sequence[float]) -> str:
+    """For each step's value, the quantiles of a forecast without any spread."""
+    return f"transform({values}, value -> array_repeat(value, {len(levels)}))"
+
+
 def normal_quantiles(means: str, deviations: str, levels: Sequence[float]) -> str:
     """For each step's mean and standard deviation, the array of its quantiles at ``levels``.
 

@@ -15,7 +15,10 @@ PARTS = {"ar": -1, "ma": 1, "seasonal_ar": -1, "seasonal_ma": 1}
 _POINTS_PER_CHUNK = 200_000
 _MAX_ITERATIONS = 10
 # A fit stops when a step lowers its information criterion by less than this.
-_SMALLEST_GAIN = 0.05
+_SMALLEST_GAIN = 0.1
+_DAMPING = 1e-3
+# A polynomial takes the first of these shares of its step that keeps it stable.
+_SHRINKAGES = np.array([1, 0.8, 0.5, 0.25, 0.07, 0.01, 0])
 
 
 def _multiply(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
@@ -37,7 +40,7 @@ def _divide(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
 
 def _is_stable(terms: np.ndarray) -> np.ndarray:
     """Whether all roots lie outside the unit circle, by the step-down recursion."""
-    stable = np.ones(terms.shape[1], bool)
+    stable = np.ones(terms.shape[1:], bool)
     while len(terms):
         stable &= np.abs(terms[-1]) < 0.9999
         reflection = np.where(stable, terms[-1], 0)
@@ -52,24 +55,41 @@ def _shocks(series: np.ndarray, polynomials: list[np.ndarray], season: int) -> t
     return _multiply(_multiply(undone, ar, 1), seasonal_ar, season), undone
 
 
-def _newton_step(shocks, undone, polynomials: list[np.ndarray], free: np.ndarray, season: int) -> np.ndarray:
-    """The Gauss-Newton step. A coefficient's derivative is a lagged copy of one filtered series."""
+def _linearised(shocks, undone, polynomials: list[np.ndarray], season: int) -> tuple[np.ndarray, np.ndarray]:
+    """Half the squared error's curvature and gradient in the terms, as Gauss and Newton see them.
+
+    The errors' derivative in a term is a lagged copy of one filtered series.
+    """
     ar, ma, seasonal_ar, seasonal_ma = polynomials
     filtered = (
         _multiply(undone, seasonal_ar, season),
-        -_divide(shocks, ma, 1),
+        _divide(-shocks, ma, 1),
         _multiply(undone, ar, 1),
-        -_divide(shocks, seasonal_ma, season),
+        _divide(-shocks, seasonal_ma, season),
     )
-    slopes = np.zeros((shocks.shape[1], len(free), len(shocks)))
+    slopes = np.zeros((shocks.shape[1], sum(map(len, polynomials)), len(shocks)))
     row = 0
     for terms, source, lag in zip(polynomials, filtered, (1, 1, season, season)):
         for power in range(1, len(terms) + 1):
             slopes[:, row, power * lag :] = source[: -power * lag].T
             row += 1
-    curvature = slopes @ slopes.swapaxes(1, 2) * (free.T[:, :, None] & free.T[:, None, :])
-    gradient = slopes @ shocks.T[:, :, None] * free.T[:, :, None]
-    return -np.linalg.solve(curvature + 1e-3 * np.eye(len(free)), gradient)[:, :, 0].T
+    return slopes @ slopes.swapaxes(1, 2) + _DAMPING * np.eye(row), slopes @ shocks.T[:, :, None]
+
+
+def _best_step(curvature: np.ndarray, gradient: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """The change in the ``free`` terms that minimises the linearised error."""
+    both_free = free[:, :, None] & free[:, None, :]
+    return -np.linalg.solve(np.where(both_free, curvature, np.eye(free.shape[1])), gradient * free[:, :, None])
+
+
+def _free_terms(orders: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For each row of four orders, which of the polynomials' stacked terms its model has."""
+    return np.concatenate([np.arange(width) < order[:, None] for order, width in zip(orders.T, widths)], axis=1)
+
+
+def _orders_of(candidates: pa.Array) -> np.ndarray:
+    listed = Ragged.of(candidates.flatten())
+    return listed.values[listed.starts[:, None] + np.arange(len(PARTS))]
 
 
 def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -78,19 +98,19 @@ def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np
     energy = (data * data).sum(axis=0)
     data /= np.sqrt(np.where(energy > 0, energy, 1))
     edges = np.cumsum(orders.max(axis=0))[:-1]
-    free = np.concatenate([np.arange(order.max())[:, None] < order for order in orders.T])
-    terms, sse, stride = np.zeros(free.shape), np.ones(len(energy)), np.ones(len(energy))
+    free = _free_terms(orders, orders.max(axis=0))
+    terms, sse, stride = np.zeros(free.T.shape), np.ones(len(energy)), np.ones(len(energy))
 
-    active = np.flatnonzero(free.any(axis=0) & (energy > 0))
+    active = np.flatnonzero(free.any(axis=1) & (energy > 0))
     shocks = undone = data = data[:, active]
     for _ in range(_MAX_ITERATIONS):
         if not len(active):
             break
         now = terms[:, active]
-        step = stride[active] * _newton_step(shocks, undone, np.split(now, edges), free[:, active], season)
+        step = _best_step(*_linearised(shocks, undone, np.split(now, edges), season), free[active])[:, :, 0].T
+        step *= stride[active]
         for current, change in zip(np.split(now, edges), np.split(step, edges)):
-            for shrink in (0.8, 0.6, 0.5, 0.3, 0.1, 0):
-                change[:, ~_is_stable(current + change)] *= shrink
+            change *= _SHRINKAGES[_is_stable(current[..., None] + change[..., None] * _SHRINKAGES).argmax(axis=1)]
         new_shocks, new_undone = _shocks(data, np.split(now + step, edges), season)
         new_sse = np.einsum("ij,ij->j", new_shocks, new_shocks)
         gain = series.lengths[active] * np.log(sse[active] / new_sse)
@@ -115,8 +135,7 @@ def fit_candidates(season: int):
 
     @F.arrow_udf(f"array<struct<{coefficients}, sse: double>>")
     def arma_fits(values: pa.Array, candidates: pa.Array, means: pa.Array) -> pa.Array:
-        series, mean, listed = Ragged.of(values), Ragged.of(means), Ragged.of(candidates.flatten())
-        orders = listed.values[listed.starts[:, None] + np.arange(len(PARTS))]
+        series, mean, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
         owner = mean.each(np.arange(len(values)))
         fitted = [Ragged(np.empty(order.sum()), order) for order in orders.T]
         sse = np.empty(len(owner))
@@ -131,10 +150,49 @@ def fit_candidates(season: int):
     return arma_fits
 
 
+def _polynomials_of(model: pa.StructArray) -> list[np.ndarray]:
+    return [sign * Ragged.of(model.field(part)).columns(align_ends=False) for part, sign in PARTS.items()]
+
+
+def _foreseen_errors(series: Ragged, fit: pa.StructArray, own_mean, orders, means: Ragged, season: int) -> np.ndarray:
+    owner, polynomials = means.each(np.arange(len(fit))), _polynomials_of(fit)
+    widths = np.maximum(orders.max(axis=0, initial=0), [len(terms) for terms in polynomials])
+    polynomials = [np.pad(terms, ((0, width - len(terms)), (0, 0))) for terms, width in zip(polynomials, widths)]
+    shocks, undone = _shocks(series.minus(own_mean).columns(), polynomials, season)
+    per_mean, _ = _shocks(Ragged(np.ones_like(series.values), series.lengths).columns(), polynomials, season)
+    sse, shift = (shocks * shocks).sum(axis=0), means.values - own_mean[owner]
+    of_mean = shift * (shift * (per_mean * per_mean).sum(axis=0)[owner] - 2 * (per_mean * shocks).sum(axis=0)[owner])
+
+    size = np.sqrt(np.where(sse > 0, sse, 1))
+    curvature, gradient = (part[owner] for part in _linearised(shocks / size, undone / size, polynomials, season))
+    free = _free_terms(orders, widths)
+    dropped = -(np.concatenate(polynomials).T[owner] * ~free)[:, :, None]
+    step = dropped + _best_step(curvature, gradient + curvature @ dropped, free)
+    return sse[owner] * (1 + (step * (2 * gradient + curvature @ step)).sum(axis=(1, 2))) + of_mean
+
+
+def foresee_errors(season: int):
+    """A Spark function that tells, without fitting them, about what squared error candidates would reach.
+
+    It takes the arguments of ``fit_candidates``, then a nearby fit and its mean. One linearisation
+    around that fit serves all candidates, as in score and Wald tests.
+    """
+
+    @F.arrow_udf("array<double>")
+    def arma_outlook(values: pa.Array, candidates: pa.Array, means: pa.Array, fit: pa.Array, mean: pa.Array) -> pa.Array:
+        series, assumed, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
+        sse = np.empty(len(orders))
+        for rows in chunks_by_length(series.lengths, _POINTS_PER_CHUNK):
+            own, around = assumed.elements_of(rows), (fit.take(rows), mean.to_numpy()[rows])
+            sse[own] = _foreseen_errors(series.take(rows), *around, orders[own], assumed.take(rows), season)
+        return Ragged(sse, assumed.lengths).to_arrow()
+
+    return arma_outlook
+
+
 def _continue(series: Ragged, model: pa.StructArray, season: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The expected future values, and each one's response to a shock in the first of them."""
-    polynomials = [sign * Ragged.of(model.field(part)).columns(align_ends=False) for part, sign in PARTS.items()]
-    ar, ma, seasonal_ar, seasonal_ma = polynomials
+    ar, ma, seasonal_ar, seasonal_ma = polynomials = _polynomials_of(model)
     plain, seasonal, mean = (model.field(name).to_numpy() for name in ("differences", "seasonal_differences", "constant"))
     differencing, seasonal_differencing = np.stack([-plain, plain * (plain - 1) / 2]), -seasonal[None]
 

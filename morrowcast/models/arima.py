@@ -1,8 +1,8 @@
 """One seasonal ARIMA model per series, with orders found by stepwise search.
 
 The search follows Hyndman and Khandakar (2008) and runs as a sequence of map-only Spark jobs. Each
-step fits every series' untried neighbours of its best model so far; a series whose best model
-stays is done, and takes no part in later steps.
+step fits those untried neighbours of a series' best model that promise to beat it. A series without
+any is done, and takes no part in later steps.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from morrowcast.errors import require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal
-from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates
+from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates, foresee_errors
 from morrowcast.kernels.regression import feature_effects
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts
 from morrowcast.operators.frames import derive, derive_once, stack
 from morrowcast.operators.stationarity import difference_until_level, ocsb_test
-from morrowcast.runtime import checkpoint, spread
+from morrowcast.runtime import checkpoint, spread, task_count
 
 # A candidate is [p, q, P, Q, 1 if it has a constant]. These are the search's starting points,
 _STARTS = ((2, 2, 1, 1, 1), (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (0, 0, 0, 0, 0))
@@ -87,7 +87,7 @@ class AutoARIMA(Model):
             if searching.isEmpty():
                 break
         p, q, seasonal_p, seasonal_q, has_constant = (f"best.candidate[{place}]" for place in range(5))
-        return stack(finished).selectExpr(
+        return stack(finished).coalesce(task_count(records.sparkSession)).selectExpr(
             *RECORD_KEY,
             f"array({p}, differences, {q}, {seasonal_p}, seasonal_differences, {seasonal_q}) AS arima_orders",
             "season_ok",
@@ -126,19 +126,28 @@ class AutoARIMA(Model):
             limits=f"array({self.max_p}, {self.max_q}, {seasonal_limits}, int(differences + seasonal_differences < 2))",
         )
 
-    def _search_step(self, searching: DataFrame, season: int) -> DataFrame:
-        """Fit each row's ``candidates``, update its ``best``, and list the next candidates."""
-        means = F.expr("transform(candidates, candidate -> centre * candidate[4])")
-        rows = searching.withColumn("fits", fit_candidates(season)("changes", "candidates", means))
+    def _criterion(self, sse: str) -> str:
+        """The information criterion of the ``candidate`` that has this squared error."""
         count, parameters = "size(changes)", f"({arrays.total('candidate')} + 1)"
         penalty = _PENALTIES[self.information_criterion].format(k=parameters, n=count)
-        criterion = f"{count} * (ln(2 * pi() * greatest(fit.sse / {count}, 1e-300)) + 1) + {penalty}"
-        scored = f"zip_with(candidates, fits, (candidate, fit) -> struct({criterion} AS criterion, candidate, fit))"
-        best = f"least(best, array_min({scored}))" if "best" in rows.columns else f"array_min({scored})"
-        rows = derive_once(rows, best=best, tried="concat(tried, candidates)").drop("fits")
+        return f"{count} * (ln(2 * pi() * greatest({sse} / {count}, 1e-300)) + 1) + {penalty}"
+
+    def _search_step(self, searching: DataFrame, season: int) -> DataFrame:
+        """Fit each row's ``candidates``, update its ``best``, and list the next candidates."""
+        inputs = "changes", "candidates", F.expr("transform(candidates, candidate -> centre * candidate[4])")
+        rows = searching.withColumn("fits", fit_candidates(season)(*inputs))
+        result = f"struct({self._criterion('fit.sse')} AS criterion, candidate, fit)"
+        winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {result}))"
+        best = f"least(best, {winner})" if "best" in rows.columns else winner
+        rows = derive_once(rows, best=best, tried="concat(tried, candidates)")
+
         moves = literal([[sign * change for change in move] for move in _MOVES for sign in (-1, 1)])
         neighbours = f"transform({moves}, move -> zip_with(best.candidate, move, (own, change) -> own + change))"
-        return derive(rows, candidates=_untried(neighbours))
+        outlook = foresee_errors(season)(*inputs, "best.fit", F.expr("centre * best.candidate[4]"))
+        rows = derive_once(rows, candidates=_untried(neighbours)).withColumn("outlook", outlook)
+        if_promising = f"if({self._criterion('sse')} < best.criterion, candidate, NULL)"
+        promising = f"array_compact(zip_with(candidates, outlook, (candidate, sse) -> {if_promising}))"
+        return derive(rows, candidates=promising).drop("fits", "outlook")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         rows = self.with_paths(spread(records, *RECORD_KEY).join(fitted, RECORD_KEY), task)

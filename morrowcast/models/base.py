@@ -9,8 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from morrowcast.functions.sql import aliased
-from morrowcast.operators.frames import derive
+from morrowcast.operators.frames import derive, derive_once
 
 # The columns that name a record, and with it a model fitted to that record alone.
 RECORD_KEY = ["series", "target_name", "cut"]
@@ -86,4 +85,4 @@ def carried_columns(records: DataFrame) -> list[str]:
 
 def as_forecasts(rows: DataFrame, records: DataFrame, mean: str, quantiles: str) -> DataFrame:
     """Reduce ``rows``, which were derived from ``records``, to the columns of a forecast."""
-    return rows.selectExpr(*carried_columns(records), *aliased({"mean": mean, "quantiles": quantiles}))
+    return derive_once(rows, mean=mean, quantiles=quantiles).select(*carried_columns(records), "mean", "quantiles")

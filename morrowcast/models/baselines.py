@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
+from morrowcast.functions.quantiles import certain_quantiles
 from morrowcast.models.base import Model, Task, as_forecasts
 from morrowcast.operators.frames import derive_once
 
@@ -31,7 +32,7 @@ class Baseline(Model):
 
     def forecast(self, records: DataFrame, fitted: None, task: Task, levels: Sequence[float]) -> DataFrame:
         paths = derive_once(records, mean=self.path(task))
-        return as_forecasts(paths, records, "mean", f"transform(mean, value -> array_repeat(value, {len(levels)}))")
+        return as_forecasts(paths, records, "mean", certain_quantiles("mean", levels))
 
 
 @dataclass(frozen=True)

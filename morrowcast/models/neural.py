@@ -33,7 +33,7 @@ from morrowcast.models.base import Model, Task, carried_columns
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import salted_lookup
 from morrowcast.operators.windows import latest_window, sliding_windows
-from morrowcast.runtime import checkpoint, task_count
+from morrowcast.runtime import cached, checkpoint, task_count
 
 # An epoch repeats its windows until it has this many batches, however little data there is.
 MIN_BATCHES_PER_EPOCH = 50
@@ -117,13 +117,10 @@ class NeuralModel(Model):
         plan = checkpoint(_training_plan(records, task, min_context))
         planned = salted_lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
         windows = sliding_windows(planned, learner.shape.context, task.horizon, "stride", task.step, min_context)
-        shards = _in_shards(windows, []).persist()
-        try:
-            state = plan.selectExpr(*_NETWORK_KEY, "shards", "cast(array() AS array<double>) AS losses")
+        state = plan.selectExpr(*_NETWORK_KEY, "shards", "cast(array() AS array<double>) AS losses")
+        with cached(_in_shards(windows, [])) as shards:
             for epoch in range(self.epochs):
                 state = checkpoint(self._run_epoch(shards, state, learner, epoch))
-        finally:
-            shards.unpersist()
         return state
 
     def _run_epoch(self, shards: DataFrame, state: DataFrame, learner: Learner, epoch: int) -> DataFrame:

@@ -41,10 +41,10 @@ _HOUR_OF_SESSION = "left(training_session, 13)"
 
 @dataclass(frozen=True)
 class Layout:
-    """The entries that show that a session has stored a model, and its training series."""
+    """The entries that show that a session has stored a model, and that it is complete."""
 
     model: str = sessions.PARAMS
-    training_series: str = sessions.TRAINING_SERIES
+    when_complete: tuple[str, ...] = (sessions.MANIFEST,)
 
 
 def with_sessions(listing: DataFrame) -> DataFrame:
@@ -57,8 +57,7 @@ def with_sessions(listing: DataFrame) -> DataFrame:
 
 def latest_sessions(listing: DataFrame, layout: Layout) -> DataFrame:
     """Per partition: ``session_count``, the ``latest_session`` and whether that ``is_complete``."""
-    needed = (sessions.METRICS, layout.training_series, sessions.MANIFEST)
-    complete = " AND ".join(f"bool_or(entry = {literal(entry)})" for entry in needed)
+    complete = " AND ".join(f"bool_or(entry = {literal(entry)})" for entry in layout.when_complete)
     found = summarise(with_sessions(listing), SESSION_KEY, is_complete=complete)
     return summarise(
         found,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from morrowcast.functions.sql import aliased, literal, quote, quote_all, struct_of
 
@@ -50,10 +50,9 @@ def column_comments(rows: DataFrame) -> dict[str, str]:
 def with_comments(rows: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     """Attach descriptions to columns. Parquet files and catalog tables keep them."""
 
-    def described(field: StructField) -> StructField:
+    def described(field: StructField) -> Column | str:
         if field.name not in comments:
-            return field
-        metadata = {**field.metadata, "comment": comments[field.name]}
-        return StructField(field.name, field.dataType, field.nullable, metadata)
+            return quote(field.name)
+        return F.expr(quote(field.name)).alias(field.name, metadata=field.metadata | {"comment": comments[field.name]})
 
-    return rows.to(StructType([described(field) for field in rows.schema]))
+    return rows.select(*map(described, rows.schema))

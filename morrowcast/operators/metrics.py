@@ -1,8 +1,8 @@
 """Forecast accuracy, per series and overall.
 
-Everything here reads *points*: one row per forecast period with ``actual``, the ``mean``
-forecast, its ``quantiles`` at ``SCORED_LEVELS`` and the series' ``seasonal_error``. Division by
-zero gives null, and means skip nulls.
+Everything here reads *tested forecasts*: one row per record with the arrays ``held_out`` (the actual
+values), ``mean`` and ``quantiles`` (per period, at ``SCORED_LEVELS``), and its ``seasonal_error``.
+Division by zero gives null, and means skip nulls.
 """
 
 from __future__ import annotations
@@ -33,18 +33,31 @@ METRIC_DESCRIPTIONS = {
 METRICS = tuple(METRIC_DESCRIPTIONS)
 
 SCORED_LEVELS = (0.025, *DECILES, 0.975)
-LOWER, MEDIAN, UPPER = (f"quantiles[{SCORED_LEVELS.index(level)}]" for level in (0.025, 0.5, 0.975))
+# The sums that let scores be pooled exactly.
+SCORE_SUMS = ("point_count", "absolute_error", "absolute_actual", "quantile_loss")
 # An interval's score rises by 2 / 5% for each unit by which it misses the actual value.
 _MISS_PENALTY = 40
 
 
+def _quantile(level: float) -> str:
+    return f"q[{SCORED_LEVELS.index(level)}]"
+
+
+def _per_period(term: str) -> str:
+    """An array of ``term``, an expression of each period's ``actual`` value and quantiles ``q``."""
+    return f"zip_with(held_out, quantiles, (actual, q) -> {term})"
+
+
+MEDIANS = _per_period(_quantile(0.5))
+
+
 def seasonal_error(values: str, season: int | str) -> str:
     """The scale of MASE and MSIS: the mean change over a season, or over a step if none fits."""
     return arrays.mean_absolute_difference(values, f"if(size({values}) > {season}, {season}, 1)")
 
 
 def _quantile_loss(level: float) -> str:
-    miss = f"(actual - quantiles[{SCORED_LEVELS.index(level)}])"
+    miss = f"(actual - {_quantile(level)})"
     return f"greatest({literal(2 * level)} * {miss}, {literal(2 * level - 2)} * {miss})"
 
 
@@ -57,55 +70,69 @@ def _with_pooled_ratios(sums: DataFrame) -> DataFrame:
     )
 
 
-def score_points(points: DataFrame, keys: Sequence[str], /, **others: str) -> DataFrame:
-    """The eight metrics per group, with ``mae``, ``bias``, ``coverage``, ``mean_width`` and sums.
+def score_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Add the eight metrics, ``SCORE_SUMS``, ``mae``, ``coverage`` and ``mean_width`` to each row.
 
-    Catalyst drops whichever of them the caller does not select. ``others`` are further aggregates.
+    Nothing is shuffled, and Catalyst drops whichever columns the caller does not select.
     """
-    error = f"abs(actual - {MEDIAN})"
-    outside = f"greatest({LOWER} - actual, 0D) + greatest(actual - {UPPER}, 0D)"
-    sums = summarise(
-        points,
-        keys,
-        point_count="count(*)",
-        seasonal_error="max(seasonal_error)",
-        absolute_error=f"sum({error})",
-        absolute_actual="sum(abs(actual))",
-        quantile_loss=f"sum({' + '.join(map(_quantile_loss, DECILES))}) / {len(DECILES)}",
-        mae=f"avg({error})",
-        bias=f"avg({MEDIAN} - actual)",
-        mse="avg((actual - mean) * (actual - mean))",
-        mase=f"try_divide(avg({error}), max(seasonal_error))",
-        mape=f"avg(try_divide({error}, abs(actual)))",
-        smape=f"avg(try_divide(2 * {error}, abs(actual) + abs({MEDIAN})))",
-        msis=f"try_divide(avg({UPPER} - {LOWER} + {_MISS_PENALTY} * ({outside})), max(seasonal_error))",
-        mean_width=f"avg({UPPER} - {LOWER})",
-        coverage=f"avg(if({LOWER} <= actual AND actual <= {UPPER}, 1D, 0D))",
-        **others,
+    lower, median, upper = map(_quantile, (0.025, 0.5, 0.975))
+    error, outside = f"abs(actual - {median})", f"greatest({lower} - actual, actual - {upper}, 0D)"
+
+    def total(term: str) -> str:
+        return arrays.total(_per_period(term))
+
+    def mean(term: str) -> str:
+        return f"{total(term)} / size(held_out)"
+
+    def mean_ratio(part: str, whole: str) -> str:
+        return f"try_divide({total(f'coalesce(try_divide({part}, {whole}), 0D)')}, {total(f'double({whole} <> 0)')})"
+
+    scores = derive(
+        forecasts,
+        point_count="bigint(size(held_out))",
+        absolute_error=total(error),
+        absolute_actual=arrays.total("held_out", "abs(v)"),
+        quantile_loss=f"{total(' + '.join(map(_quantile_loss, DECILES)))} / {len(DECILES)}",
+        mae=mean(error),
+        mse=f"{arrays.total('zip_with(held_out, mean, (a, b) -> a - b)', 'v * v')} / size(held_out)",
+        mase=f"try_divide({mean(error)}, seasonal_error)",
+        mape=mean_ratio(error, "abs(actual)"),
+        smape=mean_ratio(f"2 * {error}", f"abs(actual) + abs({median})"),
+        msis=f"try_divide({mean(f'{upper} - {lower} + {_MISS_PENALTY} * {outside}')}, seasonal_error)",
+        mean_width=mean(f"{upper} - {lower}"),
+        coverage=mean(f"double({outside} = 0)"),
     )
-    return _with_pooled_ratios(sums)
+    return _with_pooled_ratios(scores)
 
 
 def pool_scores(scores: DataFrame, keys: Sequence[str], /, **others: str) -> DataFrame:
-    """Merge the scores of many series.
+    """Merge the scores of many series into one row per group of ``keys``, with further aggregates.
 
     Five metrics are averaged over the series, ``rmse`` is the root of the averaged ``mse``, and
-    ``nd`` and ``mean_wquantileloss`` divide sums over all points. A group of one row keeps its values.
+    ``nd`` and ``mean_wquantileloss`` divide sums over all points.
     """
-    summed = ("point_count", "absolute_error", "absolute_actual", "quantile_loss")
     averaged = ("mse", "mase", "mape", "smape", "msis")
-    merged = {name: f"sum({name})" for name in summed} | {name: f"avg({name})" for name in averaged}
+    merged = {name: f"sum({name})" for name in SCORE_SUMS} | {name: f"avg({name})" for name in averaged}
     return _with_pooled_ratios(summarise(scores, keys, **merged, **others))
 
 
-def with_overall_scores(scores: DataFrame, keys: Sequence[str], /, **others: str) -> DataFrame:
-    """Keep each series' scores and add their pool per group of ``keys``, in one pass.
+def _periods(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    periods = forecasts.selectExpr(*keys, "quantiles", "posexplode(held_out) AS (ahead, actual)")
+    return periods.selectExpr(*keys, "ahead", "actual", "quantiles[ahead] AS q")
 
-    Pooled rows have null as ``series`` and ``target_name``.
-    """
-    both = scores.selectExpr("*", "explode(array(false, true)) AS _is_overall")
-    blanked = derive(both, **{name: f"if(_is_overall, NULL, {name})" for name in ("series", "target_name")})
-    return pool_scores(blanked, [*keys, "series", "target_name"], **others)
+
+def errors_by_step(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median's ``mae``, ``rmse``, ``bias`` and ``nd`` per group and ``horizon_step``, counted from 1."""
+    error = f"{_quantile(0.5)} - actual"
+    return summarise(
+        _periods(forecasts, keys),
+        [*keys, "ahead + 1 AS horizon_step"],
+        point_count="count(*)",
+        mae=f"avg(abs({error}))",
+        rmse=f"sqrt(avg(({error}) * ({error})))",
+        bias=f"avg({error})",
+        nd=f"try_divide(sum(abs({error})), sum(abs(actual)))",
+    )
 
 
 def series_labels(target_column: str, identifiers: Sequence[str]) -> dict[str, str]:
@@ -114,14 +141,15 @@ def series_labels(target_column: str, identifiers: Sequence[str]) -> dict[str, s
     return {column: f"coalesce({value}, {literal(AGGREGATED)})" for column, value in names.items()}
 
 
-def calibration(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def calibration(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``decile``, the share of actual values below it, and at or below it."""
 
     def shares(comparison: str) -> str:
-        tests = (f"actual {comparison} quantiles[{SCORED_LEVELS.index(level)}]" for level in DECILES)
+        tests = (f"actual {comparison} {_quantile(level)}" for level in DECILES)
         return f"array({', '.join(f'count_if({test}) / count(*)' for test in tests)})"
 
-    groups = summarise(points, keys, point_count="count(*)", below=shares("<"), reached=shares("<="))
+    periods = _periods(forecasts, keys)
+    groups = summarise(periods, keys, point_count="count(*)", below=shares("<"), reached=shares("<="))
     return groups.selectExpr("*", "posexplode(below) AS (place, share_below)").selectExpr(
         *keys, "place + 1 AS decile", "point_count", "share_below", "reached[place] AS share_at_or_below"
     )

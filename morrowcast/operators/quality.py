@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from morrowcast.functions.calendar import WEEKLY_CODES, Frequency, shift
 from morrowcast.functions.sql import aliased, all_present, literal, quote, quote_all, struct_of
@@ -100,10 +100,10 @@ def missing_ranges(history: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def grid_mismatches(history: DataFrame, spec: SeriesSpec, start: str, periods: int) -> DataFrame:
+def grid_mismatches(history: DataFrame, spec: SeriesSpec, start: Column, periods: int) -> DataFrame:
     """The series whose times are not exactly the ``periods`` labels from the aligned time ``start``."""
-    series = pack_series(placed_rows(history, spec), spec.without_values())
-    expected = f"first_time = {start} AND last_time = {shift(spec.grid, start, periods - 1)}"
+    series = pack_series(placed_rows(history, spec), spec.without_values()).withColumn("_start", start)
+    expected = f"first_time = _start AND last_time = {shift(spec.grid, '_start', periods - 1)}"
     return series.where(f"reason IS NOT NULL OR NOT ({expected})").selectExpr(
         *spec.key_columns, "coalesce(reason, 'wrong_range') AS reason", "row_count", "first_time", "last_time"
     )

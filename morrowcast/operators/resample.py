@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from morrowcast.errors import require_integer
 from morrowcast.functions.sql import quote, quote_all, struct_of
 from morrowcast.operators.frames import derive, derive_once
-from morrowcast.operators.series import gather_periods
+from morrowcast.operators.series import Fact, gather_periods
 from morrowcast.operators.skew import top_rows
 from morrowcast.spec import SMALLEST_MAX_LENGTH, SeriesSpec
 
@@ -25,7 +25,7 @@ def resample(history: DataFrame, spec: SeriesSpec, values: Mapping[str, str]) ->
     Periods without rows are absent; close the gaps with one of the functions below. The table
     also has ``first_seen`` and ``last_seen``, the times of the earliest and latest row.
     """
-    facts = {"first_seen": ("min", "min(_time)"), "last_seen": ("max", "max(_time)")}
+    facts = {"first_seen": Fact("min", "min(_time)"), "last_seen": Fact("max", "max(_time)")}
     return gather_periods(history, spec, values, facts)
 
 

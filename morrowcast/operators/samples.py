@@ -20,7 +20,7 @@ from morrowcast.spec import SeriesSpec
 SAMPLE_COUNT = 100
 
 
-def sampled_points(
+def tested_samples(
     forecasts: DataFrame,
     series: DataFrame,
     spec: SeriesSpec,
@@ -28,7 +28,7 @@ def sampled_points(
     season: int,
     sample_count: int = SAMPLE_COUNT,
 ) -> DataFrame:
-    """Pair complete sets of ``samples`` with the actual values, as points for scoring.
+    """Pair complete sets of ``samples`` with the actual values: one tested forecast per record and model.
 
     A set counts if it has exactly ``sample_count`` draws, all finite, for a period that its series
     has. The seasonal error is taken from the history before the first period that a model scored.
@@ -50,9 +50,15 @@ def sampled_points(
     placed = f"transform(sent, s -> struct({place} AS place, s.mean AS mean, s.quantiles AS quantiles))"
     known = derive_once(paired, sent=f"filter({placed}, s -> s.place >= 0 AND s.place < size(target_values))")
     known = derive_once(known.where("size(sent) > 0"), before="slice(target_values, 1, array_min(sent.place))")
-    scaled = derive_once(known, seasonal_error=arrays.mean_absolute_difference("before", season))
-    point = "struct(target_values[s.place] AS actual, s.mean AS mean, s.quantiles AS quantiles)"
-    return scaled.selectExpr("series", "target_name", "model", "seasonal_error", f"inline(transform(sent, s -> {point}))")
+    return known.selectExpr(
+        "series",
+        "target_name",
+        "model",
+        f"{arrays.mean_absolute_difference('before', season)} AS seasonal_error",
+        "transform(sent, s -> target_values[s.place]) AS held_out",
+        "sent.mean AS mean",
+        "sent.quantiles AS quantiles",
+    )
 
 
 def with_sample_bounds(forecasts: DataFrame, levels: Sequence[float]) -> DataFrame:

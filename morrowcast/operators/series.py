@@ -7,56 +7,84 @@ A *series table* has one row per series:
 * ``first_time``, ``last_time``, ``row_count``, ``period_count``: what the input held for it;
 * ``reason``: why it cannot be used, or null. A series with a reason has no points.
 
-Rows are first reduced to one per series and period, with map-side combining. However many rows a
-key holds, no later step sees more of them than its time span has periods, nor more than twice
-``max_length``. Splits, forecasts and scores then work on whole series without another shuffle.
+Ordinary series are gathered in a single shuffle. A series with very many rows is first reduced to
+one row per period, with map-side combining, so that no task sees more of it than its time span has
+periods, nor more than twice ``max_length``. Splits, forecasts and scores then work on whole series
+without another shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import aliased, all_finite, first_label, literal, quote, quote_all, struct_of
-from morrowcast.operators.frames import derive, derive_once, summarise
+from morrowcast.operators.frames import derive, derive_once, stack, summarise
+from morrowcast.operators.skew import split_off_crowded
 from morrowcast.operators.validation import check_schema, is_missing, time_of
 from morrowcast.spec import SeriesSpec
 
-# A fact about a series: the aggregate that merges it, and its value for a single period.
-Fact = tuple[str, str]
 
-_EXTENT: dict[str, Fact] = {
-    "first_time": ("min", "_aligned"),
-    "last_time": ("max", "_aligned"),
-    "row_count": ("sum", "count(*)"),
-    "period_count": ("sum", "1L"),
+class Fact(NamedTuple):
+    """A column of the series table, as an aggregate over one period's rows and a function that merges those.
+
+    The aggregate may use ``_time``, a row's wall-clock time, and ``_aligned``, its period's label.
+    ``of_series`` is its counterpart over a whole series' rows, where that has to differ.
+    """
+
+    merge: str
+    of_period: str
+    of_series: str | None = None
+
+
+def _distinct_count(value: str) -> str:
+    return f"bigint(size(array_distinct(collect_list({value}))))"
+
+
+_EXTENT = {
+    "first_time": Fact("min", "_aligned", "min(_aligned)"),
+    "last_time": Fact("max", "_aligned", "max(_aligned)"),
+    "row_count": Fact("sum", "count(*)"),
+    "period_count": Fact("sum", "bigint(_aligned IS NOT NULL)", _distinct_count("_aligned")),
 }
 
 
+def _with_periods(history: DataFrame, spec: SeriesSpec) -> DataFrame:
+    time = time_of(history, spec)
+    return derive(history, _time=time, _aligned=spec.frequency.align(time))
+
+
+def _point(spec: SeriesSpec, values: Mapping[str, str]) -> str:
+    return struct_of({"_position": spec.frequency.position("_aligned"), **values})
+
+
+def _gather_rows(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]) -> DataFrame:
+    """Make a point of every row, for series that are known to have few."""
+    rows = derive(_with_periods(history, spec), _series=spec.series_key).repartition("_series")
+    points = f"sort_array(collect_list({_point(spec, {name: quote(name) for name in spec.values})}))"
+    columns = {name: fact.of_series or fact.of_period for name, fact in (_EXTENT | facts).items()}
+    # Grouping sorts by its first column, and numbers compare much faster than structs.
+    series = summarise(rows, ["xxhash64(_series) AS _hash", "_series AS series"], **columns, points=points).drop("_hash")
+    return series if spec.max_length is None else derive(series, points=arrays.take_last("points", spec.max_length))
+
+
 def gather_periods(
     history: DataFrame, spec: SeriesSpec, values: Mapping[str, str], facts: Mapping[str, Fact]
 ) -> DataFrame:
-    """Aggregate rows to periods, and periods to series with sorted ``points``.
-
-    Args:
-        values: The aggregate that gives each value column its value in a period.
-        facts: Columns to compute besides the series' extent. They may use ``_time``, a row's
-            wall-clock time, and ``_aligned``, the period's label.
-    """
-    facts = {**_EXTENT, **facts}
-    timed = derive(history, _time=time_of(history, spec))
-    aligned = derive(timed, _aligned=spec.frequency.align("_time"))
+    """Make a point of every period by the aggregates in ``values``, for series of any number of rows."""
+    facts = _EXTENT | facts
     periods = summarise(
-        aligned,
+        _with_periods(history, spec),
         [*quote_all(spec.keys), "_aligned"],
         _series=spec.series_key,
-        _point=struct_of({"_position": spec.frequency.position("_aligned"), **values}),
-        **{f"_{name}": value for name, (_, value) in facts.items()},
+        _point=_point(spec, values),
+        **{f"_{name}": fact.of_period for name, fact in facts.items()},
     ).selectExpr(*(f"_{name} AS {name}" for name in ("series", "point", *facts)))
-    merged = {name: f"{merge}({name})" for name, (merge, _) in facts.items()}
+    merged = {name: f"{fact.merge}({name})" for name, fact in facts.items()}
     if spec.max_length is None:
         return summarise(periods, ["series"], **merged, points="sort_array(collect_list(point))")
     return _gather_latest(periods, merged, span=f"{spec.max_length}L * {spec.grid.step}")
@@ -77,6 +105,20 @@ def _gather_latest(periods: DataFrame, merged: Mapping[str, str], span: str) ->
     return derive_once(series, points=f"filter(points, point -> point._position > {last} - {span})")
 
 
+def _fault_facts(history: DataFrame, spec: SeriesSpec, compare_times: bool) -> dict[str, Fact]:
+    frequency = spec.frequency
+    missing = [*(is_missing(history, name) for name in spec.keys), "_aligned IS NULL", f"NOT {all_finite(spec.measures)}"]
+    phase, off_grid = f"pmod({frequency.position('_aligned')}, {frequency.step})", frequency.is_off_grid("_aligned")
+    repeats = Fact("max", "count(DISTINCT _time) < count(*)", f"{_distinct_count('_time')} < count(*)")
+    return {
+        "has_missing": Fact("max", f"max({' OR '.join(missing)})"),
+        "repeats_time": repeats if compare_times else Fact("max", "false"),
+        "is_off_grid": Fact("max", off_grid, f"max({off_grid})"),
+        "lowest_phase": Fact("min", phase, f"min({phase})"),
+        "highest_phase": Fact("max", phase, f"max({phase})"),
+    }
+
+
 def pack_series(
     history: DataFrame, spec: SeriesSpec, min_length: int = 1, *, compare_times: bool = False
 ) -> DataFrame:
@@ -84,22 +126,19 @@ def pack_series(
 
     ``reason`` is the first that applies of ``missing_value``, ``duplicate_time``,
     ``duplicate_period``, ``weekend``, ``gap`` and ``too_short``. Telling two rows at the very same
-    time from two rows in one period costs a shuffle, so it is done only with ``compare_times``.
+    time from two rows in one period costs extra, so it is done only with ``compare_times``.
+
+    The key columns are scanned at once, to find the series that need the cautious plan.
     """
     check_schema(history.schema, spec)
-    grid, frequency = spec.grid, spec.frequency
-    missing_keys = [is_missing(history, name) for name in spec.keys]
-    missing = " OR ".join([*missing_keys, "_aligned IS NULL", f"NOT min({all_finite(spec.measures)})"])
-    phase = f"pmod({frequency.position('_aligned')}, {frequency.step})"
-    facts = {
-        "has_missing": ("max", missing),
-        "repeats_time": ("max", "count(DISTINCT _time) < count(*)" if compare_times else "false"),
-        "is_off_grid": ("max", frequency.is_off_grid("_aligned")),
-        "lowest_phase": ("min", phase),
-        "highest_phase": ("max", phase),
-    }
-    series = gather_periods(history, spec, {name: f"max({quote(name)})" for name in spec.values}, facts)
-
+    facts, parts = _fault_facts(history, spec, compare_times), []
+    ordinary, crowded = split_off_crowded(history, spec.keys)
+    if ordinary is not None:
+        parts.append(_gather_rows(ordinary, spec, facts))
+    if crowded is not None:
+        parts.append(gather_periods(crowded, spec, {name: f"max({quote(name)})" for name in spec.values}, facts))
+
+    grid = spec.grid
     span = f"{grid.position('last_time')} - {grid.position('first_time')}"
     kept = "period_count" if spec.max_length is None else f"least(period_count, {spec.max_length})"
     reason = first_label(
@@ -112,7 +151,7 @@ def pack_series(
             "too_short": f"{kept} < {min_length}",
         }
     )
-    return derive(series, reason=reason).selectExpr(
+    return derive(stack(parts), reason=reason).selectExpr(
         "series", "reason", *_EXTENT, "if(reason IS NULL, points, NULL) AS points"
     )
 

@@ -1,4 +1,4 @@
-"""Joins and rankings that stay parallel when one key holds a large share of the rows."""
+"""Groupings, joins and rankings that stay parallel when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -6,11 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from morrowcast.functions.sql import quote_all
+from morrowcast.functions.sql import is_in, quote_all
 from morrowcast.operators.frames import derive, summarise
 
 LOOKUP_SALTS = 16
 TOP_ROWS_SALTS = 256
+CROWDED_ROWS = 50_000
+_PROBED_SHARE = 1 / 500
+_MOST_CROWDED_KEYS = 256
+
+
+def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """Divide a table into the rows of ordinary keys and those of keys with very many rows.
+
+    Every row lands in exactly one part, and an empty part is ``None``. Key sizes are estimated from
+    a thin probe of the key columns, which decides only which way a key goes. A key of twice
+    ``CROWDED_ROWS`` passes for ordinary with a chance below 1e-14. If there are too many crowded
+    keys to list, or no keys at all, the whole table counts as crowded.
+    """
+    if not keys:
+        return None, rows
+    key = f"xxhash64({', '.join(quote_all(keys))})"
+    sizes = summarise(rows.sample(_PROBED_SHARE, seed=0), [f"{key} AS _key"], _rows="count(*)")
+    found = sizes.where(f"_rows >= {CROWDED_ROWS * _PROBED_SHARE}").take(_MOST_CROWDED_KEYS + 1)
+    if not found:
+        return rows, None
+    if len(found) > _MOST_CROWDED_KEYS:
+        return None, rows
+    is_crowded = is_in(key, [row["_key"] for row in found])
+    return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
 def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:

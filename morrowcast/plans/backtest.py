@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
+from morrowcast.functions.quantiles import certain_quantiles
 from morrowcast.functions.sql import aliased, literal, struct_of
 from morrowcast.models import Baseline, Task
 from morrowcast.models.base import carried_columns
@@ -17,7 +18,7 @@ from morrowcast.operators.windows import TRAINING_HORIZONS
 
 
 def with_seasonal_error(records: DataFrame, season: int | str) -> DataFrame:
-    return derive_once(records, seasonal_error=seasonal_error("target_values", season))
+    return derive(records, seasonal_error=seasonal_error("target_values", season))
 
 
 def by_period(forecasts: DataFrame, task: Task, /, **columns: str) -> DataFrame:
@@ -42,13 +43,12 @@ def baseline_forecasts(records: DataFrame, models: Sequence[Baseline], task: Tas
     return by_period(paths, task, **{model.column_prefix: model.column_prefix for model in models})
 
 
-def baseline_points(records: DataFrame, models: Sequence[Baseline], task: Task, cuts: Sequence[int]) -> DataFrame:
-    """The backtest points of several baselines, told apart by ``model``, from one pass over the records."""
+def tested_baselines(records: DataFrame, models: Sequence[Baseline], task: Task, cuts: Sequence[int]) -> DataFrame:
+    """The tested forecasts of several baselines, told apart by ``model``, from one pass over the records."""
     tested = with_seasonal_error(hold_out(records, cuts, task.horizon, task.step), task.season)
     paths = [struct_of({"model": literal(model.label), "mean": model.path(task)}) for model in models]
     forecasts = tested.selectExpr(*carried_columns(tested), f"inline(array({', '.join(paths)}))")
-    points = by_period(forecasts, task, actual="held_out", mean="mean")
-    return derive(points, quantiles=f"array({', '.join(['mean'] * len(SCORED_LEVELS))})")
+    return derive_once(forecasts, quantiles=certain_quantiles("mean", SCORED_LEVELS))
 
 
 def best_baseline_forecasts(

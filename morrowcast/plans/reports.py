@@ -9,19 +9,10 @@ from pyspark.sql import DataFrame
 from morrowcast.functions.sql import aliased, literal, quote, quote_all, struct_of
 from morrowcast.models import Model
 from morrowcast.operators.frames import derive, stack, summarise, with_comments
-from morrowcast.operators.metrics import (
-    AGGREGATED,
-    METRIC_DESCRIPTIONS,
-    METRICS,
-    SCORED_LEVELS,
-    score_points,
-    series_labels,
-    with_overall_scores,
-)
+from morrowcast.operators.metrics import AGGREGATED, METRIC_DESCRIPTIONS, METRICS, pool_scores, series_labels
 from morrowcast.operators.selection import displayed_rows
 from morrowcast.operators.series import point_columns, unpack_in_order
 from morrowcast.operators.windows import WINDOW_COLUMN
-from morrowcast.plans.backtest import backtest_points
 from morrowcast.plans.session import Session
 from morrowcast.settings import TrainingSettings
 
@@ -71,13 +62,17 @@ def _model_params(model: Model, settings: TrainingSettings) -> str:
     return f"to_json({struct_of(fields | {'model_parameters': _options_struct(model.options)})})"
 
 
-def _on_overall_rows(values_by_label: dict[str, str]) -> str:
-    branches = " ".join(f"WHEN {literal(label)} THEN {value}" for label, value in values_by_label.items())
-    return f"if(target_name IS NULL, CASE model {branches} END, NULL)"
+def _by_model(values: dict[str, str]) -> str:
+    return f"CASE model {' '.join(f'WHEN {literal(label)} THEN {value}' for label, value in values.items())} END"
+
+
+def _over_windows(scores: DataFrame, keys: Sequence[str], /, **others: str) -> DataFrame:
+    means = {name: f"avg({name})" for name in METRICS}
+    return summarise(scores, keys, point_count="sum(point_count)", **means, **others)
 
 
 def session_metrics(session: Session) -> DataFrame:
-    """Score a session's backtests: per series and window, their means, and one overall row per model.
+    """A session's scores: one overall row per model, each series' mean over the windows, and each window's.
 
     The overall row averages the windows' overall metrics. Only it has ``run_time`` and ``model_params``.
     """
@@ -85,38 +80,33 @@ def session_metrics(session: Session) -> DataFrame:
     spec, windows, sizes = settings.spec, settings.rolling_windows, training_sizes(settings.horizon)
     partitions = {name: f"_partition{place}" for place, name in enumerate(spec.partitions)}
     run = [*partitions.values(), "model"]
-    backtests = derive(session.backtests(), **{own: f"series.{quote(name)}" for name, own in partitions.items()})
-    scores = score_points(backtest_points(backtests, settings.task), [*run, "cut", "series", "target_name", "length"])
-    rows = with_overall_scores(scores, [*run, "cut"], **sizes)
-
-    if windows.count == 1:
-        rows = derive(rows, _window=literal(AGGREGATED))
-    else:
-        own_window = f"if(target_name IS NULL, NULL, string({windows.index_of('cut')}))"
-        rows = summarise(
-            rows.selectExpr("*", f"explode(array_compact(array({literal(AGGREGATED)}, {own_window}))) AS _window"),
-            [*run, "series", "target_name", "_window"],
-            point_count="sum(point_count)",
-            **{name: f"avg({name})" for name in METRICS},
-            **{name: f"min({name})" for name in sizes},
-        )
+    scores = derive(session.backtests(), **{own: f"series.{quote(name)}" for name, own in partitions.items()})
+    overall, per_series = pool_scores(scores, [*run, "cut"], **sizes), [scores]
+    if windows.count > 1:
+        overall = _over_windows(overall, run, **{name: f"min({name})" for name in sizes})
+        means = _over_windows(scores, [*run, "series", "target_name"])
+        per_series = [means, derive(scores, _window=f"string({windows.index_of('cut')})")]
+    overall = derive(
+        overall,
+        _window=literal(AGGREGATED),
+        run_time=_by_model({label: literal(session.params(label)["run_time"]) for label in settings.labels}),
+        model_params=_by_model({model.label: _model_params(model, settings) for model in settings.models}),
+    )
     columns = {
         **partitions,
         **series_labels("target_column", spec.identifiers),
-        **{name: name for name in ("model", "point_count", *METRICS)},
-        "run_time": _on_overall_rows({label: literal(session.params(label)["run_time"]) for label in settings.labels}),
-        "model_params": _on_overall_rows({model.label: _model_params(model, settings) for model in settings.models}),
-        WINDOW_COLUMN: "_window",
+        **{name: name for name in ("model", "point_count", *METRICS, "run_time", "model_params")},
+        WINDOW_COLUMN: f"coalesce(_window, {literal(AGGREGATED)})",
         "training_session": literal(session.name),
     }
-    return rows.selectExpr(*aliased(columns))
+    return stack([overall, *per_series]).selectExpr(*aliased(columns))
 
 
 def metrics_table(session: Session) -> DataFrame:
     """The metrics for readers: overall rows first, then each series' means, then single windows."""
     spec, has_windows = session.settings.spec, session.settings.windows > 1
     only_target = spec.targets[0] if len(spec.targets) == 1 and not spec.identifiers else None
-    shown = displayed_rows(session.metrics(), f"string({literal(only_target)})", literal(has_windows))
+    shown = displayed_rows(session_metrics(session), f"string({literal(only_target)})", literal(has_windows))
     order = [*spec.partitions, "display_group", "target_column", *spec.identifiers, "model", WINDOW_COLUMN]
     ordered = shown.orderBy(*quote_all(order)).drop("display_group")
     return with_comments(ordered if has_windows else ordered.drop(WINDOW_COLUMN), COLUMN_DESCRIPTIONS)
@@ -139,9 +129,8 @@ def evaluation_table(session: Session) -> DataFrame:
     pairs = {
         f"{model.column_prefix}_{target}": (model.label, target) for model in settings.models for target in spec.targets
     }
-    median = f"transform(quantiles, own -> own[{SCORED_LEVELS.index(0.5)}])"
     medians = [
-        f"first({median}) FILTER (WHERE model = {literal(label)} AND target_name = {literal(target)})"
+        f"first(median) FILTER (WHERE model = {literal(label)} AND target_name = {literal(target)})"
         for label, target in pairs.values()
     ]
     forecasts = summarise(session.backtests(), ["series", "cut"], medians=f"array({', '.join(medians)})")

@@ -51,7 +51,7 @@ class Session:
         return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where("cut = 0")
 
     def backtests(self) -> DataFrame:
-        """All models' forecasts for the held-out periods, told apart by ``model``."""
+        """All models' scores and ``median`` forecasts per record and cut, told apart by ``model``."""
 
         def backtest(label: str) -> DataFrame:
             stored = self._table(f"{label}/{sessions.BACKTEST}", self.params(label)["backtest_schema"])

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from morrowcast.errors import EmptyInputError, ModelError, SettingsError
 from morrowcast.functions.sql import literal, quote
 from morrowcast.models import Model
+from morrowcast.models.base import RECORD_KEY
 from morrowcast.operators.frames import column_comments, derive
-from morrowcast.operators.metrics import SCORED_LEVELS
+from morrowcast.operators.metrics import MEDIANS, METRICS, SCORE_SUMS, SCORED_LEVELS, score_forecasts
 from morrowcast.operators.series import hold_out, pack_series, series_records
 from morrowcast.operators.validation import check_schema, check_single_partition, check_week_end, refuse_rejected
 from morrowcast.plans.backtest import with_seasonal_error
@@ -31,6 +32,8 @@ from morrowcast.sources.tables import write_table
 
 _log = logging.getLogger(__name__)
 
+_BACKTEST_COLUMNS = (*RECORD_KEY, "length", f"{MEDIANS} AS median", *METRICS, *SCORE_SUMS)
+
 
 class TrainingJob:
     """The stages of one training session.
@@ -95,7 +98,8 @@ class TrainingJob:
                 self._store(fitted, f"{label}/{sessions.MODEL}")
                 fitted = self.folders.read_table(f"{label}/{sessions.MODEL}", fitted.schema)
             tested = with_seasonal_error(hold_out(records, cuts, task.horizon, task.step), settings.error_season)
-            backtest = model.forecast(derive(tested, length="size(target_values)"), fitted, task, SCORED_LEVELS)
+            forecasts = model.forecast(derive(tested, length="size(target_values)"), fitted, task, SCORED_LEVELS)
+            backtest = score_forecasts(forecasts).selectExpr(*_BACKTEST_COLUMNS)
             self._store(backtest, f"{label}/{sessions.BACKTEST}")
         except (PySparkException, Py4JJavaError) as error:
             raise ModelError(f"{label} failed. Resume with the session name {session.name}.") from error
@@ -118,10 +122,11 @@ class TrainingJob:
             folders.write_document(sessions.MANIFEST, manifest)
         return Session(folders, folders.read_document(sessions.MANIFEST))
 
-    def run(self) -> Session:
+    def train_all(self) -> Session:
+        """Do everything but ``finish``. The models' Spark jobs run side by side."""
         session = self.prepare()
         run_together(self.history.sparkSession, [partial(self.train, session, model) for model in self.settings.models])
-        return self.finish(session)
+        return session
 
 
 @dataclass(frozen=True)
@@ -169,10 +174,11 @@ def train_evaluate(
     partitions = settings.spec.partitions
     if single_partition and partitions:
         check_single_partition(history, partitions)
-    session = TrainingJob(history, settings, model_folder, session_name).run()
+    job = TrainingJob(history, settings, model_folder, session_name)
+    session = job.train_all()
 
     def write(report: Callable[[Session], DataFrame], path: str | None) -> DataFrame | None:
         return None if path is None else write_table(report(session), path, partition_by=partitions)
 
     writes = [partial(write, metrics_table, metrics_path), partial(write, evaluation_table, evaluation_path)]
-    return TrainingResult(session, *run_together(history.sparkSession, writes))
+    return TrainingResult(*run_together(history.sparkSession, [partial(job.finish, session), *writes]))

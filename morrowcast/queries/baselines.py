@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.sql import all_finite, all_present, literal
 from morrowcast.models import BASELINES, SeasonalNaive, Task
-from morrowcast.operators.metrics import score_points
+from morrowcast.operators.metrics import errors_by_step, score_forecasts
 from morrowcast.operators.resample import fill_common_range, fill_whole_periods, fill_with_zeros, resample
 from morrowcast.operators.series import series_records, valid_series
 from morrowcast.operators.skew import top_rows
@@ -40,10 +40,9 @@ _ERROR_PER_MILLES = (25, 100, 500, 900, 975)
 _DUST = 1e-6
 
 
-def _seasonal_baseline_scores(records: DataFrame, task: Task, *carried: str) -> DataFrame:
+def _seasonal_baseline_scores(records: DataFrame, task: Task) -> DataFrame:
     """Each record's metrics under the seasonal baseline, with its last horizon held out."""
-    points = backtest.baseline_points(records, [SeasonalNaive()], task, [task.horizon])
-    return score_points(points, ["series", "target_name", *carried])
+    return score_forecasts(backtest.tested_baselines(records, [SeasonalNaive()], task, [task.horizon]))
 
 
 def _next_periods(series: DataFrame, spec: SeriesSpec, task: Task) -> DataFrame:
@@ -75,7 +74,7 @@ def backtest_calendar_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def meter_hourly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well yesterday's load predicts each meter's last day, within its last unbroken run of hours."""
     records = hourly_records(spark, sf_dir, RollingWindows(HOURLY.horizon).min_length)
-    return _seasonal_baseline_scores(records, HOURLY, "hour_count", "next_position").selectExpr(
+    return _seasonal_baseline_scores(records, HOURLY).selectExpr(
         *LOAD.key_columns, "hour_count", f"{LOAD.grid.time_at('next_position')} AS test_start", "rmse", "mase", "nd"
     )
 
@@ -98,7 +97,7 @@ def supplier_monthly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     months = fill_with_zeros(resample(lines, spec, {name: f"sum({name})" for name in spec.targets}), spec)
     long_enough = months.where(f"size(points) >= {RollingWindows(task.horizon).min_length}")
     records = series_records(long_enough, spec, "bigint(size(points)) AS month_count", "last_time AS last_month")
-    return _seasonal_baseline_scores(records, task, "month_count", "last_month").selectExpr(
+    return _seasonal_baseline_scores(records, task).selectExpr(
         *spec.key_columns,
         "target_name AS target_column",
         "month_count",
@@ -122,10 +121,8 @@ def event_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def accuracy_by_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each baseline's error by the number of days ahead, pooled over all series and three windows."""
     records = demand_records(spark, sf_dir, THREE_WINDOWS.min_length)
-    points = backtest.baseline_points(records, BASELINES, DAILY, THREE_WINDOWS.cuts)
-    return score_points(points, ["model", "target_name", "ahead"]).selectExpr(
-        "model", "target_name AS target_column", "ahead + 1 AS horizon_step", "point_count", "mae", "rmse", "bias", "nd"
-    )
+    forecasts = backtest.tested_baselines(records, BASELINES, DAILY, THREE_WINDOWS.cuts)
+    return errors_by_step(forecasts, ["model", "target_name"]).withColumnRenamed("target_name", "target_column")
 
 
 def worst_series_per_store(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ REPORTS = SeriesSpec(
 )
 
 # The file names in the listed archive of earlier sessions.
-ARCHIVE_LAYOUT = Layout(model="model.pk.gz", training_series="train_dataset.pk.gz")
+ARCHIVE_LAYOUT = Layout(model="model.pk.gz", when_complete=("metrics.csv", "train_dataset.pk.gz", "manifest.json"))
 
 
 def table_path(sf_dir: str, name: str) -> str:

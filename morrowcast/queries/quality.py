@@ -23,6 +23,7 @@ from morrowcast.queries.datasets import (
     REPORTS,
     SPLIT,
     THREE_WINDOWS,
+    WEEK,
     calendar_reports,
     table,
 )
@@ -54,12 +55,13 @@ def _in_days(label: str) -> str:
     return f"replace({label}, 'duplicate_period', 'duplicate_day') AS {label}"
 
 
+_DAILY_VERDICT = (*IDS, _in_days("reason"), "row_count", "first_time AS first_day", "last_time AS last_day")
+
+
 def rejected_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series that a training run would set aside, with the first check that it fails."""
     series = pack_series(table(spark, sf_dir, "store_demand"), DEMAND, SPLIT.min_length, compare_times=True)
-    return rejections(series, DEMAND).selectExpr(
-        *IDS, _in_days("reason"), "row_count", "first_time AS first_day", "last_time AS last_day"
-    )
+    return rejections(series, DEMAND).selectExpr(*_DAILY_VERDICT)
 
 
 def missing_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,6 +95,13 @@ def missing_date_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gaps.withColumnRenamed("missing_periods", "missing_days")
 
 
+def feed_grid_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The series of the later feed that do not have exactly one row for each day of its last six weeks."""
+    feed, days = table(spark, sf_dir, "fresh_demand"), 6 * WEEK
+    start = feed.selectExpr(f"date_sub(date(max(obs_time)), {days - 1})").scalar()
+    return quality.grid_mismatches(feed, DEMAND, start, days).selectExpr(*_DAILY_VERDICT)
+
+
 def unknown_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The series of the later feed that the history never had, and whether store or item is new."""
     fresh, known = table(spark, sf_dir, "fresh_demand"), table(spark, sf_dir, "store_demand")

@@ -81,6 +81,19 @@ FROM neighbours
 WHERE gap_end > obs_day
 """
 
+FEED_GRID_MISMATCHES = """
+SELECT store_id, item_id, CASE
+        WHEN count(*) > count(DISTINCT obs_time::DATE) THEN 'duplicate_day'
+        WHEN count(*) <= max(obs_time::DATE) - min(obs_time::DATE) THEN 'gap'
+        WHEN count(*) <> 42 OR max(obs_time::DATE) <> (SELECT max(obs_time::DATE) FROM fresh_demand) THEN 'wrong_range'
+    END AS reason,
+    count(*) AS row_count, min(obs_time::DATE) AS first_day, max(obs_time::DATE) AS last_day
+FROM fresh_demand
+WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND obs_time IS NOT NULL
+GROUP BY store_id, item_id
+HAVING reason IS NOT NULL
+"""
+
 UNKNOWN_IDENTIFIERS = """
 WITH trained AS (SELECT DISTINCT store_id, item_id FROM store_demand WHERE store_id IS NOT NULL AND item_id IS NOT NULL)
 SELECT store_id, item_id, count(DISTINCT record_id) AS record_count,

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.quantiles import interval_levels
 from morrowcast.functions.sql import aliased
-from morrowcast.operators.metrics import calibration, score_points, series_labels, with_overall_scores
-from morrowcast.operators.samples import quantile_columns, sampled_points, snap_to_levels
+from morrowcast.operators.frames import stack
+from morrowcast.operators.metrics import calibration, pool_scores, score_forecasts, series_labels
+from morrowcast.operators.samples import quantile_columns, tested_samples, snap_to_levels
 from morrowcast.queries.datasets import DEMAND, IDS, WEEK, demand_series, table
+from morrowcast.runtime import checkpoint
 
 _SCORED = (*DEMAND.key_columns, "target_name", "model", "point_count AS day_count")
 
 
-def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _tested(spark: SparkSession, sf_dir: str) -> DataFrame:
     samples = table(spark, sf_dir, "model_samples")
-    return sampled_points(samples, demand_series(spark, sf_dir), DEMAND, "forecast_day", WEEK)
+    return tested_samples(samples, demand_series(spark, sf_dir), DEMAND, "forecast_day", WEEK)
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return score_points(_points(spark, sf_dir), ["series", "target_name", "model"])
+    return score_forecasts(_tested(spark, sf_dir))
 
 
 def sample_point_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,14 +36,15 @@ def sample_interval_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_quantile_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted loss of each model's deciles, per series and pooled."""
-    scores = with_overall_scores(_scores(spark, sf_dir), ["model"])
+    own = checkpoint(_scores(spark, sf_dir).drop("held_out", "mean", "quantiles"))
+    scores = stack([own, pool_scores(own, ["model"])])
     results = ("model", "point_count", "mean_wquantileloss")
     return scores.selectExpr(*aliased(series_labels("target_name", IDS)), *results).select(*IDS, "target_name", *results)
 
 
 def sample_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the actual value falls below each decile: a sound model's shares match their levels."""
-    return calibration(_points(spark, sf_dir), ["model", "target_name"])
+    return calibration(_tested(spark, sf_dir), ["model", "target_name"])
 
 
 def sample_quantile_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

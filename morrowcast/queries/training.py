@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.errors import EmptyInputError
 from morrowcast.functions.sql import aliased, struct_of
-from morrowcast.models import BASELINES, FeedForward
+from morrowcast.models import BASELINES, MODELS, FeedForward
+from morrowcast.operators import catalog
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.resample import fill_with_zeros, resample
@@ -27,8 +28,9 @@ from morrowcast.queries.datasets import (
     table,
     usable_readings,
 )
-from morrowcast.runtime import work_folder
+from morrowcast.runtime import checkpoint, work_folder
 from morrowcast.settings import TrainingSettings
+from morrowcast.sources.listing import list_model_folder
 from morrowcast.spec import SeriesSpec
 
 _SERIES_AND_MODEL = ("target_column", *IDS, "model")
@@ -125,6 +127,19 @@ def train_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return session.metrics().where(f"NOT {IS_OVERALL}").selectExpr(*ids, "target_column", "model", "mse", "nd")
 
 
+def stored_session_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train every market, then list from the files alone which models each one's session offers."""
+    model_folder = work_folder(spark, "models")
+    settings = TrainingSettings(DEMAND_BY_MARKET, HORIZON, BASELINES)
+    train_evaluate(table(spark, sf_dir, "store_demand"), settings, model_folder)
+    listing, layout = checkpoint(list_model_folder(spark, model_folder)), catalog.Layout()
+    latest = catalog.latest_sessions(listing, layout).withColumnRenamed("latest_session", "training_session")
+    sessions = latest.join(catalog.session_manifests(listing), catalog.SESSION_KEY)
+    return sessions.join(catalog.trained_models(listing, layout, tuple(MODELS)), catalog.SESSION_KEY).select(
+        "partition_root", "model", "is_complete", "frequency", "prediction_length", "target_columns_names"
+    )
+
+
 def model_params_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per market, how much training a network of ten epochs calls for, and its settings as JSON."""
     model = FeedForward(epochs=10, batch_size=32)

@@ -7,7 +7,7 @@
         rejected_series/       the others, each with its reason
         settings.json          written when the history has been read
         <label>/model/         fitted parameters, unless the model has none
-        <label>/backtest/      forecasts for the held-out periods
+        <label>/backtest/      scores and median forecasts for the held-out periods
         <label>/params.json    written when the model is done
         metrics.csv/
         manifest.json          written last: only now can the session be chosen
@@ -19,6 +19,7 @@ rename, so whatever lies in a session is complete, and nothing in it is ever rew
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -45,7 +46,11 @@ _TABLE = "_table"
 
 
 def new_session_name() -> str:
-    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    """The current UTC time. The clock has moved on when this returns, so the next name is a later one."""
+    started = datetime.now(UTC)
+    while datetime.now(UTC) == started:
+        time.sleep(0.001)
+    return started.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
 def _session_name(folder: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from morrowcast.errors import StorageError
 from morrowcast.operators.frames import derive
+from morrowcast.runtime import cached
 from morrowcast.sources.files import FileSystem, escape_glob
 from morrowcast.sources.tables import read_files, rebalanced, write_files
 
@@ -36,13 +37,15 @@ class VersionedTable:
     def _list_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:012}.json"
 
-    @property
-    def versions(self) -> list[int]:
+    def has(self, version: int) -> bool:
+        return self._files.exists(self._list_path(version))
+
+    def latest_version(self) -> int | None:
         names = self._files.names(f"{self.path}/versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
 
     def _contents(self, version: int | None = None) -> dict:
-        if version is None and (version := max(self.versions, default=None)) is None:
+        if version is None and (version := self.latest_version()) is None:
             raise StorageError(f"There is no table at '{self.path}'.")
         return self._files.read_json(self._list_path(version))
 
@@ -68,23 +71,18 @@ class VersionedTable:
 
         A ``version`` that the table already has is skipped, which makes a replayed batch harmless.
         """
-        versions = self.versions
-        if version is None:
-            version = max(versions, default=-1) + 1
-        if version in versions:
+        if version is not None and self.has(version):
             return
-        if not versions:
-            self.create(combine(None, changes), version)
+        base = version - 1 if version and self.has(version - 1) else self.latest_version()
+        if base is None:
+            self.create(combine(None, changes), version or 0)
             return
-        contents = self._contents(versions[-1])
-        changes = changes.persist()
-        try:
+        contents = self._contents(base)
+        with cached(changes):
             touched = {row[0] for row in changes.selectExpr(self._segment).distinct().collect()}
             kept = {segment: folder for segment, folder in contents["segments"].items() if segment not in touched}
             replaced = [folder for segment, folder in contents["segments"].items() if segment in touched]
-            self._commit(version, combine(self._rows(contents, replaced), changes), kept, replaced)
-        finally:
-            changes.unpersist()
+            self._commit(version or base + 1, combine(self._rows(contents, replaced), changes), kept, replaced)
 
     def _commit(self, version: int, rows: DataFrame, kept: dict[str, str], replaced: list[str]) -> None:
         folder = f"data/{version}-{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowcast.functions.calendar import shift
 from morrowcast.functions.sql import all_finite, quote, quote_all
 from morrowcast.operators.frames import derive, stack, summarise
+from morrowcast.runtime import cached
 from morrowcast.spec import SeriesSpec
 from morrowcast.streaming.runner import StreamJob, merge_by, refresh_from
 
@@ -54,9 +55,10 @@ class CurrentHistory(RecordJob):
         def reduce(rows: DataFrame) -> DataFrame:
             return self.current(rows, version_count="sum(version_count)")
 
-        unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
-        merge_by(self.rejected, unplaced, batch_id, lambda rows: rows)
-        merge_by(self.output, reduce(derive(self._in_periods(batch), version_count="1L")), batch_id, reduce)
+        with cached(batch):
+            unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
+            merge_by(self.rejected, unplaced, batch_id, lambda rows: rows)
+            merge_by(self.output, reduce(derive(self._in_periods(batch), version_count="1L")), batch_id, reduce)
 
 
 class SeriesHealth(RecordJob):

@@ -28,8 +28,8 @@ def read_stream(
     files.require(path)
     options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     if files.is_file(path):
-        path, _, name = path.rpartition("/")
-        options["pathGlobFilter"] = escape_glob(name)
+        # The file source takes a folder or a pattern, so a file is named by a pattern of its own.
+        path = f"{escape_glob(path[:-1])}[{path[-1]}]"
     return spark.readStream.load(path, "parquet", schema, **options)
 
 
@@ -64,11 +64,18 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch. Doing so twice changes nothing."""
+        """Bring the tables up to date with one micro-batch, ``output`` last. Doing so twice changes nothing."""
+
+    def _process_or_replay(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output.has(batch_id):
+            # The tables have this batch, but the query's own state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.process(batch, batch_id)
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has read all there is."""
-        writer = self.transform(stream).writeStream.foreachBatch(self.process)
+        writer = self.transform(stream).writeStream.foreachBatch(self._process_or_replay)
         triggered = writer.trigger(**(trigger or {"availableNow": True}))
         return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -48,6 +49,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def rows_in_file_order(table: Path) -> list[dict]:
+    return [row for part in sorted(table.glob("part-*")) for row in pq.read_table(part).to_pylist()]
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     expected = connect(folder).sql(statement)
     assert frame.columns == list(expected.columns)

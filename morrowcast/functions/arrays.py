@@ -16,8 +16,13 @@ def mean(values: str, term: str = "v") -> str:
     return f"try_divide({total(values, term)}, size({values}))"
 
 
+def places(values: str, first: int | str = 0) -> str:
+    """The indexes of the elements from ``first`` on; none if the array ends before."""
+    return f"if(size({values}) > {first}, sequence({first}, size({values}) - 1), array())"
+
+
 def dot(left: str, right: str) -> str:
-    return total(f"zip_with({left}, {right}, (a, b) -> a * b)")
+    return total(places(left), f"{left}[v] * {right}[v]")
 
 
 def drop_first(values: str, count: int | str) -> str:
@@ -40,12 +45,12 @@ def differences(values: str, lag: int | str = 1) -> str:
 
 def mean_absolute_difference(values: str, lag: int | str) -> str:
     """The mean distance between elements ``lag`` apart; null if there is no such pair."""
-    pairs = f"greatest(size({values}) - ({lag}), 0)"
-    return f"try_divide({total(differences(values, lag), 'abs(v)')}, {pairs})"
+    change = f"abs({values}[v] - {values}[v - {lag}])"
+    return f"try_divide({total(places(values, lag), change)}, greatest(size({values}) - {lag}, 0))"
 
 
 def phase_means(values: str, season: int) -> str:
     """The mean of every ``season``-th element, for each starting place that the array has."""
-    places = f"sequence(phase, size({values}) - 1, {season})"
+    alike = f"sequence(phase, size({values}) - 1, {season})"
     phases = f"sequence(0, least({season}, size({values})) - 1)"
-    return f"transform({phases}, phase -> {mean(places, f'{values}[v]')})"
+    return f"transform({phases}, phase -> {mean(alike, f'{values}[v]')})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quote(name: str) -> str:
@@ -61,6 +61,12 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """A sum written as a balanced tree. Spark's work on a chain of additions grows steeply with its depth."""
+    middle = len(terms) // 2
+    return terms[0] if middle == 0 else f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
+
+
 def struct_of(fields: Mapping[str, str]) -> str:
     pairs = ", ".join(f"{literal(name)}, {value}" for name, value in fields.items())
     return f"named_struct({pairs})"

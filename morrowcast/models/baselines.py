@@ -17,18 +17,18 @@ from morrowcast.operators.frames import derive_once
 @dataclass(frozen=True)
 class Baseline(Model):
     @abstractmethod
-    def value(self, task: Task, known: str, ahead: str) -> str:
-        """The forecast ``ahead`` periods (from 0) after the first ``known`` of ``target_values``."""
+    def cycle(self, task: Task) -> int | str:
+        """How many of the latest values are repeated."""
 
-    def path(self, task: Task) -> str:
-        """A record's forecast for the whole horizon, as an array."""
-        value = self.value(task, "size(target_values)", "ahead")
-        return f"transform(sequence(0, {task.horizon - 1}), ahead -> {value})"
+    def path(self, task: Task, known: str = "size(target_values)") -> str:
+        """The forecast after the first ``known`` of ``target_values``, as an array.
 
-    def absolute_error(self, task: Task, known: str) -> str:
-        """The total error over the horizon that follows the first ``known`` of ``target_values``."""
-        miss = f"abs(target_values[{known} + ahead] - {self.value(task, known, 'ahead')})"
-        return f"aggregate(sequence(0, {task.horizon - 1}), 0D, (missed, ahead) -> missed + {miss})"
+        If they are fewer than the cycle, it is their mean throughout.
+        """
+        cycle, horizon = self.cycle(task), task.horizon
+        repeated = f"array_repeat(slice(target_values, {known} - {cycle} + 1, {cycle}), int(ceil({horizon} / {cycle})))"
+        level = arrays.mean(f"slice(target_values, 1, {known})")
+        return f"if({known} >= {cycle}, slice(flatten({repeated}), 1, {horizon}), array_repeat({level}, {horizon}))"
 
     def forecast(self, records: DataFrame, fitted: None, task: Task, levels: Sequence[float]) -> DataFrame:
         paths = derive_once(records, mean=self.path(task))
@@ -43,17 +43,16 @@ class TrivialIdentity(Baseline):
     column_prefix = "trivial_identity"
     uses_season = False
 
-    def value(self, task: Task, known: str, ahead: str) -> str:
-        return f"target_values[{known} - {task.horizon} + {ahead}]"
+    def cycle(self, task: Task) -> int:
+        return task.horizon
 
 
 @dataclass(frozen=True)
 class SeasonalNaive(Baseline):
-    """Cycles through the last season. A series shorter than a season is forecast as its mean."""
+    """Cycles through the last season."""
 
     label = "SeasonalNaive"
     column_prefix = "seasonal_naive"
 
-    def value(self, task: Task, known: str, ahead: str) -> str:
-        repeated = f"target_values[{known} - {task.season} + {ahead} % {task.season}]"
-        return f"if({known} >= {task.season}, {repeated}, {arrays.mean(f'slice(target_values, 1, {known})')})"
+    def cycle(self, task: Task) -> int | str:
+        return task.season

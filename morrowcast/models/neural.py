@@ -31,9 +31,10 @@ from morrowcast.kernels.learner import Learner
 from morrowcast.kernels.ragged import nested_lists
 from morrowcast.models.base import Model, Task, carried_columns
 from morrowcast.operators.frames import derive, summarise
-from morrowcast.operators.skew import salted_lookup
+from morrowcast.operators.skew import lookup
 from morrowcast.operators.windows import latest_window, sliding_windows
 from morrowcast.runtime import cached, checkpoint, task_count
+from morrowcast.sources.tables import materialise
 
 # An epoch repeats its windows until it has this many batches, however little data there is.
 MIN_BATCHES_PER_EPOCH = 50
@@ -114,8 +115,8 @@ class NeuralModel(Model):
         """One row per partition and cut: ``weights``, each epoch's ``losses`` and ``window_count``."""
         learner = self.learner(task)
         min_context = min(learner.shape.context, task.horizon)
-        plan = checkpoint(_training_plan(records, task, min_context))
-        planned = salted_lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
+        plan = materialise(_training_plan(records, task, min_context), "training-plan")
+        planned = lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
         windows = sliding_windows(planned, learner.shape.context, task.horizon, "stride", task.step, min_context)
         state = plan.selectExpr(*_NETWORK_KEY, "shards", "cast(array() AS array<double>) AS losses")
         with cached(_in_shards(windows, [])) as shards:
@@ -159,7 +160,7 @@ class NeuralModel(Model):
         names = added.names
         sizes = fitted.select(*_NETWORK_KEY, "shards")
         latest = latest_window(self._as_modelled(records), self.learner(task).shape.context, task.horizon, task.step)
-        shards = _in_shards(salted_lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), carried)
+        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), carried)
 
         def run(windows: pa.Table, network: pa.Table) -> pa.Table:
             results = map(nested_lists, compute(windows, _weights_of(network)))

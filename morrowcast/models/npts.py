@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from morrowcast.errors import SettingsError, require_choice
 from morrowcast.functions.sql import literal, struct_of
+from morrowcast.kernels.sampling import draw_from_past
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, carried_columns
-from morrowcast.operators.frames import derive, derive_once, summarise
+from morrowcast.operators.frames import derive, summarise
 from morrowcast.runtime import spread
 
 # A running sum of weights may fall short of a level by this share through rounding alone.
@@ -54,9 +56,9 @@ class NPTS(Model):
     def forecast(self, records: DataFrame, fitted: None, task: Task, levels: Sequence[float]) -> DataFrame:
         """The exact weighted quantiles, which sampling only approaches.
 
-        Whole records are shuffled; the sort, both aggregations and the join then stay local.
+        Whole records are shuffled; the sort of their points and both aggregations then stay local.
         """
-        weighted = self._with_kernel(spread(records, *RECORD_KEY), task)
+        weighted = self._with_kernel(spread(records, "series"), task)
         past = weighted.selectExpr(
             *RECORD_KEY, "cycle", "rate", "size(target_values) AS known", "posexplode(target_values) AS (place, value)"
         ).selectExpr(*RECORD_KEY, "pmod(place - known, cycle) AS ahead", "value", "exp(place * rate) AS weight")
@@ -77,22 +79,12 @@ class NPTS(Model):
         return as_forecasts(weighted.join(by_record, RECORD_KEY), records, cycled("mean"), cycled("quantiles"))
 
     def sample(self, records: DataFrame, task: Task, count: int = 100, seed: int = 0) -> DataFrame:
-        """One row per record and period ``ahead`` (from 0), with ``count`` independent ``samples``.
+        """Like ``forecast``, but with ``samples``: ``count`` independent draws for each future period.
 
-        The weights form a geometric series, so a uniform number maps to a past period in closed
-        form. That number is a hash of the record's key: draws depend on no other series, and a
-        retried task repeats them.
+        A record's random numbers are seeded by its key, so its draws depend on no other series and
+        a retried task repeats them.
         """
+        own_seed = F.xxhash64(*RECORD_KEY, F.lit(seed))
+        samples = draw_from_past(task.horizon, count)("target_values", "cycle", "rate", own_seed)
         weighted = self._with_kernel(spread(records, "series"), task)
-        periods = weighted.selectExpr("*", f"explode(sequence(0, {task.horizon - 1})) AS ahead")
-        periods = derive(periods, first="(size(target_values) + ahead) % cycle", growth="rate * cycle")
-        periods = derive(periods, choices="int(ceil((size(target_values) - first) / cycle))")
-        periods = derive_once(
-            periods, stream=f"xxhash64({', '.join(RECORD_KEY)}, ahead, {seed})", reach="expm1(growth * choices)"
-        )
-        uniform = f"shiftrightunsigned(xxhash64(stream, draw), 11) * {literal(2.0**-53)}"
-        choice = f"{uniform} * choices" if self.kernel_type == "uniform" else f"log1p({uniform} * reach) / growth"
-        value = f"target_values[first + cycle * least(int({choice}), choices - 1)]"
-        return periods.selectExpr(
-            *carried_columns(records), "ahead", f"transform(sequence(1, {count}), draw -> {value}) AS samples"
-        )
+        return weighted.select(*carried_columns(records), samples.alias("samples"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
+from morrowcast.functions.sql import sum_of
 from morrowcast.kernels.loess import LoessSettings, loess_components
-from morrowcast.operators.frames import derive, derive_once
+from morrowcast.operators.frames import derive, derive_once, summarise
 
 # Above this seasonal strength, seasonal differencing pays (Wang, Smith and Hyndman, 2006).
 STRONG_SEASON = 0.64
@@ -53,23 +54,27 @@ def without_phase_means(records: DataFrame, column: str, season: int, result: st
 
 
 def seasonal_strength(records: DataFrame, season: int) -> DataFrame:
-    """Add the share of each record's detrended variance that a fixed pattern explains.
+    """Per ``series`` and ``target_name``, the share of detrended variance that a fixed pattern explains.
 
     ``season_ok`` tells whether the record spans two seasons; otherwise ``strength`` and
     ``needs_differencing`` are null.
     """
-    half = season // 2
-    window = arrays.total(f"slice(target_values, t - {half} + 1, {2 * half + 1})")
-    if season % 2 == 0:
-        window = f"({window} - (target_values[t - {half}] + target_values[t + {half}]) / 2)"
-    inside = f"sequence({half}, size(target_values) - {half} - 1)"
-    detrended = f"transform({inside}, t -> ({season} * target_values[t] - {window}) / {season})"
-    season_ok = f"size(target_values) >= {2 * season}"
-
-    rows = derive_once(records, season_ok=season_ok, _detrended=f"if({season_ok}, {detrended}, NULL)")
-    rows = without_phase_means(rows, "_detrended", season, result="_rest")
-    rows = derive_once(rows, _centre=arrays.mean("_detrended"), _unexplained=arrays.mean("_rest", "v * v"))
-    rows = derive_once(rows, _variance=arrays.mean("_detrended", "(v - _centre) * (v - _centre)"))
-    explained = f"if(_variance < {_NO_VARIANCE}, 0D, greatest(1 - _unexplained / _variance, 0D))"
-    rows = derive(rows, strength=f"if(season_ok, {explained}, NULL)")
-    return rows.selectExpr(*records.columns, "season_ok", "strength", f"strength > {STRONG_SEASON} AS needs_differencing")
+    half, record = season // 2, ["series", "target_name"]
+    weights = {offset: 0.5 if 2 * abs(offset) == season else 1.0 for offset in range(-half, half + 1)}
+    distances = [f"{weight}D * (target_values[t] - target_values[t + {offset}])" for offset, weight in weights.items()]
+    inside = f"if(size(target_values) >= {2 * season}, sequence({half}, size(target_values) - {half + 1}), NULL)"
+    periods = records.selectExpr(*record, "target_values", f"explode_outer({inside}) AS t")
+    detrended = periods.selectExpr(*record, f"t % {season} AS phase", f"{sum_of(distances)} / {season} AS d")
+    phases = summarise(detrended, [*record, "phase"], n="count(d)", centre="avg(d)", within="var_pop(d)")
+    whole = f"OVER (PARTITION BY {', '.join(record)})"
+    variances = summarise(
+        derive(phases, overall=f"try_divide(sum(n * centre) {whole}, sum(n) {whole})"),
+        record,
+        season_ok="sum(n) > 0",
+        within="sum(n * within) / nullif(sum(n), 0)",
+        across="sum(n * (centre - overall) * (centre - overall)) / nullif(sum(n), 0)",
+    )
+    explained = f"if(within + across < {_NO_VARIANCE}, 0D, across / (within + across))"
+    return derive(variances, strength=explained).selectExpr(
+        *record, "season_ok", "strength", f"strength > {STRONG_SEASON} AS needs_differencing"
+    )

@@ -43,6 +43,11 @@ def where_equal(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return rows.where(" AND ".join(tests)) if tests else rows
 
 
+def type_of(rows: DataFrame, name: str) -> str:
+    """A column's type, as SQL spells it."""
+    return rows.schema[name].dataType.simpleString()
+
+
 def column_comments(rows: DataFrame) -> dict[str, str]:
     return {field.name: field.metadata["comment"] for field in rows.schema if "comment" in field.metadata}
 

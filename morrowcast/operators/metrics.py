@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import DECILES
-from morrowcast.functions.sql import literal, quote
-from morrowcast.operators.frames import derive, summarise
+from morrowcast.functions.sql import literal, quote, sum_of
+from morrowcast.operators.frames import derive, derive_once, summarise
 
 # The label of rows that stand for all series, all targets or all windows.
 AGGREGATED = "__aggregated__"
@@ -53,12 +53,12 @@ MEDIANS = _per_period(_quantile(0.5))
 
 def seasonal_error(values: str, season: int | str) -> str:
     """The scale of MASE and MSIS: the mean change over a season, or over a step if none fits."""
-    return arrays.mean_absolute_difference(values, f"if(size({values}) > {season}, {season}, 1)")
+    return f"coalesce({arrays.mean_absolute_difference(values, season)}, {arrays.mean_absolute_difference(values, 1)})"
 
 
 def _quantile_loss(level: float) -> str:
-    miss = f"(actual - {_quantile(level)})"
-    return f"greatest({literal(2 * level)} * {miss}, {literal(2 * level - 2)} * {miss})"
+    above, below = f"actual - {_quantile(level)}", f"{_quantile(level)} - actual"
+    return f"if(actual > {_quantile(level)}, {literal(2 * level)} * ({above}), {literal(2 - 2 * level)} * ({below}))"
 
 
 def _with_pooled_ratios(sums: DataFrame) -> DataFrame:
@@ -71,37 +71,32 @@ def _with_pooled_ratios(sums: DataFrame) -> DataFrame:
 
 
 def score_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Add the eight metrics, ``SCORE_SUMS``, ``mae``, ``coverage`` and ``mean_width`` to each row.
-
-    Nothing is shuffled, and Catalyst drops whichever columns the caller does not select.
-    """
+    """Add the eight metrics, ``SCORE_SUMS``, ``mae``, ``coverage`` and ``mean_width``, without a shuffle."""
     lower, median, upper = map(_quantile, (0.025, 0.5, 0.975))
-    error, outside = f"abs(actual - {median})", f"greatest({lower} - actual, actual - {upper}, 0D)"
-
-    def total(term: str) -> str:
-        return arrays.total(_per_period(term))
-
-    def mean(term: str) -> str:
-        return f"{total(term)} / size(held_out)"
-
-    def mean_ratio(part: str, whole: str) -> str:
-        return f"try_divide({total(f'coalesce(try_divide({part}, {whole}), 0D)')}, {total(f'double({whole} <> 0)')})"
-
+    error = f"abs(actual - {median})"
+    per_period = {
+        "_errors": _per_period(error),
+        "_shares": f"array_compact({_per_period(f'try_divide({error}, abs(actual))')})",
+        "_symmetric": f"array_compact({_per_period(f'try_divide({error}, abs(actual) + abs({median}))')})",
+        "_widths": _per_period(f"{upper} - {lower}"),
+        "_outside": _per_period(f"greatest({lower} - actual, actual - {upper}, 0D)"),
+    }
+    interval_score = f"{arrays.mean('_widths')} + {_MISS_PENALTY} * {arrays.mean('_outside')}"
     scores = derive(
-        forecasts,
+        derive_once(forecasts, **per_period),
         point_count="bigint(size(held_out))",
-        absolute_error=total(error),
+        absolute_error=arrays.total("_errors"),
         absolute_actual=arrays.total("held_out", "abs(v)"),
-        quantile_loss=f"{total(' + '.join(map(_quantile_loss, DECILES)))} / {len(DECILES)}",
-        mae=mean(error),
+        quantile_loss=f"{arrays.total(_per_period(sum_of([*map(_quantile_loss, DECILES)])))} / {len(DECILES)}",
+        mae=arrays.mean("_errors"),
         mse=f"{arrays.total('zip_with(held_out, mean, (a, b) -> a - b)', 'v * v')} / size(held_out)",
-        mase=f"try_divide({mean(error)}, seasonal_error)",
-        mape=mean_ratio(error, "abs(actual)"),
-        smape=mean_ratio(f"2 * {error}", f"abs(actual) + abs({median})"),
-        msis=f"try_divide({mean(f'{upper} - {lower} + {_MISS_PENALTY} * {outside}')}, seasonal_error)",
-        mean_width=mean(f"{upper} - {lower}"),
-        coverage=mean(f"double({outside} = 0)"),
-    )
+        mase=f"try_divide({arrays.mean('_errors')}, seasonal_error)",
+        mape=arrays.mean("_shares"),
+        smape=f"2 * {arrays.mean('_symmetric')}",
+        msis=f"try_divide({interval_score}, seasonal_error)",
+        mean_width=arrays.mean("_widths"),
+        coverage=arrays.mean("_outside", "double(v = 0)"),
+    ).drop(*per_period)
     return _with_pooled_ratios(scores)
 
 

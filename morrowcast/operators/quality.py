@@ -10,7 +10,7 @@ from morrowcast.functions.calendar import WEEKLY_CODES, Frequency, shift
 from morrowcast.functions.sql import aliased, all_present, literal, quote, quote_all, struct_of
 from morrowcast.operators.frames import derive, derive_once, summarise
 from morrowcast.operators.series import pack_series
-from morrowcast.operators.skew import salted_lookup
+from morrowcast.operators.skew import lookup
 from morrowcast.operators.validation import is_fractional, is_missing, time_of
 from morrowcast.spec import SeriesSpec
 
@@ -119,7 +119,7 @@ def unknown_series(new: DataFrame, known: DataFrame, identifiers: Sequence[str],
     unknown = summarise(new.where(all_present(identifiers)), keys, **counts).join(trained, list(identifiers), "anti")
     for name in identifiers:
         seen = trained.selectExpr(quote(name), "true AS _seen").distinct()
-        unknown = salted_lookup(unknown, seen, [name], salt_by=identifiers)
+        unknown = lookup(unknown, seen, [name], salt_by=identifiers)
         unknown = derive(unknown, **{f"{name}_known": "_seen IS NOT NULL"}).drop("_seen")
     return unknown
 

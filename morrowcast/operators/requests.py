@@ -15,7 +15,7 @@ from morrowcast.functions.sql import first_label, literal, struct_of
 from morrowcast.operators.catalog import SESSION_KEY, Layout, parse_manifests, with_sessions
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.selection import ALL_MODELS, DEFAULT_METRIC, LATEST_SESSION, best_models
-from morrowcast.operators.skew import salted_lookup
+from morrowcast.operators.skew import lookup
 from morrowcast.sources.sessions import MANIFEST
 
 _IS_MANUAL = "selection_mode <=> 'manual'"
@@ -71,7 +71,7 @@ def resolve_requests(
         "no_best_model": "lacks_best",
         "no_model": "size(models) = 0",
     }
-    judged = derive(salted_lookup(asked, answers, ["wish"], salt_by=["request_id"]), status=first_label(faults, "ok"))
+    judged = derive(lookup(asked, answers, ["wish"], salt_by=["request_id"]), status=first_label(faults, "ok"))
     session = "if(status = 'ok', training_session, NULL) AS training_session"
     return judged.selectExpr("request_id", "status", session, "explode_outer(models) AS model")
 
@@ -96,7 +96,7 @@ def check_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     ``features_unused`` is only a warning: the session has no use for the future features on offer.
     """
     asked = derive(requests, **_WANTED_SESSION)
-    paired = salted_lookup(asked, _demands_by_session_name(listing), list(_WANTED_SESSION), salt_by=["request_id"])
+    paired = lookup(asked, _demands_by_session_name(listing), list(_WANTED_SESSION), salt_by=["request_id"])
     faults = {
         "no_manifest": "training_session IS NULL",
         "bad_interval": "confidence_interval NOT BETWEEN 1 AND 99",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from morrowcast.errors import require_integer
 from morrowcast.functions.sql import quote, quote_all, struct_of
 from morrowcast.operators.frames import derive, derive_once
-from morrowcast.operators.series import Fact, gather_periods
+from morrowcast.operators.series import Fact, gather_periods, point_columns
 from morrowcast.operators.skew import top_rows
 from morrowcast.spec import SMALLEST_MAX_LENGTH, SeriesSpec
 
@@ -75,18 +75,20 @@ def fill_common_range(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     return fill_with_zeros(series.withColumn("_all", extent), spec, "_all.first", "_all.last").drop("_all")
 
 
-def interpolate_gaps(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Fill each gap on the straight line between its neighbours, and mark points ``is_filled``."""
-    previous = "get(points, place - 1)"
-    share = f"(empty - {previous}._position) / (p._position - {previous}._position)"
-    names = dict(zip(spec.values, quote_all(spec.values)))
-    line = {name: f"{previous}.{f} + (double(p.{f}) - {previous}.{f}) * {share}" for name, f in names.items()}
-    same = {name: f"double(p.{field})" for name, field in names.items()}
-    filled = struct_of({"_position": "empty", **line, "is_filled": "true"})
-    observed = struct_of({"_position": "p._position", **same, "is_filled": "false"})
-    gap = _positions_between(f"{previous}._position", "p._position", spec.grid.step)
-    stretch = f"concat(transform({gap}, empty -> {filled}), array({observed}))"
-    return derive_once(series, points=f"flatten(transform(points, (p, place) -> {stretch}))")
+def interpolated_history(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """History rows without gaps: an absent period lies on the line between its neighbours, and ``is_filled``."""
+    step = spec.grid.step
+    stretches = series.selectExpr("series", "points", "posexplode(points) AS (place, earlier)")
+    stretches = stretches.selectExpr("series", "earlier", "get(points, place + 1) AS later")
+    positions = f"sequence(earlier._position, coalesce(later._position - {step}, earlier._position), {step})"
+    periods = stretches.selectExpr("*", f"explode({positions}) AS position")
+    is_filled, share = "position > earlier._position", "(position - earlier._position) / (later._position - earlier._position)"
+    values = {
+        name: f"if({is_filled}, earlier.{field} + (double(later.{field}) - earlier.{field}) * {share}, earlier.{field})"
+        for name, field in zip(spec.values, quote_all(spec.values))
+    }
+    points = derive(periods, point=struct_of({"_position": "position", **values}))
+    return points.selectExpr(*point_columns(spec, spec.values), f"{is_filled} AS is_filled")
 
 
 def keep_last_run(series: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -61,9 +61,9 @@ def tested_samples(
     )
 
 
-def with_sample_bounds(forecasts: DataFrame, levels: Sequence[float]) -> DataFrame:
+def with_sample_bounds(forecasts: DataFrame, levels: Sequence[float], *, all_finite: bool = False) -> DataFrame:
     """Add the lower, median and upper quantile of each row's finite ``samples``."""
-    ordered = derive_once(forecasts, _ordered=sorted_finite("samples"))
+    ordered = derive_once(forecasts, _ordered="sort_array(samples)" if all_finite else sorted_finite("samples"))
     return derive(ordered, **bound_columns(sample_quantiles("_ordered", levels))).drop("_ordered")
 
 

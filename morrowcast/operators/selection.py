@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from morrowcast.functions.sql import first_label, is_in, literal, quote, quote_all, struct_of
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.metrics import AGGREGATED, METRICS
-from morrowcast.operators.skew import salted_lookup
+from morrowcast.operators.skew import lookup
 from morrowcast.operators.windows import WINDOW_COLUMN
 
 # What a forecast run may ask for instead of a session's name or a model's label.
@@ -91,5 +91,5 @@ def display_sessions(metrics: DataFrame, keys: Sequence[str], identifiers: Seque
         _only_target=f"if({has_overall} AND {unnamed} AND min({target}) = max({target}), min({target}), NULL)",
         _has_windows=f"count_if({WINDOW_COLUMN} NOT IN ({_ALL}, '0')) > 0",
     )
-    rows = salted_lookup(metrics, kinds, keys, salt_by=metrics.columns)
+    rows = lookup(metrics, kinds, keys, salt_by=metrics.columns)
     return displayed_rows(rows, "_only_target", "_has_windows").drop("_only_target", "_has_windows")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import aliased, all_finite, first_label, literal, quote, quote_all, struct_of
-from morrowcast.operators.frames import derive, derive_once, stack, summarise
+from morrowcast.operators.frames import derive, derive_once, stack, summarise, type_of
 from morrowcast.operators.skew import split_off_crowded
 from morrowcast.operators.validation import check_schema, is_missing, time_of
 from morrowcast.spec import SeriesSpec
@@ -58,17 +58,22 @@ def _with_periods(history: DataFrame, spec: SeriesSpec) -> DataFrame:
     return derive(history, _time=time, _aligned=spec.frequency.align(time))
 
 
-def _point(spec: SeriesSpec, values: Mapping[str, str]) -> str:
-    return struct_of({"_position": spec.frequency.position("_aligned"), **values})
-
-
 def _gather_rows(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]) -> DataFrame:
     """Make a point of every row, for series that are known to have few."""
     rows = derive(_with_periods(history, spec), _series=spec.series_key).repartition("_series")
-    points = f"sort_array(collect_list({_point(spec, {name: quote(name) for name in spec.values})}))"
+    # Lists of plain values are the cheapest to gather. They skip nulls, which only passthrough columns
+    # can have in a series that is accepted.
+    lists = {
+        "_position": f"collect_list({spec.frequency.position('_aligned')})",
+        **{name: f"collect_list({quote(name)})" for name in spec.measures},
+        **{name: f"collect_list(struct({quote(name)} AS value)).value" for name in spec.passthrough},
+    }
+    fields = ["_position: bigint", *(f"{quote(name)}: {type_of(history, name)}" for name in spec.values)]
+    points = f"sort_array(cast(arrays_zip({', '.join(lists.values())}) AS array<struct<{', '.join(fields)}>>))"
     columns = {name: fact.of_series or fact.of_period for name, fact in (_EXTENT | facts).items()}
     # Grouping sorts by its first column, and numbers compare much faster than structs.
-    series = summarise(rows, ["xxhash64(_series) AS _hash", "_series AS series"], **columns, points=points).drop("_hash")
+    grouping = ["xxhash64(_series) AS _hash", "_series AS series"]
+    series = summarise(rows, grouping, **columns, points=points).drop("_hash")
     return series if spec.max_length is None else derive(series, points=arrays.take_last("points", spec.max_length))
 
 
@@ -81,7 +86,7 @@ def gather_periods(
         _with_periods(history, spec),
         [*quote_all(spec.keys), "_aligned"],
         _series=spec.series_key,
-        _point=_point(spec, values),
+        _point=struct_of({"_position": spec.frequency.position("_aligned"), **values}),
         **{f"_{name}": fact.of_period for name, fact in facts.items()},
     ).selectExpr(*(f"_{name} AS {name}" for name in ("series", "point", *facts)))
     merged = {name: f"{fact.merge}({name})" for name, fact in facts.items()}
@@ -198,11 +203,16 @@ def unpack_in_order(
     """
     order = [*spec.partitions, *order]
     packed = [f"series.{quote(name)}" if name in spec.keys else quote(name) for name in order]
-    time = F.col(quote(spec.time_column))
-    row_order = [*map(F.asc_nulls_last, quote_all(order)), time.desc() if newest_first else time]
-    ranges = series.repartitionByRange(*map(F.asc_nulls_last, packed)) if order else series
-    points = ranges.selectExpr("*", "posexplode(points) AS (point_index, point)")
-    return points.selectExpr(*columns).sortWithinPartitions(*row_order)
+    in_order = series.orderBy(*map(F.asc_nulls_last, packed)) if order else series
+    places = f"reverse({arrays.places('points')})" if newest_first else arrays.places("points")
+    points = derive(in_order.selectExpr("*", f"explode({places}) AS point_index"), point="points[point_index]")
+    rows = points.selectExpr(*columns)
+    if not spec.partitions:
+        return rows
+    # A partitioned write would sort the rows by partition alone, unless it can see that they are sorted.
+    time = (F.desc if newest_first else F.asc)(quote(spec.time_column))
+    within = map(F.asc_nulls_last, quote_all(order[len(spec.partitions) :]))
+    return rows.sortWithinPartitions(*quote_all(spec.partitions), *within, time)
 
 
 def series_records(series: DataFrame, spec: SeriesSpec, /, *carried: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import certain_quantiles
-from morrowcast.functions.sql import aliased, literal, struct_of
+from morrowcast.functions.sql import aliased, literal, struct_of, sum_of
 from morrowcast.models import Baseline, Task
 from morrowcast.models.base import carried_columns
 from morrowcast.operators.frames import derive, derive_once, summarise
@@ -58,9 +58,12 @@ def best_baseline_forecasts(
 
     The error is the total absolute one, and a tie goes to the first label in the alphabet.
     """
+    origins = [f"(size(target_values) - {cut})" for cut in cuts]
+    actual = f"concat({', '.join(f'slice(target_values, {known} + 1, {task.horizon})' for known in origins)})"
 
     def contender(model: Baseline) -> str:
-        error = " + ".join(model.absolute_error(task, f"(size(target_values) - {cut})") for cut in cuts)
+        forecast = f"concat({', '.join(model.path(task, known) for known in origins)})"
+        error = arrays.total(f"zip_with({actual}, {forecast}, (a, b) -> abs(a - b))")
         return struct_of({"backtest_error": error, "model": literal(model.label), "mean": model.path(task)})
 
     winner = f"array_min(array({', '.join(map(contender, models))}))"
@@ -70,26 +73,34 @@ def best_baseline_forecasts(
 def rolling_origin_scores(records: DataFrame, models: Sequence[Baseline], task: Task) -> DataFrame:
     """Backtest from every period that leaves enough to train on and a horizon to score.
 
-    Per record and ``model``: ``window_count``, ``mean_mae``, ``worst_mae`` and ``mean_mase``. Each
-    window is scaled by the seasonal error of its own training periods. That is a running mean, so
-    the work is linear in the length of a series and no series is ever copied per window.
+    Per record and ``model``: ``window_count``, ``mean_mae``, ``worst_mae`` and ``mean_mase``. A
+    baseline's errors are changes over whole cycles, so a window's total is a few moving sums of
+    those, and its seasonal error is a running mean. No series is ever copied per window.
     """
     horizon, record = task.horizon, ["series", "target_name"]
-    errors = [
-        struct_of({"model": literal(model.label), "mae": f"{model.absolute_error(task, 'known')} / {horizon}"})
-        for model in models
-    ]
-    origin = {
-        "known": "known",
-        "change": f"abs(target_values[known - 1] - get(target_values, known - 1 - {task.season}))",
-        "errors": f"if(known >= {TRAINING_HORIZONS * horizon}, array({', '.join(errors)}), NULL)",
-    }
-    every_origin = f"inline(transform(sequence(1, size(target_values) - {horizon}), known -> {struct_of(origin)}))"
-    origins = records.where(f"size(target_values) > {horizon}").selectExpr(*record, every_origin)
-    so_far = f"OVER (PARTITION BY {', '.join(record)} ORDER BY known ROWS UNBOUNDED PRECEDING)"
-    scaled = derive(origins, seasonal_error=f"avg(change) {so_far}")
+    cycles = {model.column_prefix: model.cycle(task) for model in models}
+    lags = {task.season} | {start + cycle for cycle in cycles.values() for start in range(0, horizon, cycle)}
+    changes = records.selectExpr(*record, "target_values", "posexplode(target_values) AS (known, value)").selectExpr(
+        *record,
+        "known",
+        "size(target_values) - known AS remaining",
+        *(f"abs(value - get(target_values, known - {lag})) AS change{lag}" for lag in sorted(lags)),
+    )
+    frame = f"PARTITION BY {', '.join(record)} ORDER BY known ROWS BETWEEN"
+
+    def mean_error(cycle: int) -> str:
+        stretches = ((start, min(start + cycle, horizon) - 1) for start in range(0, horizon, cycle))
+        sums = [f"sum(change{a + cycle}) OVER ({frame} {a} FOLLOWING AND {b} FOLLOWING)" for a, b in stretches]
+        return f"{sum_of(sums)} / {horizon}"
+
+    scaled = derive(
+        changes,
+        seasonal_error=f"avg(change{task.season}) OVER ({frame} UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        **{name: mean_error(cycle) for name, cycle in cycles.items()},
+    ).where(f"known >= {max(TRAINING_HORIZONS * horizon, *cycles.values())} AND remaining >= {horizon}")
+    by_model = [struct_of({"model": literal(model.label), "mae": model.column_prefix}) for model in models]
     return summarise(
-        scaled.selectExpr(*record, "seasonal_error", "inline(errors)"),
+        scaled.selectExpr(*record, "seasonal_error", f"inline(array({', '.join(by_model)}))"),
         [*record, "model"],
         window_count="count(*)",
         mean_mae="avg(mae)",

@@ -12,10 +12,10 @@ from morrowcast.functions.calendar import Frequency
 from morrowcast.functions.sql import all_present, quote, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.series import accepted, pack_series, point_columns, unpack_in_order
-from morrowcast.operators.skew import salted_lookup
+from morrowcast.operators.skew import lookup
 from morrowcast.operators.validation import check_schema, check_week_end, refuse_rejected, require_columns
 from morrowcast.runtime import checkpoint, run_together
-from morrowcast.sources.tables import write_table
+from morrowcast.sources.tables import materialise, write_table
 from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
 
@@ -40,13 +40,13 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
     series = checkpoint(pack_series(history, spec))
     if series.isEmpty():
         raise EmptyInputError("The history table has no rows.")
-    reasons = series.where("reason IS NOT NULL").selectExpr("series AS _series", "reason")
+    reasons = materialise(series.where("reason IS NOT NULL").selectExpr("series AS _series", "reason"), "reasons")
     if strict:
         refuse_rejected(reasons)
 
     sound = derive(accepted(series), series_length="bigint(size(points))")
     columns = [*point_columns(spec, spec.values), "bigint(point_index) AS period_index", "series_length"]
-    judged = salted_lookup(derive(history, _series=spec.series_key), reasons, ["_series"], [spec.time_column])
+    judged = lookup(derive(history, _series=spec.series_key), reasons, ["_series"], [spec.time_column])
     tables = PreparedHistory(
         prepared=unpack_in_order(sound, spec, columns, spec.identifiers, newest_first=False),
         rejected_rows=judged.where("reason IS NOT NULL").drop("_series"),

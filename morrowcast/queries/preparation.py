@@ -9,7 +9,7 @@ from morrowcast.functions.sql import aliased, all_present, literal
 from morrowcast.operators import series as packed
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.future import with_planned_future
-from morrowcast.operators.resample import interpolate_gaps, keep_last_rows, resample
+from morrowcast.operators.resample import interpolated_history, keep_last_rows, resample
 from morrowcast.operators.validation import time_of
 from morrowcast.operators.windows import WINDOW_COLUMN, RollingWindows, divide_by_scale, sliding_windows, window_layout
 from morrowcast.plans.preparation import history_table, merge_feed, prepare_history, store_history
@@ -29,7 +29,7 @@ from morrowcast.queries.datasets import (
 )
 from morrowcast.runtime import work_folder
 from morrowcast.sources.partitions import Partitioning, write_partitions
-from morrowcast.sources.tables import write_table
+from morrowcast.sources.tables import materialise
 from morrowcast.sources.uploads import ingest_lines, land_lines
 
 UPLOAD_SCHEMA = {"obs_time": "timestamp_ntz", "store_id": "bigint", "item_id": "bigint", "volume": "int", "revenue": "double"}
@@ -81,9 +81,8 @@ def repair_daily_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series without gaps or rival rows: days are averaged, and absent ones interpolated."""
     spec = DEMAND.but(targets="volume")
     observed = table(spark, sf_dir, "store_demand").select(*spec.columns).where(all_present(spec.columns)).distinct()
-    repaired = interpolate_gaps(resample(observed, spec, {"volume": "avg(volume)"}), spec)
-    rows = packed.unpack_series(repaired, spec, is_filled="point.is_filled")
-    return write_table(rows.selectExpr(*IDS, "obs_time AS obs_day", "volume", "is_filled"), work_folder(spark, "repaired"))
+    rows = interpolated_history(resample(observed, spec, {"volume": "avg(volume)"}), spec)
+    return materialise(rows.selectExpr(*IDS, "obs_time AS obs_day", "volume", "is_filled"), "repaired")
 
 
 def truncate_clock_times(spark: SparkSession, sf_dir: str) -> DataFrame:

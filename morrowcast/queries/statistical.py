@@ -29,8 +29,8 @@ from morrowcast.queries.datasets import (
     volume_records,
 )
 from morrowcast.queries.holdout import BOUNDS, DAY_AND_ACTUAL, Holdout, volume_intervals
-from morrowcast.runtime import spread, work_folder
-from morrowcast.sources.tables import write_table
+from morrowcast.runtime import checkpoint, spread
+from morrowcast.sources.tables import materialise
 
 _IDS = DEMAND.key_columns
 _DAY_COUNT = "bigint(size(target_values)) AS day_count"
@@ -86,7 +86,7 @@ def fit_trend_smoothing(spark: SparkSession, sf_dir: str) -> DataFrame:
     adjusted = decomposition.without_phase_means(records, "target_values", WEEK, result="target_values")
     fitted = TrendSmoothing().fit(adjusted, DAILY, starting_level="target_values[0]")
     state = fitted.selectExpr(*_IDS, "period_count AS day_count", "alpha", "beta", "final_level", "final_slope", "sse")
-    return write_table(state, work_folder(spark, "smoothing"))
+    return materialise(state, "smoothing")
 
 
 def forecast_autoregression(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +97,8 @@ def forecast_autoregression(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_npts_seasonal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' next fortnight as the weighted distribution of its past volumes on the same weekday."""
-    forecasts = NPTS().forecast(volume_records(spark, sf_dir, FORECASTABLE), None, DAILY, interval_levels())
+    records = checkpoint(volume_records(spark, sf_dir, FORECASTABLE))
+    forecasts = NPTS().forecast(records, None, DAILY, interval_levels())
     days = by_period(forecasts, DAILY, mean="mean", quantiles="quantiles")
     return days.selectExpr(*_IDS, OBS_DAY, *BOUNDS, "mean AS forecast_mean")
 
@@ -105,8 +106,8 @@ def forecast_npts_seasonal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_npts_sampled(spark: SparkSession, sf_dir: str) -> DataFrame:
     """100 draws per series and future day from its own past volumes, and the bounds that they give."""
     draws = NPTS(use_seasonal_model=False).sample(volume_records(spark, sf_dir, FORECASTABLE), DAILY)
-    day = f"{DEMAND.grid.time_at('next_position + ahead')} AS obs_day"
-    return with_sample_bounds(draws, interval_levels()).selectExpr(*_IDS, day, "samples", *BOUND_NAMES)
+    days = with_sample_bounds(by_period(draws, DAILY, samples="samples"), interval_levels(), all_finite=True)
+    return days.selectExpr(*_IDS, OBS_DAY, "samples", *BOUND_NAMES)
 
 
 def autoarima_order_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def autoarima_order_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     chosen = fitted.selectExpr(
         *_IDS, "target_name", "arima_orders", "constant", *PARTS, "variance", "criterion AS aicc", "models_tried"
     )
-    return write_table(chosen, work_folder(spark, "autoarima"))
+    return materialise(chosen, "autoarima")
 
 
 def forecast_autoarima(spark: SparkSession, sf_dir: str) -> DataFrame:

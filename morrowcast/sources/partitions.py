@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from morrowcast.errors import SettingsError, require_choice
 from morrowcast.functions.calendar import wall_clock
-from morrowcast.functions.sql import all_present, literal, quote, quote_all
+from morrowcast.functions.sql import all_present, literal, quote
 from morrowcast.operators.frames import derive
 from morrowcast.operators.validation import require_columns
 from morrowcast.runtime import run_together
@@ -46,12 +46,18 @@ class Partitioning:
         parts = list(_TIME_PARTS)
         return parts[: parts.index(self.period) + 1] if self.time_column else []
 
+    def _time(self, rows: DataFrame) -> str:
+        return wall_clock(quote(self.time_column), rows.schema[self.time_column].dataType)
+
+    def has_partition(self, rows: DataFrame) -> str:
+        """A condition on the stored columns, so that it reaches the scan."""
+        return all_present(self.dimensions) + (f" AND {self._time(rows)} IS NOT NULL" if self.time_column else "")
+
     def with_label(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, [*self.dimensions, *filter(None, [self.time_column])], "partitioned")
         if not self.time_column:
             return rows
-        time = wall_clock(quote(self.time_column), rows.schema[self.time_column].dataType)
-        parts = [f"lpad({part}({time}), {_TIME_PARTS[part][1]}, '0')" for part in self._time_parts]
+        parts = [f"lpad({part}({self._time(rows)}), {_TIME_PARTS[part][1]}, '0')" for part in self._time_parts]
         return derive(rows, **{self.label_column: " || '-' || ".join(parts)})
 
     def path(self, pattern: str | None = None) -> str:
@@ -73,7 +79,7 @@ class Partitioning:
 def write_partitions(rows: DataFrame, partitioning: Partitioning, path: str, rejected_path: str) -> DataFrame:
     """Write each row to its partition's folder, or aside if it has none; return the folders' rows."""
     labelled, columns = partitioning.with_label(rows), partitioning.columns
-    placed = rebalanced(labelled.where(all_present(columns)), columns)
-    unplaced = labelled.where(f"NOT {all_present(columns)}").selectExpr(*quote_all(rows.columns))
+    placed = rebalanced(labelled.where(partitioning.has_partition(rows)), columns)
+    unplaced = rows.where(f"NOT ({partitioning.has_partition(rows)})")
     writes = [lambda: write_table(placed, path, partition_by=columns), lambda: write_table(unplaced, rejected_path)]
     return run_together(rows.sparkSession, writes)[0]

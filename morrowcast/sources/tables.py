@@ -12,6 +12,7 @@ from morrowcast.errors import SettingsError, require_choice
 from morrowcast.functions.sql import literal, quote, quote_all
 from morrowcast.operators.frames import derive, where_equal
 from morrowcast.operators.validation import is_fractional, require_columns
+from morrowcast.runtime import work_folder
 from morrowcast.sources.files import FileSystem
 
 FORMATS = ("parquet", "orc", "json", "csv")
@@ -91,6 +92,11 @@ def write_table(
     return read_written_table(rows.sparkSession, path, rows.schema, file_format, partition_by)
 
 
+def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into the shared folder. Unlike a checkpoint, the result has a known size."""
+    return write_table(rows, work_folder(rows.sparkSession, purpose))
+
+
 def restore_empty_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Undo the one loss of folder names and CSV fields in columns that are never null: '' as null."""
     texts = [name for name in names if isinstance(rows.schema[name].dataType, StringType)]

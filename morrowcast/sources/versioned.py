@@ -63,8 +63,9 @@ class VersionedTable:
         contents = self._contents(version)
         return self._rows(contents, contents["replaced"]), self._rows(contents, contents["written"])
 
-    def create(self, rows: DataFrame, version: int = 0) -> None:
-        self._commit(version, rows, kept={}, replaced=[])
+    def create(self, rows: DataFrame) -> None:
+        """Store a large first load as version 0, without shuffling it."""
+        self._commit(0, rows, kept={}, replaced=[], compact=False)
 
     def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
         """Replace the segments that ``changes`` falls into by ``combine(their rows, changes)``.
@@ -75,7 +76,7 @@ class VersionedTable:
             return
         base = version - 1 if version and self.has(version - 1) else self.latest_version()
         if base is None:
-            self.create(combine(None, changes), version or 0)
+            self._commit(version or 0, combine(None, changes), kept={}, replaced=[])
             return
         contents = self._contents(base)
         with cached(changes):
@@ -84,9 +85,11 @@ class VersionedTable:
             replaced = [folder for segment, folder in contents["segments"].items() if segment in touched]
             self._commit(version or base + 1, combine(self._rows(contents, replaced), changes), kept, replaced)
 
-    def _commit(self, version: int, rows: DataFrame, kept: dict[str, str], replaced: list[str]) -> None:
+    def _commit(self, version: int, rows: DataFrame, kept: dict, replaced: list, compact: bool = True) -> None:
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        segmented = rebalanced(derive(rows, **{_SEGMENT: self._segment}), [_SEGMENT])
+        segmented = derive(rows, **{_SEGMENT: self._segment})
+        if compact:
+            segmented = rebalanced(segmented, [_SEGMENT])
         write_files(segmented, f"{self.path}/{folder}", partition_by=[_SEGMENT])
         names = (name for name in self._files.names(f"{self.path}/{folder}") if name.startswith(_SEGMENT))
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}

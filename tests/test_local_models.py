@@ -39,7 +39,7 @@ def test_npts_quantiles_and_draws_follow_the_weights(spark, model):
     values = np.random.default_rng(7).integers(0, 15, 45).astype(float)
     rows = records(spark, {"a": values, "shorter_than_a_season": [4, 4, 4]})
     exact = forecasts(model, rows)
-    draws = {row.ahead: row.samples for row in model.sample(rows, WEEKLY, 2_000).collect() if row.series.shop == "a"}
+    draws = by_shop(model.sample(rows, WEEKLY, 2_000))["a"].samples
     assert exact["shorter_than_a_season"].quantiles == [[4] * 3] * 9
     for ahead in range(9):
         steepness = model.exp_kernel_weights * (model.kernel_type == "exponential")
@@ -54,8 +54,7 @@ def test_npts_quantiles_and_draws_follow_the_weights(spark, model):
 
 def test_npts_draws_do_not_depend_on_other_series(spark):
     def draws(series: dict) -> list:
-        drawn = NPTS().sample(records(spark, series), WEEKLY).where("series.shop = 'a'")
-        return sorted(drawn.select("ahead", "samples").collect())
+        return by_shop(NPTS().sample(records(spark, series), WEEKLY))["a"].samples
 
     assert draws({"a": range(30)}) == draws({"b": range(50), "a": range(30)})
 

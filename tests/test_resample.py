@@ -30,7 +30,7 @@ def test_a_common_range_pads_both_ends(gappy):
 
 
 def test_gaps_are_interpolated_and_marked(gappy):
-    points = by_shop(resample.interpolate_gaps(gappy, SPEC))["a"].points
+    points = resample.interpolated_history(gappy, SPEC).where("shop = 'a'").orderBy("day").collect()
     assert [point.sold for point in points] == [3, 5, 7, 9, 5]
     assert [point.is_filled for point in points] == [False, True, True, False, False]
 

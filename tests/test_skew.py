@@ -12,10 +12,15 @@ def test_only_crowded_keys_are_split_off_and_no_row_is_lost(spark):
     assert skew.split_off_crowded(ordinary, ["key"])[1] is None
 
 
-def test_a_salted_lookup_is_a_left_join(spark):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_a_lookup_is_a_left_join(spark, capsys, threshold):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = spark.range(300).selectExpr("id", "if(id < 200, 0, nullif(id % 5, 4)) AS key")
     facts = frame(spark, "key bigint, fact string", [(0, "hot"), (1, "cold"), (9, "unused")])
-    found = skew.salted_lookup(rows, facts, ["key"], salt_by=["id"])
+    found = skew.lookup(rows, facts, ["key"], salt_by=["id"])
+    found.explain()
+    assert ("_salt" in capsys.readouterr().out) == (threshold == "-1")
     assert found.orderBy("id").collect() == rows.join(facts, "key", "left").orderBy("id").collect()
 
 

@@ -1,5 +1,5 @@
 """Builders of Spark SQL expressions.
 
-They take and return SQL text, so they compose inside array lambdas and cost no round trip to the
+They take and return SQL text, so they compose inside array lambdas and cost no call to the
 JVM. Use them with ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``.
 """

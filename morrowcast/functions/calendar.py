@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import DataType, StringType, TimestampType
 
 from morrowcast.errors import SettingsError
-from morrowcast.functions.sql import is_in, literal
+from morrowcast.functions.sql import is_in
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WEEKDAYS = tuple(name[:3].upper() for name in WEEKDAY_NAMES)

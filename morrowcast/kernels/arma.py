@@ -179,7 +179,9 @@ def foresee_errors(season: int):
     """
 
     @F.arrow_udf("array<double>")
-    def arma_outlook(values: pa.Array, candidates: pa.Array, means: pa.Array, fit: pa.Array, mean: pa.Array) -> pa.Array:
+    def arma_outlook(
+        values: pa.Array, candidates: pa.Array, means: pa.Array, fit: pa.Array, mean: pa.Array
+    ) -> pa.Array:
         series, assumed, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
         sse = np.empty(len(orders))
         for rows in chunks_by_length(series.lengths, _POINTS_PER_CHUNK):
@@ -193,7 +195,8 @@ def foresee_errors(season: int):
 def _continue(series: Ragged, model: pa.StructArray, season: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """The expected future values, and each one's response to a shock in the first of them."""
     ar, ma, seasonal_ar, seasonal_ma = polynomials = _polynomials_of(model)
-    plain, seasonal, mean = (model.field(name).to_numpy() for name in ("differences", "seasonal_differences", "constant"))
+    plain, seasonal = model.field("differences").to_numpy(), model.field("seasonal_differences").to_numpy()
+    mean = model.field("constant").to_numpy()
     differencing, seasonal_differencing = np.stack([-plain, plain * (plain - 1) / 2]), -seasonal[None]
 
     def from_shocks(shocks: np.ndarray) -> np.ndarray:

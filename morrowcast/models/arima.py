@@ -7,6 +7,7 @@ any is done, and takes no part in later steps.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,9 +25,7 @@ from morrowcast.operators.frames import derive, derive_once, stack
 from morrowcast.operators.stationarity import difference_until_level, ocsb_test
 from morrowcast.runtime import checkpoint, spread, task_count
 
-# A candidate is [p, q, P, Q, 1 if it has a constant]. These are the search's starting points,
-_STARTS = ((2, 2, 1, 1, 1), (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (0, 0, 0, 0, 0))
-# and a candidate's neighbours are it plus or minus one of these.
+# A candidate is [p, q, P, Q, 1 if it has a constant]. Its neighbours are it plus or minus one of these.
 _MOVES = (
     (1, 0, 0, 0, 0),
     (0, 1, 0, 0, 0),
@@ -48,6 +47,11 @@ class AutoARIMA(Model):
     Differences are chosen by the OCSB and KPSS tests, orders by the information criterion, and
     coefficients by conditional least squares. A series too short for the seasonal test gets a
     model without season, and ``season_ok`` false among its parameters.
+
+    Attributes:
+        d, D: Fixed numbers of plain and seasonal differences, instead of the tests' choice.
+        with_intercept: Let a model have a mean or, after one difference, a drift.
+        stepwise: If false, fit every model whose four orders add up to at most ``max_order``.
     """
 
     label = "AutoARIMA"
@@ -56,6 +60,15 @@ class AutoARIMA(Model):
 
     seasonal: bool = True
     information_criterion: str = "aicc"
+    with_intercept: bool = True
+    stepwise: bool = True
+    max_order: int = 5
+    d: int | None = None
+    D: int | None = None
+    start_p: int = 2
+    start_q: int = 2
+    start_P: int = 1
+    start_Q: int = 1
     max_p: int = 5
     max_d: int = 2
     max_q: int = 5
@@ -64,12 +77,22 @@ class AutoARIMA(Model):
     max_Q: int = 2
 
     def __post_init__(self) -> None:
-        require_choice("seasonal", self.seasonal, (True, False))
         require_choice("information_criterion", self.information_criterion, _PENALTIES)
-        for name in ("max_p", "max_q", "max_P", "max_Q"):
+        for name in ("seasonal", "with_intercept", "stepwise"):
+            require_choice(name, getattr(self, name), (True, False))
+        for name in ("max_order", *(f"{bound}_{order}" for bound in ("start", "max") for order in "pqPQ")):
             require_integer(name, getattr(self, name), 0)
         require_integer("max_d", self.max_d, 0, 2)
         require_integer("max_D", self.max_D, 0, 1)
+        require_choice("d", self.d, (None, 0, 1, 2))
+        require_choice("D", self.D, (None, 0, 1))
+
+    def _starts(self) -> list[tuple[int, ...]]:
+        if self.stepwise:
+            chosen = (self.start_p, self.start_q, self.start_P, self.start_Q, 1)
+            return [chosen, (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (0, 0, 0, 0, 0)]
+        ranges = (range(most + 1) for most in (self.max_p, self.max_q, self.max_P, self.max_Q, 1))
+        return [candidate for candidate in itertools.product(*ranges) if sum(candidate[:4]) <= self.max_order]
 
     def _season(self, task: Task) -> int:
         return task.season if self.seasonal else 1
@@ -77,7 +100,7 @@ class AutoARIMA(Model):
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """One row per record: ``arima_orders`` as [p, d, q, P, D, Q], coefficients and criterion."""
         searching = derive(self._stationary(records, task), tried="cast(array() AS array<array<int>>)")
-        starts = f"transform({literal(_STARTS)}, start -> zip_with(start, limits, (own, most) -> least(own, most)))"
+        starts = f"transform({literal(self._starts())}, start -> zip_with(start, limits, (a, b) -> least(a, b)))"
         searching = derive_once(searching, candidates=_untried(f"array_distinct({starts})"))
         finished = []
         while True:
@@ -87,7 +110,7 @@ class AutoARIMA(Model):
             if searching.isEmpty():
                 break
         p, q, seasonal_p, seasonal_q, has_constant = (f"best.candidate[{place}]" for place in range(5))
-        return stack(finished).coalesce(task_count(records.sparkSession)).selectExpr(
+        return stack(finished).coalesce(task_count(records)).selectExpr(
             *RECORD_KEY,
             f"array({p}, differences, {q}, {seasonal_p}, seasonal_differences, {seasonal_q}) AS arima_orders",
             "season_ok",
@@ -111,8 +134,8 @@ class AutoARIMA(Model):
         else:
             rows = derive(rows, feature_effects="cast(array() AS array<double>)")
         if season > 1:
-            rows = ocsb_test(rows, "target_values", season)
-            rows = derive_once(rows, seasonal_differences=f"least(seasonal_differences, {self.max_D})")
+            chosen = f"least(seasonal_differences, {self.max_D})" if self.D is None else f"{self.D} * int(season_ok)"
+            rows = derive_once(ocsb_test(rows, "target_values", season), seasonal_differences=chosen)
         else:
             rows = derive(rows, season_ok="true", seasonal_differences="0")
         differenced = f"if(seasonal_differences = 1, {arrays.differences('target_values', season)}, target_values)"
@@ -120,10 +143,11 @@ class AutoARIMA(Model):
         rows = rows.select(*RECORD_KEY, "feature_effects", "season_ok", "seasonal_differences", "changes")
         has_season = f"int(season_ok AND {season} > 1)"
         seasonal_limits = f"{self.max_P} * {has_season}, {self.max_Q} * {has_season}"
+        constant_limit = f"int({self.with_intercept} AND differences + seasonal_differences < 2)"
         return derive_once(
-            difference_until_level(rows, "changes", self.max_d),
+            difference_until_level(rows, "changes", self.max_d if self.d is None else self.d, at_least=self.d or 0),
             centre=f"changes[0] + {arrays.mean('changes', 'v - changes[0]')}",
-            limits=f"array({self.max_p}, {self.max_q}, {seasonal_limits}, int(differences + seasonal_differences < 2))",
+            limits=f"array({self.max_p}, {self.max_q}, {seasonal_limits}, {constant_limit})",
         )
 
     def _criterion(self, sse: str) -> str:
@@ -139,7 +163,9 @@ class AutoARIMA(Model):
         result = f"struct({self._criterion('fit.sse')} AS criterion, candidate, fit)"
         winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {result}))"
         best = f"least(best, {winner})" if "best" in rows.columns else winner
-        rows = derive_once(rows, best=best, tried="concat(tried, candidates)")
+        rows = derive_once(rows, best=best, tried="concat(tried, candidates)").drop("fits")
+        if not self.stepwise:
+            return derive(rows, candidates="array_except(candidates, tried)")
 
         moves = literal([[sign * change for change in move] for move in _MOVES for sign in (-1, 1)])
         neighbours = f"transform({moves}, move -> zip_with(best.candidate, move, (own, change) -> own + change))"
@@ -147,7 +173,7 @@ class AutoARIMA(Model):
         rows = derive_once(rows, candidates=_untried(neighbours)).withColumn("outlook", outlook)
         if_promising = f"if({self._criterion('sse')} < best.criterion, candidate, NULL)"
         promising = f"array_compact(zip_with(candidates, outlook, (candidate, sse) -> {if_promising}))"
-        return derive(rows, candidates=promising).drop("fits", "outlook")
+        return derive(rows, candidates=promising).drop("outlook")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         rows = self.with_paths(spread(records, *RECORD_KEY).join(fitted, RECORD_KEY), task)

@@ -51,6 +51,8 @@ _SHARD_RESULT = (
 )
 # Shards start at the smaller size. Once there are enough to share the work, they grow to the larger.
 _SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 6_400, 50_000, 16
+# A shard of wide windows has fewer, so that it holds at most about this many numbers.
+_SHARD_VALUES = 10_000_000
 _WEIGHT_UNIT = 2.0**-24
 _CONTEXT_SEASONS = 4
 
@@ -115,11 +117,11 @@ class NeuralModel(Model):
         """One row per partition and cut: ``weights``, each epoch's ``losses`` and ``window_count``."""
         learner = self.learner(task)
         min_context = min(learner.shape.context, task.horizon)
-        plan = materialise(_training_plan(records, task, min_context), "training-plan")
+        plan = materialise(_training_plan(records, learner.shape, min_context), "training-plan")
         planned = lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
         windows = sliding_windows(planned, learner.shape.context, task.horizon, "stride", task.step, min_context)
         state = plan.selectExpr(*_NETWORK_KEY, "shards", "cast(array() AS array<double>) AS losses")
-        with cached(_in_shards(windows, [])) as shards:
+        with cached(_in_shards(windows, records, [])) as shards:
             for epoch in range(self.epochs):
                 state = checkpoint(self._run_epoch(shards, state, learner, epoch))
         return state
@@ -160,7 +162,7 @@ class NeuralModel(Model):
         names = added.names
         sizes = fitted.select(*_NETWORK_KEY, "shards")
         latest = latest_window(self._as_modelled(records), self.learner(task).shape.context, task.horizon, task.step)
-        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), carried)
+        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), records, carried)
 
         def run(windows: pa.Table, network: pa.Table) -> pa.Table:
             results = map(nested_lists, compute(windows, _weights_of(network)))
@@ -174,28 +176,29 @@ class NeuralModel(Model):
         return self._apply(records, fitted, task, lambda *shard: learner.predict(*shard, offered), columns)
 
 
-def _training_plan(records: DataFrame, task: Task, min_context: int) -> DataFrame:
+def _training_plan(records: DataFrame, shape: WindowShape, min_context: int) -> DataFrame:
     """For each network, the ``stride`` between its windows and its number of ``shards``.
 
     Windows lie about a horizon apart, so an epoch learns from each period once, and closer if that
     would not fill a shard. The stride shares no factor with the season, to start at every phase.
     """
-    strides = [stride for stride in range(1, task.horizon + 1) if math.gcd(stride, task.season) == 1]
-    origins = f"sum(greatest(size(target_values) - {task.horizon + min_context - 1}, 0))"
+    strides = [stride for stride in range(1, shape.horizon + 1) if math.gcd(stride, shape.season) == 1]
+    origins = f"sum(greatest(size(target_values) - {shape.horizon + min_context - 1}, 0))"
     sizes = summarise(records, _NETWORK_KEY, origins=origins, record_count="count(*)")
     sizes = derive(sizes, stride=f"array_max(filter({literal(strides)}, s -> s = 1 OR origins / s >= {_SMALL_SHARD}))")
     windows = "greatest(origins / stride, record_count)"
-    shards = f"greatest(ceil({windows} / {_LARGE_SHARD}), least(floor({windows} / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
+    largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
+    shards = f"greatest(ceil({windows} / {largest}), least(floor({windows} / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
     return sizes.selectExpr(*_NETWORK_KEY, "stride", f"int({shards}) AS shards")
 
 
-def _in_shards(windows: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Give each window a ``seed`` and a ``shard``, and lay the shards out for grouped tasks."""
+def _in_shards(windows: DataFrame, records: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Give each window of the records a ``seed`` and a ``shard``, and lay the shards out."""
     seeded = derive(windows, seed="xxhash64(series, target_name, next_position)")
     read = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
     sharded = derive(seeded, shard="int(pmod(seed, shards))").select(*dict.fromkeys([*carried, *_SHARD_KEY, *read]))
     # Spare tasks make it unlikely that the hash puts two shards into one.
-    return sharded.repartition(2 * task_count(windows.sparkSession), *_SHARD_KEY).sortWithinPartitions(*_SHARD_KEY)
+    return sharded.repartition(2 * task_count(records), *_SHARD_KEY).sortWithinPartitions(*_SHARD_KEY)
 
 
 def _per_shard(shards: DataFrame, state: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:

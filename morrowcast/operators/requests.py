@@ -71,9 +71,9 @@ def resolve_requests(
         "no_best_model": "lacks_best",
         "no_model": "size(models) = 0",
     }
-    judged = derive(lookup(asked, answers, ["wish"], salt_by=["request_id"]), status=first_label(faults, "ok"))
+    labelled = derive(lookup(asked, answers, ["wish"], salt_by=["request_id"]), status=first_label(faults, "ok"))
     session = "if(status = 'ok', training_session, NULL) AS training_session"
-    return judged.selectExpr("request_id", "status", session, "explode_outer(models) AS model")
+    return labelled.selectExpr("request_id", "status", session, "explode_outer(models) AS model")
 
 
 def _demands_by_session_name(listing: DataFrame) -> DataFrame:
@@ -83,7 +83,8 @@ def _demands_by_session_name(listing: DataFrame) -> DataFrame:
         "partition_root", f"left(file_path, length(file_path) - {len(suffix)}) AS training_session", "body"
     )
     features, identifiers = "external_features_columns_names", "coalesce(timeseries_identifiers_names, array())"
-    needed = f"if(size({features}) > 0, array_compact(concat({features}, array(time_column_name), {identifiers})), NULL)"
+    named = f"array_compact(concat({features}, array(time_column_name), {identifiers}))"
+    needed = f"if(size({features}) > 0, {named}, NULL)"
     manifests = parse_manifests(files).where("readable")
     demands = manifests.selectExpr(*SESSION_KEY, "prediction_length", f"{needed} AS needed_columns")
     names = f"explode(array_compact(array(nullif(training_session, {_LATEST}), session_name)))"

@@ -82,7 +82,8 @@ def interpolated_history(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     stretches = stretches.selectExpr("series", "earlier", "get(points, place + 1) AS later")
     positions = f"sequence(earlier._position, coalesce(later._position - {step}, earlier._position), {step})"
     periods = stretches.selectExpr("*", f"explode({positions}) AS position")
-    is_filled, share = "position > earlier._position", "(position - earlier._position) / (later._position - earlier._position)"
+    is_filled = "position > earlier._position"
+    share = "(position - earlier._position) / (later._position - earlier._position)"
     values = {
         name: f"if({is_filled}, earlier.{field} + (double(later.{field}) - earlier.{field}) * {share}, earlier.{field})"
         for name, field in zip(spec.values, quote_all(spec.values))

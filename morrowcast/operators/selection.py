@@ -49,8 +49,8 @@ def best_models(
         "no_score": "winner.unscored",
         "unknown_model": f"NOT {is_in('winner.model', labels)}",
     }
-    judged = derive(sessions.selectExpr(*keys, "_repeats", "inline(_contests)"), status=first_label(faults, "ok"))
-    return judged.selectExpr(
+    labelled = derive(sessions.selectExpr(*keys, "_repeats", "inline(_contests)"), status=first_label(faults, "ok"))
+    return labelled.selectExpr(
         *keys,
         "metric",
         "status",

@@ -112,7 +112,8 @@ def _gather_latest(periods: DataFrame, merged: Mapping[str, str], span: str) ->
 
 def _fault_facts(history: DataFrame, spec: SeriesSpec, compare_times: bool) -> dict[str, Fact]:
     frequency = spec.frequency
-    missing = [*(is_missing(history, name) for name in spec.keys), "_aligned IS NULL", f"NOT {all_finite(spec.measures)}"]
+    missing = [is_missing(history, name) for name in spec.keys]
+    missing += ["_aligned IS NULL", f"NOT {all_finite(spec.measures)}"]
     phase, off_grid = f"pmod({frequency.position('_aligned')}, {frequency.step})", frequency.is_off_grid("_aligned")
     repeats = Fact("max", "count(DISTINCT _time) < count(*)", f"{_distinct_count('_time')} < count(*)")
     return {

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from morrowcast.functions.sql import is_in, quote_all
 from morrowcast.operators.frames import derive, summarise
+from morrowcast.runtime import estimated_bytes
 
 LOOKUP_SALTS = 16
 TOP_ROWS_SALTS = 256
@@ -38,20 +39,15 @@ def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Left-join ``facts``, which has one row per key, to ``rows``, where a key may be hot.
 
-    Small facts are broadcast. Otherwise a key's rows are split by a hash of the ``salt_by``
-    columns, and each part gets its own copy of the facts. Adaptive execution can split the parts
-    further, which it cannot do when one side comes straight out of an aggregation on the same keys.
+    Facts within ``spark.sql.autoBroadcastJoinThreshold`` are broadcast. Otherwise a key's rows are
+    split by a hash of the ``salt_by`` columns, and each part gets its own copy of the facts.
+    Adaptive execution can split the parts further, which it cannot do when one side comes straight
+    out of an aggregation on the same keys.
     """
-    if _fits_broadcast(facts):
+    if estimated_bytes(facts) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(facts), list(keys), "left")
     salted = derive(rows, _salt=f"pmod(hash({', '.join(quote_all(salt_by))}), {LOOKUP_SALTS})")
     copies = facts.selectExpr("*", f"explode(sequence(0, {LOOKUP_SALTS - 1})) AS _salt")

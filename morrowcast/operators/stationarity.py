@@ -39,8 +39,12 @@ def ocsb_test(records: DataFrame, column: str, season: int) -> DataFrame:
         _seasonal=arrays.differences(column, season),
         _stepwise=arrays.differences(column),
     )
+    # The response y, the regressors a and b, and then the sums of their products.
     rows = derive_once(
-        rows, _y=arrays.differences("_seasonal"), _a=arrays.drop_last("_seasonal", 1), _b=arrays.drop_last("_stepwise", season)
+        rows,
+        _y=arrays.differences("_seasonal"),
+        _a=arrays.drop_last("_seasonal", 1),
+        _b=arrays.drop_last("_stepwise", season),
     )
     pairs = ("aa", "ab", "bb", "ay", "by", "yy")
     rows = derive_once(rows, **{f"_{pair}": arrays.dot(f"_{pair[0]}", f"_{pair[1]}") for pair in pairs})
@@ -84,12 +88,14 @@ def kpss_test(records: DataFrame, values: str) -> DataFrame:
     return derive_once(rows, kpss_statistic=statistic).select(*records.columns, "kpss_statistic")
 
 
-def difference_until_level(records: DataFrame, column: str, max_differences: int) -> DataFrame:
+def difference_until_level(records: DataFrame, column: str, at_most: int, at_least: int = 0) -> DataFrame:
     """Difference the array ``column`` while the KPSS test rejects it; ``differences`` counts how often."""
     rows = derive(records, differences="0")
-    for done in range(max_differences):
-        rows = kpss_test(rows, f"if(differences = {done}, {column}, NULL)")
-        drifts = f"coalesce(kpss_statistic > {KPSS_CRITICAL_VALUE}D, false)"
+    for done in range(at_most):
+        drifts = f"size({column}) > 1"
+        if done >= at_least:
+            rows = kpss_test(rows, f"if(differences = {done}, {column}, NULL)")
+            drifts = f"coalesce(kpss_statistic > {KPSS_CRITICAL_VALUE}D, false)"
         changes = {column: f"if({drifts}, {arrays.differences(column)}, {column})"}
         rows = derive_once(rows, **changes, differences=f"differences + int({drifts})").drop("kpss_statistic")
     return rows

@@ -118,7 +118,8 @@ def seasonal_error_quantiles(
     ``target_name``, ``point_count`` and the array ``errors``, whose ranks are within
     ``1 / accuracy`` of ``levels``. Tasks exchange only small summaries, so a group may be any size.
     """
-    pairs = derive(records, error=arrays.differences("target_values", season), **{group: arrays.drop_first(group, season)})
+    errors = {"error": arrays.differences("target_values", season), group: arrays.drop_first(group, season)}
+    pairs = derive(records, **errors)
     return summarise(
         pairs.selectExpr("target_name", f"inline(arrays_zip({group}, error))"),
         [group, "target_name"],

@@ -46,10 +46,10 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
 
     sound = derive(accepted(series), series_length="bigint(size(points))")
     columns = [*point_columns(spec, spec.values), "bigint(point_index) AS period_index", "series_length"]
-    judged = lookup(derive(history, _series=spec.series_key), reasons, ["_series"], [spec.time_column])
+    labelled = lookup(derive(history, _series=spec.series_key), reasons, ["_series"], [spec.time_column])
     tables = PreparedHistory(
         prepared=unpack_in_order(sound, spec, columns, spec.identifiers, newest_first=False),
-        rejected_rows=judged.where("reason IS NOT NULL").drop("_series"),
+        rejected_rows=labelled.where("reason IS NOT NULL").drop("_series"),
         identifiers=sound.selectExpr(*spec.key_columns, "series_length"),
     )
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables._asdict().items()]

@@ -85,7 +85,10 @@ def weekly_store_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     sales = table(spark, sf_dir, "store_demand").where(all_present(spec.columns)).distinct()
     weeks = fill_whole_periods(resample(sales, spec, {"volume": "sum(volume)"}), spec)
     return _next_periods(weeks, spec, Task(4, spec.frequency.season)).selectExpr(
-        *spec.key_columns, f"{spec.grid.time_at('position')} AS week_end", "bigint(size(target_values)) AS week_count", *_BOTH
+        *spec.key_columns,
+        f"{spec.grid.time_at('position')} AS week_end",
+        "bigint(size(target_values)) AS week_count",
+        *_BOTH,
     )
 
 
@@ -114,7 +117,9 @@ def event_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = table(spark, sf_dir, "events").where(all_present(["ts", "event_type"]))
     steps = fill_common_range(resample(events, spec, {"event_count": "count(*)"}), spec)
     return _next_periods(steps, spec, Task(8, spec.frequency.season, spec.frequency.step)).selectExpr(
-        *spec.key_columns, f"{spec.grid.time_at('position')} AS step_start", *(f"bigint({name}) AS {name}" for name in _BOTH)
+        *spec.key_columns,
+        f"{spec.grid.time_at('position')} AS step_start",
+        *(f"bigint({name}) AS {name}" for name in _BOTH),
     )
 
 

@@ -33,7 +33,8 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6]) AS k FROM accounts)
 
 BACKTEST_CALENDAR_SERIES = f"""
 WITH {_SOUND_ACCOUNTS},
-trained AS (SELECT *, n - 4 AS known, if(known > season, season, 1) AS gap, list_avg(amounts[1:known]) AS level FROM accounts),
+trained AS (SELECT *, n - 4 AS known, if(known > season, season, 1) AS gap, list_avg(amounts[1:known]) AS level
+    FROM accounts),
 scored AS (
     SELECT account, frequency, season AS season_length,
         list_avg([
@@ -82,7 +83,8 @@ weeks AS (
     GROUP BY ALL
 ),
 stores AS (
-    SELECT store_id, count(*) AS n, max(week_end) AS last_week, list(y ORDER BY week_end) AS sums, unnest([1, 2, 3, 4]) AS k
+    SELECT store_id, count(*) AS n, max(week_end) AS last_week, list(y ORDER BY week_end) AS sums,
+        unnest([1, 2, 3, 4]) AS k
     FROM weeks
     GROUP BY store_id
 )
@@ -208,7 +210,8 @@ GROUP BY ALL
 
 WEEKLY_ERRORS = f"""
 WITH {sound_days(28)}, {TARGET_VALUES}
-SELECT market, target_column, y - lag(y, 7) OVER (PARTITION BY store_id, item_id, target_column ORDER BY t) AS error_value
+SELECT market, target_column,
+    y - lag(y, 7) OVER (PARTITION BY store_id, item_id, target_column ORDER BY t) AS error_value
 FROM targets
 QUALIFY error_value IS NOT NULL
 """

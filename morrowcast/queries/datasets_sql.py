@@ -67,7 +67,8 @@ def baseline_future(keys: str = "store_id, item_id", source: str = "days") -> st
     """``future``: both baselines' forecasts ``volume`` and ``revenue`` for the next fortnight."""
     return f"""
 ends AS (
-    SELECT {keys}, last_day, list(volume::DOUBLE ORDER BY t)[-14:] AS volumes, list(revenue ORDER BY t)[-14:] AS revenues
+    SELECT {keys}, last_day, list(volume::DOUBLE ORDER BY t)[-14:] AS volumes,
+        list(revenue ORDER BY t)[-14:] AS revenues
     FROM {source}
     GROUP BY {keys}, last_day
 ),

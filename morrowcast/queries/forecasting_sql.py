@@ -55,7 +55,8 @@ WHERE model = winner
 
 RERUN_ONE_PARTITION = f"""
 WITH {sound_days(42, keys=_BY_MARKET)}, {baseline_future(_BY_MARKET)}
-SELECT market, obs_day, store_id, item_id, if(model = 'SeasonalNaive', volume, volumes[ahead + 5]) AS forecast_volume, model
+SELECT market, obs_day, store_id, item_id, if(model = 'SeasonalNaive', volume, volumes[ahead + 5]) AS forecast_volume,
+    model
 FROM future
 WHERE if(market = (SELECT min(market) FROM ends), model = 'TrivialIdentity' AND ahead < 10, model = 'SeasonalNaive')
 """

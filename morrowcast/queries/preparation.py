@@ -32,7 +32,13 @@ from morrowcast.sources.partitions import Partitioning, write_partitions
 from morrowcast.sources.tables import materialise
 from morrowcast.sources.uploads import ingest_lines, land_lines
 
-UPLOAD_SCHEMA = {"obs_time": "timestamp_ntz", "store_id": "bigint", "item_id": "bigint", "volume": "int", "revenue": "double"}
+UPLOAD_SCHEMA = {
+    "obs_time": "timestamp_ntz",
+    "store_id": "bigint",
+    "item_id": "bigint",
+    "volume": "int",
+    "revenue": "double",
+}
 _CLOCK_GRIDS = {"floor_15min": "15min", "floor_2h": "2H", "floor_7h": "7H", "floor_day": "D", "floor_3d": "3D"}
 _WEEK_OF_HOURS = 168
 _DAYS = DEMAND.grid

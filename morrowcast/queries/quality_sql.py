@@ -28,7 +28,8 @@ HAVING reason IS NOT NULL
 MISSING_VALUE_COUNTS = """
 WITH cells AS (
     SELECT market, store_id, item_id,
-        unnest(['store_id', 'item_id', 'obs_time', 'volume', 'revenue', 'price', 'is_promo', 'is_holiday']) AS column_name,
+        unnest(['store_id', 'item_id', 'obs_time', 'volume', 'revenue', 'price', 'is_promo', 'is_holiday'])
+            AS column_name,
         unnest([store_id, item_id, epoch(obs_time), volume, revenue, price, is_promo, is_holiday]::DOUBLE[]) AS cell
     FROM store_demand
 )
@@ -106,7 +107,8 @@ GROUP BY store_id, item_id
 WEEK_ANCHOR_CHECK = f"""
 WITH {ALIGNED_REPORTS},
 weekdays AS (
-    SELECT account, frequency, isodow(own_date) AS day_number, 'W-' || upper(strftime(own_date, '%a')) AS code, count(*) AS n
+    SELECT account, frequency, isodow(own_date) AS day_number, 'W-' || upper(strftime(own_date, '%a')) AS code,
+        count(*) AS n
     FROM coded
     WHERE account IS NOT NULL AND reported_at IS NOT NULL AND week_end IS NOT NULL
     GROUP BY ALL
@@ -156,7 +158,8 @@ WITH outcomes AS (
     ], recursive := true)
     FROM store_demand
 )
-SELECT rule_name, count(holds) AS checked_count, count(*) FILTER (NOT holds) AS violation_count FROM outcomes GROUP BY ALL
+SELECT rule_name, count(holds) AS checked_count, count(*) FILTER (NOT holds) AS violation_count
+FROM outcomes GROUP BY ALL
 """
 
 TRUNCATION_REPORT = f"""

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.quantiles import interval_levels
-from morrowcast.functions.sql import aliased
-from morrowcast.operators.frames import stack
+from morrowcast.operators.frames import derive, stack
 from morrowcast.operators.metrics import calibration, pool_scores, score_forecasts, series_labels
 from morrowcast.operators.samples import quantile_columns, tested_samples, snap_to_levels
 from morrowcast.queries.datasets import DEMAND, IDS, WEEK, demand_series, table
@@ -38,8 +37,8 @@ def sample_quantile_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted loss of each model's deciles, per series and pooled."""
     own = checkpoint(_scores(spark, sf_dir).drop("held_out", "mean", "quantiles"))
     scores = stack([own, pool_scores(own, ["model"])])
-    results = ("model", "point_count", "mean_wquantileloss")
-    return scores.selectExpr(*aliased(series_labels("target_name", IDS)), *results).select(*IDS, "target_name", *results)
+    labelled = derive(scores, **series_labels("target_name", IDS))
+    return labelled.select(*IDS, "target_name", "model", "point_count", "mean_wquantileloss")
 
 
 def sample_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:

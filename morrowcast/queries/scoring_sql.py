@@ -16,7 +16,8 @@ actuals AS (
     FROM changes
 ),
 scored AS (
-    SELECT store_id, item_id, target_name, model, y, list_sort(samples) AS draws, list_avg(samples) AS g, draws[51] AS f,
+    SELECT store_id, item_id, target_name, model, y, list_sort(samples) AS draws, list_avg(samples) AS g,
+        draws[51] AS f,
         first_value(change_before) OVER (PARTITION BY store_id, item_id, target_name, model ORDER BY forecast_day) AS s
     FROM model_samples JOIN actuals USING (store_id, item_id, target_name, forecast_day)
     WHERE len(samples) = 100 AND len([v FOR v IN samples IF isfinite(v)]) = 100

@@ -4,7 +4,8 @@ from morrowcast.queries.datasets_sql import KNOWN_LABELS
 
 _FILES = r"""
 files AS (
-    SELECT *, nullif(regexp_extract(file_path, '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z[^/]*)/', 1), '') AS training_session
+    SELECT *, nullif(regexp_extract(file_path, '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z[^/]*)/', 1), '')
+        AS training_session
     FROM model_files
 ),
 roots AS (SELECT partition_root, max(training_session) AS latest_session FROM files GROUP BY ALL)"""
@@ -24,7 +25,8 @@ manifests AS (
         (doc -> 'external_features_columns_names')::TEXT[] AS external_features_columns_names,
         (doc ->> 'max_timeseries_length')::BIGINT AS max_timeseries_length,
         (doc ->> 'prediction_length')::BIGINT AS prediction_length,
-        if(readable, coalesce(json_array_length(doc, 'timeseries_identifiers_values'), 0), NULL)::BIGINT AS identifier_count
+        if(readable, coalesce(json_array_length(doc, 'timeseries_identifiers_values'), 0), NULL)::BIGINT
+            AS identifier_count
     FROM documents
 )"""
 
@@ -101,7 +103,8 @@ MANIFEST_SCHEMA_CHECK = f"""
 WITH {_MANIFESTS},
 roles AS (
     SELECT partition_root, training_session, unnest(['time', 'target', 'identifier', 'feature']) AS column_role,
-        unnest([[time_column_name], target_columns_names, timeseries_identifiers_names, external_features_columns_names])
+        unnest([[time_column_name], target_columns_names, timeseries_identifiers_names,
+            external_features_columns_names])
             AS column_names
     FROM manifests
     WHERE file_path = training_session || '/manifest.json'
@@ -124,7 +127,8 @@ METRICS_DISPLAY = """
 WITH grouped AS (
     SELECT * EXCLUDE (model_params), coalesce(rolling_windows_index, '__aggregated__') AS window_label,
         nullif(target_column, '__aggregated__') AS own_target,
-        if(window_label = '__aggregated__', if(own_target IS NULL, 1, 2), if(own_target IS NULL, NULL, 3)) AS display_group
+        if(window_label = '__aggregated__', if(own_target IS NULL, 1, 2), if(own_target IS NULL, NULL, 3))
+            AS display_group
     FROM session_metrics
 ),
 kinds AS (
@@ -135,7 +139,8 @@ kinds AS (
     GROUP BY partition_root, training_session
 )
 SELECT grouped.* EXCLUDE (window_label, own_target) REPLACE (
-    if(is_single, only_target, target_column) AS target_column, if(has_windows, window_label, NULL) AS rolling_windows_index
+    if(is_single, only_target, target_column) AS target_column,
+        if(has_windows, window_label, NULL) AS rolling_windows_index
 )
 FROM grouped JOIN kinds USING (partition_root, training_session)
 WHERE display_group = 1 OR NOT is_single AND (display_group = 2 OR display_group = 3 AND has_windows)
@@ -158,7 +163,8 @@ labelled AS (
     SELECT asked.*, has_session, if(is_manual, model_label, best_model) AS wanted_model
     FROM asked
     LEFT JOIN sessions USING (partition_root, wanted_session)
-    LEFT JOIN winners ON winners.partition_root = asked.partition_root AND winners.training_session = asked.wanted_session
+    LEFT JOIN winners ON winners.partition_root = asked.partition_root
+        AND winners.training_session = asked.wanted_session
         AND metric = coalesce(performance_metric, 'mase')
 ),
 stored_models AS (
@@ -183,14 +189,17 @@ SELECT request_id, CASE
         WHEN readable IS NOT TRUE THEN 'no_manifest'
         WHEN coalesce(confidence_interval, 95) NOT BETWEEN 1 AND 99 THEN 'bad_interval'
         WHEN horizon <> -1 AND NOT coalesce(horizon BETWEEN 1 AND prediction_length, false) THEN 'bad_horizon'
-        WHEN coalesce(len(external_features_columns_names), 0) = 0 THEN if(future_columns IS NULL, 'ok', 'features_unused')
+        WHEN coalesce(len(external_features_columns_names), 0) = 0
+            THEN if(future_columns IS NULL, 'ok', 'features_unused')
         WHEN future_columns IS NULL THEN 'features_required'
         WHEN list_has_all(
-            future_columns, list_concat(external_features_columns_names, [time_column_name], timeseries_identifiers_names)
+            future_columns, list_concat(external_features_columns_names, [time_column_name],
+                timeseries_identifiers_names)
         ) THEN 'ok'
         ELSE 'columns_missing'
     END AS status,
     if(status IN ('ok', 'features_unused'), if(horizon > 0, horizon, prediction_length), NULL)::INT AS effective_horizon
 FROM asked
-LEFT JOIN manifests ON manifests.partition_root = asked.partition_root AND file_path = wanted_session || '/manifest.json'
+LEFT JOIN manifests ON manifests.partition_root = asked.partition_root
+    AND file_path = wanted_session || '/manifest.json'
 """

@@ -74,10 +74,10 @@ def decompose_loess(spark: SparkSession, sf_dir: str) -> DataFrame:
     settings = SeasonalTrend(seasonal=7, seasonal_deg=1).loess_settings(WEEK)
     parts = decomposition.loess_decomposition(spread(volume_records(spark, sf_dir, 8 * WEEK), "series"), settings)
     positions = "sequence(next_position - size(target_values), next_position - 1)"
-    days = parts.selectExpr(
-        "series", f"inline(arrays_zip({positions}, target_values, trend, seasonal)) AS (position, value, trend, seasonal)"
+    zipped = f"arrays_zip({positions}, target_values, trend, seasonal)"
+    return parts.selectExpr("series", f"inline({zipped}) AS (position, value, trend, seasonal)").selectExpr(
+        *_IDS, OBS_DAY, "int(value) AS volume", "trend", "seasonal", "value - trend - seasonal AS remainder"
     )
-    return days.selectExpr(*_IDS, OBS_DAY, "int(value) AS volume", "trend", "seasonal", "value - trend - seasonal AS remainder")
 
 
 def fit_trend_smoothing(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ SEASONAL_STRENGTH = f"""
 WITH {sound_days()},
 detrended AS (
     SELECT store_id, item_id, t,
-        volume - avg(volume) OVER (PARTITION BY store_id, item_id ORDER BY t ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS d
+        volume - avg(volume) OVER (PARTITION BY store_id, item_id ORDER BY t ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+            AS d
     FROM days
     QUALIFY n >= 14 AND t BETWEEN 3 AND n - 4
 ),

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.models import SeasonalNaive
 from morrowcast.plans.backtest import baseline_forecasts
-from morrowcast.queries.datasets import DAILY, DEMAND, FORECASTABLE, HORIZON, IDS, LOAD, WEEK, table_path, volume_records
+from morrowcast.queries.datasets import (
+    DAILY,
+    DEMAND,
+    FORECASTABLE,
+    HORIZON,
+    IDS,
+    LOAD,
+    WEEK,
+    table_path,
+    volume_records,
+)
 from morrowcast.runtime import work_folder
 from morrowcast.sources.tables import write_table
 from morrowcast.streaming.readings import PeriodSummaries, ReadingRuns

@@ -110,7 +110,11 @@ def train_evaluate_high_performance(spark: SparkSession, sf_dir: str) -> DataFra
 
 def train_evaluate_statistical(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three models that are fitted to every series and target alone, each with its own options."""
-    models = {"AutoARIMA": {"seasonal": True}, "SeasonalTrend": {"model": "ETSModel"}, "NPTS": {"use_seasonal_model": True}}
+    models = {
+        "AutoARIMA": {"seasonal": True},
+        "SeasonalTrend": {"model": "ETSModel"},
+        "NPTS": {"use_seasonal_model": True},
+    }
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON, models))
 
 

@@ -71,7 +71,8 @@ WITH totals AS (
     GROUP BY ALL
 ),
 grid AS (
-    SELECT unnest(generate_series(greatest(min(clock), max(clock) - INTERVAL 9999 MINUTE), max(clock), INTERVAL 1 MINUTE))
+    SELECT unnest(generate_series(greatest(min(clock), max(clock) - INTERVAL 9999 MINUTE), max(clock),
+        INTERVAL 1 MINUTE))
         AS clock
     FROM totals
 ),

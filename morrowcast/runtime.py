@@ -16,6 +16,8 @@ from morrowcast.errors import SettingsError
 
 Result = TypeVar("Result")
 
+_BYTES_PER_COSTLY_TASK = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -53,10 +55,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs when its cost is arithmetic rather than bytes."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or 0
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a table's size. It errs on the large side where it knows little."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for costly work on these rows: one per core, and more as they grow, up to a full shuffle's."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // _BYTES_PER_COSTLY_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, by_size)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -65,7 +73,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by bytes, and would hand a few megabytes of expensive model
     fits to a single core.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

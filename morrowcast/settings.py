@@ -17,7 +17,7 @@ from morrowcast.spec import DEFAULT_MAX_LENGTH, SeriesSpec
 
 # Columns that the result tables add. An input column of the same name would be ambiguous there.
 _ADDED_TO_ROWS = {"model", "row_origin", WINDOW_COLUMN, "training_session"}
-_ADDED_TO_KEYS = {"target_column", "point_count", *METRICS, "run_time", "model_params", "reason"}
+_ADDED_TO_KEYS = {"target_column", "point_count", *METRICS, "run_time", "model_params", "reason", "row_count"}
 
 # The name in a session's manifest of each setting of the spec.
 _MANIFEST_NAMES = {

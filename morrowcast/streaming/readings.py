@@ -1,7 +1,7 @@
 """Jobs on a stream of measurements that may be resent or late, but are never corrected.
 
-Copies are dropped by the measurement's id. Those ids are streaming state that no watermark can
-expire, so run these jobs with the RocksDB state store, which keeps state on disk.
+Copies are dropped by the measurement's id. Every batch is then reduced to a summary that can be
+merged with the stored one.
 """
 
 from __future__ import annotations

@@ -46,7 +46,7 @@ class CurrentHistory(RecordJob):
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str) -> None:
         super().__init__(spark, spec, folder, version_column)
         self.output = self.table("history", _WEEK)
-        self.rejected = self.table("rejected", "batch_id")
+        self.rejected = self.table("rejected", "batch_id DIV 100")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates([self.version_column])
@@ -90,8 +90,8 @@ class SeriesHealth(RecordJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_bad = f"NOT {all_finite(self.spec.measures)} AS is_bad"
-        judged = batch.selectExpr(*self.keys, "period", quote(self.version_column), is_bad)
-        merge_by(self.periods, self.current(judged), batch_id, self.current)
+        labelled = batch.selectExpr(*self.keys, "period", quote(self.version_column), is_bad)
+        merge_by(self.periods, self.current(labelled), batch_id, self.current)
         differences = stack(
             rows.selectExpr(
                 *self.keys,

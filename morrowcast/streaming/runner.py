@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
 
 SERIES_SEGMENTS = 8
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -33,6 +36,22 @@ def read_stream(
     return spark.readStream.load(path, "parquet", schema, **options)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts now keep its state in RocksDB, unless the session names a store.
+
+    The ids seen so far can never expire, and the default store would hold them all in memory.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def merge_by(table: VersionedTable, rows: DataFrame, batch_id: int, reduce: Step) -> None:
     """Store ``reduce`` of the new rows together with the stored ones that they may affect."""
     table.merge(rows, lambda stored, new: reduce(new if stored is None else stack([new, stored])), batch_id)
@@ -77,7 +96,8 @@ class StreamJob(ABC):
         """Start or resume the job. Without a trigger it stops once it has read all there is."""
         writer = self.transform(stream).writeStream.foreachBatch(self._process_or_replay)
         triggered = writer.trigger(**(trigger or {"availableNow": True}))
-        return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _state_on_disk(stream.sparkSession):
+            return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result table."""

@@ -38,7 +38,8 @@ def test_alignment_and_steps_agree_with_pandas(spark, times, code):
         if frequency.unit in ("W", "M"):
             expected = pandas_step(frequency, 1).rollforward(pd.Timestamp(time.date()))
         else:
-            expected = pd.Timestamp(time).floor("D" if frequency.unit == "B" else pandas_step(frequency, frequency.step))
+            whole_steps = "D" if frequency.unit == "B" else pandas_step(frequency, frequency.step)
+            expected = pd.Timestamp(time).floor(whole_steps)
         assert pd.Timestamp(label) == expected
         assert is_off_grid == (frequency.unit == "B" and time.weekday() >= 5)
         if not is_off_grid:

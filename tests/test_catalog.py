@@ -11,7 +11,7 @@ from tests.builders import INF, NAN, frame
 from tests.compare import assert_same_rows, rows_of
 
 OLD, NEW = "2024-01-01T00:00:00.000000Z", "2025-01-01T00:00:00.000000Z"
-LAYOUT = catalog.Layout(model="weights")
+LAYOUT = catalog.Layout(model="weights", when_complete=("manifest.json", "metrics.csv"))
 LABELS = ("DeepAR", "NPTS")
 MANIFEST = {"time_column_name": "day", "external_features_columns_names": ["price"], "prediction_length": 7}
 
@@ -29,7 +29,8 @@ def archive(spark):
 
 
 def test_sessions_and_models_are_listed(archive):
-    assert_same_rows(rows_of(catalog.latest_sessions(archive, LAYOUT)), [("north", 2, NEW, False), ("south", 0, None, False)])
+    latest = catalog.latest_sessions(archive, LAYOUT)
+    assert_same_rows(rows_of(latest), [("north", 2, NEW, False), ("south", 0, None, False)])
     models = catalog.trained_models(archive, LAYOUT, LABELS).select("model", "session_rank", "has_params")
     assert sorted(rows_of(models)) == [("DeepAR", 1, True), ("NPTS", 1, False), ("NPTS", 2, False)]
 
@@ -37,7 +38,8 @@ def test_sessions_and_models_are_listed(archive):
 def test_only_complete_objects_are_readable_manifests(spark):
     # Made-up manifests, corrupted on purpose.
     whole = json.dumps(MANIFEST | {"timeseries_identifiers_values": [{"id": 1}, {}], "unknown": {"a": [1]}})
-    damaged = [whole[:-1], whole + " tail", whole + "," + whole, f"[{whole}]", whole.replace('"', "'"), "", "null", None]
+    damaged = [whole[:-1], whole + " tail", whole + "," + whole, f"[{whole}]", whole.replace('"', "'")]
+    damaged += ["", "null", None]
     bodies = {(str(place), f"{NEW}/manifest.json"): body for place, body in enumerate([f" {whole}\n", "{}", *damaged])}
     found = catalog.session_manifests(listing(spark, bodies)).orderBy("partition_root")
     expected = [(True, 7, 2), (True, None, 0), *[(False, None, None)] * len(damaged)]
@@ -60,7 +62,8 @@ def test_best_models(spark):
     rows = [(name, AGGREGATED, *score) for name, scores in sessions.items() for score in scores]
     rows += [(name, "sold", "NPTS", 0) for name in ("tie", "tie", "no_score", "without_overall")]
     metrics = frame(spark, "name string, target_column string, model string, mase double", rows)
-    found = {row.name: row.best_model or row.status for row in best_models(metrics, ["name"], LABELS, ["mase"]).collect()}
+    winners = best_models(metrics, ["name"], LABELS, ["mase"]).collect()
+    found = {row.name: row.best_model or row.status for row in winners}
     assert found == dict(zip(sessions, sessions)) | {"tie": "DeepAR", "skips": "NPTS", "without_overall": "NPTS"}
 
 
@@ -81,7 +84,8 @@ def requests(spark, *changes: dict):
         "session_name string, model_label string, horizon int, confidence_interval int, future_columns array<string>"
     )
     usual = dict.fromkeys(StructType.fromDDL(schema).names) | {"read_partitions": ["north"]}
-    return frame(spark, schema, [(usual | {"request_id": number} | change).values() for number, change in enumerate(changes)])
+    rows = [(usual | {"request_id": number} | change).values() for number, change in enumerate(changes)]
+    return frame(spark, schema, rows)
 
 
 def test_requests_are_resolved_to_stored_models(spark, archive):
@@ -101,7 +105,8 @@ def test_requests_are_resolved_to_stored_models(spark, archive):
         ({"performance_metric": "MASE"}, ["no_best_model"]),
     ]
     schema = "partition_root string, training_session string, target_column string, model string"
-    metrics = frame(spark, schema, [("north", NEW, AGGREGATED, "NPTS")]).selectExpr("*", *(f"1D AS {m}" for m in METRICS))
+    metrics = frame(spark, schema, [("north", NEW, AGGREGATED, "NPTS")])
+    metrics = metrics.selectExpr("*", *(f"1D AS {metric}" for metric in METRICS))
     found = resolve_requests(requests(spark, *(change for change, _ in cases)), archive, metrics, LAYOUT, LABELS)
     expected = [(number, outcome) for number, (_, outcomes) in enumerate(cases) for outcome in outcomes]
     assert sorted((row.request_id, row.model or row.status) for row in found.collect()) == expected

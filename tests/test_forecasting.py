@@ -68,7 +68,8 @@ def test_a_new_history_is_checked_against_the_session(spark, trained):
     history = sales(spark, {"a": [1, 2, 3, 4], "b": [1, 2, 3], "stranger": [1, 2, 3, 4]})
     result = predict(spark, folder, ForecastSettings(**BARE), history=history)
     assert medians(result) == [("a", day(place), "SeasonalNaive", 4) for place in (4, 5)]
-    assert {row.shop: row.reason for row in result.rejected.collect()} == {"b": "too_short", "stranger": "unknown_series"}
+    reasons = {row.shop: row.reason for row in result.rejected.collect()}
+    assert reasons == {"b": "too_short", "stranger": "unknown_series"}
     with pytest.raises(DataError, match="not part of the training history"):
         predict(spark, folder, ForecastSettings(strict=True), history=history)
     with pytest.raises(DataError, match="lacks the columns"):
@@ -122,9 +123,9 @@ def test_forecasts_start_one_step_after_the_history(spark, folder, code, times,
 def test_all_nine_models_from_awkward_columns_to_planned_features(spark, folder):
     random = np.random.default_rng(18)
     keys = [(True, 0.5), (False, 2.0)]
-    rows = [(at(t), *key, sold, -sold, t % 5 == 0) for key in keys for t, sold in enumerate(weekly_series(random, 40))]
+    rows = [(at(t), *key, sold, -sold, t % 5 // 4) for key in keys for t, sold in enumerate(weekly_series(random, 40))]
     columns = "`the day` timestamp_ntz, series boolean, `a.b` double"
-    history = frame(spark, f"{columns}, points double, `it's ``y``` double, cut int", [(*row[:5], int(row[5])) for row in rows])
+    history = frame(spark, f"{columns}, points double, `it's ``y``` double, cut int", rows)
     future = frame(spark, f"{columns}, cut int", [(at(t), True, 0.5, 1) for t in (40, 41)])
     spec = SeriesSpec("the day", "D", ("it's `y`", "points"), identifiers=("series", "a.b"), features="cut")
     models = {label: {"epochs": 1} if issubclass(model, NeuralModel) else {} for label, model in MODELS.items()}
@@ -163,4 +164,5 @@ def test_the_command_line_trains_and_predicts(spark, tmp_path, capsys):
     assert "job file does not fit" in capsys.readouterr().err
     assert run("train", **training, settings={"horizon": 1, "models": ["TrivialIdentity"]}) == 0
     assert run("predict", forecasts_path=f"{tmp_path}/out", settings=BARE) == 0
-    assert [(row["day"], row["forecast_sold"]) for row in rows_in_file_order(tmp_path / "out")] == [(date(2021, 1, 4), 3)]
+    (row,) = rows_in_file_order(tmp_path / "out")
+    assert (row["day"], row["forecast_sold"]) == (date(2021, 1, 4), 3)

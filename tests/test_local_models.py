@@ -130,6 +130,14 @@ def test_the_search_ends_at_orders_that_no_neighbour_beats(spark):
     assert fitted["third_order"].variance == pytest.approx(1, abs=0.05)
 
 
+def test_the_full_search_with_fixed_differences_finds_the_true_orders(spark):
+    changes = simulated(np.random.default_rng(11), 1_500, np.array([1, -0.5, 0.4, -0.5]), np.ones(1))
+    model = AutoARIMA(information_criterion="bic", stepwise=False, max_order=4, d=1, D=0, with_intercept=False)
+    (fit,) = model.fit(records(spark, {"a": changes.cumsum()}), Task(4, season=4)).collect()
+    assert (fit.arima_orders, fit.constant, fit.models_tried) == ([3, 1, 0, 0, 0, 0], 0, 60)
+    assert fit.ar == pytest.approx([0.5, -0.4, 0.5], abs=0.06)
+
+
 def test_arima_paths_equal_the_plain_recursion(spark):
     random = np.random.default_rng(12)
     series = {"long": weekly_series(random, 60), "short": weekly_series(random, 25)}

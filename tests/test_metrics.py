@@ -10,7 +10,9 @@ from morrowcast.operators.metrics import METRICS, SCORED_LEVELS, pool_scores, sc
 from morrowcast.operators.series import valid_series
 from tests.builders import INF, NAN, SALES, day, frame, sales
 
-SCHEMA = "name string, held_out array<double>, mean array<double>, quantiles array<array<double>>, seasonal_error double"
+SCHEMA = (
+    "name string, held_out array<double>, mean array<double>, quantiles array<array<double>>, seasonal_error double"
+)
 
 
 def plain_metrics(actual: np.ndarray, mean: np.ndarray, quantiles: np.ndarray, scale: float) -> dict:

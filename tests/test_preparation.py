@@ -13,7 +13,7 @@ def test_every_row_is_either_prepared_in_order_or_set_aside(spark, tmp_path):
     prepared = [tuple(row.values()) for row in rows_in_file_order(tmp_path / "prepared")]
     assert prepared == [(day(0), "a", 3, 0, 1), (day(0), "b", 1, 0, 2), (day(1), "b", 2, 1, 2)]
     reasons = ["missing_value", "duplicate_period", "duplicate_period"]
-    assert_same_rows(rows_of(stored.rejected_rows), [(*row[:2], float(row[2]), why) for row, why in zip(rows[3:], reasons)])
+    assert_same_rows(rows_of(stored.rejected_rows), [(*row, reason) for row, reason in zip(rows[3:], reasons)])
     assert sorted(rows_of(stored.identifiers)) == [("a", 1), ("b", 2)]
 
 

@@ -42,7 +42,8 @@ def assert_ordered_bounds(rows: pd.DataFrame, suffix: str = "") -> None:
 def share_beating_last_week(rows: pd.DataFrame, folder: str, has_features: bool) -> float:
     naive = stated(
         f"""WITH {sound_days(42, features=has_features)}, {baseline_backtest()}
-        SELECT store_id, item_id, obs_day, y, f FROM pairs WHERE model = 'SeasonalNaive' AND target_column = 'volume'""",
+        SELECT store_id, item_id, obs_day, y, f
+        FROM pairs WHERE model = 'SeasonalNaive' AND target_column = 'volume'""",
         folder,
     )
     both = rows.merge(naive, on=[*IDS, "obs_day"], how="outer", validate="1:1")

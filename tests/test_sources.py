@@ -16,7 +16,7 @@ def test_any_text_and_number_survives_compressed_csv(spark, tmp_path):
     # Made-up text: every short combination of the characters that trouble CSV.
     characters = ['"', ",", "\\", "\n", "\r", " ", "#", "é", "\t", "\0"]
     texts = ["".join(chosen) for size in (1, 2, 3) for chosen in itertools.product(characters, repeat=size)]
-    texts += ["007", "2024-01-01", "NULL", "text", "﻿marked", "long" * 10_000]
+    texts += ["007", "2024-01-01", "NULL", "text", "\N{BYTE ORDER MARK}marked", "long" * 10_000]
     numbers = itertools.cycle([0.1 + 0.2, -0.0, INF, -INF, 5e-324, 1.7976931348623157e308, None])
     rows = [(text, number, text) for text, number in zip(texts, numbers)]
     table = frame(spark, "text string, number double, last string", [*rows, ("", NAN, None)])
@@ -48,8 +48,8 @@ def test_upload_lines_are_parsed_strictly(spark, tmp_path):
         "blank_line": [""],
         "wrong_field_count": ["2024-01-01,1", "2024-01-01,1,2,5", "," * 30_000],
         "bad_day": ["day,shop,sold", "2023-02-29,1,1", "2024-01-01Z,1,1", "2024-01-01 24:00:00,1,1", "2024-1-1,1,1"],
-        "bad_shop": ["2024-01-01,2147483648,1", "2024-01-01, 1,1", "2024-01-01,+1,1", "2024-01-01,١,1", "2024-01-01,,1"],
-        "bad_sold": ["2024-01-01,1,NaN", "2024-01-01,1,1e3", "2024-01-01,1,1.", '2024-01-01,1,"1"', "2024-01-01,1," + "9" * 400],
+        "bad_shop": [f"2024-01-01,{shop},1" for shop in ("2147483648", " 1", "+1", "١", "")],
+        "bad_sold": [f"2024-01-01,1,{sold}" for sold in ("NaN", "1e3", "1.", '"1"', "9" * 400)],
     }
     (tmp_path / "upload.csv").write_text("\n".join([*good, *itertools.chain(*bad.values())]), encoding="utf-8")
     lines = uploads.land_lines(uploads.read_lines(spark, f"{tmp_path}/upload.csv"), f"{tmp_path}/landed")

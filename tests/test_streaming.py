@@ -85,5 +85,6 @@ def test_forecasts_that_no_longer_hold_are_withdrawn(run):
 
 
 def test_a_correction_replaces_its_periods_error(spark, run):
-    issued = frame(spark, "shop string, period date, forecast double", [("a", day(0), 5), ("a", day(2), 5), ("b", day(1), 5)])
+    forecasts = [("a", day(0), 5), ("a", day(2), 5), ("b", day(1), 5)]
+    issued = frame(spark, "shop string, period date, forecast double", forecasts)
     assert_same_rows(run(AccuracyMonitor, RECORDS, issued=issued), [("a", 2, 3.0, -1.0, 3 / 11)])

@@ -1,4 +1,5 @@
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -64,12 +65,13 @@ def test_the_metrics_table_has_overall_rows_then_means_then_windows(run):
 def test_the_evaluation_table_repeats_days_for_overlapping_windows(run):
     result, root = run
     rows = [row for row in rows_in_file_order(root / "evaluation") if row["shop"] == "a"]
-    found = [(row["rolling_windows_index"], row["sold"], row["trivial_identity_sold"], row["row_origin"]) for row in rows]
+    found = list(map(itemgetter("rolling_windows_index", "sold", "trivial_identity_sold", "row_origin"), rows))
     tested = [(window, sold, sold - 2, "evaluation") for window in range(3) for sold in (6 + window, 5 + window)]
     assert found == tested + [(None, sold, None, "train") for sold in (4, 3, 2, 1)]
     assert rows[0]["day"] == day(5)
     comments = column_comments(result.evaluation)
-    assert (comments["sold"], comments["seasonal_naive_sold"]) == ("Units sold", "Median forecast of sold by SeasonalNaive")
+    assert comments["sold"] == "Units sold"
+    assert comments["seasonal_naive_sold"] == "Median forecast of sold by SeasonalNaive"
 
 
 def test_the_session_folder_is_complete_and_restores_its_settings(spark, run):
@@ -82,7 +84,8 @@ def test_the_session_folder_is_complete_and_restores_its_settings(spark, run):
     (session,) = open_sessions(spark, f"{root}/models")
     assert session.settings == SETTINGS
     assert session.metrics().exceptAll(result.metrics).isEmpty()
-    assert {row.shop: row.reason for row in result.rejected.collect()} == {"broken": "missing_value", "short": "too_short"}
+    reasons = {row.shop: row.reason for row in result.rejected.collect()}
+    assert reasons == {"broken": "missing_value", "short": "too_short"}
 
 
 def test_a_single_series_reports_under_its_target_without_a_window_column(spark, folder):
@@ -94,9 +97,13 @@ def test_a_single_series_reports_under_its_target_without_a_window_column(spark,
 
 def test_a_failed_session_is_not_chosen_and_resumes_without_redoing_anything(spark, run, folder, monkeypatch):
     history, forecast = sales(spark, SHOPS), SeasonalNaive.forecast
+
+    def failing(*arguments):
+        return derive(forecast(*arguments), length="int(raise_error('lost'))")
+
     job = TrainingJob(history, SETTINGS, folder)
     with monkeypatch.context() as patched, pytest.raises(ModelError, match=job.folders.name):
-        patched.setattr(SeasonalNaive, "forecast", lambda *all: derive(forecast(*all), length="int(raise_error('lost'))"))
+        patched.setattr(SeasonalNaive, "forecast", failing)
         job.train_all()
     with pytest.raises(SelectionError, match="no finished"):
         open_sessions(spark, folder)

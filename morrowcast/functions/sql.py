@@ -61,6 +61,12 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def partition_by(names: Iterable[str]) -> str:
+    """The start of a window specification; empty without columns."""
+    listed = ", ".join(quote_all(names))
+    return f"PARTITION BY {listed}" if listed else ""
+
+
 def sum_of(terms: Sequence[str]) -> str:
     """A sum written as a balanced tree. Spark's work on a chain of additions grows steeply with its depth."""
     middle = len(terms) // 2

@@ -30,8 +30,7 @@ class WindowShape(NamedTuple):
 class Batch(NamedTuple):
     """Windows, each standardised by the mean and spread of its own context.
 
-    ``known`` holds what is known ahead for every past and future period. Its first input is the
-    context's mean at that phase of the season, which networks correct rather than relearn.
+    ``known`` holds what is known ahead for every past and future period; ``future`` is unscaled.
     """
 
     past: np.ndarray
@@ -51,6 +50,16 @@ class Batch(NamedTuple):
     def known_future(self) -> np.ndarray:
         return self.known[:, self.past.shape[1] :]
 
+    @property
+    def anchor(self) -> np.ndarray:
+        """The context's mean at each future period's phase, which networks correct rather than relearn."""
+        return self.known_future[..., 0]
+
+    @property
+    def context_summary(self) -> np.ndarray:
+        """The inputs that follow from the context's values alone, without calendar or features."""
+        return np.concatenate([self.known_past[:, :, 0], self.known[:, 0, 1:4]], axis=-1)
+
     def standardise(self, values: np.ndarray) -> np.ndarray:
         return np.clip((values - self.centre) / self.spread, -STANDARD_LIMIT, STANDARD_LIMIT).astype(self.past.dtype)
 
@@ -70,34 +79,31 @@ def read_windows(windows: pa.Table, shape: WindowShape, precision: type) -> Batc
     whole_seasons = np.where(lengths >= shape.season, lengths - lengths % shape.season, lengths)
     places = np.where(places < 0, places % whole_seasons, places)
 
-    values = context.values[context.starts[:, None] + places[:, : shape.context]]
     scale = windows["scale"].to_numpy()[:, None]
+    values = context.values[context.starts[:, None] + places[:, : shape.context]] / scale
     centre = values.mean(axis=1, keepdims=True)
-    spread = np.maximum(values.std(axis=1, keepdims=True), _SMALLEST_SPREAD * scale)
+    spread = np.maximum(values.std(axis=1, keepdims=True), _SMALLEST_SPREAD)
     past = (values - centre) / spread
     profile = past @ averaging
 
     periods = np.arange(-shape.context, shape.horizon)
     phase = (windows["next_position"].to_numpy()[:, None] // shape.step + periods) % shape.season
     angles = 2 * np.pi * np.arange(shape.season) / shape.season
-    inputs = [
-        profile,
-        2 * np.mean(profile[:, : shape.context] ** 2, axis=1, keepdims=True) - 1,
-        np.log(spread / scale) / 2 + 0.5,
-        1 - lengths / shape.context,
-        np.sin(angles)[phase],
-        np.cos(angles)[phase],
-        periods / shape.context,
-    ]
+    # All inputs lie in about -1 to 1.
+    seasonal_share = 2 * np.mean(profile[:, : shape.context] ** 2, axis=1, keepdims=True) - 1
+    variability, repeated_share = np.log(spread) / 2 + 0.5, 1 - lengths / shape.context
+    inputs = [profile, seasonal_share, variability, repeated_share]
+    inputs += [np.sin(angles)[phase], np.cos(angles)[phase], periods / shape.context]
     features = Ragged.of(windows["feature_values"].combine_chunks().flatten())
     for starts in features.starts.reshape(len(windows), shape.feature_count).T:
         feature = features.values[starts[:, None] + places]
         size = np.abs(feature).max(axis=1, keepdims=True)
-        feature = 2 * (feature - feature[:, : shape.context].mean(axis=1, keepdims=True)) / np.where(size > 0, size, 1)
+        feature /= np.where(size > 0, size, 1)
+        feature = 2 * (feature - feature[:, : shape.context].mean(axis=1, keepdims=True))
         inputs += [feature, feature[:, : shape.context] @ averaging]
 
     known = np.empty((*places.shape, len(inputs)), precision)
     for index, column in enumerate(inputs):
         known[:, :, index] = column
     future = Ragged.of(windows["target_values"]).values.reshape(len(windows), -1)
-    return Batch(past.astype(precision), future, known, centre, spread)
+    return Batch(past.astype(precision), future, known, centre * scale, spread * scale)

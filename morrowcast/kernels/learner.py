@@ -48,7 +48,7 @@ class Learner(NamedTuple):
         drift, energy, losses = np.zeros_like(weights), np.zeros_like(weights), []
         steps = max(-(-len(windows) // batch_size), min_batches)
         for step, batch in enumerate(self._batches(windows, batch_size, min_batches, seed), 1):
-            loss, slopes = distribution.loss(network.forward(batch), batch.known_future[..., 0], batch)
+            loss, slopes = distribution.loss(network.forward(batch), batch.anchor, batch)
             network.backward(slopes / (batch_size * self.shape.horizon))
             gradient /= max(np.linalg.norm(gradient), 1)
             drift += (1 - _MOMENTUM) * (gradient - drift)
@@ -75,7 +75,7 @@ class Learner(NamedTuple):
             now = np.repeat(known[:, period], PATH_COUNT, axis=0)
             outputs = network.decode(states[-1], now) if is_recurrent else direct[:, :, period]
             outputs = outputs.reshape(len(seeds), PATH_COUNT, -1)
-            draws.append(distribution.draw(outputs, known[:, period, :1], batch, period, seeds))
+            draws.append(distribution.draw(outputs, batch.anchor[:, period, None], batch, period, seeds))
             if is_recurrent:
                 network.read(batch.standardise(draws[-1]).reshape(-1, 1), now[:, None], states)
                 states = network.last_states
@@ -97,7 +97,7 @@ class Learner(NamedTuple):
         network, distribution = self.network(), self.distribution()
         network.use(weights)
         summaries = [
-            distribution.summarise(network.forward(batch), batch.known_future[..., 0], batch, levels)
+            distribution.summarise(network.forward(batch), batch.anchor, batch, levels)
             for batch, _ in self._chunks(windows, _WINDOWS_PER_CHUNK, np.float64)
         ]
         return [np.concatenate(parts) for parts in zip(*summaries)]

@@ -91,8 +91,7 @@ class FeedForwardNetwork(Network):
         self.add_decoder(2 * shape.context + 3, *widths, shape.horizon * outputs)
 
     def forward(self, batch: Batch) -> np.ndarray:
-        summary = np.concatenate([batch.known_past[:, :, 0], batch.known[:, 0, 1:4]], axis=-1)
-        return self.decode(batch.past, summary).reshape(len(summary), -1, self.outputs)
+        return self.decode(batch.past, batch.context_summary).reshape(len(batch.past), -1, self.outputs)
 
     def backward(self, slope: np.ndarray) -> None:
         self.decode_backward(slope.reshape(len(slope), -1))

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 
 from morrowcast.kernels.ragged import Ragged, nested_lists
 
-_RIDGE = 1e-4
+_RIDGE = 1e-5
 
 
 def _effects(target: np.ndarray, features: np.ndarray, season: int) -> np.ndarray:
     phase = np.arange(len(target)) % (season if len(target) >= 2 * season else 1)
-    columns = np.vstack([features, np.arange(len(target)), target])
-    spread = np.where(np.ptp(columns, axis=1) > 0, columns.std(axis=1), np.inf)[:-1]
+    regressors = np.vstack([features, np.arange(len(target))])
+    spans = np.ptp(regressors, axis=1)
+    spans[spans == 0] = np.inf
+    columns = np.vstack([regressors / spans[:, None], target])
     centred = columns - np.array([np.bincount(phase, row) / np.bincount(phase) for row in columns])[:, phase]
-    design = centred[:-1] / spread[:, None]
-    weights = np.linalg.solve(design @ design.T + _RIDGE * len(target) * np.eye(len(design)), design @ centred[-1])
-    return (weights / spread)[:-1]
+    design, response = centred[:-1], centred[-1]
+    weights = np.linalg.solve(design @ design.T + _RIDGE * len(target) * np.eye(len(design)), design @ response)
+    return (weights / spans)[:-1]
 
 
 def feature_effects(season: int, feature_count: int):

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from morrowcast.errors import require_integer
-from morrowcast.functions.sql import quote, quote_all, struct_of
-from morrowcast.operators.frames import derive, derive_once
-from morrowcast.operators.series import Fact, gather_periods, point_columns
-from morrowcast.operators.skew import top_rows
+from morrowcast.functions.sql import aliased, all_finite, all_present, partition_by, quote, quote_all, struct_of
+from morrowcast.operators.frames import derive, derive_once, stack, summarise
+from morrowcast.operators.series import Fact, gather_periods
+from morrowcast.operators.skew import split_off_crowded, top_rows
+from morrowcast.operators.validation import time_of
+from morrowcast.runtime import checkpoint
 from morrowcast.spec import SMALLEST_MAX_LENGTH, SeriesSpec
 
 
@@ -71,25 +73,38 @@ def fill_whole_periods(series: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 def fill_common_range(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Like ``fill_with_zeros``, from the earliest to the latest period of any series."""
+    series = checkpoint(series)
     extent = series.selectExpr("struct(min(first_time) AS first, max(last_time) AS last)").scalar()
     return fill_with_zeros(series.withColumn("_all", extent), spec, "_all.first", "_all.last").drop("_all")
 
 
-def interpolated_history(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """History rows without gaps: an absent period lies on the line between its neighbours, and ``is_filled``."""
-    step = spec.grid.step
-    stretches = series.selectExpr("series", "points", "posexplode(points) AS (place, earlier)")
-    stretches = stretches.selectExpr("series", "earlier", "get(points, place + 1) AS later")
-    positions = f"sequence(earlier._position, coalesce(later._position - {step}, earlier._position), {step})"
-    periods = stretches.selectExpr("*", f"explode({positions}) AS position")
-    is_filled = "position > earlier._position"
-    share = "(position - earlier._position) / (later._position - earlier._position)"
-    values = {
-        name: f"if({is_filled}, earlier.{field} + (double(later.{field}) - earlier.{field}) * {share}, earlier.{field})"
-        for name, field in zip(spec.values, quote_all(spec.values))
-    }
-    points = derive(periods, point=struct_of({"_position": "position", **values}))
-    return points.selectExpr(*point_columns(spec, spec.values), f"{is_filled} AS is_filled")
+def _repaired(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    grid, keys = spec.frequency, quote_all(spec.keys)
+    fields = dict(zip(spec.measures, quote_all(spec.measures)))
+    position = f"{grid.position(grid.align(time_of(rows, spec)))} AS _seen"
+    periods = summarise(rows.distinct(), [*keys, position], **{name: f"avg({own})" for name, own in fields.items()})
+    later = f"lead(struct(_seen, {', '.join(fields.values())})) OVER ({partition_by(spec.keys)} ORDER BY _seen)"
+    until_later = f"sequence(_seen, coalesce(_later._seen - {grid.step}, _seen), {grid.step})"
+    stretches = derive(periods, _later=later).selectExpr("*", f"explode({until_later}) AS _position")
+    share = "(_position - _seen) / (_later._seen - _seen)"
+    line = {name: f"{own} + coalesce((_later.{own} - {own}) * {share}, 0)" for name, own in fields.items()}
+    return stretches.selectExpr(
+        *keys, *aliased({spec.time_column: grid.time_at("_position"), **line, "is_filled": "_position > _seen"})
+    )
+
+
+def repair_history(history: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """One row for every period between each series' first and last complete row.
+
+    A period takes the mean of its distinct complete rows. One without any lies on the straight line
+    between its neighbours, and ``is_filled``. Ordinary series go through all of this after a single
+    shuffle; crowded ones shrink before each step's own.
+    """
+    complete = f"{all_present(spec.keys)} AND {time_of(history, spec)} IS NOT NULL AND {all_finite(spec.measures)}"
+    rows = history.where(complete).selectExpr(*quote_all([spec.time_column, *spec.keys, *spec.measures]))
+    ordinary, crowded = split_off_crowded(rows, spec.keys)
+    together = None if ordinary is None else ordinary.repartition(*quote_all(spec.keys))
+    return stack(_repaired(part, spec) for part in (together, crowded) if part is not None)
 
 
 def keep_last_run(series: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -106,5 +121,4 @@ def keep_last_rows(history: DataFrame, spec: SeriesSpec, limit: int, tie_breaker
     require_integer("limit", limit, SMALLEST_MAX_LENGTH)
     order = f"{quote(spec.time_column)} DESC, {quote(tie_breaker)} DESC"
     latest = top_rows(history, spec.keys, order, limit, rank="_age")
-    group = f"PARTITION BY {', '.join(quote_all(spec.keys))}" if spec.keys else ""
-    return derive(latest, record_index=f"count(*) OVER ({group}) - _age").drop("_age")
+    return derive(latest, record_index=f"count(*) OVER ({partition_by(spec.keys)}) - _age").drop("_age")

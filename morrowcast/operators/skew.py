@@ -13,8 +13,8 @@ from morrowcast.runtime import estimated_bytes
 
 LOOKUP_SALTS = 16
 TOP_ROWS_SALTS = 256
-CROWDED_ROWS = 50_000
-_PROBED_SHARE = 1 / 500
+CROWDED_ROWS = 20_000
+_PROBED_SHARE = 1 / 200
 _MOST_CROWDED_KEYS = 256
 
 

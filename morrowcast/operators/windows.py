@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,7 +76,7 @@ def _window_at(origin: str, context: int, horizon: int, step: int) -> dict[str,
 
 def _with_scale(windows: DataFrame) -> DataFrame:
     sized = derive_once(windows, scale=arrays.mean("context_values", "abs(v)"))
-    return derive(sized, scale="if(scale = 0, 1D, scale)")
+    return derive(sized, scale=f"if(scale = 0, 1D, least(scale, {literal(sys.float_info.max)}))")
 
 
 def sliding_windows(

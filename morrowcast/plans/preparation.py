@@ -15,6 +15,7 @@ from morrowcast.operators.series import accepted, pack_series, point_columns, un
 from morrowcast.operators.skew import lookup
 from morrowcast.operators.validation import check_schema, check_week_end, refuse_rejected, require_columns
 from morrowcast.runtime import checkpoint, run_together
+from morrowcast.sources.files import require_unused
 from morrowcast.sources.tables import materialise, write_table
 from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
@@ -35,6 +36,7 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
     ``series_length``; ``rejected_rows`` has the input rows of the others, with a ``reason``; and
     ``identifiers`` lists the sound series. With ``strict``, any rejected series stops the job.
     """
+    require_unused(history.sparkSession, *(f"{folder}/{name}" for name in PreparedHistory._fields))
     check_schema(history.schema, spec)
     check_week_end(history, spec)
     series = checkpoint(pack_series(history, spec))

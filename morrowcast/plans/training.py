@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from morrowcast.errors import EmptyInputError, ModelError, SettingsError
 from morrowcast.functions.sql import literal, quote
-from morrowcast.models import Model
+from morrowcast.models import Model, Task
 from morrowcast.models.base import RECORD_KEY
 from morrowcast.operators.frames import column_comments, derive
 from morrowcast.operators.metrics import MEDIANS, METRICS, SCORE_SUMS, SCORED_LEVELS, score_forecasts
@@ -27,6 +27,7 @@ from morrowcast.plans.session import Session
 from morrowcast.runtime import run_together
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
+from morrowcast.sources.files import require_unused
 from morrowcast.sources.sessions import SessionFolders, new_session_name
 from morrowcast.sources.tables import write_table
 
@@ -51,17 +52,32 @@ class TrainingJob:
         self.settings = replace(settings, spec=settings.spec.but(targets=targets_in_table_order))
         self.folders = SessionFolders(history.sparkSession, model_folder, session_name or new_session_name())
 
-    def _partition_values(self, rows: DataFrame) -> dict[str, str]:
-        """Each partition column's value, from whichever form the table holds it in."""
-        types = StructType([self.history.schema[name] for name in self.settings.spec.partitions])
-        holder = ""
-        if "training_session" not in rows.columns:
-            holder = "series." if "series" in rows.columns else f"from_json(run, {literal(types.json())})."
-        return {name: holder + quote(name) for name in types.names}
+    def _partition_values(self, holder: str) -> dict[str, str]:
+        """Each partition column's value, as a field of the struct ``holder``, or a column if that is empty."""
+        return {name: f"{holder}.{quote(name)}" if holder else quote(name) for name in self.settings.spec.partitions}
 
-    def _store(self, rows: DataFrame, entry: str, file_format: str = "parquet") -> None:
+    def _store(self, rows: DataFrame, entry: str, holder: str = "series", file_format: str = "parquet") -> None:
         if not self.folders.has(entry):
-            self.folders.write_tables(rows, [entry], self._partition_values(rows), file_format=file_format)
+            self.folders.write_tables(rows, [entry], self._partition_values(holder), file_format=file_format)
+
+    def _fit(self, model: Model, records: DataFrame, task: Task) -> DataFrame | None:
+        """Fit a model for every window and for the full history in one plan, and return it as stored."""
+        cuts, entry = [*self.settings.rolling_windows.cuts, 0], f"{model.label}/{sessions.MODEL}"
+        fitted = model.fit(hold_out(records, cuts, task.horizon, task.step).drop("held_out"), task)
+        if fitted is None:
+            return None
+        # A network belongs to no series, and names its partition only in the JSON text of ``run``.
+        partition = StructType([self.history.schema[name] for name in self.settings.spec.partitions])
+        holder = "series" if "series" in fitted.columns else f"from_json(run, {literal(partition.json())})"
+        self._store(fitted, entry, holder)
+        return self.folders.read_table(entry, fitted.schema)
+
+    def _backtest(self, model: Model, records: DataFrame, fitted: DataFrame | None, task: Task) -> DataFrame:
+        tested = hold_out(records, self.settings.rolling_windows.cuts, task.horizon, task.step)
+        tested = derive(with_seasonal_error(tested, self.settings.error_season), length="size(target_values)")
+        scores = score_forecasts(model.forecast(tested, fitted, task, SCORED_LEVELS)).selectExpr(*_BACKTEST_COLUMNS)
+        self._store(scores, f"{model.label}/{sessions.BACKTEST}")
+        return scores
 
     def prepare(self) -> Session:
         """Read the history, once, into the accepted and the rejected series."""
@@ -71,7 +87,7 @@ class TrainingJob:
             check_week_end(self.history, settings.spec)
             series = pack_series(self.history, settings.spec, settings.rolling_windows.min_length)
             entries = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES]
-            folders.write_tables(series, entries, self._partition_values(series), choice="int(reason IS NOT NULL)")
+            folders.write_tables(series, entries, self._partition_values("series"), choice="int(reason IS NOT NULL)")
             if not folders.partitions:
                 raise EmptyInputError("The history table has no rows.")
             described = {"series_schema": series.schema.jsonValue(), "column_comments": column_comments(self.history)}
@@ -86,21 +102,14 @@ class TrainingJob:
         return session
 
     def train(self, session: Session, model: Model) -> None:
-        """Fit a model for every window and for the full history in one plan, and forecast the windows."""
-        label, settings = model.label, self.settings
+        """Fit and backtest one model, and then mark it as done."""
+        label, started = model.label, time.perf_counter()
         if self.folders.has(f"{label}/{sessions.PARAMS}"):
             return
-        started, cuts = time.perf_counter(), settings.rolling_windows.cuts
-        records, task = model.own_view(series_records(session.series(), settings.spec), settings.task)
+        records, task = model.own_view(series_records(session.series(), self.settings.spec), self.settings.task)
         try:
-            fitted = model.fit(hold_out(records, [*cuts, 0], task.horizon, task.step).drop("held_out"), task)
-            if fitted is not None:
-                self._store(fitted, f"{label}/{sessions.MODEL}")
-                fitted = self.folders.read_table(f"{label}/{sessions.MODEL}", fitted.schema)
-            tested = with_seasonal_error(hold_out(records, cuts, task.horizon, task.step), settings.error_season)
-            forecasts = model.forecast(derive(tested, length="size(target_values)"), fitted, task, SCORED_LEVELS)
-            backtest = score_forecasts(forecasts).selectExpr(*_BACKTEST_COLUMNS)
-            self._store(backtest, f"{label}/{sessions.BACKTEST}")
+            fitted = self._fit(model, records, task)
+            backtest = self._backtest(model, records, fitted, task)
         except (PySparkException, Py4JJavaError) as error:
             raise ModelError(f"{label} failed. Resume with the session name {session.name}.") from error
         params = {
@@ -117,7 +126,7 @@ class TrainingJob:
         folders = self.folders
         if not folders.has(sessions.MANIFEST):
             metrics = session_metrics(session)
-            self._store(metrics, sessions.METRICS, "csv")
+            self._store(metrics, sessions.METRICS, holder="", file_format="csv")
             manifest = folders.read_document(sessions.SETTINGS) | {"metrics_schema": metrics.schema.jsonValue()}
             folders.write_document(sessions.MANIFEST, manifest)
         return Session(folders, folders.read_document(sessions.MANIFEST))
@@ -172,6 +181,7 @@ def train_evaluate(
         single_partition: Refuse a history that holds more than one partition.
     """
     partitions = settings.spec.partitions
+    require_unused(history.sparkSession, metrics_path, evaluation_path)
     if single_partition and partitions:
         check_single_partition(history, partitions)
     job = TrainingJob(history, settings, model_folder, session_name)

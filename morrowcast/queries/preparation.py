@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.calendar import Frequency
-from morrowcast.functions.sql import aliased, all_present, literal
+from morrowcast.functions.sql import aliased, literal
 from morrowcast.operators import series as packed
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.future import with_planned_future
-from morrowcast.operators.resample import interpolated_history, keep_last_rows, resample
+from morrowcast.operators.resample import keep_last_rows, repair_history
 from morrowcast.operators.validation import time_of
 from morrowcast.operators.windows import WINDOW_COLUMN, RollingWindows, divide_by_scale, sliding_windows, window_layout
 from morrowcast.plans.preparation import history_table, merge_feed, prepare_history, store_history
@@ -85,9 +85,7 @@ def write_partitioned_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repair_daily_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series without gaps or rival rows: days are averaged, and absent ones interpolated."""
-    spec = DEMAND.but(targets="volume")
-    observed = table(spark, sf_dir, "store_demand").select(*spec.columns).where(all_present(spec.columns)).distinct()
-    rows = interpolated_history(resample(observed, spec, {"volume": "avg(volume)"}), spec)
+    rows = repair_history(table(spark, sf_dir, "store_demand"), DEMAND.but(targets="volume"))
     return materialise(rows.selectExpr(*IDS, "obs_time AS obs_day", "volume", "is_filled"), "repaired")
 
 

@@ -79,3 +79,10 @@ class FileSystem:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
+
+
+def require_unused(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse output paths that are taken, before a job spends any time on what would go there."""
+    for path in filter(None, paths):
+        if FileSystem(spark, path).exists(path):
+            raise StorageError(f"'{path}' already exists, and results never replace anything. Choose a new path.")

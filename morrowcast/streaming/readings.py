@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.errors import require_integer
 from morrowcast.functions.calendar import Frequency
-from morrowcast.functions.sql import all_finite, quote, quote_all
+from morrowcast.functions.sql import all_finite, partition_by, quote, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.spec import SeriesSpec
 from morrowcast.streaming.runner import StreamJob, merge_by
@@ -65,7 +65,7 @@ class ReadingRuns(StreamJob):
 
     def _join_stretches(self, stretches: DataFrame) -> DataFrame:
         keys = quote_all(self.spec.keys)
-        in_order = f"PARTITION BY {', '.join(keys) or 'true'} ORDER BY run_start, run_end"
+        in_order = f"{partition_by(self.spec.keys)} ORDER BY run_start, run_end"
         reached = f"max(run_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         opens = f"if(run_start < {reached} + INTERVAL {self.gap_minutes} MINUTE, NULL, run_start)"
         runs = derive(derive(stretches, _opens=opens), _run=f"max(_opens) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")

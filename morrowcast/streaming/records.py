@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.calendar import shift
-from morrowcast.functions.sql import all_finite, quote, quote_all
+from morrowcast.functions.sql import all_finite, partition_by, quote, quote_all
 from morrowcast.operators.frames import derive, stack, summarise
 from morrowcast.runtime import cached
 from morrowcast.spec import SeriesSpec
@@ -18,6 +18,8 @@ _WEEK = "floor(unix_date(date(period)) / 7)"
 
 
 class RecordJob(StreamJob):
+    """A job whose batches hold the keys, ``period``, the version and the spec's value columns."""
+
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str) -> None:
         super().__init__(spark, spec, folder)
         self.version_column, self.keys = version_column, quote_all(spec.keys)
@@ -118,7 +120,7 @@ class RollingForecast(RecordJob):
         self.horizon, self.season = horizon, season
         self.recent = self.table("recent")
         self.output = self.table("forecasts")
-        self._of_series = f"OVER (PARTITION BY {', '.join(self.keys) or 'true'})"
+        self._of_series = f"OVER ({partition_by(spec.keys)})"
 
     def _latest_season(self, rows: DataFrame) -> DataFrame:
         grid = self.spec.frequency

@@ -6,9 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+SMALL, MEDIUM = "sf0.001", "sf0.01"
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each Parquet table in the folder."""
@@ -45,15 +48,10 @@ def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     assert (len(found), differing[:3]) == (len(expected), []), (len(found), len(expected), differing[:3])
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def rows_in_file_order(table: Path) -> list[dict]:
     return [row for part in sorted(table.glob("part-*")) for row in pq.read_table(part).to_pylist()]
-
-
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
-    expected = connect(folder).sql(statement)
-    assert frame.columns == list(expected.columns)
-    assert_same_rows(rows_of(frame), expected.fetchall())

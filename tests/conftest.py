@@ -1,7 +1,11 @@
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -14,9 +18,12 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
-        # The data is tiny, so the JVM's optimising compiler would cost more time than it saves.
+        # The data is tiny, so these settings trade throughput for less overhead per job.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -25,14 +32,35 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def folder_of(scale: str) -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-@pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+class Outcome(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+    tables: str
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark) -> Iterator[dict]:
+    """Start the ``query`` of each of the module's selected tests. Small jobs mostly wait, so several run at once."""
+
+    def run(query: Callable, scale: str) -> Outcome:
+        frame = query(spark, folder_of(scale))
+        return Outcome(frame, frame.toArrow(), folder_of(scale))
+
+    tests = [test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames]
+    wanted = dict.fromkeys((test.callspec.params["query"], test.callspec.params["scale"]) for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(running_queries, query, scale) -> Outcome:
+    """What the test's ``query`` parameter returns for the tables of its ``scale`` parameter."""
+    return running_queries[query, scale].result()
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from morrowcast import (
     SelectionError,
     SeriesSpec,
     SettingsError,
+    StorageError,
     TrainingSettings,
     predict,
     train_evaluate,
@@ -76,7 +77,7 @@ def test_a_new_history_is_checked_against_the_session(spark, trained):
         predict(spark, folder, history=history.drop("sold"))
 
 
-def test_what_is_not_stored_is_refused(spark, trained, tmp_path):
+def test_what_cannot_be_done_is_refused(spark, trained, tmp_path):
     folder, _ = trained
     with pytest.raises(SelectionError, match="no finished training session in"):
         predict(spark, f"{tmp_path}/nothing")
@@ -86,6 +87,8 @@ def test_what_is_not_stored_is_refused(spark, trained, tmp_path):
         predict(spark, folder, ForecastSettings(model="DeepAR"))
     with pytest.raises(SettingsError, match="at most the trained one, 2"):
         predict(spark, folder, ForecastSettings(horizon=3))
+    with pytest.raises(StorageError, match="already exists"):
+        predict(spark, folder, forecasts_path=folder)
 
 
 def test_each_partition_has_its_own_session_and_winner(spark, folder):

@@ -48,7 +48,7 @@ def test_gradients_equal_finite_differences(model):
     gradient = network.use(weights)
 
     def loss() -> tuple:
-        return distribution.loss(network.forward(batch), batch.known_future[..., 0], batch)
+        return distribution.loss(network.forward(batch), batch.anchor, batch)
 
     network.backward(loss()[1] / batch.future.size)
     for place in range(0, len(weights), 3):

@@ -12,14 +12,14 @@ from morrowcast.queries.datasets_sql import HOURLY_LOAD, baseline_backtest, soun
 from morrowcast.queries.forecasting_sql import PREDICT_NEW_HISTORY
 from morrowcast.queries.quality_sql import EXACT_SERIES_COUNTS
 from morrowcast.queries.training_sql import TRAIN_EVALUATE_BASELINES
-from tests.compare import connect
+from tests.compare import MEDIUM, SMALL, connect
 from tests.plain import least_grid_error, plain_smoothing, plain_stl
 
 IDS = ["store_id", "item_id"]
 
 
-def table_of(result) -> pd.DataFrame:
-    return result.toArrow().to_pandas()
+def runs(query, scale: str):
+    return pytest.mark.parametrize(("query", "scale"), [(query, scale)])
 
 
 def stated(statement: str, folder: str) -> pd.DataFrame:
@@ -64,25 +64,28 @@ def share_beating_last_week(rows: pd.DataFrame, folder: str, has_features: bool)
         (networks.forecast_count_paths, False, 0.7),
     ],
 )
-def test_models_beat_last_week_with_sound_intervals(spark, medium_tables, query, has_features, least_share):
-    rows = table_of(query(spark, medium_tables))
+@pytest.mark.parametrize("scale", [MEDIUM])
+def test_models_beat_last_week_with_sound_intervals(outcome, query, has_features, least_share):
+    rows = outcome.rows.to_pandas()
     assert_ordered_bounds(rows)
-    assert share_beating_last_week(rows, medium_tables, has_features) >= least_share
+    assert share_beating_last_week(rows, outcome.tables, has_features) >= least_share
     assert 0.88 <= rows.actual.between(rows.forecast_lower, rows.forecast_upper).mean() <= 0.985
 
 
-def test_direct_deciles_are_calibrated(spark, medium_tables):
-    rows = table_of(networks.forecast_direct_quantiles(spark, medium_tables))
+@runs(networks.forecast_direct_quantiles, MEDIUM)
+def test_direct_deciles_are_calibrated(outcome):
+    rows = outcome.rows.to_pandas()
     deciles = np.stack(rows.deciles)
     assert (np.diff(deciles) >= 0).all()
-    assert share_beating_last_week(rows.assign(forecast=deciles[:, 4]), medium_tables, has_features=True) >= 0.8
+    assert share_beating_last_week(rows.assign(forecast=deciles[:, 4]), outcome.tables, has_features=True) >= 0.8
     assert (rows.actual.to_numpy()[:, None] <= deciles).mean(axis=0) == pytest.approx(np.arange(1, 10) / 10, abs=0.08)
 
 
-def test_the_meter_network_beats_yesterday(spark, medium_tables):
-    rows = table_of(networks.forecast_global_sequence(spark, medium_tables))
+@runs(networks.forecast_global_sequence, MEDIUM)
+def test_the_meter_network_beats_yesterday(outcome):
+    rows = outcome.rows.to_pandas()
     statement = f"WITH {HOURLY_LOAD} SELECT meter_id, hour_start + INTERVAL 1 DAY AS hour_start, mean_load FROM hours"
-    both = rows.merge(stated(statement, medium_tables))
+    both = rows.merge(stated(statement, outcome.tables))
     gain = (both.actual - both.mean_load).abs() - (both.actual - both.forecast).abs()
     assert_ordered_bounds(rows)
     assert (gain.groupby(both.meter_id).sum() > 0).mean() >= 0.7
@@ -97,56 +100,72 @@ def test_the_meter_network_beats_yesterday(spark, medium_tables):
         (training.train_evaluate_statistical, ["AutoARIMA", "SeasonalTrend", "NPTS"]),
     ],
 )
-def test_trained_models_have_a_lower_mase_than_the_seasonal_baseline(spark, small_tables, query, labels):
-    rows, naive = table_of(query(spark, small_tables)), stated(TRAIN_EVALUATE_BASELINES, small_tables)
+@pytest.mark.parametrize("scale", [SMALL])
+def test_trained_models_have_a_lower_mase_than_the_seasonal_baseline(outcome, query, labels):
+    rows, naive = outcome.rows.to_pandas(), stated(TRAIN_EVALUATE_BASELINES, outcome.tables)
     overall, to_beat = (table[table.store_id == AGGREGATED].set_index("model") for table in (rows, naive))
     assert (overall.mase[labels] < to_beat.mase["SeasonalNaive"]).all()
     assert overall.point_count.sum() == 14 * (len(rows) - len(overall))
     assert not (rows[list(METRICS)] < 0).any(axis=None)
 
 
-def test_all_four_networks_learn(spark, small_tables):
-    losses = table_of(networks.train_neural_networks(spark, small_tables)).pivot(index="model", columns="epoch").loss
+@runs(networks.train_neural_networks, SMALL)
+def test_all_four_networks_learn(outcome):
+    losses = outcome.rows.to_pandas().pivot(index="model", columns="epoch").loss
     assert losses.shape == (4, 3)
     assert (losses[3] < losses[1]).all()
 
 
-def test_planned_promotions_raise_the_forecast(spark, small_tables):
-    rows = table_of(forecasting.predict_with_future_features(spark, small_tables)).query("row_origin == 'forecast'")
+@runs(forecasting.predict_with_future_features, SMALL)
+def test_planned_promotions_raise_the_forecast(outcome):
+    rows = outcome.rows.to_pandas().query("row_origin == 'forecast'")
     means = rows.groupby([*IDS, "is_promo"]).forecast_volume.mean().unstack().dropna()
     assert_ordered_bounds(rows, "_volume")
     assert (means[1] > means[0]).mean() >= 0.8
 
 
-def test_stored_models_follow_the_level_of_a_new_history(spark, small_tables):
-    naive = stated(PREDICT_NEW_HISTORY, small_tables).set_index([*IDS, "obs_day"]).forecast_volume
-    network = table_of(forecasting.predict_new_history_stored_model(spark, small_tables))
-    own = table_of(forecasting.predict_new_history_statistical(spark, small_tables))
-    assert_ordered_bounds(network)
-    assert_ordered_bounds(own, "_volume")
-    assert network.history_length.between(28, 42).all()
-    for rows in (network.rename(columns={"forecast": "forecast_volume"}), *(part for _, part in own.groupby("model"))):
-        assert sorted(rows.set_index([*IDS, "obs_day"]).index) == sorted(naive.index)
-        assert rows.forecast_volume.sum() == pytest.approx(naive.sum(), rel=0.2)
+def assert_follows_the_new_history(rows: pd.DataFrame, median: str, folder: str) -> None:
+    naive = stated(PREDICT_NEW_HISTORY, folder).set_index([*IDS, "obs_day"]).forecast_volume
+    assert sorted(rows.set_index([*IDS, "obs_day"]).index) == sorted(naive.index)
+    assert rows[median].sum() == pytest.approx(naive.sum(), rel=0.2)
 
 
-def test_monthly_accounts_get_the_next_three_month_ends(spark, medium_tables):
-    rows = table_of(forecasting.predict_monthly_accounts(spark, medium_tables))
+@runs(forecasting.predict_new_history_stored_model, SMALL)
+def test_a_stored_network_follows_a_new_history(outcome):
+    rows = outcome.rows.to_pandas()
+    assert_ordered_bounds(rows)
+    assert_follows_the_new_history(rows, "forecast", outcome.tables)
+    assert rows.history_length.between(28, 42).all()
+
+
+@runs(forecasting.predict_new_history_statistical, SMALL)
+def test_stored_parameters_of_single_series_follow_a_new_history(outcome):
+    rows = outcome.rows.to_pandas()
+    assert_ordered_bounds(rows, "_volume")
+    for label in ("SeasonalTrend", "NPTS"):
+        assert_follows_the_new_history(rows[rows.model == label], "forecast_volume", outcome.tables)
+
+
+@runs(forecasting.predict_monthly_accounts, MEDIUM)
+def test_monthly_accounts_get_the_next_three_month_ends(outcome):
+    rows = outcome.rows.to_pandas()
     statement = """SELECT account, last_day(max(reported_at) + to_months(unnest([1, 2, 3]))) AS month_end
         FROM period_reports WHERE frequency = 'M' GROUP BY account"""
     assert_ordered_bounds(rows, "_amount")
-    assert len(rows.merge(stated(statement, medium_tables))) == len(rows) == 3 * rows.account.nunique()
+    assert len(rows.merge(stated(statement, outcome.tables))) == len(rows) == 3 * rows.account.nunique()
 
 
-def test_the_inventory_finds_both_models_in_every_market(spark, small_tables):
-    rows = table_of(training.stored_session_inventory(spark, small_tables))
-    markets = stated("SELECT DISTINCT market FROM store_demand", small_tables).market
+@runs(training.stored_session_inventory, SMALL)
+def test_the_inventory_finds_both_models_in_every_market(outcome):
+    rows = outcome.rows.to_pandas()
+    markets = stated("SELECT DISTINCT market FROM store_demand", outcome.tables).market
     assert sorted(rows.partition_root) == sorted(2 * [f"market={market}" for market in markets])
     assert set(zip(rows.is_complete, rows.frequency, rows.prediction_length)) == {(True, "D", 14)}
 
 
-def test_loess_components_equal_the_plain_version(spark, small_tables):
-    rows, series = table_of(statistical.decompose_loess(spark, small_tables)), volumes(small_tables, 56)
+@runs(statistical.decompose_loess, SMALL)
+def test_loess_components_equal_the_plain_version(outcome):
+    rows, series = outcome.rows.to_pandas(), volumes(outcome.tables, 56)
     assert len(rows) == sum(map(len, series.values()))
     settings = SeasonalTrend(seasonal=7, seasonal_deg=1, trend=15, low_pass=9).loess_settings(7)
     for key, days in list(rows.sort_values("obs_day").groupby(IDS))[::10]:
@@ -155,9 +174,10 @@ def test_loess_components_equal_the_plain_version(spark, small_tables):
         assert days[["volume", "trend", "seasonal", "remainder"]].to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
-def test_smoothing_is_no_worse_than_a_search_in_tenths(spark, small_tables):
-    series = volumes(small_tables, 28)
-    for fit in statistical.fit_trend_smoothing(spark, small_tables).collect():
+@runs(statistical.fit_trend_smoothing, SMALL)
+def test_smoothing_is_no_worse_than_a_search_in_tenths(outcome):
+    series = volumes(outcome.tables, 28)
+    for fit in outcome.rows.to_pandas().itertuples():
         values = pd.Series(series.pop((fit.store_id, fit.item_id)))
         first, *later = values - values.groupby(values.index % 7).transform("mean")
         expected = plain_smoothing(later, first, fit.alpha, fit.beta)
@@ -166,8 +186,9 @@ def test_smoothing_is_no_worse_than_a_search_in_tenths(spark, small_tables):
     assert not series
 
 
-def test_sampled_days_follow_each_series_weights(spark, small_tables):
-    rows, series = table_of(statistical.forecast_npts_sampled(spark, small_tables)), volumes(small_tables, 28)
+@runs(statistical.forecast_npts_sampled, SMALL)
+def test_sampled_days_follow_each_series_weights(outcome):
+    rows, series = outcome.rows.to_pandas(), volumes(outcome.tables, 28)
     assert len(rows) == 14 * len(series)
     bounds = rows[["forecast_lower", "forecast", "forecast_upper"]].to_numpy()
     assert (np.sort(np.stack(rows.samples))[:, [2, 50, 97]] == bounds).all()
@@ -178,30 +199,38 @@ def test_sampled_days_follow_each_series_weights(spark, small_tables):
         assert (draws <= values[:, None]).mean(axis=1) == pytest.approx(expected, abs=0.07)
 
 
-def test_every_series_and_target_is_tested_and_gets_orders(spark, small_tables):
-    tests = table_of(statistical.seasonal_differencing_test(spark, small_tables))
-    assert len(tests) == 2 * len(volumes(small_tables, 1))
+@runs(statistical.seasonal_differencing_test, SMALL)
+def test_every_series_and_target_gets_a_seasonal_verdict(outcome):
+    tests = outcome.rows.to_pandas()
+    assert len(tests) == 2 * len(volumes(outcome.tables, 1))
     assert (tests.season_ok == (tests.day_count >= 14)).all()
+    decided = tests.dropna()
+    assert (decided.seasonal_differences == (decided.ocsb_statistic > decided.critical_value)).all()
+
 
-    fits = table_of(statistical.autoarima_order_search(spark, small_tables)).merge(tests)
-    assert len(fits) == 2 * len(volumes(small_tables, 28))
+@runs(statistical.autoarima_order_search, SMALL)
+def test_every_series_and_target_gets_orders_with_their_coefficients(outcome):
+    fits = outcome.rows.to_pandas()
+    assert len(fits) == 2 * len(volumes(outcome.tables, 28))
     assert np.isfinite(fits[["aicc", "variance"]]).all(axis=None)
     for fit in fits.itertuples():
-        sizes = [len(fit.ar), len(fit.ma), len(fit.seasonal_ar), fit.seasonal_differences, len(fit.seasonal_ma)]
-        assert sizes == list(np.delete(fit.arima_orders, 1))
+        sizes = [len(fit.ar), len(fit.ma), len(fit.seasonal_ar), len(fit.seasonal_ma)]
+        assert sizes == list(np.delete(fit.arima_orders, [1, 4]))
 
 
-def test_series_estimates_are_close(spark, medium_tables):
-    exact = stated(EXACT_SERIES_COUNTS, medium_tables)
-    both = table_of(quality.approx_series_counts(spark, medium_tables)).merge(exact, how="outer")
+@runs(quality.approx_series_counts, MEDIUM)
+def test_series_estimates_are_close(outcome):
+    exact = stated(EXACT_SERIES_COUNTS, outcome.tables)
+    both = outcome.rows.to_pandas().merge(exact, how="outer")
     assert list(both.series_estimate) == pytest.approx(list(both.series_count), rel=0.03)
 
 
-def test_error_quantiles_have_about_the_right_rank(spark, medium_tables):
-    errors = stated(WEEKLY_ERRORS, medium_tables).groupby(["market", "target_column"]).error_value
-    rows = baselines.approx_error_quantiles(spark, medium_tables).collect()
+@runs(baselines.approx_error_quantiles, MEDIUM)
+def test_error_quantiles_have_about_the_right_rank(outcome):
+    errors = stated(WEEKLY_ERRORS, outcome.tables).groupby(["market", "target_column"]).error_value
+    rows = outcome.rows.to_pandas()
     assert len(rows) == 5 * errors.ngroups
-    for row in rows:
+    for row in rows.itertuples():
         own = errors.get_group((row.market, row.target_column))
         assert row.point_count == len(own)
         assert (own < row.error_value).mean() - 0.002 <= row.per_mille / 1000 <= (own <= row.error_value).mean() + 0.002

@@ -2,7 +2,7 @@ import pytest
 
 from morrowcast import SettingsError
 from morrowcast.operators import resample
-from tests.builders import SALES, SALES_SCHEMA, at, by_shop, frame
+from tests.builders import NAN, SALES, SALES_SCHEMA, at, by_shop, frame
 
 SPEC = SALES.but(max_length=None)
 
@@ -29,8 +29,10 @@ def test_a_common_range_pads_both_ends(gappy):
     assert values(resample.fill_common_range(gappy, SPEC))["lone"] == [0, 0, 7, 0, 0]
 
 
-def test_gaps_are_interpolated_and_marked(gappy):
-    points = resample.interpolated_history(gappy, SPEC).where("shop = 'a'").orderBy("day").collect()
+def test_rival_rows_are_averaged_once_and_gaps_are_interpolated(spark):
+    observed = [(0, 2), (0, 2), (0.5, 4), (1, None), (2, NAN), (3, 9), (4, 5), (5, None)]
+    history = frame(spark, SALES_SCHEMA, [("a", at(days), sold) for days, sold in observed] + [(None, at(0), 1)])
+    points = resample.repair_history(history, SPEC).orderBy("day").collect()
     assert [point.sold for point in points] == [3, 5, 7, 9, 5]
     assert [point.is_filled for point in points] == [False, True, True, False, False]
 

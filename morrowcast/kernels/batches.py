@@ -22,6 +22,11 @@ class WindowShape(NamedTuple):
     step: int
     feature_count: int
 
+    @property
+    def min_context(self) -> int:
+        """The shortest context that is learned from. Any record of two horizons has such a window."""
+        return min(self.context, self.horizon)
+
     @property
     def known_inputs(self) -> int:
         return _BUILT_IN_INPUTS + 2 * self.feature_count

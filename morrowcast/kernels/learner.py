@@ -67,7 +67,7 @@ class Learner(NamedTuple):
         distribution, known, draws = self.distribution(), batch.known_future, []
         is_recurrent = isinstance(network, RecurrentNetwork)
         if is_recurrent:
-            network.read(batch.past, batch.known_past)
+            network.read(batch.past[:, network.start :], batch.known_past[:, network.start :])
             states = [np.repeat(state, PATH_COUNT, axis=0) for state in network.last_states]
         else:
             direct = np.repeat(network.forward(batch)[:, None], PATH_COUNT, axis=1)

@@ -30,12 +30,17 @@ class Dense:
             np.maximum(self.result, 0, out=self.result)
         return self.result.reshape(*values.shape[:-1], -1)
 
-    def backward(self, slope: np.ndarray) -> np.ndarray:
+    def learn(self, slope: np.ndarray) -> np.ndarray:
+        """Set the gradient from the loss's slope in the result, and return its slope before rectifying."""
         flat = slope.reshape(self.result.shape)
         if self.rectified:
             flat = flat * (self.result > 0)
         self.gradient[:-1], self.gradient[-1] = self.seen.T @ flat, np.ones(len(flat), flat.dtype) @ flat
-        return (flat @ self.weights[:-1].T).reshape(*slope.shape[:-1], -1)
+        return flat
+
+    def backward(self, slope: np.ndarray) -> np.ndarray:
+        """Like ``learn``, but return the slope in the layer's input."""
+        return (self.learn(slope) @ self.weights[:-1].T).reshape(*slope.shape[:-1], -1)
 
 
 class Network:
@@ -126,10 +131,14 @@ class _GatedCell:
 
 
 class RecurrentNetwork(Network):
-    """Reads one period at a time, each with the value before it (Salinas et al., 2020)."""
+    """Reads one period at a time, each with the value before it (Salinas et al., 2020).
+
+    It starts two seasons or one horizon back. Earlier periods reach it through the seasonal mean.
+    """
 
     def __init__(self, shape: WindowShape, outputs: int, widths: Sequence[int]) -> None:
         super().__init__()
+        self.start = max(shape.context - max(2 * shape.season, shape.horizon), 0)
         self.cells = [_GatedCell(self, *pair) for pair in pairwise([shape.known_inputs + 1, *widths])]
         self.add_decoder(widths[-1] + shape.known_inputs, _DECODER_WIDTH, outputs)
 
@@ -143,8 +152,9 @@ class RecurrentNetwork(Network):
 
     def forward(self, batch: Batch) -> np.ndarray:
         values = np.concatenate([batch.past, batch.standardise(batch.future)], axis=1)
-        self.warm_up = batch.past.shape[1] - 1
-        return self.decode(self.read(values[:, :-1], batch.known[:, :-1])[:, self.warm_up :], batch.known_future)
+        self.warm_up = batch.past.shape[1] - self.start - 1
+        states = self.read(values[:, self.start : -1], batch.known[:, self.start : -1])
+        return self.decode(states[:, self.warm_up :], batch.known_future)
 
     def backward(self, slope: np.ndarray) -> None:
         slope = np.pad(self.decode_backward(slope).swapaxes(0, 1), ((self.warm_up, 0), (0, 0), (0, 0)))
@@ -173,11 +183,11 @@ class AttentionNetwork(Network):
 
     def backward(self, slope: np.ndarray) -> None:
         slope = self.decode_backward(slope)
-        self.values.backward(self.attention.swapaxes(1, 2) @ slope)
+        self.values.learn(self.attention.swapaxes(1, 2) @ slope)
         weighted = self.attention * (slope @ self.value.swapaxes(1, 2))
         likeness = weighted - self.attention * weighted.sum(axis=-1, keepdims=True)
-        self.keys.backward(likeness.swapaxes(1, 2) @ self.query)
-        self.queries.backward(likeness @ self.key * self.width**-0.5)
+        self.keys.learn(likeness.swapaxes(1, 2) @ self.query)
+        self.queries.learn(likeness @ self.key * self.width**-0.5)
 
 
 class ConvolutionalNetwork(Network):

@@ -5,6 +5,9 @@ a large partition is just more shards. In each epoch every shard runs gradient d
 same weights, and Spark averages the results (Zinkevich et al., 2010). The weights are a DataFrame
 with one row per partition and backtest window, checkpointed after each epoch.
 
+Given enough windows, the epochs take turns at them. Training then cuts, shuffles and learns from
+every window exactly once, however many epochs there are, and nothing has to be cached.
+
 Shards and seeds follow from the data alone, and weights are averaged as integers, so the result
 depends neither on row order nor on the size of the cluster.
 """
@@ -33,7 +36,7 @@ from morrowcast.models.base import Model, Task, carried_columns
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import lookup
 from morrowcast.operators.windows import latest_window, sliding_windows
-from morrowcast.runtime import cached, checkpoint, task_count
+from morrowcast.runtime import checkpoint, task_count
 from morrowcast.sources.tables import materialise
 
 # An epoch repeats its windows until it has this many batches, however little data there is.
@@ -45,10 +48,8 @@ _DISTRIBUTIONS = {
     "negative_binomial": distributions.NegativeBinomial,
 }
 _NETWORK_KEY = ["run", "cut"]
-_SHARD_KEY = [*_NETWORK_KEY, "shard"]
-_SHARD_RESULT = (
-    "run string, cut int, shards int, losses array<double>, units array<bigint>, loss double, window_count bigint"
-)
+_PLAN = [*_NETWORK_KEY, "stride", "turns", "shards"]
+_WINDOW_COLUMNS = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
 # Shards start at the smaller size. Once there are enough to share the work, they grow to the larger.
 _SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 6_400, 50_000, 16
 # A shard of wide windows has fewer, so that it holds at most about this many numbers.
@@ -62,7 +63,8 @@ class NeuralModel(Model):
     """Options that all networks share.
 
     Attributes:
-        epochs: Passes over the windows of all series.
+        epochs: How often the shards' weights are averaged.
+        passes: How often at least each window is learned from; at most once per epoch.
         batch_size: Windows per gradient step.
         num_batches_per_epoch: The fewest steps per epoch and shard; more data gives more.
         context_length: Past periods that a forecast sees; by default four seasons or the horizon.
@@ -71,6 +73,7 @@ class NeuralModel(Model):
     architecture: ClassVar[type[networks.Network]]
 
     epochs: int = 3
+    passes: int = 1
     batch_size: int = 64
     num_batches_per_epoch: int = MIN_BATCHES_PER_EPOCH
     context_length: int | None = None
@@ -80,6 +83,7 @@ class NeuralModel(Model):
     def __post_init__(self) -> None:
         for name in ("epochs", "batch_size", "num_batches_per_epoch"):
             require_integer(name, getattr(self, name), 1)
+        require_integer("passes", self.passes, 1, self.epochs)
         require_integer("seed", self.seed, 0)
         if self.context_length is not None:
             require_integer("context_length", self.context_length, 1)
@@ -114,21 +118,19 @@ class NeuralModel(Model):
         return records
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
-        """One row per partition and cut: ``weights``, each epoch's ``losses`` and ``window_count``."""
+        """One row per partition and cut: ``weights``, and the ``loss`` and ``window_count`` of its ``epochs``."""
         learner = self.learner(task)
-        min_context = min(learner.shape.context, task.horizon)
-        plan = materialise(_training_plan(records, learner.shape, min_context), "training-plan")
+        plan = materialise(_training_plan(records, learner.shape, self.epochs // self.passes), "training-plan")
         planned = lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
-        windows = sliding_windows(planned, learner.shape.context, task.horizon, "stride", task.step, min_context)
-        state = plan.selectExpr(*_NETWORK_KEY, "shards", "cast(array() AS array<double>) AS losses")
-        with cached(_in_shards(windows, records, [])) as shards:
-            for epoch in range(self.epochs):
-                state = checkpoint(self._run_epoch(shards, state, learner, epoch))
+        state = derive(plan, epochs="cast(array() AS array<struct<loss: double, window_count: bigint>>)")
+        shards = _in_shards(_windows_by_epoch(planned, learner.shape, self.epochs), task_count(records), ["epoch"])
+        for epoch in range(self.epochs):
+            state = checkpoint(self._run_epoch(shards.where(f"epoch = {epoch}"), state, learner, epoch))
         return state
 
     def _run_epoch(self, shards: DataFrame, state: DataFrame, learner: Learner, epoch: int) -> DataFrame:
         rate, seed = self.learning_rate / (1 + epoch / 2), self.seed
-        batching = self.batch_size, self.num_batches_per_epoch
+        batching, kept = (self.batch_size, self.num_batches_per_epoch), [*_PLAN, "epochs"]
 
         def descend(windows: pa.Table, network: pa.Table) -> pa.Table:
             start = _weights_of(network) if epoch else learner.network().starting_weights(seed)
@@ -138,31 +140,32 @@ class NeuralModel(Model):
                 "loss": pa.array([loss]),
                 "window_count": pa.array([len(windows)]),
             }
-            return _extended(network.select([*_NETWORK_KEY, "shards", "losses"]), results)
+            return _extended(network.select(kept), results)
 
-        trained = _per_shard(shards, state, descend, _SHARD_RESULT)
+        results = StructType.fromDDL("units array<bigint>, loss double, window_count bigint")
+        trained = _per_shard(shards, state, descend, StructType([*(state.schema[name] for name in kept), *results]))
         by_weight = summarise(
             trained.selectExpr("*", "posexplode(units) AS (place, unit)"),
-            [*_NETWORK_KEY, "shards", "losses", "place"],
+            [*kept, "place"],
             weight=f"sum(unit) / count(*) * {literal(_WEIGHT_UNIT)}",
-            loss="sum(loss * window_count) / sum(window_count)",
-            window_count="sum(window_count)",
+            epoch="struct(sum(loss * window_count) / sum(window_count) AS loss, sum(window_count) AS window_count)",
         )
         return summarise(
             by_weight,
-            [*_NETWORK_KEY, "shards"],
-            window_count="max(window_count)",
+            _PLAN,
             weights="sort_array(collect_list(struct(place, weight))).weight",
-            losses="array_append(any_value(losses), max(loss))",
+            epochs="array_append(any_value(epochs), max(epoch))",
         )
 
     def _apply(self, records: DataFrame, fitted: DataFrame, task: Task, compute: Callable, columns: str) -> DataFrame:
         """Add the array ``columns`` that ``compute`` makes from each shard's windows and weights."""
         carried, added = carried_columns(records), StructType.fromDDL(columns)
         names = added.names
+        # A record has at least one training window, so all turns' shards together are enough for these.
+        fitted = derive(fitted, shards="shards * turns")
         sizes = fitted.select(*_NETWORK_KEY, "shards")
         latest = latest_window(self._as_modelled(records), self.learner(task).shape.context, task.horizon, task.step)
-        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), records, carried)
+        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), task_count(records), carried)
 
         def run(windows: pa.Table, network: pa.Table) -> pa.Table:
             results = map(nested_lists, compute(windows, _weights_of(network)))
@@ -176,39 +179,56 @@ class NeuralModel(Model):
         return self._apply(records, fitted, task, lambda *shard: learner.predict(*shard, offered), columns)
 
 
-def _training_plan(records: DataFrame, shape: WindowShape, min_context: int) -> DataFrame:
-    """For each network, the ``stride`` between its windows and its number of ``shards``.
+def _training_plan(records: DataFrame, shape: WindowShape, most_turns: int) -> DataFrame:
+    """For each network: the ``stride`` between windows, the ``turns`` taken at them, and the ``shards`` per turn.
 
-    Windows lie about a horizon apart, so an epoch learns from each period once, and closer if that
-    would not fill a shard. The stride shares no factor with the season, to start at every phase.
+    Windows lie about a horizon apart, so that each period is a target once, and closer if that would
+    not fill a shard in every turn. The stride shares no factor with the season, to start at every phase.
     """
-    strides = [stride for stride in range(1, shape.horizon + 1) if math.gcd(stride, shape.season) == 1]
-    origins = f"sum(greatest(size(target_values) - {shape.horizon + min_context - 1}, 0))"
-    sizes = summarise(records, _NETWORK_KEY, origins=origins, record_count="count(*)")
-    sizes = derive(sizes, stride=f"array_max(filter({literal(strides)}, s -> s = 1 OR origins / s >= {_SMALL_SHARD}))")
+    strides = literal([stride for stride in range(1, shape.horizon + 1) if math.gcd(stride, shape.season) == 1])
+    origins = f"sum(greatest(size(target_values) - {shape.horizon + shape.min_context - 1}, 0))"
+    plan = summarise(records, _NETWORK_KEY, origins=origins, record_count="count(*)")
+    fills_shards = f"origins / s >= {most_turns * _SMALL_SHARD}"
+    plan = derive(plan, stride=f"array_max(filter({strides}, s -> s = 1 OR {fills_shards}))")
     windows = "greatest(origins / stride, record_count)"
+    plan = derive(plan, turns=f"int(greatest(least(floor({windows} / {_SMALL_SHARD}), {most_turns}), 1))")
     largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
-    shards = f"greatest(ceil({windows} / {largest}), least(floor({windows} / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
-    return sizes.selectExpr(*_NETWORK_KEY, "stride", f"int({shards}) AS shards")
+    needed, useful = f"ceil({windows} / turns / {largest})", f"floor({windows} / turns / {_SMALL_SHARD})"
+    return derive(plan, shards=f"int(greatest({needed}, least({useful}, {_ENOUGH_SHARDS})))").select(*_PLAN)
+
+
+def _windows_by_epoch(planned: DataFrame, shape: WindowShape, epochs: int) -> DataFrame:
+    """For each ``epoch``, the windows whose turn it is. A filter on it applies before any is cut.
+
+    Records start at different turns, so each turn gets a like share.
+    """
+    records = planned.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
+    offset = "int(pmod(bigint(hash(series, target_name)) + epoch, turns)) * stride"
+    return sliding_windows(
+        records, shape.context, shape.horizon, "stride * turns", shape.step, shape.min_context, offset
+    )
+
+
+def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
+    # One key column, because a constant among several would hide their partitioning from the planner.
+    return derive(rows, shard_name=f"concat_ws('/', run, string(cut), string({number}))")
 
 
-def _in_shards(windows: DataFrame, records: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Give each window of the records a ``seed`` and a ``shard``, and lay the shards out."""
+def _in_shards(windows: DataFrame, tasks: int, carried: Sequence[str] = ()) -> DataFrame:
+    """Give each window a ``seed`` and a shard. Spare tasks make it less likely that two shards share one."""
     seeded = derive(windows, seed="xxhash64(series, target_name, next_position)")
-    read = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
-    sharded = derive(seeded, shard="int(pmod(seed, shards))").select(*dict.fromkeys([*carried, *_SHARD_KEY, *read]))
-    # Spare tasks make it unlikely that the hash puts two shards into one.
-    return sharded.repartition(2 * task_count(records), *_SHARD_KEY).sortWithinPartitions(*_SHARD_KEY)
+    columns = dict.fromkeys([*carried, "shard_name", *_WINDOW_COLUMNS])
+    return _with_shard_name(seeded, "pmod(seed, shards)").select(*columns).repartition(3 * tasks, "shard_name")
 
 
-def _per_shard(shards: DataFrame, state: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+def _per_shard(shards: DataFrame, state: DataFrame, work: Callable, schema: StructType) -> DataFrame:
     """Hand each shard's windows to ``work``, with one copy of its network's row."""
 
     def unless_empty(windows, network):
         return work(windows, network) if len(windows) and len(network) else pa.table({})
 
-    copies = state.selectExpr("*", "explode(sequence(0, shards - 1))").toDF(*state.columns, "shard")
-    return shards.groupBy(*_SHARD_KEY).cogroup(copies.groupBy(*_SHARD_KEY)).applyInArrow(unless_empty, schema)
+    copies = _with_shard_name(state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"), "shard")
+    return shards.groupBy("shard_name").cogroup(copies.groupBy("shard_name")).applyInArrow(unless_empty, schema)
 
 
 def _weights_of(network: pa.Table) -> np.ndarray:

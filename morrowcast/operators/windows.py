@@ -80,16 +80,23 @@ def _with_scale(windows: DataFrame) -> DataFrame:
 
 
 def sliding_windows(
-    records: DataFrame, context: int, horizon: int, stride: int | str, step: int, min_context: int | None = None
+    records: DataFrame,
+    context: int,
+    horizon: int,
+    stride: int | str,
+    step: int,
+    min_context: int | None = None,
+    offset: int | str = 0,
 ) -> DataFrame:
     """Cut records into windows of ``context_values`` and the ``target_values`` that follow them.
 
-    The last window ends with the record and each earlier one lies ``stride`` periods before the
-    next, as long as ``min_context`` values precede its targets. ``next_position`` is that of its
-    first target, and ``scale`` the mean absolute context value, or 1 if that is 0.
+    The last window ends ``offset`` periods before the record does, and each earlier one ``stride``
+    periods before the next, as long as ``min_context`` values precede its targets.
+    ``next_position`` is that of its first target, and ``scale`` the mean absolute context value,
+    or 1 if that is 0.
     """
     earliest = context if min_context is None else min_context
-    latest = f"size(target_values) - {horizon}"
+    latest = f"size(target_values) - {horizon} - ({offset})"
     origins = f"if({latest} >= {earliest}, sequence({latest}, {earliest}, -({stride})), array())"
     fields = _window_at("origin", context, horizon, step)
     kept = [name for name in records.columns if name not in fields]

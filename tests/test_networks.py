@@ -90,8 +90,8 @@ def test_networks_with_features_halve_the_seasonal_baselines_error(promoted, mod
     (rows, values), task = promoted, Task(7, season=7, feature_count=1)
     fitted = model.fit(rows, task)
     found = by_shop(model.forecast(rows, fitted, task, LEVELS))
-    first_loss, last_loss = fitted.first().losses
-    assert last_loss < first_loss
+    first_epoch, last_epoch = fitted.first().epochs
+    assert last_epoch.loss < first_epoch.loss
     assert all((np.diff(row.quantiles) >= 0).all() for row in found.values())
     assert found.pop("0").mean == pytest.approx([0] * 7, abs=0.01)
     assert found.pop("1").mean == pytest.approx([1e9] * 7, rel=0.01)
@@ -99,15 +99,15 @@ def test_networks_with_features_halve_the_seasonal_baselines_error(promoted, mod
     assert missed < sum(np.abs(values[shop][70:] - values[shop][63:70]).sum() for shop in found) / 2
 
 
-def test_a_network_depends_on_neither_row_layout_nor_other_partitions(spark):
+def test_a_network_sees_each_window_once_and_depends_on_neither_row_layout_nor_other_partitions(spark):
     random = np.random.default_rng(17)
-    rows = records(spark, {str(shop): weekly_series(random, 500) for shop in range(30)})
+    rows = records(spark, {str(shop): weekly_series(random, 500) for shop in range(60)})
     other = derive(records(spark, {"other": weekly_series(random, 40)}), run="'elsewhere'")
-    model, task = FeedForward(epochs=1), Task(1, season=7)
+    model, task = FeedForward(epochs=2), Task(1, season=7)
     alone = model.fit(rows.coalesce(1), task).first()
     together = model.fit(other.union(rows).repartition(5), task).where("run = ''").first()
-    assert alone.shards > 1
-    assert alone.window_count == 30 * 499
+    assert (alone.turns, alone.shards) == (2, 2)
+    assert sum(epoch.window_count for epoch in alone.epochs) == 60 * 499
     assert together.weights == alone.weights
 
 

@@ -93,13 +93,17 @@ def _orders_of(candidates: pa.Array) -> np.ndarray:
 
 
 def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Least-squares polynomials and their squared error, for one row of four orders per series."""
+    """Least-squares polynomials and their squared error, for one row of four orders per series.
+
+    Gauss-Newton steps start from zero. A step that does not help is retried shorter, and a series
+    leaves the ``active`` ones once its steps hardly matter.
+    """
     data = series.columns()
     energy = (data * data).sum(axis=0)
     data /= np.sqrt(np.where(energy > 0, energy, 1))
     edges = np.cumsum(orders.max(axis=0))[:-1]
     free = _free_terms(orders, orders.max(axis=0))
-    terms, sse, stride = np.zeros(free.T.shape), np.ones(len(energy)), np.ones(len(energy))
+    terms, sse, step_size = np.zeros(free.T.shape), np.ones(len(energy)), np.ones(len(energy))
 
     active = np.flatnonzero(free.any(axis=1) & (energy > 0))
     shocks = undone = data = data[:, active]
@@ -108,7 +112,7 @@ def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np
             break
         now = terms[:, active]
         step = _best_step(*_linearised(shocks, undone, np.split(now, edges), season), free[active])[:, :, 0].T
-        step *= stride[active]
+        step *= step_size[active]
         for current, change in zip(np.split(now, edges), np.split(step, edges)):
             change *= _SHRINKAGES[_is_stable(current[..., None] + change[..., None] * _SHRINKAGES).argmax(axis=1)]
         new_shocks, new_undone = _shocks(data, np.split(now + step, edges), season)
@@ -117,7 +121,7 @@ def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np
         better = gain > 0
         terms[:, active[better]] += step[:, better]
         sse[active[better]] = new_sse[better]
-        stride[active] = np.where(better, np.minimum(2 * stride[active], 1), stride[active] / 4)
+        step_size[active] = np.where(better, np.minimum(2 * step_size[active], 1), step_size[active] / 4)
         going = np.abs(gain) > _SMALLEST_GAIN
         shocks = np.where(better, new_shocks, shocks).compress(going, axis=1)
         undone = np.where(better, new_undone, undone).compress(going, axis=1)
@@ -155,10 +159,12 @@ def _polynomials_of(model: pa.StructArray) -> list[np.ndarray]:
 
 
 def _foreseen_errors(series: Ragged, fit: pa.StructArray, own_mean, orders, means: Ragged, season: int) -> np.ndarray:
+    """Each candidate's error if the fit dropped the terms that it lacks and took one step in the others."""
     owner, polynomials = means.each(np.arange(len(fit))), _polynomials_of(fit)
     widths = np.maximum(orders.max(axis=0, initial=0), [len(terms) for terms in polynomials])
     polynomials = [np.pad(terms, ((0, width - len(terms)), (0, 0))) for terms, width in zip(polynomials, widths)]
     shocks, undone = _shocks(series.minus(own_mean).columns(), polynomials, season)
+    # The errors are linear in the mean, so the effect of another mean is exact.
     per_mean, _ = _shocks(Ragged(np.ones_like(series.values), series.lengths).columns(), polynomials, season)
     sse, shift = (shocks * shocks).sum(axis=0), means.values - own_mean[owner]
     of_mean = shift * (shift * (per_mean * per_mean).sum(axis=0)[owner] - 2 * (per_mean * shocks).sum(axis=0)[owner])

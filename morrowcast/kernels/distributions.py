@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 import numpy as np
@@ -15,6 +15,9 @@ from morrowcast.kernels.batches import Batch
 _DECILES = np.arange(1, 10) / 10
 _SMALLEST_WIDTH = 0.05
 
+# From one period's outputs by window and path, and that period's number, to one value for each.
+Sampler = Callable[[np.ndarray, int], np.ndarray]
+
 
 def _normal_scores(levels: Sequence[float]) -> np.ndarray:
     return np.array([NormalDist().inv_cdf(level) for level in levels])
@@ -49,12 +52,15 @@ class Gaussian:
         mean = batch.centre + batch.spread * location
         return mean, mean[..., None] + (batch.spread * width)[..., None] * self.standard_quantiles(levels)
 
-    def draw(self, outputs, anchor, batch: Batch, period: int, seeds: np.ndarray) -> np.ndarray:
-        """One value per window and path. The shocks are evenly spaced quantiles in shuffled order."""
-        location, width = self._parameters(outputs, anchor)
-        paths = outputs.shape[1]
-        shocks = self.standard_quantiles((np.random.default_rng(period).permutation(paths) + 0.5) / paths)
-        return batch.centre + batch.spread * (location + width * shocks)
+    def sampler(self, batch: Batch, seeds: np.ndarray) -> Sampler:
+        """The shocks are evenly spaced quantiles in shuffled order, which keeps a hundred paths accurate."""
+
+        def draw(outputs: np.ndarray, period: int) -> np.ndarray:
+            (location, width), paths = self._parameters(outputs, batch.anchor[:, period, None]), outputs.shape[1]
+            shocks = self.standard_quantiles((np.random.default_rng(period).permutation(paths) + 0.5) / paths)
+            return batch.centre + batch.spread * (location + width * shocks)
+
+        return draw
 
 
 class StudentT(Gaussian):
@@ -86,6 +92,7 @@ class NegativeBinomial:
 
     @staticmethod
     def _parameters(outputs: np.ndarray, anchor: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        # The outputs are log factors on a starting guess that is positive even where the seasonal mean is 0.
         factors = np.exp(np.clip(outputs, -10, 10), dtype=float)
         return (batch.centre + 0.8 * batch.spread * anchor + 0.01) * factors[..., 0], 10 * factors[..., 1]
 
@@ -98,12 +105,15 @@ class NegativeBinomial:
         slopes = np.stack([shape * excess, shape * (own_slope - joint_slope + odds - excess)], axis=-1)
         return surprise.mean(), slopes.astype(outputs.dtype)
 
-    def draw(self, outputs, anchor, batch: Batch, period: int, seeds: np.ndarray) -> np.ndarray:
-        mean, shape = self._parameters(outputs, anchor, batch)
-        if period == 0:
-            self.streams = [np.random.default_rng(seed) for seed in seeds]
-        counts = [own.poisson(own.gamma(*both)) for own, *both in zip(self.streams, shape, mean / shape)]
-        return np.array(counts, float)
+    def sampler(self, batch: Batch, seeds: np.ndarray) -> Sampler:
+        """Each window has random numbers of its own, so its draws depend on no other."""
+        streams = [np.random.default_rng(seed) for seed in seeds]
+
+        def draw(outputs: np.ndarray, period: int) -> np.ndarray:
+            mean, shape = self._parameters(outputs, batch.anchor[:, period, None], batch)
+            return np.array([own.poisson(own.gamma(*both)) for own, *both in zip(streams, shape, mean / shape)], float)
+
+        return draw
 
 
 class Deciles:

@@ -18,6 +18,21 @@ _SAMPLED_WINDOWS_PER_CHUNK = 32
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.999
 
 
+class Schedule(NamedTuple):
+    """How long and how fast to train; see ``models.neural.NeuralModel``."""
+
+    epochs: int
+    passes: int
+    batch_size: int
+    num_batches_per_epoch: int
+    learning_rate: float
+    seed: int
+
+    def pace(self, epoch: int, done: float) -> float:
+        """The learning rate falls from epoch to epoch, and to zero over the last third of each."""
+        return self.learning_rate / (1 + epoch / 2) * min(1, 3 * (1 - done))
+
+
 class Learner(NamedTuple):
     """An architecture, the widths of its layers, and the distribution that it predicts."""
 
@@ -29,32 +44,35 @@ class Learner(NamedTuple):
     def network(self) -> Network:
         return self.architecture(self.shape, self.distribution.outputs, self.widths)
 
-    def _batches(self, windows: pa.Table, batch_size: int, min_batches: int, seed: Sequence[int]) -> Iterator[Batch]:
-        """Every window once in shuffled order, and again until there are ``min_batches``."""
-        count = max(len(windows), min_batches * batch_size)
-        order = np.resize(np.random.default_rng(seed).permutation(np.argsort(windows["seed"].to_numpy())), count)
+    def _batches(self, windows: pa.Table, order: np.ndarray, batch_size: int) -> Iterator[Batch]:
         chunk_size = batch_size * max(_WINDOWS_PER_CHUNK // batch_size, 1)
-        for start in range(0, count, chunk_size):
+        for start in range(0, len(order), chunk_size):
             chunk = read_windows(windows.take(order[start : start + chunk_size]), self.shape, np.float32)
             for first in range(0, len(chunk.past), batch_size):
                 yield chunk.take(slice(first, first + batch_size))
 
     def descend(
-        self, windows: pa.Table, weights: np.ndarray, rate: float, batch_size: int, min_batches: int, seed
+        self, windows: pa.Table, weights: np.ndarray, schedule: Schedule, epoch: int, shard: int
     ) -> tuple[np.ndarray, float]:
-        """One epoch of Adam from ``weights``: the new weights, and the mean loss on the way."""
+        """One epoch of Adam from ``weights``: the new weights, and the mean loss on the way.
+
+        It takes every window in shuffled order, and again until it has had its fewest batches.
+        """
         network, distribution, weights = self.network(), self.distribution(), weights.astype(np.float32)
         gradient = network.use(weights)
+        random = np.random.default_rng([schedule.seed, epoch, shard])
+        shuffled = random.permutation(windows["seed"].to_numpy().argsort())
+        order = np.resize(shuffled, max(len(windows), schedule.num_batches_per_epoch * schedule.batch_size))
+
         drift, energy, losses = np.zeros_like(weights), np.zeros_like(weights), []
-        steps = max(-(-len(windows) // batch_size), min_batches)
-        for step, batch in enumerate(self._batches(windows, batch_size, min_batches, seed), 1):
+        for step, batch in enumerate(self._batches(windows.combine_chunks(), order, schedule.batch_size)):
             loss, slopes = distribution.loss(network.forward(batch), batch.anchor, batch)
-            network.backward(slopes / (batch_size * self.shape.horizon))
+            network.backward(slopes / (schedule.batch_size * self.shape.horizon))
             gradient /= max(np.linalg.norm(gradient), 1)
             drift += (1 - _MOMENTUM) * (gradient - drift)
             energy += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - energy)
-            pace = rate * min(1, 3 * (1 - (step - 1) / steps)) * (1 - _SQUARE_MOMENTUM**step) ** 0.5
-            weights -= pace * drift / (np.sqrt(energy) + 1e-8)
+            size = np.sqrt(energy / (1 - _SQUARE_MOMENTUM ** (step + 1))) + 1e-8
+            weights -= schedule.pace(epoch, step * schedule.batch_size / len(order)) * drift / size
             losses.append(loss)
         return weights, float(np.mean(losses))
 
@@ -64,21 +82,18 @@ class Learner(NamedTuple):
             yield read_windows(chunk, self.shape, precision), chunk["seed"].to_numpy().view(np.uint64)
 
     def _paths(self, network: Network, batch: Batch, seeds: np.ndarray) -> np.ndarray:
-        distribution, known, draws = self.distribution(), batch.known_future, []
-        is_recurrent = isinstance(network, RecurrentNetwork)
-        if is_recurrent:
-            network.read(batch.past[:, network.start :], batch.known_past[:, network.start :])
-            states = [np.repeat(state, PATH_COUNT, axis=0) for state in network.last_states]
-        else:
-            direct = np.repeat(network.forward(batch)[:, None], PATH_COUNT, axis=1)
+        draw = self.distribution().sampler(batch, seeds)
+        if not isinstance(network, RecurrentNetwork):
+            outputs = np.repeat(network.forward(batch)[:, :, None], PATH_COUNT, axis=2)
+            return np.stack([draw(outputs[:, period], period) for period in range(self.shape.horizon)], axis=1)
+
+        network.read(batch.past[:, network.start :], batch.known_past[:, network.start :])
+        states, draws = [np.repeat(state, PATH_COUNT, axis=0) for state in network.last_states], []
         for period in range(self.shape.horizon):
-            now = np.repeat(known[:, period], PATH_COUNT, axis=0)
-            outputs = network.decode(states[-1], now) if is_recurrent else direct[:, :, period]
-            outputs = outputs.reshape(len(seeds), PATH_COUNT, -1)
-            draws.append(distribution.draw(outputs, batch.anchor[:, period, None], batch, period, seeds))
-            if is_recurrent:
-                network.read(batch.standardise(draws[-1]).reshape(-1, 1), now[:, None], states)
-                states = network.last_states
+            known = np.repeat(batch.known_future[:, period], PATH_COUNT, axis=0)
+            draws.append(draw(network.decode(states[-1], known).reshape(len(seeds), PATH_COUNT, -1), period))
+            network.read(batch.standardise(draws[-1]).reshape(-1, 1), known[:, None], states)
+            states = network.last_states
         return np.stack(draws, axis=1)
 
     def sample(self, windows: pa.Table, weights: np.ndarray) -> np.ndarray:

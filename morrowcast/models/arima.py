@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from morrowcast.errors import require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
-from morrowcast.functions.sql import literal
+from morrowcast.functions.sql import literal, sum_of
 from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates, foresee_errors
 from morrowcast.kernels.regression import feature_effects
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts
@@ -196,7 +196,7 @@ def _untried(candidates: str) -> str:
 
 def _effect_at(place: str, task: Task) -> str:
     terms = [f"feature_effects[{index}] * feature_values[{index}][{place}]" for index in range(task.feature_count)]
-    return f"({' + '.join(terms) or '0D'})"
+    return sum_of(terms) if terms else "0D"
 
 
 def _without_features(rows: DataFrame, task: Task) -> DataFrame:

@@ -1,60 +1,29 @@
-"""Networks learned from all series together, trained data-parallel.
-
-Spark cuts the series into windows and hashes them into shards of bounded size, so a long series or
-a large partition is just more shards. In each epoch every shard runs gradient descent from the
-same weights, and Spark averages the results (Zinkevich et al., 2010). The weights are a DataFrame
-with one row per partition and backtest window, checkpointed after each epoch.
-
-Given enough windows, the epochs take turns at them. Training then cuts, shuffles and learns from
-every window exactly once, however many epochs there are, and nothing has to be cached.
-
-Shards and seeds follow from the data alone, and weights are averaged as integers, so the result
-depends neither on row order nor on the size of the cluster.
-"""
+"""The four networks that are learned from all series together. ``sharding`` trains and applies them."""
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions.quantiles import DECILES
-from morrowcast.functions.sql import literal
 from morrowcast.kernels import distributions, networks
 from morrowcast.kernels.batches import WindowShape
-from morrowcast.kernels.learner import Learner
-from morrowcast.kernels.ragged import nested_lists
-from morrowcast.models.base import Model, Task, carried_columns
-from morrowcast.operators.frames import derive, summarise
-from morrowcast.operators.skew import lookup
-from morrowcast.operators.windows import latest_window, sliding_windows
-from morrowcast.runtime import checkpoint, task_count
-from morrowcast.sources.tables import materialise
-
-# An epoch repeats its windows until it has this many batches, however little data there is.
-MIN_BATCHES_PER_EPOCH = 50
+from morrowcast.kernels.learner import Learner, Schedule
+from morrowcast.models import sharding
+from morrowcast.models.base import Model, Task
+from morrowcast.operators.frames import derive
 
 _DISTRIBUTIONS = {
     "student_t": distributions.StudentT,
     "gaussian": distributions.Gaussian,
     "negative_binomial": distributions.NegativeBinomial,
 }
-_NETWORK_KEY = ["run", "cut"]
-_PLAN = [*_NETWORK_KEY, "stride", "turns", "shards"]
-_WINDOW_COLUMNS = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
-# Shards start at the smaller size. Once there are enough to share the work, they grow to the larger.
-_SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 6_400, 50_000, 16
-# A shard of wide windows has fewer, so that it holds at most about this many numbers.
-_SHARD_VALUES = 10_000_000
-_WEIGHT_UNIT = 2.0**-24
 _CONTEXT_SEASONS = 4
 
 
@@ -75,7 +44,7 @@ class NeuralModel(Model):
     epochs: int = 3
     passes: int = 1
     batch_size: int = 64
-    num_batches_per_epoch: int = MIN_BATCHES_PER_EPOCH
+    num_batches_per_epoch: int = 50
     context_length: int | None = None
     learning_rate: float = 0.01
     seed: int = 0
@@ -118,127 +87,13 @@ class NeuralModel(Model):
         return records
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
-        """One row per partition and cut: ``weights``, and the ``loss`` and ``window_count`` of its ``epochs``."""
-        learner = self.learner(task)
-        plan = materialise(_training_plan(records, learner.shape, self.epochs // self.passes), "training-plan")
-        planned = lookup(self._as_modelled(records), plan, _NETWORK_KEY, salt_by=["series"])
-        state = derive(plan, epochs="cast(array() AS array<struct<loss: double, window_count: bigint>>)")
-        shards = _in_shards(_windows_by_epoch(planned, learner.shape, self.epochs), task_count(records), ["epoch"])
-        for epoch in range(self.epochs):
-            state = checkpoint(self._run_epoch(shards.where(f"epoch = {epoch}"), state, learner, epoch))
-        return state
-
-    def _run_epoch(self, shards: DataFrame, state: DataFrame, learner: Learner, epoch: int) -> DataFrame:
-        rate, seed = self.learning_rate / (1 + epoch / 2), self.seed
-        batching, kept = (self.batch_size, self.num_batches_per_epoch), [*_PLAN, "epochs"]
-
-        def descend(windows: pa.Table, network: pa.Table) -> pa.Table:
-            start = _weights_of(network) if epoch else learner.network().starting_weights(seed)
-            weights, loss = learner.descend(windows, start, rate, *batching, [seed, epoch, network["shard"][0].as_py()])
-            results = {
-                "units": nested_lists(np.rint(weights / _WEIGHT_UNIT).astype(np.int64)[None]),
-                "loss": pa.array([loss]),
-                "window_count": pa.array([len(windows)]),
-            }
-            return _extended(network.select(kept), results)
-
-        results = StructType.fromDDL("units array<bigint>, loss double, window_count bigint")
-        trained = _per_shard(shards, state, descend, StructType([*(state.schema[name] for name in kept), *results]))
-        by_weight = summarise(
-            trained.selectExpr("*", "posexplode(units) AS (place, unit)"),
-            [*kept, "place"],
-            weight=f"sum(unit) / count(*) * {literal(_WEIGHT_UNIT)}",
-            epoch="struct(sum(loss * window_count) / sum(window_count) AS loss, sum(window_count) AS window_count)",
-        )
-        return summarise(
-            by_weight,
-            _PLAN,
-            weights="sort_array(collect_list(struct(place, weight))).weight",
-            epochs="array_append(any_value(epochs), max(epoch))",
-        )
-
-    def _apply(self, records: DataFrame, fitted: DataFrame, task: Task, compute: Callable, columns: str) -> DataFrame:
-        """Add the array ``columns`` that ``compute`` makes from each shard's windows and weights."""
-        carried, added = carried_columns(records), StructType.fromDDL(columns)
-        names = added.names
-        # A record has at least one training window, so all turns' shards together are enough for these.
-        fitted = derive(fitted, shards="shards * turns")
-        sizes = fitted.select(*_NETWORK_KEY, "shards")
-        latest = latest_window(self._as_modelled(records), self.learner(task).shape.context, task.horizon, task.step)
-        shards = _in_shards(lookup(latest, sizes, _NETWORK_KEY, salt_by=["series"]), task_count(records), carried)
-
-        def run(windows: pa.Table, network: pa.Table) -> pa.Table:
-            results = map(nested_lists, compute(windows, _weights_of(network)))
-            return _extended(windows.select(carried), dict(zip(names, results)))
-
-        return _per_shard(shards, fitted, run, StructType([*(shards.schema[name] for name in carried), *added]))
+        schedule = Schedule(**{name: getattr(self, name) for name in Schedule._fields})
+        return sharding.train(self._as_modelled(records), self.learner(task), schedule)
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
-        learner, offered = self.learner(task), self.offered_levels(levels)
-        columns = "mean array<double>, quantiles array<array<double>>"
-        return self._apply(records, fitted, task, lambda *shard: learner.predict(*shard, offered), columns)
-
-
-def _training_plan(records: DataFrame, shape: WindowShape, most_turns: int) -> DataFrame:
-    """For each network: the ``stride`` between windows, the ``turns`` taken at them, and the ``shards`` per turn.
-
-    Windows lie about a horizon apart, so that each period is a target once, and closer if that would
-    not fill a shard in every turn. The stride shares no factor with the season, to start at every phase.
-    """
-    strides = literal([stride for stride in range(1, shape.horizon + 1) if math.gcd(stride, shape.season) == 1])
-    origins = f"sum(greatest(size(target_values) - {shape.horizon + shape.min_context - 1}, 0))"
-    plan = summarise(records, _NETWORK_KEY, origins=origins, record_count="count(*)")
-    fills_shards = f"origins / s >= {most_turns * _SMALL_SHARD}"
-    plan = derive(plan, stride=f"array_max(filter({strides}, s -> s = 1 OR {fills_shards}))")
-    windows = "greatest(origins / stride, record_count)"
-    plan = derive(plan, turns=f"int(greatest(least(floor({windows} / {_SMALL_SHARD}), {most_turns}), 1))")
-    largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
-    needed, useful = f"ceil({windows} / turns / {largest})", f"floor({windows} / turns / {_SMALL_SHARD})"
-    return derive(plan, shards=f"int(greatest({needed}, least({useful}, {_ENOUGH_SHARDS})))").select(*_PLAN)
-
-
-def _windows_by_epoch(planned: DataFrame, shape: WindowShape, epochs: int) -> DataFrame:
-    """For each ``epoch``, the windows whose turn it is. A filter on it applies before any is cut.
-
-    Records start at different turns, so each turn gets a like share.
-    """
-    records = planned.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-    offset = "int(pmod(bigint(hash(series, target_name)) + epoch, turns)) * stride"
-    return sliding_windows(
-        records, shape.context, shape.horizon, "stride * turns", shape.step, shape.min_context, offset
-    )
-
-
-def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
-    # One key column, because a constant among several would hide their partitioning from the planner.
-    return derive(rows, shard_name=f"concat_ws('/', run, string(cut), string({number}))")
-
-
-def _in_shards(windows: DataFrame, tasks: int, carried: Sequence[str] = ()) -> DataFrame:
-    """Give each window a ``seed`` and a shard. Spare tasks make it less likely that two shards share one."""
-    seeded = derive(windows, seed="xxhash64(series, target_name, next_position)")
-    columns = dict.fromkeys([*carried, "shard_name", *_WINDOW_COLUMNS])
-    return _with_shard_name(seeded, "pmod(seed, shards)").select(*columns).repartition(3 * tasks, "shard_name")
-
-
-def _per_shard(shards: DataFrame, state: DataFrame, work: Callable, schema: StructType) -> DataFrame:
-    """Hand each shard's windows to ``work``, with one copy of its network's row."""
-
-    def unless_empty(windows, network):
-        return work(windows, network) if len(windows) and len(network) else pa.table({})
-
-    copies = _with_shard_name(state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard"), "shard")
-    return shards.groupBy("shard_name").cogroup(copies.groupBy("shard_name")).applyInArrow(unless_empty, schema)
-
-
-def _weights_of(network: pa.Table) -> np.ndarray:
-    return network["weights"][0].values.to_numpy()
-
-
-def _extended(table: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
-    for name, column in columns.items():
-        table = table.append_column(name, column)
-    return table
+        learner, columns = self.learner(task), "mean array<double>, quantiles array<array<double>>"
+        predict = partial(learner.predict, levels=self.offered_levels(levels))
+        return sharding.apply(self._as_modelled(records), fitted, learner.shape, predict, columns)
 
 
 @dataclass(frozen=True)
@@ -261,7 +116,9 @@ class ParametricModel(NeuralModel):
     def sample(self, records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
         """Like ``forecast``, but with ``samples``: per future period, one draw for each of 100 paths."""
         learner, columns = self.learner(task), "samples array<array<double>>"
-        return self._apply(records, fitted, task, lambda *shard: [learner.sample(*shard)], columns)
+        return sharding.apply(
+            self._as_modelled(records), fitted, learner.shape, lambda *shard: [learner.sample(*shard)], columns
+        )
 
 
 @dataclass(frozen=True)

@@ -81,13 +81,15 @@ def score_forecasts(forecasts: DataFrame) -> DataFrame:
         "_widths": _per_period(f"{upper} - {lower}"),
         "_outside": _per_period(f"greatest({lower} - actual, actual - {upper}, 0D)"),
     }
+    # Without spread, the deciles' mean loss is just the absolute error.
+    decile_loss = f"if({lower} = {upper}, {error}, {sum_of([*map(_quantile_loss, DECILES)])} / {len(DECILES)})"
     interval_score = f"{arrays.mean('_widths')} + {_MISS_PENALTY} * {arrays.mean('_outside')}"
     scores = derive(
         derive_once(forecasts, **per_period),
         point_count="bigint(size(held_out))",
         absolute_error=arrays.total("_errors"),
         absolute_actual=arrays.total("held_out", "abs(v)"),
-        quantile_loss=f"{arrays.total(_per_period(sum_of([*map(_quantile_loss, DECILES)])))} / {len(DECILES)}",
+        quantile_loss=arrays.total(_per_period(decile_loss)),
         mae=arrays.mean("_errors"),
         mse=f"{arrays.total('zip_with(held_out, mean, (a, b) -> a - b)', 'v * v')} / size(held_out)",
         mase=f"try_divide({arrays.mean('_errors')}, seasonal_error)",

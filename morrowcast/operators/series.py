@@ -134,7 +134,7 @@ def pack_series(
     ``duplicate_period``, ``weekend``, ``gap`` and ``too_short``. Telling two rows at the very same
     time from two rows in one period costs extra, so it is done only with ``compare_times``.
 
-    The key columns are scanned at once, to find the series that need the cautious plan.
+    This runs one small job right away: it probes the key columns for series with very many rows.
     """
     check_schema(history.schema, spec)
     facts, parts = _fault_facts(history, spec, compare_times), []

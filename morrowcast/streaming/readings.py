@@ -29,7 +29,7 @@ class PeriodSummaries(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(f"{self.is_placed} AND {all_finite(self.spec.targets)}")
-        return usable.selectExpr(*quote_all([self.id_column, *self.spec.columns])).dropDuplicates([self.id_column])
+        return usable.selectExpr(*quote_all([self.id_column, *self.spec.columns]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spec, merges, starts = self.spec, {"reading_count": "sum(reading_count)"}, {"reading_count": "1L"}
@@ -41,7 +41,8 @@ class PeriodSummaries(StreamJob):
         def reduce(rows: DataFrame) -> DataFrame:
             return summarise(rows, [*quote_all(spec.keys), "period"], **merges)
 
-        readings = derive(batch, period=spec.frequency.align(quote(spec.time_column)), **starts)
+        new = self.first_arrivals(batch, batch_id, self.id_column)
+        readings = derive(new, period=spec.frequency.align(quote(spec.time_column)), **starts)
         merge_by(self.output, reduce(readings), batch_id, reduce)
 
 
@@ -61,7 +62,7 @@ class ReadingRuns(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = quote_all([self.id_column, *self.spec.keys, self.spec.time_column])
-        return stream.where(self.is_placed).selectExpr(*columns).dropDuplicates([self.id_column])
+        return stream.where(self.is_placed).selectExpr(*columns)
 
     def _join_stretches(self, stretches: DataFrame) -> DataFrame:
         keys = quote_all(self.spec.keys)
@@ -72,7 +73,7 @@ class ReadingRuns(StreamJob):
         return summarise(runs, [*keys, "_run AS run_start"], run_end="max(run_end)", reading_count="sum(reading_count)")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        time = quote(self.spec.time_column)
+        new, time = self.first_arrivals(batch, batch_id, self.id_column), quote(self.spec.time_column)
         slot = [*quote_all(self.spec.keys), f"{Frequency('min', self.gap_minutes).align(time)} AS _slot"]
-        stretches = summarise(batch, slot, run_start=f"min({time})", run_end=f"max({time})", reading_count="count(*)")
+        stretches = summarise(new, slot, run_start=f"min({time})", run_end=f"max({time})", reading_count="count(*)")
         merge_by(self.output, stretches.drop("_slot"), batch_id, self._join_stretches)

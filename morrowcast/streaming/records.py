@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowcast.functions.calendar import shift
 from morrowcast.functions.sql import all_finite, partition_by, quote, quote_all
 from morrowcast.operators.frames import derive, stack, summarise
-from morrowcast.runtime import cached
 from morrowcast.spec import SeriesSpec
 from morrowcast.streaming.runner import StreamJob, merge_by, refresh_from
 
@@ -51,16 +50,17 @@ class CurrentHistory(RecordJob):
         self.rejected = self.table("rejected", "batch_id DIV 100")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates([self.version_column])
+        return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def reduce(rows: DataFrame) -> DataFrame:
             return self.current(rows, version_count="sum(version_count)")
 
-        with cached(batch):
-            unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
-            merge_by(self.rejected, unplaced, batch_id, lambda rows: rows)
-            merge_by(self.output, reduce(derive(self._in_periods(batch), version_count="1L")), batch_id, reduce)
+        unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
+        merge_by(self.rejected, unplaced, batch_id, lambda rows: rows)
+        placed = batch.where(self.is_placed).selectExpr(*quote_all([self.version_column, *self.spec.columns]))
+        new = self._in_periods(self.first_arrivals(placed, batch_id, self.version_column))
+        merge_by(self.output, reduce(derive(new, version_count="1L")), batch_id, reduce)
 
 
 class SeriesHealth(RecordJob):

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from morrowcast.functions.sql import all_present
+from morrowcast.functions.sql import all_present, quote
 from morrowcast.operators.frames import stack
 from morrowcast.sources.files import FileSystem, escape_glob
 from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
 
 SERIES_SEGMENTS = 8
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -36,25 +33,9 @@ def read_stream(
     return spark.readStream.load(path, "parquet", schema, **options)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts now keep its state in RocksDB, unless the session names a store.
-
-    The ids seen so far can never expire, and the default store would hold them all in memory.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def merge_by(table: VersionedTable, rows: DataFrame, batch_id: int, reduce: Step) -> None:
     """Store ``reduce`` of the new rows together with the stored ones that they may affect."""
-    table.merge(rows, lambda stored, new: reduce(new if stored is None else stack([new, stored])), batch_id)
+    table.merge(rows, lambda stored, new: reduce(new if stored is None else stack([stored, new])), batch_id)
 
 
 def refresh_from(table: VersionedTable, source: VersionedTable, batch_id: int, compute: Step) -> None:
@@ -77,27 +58,31 @@ class StreamJob(ABC):
         by_series = f"pmod(xxhash64({self.spec.series_key}), {SERIES_SEGMENTS})"
         return VersionedTable(self.spark, f"{self.folder}/{name}", segment_by or by_series)
 
+    def first_arrivals(self, batch: DataFrame, batch_id: int, id_column: str) -> DataFrame:
+        """A batch without copies, and without the rows that earlier batches had.
+
+        No id ever expires, so streaming state would grow without bound. The ids are stored by the
+        day of their row instead, and a batch looks only at the days that it has rows for.
+        """
+        seen = self.table("seen", "unix_date(_day)")
+        ids = batch.selectExpr(quote(id_column), f"date({quote(self.spec.time_column)}) AS _day")
+        merge_by(seen, ids, batch_id, lambda rows: rows.distinct())
+        earlier, _ = seen.changes(batch_id)
+        return batch.distinct().join(earlier, id_column, "anti")
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs inside the streaming query."""
+        """The rows and columns that the job needs. Chosen here, they reach the scan."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch, ``output`` last. Doing so twice changes nothing."""
-
-    def _process_or_replay(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output.has(batch_id):
-            # The tables have this batch, but the query's own state advances only if it is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.process(batch, batch_id)
+        """Bring the tables up to date with one micro-batch. Doing so twice changes nothing."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has read all there is."""
-        writer = self.transform(stream).writeStream.foreachBatch(self._process_or_replay)
+        writer = self.transform(stream).writeStream.foreachBatch(self.process)
         triggered = writer.trigger(**(trigger or {"availableNow": True}))
-        with _state_on_disk(stream.sparkSession):
-            return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result table."""

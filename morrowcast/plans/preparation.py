@@ -7,13 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowcast.errors import EmptyInputError
+from morrowcast.errors import DataError, EmptyInputError
 from morrowcast.functions.calendar import Frequency
 from morrowcast.functions.sql import all_present, quote, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.series import accepted, pack_series, point_columns, unpack_in_order
 from morrowcast.operators.skew import lookup
-from morrowcast.operators.validation import check_schema, check_week_end, refuse_rejected, require_columns
+from morrowcast.operators.validation import check_schema, check_week_end, refuse_rejected, require_columns, time_of
 from morrowcast.runtime import checkpoint, run_together
 from morrowcast.sources.files import require_unused
 from morrowcast.sources.tables import materialise, write_table
@@ -38,6 +38,8 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
     """
     require_unused(history.sparkSession, *(f"{folder}/{name}" for name in PreparedHistory._fields))
     check_schema(history.schema, spec)
+    if "reason" in history.columns:
+        raise DataError("The rejected rows get their own column named 'reason'. Rename it in the input.")
     check_week_end(history, spec)
     series = checkpoint(pack_series(history, spec))
     if series.isEmpty():
@@ -58,10 +60,13 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
     return PreparedHistory(*run_together(history.sparkSession, writes))
 
 
+def _period_of(rows: DataFrame, spec: SeriesSpec) -> str:
+    return spec.frequency.align(time_of(rows, spec))
+
+
 def history_table(spark: SparkSession, path: str, spec: SeriesSpec) -> VersionedTable:
     """A stored history in monthly segments, so that a feed rewrites only the months that it touches."""
-    period = spec.frequency.align(quote(spec.time_column))
-    return VersionedTable(spark, path, segment_by=_MONTHS.position(period))
+    return VersionedTable(spark, path, segment_by=lambda rows: _MONTHS.position(_period_of(rows, spec)))
 
 
 def store_history(table: VersionedTable, history: DataFrame) -> None:
@@ -79,13 +84,13 @@ def merge_feed(
     """
     columns = [name for name in table.read().columns if name != "origin"]
     require_columns(feed.schema, [*columns, version_column], "feed")
-    key, period = [*spec.keys, "_period"], spec.frequency.align(quote(spec.time_column))
-    has_key = all_present([*spec.keys, spec.time_column])
+    key, period = [*spec.keys, "_period"], _period_of(feed, spec)
+    has_key = f"({all_present(spec.keys)} AND {time_of(feed, spec)} IS NOT NULL)"
     newest = f"max_by(struct({', '.join(quote_all(columns))}), {quote(version_column)})"
     winners = summarise(derive(feed.where(has_key), _period=period), quote_all(key), _row=newest).select("_row.*")
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        old, new = derive(stored, _period=period), derive(changes, _period=period)
+        old, new = derive(stored, _period=_period_of(stored, spec)), derive(changes, _period=period)
         occupied = old.selectExpr(*quote_all(key), "'updated' AS origin").distinct()
         placed = derive(new.join(occupied, key, "left"), origin="coalesce(origin, 'inserted')")
         return old.join(new, key, "anti").unionByName(placed).selectExpr(*quote_all(stored.columns))

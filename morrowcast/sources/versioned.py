@@ -29,11 +29,16 @@ class VersionedTable:
     stay readable; nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, segment_by: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, segment_by: str | Callable[[DataFrame], str]) -> None:
+        """``segment_by`` is the expression, or a function that makes it to suit the rows' types."""
         self.spark, self.path = spark, path
-        self._segment = f"coalesce(string(bigint({segment_by})), 'none')"
+        self._segment_by = segment_by
         self._files = FileSystem(spark, path)
 
+    def _segment(self, rows: DataFrame) -> str:
+        number = self._segment_by(rows) if callable(self._segment_by) else self._segment_by
+        return f"coalesce(string(bigint({number})), 'none')"
+
     def _list_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:012}.json"
 
@@ -80,14 +85,14 @@ class VersionedTable:
             return
         contents = self._contents(base)
         with cached(changes):
-            touched = {row[0] for row in changes.selectExpr(self._segment).distinct().collect()}
+            touched = {row[0] for row in changes.selectExpr(self._segment(changes)).distinct().collect()}
             kept = {segment: folder for segment, folder in contents["segments"].items() if segment not in touched}
             replaced = [folder for segment, folder in contents["segments"].items() if segment in touched]
             self._commit(version or base + 1, combine(self._rows(contents, replaced), changes), kept, replaced)
 
     def _commit(self, version: int, rows: DataFrame, kept: dict, replaced: list, compact: bool = True) -> None:
         folder = f"data/{version}-{uuid.uuid4().hex}"
-        segmented = derive(rows, **{_SEGMENT: self._segment})
+        segmented = derive(rows, **{_SEGMENT: self._segment(rows)})
         if compact:
             segmented = rebalanced(segmented, [_SEGMENT])
         write_files(segmented, f"{self.path}/{folder}", partition_by=[_SEGMENT])

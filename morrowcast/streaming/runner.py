@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from morrowcast.functions.sql import all_present, quote
-from morrowcast.operators.frames import stack
+from morrowcast.operators.frames import derive, stack
+from morrowcast.operators.validation import check_schema, time_of
 from morrowcast.sources.files import FileSystem, escape_glob
 from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
@@ -80,7 +81,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has read all there is."""
-        writer = self.transform(stream).writeStream.foreachBatch(self.process)
+        check_schema(stream.schema, self.spec, "streamed")
+        timed = derive(stream, **{self.spec.time_column: time_of(stream, self.spec)})
+        writer = self.transform(timed).writeStream.foreachBatch(self.process)
         triggered = writer.trigger(**(trigger or {"availableNow": True}))
         return triggered.start(checkpointLocation=f"{self.folder}/checkpoint")
 

@@ -17,11 +17,13 @@ def test_every_row_is_either_prepared_in_order_or_set_aside(spark, tmp_path):
     assert sorted(rows_of(stored.identifiers)) == [("a", 1), ("b", 2)]
 
 
-def test_empty_input_and_strict_mode_stop_the_job(spark, folder):
+def test_unusable_input_stops_the_job(spark, folder):
     with pytest.raises(DataError, match="no rows"):
         prepare_history(sales(spark, {}), SALES, folder)
     with pytest.raises(DataError, match="missing_value"):
         prepare_history(sales(spark, {"a": [1], "b": [None]}), SALES, folder, strict=True)
+    with pytest.raises(DataError, match="Rename"):
+        prepare_history(sales(spark, {"a": [1]}).selectExpr("*", "'returned' AS reason"), SALES, folder)
 
 
 def test_a_feed_is_merged_wholly_or_not_at_all(spark, folder, monkeypatch):
@@ -48,3 +50,12 @@ def test_a_feed_is_merged_wholly_or_not_at_all(spark, folder, monkeypatch):
 
     merge_feed(table, feed, SALES, "version", f"{folder}/again")
     assert_same_rows(rows_of(table.read().drop("origin")), [row[:3] for row in merged])
+
+
+def test_a_feed_with_text_times_is_merged_by_wall_clock_day(spark, folder):
+    table = history_table(spark, f"{folder}/history", SALES)
+    store_history(table, frame(spark, "shop string, day string", [("a", "2021-01-31T23:00:00-09:00"), ("a", "soon")]))
+    feed = frame(spark, "shop string, day string, version int", [("a", "2021-01-31", 1), ("a", "soon", 2)])
+    merge_feed(table, feed, SALES, "version", f"{folder}/rejected")
+    assert_same_rows(rows_of(table.read()), [("a", "2021-01-31", "updated"), ("a", "soon", "kept")])
+    assert spark.read.parquet(f"{folder}/rejected").count() == 1

@@ -1,5 +1,7 @@
 """Every job gets its rows in several batches, is stopped halfway through one, and is started again."""
 
+from datetime import UTC
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,3 +90,10 @@ def test_a_correction_replaces_its_periods_error(spark, run):
     forecasts = [("a", day(0), 5), ("a", day(2), 5), ("b", day(1), 5)]
     issued = frame(spark, "shop string, period date, forecast double", forecasts)
     assert_same_rows(run(AccuracyMonitor, RECORDS, issued=issued), [("a", 2, 3.0, -1.0, 3 / 11)])
+
+
+def test_streamed_instants_are_read_in_utc(spark, folder):
+    rows = frame(spark, SCHEMA.replace("timestamp_ntz", "timestamp"), [(1, "a", at(HOUR).replace(tzinfo=UTC), 2)])
+    rows.write.parquet(f"{folder}/inbox")
+    job = PeriodSummaries(spark, SALES, f"{folder}/job", "id")
+    assert job.catch_up(read_stream(spark, f"{folder}/inbox", rows.schema)).first().period == day(0)

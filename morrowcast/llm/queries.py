@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.sql import is_in
-from morrowcast.llm import credentials, mixing, packing, quality, search, sharding
+from morrowcast.llm import (
+    credentials,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    search,
+    sharding,
+    toxicity,
+)
 from morrowcast.llm.tables import span_list, stored
 from morrowcast.llm.tokens import Vocabulary
 from morrowcast.queries.datasets import table
@@ -50,12 +61,44 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that occurred before is removed, and a checksum of the rest."""
+    size = "bigint(coalesce(octet_length(text), 0))"
+    return repeats.remove_repeats(table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        f"{size} AS n_bytes",
+        f"{size} - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies among sequences of at most 2,048 tokens."""
     docs = table(spark, sf_dir, "documents")
     return packing.pack_documents(docs, word_vocabulary(), SEQUENCE_LENGTH, with_ids=False)
 
 
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3. Flagged examples are graded by their number of cue words."""
+    docs = table(spark, sf_dir, "documents")
+    model = toxicity.fit_severity(docs, table(spark, sf_dir, "labels"), "toxic", cue_steps=(4, 8))
+    return toxicity.grade_toxicity(docs, model).select("doc_id", "toxic", "toxic_probability", "expected_severity", "grade")
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, at a weighted similarity of 0.8 over five-word shingles."""
+    classes = near_duplicates.find_near_duplicates(table(spark, sf_dir, "documents"))
+    return classes.selectExpr("doc_id", "class_id", "class_size", "NOT doc_id <=> class_id AS is_duplicate")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: the matches of the four base patterns, and what the tagger adds to them."""
+    docs = table(spark, sf_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_corpus_tagger(docs))
+    return found.selectExpr("doc_id", *_span_digest("personal_data", personal_data.BASE_KINDS, "s.is_base"))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets, and how many are live or copied examples. Sources own documents as repositories."""
     return credentials.scan_secrets(table(spark, sf_dir, "documents")).selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from morrowcast.sources.files import FileSystem
 from morrowcast.sources.tables import write_table
 
 Store = Callable[[DataFrame], DataFrame]
+Model = TypeVar("Model", bound=tuple)
 
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 # What tells documents apart and orders them, even where ids are null or repeated. Neither part is ever null.
@@ -49,6 +51,13 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def shipped(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a named tuple of bounded size, and return the function that gives it within a task."""
+    # Only the fields are broadcast, since executors need not have the class installed.
+    fields, kind = spark.sparkContext.broadcast(tuple(model)), type(model)
+    return lambda: kind(*fields.value)
+
+
 def spare_name(rows: DataFrame) -> str:
     """A name that no column's name begins with."""
     name = "_work_"

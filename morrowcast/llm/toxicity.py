@@ -27,6 +27,7 @@ from morrowcast.operators.frames import derive, summarise
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _PUNCTUATION = string.punctuation + "«»„“”‘’¡¿…"
 _BLOCK_BYTES = 1 << 20
+_USUAL_WORDS = 400
 # A feature must be this many times as frequent in toxic documents, and reach this likelihood-ratio statistic.
 _MIN_LIFT, _MIN_EVIDENCE = 4, 7
 
@@ -37,14 +38,21 @@ class Cues(NamedTuple):
     hashes: np.ndarray
 
     def find(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
-        """Each text's features, valued at 1 + ln(count), and the number of its words that have any."""
+        """Each text's features, and the number of its words that have any.
+
+        A cue has two columns: the logarithm of its count, and that of its density. A cue that is never
+        innocent can so weigh in a text of any length, and one that sometimes is only where it is dense.
+        """
         words = Words(texts)
         features = _word_features(words)
         columns = pc.index_in(features.ravel(), pa.array(self.hashes)).fill_null(-1).to_numpy().reshape(features.shape)
         is_cue = (columns >= 0).any(axis=1)[words.ids]
         columns, owners = columns[words.ids[is_cue]], words.owners[is_cue]
         found, rows, counts = distinct_per_text(columns[columns >= 0], owners[np.nonzero(columns >= 0)[0]])
-        return SparseRows(len(texts), rows, found, 1 + np.log(counts)), np.bincount(owners, minlength=len(texts))
+        densities = counts * _USUAL_WORDS / (words.counts[rows] + _USUAL_WORDS / 4)
+        columns, values = np.stack([2 * found, 2 * found + 1], axis=1), np.log1p(np.stack([counts, densities], axis=1))
+        sparse = SparseRows(len(texts), np.repeat(rows, 2), columns.ravel(), values.ravel())
+        return sparse, np.bincount(owners, minlength=len(texts))
 
 
 class SeverityModel(NamedTuple):
@@ -53,12 +61,12 @@ class SeverityModel(NamedTuple):
 
 
 def _word_features(words: Words) -> np.ndarray:
-    """For each word of the vocabulary, the fingerprints of its bare lower-case form and of its beginnings."""
+    """For each word of the vocabulary, the fingerprints of its bare lower-case form and of its shorter beginnings."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
-    features = [fingerprints(bare)]
+    features, lengths = [fingerprints(bare)], pc.utf8_length(bare).to_numpy()
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
-        features.append(~fingerprints(stems.dictionary)[stems.indices.to_numpy()])
+        features.append(~fingerprints(stems.dictionary)[stems.indices.to_numpy()] * (lengths > length))
     return np.stack(features, axis=1).view(np.int64)
 
 
@@ -100,7 +108,7 @@ def fit_severity(
     rows = derive(sample, doc_id="bigint(doc_id)").mapInArrow(featurise, schema).toArrow().sort_by("doc_id")
     columns = Ragged.of(rows["columns"])
     features = SparseRows(len(rows), columns.each(np.arange(len(rows))), columns.values, Ragged.of(rows["values"]).values)
-    return SeverityModel(cues, fit_ordinal(features, rows["grade"].to_numpy(), len(cues.hashes), penalty))
+    return SeverityModel(cues, fit_ordinal(features, rows["grade"].to_numpy(), 2 * len(cues.hashes), penalty))
 
 
 def _select_cues(sample: DataFrame, max_features: int) -> Cues:
@@ -120,7 +128,7 @@ def _select_cues(sample: DataFrame, max_features: int) -> Cues:
     if not toxic or not clean:
         return Cues(np.zeros(0, np.int64))
     counts = sample.mapInArrow(count, "feature long, toxic long, clean long")
-    counts = summarise(counts, ["feature"], toxic="sum(toxic)", clean="sum(clean)")
+    counts = summarise(counts.where("feature != 0"), ["feature"], toxic="sum(toxic)", clean="sum(clean)")
     surprises = (
         f"if({name} = 0, 0, {name} * ln({name} / (toxic + clean) * {toxic + clean} / {total}))"
         for name, total in (("toxic", toxic), ("clean", clean))

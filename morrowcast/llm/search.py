@@ -20,6 +20,7 @@ from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import top_rows
 
 _LONG = np.iinfo(np.int64)
+_BISECTION_STEPS = 3
 
 
 def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
@@ -57,7 +58,9 @@ def build_index(vectors: DataFrame, block_size: int = 16, shard_size: int = 16_3
         )
 
     dealt = derive(rows, shard=f"pmod(xxhash64(serial), {shards})").groupBy("shard")
-    return stored(dealt.applyInArrow(index_shard, "shard long, ids array<long>, forward array<long>, maxima array<long>"))
+    return stored(
+        dealt.applyInArrow(index_shard, "shard long, ids array<long>, forward array<long>, maxima array<long>")
+    )
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 1024, skip_own_id: bool = True) -> DataFrame:
@@ -130,7 +133,8 @@ class _Best:
         queries = queries[improves]
         scores, ids = np.hstack([self.scores[queries], scores[improves]]), np.hstack([self.ids[queries], ids[improves]])
         order = np.lexsort((ids, ~scores))[:, : self.ids.shape[1]]
-        self.scores[queries], self.ids[queries] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+        self.scores[queries] = np.take_along_axis(scores, order, axis=1)
+        self.ids[queries] = np.take_along_axis(ids, order, axis=1)
 
     def table(self, query_ids: np.ndarray) -> pa.Table:
         filled = np.nonzero(self.scores > _LONG.min)
@@ -150,9 +154,11 @@ def _matrix(lists: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 
 
 def _similar_together(matrix: np.ndarray, rows: np.ndarray, block_size: int) -> np.ndarray:
-    """Order rows by halving them along their widest dimension, again and again. That tightens the blocks' bounds."""
+    """Order rows by balanced two-means bisection, again and again. That tightens the blocks' bounds."""
     if len(rows) <= block_size:
         return rows
-    rows = rows[np.argsort(matrix[rows, matrix[rows].var(axis=0).argmax()], kind="stable")]
-    middle = -(-len(rows) // (2 * block_size)) * block_size
-    return np.concatenate([_similar_together(matrix, half, block_size) for half in (rows[:middle], rows[middle:])])
+    points, middle = matrix[rows].astype(float), -(-len(rows) // (2 * block_size)) * block_size
+    order = np.argsort(points[:, points.var(axis=0).argmax()])
+    for _ in range(_BISECTION_STEPS):
+        order = np.argsort(points @ (points[order[middle:]].mean(axis=0) - points[order[:middle]].mean(axis=0)))
+    return np.concatenate([_similar_together(matrix, half, block_size) for half in np.split(rows[order], [middle])])

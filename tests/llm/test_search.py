@@ -11,8 +11,8 @@ from tests.conftest import folder_of
 
 
 def vectors_of(spark, rows):
-    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' AS id", "0 AS vector")
-    return quantise(frame, "vec_id", "embedding", 64)
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return quantise(frame.selectExpr("*", "'x' AS id", "0 AS vector"), "vec_id", "embedding", 64)
 
 
 def plain_search(rows, k):
@@ -23,7 +23,9 @@ def plain_search(rows, k):
         if number is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
     for asked, query in {row for row in usable if row[0] % 5 == 0}:
-        scores = [(max(-most, min(-sum(map(int.__mul__, query, vector)), most)), n) for n, vector in usable if n != asked]
+        scores = [
+            (max(-most, min(-sum(map(int.__mul__, query, vector)), most)), n) for n, vector in usable if n != asked
+        ]
         yield from ((asked, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1))
 
 

@@ -7,6 +7,7 @@ hashed where they are found; the tables and shuffles of that count never hold a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from morrowcast.operators.frames import derive, summarise
 
 
 class Shape(NamedTuple):
-    """A pattern, the group in it that holds the secret, and that group's least length."""
+    """A pattern, the group at its end that holds the secret, and that group's least length."""
 
     pattern: str
     group: int = 0
@@ -33,7 +34,7 @@ BASE_SHAPES = {
 # Looser shapes, reported only where they turn out to be live: passwords in URLs, bearer tokens, and long
 # strings that mix digits with letters of both cases.
 LOOSE_SHAPES = {
-    "url": Shape(r"://[^\s:/@]++:([^\s/@]++)@", 1, 6),
+    "url": Shape(r"://[^\s:/@]++:([^\s/@]++)(?![^@])", 1, 6),
     "bearer": Shape(r"Bearer ([A-Za-z0-9+/_.=~-]{16,})", 1),
     "random": Shape(r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]++"),
 }
@@ -56,23 +57,25 @@ def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         for kind, shape in shapes.items()
     )
 
-    def by_kind(value) -> str:
-        return f"CASE kind {' '.join(f'WHEN {literal(kind)} THEN {value(shape)}' for kind, shape in shapes.items())} END"
+    def by_kind(value: Callable[[Shape], object]) -> str:
+        branches = (f"WHEN {literal(kind)} THEN {value(shape)}" for kind, shape in shapes.items())
+        return f"CASE kind {' '.join(branches)} END"
+
+    def secret_in(shape: Shape) -> str:
+        return f"regexp_extract(hit.found, {literal(shape.pattern)}, {shape.group})" if shape.group else "hit.found"
 
     hits = texts.selectExpr("*", f"inline(array({', '.join(searches)}))").where("size(found) > 0")
     gaps = by_kind(lambda shape: f"split(text, {literal(shape.pattern)})")
     hits = hits.selectExpr(*carried, "kind", "found", f"{gaps} AS gaps")
     matches = hits.selectExpr(*carried, "kind", "posexplode(arrays_zip(found, gaps)) AS (place, hit)")
-    value = by_kind(
-        lambda shape: f"regexp_extract(hit.found, {literal(shape.pattern)}, {shape.group})" if shape.group else "hit.found"
-    )
     varied = f"size(array_distinct(split(value, ''))) >= {_MIN_DISTINCT_CHARACTERS}"
-    return derive(matches.where("hit.found IS NOT NULL"), value=value).selectExpr(
+    return derive(matches.where("hit.found IS NOT NULL"), value=by_kind(secret_in)).selectExpr(
         *carried,
         "kind",
         "place",
         "length(hit.gaps) AS gap",
         "length(hit.found) AS length",
+        "length(value) AS secret_length",
         f"if(length(value) >= {by_kind(lambda shape: shape.min_length)}, "
         "sha2(trim(TRAILING '.' FROM value), 256), NULL) AS secret",
         f"{varied} AND NOT value RLIKE {literal(_PLACEHOLDER)} AS looks_live",
@@ -112,16 +115,20 @@ def scan_secrets(
         matches = store(find_matches(docs, repository, owner))
         verdicts = store(ownership(matches, min_owners, min_repositories))
         located = derive(
-            matches.select(*DOCUMENT_KEY, "kind", "place", "gap", "length", "secret").distinct(),
+            matches.drop("repository", "owner", "looks_live").distinct(),
             end="sum(gap + length) OVER (PARTITION BY id, variant, kind ORDER BY place)",
         )
         spans = located.join(verdicts, "secret").where(f"{is_in('kind', BASE_SHAPES)} OR verdict = 'live'")
         order = f"end - length, array_position({literal([*BASE_SHAPES, *LOOSE_SHAPES])}, kind)"
-        span = "struct(kind, end - length AS start, end, verdict, repositories, owners) AS span"
-        found = stored(summarise(spans, DOCUMENT_KEY, secrets=f"sort_array(collect_list(struct({order}, {span}))).span"))
+        span = "struct(kind, end - length AS start, end, secret_length, verdict, repositories, owners) AS span"
+        found = stored(
+            summarise(spans, DOCUMENT_KEY, secrets=f"sort_array(collect_list(struct({order}, {span}))).span")
+        )
     return derive(attach(docs, found, DOCUMENT_KEY), secrets="coalesce(secrets, array())")
 
 
 def mask_live_secrets(scanned: DataFrame) -> DataFrame:
-    """Replace the live spans in the texts of ``scan_secrets`` by ``[KIND]``. Examples and placeholders stay."""
-    return derive(scanned, text=masked_text("filter(secrets, secret -> secret.verdict = 'live')"))
+    """Replace the live secrets in the texts of ``scan_secrets`` by ``[SECRET]``. Examples and placeholders stay."""
+    value = "struct('secret' AS kind, found.end - found.secret_length AS start, found.end AS end)"
+    live = f"transform(filter(secrets, found -> found.verdict = 'live'), found -> {value})"
+    return derive(scanned, text=masked_text(live))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morrowcast.functions.sql import quote, quote_all
 from morrowcast.llm.credentials import mask_live_secrets, scan_secrets
@@ -13,7 +14,7 @@ from morrowcast.llm.near_duplicates import drop_near_duplicates
 from morrowcast.llm.packing import pack_documents
 from morrowcast.llm.quality import check_rules, judge_by_host
 from morrowcast.llm.queries import MIX, SEQUENCE_LENGTH, word_vocabulary
-from morrowcast.operators.frames import derive
+from morrowcast.operators.frames import type_of
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
@@ -36,9 +37,17 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live credentials, and count ``n_chars`` anew. Every row stays, and so do widely copied examples."""
-    masked = _keeping_columns(docs, lambda rows: mask_live_secrets(scan_secrets(rows)))
-    return derive(masked, n_chars="coalesce(length(text), n_chars)") if "n_chars" in docs.columns else masked
+    """Mask live credentials, and count those texts' ``n_chars`` anew. Every row stays, and so do copied examples."""
+
+    def mask(rows: DataFrame) -> DataFrame:
+        masked = mask_live_secrets(scan_secrets(rows))
+        if "n_chars" not in docs.columns:
+            return masked
+        length = f"cast(length(text) AS {type_of(docs, 'n_chars')})"
+        count = F.expr(f"if(array_contains(secrets.verdict, 'live'), {length}, others.n_chars)")
+        return masked.withColumn("others", F.col("others").withField("n_chars", count))
+
+    return _keeping_columns(docs, mask)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,16 +39,17 @@ def test_base_spans_equal_the_plain_patterns(spark):
 
 
 def test_widely_held_values_are_examples_and_an_owners_own_are_masked(spark):
-    copied, own = "use token=k3Jd81Lq and Bearer t0p5ecretFromTheManual", "🙂 password = 'v9Xw27Rt' at db://me:h4nt3r99@host"
+    copied = "use token=k3Jd81Lq and Bearer t0p5ecretFromTheManual"
+    own = "🙂 password = 'v9Xw27Rt' at db://me:h4nt3r99@host"
     docs = [Doc(number, copied, f"owner{number % 4}") for number in range(8)]
     docs += [Doc(number, own, "owner0") for number in range(10, 30)] + [Doc(40, "api_key: your_key_here", None)] * 9
     docs += [Doc(50, "key zQ3vLm8Rk2Xw9Tb4Nc7Yd1Hf5 ends")]
     rows = mask_live_secrets(scan_secrets(corpus(spark, docs))).collect()
-    assert {(row.text, *((span.kind, *span[3:]) for span in row.secrets)) for row in rows} == {
+    assert {(row.text, *((span.kind, *span[-3:]) for span in row.secrets)) for row in rows} == {
         (copied, ("assign", "example", 8, 4)),
-        ("🙂 [ASSIGN]' at db[URL]host", ("assign", "live", 20, 1), ("url", "live", 20, 1)),
+        ("🙂 password = '[SECRET]' at db://me:[SECRET]@host", ("assign", "live", 20, 1), ("url", "live", 20, 1)),
         ("api_key: your_key_here", ("assign", "placeholder", 1, 1)),
-        ("key [RANDOM] ends", ("random", "live", 1, 1)),
+        ("key [SECRET] ends", ("random", "live", 1, 1)),
     }
 
 

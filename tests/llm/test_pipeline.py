@@ -21,7 +21,7 @@ def test_every_stages_decisions_take_effect(spark):
     passed, distinct, masked, mixed, packed = seen
     assert set(map(as_doc, passed)) == {doc for doc in DOCS if doc.doc_id != 100}
     assert set(map(as_doc, distinct)) == {*CLEAN, LEAK}
-    assert set(map(as_doc, masked)) == {*CLEAN, Doc(103, f"{prose(103)} [ASSIGN]")}
+    assert set(map(as_doc, masked)) == {*CLEAN, Doc(103, f"{prose(103)} password=[SECRET]")}
     assert all(row in masked and row.n_chars == len(row.text) for row in mixed)
     assert 1.4 < len(mixed) / len(masked) < 1.6
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
@@ -37,6 +37,11 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, stage, docs):
     assert all(as_doc(row) in docs and row[name] == name for row in rows for name in CLASHING)
 
 
+def test_a_table_needs_no_other_columns(spark):
+    bare = corpus(spark, [LEAK]).select("text", "source", "doc_id")
+    assert dict(corpus_pipeline.STAGES)["secret_scan"](spark, bare, "").first().text.endswith("[SECRET]")
+
+
 def test_the_whole_run_packs_most_stored_documents(spark):
     pieces, docs = corpus_pipeline.run(spark, folder_of("sf0.001")).collect(), stored_docs("sf0.001")
     draws = Counter(row.doc_id for row in pieces if row.piece == 0)

@@ -90,7 +90,9 @@ def mix_sources(
     timed = derive(served, finish=f"(served - {max_epochs} * words_ahead) / target")
     timed = stored(timed.select(*DOCUMENT_KEY, "serial", "size", "source_rank", "epoch", "finish"))
     stream = running_totals(timed, ["finish", "source_rank"], spent="size", position="1")
-    return Mix(docs, sizes, sources, derive(stream.where(f"spent <= {literal(float(budget))}"), position="position - 1"))
+    return Mix(
+        docs, sizes, sources, derive(stream.where(f"spent <= {literal(float(budget))}"), position="position - 1")
+    )
 
 
 def _row_key(docs: DataFrame) -> dict[str, str]:

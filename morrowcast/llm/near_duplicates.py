@@ -98,7 +98,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         roots = connected_components(linker.links(hopeful).union(roots), store)
 
         labelled = store(_labelled(distinct.select("digest", "id", "doc_id", "copies"), roots))
-        classes = store(summarise(labelled, ["label"], head="min(struct(id, digest, doc_id))", class_size="sum(copies)"))
+        classes = store(
+            summarise(labelled, ["label"], head="min(struct(id, digest, doc_id))", class_size="sum(copies)")
+        )
         return stored(
             labelled.join(classes, "label").selectExpr(
                 "digest", "id", "digest = head.digest AS leads",
@@ -174,7 +176,9 @@ class _Linker:
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [pair for tile in batch["entries"] for pair in _link_tile(tile.values, weigher(), threshold)]
-                yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct({"one": pa.binary(), "other": pa.binary()})))
+                yield pa.RecordBatch.from_struct_array(
+                    pa.array(found, pa.struct({"one": pa.binary(), "other": pa.binary()}))
+                )
 
         return tiles.mapInArrow(link, "one binary, other binary")
 

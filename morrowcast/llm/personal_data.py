@@ -28,7 +28,7 @@ from morrowcast.operators.frames import derive
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# The base patterns. Looking behind and never giving back change no match, but keep long runs from taking quadratic time.
+# The base patterns. Looking behind and never giving back change no match, but keep the time linear.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _NEXT_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL.pattern)
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from morrowcast.llm.semi_markov import Example
 
 # The usual written forms of each kind. The entity is what stands between angle brackets. "#" is a digit, "%" a
-# number up to 255, "w" a word, "W" a capitalised word and "K" a country code, each in braces but for the first two.
+# number up to 255, "{w}" a word, "{W}" a capitalised word and "{K}" a country code.
 FORMATS = {
     "email": (
         "<{w}@{w}.com>", "<{w}.{w}@{w}.org>", "<{w}.##@{w}#.{w}.com>", "<{w}_{w}##@{w}.net>",
@@ -33,10 +33,11 @@ FORMATS = {
 }
 # Numbers and signs that say nothing about a person, in the same notation.
 DECOYS = (
-    "Version #.#.", "version #.", "v#.##.#", "#.#.##", "in 19##", "19##-20##", "on 20##-0#-1#", "1#/0#/20##", "##:##",
-    "19##-0#-1#", "2#.0#.19##", "$#,###.##", "###,###,###", "## {w}", "### {W} {w}", "## {W} {W}", "page ###", "#", "##",
-    "####", "######", "#########", "#.######", "ISBN 978-#-###-#####-#", "#, ##, ###", "## ## ## ### #", "@{w}", "(###)",
-    'token = "#a##f#c###e#b##d####a#c#"', "{w}=a#b###c#d##e#f#", "{K}{K}#{K}##{K}#", "CC BY #.#.", "{W} {W} #", "+##",
+    "Version #.#.", "version #.", "v#.##.#", "#.#.##", "CC BY #.#.",
+    "in 19##", "19##-20##", "on 20##-0#-1#", "19##-0#-1#", "1#/0#/20##", "2#.0#.19##", "##:##",
+    "#", "##", "####", "######", "#########", "#.######", "+##", "(###)", "$#,###.##", "###,###,###",
+    "## {w}", "### {W} {w}", "## {W} {W}", "{W} {W} #", "page ###", "#, ##, ###", "## ## ## ### #",
+    "ISBN 978-#-###-#####-#", "@{w}", 'token = "#a##f#c###e#b##d####a#c#"', "{w}=a#b###c#d##e#f#", "{K}{K}#{K}##{K}#",
 )
 _FILLER = "and then we wrote to the office about it. They said that a reply would follow soon"
 _PLACEHOLDER = re.compile(r"[#%]|\{[wWK]\}")

@@ -123,7 +123,9 @@ def _measure_block(texts: pa.Array) -> pa.Array:
         return np.bincount(owners, amounts, len(texts)).astype(np.int64)
 
     first, hashes = words.windows(scrambled(np.arange(1, len(words.vocabulary) + 1, dtype=np.uint64)), _REPEAT_WORDS)
-    _, kinds, counts = np.unique(hashes + words.owners[first].astype(np.uint64), return_inverse=True, return_counts=True)
+    _, kinds, counts = np.unique(
+        hashes + words.owners[first].astype(np.uint64), return_inverse=True, return_counts=True
+    )
     repeats = first[counts[kinds] > 1]
     newly_covered = np.minimum(np.diff(repeats, prepend=-_REPEAT_WORDS), _REPEAT_WORDS)
     symbols, lines, distinct_lines = np.array([_count_marks(text) for text in texts.cast(pa.binary()).to_pylist()]).T

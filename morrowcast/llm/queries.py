@@ -62,7 +62,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when every 100-byte string that occurred before is removed, and a checksum of the rest."""
+    """What each document loses with the 100-byte strings that occurred before, and a checksum of the rest."""
     size = "bigint(coalesce(octet_length(text), 0))"
     return repeats.remove_repeats(table(spark, sf_dir, "documents")).selectExpr(
         "doc_id",
@@ -83,7 +83,9 @@ def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3. Flagged examples are graded by their number of cue words."""
     docs = table(spark, sf_dir, "documents")
     model = toxicity.fit_severity(docs, table(spark, sf_dir, "labels"), "toxic", cue_steps=(4, 8))
-    return toxicity.grade_toxicity(docs, model).select("doc_id", "toxic", "toxic_probability", "expected_severity", "grade")
+    return toxicity.grade_toxicity(docs, model).select(
+        "doc_id", "toxic", "toxic_probability", "expected_severity", "grade"
+    )
 
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

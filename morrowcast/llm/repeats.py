@@ -132,7 +132,9 @@ def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
             for some in slices(batch["size"].to_numpy(), _INDEX_BYTES):
                 homes = batch["passages"][some]
                 ids, variants, turns, starts, strings = homes.flatten().flatten()
-                layers = _layers(homes.value_lengths().to_numpy(), ids.to_numpy(), variants.to_numpy(), turns.to_numpy())
+                layers = _layers(
+                    homes.value_lengths().to_numpy(), ids.to_numpy(), variants.to_numpy(), turns.to_numpy()
+                )
                 passage, shift, windows = unmatched_stretches(_byte_strings(strings), *layers, min_length)
                 found = (starts.to_numpy()[passage] + shift).astype(np.int32), windows.astype(np.int32)
                 yield pa.record_batch([ids.take(passage), variants.take(passage), *found], _STRETCH)
@@ -184,7 +186,9 @@ def _edges_between(suspects: DataFrame, firsts: DataFrame) -> DataFrame:
     """Per document, where stretches of repeated windows begin and end. Those are the suspects that are not firsts."""
 
     def steps(stretches: DataFrame, sign: int) -> DataFrame:
-        return stretches.selectExpr("id", "variant", f"stack(2, start, {sign}, start + windows, {-sign}) AS (edge, step)")
+        return stretches.selectExpr(
+            "id", "variant", f"stack(2, start, {sign}, start + windows, {-sign}) AS (edge, step)"
+        )
 
     net = summarise(steps(suspects, 1).union(steps(firsts, -1)), [*DOCUMENT_KEY, "edge"], step="sum(step)")
     return summarise(net.where("step != 0"), DOCUMENT_KEY, edges="sort_array(collect_list(edge))")

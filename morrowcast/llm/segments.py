@@ -61,7 +61,7 @@ def _tokens(texts: Sequence[str]) -> Iterator[tuple]:
 
 
 def _describe(word: str) -> tuple:
-    """A token's digits, the hashes of its text, its shape and its outline, and whether it can begin and end an entity."""
+    """A token's digits, the hashes of its text, shape and outline, and whether it can begin and end an entity."""
     digits = sum(map(str.isdigit, word))
     if digits == len(word):
         outline, shape = "0", f"0{min(digits, 20)}{digits == 3 and word > '255'}"

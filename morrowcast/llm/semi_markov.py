@@ -50,7 +50,7 @@ class Tagger(NamedTuple):
         return spans
 
     def _viable(self, tokens: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """Scored entities by first token, without those that lose to outside tokens even between the best neighbours."""
+        """Scored entities by first token, without those that lose to outside tokens whatever they touch."""
         floor = -2 * self.transitions.max(initial=0)
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
             segments = candidates(tokens, np.arange(start, min(start + _TOKENS_PER_STEP, len(tokens))))
@@ -130,7 +130,9 @@ def _slopes(tagger: Tagger, examples: Sequence[Example]) -> list[tuple]:
     heads, stops = tokens[segments.first], segments.first + segments.length
     regions, starts = heads["region"] - 1, run_starts(tokens["region"])
     cells = segments.first - starts[regions], segments.length - 1, regions, slice(1, None)
-    scores = np.full((np.diff(starts, append=len(tokens)).max(), MAX_TOKENS, len(starts), len(tagger.kinds) + 1), -np.inf)
+    scores = np.full(
+        (np.diff(starts, append=len(tokens)).max(), MAX_TOKENS, len(starts), len(tagger.kinds) + 1), -np.inf
+    )
     scores[:, 0, :, 0], scores[cells] = 0, tagger.scores(segments)
     chances, expected = marginals(scores, np.pad(tagger.transitions, (1, 0)))
     excess, transition_excess = chances[cells], expected[1:, 1:]

@@ -34,7 +34,7 @@ class Shingles(NamedTuple):
 
 
 class Weigher(NamedTuple):
-    """The inverse document frequencies of the ``common`` shingles, which are sorted, and after them that of rare ones."""
+    """The inverse document frequencies of the ``common`` shingles, in their order, and then that of rare ones."""
 
     width: int
     common: np.ndarray
@@ -57,7 +57,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def fit_weigher(texts: DataFrame, width: int, smoothing: float) -> Weigher:
-    """Count the documents of every shingle, and weigh it by ``1 + ln((N + s) / (count + s))``, for ``s = smoothing * N``.
+    """Count the documents of every shingle, and weigh it by ``1 + ln((1 + smoothing) / (share + smoothing))``.
 
     A shingle that occurs less than once per 8 MiB of the corpus is weighed as if it occurred once, which
     smoothing makes all but equal. A shingle takes two bytes at least, so about four million common ones
@@ -72,7 +72,9 @@ def fit_weigher(texts: DataFrame, width: int, smoothing: float) -> Weigher:
                 hashes, counts = np.unique(_shingles(batch["text"][block], width)[0], return_counts=True)
                 part = ((hashes >> 32) + 2**31) * parts >> 32
                 first = run_starts(part)
-                lists = (Ragged(values, np.diff(first, append=len(part))) for values in (hashes, counts.astype(np.int32)))
+                lists = (
+                    Ragged(values, np.diff(first, append=len(part))) for values in (hashes, counts.astype(np.int32))
+                )
                 yield pa.record_batch([part[first], *map(Ragged.to_arrow, lists)], ["part", "hashes", "counts"])
 
     def add_up(part: pa.Table) -> pa.Table:
@@ -142,7 +144,9 @@ def similarities(shingles: Shingles, texts: int, probes: np.ndarray) -> Iterator
     """
     repeats = Ragged(shingles.hashes, shingles.tf)
     owners, weights = repeats.each(shingles.owners), repeats.each(shingles.idf)
-    _, elements, counts = np.unique(repeats.each(shingles.hashes) + repeats.places, return_inverse=True, return_counts=True)
+    _, elements, counts = np.unique(
+        repeats.each(shingles.hashes) + repeats.places, return_inverse=True, return_counts=True
+    )
     totals = np.bincount(owners, weights, texts)
 
     is_dense = counts > max(texts * _DENSE_SHARE, 1)

@@ -125,7 +125,9 @@ def running_totals(rows: DataFrame, order: Sequence[str], **values: str) -> Data
     part = spare_name(rows)
     ranges = stored(derive(rows.repartitionByRange(*order), **{part: "spark_partition_id()"}))
     totals = summarise(ranges, [part], **{name: f"sum({value})" for name, value in values.items()})
-    ahead = totals.selectExpr(part, *(f"sum({name}) OVER (ORDER BY {part}) - {name} AS {part}{name}" for name in values))
+    ahead = totals.selectExpr(
+        part, *(f"sum({name}) OVER (ORDER BY {part}) - {name} AS {part}{name}" for name in values)
+    )
     window = f"PARTITION BY {part} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     sums = {name: f"{part}{name} + sum({value}) OVER ({window})" for name, value in values.items()}
     return derive(ranges.join(F.broadcast(ahead), part), **sums).drop(*ahead.columns)

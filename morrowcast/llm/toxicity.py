@@ -102,12 +102,16 @@ def fit_severity(
                 grades = grades + (grades > 0) * np.searchsorted(sorted(cue_steps), cue_words, "right")
                 sizes = np.bincount(found.rows, minlength=found.count)
                 lists = (Ragged(part, sizes).to_arrow() for part in (found.columns, found.values))
-                yield pa.record_batch([batch["doc_id"][block], grades, *lists], ["doc_id", "grade", "columns", "values"])
+                yield pa.record_batch(
+                    [batch["doc_id"][block], grades, *lists], ["doc_id", "grade", "columns", "values"]
+                )
 
     schema = "doc_id long, grade long, columns array<int>, values array<double>"
     rows = derive(sample, doc_id="bigint(doc_id)").mapInArrow(featurise, schema).toArrow().sort_by("doc_id")
     columns = Ragged.of(rows["columns"])
-    features = SparseRows(len(rows), columns.each(np.arange(len(rows))), columns.values, Ragged.of(rows["values"]).values)
+    features = SparseRows(
+        len(rows), columns.each(np.arange(len(rows))), columns.values, Ragged.of(rows["values"]).values
+    )
     return SeverityModel(cues, fit_ordinal(features, rows["grade"].to_numpy(), 2 * len(cues.hashes), penalty))
 
 

@@ -64,7 +64,9 @@ def test_the_stream_is_sorted_by_virtual_finish_time_and_epochs_follow_each_othe
 
 def test_documents_come_once_per_draw_whatever_the_partitioning(spark, mix):
     drawn = mix_sources(corpus(spark, DOCS[::-1], 5), (5, 2, 1), 1.5, 2).documents().collect()
-    expected = Counter(row.doc_id for row in mix.report().where("size > 0").collect() for _ in range(row.taken // row.size))
+    expected = Counter(
+        row.doc_id for row in mix.report().where("size > 0").collect() for _ in range(row.taken // row.size)
+    )
     assert Counter(row.doc_id for row in drawn) == expected
     assert set(map(as_doc, drawn)) <= set(DOCS) and {row["size"] for row in drawn} == {"size"}
 

@@ -23,7 +23,9 @@ def counts_of(lengths) -> np.ndarray:
 
 
 def contents_of(plan) -> list[list[int]]:
-    return [[length for length, each in bins.contents for _ in range(each)] for bins in plan for _ in range(bins.copies)]
+    return [
+        [length for length, each in bins.contents for _ in range(each)] for bins in plan for _ in range(bins.copies)
+    ]
 
 
 def fewest_bins(lengths: list[int], rooms: tuple[int, ...] = ()) -> int:

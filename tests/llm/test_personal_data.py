@@ -78,7 +78,9 @@ def test_both_dynamic_programs_equal_an_enumeration(seed):
             moves[last, label] += weight / total
     assert all(map(np.allclose, marginals(scores, transitions), (chances, moves)))
 
-    entities = sorted({(a, b, label - 1, scores[a, b - a - 1, 0, label]) for path in weights for a, b, label in path if label})
+    entities = sorted(
+        {(a, b, label - 1, scores[a, b - a - 1, 0, label]) for path in weights for a, b, label in path if label}
+    )
     best = [(first, stop, label - 1) for first, stop, label in max(weights, key=weights.get) if label]
     assert best_labelling(entities, transitions[1:, 1:]) == best
 
@@ -94,7 +96,8 @@ def test_the_tagger_adds_to_the_base_spans_and_leaves_other_text_alone(spark, ta
     masked = {
         "🙂 write to ann.lee@example.org or +1 (555) 010-9999 today": "🙂 write to [EMAIL] or [PHONE] today",
         "ask Dr. Ann Lee at (555) 010-9999 or ann [at] example [dot] com": "ask Dr. [NAME] at [PHONE] or [EMAIL]",
-        "born on 1980-02-13, lives at 12 Maple Street with 078-05-1120": "born on [BIRTH_DATE], lives at [ADDRESS] with [NATIONAL_ID]",
+        "born on 1980-02-13, lives at 12 Maple Street now": "born on [BIRTH_DATE], lives at [ADDRESS] now",
+        "filed under 078-05-1120": "filed under [NATIONAL_ID]",
         "from 192.0.2.7 came 4111 1111 1111 1112 again": "from [IP] came [CARD] again",
     }
     clean = ["Version 2.0. came out on 2021-03-14 for $1,250.00, on page 112", "x" * 300_000 + "@", "7" * 300_000]

@@ -16,8 +16,8 @@ def plain_measures(text: str | None) -> tuple:
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
-    measures = len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated
-    return *measures, len(words) < 20 or 100 * repeated > 30 * len(words)
+    measures = len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+    return *measures, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
 def measures_of(row) -> tuple:
@@ -26,7 +26,8 @@ def measures_of(row) -> tuple:
 
 def test_measures_equal_a_plain_count(spark):
     texts = [
-        "a " * 8, "a " * 9, "a b c", "a b c", f"{prose(1, 8)} x {prose(1, 8)}", f"{prose(2, 9)} {prose(3)} {prose(2, 12)}",
+        "a " * 8, "a " * 9, "a b c", "a b c", f"{prose(1, 8)} x {prose(1, 8)}",
+        f"{prose(2, 9)} {prose(3)} {prose(2, 12)}",
         "x\n \n \nx\nx \n\nx\r", "# * $ % & | < > ! " * 3, *(prose(4, 10) + "\n" + prose(n, 30) for n in range(3)),
     ]
     docs = [Doc(number, text) for number, text in enumerate(texts)] + odd_docs()
@@ -39,7 +40,8 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_excused(spark):
         return [Doc(number, prose(number, 30 if number < good else 3), source) for number in range(good + bad)]
 
     docs = [page for number in range(30) for page in pages(f"host{number}", 19, 1)]
-    docs += pages("spam", 5, 45) + pages("small", 1, 2) + pages(None, 1, 30) + [Doc(1, prose(1).replace(" ", "## "), "host0")]
+    docs += pages("spam", 5, 45) + pages("small", 1, 2) + pages(None, 1, 30)
+    docs += [Doc(1, prose(1).replace(" ", "## "), "host0")]
     rows = results(judge_by_host(check_rules(corpus(spark, docs))), docs, replaced=("Kept",))
     assert {row["source"] for row in rows if not row["host_kept"]} == {"spam"}
     kept = Counter(row["source"] for row in rows if row["kept"])
@@ -55,7 +57,9 @@ def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
 
 
 def test_hosts_come_from_urls(spark):
-    urls = spark.sql("VALUES ('https://WWW.Example.org/a?b'), ('http://m.example.org'), ('no url'), (NULL) AS pages(url)")
+    urls = spark.sql(
+        "VALUES ('https://WWW.Example.org/a?b'), ('http://m.example.org'), ('no url'), (NULL) AS pages(url)"
+    )
     assert [row[0] for row in urls.selectExpr(host_of("url")).collect()] == ["example.org", "example.org", None, None]
 
 

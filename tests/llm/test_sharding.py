@@ -33,7 +33,8 @@ def test_every_shard_fits_and_only_oversized_buckets_are_split(spark, limit):
 
 def test_shards_are_folders_and_growth_only_refines_them(spark, folder):
     written = results(write_shards(corpus(spark, DOCS[:150]), f"{folder}/shards", 8000), DOCS[:150], ("shard",))
-    assert {path.name for path in Path(folder, "shards").glob("shard=*")} == {f"shard={row['shard']}" for row in written}
+    folders = {path.name for path in Path(folder, "shards").glob("shard=*")}
+    assert folders == {f"shard={row['shard']}" for row in written}
     later = dict(assign_shards(corpus(spark, DOCS), 8000).select("doc_id", "shard").collect())
     assert all(later[row["doc_id"]].startswith(row["shard"]) for row in written)
 

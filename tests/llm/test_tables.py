@@ -47,4 +47,6 @@ def test_components_of_a_long_path_a_star_and_a_loop(spark):
     links = [*zip(path, path[1:]), *((150, leaf) for leaf in range(100, 200)), (300, 300)]
     with scratch(spark) as store:
         roots = connected_components(spark.createDataFrame(links, "one long, other long"), store).collect()
-    assert sorted(map(tuple, roots)) == [*((node, 0) for node in range(1, 64)), *((node, 100) for node in range(101, 200))]
+    assert sorted(map(tuple, roots)) == [
+        *((node, 0) for node in range(1, 64)), *((node, 100) for node in range(101, 200))
+    ]

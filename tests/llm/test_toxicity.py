@@ -25,7 +25,9 @@ def test_the_regression_recovers_shared_weights_and_ordered_thresholds():
 def test_held_out_documents_get_their_grades_and_odd_ones_are_clean(spark):
     chance = random.Random(0)
     docs = [Doc(n, f"{prose(n, 20)} {chance.choice(INSULTS[n % 4])} {prose(-n, 9)}") for n in range(600)] + odd_docs()
-    labels = [*((n, n % 4) for n in range(500)), (None, 3), (1, None), (2, 0), (4, -1), (9001, 0), (9008, 0), (12345, 3)]
+    labels = [
+        *((n, n % 4) for n in range(500)), (None, 3), (1, None), (2, 0), (4, -1), (9001, 0), (9008, 0), (12345, 3)
+    ]
     frame = corpus(spark, docs)
     model = fit_severity(frame, spark.createDataFrame(labels, "doc_id long, text int"), "text", max_rows=400)
     rows = results(grade_toxicity(frame, model), docs, replaced=("grade",))

@@ -16,43 +16,48 @@ from morrowcast.sources.tables import read_files, rebalanced, write_files
 
 _SEGMENT = "_segment"
 
-# From a table's affected rows (None if there is no table yet) and the changes, to its new rows.
-Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+class Versions:
+    """A table's numbered documents, each of which says what folders the table then consisted of."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._table_path, self._files = table_path, FileSystem(spark, table_path)
+
+    def _path(self, version: int) -> str:
+        return f"{self._table_path}/versions/{version:012}.json"
+
+    def has(self, version: int) -> bool:
+        return self._files.exists(self._path(version))
+
+    def latest(self) -> int:
+        names = [name for name in self._files.names(f"{self._table_path}/versions") if name.endswith(".json")]
+        if not names:
+            raise StorageError(f"There is no table at '{self._table_path}'.")
+        return int(names[-1].removesuffix(".json"))
+
+    def read(self, version: int | None = None) -> dict:
+        return self._files.read_json(self._path(self.latest() if version is None else version))
+
+    def add(self, version: int, contents: dict) -> None:
+        """Publish a version in one step. Until then, readers see none of its folders."""
+        self._files.write_json(self._path(version), contents)
 
 
 class VersionedTable:
     """Parquet folders, and for each version a small file that lists those it consists of.
 
-    The table is divided into segments by an integer expression, such as the week of a row's date.
-    A merge writes new folders for the segments that it touches and then the list, so its cost
-    follows the change, and a merge that stops halfway leaves the table as it was. Earlier versions
-    stay readable; nothing is deleted.
+    The table is divided into segments by an integer expression, such as the month of a row's date.
+    A merge writes new folders for the segments that it touches and then the list, so a merge that
+    stops halfway leaves the table as it was. Earlier versions stay readable; nothing is deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, segment_by: str | Callable[[DataFrame], str]) -> None:
-        """``segment_by`` is the expression, or a function that makes it to suit the rows' types."""
+    def __init__(self, spark: SparkSession, path: str, segment_by: Callable[[DataFrame], str]) -> None:
+        """``segment_by`` makes the expression to suit the rows' types."""
         self.spark, self.path = spark, path
-        self._segment_by = segment_by
-        self._files = FileSystem(spark, path)
+        self._segment_by, self._versions = segment_by, Versions(spark, path)
 
     def _segment(self, rows: DataFrame) -> str:
-        number = self._segment_by(rows) if callable(self._segment_by) else self._segment_by
-        return f"coalesce(string(bigint({number})), 'none')"
-
-    def _list_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012}.json"
-
-    def has(self, version: int) -> bool:
-        return self._files.exists(self._list_path(version))
-
-    def latest_version(self) -> int | None:
-        names = self._files.names(f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
-
-    def _contents(self, version: int | None = None) -> dict:
-        if version is None and (version := self.latest_version()) is None:
-            raise StorageError(f"There is no table at '{self.path}'.")
-        return self._files.read_json(self._list_path(version))
+        return f"coalesce(string(bigint({self._segment_by(rows)})), 'none')"
 
     def _rows(self, contents: dict, folders: Iterable[str]) -> DataFrame:
         paths = [escape_glob(f"{self.path}/{folder}") for folder in folders]
@@ -60,35 +65,27 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        contents = self._contents(version)
+        contents = self._versions.read(version)
         return self._rows(contents, contents["segments"].values())
 
     def changes(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The segments that a version touched: their rows before it, and after."""
-        contents = self._contents(version)
+        contents = self._versions.read(version)
         return self._rows(contents, contents["replaced"]), self._rows(contents, contents["written"])
 
     def create(self, rows: DataFrame) -> None:
         """Store a large first load as version 0, without shuffling it."""
         self._commit(0, rows, kept={}, replaced=[], compact=False)
 
-    def merge(self, changes: DataFrame, combine: Combine, version: int | None = None) -> None:
-        """Replace the segments that ``changes`` falls into by ``combine(their rows, changes)``.
-
-        A ``version`` that the table already has is skipped, which makes a replayed batch harmless.
-        """
-        if version is not None and self.has(version):
-            return
-        base = version - 1 if version and self.has(version - 1) else self.latest_version()
-        if base is None:
-            self._commit(version or 0, combine(None, changes), kept={}, replaced=[])
-            return
-        contents = self._contents(base)
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the segments that ``changes`` falls into by ``combine(their rows, changes)``."""
+        base = self._versions.latest()
+        contents = self._versions.read(base)
         with cached(changes):
             touched = {row[0] for row in changes.selectExpr(self._segment(changes)).distinct().collect()}
             kept = {segment: folder for segment, folder in contents["segments"].items() if segment not in touched}
             replaced = [folder for segment, folder in contents["segments"].items() if segment in touched]
-            self._commit(version or base + 1, combine(self._rows(contents, replaced), changes), kept, replaced)
+            self._commit(base + 1, combine(self._rows(contents, replaced), changes), kept, replaced)
 
     def _commit(self, version: int, rows: DataFrame, kept: dict, replaced: list, compact: bool = True) -> None:
         folder = f"data/{version}-{uuid.uuid4().hex}"
@@ -96,12 +93,12 @@ class VersionedTable:
         if compact:
             segmented = rebalanced(segmented, [_SEGMENT])
         write_files(segmented, f"{self.path}/{folder}", partition_by=[_SEGMENT])
-        names = (name for name in self._files.names(f"{self.path}/{folder}") if name.startswith(_SEGMENT))
-        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        names = FileSystem(self.spark, self.path).names(f"{self.path}/{folder}")
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(_SEGMENT)}
         contents = {
             "schema": rows.schema.jsonValue(),
             "segments": kept | written,
             "written": list(written.values()),
             "replaced": replaced,
         }
-        self._files.write_json(self._list_path(version), contents)
+        self._versions.add(version, contents)

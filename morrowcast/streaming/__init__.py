@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep histories, forecasts and their health up to date.
 
 No row is ever too late for them, and their results depend neither on the order of arrival nor on
-batch boundaries. All their state is in ``VersionedTable``s, of which each micro-batch makes one
+batch boundaries. All their state is in ``ChangeLog``s, of which each micro-batch makes one
 version, so a job that is stopped at any point resumes without losing or doubling rows.
 """

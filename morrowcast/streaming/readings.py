@@ -13,19 +13,16 @@ from morrowcast.functions.calendar import Frequency
 from morrowcast.functions.sql import all_finite, partition_by, quote, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.spec import SeriesSpec
-from morrowcast.streaming.runner import StreamJob, merge_by
+from morrowcast.streaming.runner import StreamJob
 
 
 class PeriodSummaries(StreamJob):
-    """Per series and period: ``reading_count``, and ``total_``, ``mean_`` and ``peak_`` of each target.
-
-    The table is segmented by day, so a batch rewrites only the days that it has readings for.
-    """
+    """Per series and period: ``reading_count``, and ``total_``, ``mean_`` and ``peak_`` of each target."""
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, id_column: str) -> None:
         super().__init__(spark, spec, folder)
         self.id_column = id_column
-        self.output = self.table("summaries", "unix_date(date(period))")
+        self.output = self.period_table("summaries")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = stream.where(f"{self.is_placed} AND {all_finite(self.spec.targets)}")
@@ -43,7 +40,7 @@ class PeriodSummaries(StreamJob):
 
         new = self.first_arrivals(batch, batch_id, self.id_column)
         readings = derive(new, period=spec.frequency.align(quote(spec.time_column)), **starts)
-        merge_by(self.output, reduce(readings), batch_id, reduce)
+        self.output.merge(reduce(readings), batch_id, reduce)
 
 
 class ReadingRuns(StreamJob):
@@ -58,7 +55,7 @@ class ReadingRuns(StreamJob):
         super().__init__(spark, spec, folder)
         require_integer("gap_minutes", gap_minutes, 1)
         self.id_column, self.gap_minutes = id_column, gap_minutes
-        self.output = self.table("runs")
+        self.output = self.series_table("runs")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = quote_all([self.id_column, *self.spec.keys, self.spec.time_column])
@@ -76,4 +73,4 @@ class ReadingRuns(StreamJob):
         new, time = self.first_arrivals(batch, batch_id, self.id_column), quote(self.spec.time_column)
         slot = [*quote_all(self.spec.keys), f"{Frequency('min', self.gap_minutes).align(time)} AS _slot"]
         stretches = summarise(new, slot, run_start=f"min({time})", run_end=f"max({time})", reading_count="count(*)")
-        merge_by(self.output, stretches.drop("_slot"), batch_id, self._join_stretches)
+        self.output.merge(stretches.drop("_slot"), batch_id, self._join_stretches)

@@ -5,15 +5,15 @@ For each series and period, the record with the greatest ``version_column`` is t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.calendar import shift
 from morrowcast.functions.sql import all_finite, partition_by, quote, quote_all
-from morrowcast.operators.frames import derive, stack, summarise
+from morrowcast.operators.frames import derive, stack, summarise, type_of
 from morrowcast.spec import SeriesSpec
-from morrowcast.streaming.runner import StreamJob, merge_by, refresh_from
-
-_WEEK = "floor(unix_date(date(period)) / 7)"
+from morrowcast.streaming.runner import StreamJob
 
 
 class RecordJob(StreamJob):
@@ -41,13 +41,13 @@ class RecordJob(StreamJob):
 class CurrentHistory(RecordJob):
     """The current record of every series and period, with ``version_count``, the versions seen.
 
-    The table is segmented by week. Records without a series or a time go to ``rejected``.
+    Records without a series or a time go to ``rejected``.
     """
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str) -> None:
         super().__init__(spark, spec, folder, version_column)
-        self.output = self.table("history", _WEEK)
-        self.rejected = self.table("rejected", "batch_id DIV 100")
+        self.output = self.period_table("history")
+        self.rejected = self.table("rejected", ["batch_id"], "batch_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -57,24 +57,24 @@ class CurrentHistory(RecordJob):
             return self.current(rows, version_count="sum(version_count)")
 
         unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
-        merge_by(self.rejected, unplaced, batch_id, lambda rows: rows)
+        self.rejected.merge(unplaced, batch_id, lambda rows: rows)
         placed = batch.where(self.is_placed).selectExpr(*quote_all([self.version_column, *self.spec.columns]))
         new = self._in_periods(self.first_arrivals(placed, batch_id, self.version_column))
-        merge_by(self.output, reduce(derive(new, version_count="1L")), batch_id, reduce)
+        self.output.merge(reduce(derive(new, version_count="1L")), batch_id, reduce)
 
 
 class SeriesHealth(RecordJob):
     """Per series: its first and last period, how many are present, absent and bad, and ``is_ready``.
 
-    The counts move by the difference that a batch makes to the weeks it touches, so older history
-    is never read again.
+    The counts move by the difference that a batch makes to the periods it touches, so older
+    history is never read again.
     """
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str, min_length: int):
         super().__init__(spark, spec, folder, version_column)
         self.min_length = min_length
-        self.periods = self.table("periods", _WEEK)
-        self.output = self.table("status")
+        self.periods = self.period_table("periods")
+        self.output = self.series_table("status")
 
     def _total(self, counts: DataFrame) -> DataFrame:
         grid = self.spec.frequency
@@ -93,7 +93,7 @@ class SeriesHealth(RecordJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_bad = f"NOT {all_finite(self.spec.measures)} AS is_bad"
         labelled = batch.selectExpr(*self.keys, "period", quote(self.version_column), is_bad)
-        merge_by(self.periods, self.current(labelled), batch_id, self.current)
+        self.periods.merge(self.current(labelled), batch_id, self.current)
         differences = stack(
             rows.selectExpr(
                 *self.keys,
@@ -102,9 +102,9 @@ class SeriesHealth(RecordJob):
                 f"{sign}L AS period_count",
                 f"if(is_bad, {sign}L, 0L) AS bad_periods",
             )
-            for sign, rows in zip((-1, 1), self.periods.changes(batch_id))
+            for sign, rows in ((-1, self.periods.replaced(batch_id)), (1, self.periods.written(batch_id)))
         )
-        merge_by(self.output, self._total(differences), batch_id, self._total)
+        self.output.merge(self._total(differences), batch_id, self._total)
 
 
 class RollingForecast(RecordJob):
@@ -118,8 +118,8 @@ class RollingForecast(RecordJob):
     ) -> None:
         super().__init__(spark, spec, folder, version_column)
         self.horizon, self.season = horizon, season
-        self.recent = self.table("recent")
-        self.output = self.table("forecasts")
+        self.recent = self.series_table("recent")
+        self.output = self.series_table("forecasts")
         self._of_series = f"OVER ({partition_by(spec.keys)})"
 
     def _latest_season(self, rows: DataFrame) -> DataFrame:
@@ -140,23 +140,23 @@ class RollingForecast(RecordJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merge_by(self.recent, self.current(batch), batch_id, self._latest_season)
-        refresh_from(self.output, self.recent, batch_id, self._forecasts)
+        self.recent.merge(self.current(batch), batch_id, self._latest_season)
+        self.output.refresh(self.recent.written(batch_id), batch_id, self._forecasts)
 
 
 class AccuracyMonitor(RecordJob):
     """Per series, how far the current actual values of its one target lie from issued forecasts.
 
-    ``issued`` has the keys, ``period`` and ``forecast``. Only records for those periods are kept,
-    so the state is no larger than the forecasts, and a correction replaces its period's error.
+    ``issued`` has the keys, ``period`` and ``forecast``. It is copied once per start, so that a batch can
+    look up its own series. Only records for its periods are kept, and a correction replaces its period's error.
     """
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str, issued: DataFrame):
         super().__init__(spark, spec, folder, version_column)
         (self.actual,) = quote_all(spec.targets)
-        self.issued = issued
-        self.pairs = self.table("pairs")
-        self.output = self.table("accuracy")
+        self.issued, self._issued_by_series = issued, self.series_table(f"issued/{uuid.uuid4().hex}")
+        self.pairs = self.series_table("pairs")
+        self.output = self.series_table("accuracy")
 
     def _scores(self, pairs: DataFrame) -> DataFrame:
         error = f"sum(abs({self.actual} - forecast))"
@@ -170,6 +170,9 @@ class AccuracyMonitor(RecordJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        paired = self.current(batch).join(self.issued, [*self.spec.keys, "period"])
-        merge_by(self.pairs, paired, batch_id, self.current)
-        refresh_from(self.output, self.pairs, batch_id, self._scores)
+        # A series' place is a hash of its keys, so they must have the types that they have in the stream.
+        typed = {name: f"cast({quote(name)} AS {type_of(batch, name)})" for name in self.spec.keys}
+        self._issued_by_series.merge(derive(self.issued, **typed), 0, lambda rows: rows)
+        paired = self.current(batch).join(self._issued_by_series.look_up(batch, 0), [*self.spec.keys, "period"])
+        self.pairs.merge(paired, batch_id, self.current)
+        self.output.refresh(self.pairs.written(batch_id), batch_id, self._scores)

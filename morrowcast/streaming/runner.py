@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from morrowcast.functions.sql import all_present, quote
-from morrowcast.operators.frames import derive, stack
+from morrowcast.operators.frames import derive
 from morrowcast.operators.validation import check_schema, time_of
 from morrowcast.sources.files import FileSystem, escape_glob
-from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
+from morrowcast.streaming.change_log import ChangeLog
 
-SERIES_SEGMENTS = 8
-
-Step = Callable[[DataFrame], DataFrame]
+# A table's rows are sorted into this many places, by their series' hash or by their day.
+_PLACES = 1024
 
 
 def read_stream(
@@ -34,30 +33,25 @@ def read_stream(
     return spark.readStream.load(path, "parquet", schema, **options)
 
 
-def merge_by(table: VersionedTable, rows: DataFrame, batch_id: int, reduce: Step) -> None:
-    """Store ``reduce`` of the new rows together with the stored ones that they may affect."""
-    table.merge(rows, lambda stored, new: reduce(new if stored is None else stack([stored, new])), batch_id)
-
-
-def refresh_from(table: VersionedTable, source: VersionedTable, batch_id: int, compute: Step) -> None:
-    """Keep ``table`` equal to ``compute`` of ``source``, for tables that are segmented alike."""
-    _, changed = source.changes(batch_id)
-    table.merge(changed, lambda _, rows: compute(rows), batch_id)
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under ``folder``; ``output`` is its result."""
 
-    output: VersionedTable
+    output: ChangeLog
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str) -> None:
         self.spark, self.spec, self.folder = spark, spec, folder
         self.is_placed = all_present([*spec.keys, spec.time_column])
 
-    def table(self, name: str, segment_by: str | None = None) -> VersionedTable:
-        """One of the job's tables, segmented by series unless ``segment_by`` says otherwise."""
-        by_series = f"pmod(xxhash64({self.spec.series_key}), {SERIES_SEGMENTS})"
-        return VersionedTable(self.spark, f"{self.folder}/{name}", segment_by or by_series)
+    def table(self, name: str, keys: Sequence[str], place: str) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", keys, f"pmod({place}, {_PLACES})")
+
+    def series_table(self, name: str) -> ChangeLog:
+        """A table in which a batch replaces the rows of the series that it touches."""
+        return self.table(name, self.spec.keys, f"xxhash64({self.spec.series_key})")
+
+    def period_table(self, name: str) -> ChangeLog:
+        """A table with one row per series and ``period``. A batch reads only the days that it has rows for."""
+        return self.table(name, [*self.spec.keys, "period"], "unix_date(date(period))")
 
     def first_arrivals(self, batch: DataFrame, batch_id: int, id_column: str) -> DataFrame:
         """A batch without copies, and without the rows that earlier batches had.
@@ -65,11 +59,10 @@ class StreamJob(ABC):
         No id ever expires, so streaming state would grow without bound. The ids are stored by the
         day of their row instead, and a batch looks only at the days that it has rows for.
         """
-        seen = self.table("seen", "unix_date(_day)")
+        seen = self.table("seen", [id_column], "unix_date(_day)")
         ids = batch.selectExpr(quote(id_column), f"date({quote(self.spec.time_column)}) AS _day")
-        merge_by(seen, ids, batch_id, lambda rows: rows.distinct())
-        earlier, _ = seen.changes(batch_id)
-        return batch.distinct().join(earlier, id_column, "anti")
+        seen.merge(ids, batch_id, lambda rows: rows.distinct())
+        return batch.distinct().join(seen.replaced(batch_id), id_column, "anti")
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from morrowcast.sources.versioned import VersionedTable
+from morrowcast.streaming.change_log import COMPACTED_TOGETHER, ChangeLog
 from morrowcast.streaming.readings import PeriodSummaries, ReadingRuns
 from morrowcast.streaming.records import AccuracyMonitor, CurrentHistory, RollingForecast, SeriesHealth
 from morrowcast.streaming.runner import read_stream
@@ -49,9 +49,9 @@ def run(spark, tmp_path, monkeypatch):
         deliver(batches[:1], 0)
         catch_up()
         deliver(batches[1:2], 1)
-        merge = VersionedTable.merge
+        merge = ChangeLog.merge
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped after"):
-            patched.setattr(VersionedTable, "merge", merge_and_stop)
+            patched.setattr(ChangeLog, "merge", merge_and_stop)
             catch_up()
         deliver(batches[2:], 2)
         return rows_of(catch_up())
@@ -97,3 +97,29 @@ def test_streamed_instants_are_read_in_utc(spark, folder):
     rows.write.parquet(f"{folder}/inbox")
     job = PeriodSummaries(spark, SALES, f"{folder}/job", "id")
     assert job.catch_up(read_stream(spark, f"{folder}/inbox", rows.schema)).first().period == day(0)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "settings", "tables"),
+    [(SeriesHealth, {"min_length": 2}, {"periods", "status"}), (PeriodSummaries, {}, {"seen", "summaries"})],
+)
+def test_a_small_batch_writes_rows_only_for_the_keys_it_touches(spark, tmp_path, job_type, settings, tables):
+    job = job_type(spark, SALES, str(tmp_path), "id", **settings)
+    first = [(1000 * t + shop, str(shop), at(t), 1) for shop in range(500) for t in range(3)]
+    job.process(job.transform(frame(spark, SCHEMA, first)), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.process(job.transform(frame(spark, SCHEMA, [(9000 + shop, str(shop), at(2), 5) for shop in range(40)])), 1)
+    added = set(tmp_path.rglob("*.parquet")) - before
+    for name in tables:
+        assert sum(pq.read_metadata(path).num_rows for path in added if name in path.parts) == 40
+    assert job.output.read().select("shop").distinct().count() == 500
+
+
+def test_compaction_keeps_the_latest_rows_and_withdrawn_keys_stay_gone(spark, folder):
+    table, expected = ChangeLog(spark, folder, ["shop"], "shop % 2"), {}
+    for version in range(COMPACTED_TOGETHER + 1):
+        rows = [(version, version), (version // 3 - 5, version if version % 2 else None)]
+        table.refresh(frame(spark, "shop int, sold int", rows), version, lambda own: own.where("sold IS NOT NULL"))
+        expected |= rows
+    assert dict(table.read().collect()) == {shop: sold for shop, sold in expected.items() if sold is not None}
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2

@@ -13,8 +13,9 @@ from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, st
 # The four polynomials, each with the sign that turns its terms into the usual coefficients.
 PARTS = {"ar": -1, "ma": 1, "seasonal_ar": -1, "seasonal_ma": 1}
 _POINTS_PER_CHUNK = 200_000
-_MAX_ITERATIONS = 10
-# A fit stops when a step lowers its information criterion by less than this.
+# With fewer values than this in each step, a recursion costs more in overhead than in arithmetic.
+_NARROW_STEP = 128
+# A fit has converged when a step changes its information criterion by less than this.
 _SMALLEST_GAIN = 0.1
 _DAMPING = 1e-3
 # A polynomial takes the first of these shares of its step that keeps it stable.
@@ -28,7 +29,20 @@ def _multiply(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
     return product
 
 
+def _divide_by_doubling(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
+    """Use 1 / c(B) = c(-B) / (c(B) c(-B)). The new divisor has only even powers, so its lag doubles."""
+    signs = (-1.0) ** np.arange(len(terms) + 1)[:, None]
+    while lag < len(series) and np.abs(terms).max(initial=0) > 1e-18:
+        divisor, product = np.insert(terms, 0, 1, axis=0), np.zeros((2 * len(terms) + 1, terms.shape[1]))
+        for power, term in enumerate(divisor * signs):
+            product[power : power + len(divisor)] += term * divisor
+        series, terms, lag = _multiply(series, terms * signs[1:], lag), product[2::2], 2 * lag
+    return series
+
+
 def _divide(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
+    if lag * series.shape[1] < _NARROW_STEP or not len(terms):
+        return _divide_by_doubling(series, terms, lag)
     lead = len(terms) * lag + -len(series) % lag
     blocks = np.concatenate([np.zeros((lead, series.shape[1])), series]).reshape(-1, lag, series.shape[1])
     rows, powers = list(blocks), list(enumerate(terms, 1))
@@ -92,8 +106,10 @@ def _orders_of(candidates: pa.Array) -> np.ndarray:
     return listed.values[listed.starts[:, None] + np.arange(len(PARTS))]
 
 
-def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Least-squares polynomials and their squared error, for one row of four orders per series.
+def fit_orders(
+    series: Ragged, orders: np.ndarray, season: int, max_iterations: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Least-squares polynomials, their squared error and whether they converged, for four orders per series.
 
     Gauss-Newton steps start from zero. A step that does not help is retried shorter, and a series
     leaves the ``active`` ones once its steps hardly matter.
@@ -107,7 +123,7 @@ def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np
 
     active = np.flatnonzero(free.any(axis=1) & (energy > 0))
     shocks = undone = data = data[:, active]
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         if not len(active):
             break
         now = terms[:, active]
@@ -126,29 +142,30 @@ def fit_orders(series: Ragged, orders: np.ndarray, season: int) -> tuple[list[np
         shocks = np.where(better, new_shocks, shocks).compress(going, axis=1)
         undone = np.where(better, new_undone, undone).compress(going, axis=1)
         active, data = active[going], data.compress(going, axis=1)
-    return np.split(terms, edges), sse * energy
+    return np.split(terms, edges), sse * energy, ~np.isin(np.arange(len(sse)), active)
 
 
-def fit_candidates(season: int):
+def fit_candidates(season: int, max_iterations: int):
     """A Spark function that fits one stationary series under each of its candidates.
 
     It takes the values, an array of ``[p, q, P, Q, ...]`` and an array of the mean that each
-    candidate assumes, and returns each candidate's coefficients and squared error.
+    candidate assumes, and returns each candidate's coefficients, squared error and ``converged``.
     """
     coefficients = ", ".join(f"{part}: array<double>" for part in PARTS)
 
-    @F.arrow_udf(f"array<struct<{coefficients}, sse: double>>")
+    @F.arrow_udf(f"array<struct<{coefficients}, sse: double, converged: boolean>>")
     def arma_fits(values: pa.Array, candidates: pa.Array, means: pa.Array) -> pa.Array:
         series, mean, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
         owner = mean.each(np.arange(len(values)))
         fitted = [Ragged(np.empty(order.sum()), order) for order in orders.T]
-        sse = np.empty(len(owner))
+        sse, converged = np.empty(len(owner)), np.empty(len(owner), bool)
         for fits in chunks_by_length(series.lengths[owner], _POINTS_PER_CHUNK):
-            polynomials, sse[fits] = fit_orders(series.take(owner[fits]).minus(mean.values[fits]), orders[fits], season)
+            centred = series.take(owner[fits]).minus(mean.values[fits])
+            polynomials, sse[fits], converged[fits] = fit_orders(centred, orders[fits], season, max_iterations)
             for part, terms, sign in zip(fitted, polynomials, PARTS.values()):
                 used = np.arange(len(terms)) < part.lengths[fits, None]
                 part.values[part.elements_of(fits)] = sign * terms.T[used]
-        results = structs(**{name: part.to_arrow() for name, part in zip(PARTS, fitted)}, sse=sse)
+        results = structs(**{name: part.to_arrow() for name, part in zip(PARTS, fitted)}, sse=sse, converged=converged)
         return Ragged(results, mean.lengths).to_arrow()
 
     return arma_fits
@@ -158,44 +175,10 @@ def _polynomials_of(model: pa.StructArray) -> list[np.ndarray]:
     return [sign * Ragged.of(model.field(part)).columns(align_ends=False) for part, sign in PARTS.items()]
 
 
-def _foreseen_errors(series: Ragged, fit: pa.StructArray, own_mean, orders, means: Ragged, season: int) -> np.ndarray:
-    """Each candidate's error if the fit dropped the terms that it lacks and took one step in the others."""
-    owner, polynomials = means.each(np.arange(len(fit))), _polynomials_of(fit)
-    widths = np.maximum(orders.max(axis=0, initial=0), [len(terms) for terms in polynomials])
-    polynomials = [np.pad(terms, ((0, width - len(terms)), (0, 0))) for terms, width in zip(polynomials, widths)]
-    shocks, undone = _shocks(series.minus(own_mean).columns(), polynomials, season)
-    # The errors are linear in the mean, so the effect of another mean is exact.
-    per_mean, _ = _shocks(Ragged(np.ones_like(series.values), series.lengths).columns(), polynomials, season)
-    sse, shift = (shocks * shocks).sum(axis=0), means.values - own_mean[owner]
-    of_mean = shift * (shift * (per_mean * per_mean).sum(axis=0)[owner] - 2 * (per_mean * shocks).sum(axis=0)[owner])
-
-    size = np.sqrt(np.where(sse > 0, sse, 1))
-    curvature, gradient = (part[owner] for part in _linearised(shocks / size, undone / size, polynomials, season))
-    free = _free_terms(orders, widths)
-    dropped = -(np.concatenate(polynomials).T[owner] * ~free)[:, :, None]
-    step = dropped + _best_step(curvature, gradient + curvature @ dropped, free)
-    return sse[owner] * (1 + (step * (2 * gradient + curvature @ step)).sum(axis=(1, 2))) + of_mean
-
-
-def foresee_errors(season: int):
-    """A Spark function that tells, without fitting them, about what squared error candidates would reach.
-
-    It takes the arguments of ``fit_candidates``, then a nearby fit and its mean. One linearisation
-    around that fit serves all candidates, as in score and Wald tests.
-    """
-
-    @F.arrow_udf("array<double>")
-    def arma_outlook(
-        values: pa.Array, candidates: pa.Array, means: pa.Array, fit: pa.Array, mean: pa.Array
-    ) -> pa.Array:
-        series, assumed, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
-        sse = np.empty(len(orders))
-        for rows in chunks_by_length(series.lengths, _POINTS_PER_CHUNK):
-            own, around = assumed.elements_of(rows), (fit.take(rows), mean.to_numpy()[rows])
-            sse[own] = _foreseen_errors(series.take(rows), *around, orders[own], assumed.take(rows), season)
-        return Ragged(sse, assumed.lengths).to_arrow()
-
-    return arma_outlook
+def _differencing(times: np.ndarray) -> np.ndarray:
+    """The terms of ``(1 - B) ** times``."""
+    powers = np.arange(1, times.max() + 1)[:, None]
+    return np.rint(np.cumprod((powers - 1 - times) / powers, axis=0))
 
 
 def _continue(series: Ragged, model: pa.StructArray, season: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +186,7 @@ def _continue(series: Ragged, model: pa.StructArray, season: int, horizon: int)
     ar, ma, seasonal_ar, seasonal_ma = polynomials = _polynomials_of(model)
     plain, seasonal = model.field("differences").to_numpy(), model.field("seasonal_differences").to_numpy()
     mean = model.field("constant").to_numpy()
-    differencing, seasonal_differencing = np.stack([-plain, plain * (plain - 1) / 2]), -seasonal[None]
+    differencing, seasonal_differencing = _differencing(plain), _differencing(seasonal)
 
     def from_shocks(shocks: np.ndarray) -> np.ndarray:
         return _divide(_divide(_multiply(_multiply(shocks, ma, 1), seasonal_ma, season), ar, 1), seasonal_ar, season)

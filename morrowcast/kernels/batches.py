@@ -9,8 +9,6 @@ import pyarrow as pa
 
 from morrowcast.kernels.ragged import Ragged
 
-# Standardised values beyond this are outliers of a nearly constant context.
-STANDARD_LIMIT = 12.0
 _SMALLEST_SPREAD = 1e-3
 _BUILT_IN_INPUTS = 7
 
@@ -66,7 +64,7 @@ class Batch(NamedTuple):
         return np.concatenate([self.known_past[:, :, 0], self.known[:, 0, 1:4]], axis=-1)
 
     def standardise(self, values: np.ndarray) -> np.ndarray:
-        return np.clip((values - self.centre) / self.spread, -STANDARD_LIMIT, STANDARD_LIMIT).astype(self.past.dtype)
+        return (values - self.centre) / self.spread
 
 
 def _phase_averaging(shape: WindowShape) -> np.ndarray:

@@ -53,11 +53,13 @@ class Gaussian:
         return mean, mean[..., None] + (batch.spread * width)[..., None] * self.standard_quantiles(levels)
 
     def sampler(self, batch: Batch, seeds: np.ndarray) -> Sampler:
-        """The shocks are evenly spaced quantiles in shuffled order, which keeps a hundred paths accurate."""
+        """The shocks are evenly spaced quantiles, which keeps a hundred paths accurate, in each window's own order."""
+        streams = [np.random.default_rng(seed) for seed in seeds]
 
         def draw(outputs: np.ndarray, period: int) -> np.ndarray:
             (location, width), paths = self._parameters(outputs, batch.anchor[:, period, None]), outputs.shape[1]
-            shocks = self.standard_quantiles((np.random.default_rng(period).permutation(paths) + 0.5) / paths)
+            steps = self.standard_quantiles((np.arange(paths) + 0.5) / paths)
+            shocks = np.array([own.permutation(steps) for own in streams])
             return batch.centre + batch.spread * (location + width * shocks)
 
         return draw

@@ -22,7 +22,7 @@ class Schedule(NamedTuple):
     """How long and how fast to train; see ``models.neural.NeuralModel``."""
 
     epochs: int
-    passes: int
+    windows_per_horizon: int
     batch_size: int
     num_batches_per_epoch: int
     learning_rate: float
@@ -52,22 +52,25 @@ class Learner(NamedTuple):
                 yield chunk.take(slice(first, first + batch_size))
 
     def descend(
-        self, windows: pa.Table, weights: np.ndarray, schedule: Schedule, epoch: int, shard: int
+        self, windows: pa.Table, weights: np.ndarray, schedule: Schedule, epoch: int, shard: int, share: float
     ) -> tuple[np.ndarray, float]:
         """One epoch of Adam from ``weights``: the new weights, and the mean loss on the way.
 
-        It takes every window in shuffled order, and again until it has had its fewest batches.
+        It takes every window in shuffled order, and again until it has had its ``share`` of the fewest batches.
         """
         network, distribution, weights = self.network(), self.distribution(), weights.astype(np.float32)
         gradient = network.use(weights)
         random = np.random.default_rng([schedule.seed, epoch, shard])
         shuffled = random.permutation(windows["seed"].to_numpy().argsort())
-        order = np.resize(shuffled, max(len(windows), schedule.num_batches_per_epoch * schedule.batch_size))
+        fewest = round(share * schedule.num_batches_per_epoch * schedule.batch_size)
+        order = np.resize(shuffled, max(len(windows), fewest))
 
         drift, energy, losses = np.zeros_like(weights), np.zeros_like(weights), []
         for step, batch in enumerate(self._batches(windows.combine_chunks(), order, schedule.batch_size)):
             loss, slopes = distribution.loss(network.forward(batch), batch.anchor, batch)
-            network.backward(slopes / (schedule.batch_size * self.shape.horizon))
+            # A long gradient is shortened to 1. Slopes so steep that they could overflow are shortened beforehand.
+            divisor = max(schedule.batch_size * self.shape.horizon, np.abs(slopes).max())
+            network.backward((slopes / divisor).astype(np.float32))
             gradient /= max(np.linalg.norm(gradient), 1)
             drift += (1 - _MOMENTUM) * (gradient - drift)
             energy += (1 - _SQUARE_MOMENTUM) * (gradient * gradient - energy)
@@ -87,7 +90,7 @@ class Learner(NamedTuple):
             outputs = np.repeat(network.forward(batch)[:, :, None], PATH_COUNT, axis=2)
             return np.stack([draw(outputs[:, period], period) for period in range(self.shape.horizon)], axis=1)
 
-        network.read(batch.past[:, network.start :], batch.known_past[:, network.start :])
+        network.read(batch.past, batch.known_past)
         states, draws = [np.repeat(state, PATH_COUNT, axis=0) for state in network.last_states], []
         for period in range(self.shape.horizon):
             known = np.repeat(batch.known_future[:, period], PATH_COUNT, axis=0)

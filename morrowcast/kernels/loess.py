@@ -8,7 +8,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
-from morrowcast.kernels.ragged import Ragged, chunks_by_length, structs
+from morrowcast.kernels.ragged import Ragged, chunks_by_length
 
 _WEIGHTS_PER_CHUNK = 300_000
 
@@ -88,20 +88,20 @@ def decompose(series: Ragged, settings: LoessSettings) -> tuple[np.ndarray, np.n
 def loess_components(settings: LoessSettings):
     """A Spark function from an array to its ``trend`` and ``seasonal`` arrays.
 
-    A series shorter than two seasons shows no pattern, and is all trend.
+    Both are null for a series shorter than two seasons, in which no pattern can be told from the rest.
     """
     widest = max(settings.seasonal_window, settings.trend_window, settings.low_pass_window)
 
     @F.arrow_udf("trend array<double>, seasonal array<double>")
     def loess(values: pa.Array) -> pa.Array:
         series = Ragged.of(values)
-        trend, seasonal = series.values.copy(), np.zeros_like(series.values)
+        trend, seasonal = np.zeros((2, len(series.values)))
         long_enough = np.flatnonzero(series.lengths >= 2 * settings.season)
         for chunk in chunks_by_length(series.lengths[long_enough], _WEIGHTS_PER_CHUNK // widest):
             elements = series.elements_of(long_enough[chunk])
             trend[elements], seasonal[elements] = decompose(series.take(long_enough[chunk]), settings)
-        return structs(
-            trend=Ragged(trend, series.lengths).to_arrow(), seasonal=Ragged(seasonal, series.lengths).to_arrow()
-        )
+        parts = [Ragged(part, series.lengths).to_arrow() for part in (trend, seasonal)]
+        is_short = pa.array(series.lengths < 2 * settings.season)
+        return pa.StructArray.from_arrays(parts, ["trend", "seasonal"], mask=is_short)
 
     return loess

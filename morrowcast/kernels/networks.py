@@ -131,20 +131,19 @@ class _GatedCell:
 
 
 class RecurrentNetwork(Network):
-    """Reads one period at a time, each with the value before it (Salinas et al., 2020).
-
-    It starts two seasons or one horizon back. Earlier periods reach it through the seasonal mean.
-    """
+    """Reads its whole context one period at a time, each with the value before it (Salinas et al., 2020)."""
 
     def __init__(self, shape: WindowShape, outputs: int, widths: Sequence[int]) -> None:
         super().__init__()
-        self.start = max(shape.context - max(2 * shape.season, shape.horizon), 0)
         self.cells = [_GatedCell(self, *pair) for pair in pairwise([shape.known_inputs + 1, *widths])]
         self.add_decoder(widths[-1] + shape.known_inputs, _DECODER_WIDTH, outputs)
 
     def read(self, values: np.ndarray, known: np.ndarray, states: Sequence | None = None) -> np.ndarray:
-        """The top state after each period. Each cell's last state is then in ``last_states``."""
-        steps = np.concatenate([values.T[..., None], known.swapaxes(0, 1)], axis=-1)
+        """The top state after each period. Each cell's last state is then in ``last_states``.
+
+        Values enter by their inverse hyperbolic sine, so that an outlier of any size leaves the cell working.
+        """
+        steps = np.concatenate([np.arcsinh(values.T[..., None]), known.swapaxes(0, 1)], axis=-1, dtype=known.dtype)
         for index, cell in enumerate(self.cells):
             steps = cell.forward(steps, 0 if states is None else states[index])
         self.last_states = [cell.states[-1] for cell in self.cells]
@@ -152,8 +151,8 @@ class RecurrentNetwork(Network):
 
     def forward(self, batch: Batch) -> np.ndarray:
         values = np.concatenate([batch.past, batch.standardise(batch.future)], axis=1)
-        self.warm_up = batch.past.shape[1] - self.start - 1
-        states = self.read(values[:, self.start : -1], batch.known[:, self.start : -1])
+        self.warm_up = batch.past.shape[1] - 1
+        states = self.read(values[:, :-1], batch.known[:, :-1])
         return self.decode(states[:, self.warm_up :], batch.known_future)
 
     def backward(self, slope: np.ndarray) -> None:

@@ -1,24 +1,38 @@
-"""The linear effect of external features on a single series."""
+"""Small regressions, one per series, solved for many series at once."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from morrowcast.kernels.ragged import Ragged, nested_lists
+from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, structs
 
+_POINTS_PER_CHUNK = 100_000
 _RIDGE = 1e-5
+_NEGLIGIBLE = 1e-10
+
 
+def _rows(series: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """One series per row, all ending together, and each value's index in its series; negative before it begins."""
+    values = series.columns().T
+    return values, np.arange(-values.shape[1], 0) + series.lengths[:, None]
 
-def _effects(target: np.ndarray, features: np.ndarray, season: int) -> np.ndarray:
-    phase = np.arange(len(target)) % (season if len(target) >= 2 * season else 1)
-    regressors = np.vstack([features, np.arange(len(target))])
-    spans = np.ptp(regressors, axis=1)
+
+def _effects(targets: Ragged, features: Ragged, season: int) -> np.ndarray:
+    target, places = _rows(targets)
+    regressors = np.concatenate([_rows(features)[0].reshape(len(target), -1, target.shape[1]), places[:, None]], axis=1)
+    exists = places[:, None] >= 0
+    spans = np.ptp(np.where(exists, regressors, regressors[..., -1:]), axis=2, keepdims=True)
     spans[spans == 0] = np.inf
-    columns = np.vstack([regressors / spans[:, None], target])
-    centred = columns - np.array([np.bincount(phase, row) / np.bincount(phase) for row in columns])[:, phase]
-    design, response = centred[:-1], centred[-1]
-    weights = np.linalg.solve(design @ design.T + _RIDGE * len(target) * np.eye(len(design)), design @ response)
-    return (weights / spans)[:-1]
+    columns = np.concatenate([regressors / spans, target[:, None]], axis=1)
+    for phase in range(season):
+        columns[..., phase::season] -= columns[..., phase::season].mean(
+            2, where=exists[..., phase::season], keepdims=True
+        )
+    products = (columns * exists) @ columns.swapaxes(1, 2)
+    ridge = _RIDGE * targets.lengths[:, None, None] * np.eye(regressors.shape[1])
+    return (np.linalg.solve(products[:, :-1, :-1] + ridge, products[:, :-1, -1:]) / spans)[:, :-1, 0]
 
 
 def feature_effects(season: int, feature_count: int):
@@ -30,12 +44,67 @@ def feature_effects(season: int, feature_count: int):
 
     @F.arrow_udf("array<double>")
     def linear_effects(target_values: pa.Array, feature_values: pa.Array) -> pa.Array:
-        targets, features = Ragged.of(target_values), Ragged.of(feature_values.flatten())
-        feature_starts = features.starts.reshape(-1, feature_count, 1)
-        effects = [
-            _effects(targets.values[start : start + length], features.values[starts + np.arange(length)], season)
-            for start, length, starts in zip(targets.starts, targets.lengths, feature_starts)
-        ]
-        return nested_lists(np.reshape(effects, (-1, feature_count)))
+        targets, effects = Ragged.of(target_values), np.empty((len(target_values), feature_count))
+        for rows in chunks_by_length(targets.lengths, _POINTS_PER_CHUNK):
+            own = targets.take(rows)
+            features = Ragged.of(feature_values.take(rows).flatten())
+            known = np.repeat(own.lengths, feature_count)
+            effects[rows] = _effects(
+                own, Ragged(features.values[features.places < features.each(known)], known), season
+            )
+        return nested_lists(effects)
 
     return linear_effects
+
+
+def _coefficients(responses: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+    """Least squares for arrays by series, variable and period. Regressors may be collinear or zero."""
+    products = regressors @ regressors.swapaxes(1, 2)
+    return responses @ regressors.swapaxes(1, 2) @ np.linalg.pinv(products, 1e-13, hermitian=True)
+
+
+def _ocsb_fit(series: Ragged, season: int, lags: int, most_lags: int) -> np.ndarray:
+    """The residual variance, the t-value and whether the tested regressor varies, on the periods that all lags have."""
+    values, places = _rows(series)
+    stepwise, seasonal = values - np.roll(values, 1, axis=1), values - np.roll(values, season, axis=1)
+    used = places > season + most_lags
+
+    def lagged(variable: np.ndarray, first: int) -> np.ndarray:
+        return np.stack([np.roll(variable, first + lag, axis=1) * used for lag in range(lags + 1)], axis=1)
+
+    response, own_past = np.split(lagged(seasonal - np.roll(seasonal, 1, axis=1), 0), [1], axis=1)
+    whitening = np.insert(-_coefficients(response, own_past), 0, 1, axis=2)
+    tested = whitening @ lagged(stepwise, season)
+    # Taking all other regressors out of these two leaves a regression on a single variable.
+    pair, others = np.hstack([tested, response]), np.hstack([own_past, whitening @ lagged(seasonal, 1)])
+    pair -= _coefficients(pair, others) @ others
+    (spread, shared), (_, total) = (pair @ pair.swapaxes(1, 2)).T
+    floor, equations = _NEGLIGIBLE * (tested**2).sum(axis=(1, 2)), used.sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        residual = total - np.where(spread > floor, shared * shared / spread, 0)
+        statistic = shared / np.sqrt(spread * residual / (equations - lags - 2))
+    return np.stack(
+        [residual / equations, np.where(np.minimum(spread, residual) > floor, statistic, np.nan), spread > floor]
+    )
+
+
+def ocsb_fits(season: int, lag_orders: Sequence[int], min_length: int):
+    """A Spark function that runs the seasonal unit-root regression of a series once for each lag order.
+
+    ``statistic`` is null if the fit is exact or if the tested regressor never ``varies``, as in a series
+    shorter than ``min_length``.
+    """
+
+    @F.arrow_udf("array<struct<lags: long, variance: double, statistic: double, varies: boolean>>")
+    def seasonal_regressions(values: pa.Array) -> pa.Array:
+        series, fits = Ragged.of(values), np.full((3, len(values), len(lag_orders)), np.nan)
+        testable = np.flatnonzero(series.lengths >= min_length)
+        for chunk in chunks_by_length(series.lengths[testable], _POINTS_PER_CHUNK):
+            for place, lags in enumerate(lag_orders):
+                fits[:, testable[chunk], place] = _ocsb_fit(series.take(testable[chunk]), season, lags, max(lag_orders))
+        variance, statistic, varies = fits.reshape(3, -1)
+        lags, statistic = np.tile(lag_orders, len(values)), np.ma.masked_invalid(statistic)
+        results = structs(lags=lags, variance=variance, statistic=statistic, varies=varies == 1)
+        return Ragged(results, np.full(len(values), len(lag_orders))).to_arrow()
+
+    return seasonal_regressions

@@ -42,7 +42,7 @@ BASELINES = (TrivialIdentity(), SeasonalNaive())
 # Ready-made choices of models, for users who do not want to pick their own.
 PRESETS: dict[str, tuple[Model, ...]] = {
     "quick": (*BASELINES, FeedForward()),
-    "high_performance": (*BASELINES, FeedForward(), DeepAR(), Transformer()),
+    "high_performance": (*BASELINES, FeedForward(epochs=10), DeepAR(epochs=10), Transformer(epochs=10)),
 }
 
 # Options that would override a setting of the whole job, with the setting to use instead.

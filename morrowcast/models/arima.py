@@ -1,28 +1,28 @@
 """One seasonal ARIMA model per series, with orders found by stepwise search.
 
 The search follows Hyndman and Khandakar (2008) and runs as a sequence of map-only Spark jobs. Each
-step fits those untried neighbours of a series' best model that promise to beat it. A series without
-any is done, and takes no part in later steps.
+step fits every untried neighbour of a series' best model. A series without any is done, and takes no
+part in later steps.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.errors import require_choice, require_integer
+from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal, sum_of
-from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates, foresee_errors
+from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates
 from morrowcast.kernels.regression import feature_effects
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts
 from morrowcast.operators.frames import derive, derive_once, stack
-from morrowcast.operators.stationarity import difference_until_level, ocsb_test
+from morrowcast.operators.stationarity import PENALTIES, LagChoice, difference_seasons, difference_until_level
 from morrowcast.runtime import checkpoint, spread, task_count
 
 # A candidate is [p, q, P, Q, 1 if it has a constant]. Its neighbours are it plus or minus one of these.
@@ -35,8 +35,6 @@ _MOVES = (
     (0, 0, 1, 1, 0),
     (0, 0, 0, 0, 1),
 )
-# Each information criterion's penalty for k parameters and n observations.
-_PENALTIES = {"aic": "2 * {k}", "aicc": "2 * {k} * {n} / greatest({n} - {k} - 1, 1)", "bic": "{k} * ln({n})"}
 _PARAMETER_COLUMNS = ("differences", "seasonal_differences", "constant", *PARTS, "variance")
 
 
@@ -45,13 +43,16 @@ class AutoARIMA(Model):
     """A linear effect of the external features plus a seasonal ARIMA process.
 
     Differences are chosen by the OCSB and KPSS tests, orders by the information criterion, and
-    coefficients by conditional least squares. A series too short for the seasonal test gets a
-    model without season, and ``season_ok`` false among its parameters.
+    coefficients by conditional least squares.
 
     Attributes:
+        order: A fixed (p, d, q) without season, instead of any test or search. It has a mean if d is 0.
         d, D: Fixed numbers of plain and seasonal differences, instead of the tests' choice.
         with_intercept: Let a model have a mean or, after one difference, a drift.
         stepwise: If false, fit every model whose four orders add up to at most ``max_order``.
+        seasonal_test_args: ``max_lag`` and ``lag_method`` of the OCSB test.
+        periods_per_parameter: A model is tried only on a series with this many values for each coefficient.
+        max_iterations: A safety limit for one fit. If any fit of a series reaches it, ``converged`` is false.
     """
 
     label = "AutoARIMA"
@@ -63,6 +64,7 @@ class AutoARIMA(Model):
     with_intercept: bool = True
     stepwise: bool = True
     max_order: int = 5
+    order: Sequence[int] | None = None
     d: int | None = None
     D: int | None = None
     start_p: int = 2
@@ -75,19 +77,32 @@ class AutoARIMA(Model):
     max_P: int = 2
     max_D: int = 1
     max_Q: int = 2
+    seasonal_test_args: dict = field(default_factory=dict)
+    periods_per_parameter: int = 3
+    max_iterations: int = 500
 
     def __post_init__(self) -> None:
-        require_choice("information_criterion", self.information_criterion, _PENALTIES)
+        require_choice("information_criterion", self.information_criterion, PENALTIES)
         for name in ("seasonal", "with_intercept", "stepwise"):
             require_choice(name, getattr(self, name), (True, False))
         for name in ("max_order", *(f"{bound}_{order}" for bound in ("start", "max") for order in "pqPQ")):
             require_integer(name, getattr(self, name), 0)
-        require_integer("max_d", self.max_d, 0, 2)
-        require_integer("max_D", self.max_D, 0, 1)
-        require_choice("d", self.d, (None, 0, 1, 2))
-        require_choice("D", self.D, (None, 0, 1))
+        for name in ("max_d", "max_D", "d", "D"):
+            require_integer(name, getattr(self, name) or 0, 0)
+        for name in ("periods_per_parameter", "max_iterations"):
+            require_integer(name, getattr(self, name), 1)
+        LagChoice(**self.seasonal_test_args)
+        if self.order is not None:
+            object.__setattr__(self, "order", tuple(self.order))
+            if len(self.order) != 3 or (self.d, self.D) != (None, None):
+                raise SettingsError(f"'order' must be (p, d, q), without 'd' or 'D' beside it, not {self.order}.")
+            for count in self.order:
+                require_integer("order", count, 0)
 
     def _starts(self) -> list[tuple[int, ...]]:
+        if self.order:
+            p, d, q = self.order
+            return [(p, q, 0, 0, int(self.with_intercept and d == 0))]
         if self.stepwise:
             chosen = (self.start_p, self.start_q, self.start_P, self.start_Q, 1)
             return [chosen, (0, 0, 0, 0, 1), (1, 0, 1, 0, 1), (0, 1, 0, 1, 1), (0, 0, 0, 0, 0)]
@@ -95,13 +110,24 @@ class AutoARIMA(Model):
         return [candidate for candidate in itertools.product(*ranges) if sum(candidate[:4]) <= self.max_order]
 
     def _season(self, task: Task) -> int:
-        return task.season if self.seasonal else 1
+        return task.season if self.seasonal and not self.order else 1
+
+    def min_length(self, task: Task) -> int:
+        if self.order:
+            return self.order[1] + max(self.periods_per_parameter * sum(self._starts()[0]), 1)
+        season, plain = self._season(task), (self.d or 0) + 1
+        if season == 1:
+            return plain
+        return max(LagChoice(**self.seasonal_test_args).min_length(season), (self.D or 0) * season + plain)
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """One row per record: ``arima_orders`` as [p, d, q, P, D, Q], coefficients and criterion."""
-        searching = derive(self._stationary(records, task), tried="cast(array() AS array<array<int>>)")
-        starts = f"transform({literal(self._starts())}, start -> zip_with(start, limits, (a, b) -> least(a, b)))"
-        searching = derive_once(searching, candidates=_untried(f"array_distinct({starts})"))
+        searching = derive(
+            self._stationary(records, task), tried="cast(array() AS array<array<int>>)", converged="true"
+        )
+        starts = literal(self._starts())
+        within = f"array_distinct(transform({starts}, start -> zip_with(start, limits, (a, b) -> least(a, b))))"
+        searching = derive_once(searching, candidates=starts if self.order else self._untried(within))
         finished = []
         while True:
             stepped = checkpoint(self._search_step(searching, self._season(task)))
@@ -113,71 +139,70 @@ class AutoARIMA(Model):
         return stack(finished).coalesce(task_count(records)).selectExpr(
             *RECORD_KEY,
             f"array({p}, differences, {q}, {seasonal_p}, seasonal_differences, {seasonal_q}) AS arima_orders",
-            "season_ok",
             "differences",
             "seasonal_differences",
             f"centre * {has_constant} AS constant",
             *(f"best.fit.{part} AS {part}" for part in PARTS),
             "feature_effects",
-            f"best.fit.sse / greatest(size(changes) - {arrays.total('best.candidate')}, 1) AS variance",
+            f"best.fit.sse / greatest(periods - {arrays.total('best.candidate')}, 1) AS variance",
             "best.criterion AS criterion",
             "size(tried) AS models_tried",
+            "converged",
         )
 
     def _stationary(self, records: DataFrame, task: Task) -> DataFrame:
         """Take out feature effects and unit roots, leaving ``changes`` and the ``limits`` of the orders."""
         season = self._season(task)
-        rows = spread(records, *RECORD_KEY)
+        rows = spread(self.long_enough(records, task), *RECORD_KEY)
         if task.feature_count:
             effects = feature_effects(season, task.feature_count)("target_values", "feature_values")
             rows = _without_features(rows.withColumn("feature_effects", effects), task)
         else:
             rows = derive(rows, feature_effects="cast(array() AS array<double>)")
-        if season > 1:
-            chosen = f"least(seasonal_differences, {self.max_D})" if self.D is None else f"{self.D} * int(season_ok)"
-            rows = derive_once(ocsb_test(rows, "target_values", season), seasonal_differences=chosen)
-        else:
-            rows = derive(rows, season_ok="true", seasonal_differences="0")
-        differenced = f"if(seasonal_differences = 1, {arrays.differences('target_values', season)}, target_values)"
-        rows = derive_once(rows, changes=differenced)
-        rows = rows.select(*RECORD_KEY, "feature_effects", "season_ok", "seasonal_differences", "changes")
-        has_season = f"int(season_ok AND {season} > 1)"
-        seasonal_limits = f"{self.max_P} * {has_season}, {self.max_Q} * {has_season}"
+        rows = rows.selectExpr(*RECORD_KEY, "feature_effects", "target_values AS changes")
+        seasonal = _between(self.D if season > 1 else 0, self.max_D)
+        rows = difference_seasons(rows, "changes", season, LagChoice(**self.seasonal_test_args), **seasonal)
+        seasonal_limits = f"{self.max_P}, {self.max_Q}" if season > 1 else "0, 0"
         constant_limit = f"int({self.with_intercept} AND differences + seasonal_differences < 2)"
         return derive_once(
-            difference_until_level(rows, "changes", self.max_d if self.d is None else self.d, at_least=self.d or 0),
+            difference_until_level(rows, "changes", **_between(self.order[1] if self.order else self.d, self.max_d)),
+            periods="size(changes)",
             centre=f"changes[0] + {arrays.mean('changes', 'v - changes[0]')}",
             limits=f"array({self.max_p}, {self.max_q}, {seasonal_limits}, {constant_limit})",
         )
 
     def _criterion(self, sse: str) -> str:
         """The information criterion of the ``candidate`` that has this squared error."""
-        count, parameters = "size(changes)", f"({arrays.total('candidate')} + 1)"
-        penalty = _PENALTIES[self.information_criterion].format(k=parameters, n=count)
-        return f"{count} * (ln(2 * pi() * greatest({sse} / {count}, 1e-300)) + 1) + {penalty}"
+        penalty = PENALTIES[self.information_criterion].format(k=f"({arrays.total('candidate')} + 1)", n="periods")
+        return f"periods * (ln(2 * pi() * greatest({sse} / periods, 1e-300)) + 1) + {penalty}"
+
+    def _untried(self, candidates: str) -> str:
+        """Those within the row's limits that are new, and have enough periods for their parameters."""
+        within = "forall(zip_with(next, limits, (own, most) -> own >= 0 AND own <= most), holds -> holds)"
+        identifiable = f"{arrays.total('next')} <= greatest(periods / {self.periods_per_parameter}, next[4])"
+        return f"filter({candidates}, next -> {within} AND {identifiable} AND NOT array_contains(tried, next))"
 
     def _search_step(self, searching: DataFrame, season: int) -> DataFrame:
-        """Fit each row's ``candidates``, update its ``best``, and list the next candidates."""
-        inputs = "changes", "candidates", F.expr("transform(candidates, candidate -> centre * candidate[4])")
-        rows = searching.withColumn("fits", fit_candidates(season)(*inputs))
+        """Fit each row's ``candidates``, update its ``best``, and list the next. Finished rows shed their values."""
+        means = F.expr("transform(candidates, candidate -> centre * candidate[4])")
+        rows = searching.withColumn("fits", fit_candidates(season, self.max_iterations)("changes", "candidates", means))
         result = f"struct({self._criterion('fit.sse')} AS criterion, candidate, fit)"
         winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {result}))"
-        best = f"least(best, {winner})" if "best" in rows.columns else winner
-        rows = derive_once(rows, best=best, tried="concat(tried, candidates)").drop("fits")
-        if not self.stepwise:
-            return derive(rows, candidates="array_except(candidates, tried)")
-
+        rows = derive_once(
+            rows,
+            best=f"least(best, {winner})" if "best" in rows.columns else winner,
+            tried="concat(tried, candidates)",
+            converged="converged AND array_min(fits.converged)",
+        )
         moves = literal([[sign * change for change in move] for move in _MOVES for sign in (-1, 1)])
         neighbours = f"transform({moves}, move -> zip_with(best.candidate, move, (own, change) -> own + change))"
-        outlook = foresee_errors(season)(*inputs, "best.fit", F.expr("centre * best.candidate[4]"))
-        rows = derive_once(rows, candidates=_untried(neighbours)).withColumn("outlook", outlook)
-        if_promising = f"if({self._criterion('sse')} < best.criterion, candidate, NULL)"
-        promising = f"array_compact(zip_with(candidates, outlook, (candidate, sse) -> {if_promising}))"
-        return derive(rows, candidates=promising).drop("outlook")
+        following = neighbours if self.stepwise and not self.order else "candidates"
+        rows = derive_once(rows.drop("fits"), candidates=self._untried(following))
+        return derive(rows, changes="if(size(candidates) > 0, changes, NULL)")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
-        rows = self.with_paths(spread(records, *RECORD_KEY).join(fitted, RECORD_KEY), task)
-        return as_forecasts(rows, records, "mean", normal_quantiles("mean", "deviation", levels))
+        rows = self.with_paths(spread(self.long_enough(records, task), *RECORD_KEY).join(fitted, RECORD_KEY), task)
+        return as_forecasts(rows, records, "mean", normal_quantiles("mean", "deviation", levels), "arima_orders")
 
     def with_paths(self, rows: DataFrame, task: Task) -> DataFrame:
         """Add the arrays ``mean`` and ``deviation`` to records that are joined with their parameters."""
@@ -187,11 +212,8 @@ class AutoARIMA(Model):
         return derive_once(continued, mean=mean, deviation="path.deviation")
 
 
-def _untried(candidates: str) -> str:
-    """Those within the row's limits that are new, and have at most one parameter per three values."""
-    within = "forall(zip_with(next, limits, (own, most) -> own >= 0 AND own <= most), holds -> holds)"
-    identifiable = f"{arrays.total('next')} <= greatest(size(changes) / 3, next[4])"
-    return f"filter({candidates}, next -> {within} AND {identifiable} AND NOT array_contains(tried, next))"
+def _between(fixed: int | None, most: int) -> dict[str, int]:
+    return {"at_least": fixed or 0, "at_most": most if fixed is None else fixed}
 
 
 def _effect_at(place: str, task: Task) -> str:

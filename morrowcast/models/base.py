@@ -9,6 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from morrowcast.functions.sql import literal
 from morrowcast.operators.frames import derive, derive_once
 
 # The columns that name a record, and with it a model fitted to that record alone.
@@ -47,6 +48,16 @@ class Model(ABC):
     def check(self, task: Task) -> None:
         """Refuse a task that the model cannot do, before any work is done."""
 
+    def min_length(self, task: Task) -> int:
+        """The fewest periods that the model can work with. It never falls back on a simpler method."""
+        return 1
+
+    def long_enough(self, records: DataFrame, task: Task) -> DataFrame:
+        """The records, made to fail on one that is too short. The jobs set such series aside beforehand."""
+        needed = self.min_length(task)
+        message = literal(f"{self.label} needs {needed} periods with these settings, but gets fewer for ")
+        return records.where(f"assert_true(size(target_values) >= {needed}, {message} || to_json(series)) IS NULL")
+
     def fit(self, records: DataFrame, task: Task) -> DataFrame | None:
         """The fitted parameters, or ``None`` for a model that has none."""
         return None
@@ -83,6 +94,7 @@ def carried_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in _VALUE_COLUMNS]
 
 
-def as_forecasts(rows: DataFrame, records: DataFrame, mean: str, quantiles: str) -> DataFrame:
-    """Reduce ``rows``, which were derived from ``records``, to the columns of a forecast."""
-    return derive_once(rows, mean=mean, quantiles=quantiles).select(*carried_columns(records), "mean", "quantiles")
+def as_forecasts(rows: DataFrame, records: DataFrame, mean: str, quantiles: str, *shown: str) -> DataFrame:
+    """Reduce ``rows``, which were derived from ``records``, to the columns of a forecast and those ``shown``."""
+    forecasts = derive_once(rows, mean=mean, quantiles=quantiles)
+    return forecasts.select(*carried_columns(records), *shown, "mean", "quantiles")

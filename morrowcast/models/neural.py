@@ -32,27 +32,28 @@ class NeuralModel(Model):
     """Options that all networks share.
 
     Attributes:
-        epochs: How often the shards' weights are averaged.
-        passes: How often at least each window is learned from; at most once per epoch.
+        epochs: Passes over all windows. The shards' weights are averaged after each.
+        windows_per_horizon: Training windows for each horizon of a series' length, evenly spaced.
+            One already covers every period.
         batch_size: Windows per gradient step.
-        num_batches_per_epoch: The fewest steps per epoch and shard; more data gives more.
+        num_batches_per_epoch: The fewest steps in an epoch, over all shards. More windows give more
+            steps, and fewer are repeated.
         context_length: Past periods that a forecast sees; by default four seasons or the horizon.
     """
 
     architecture: ClassVar[type[networks.Network]]
 
     epochs: int = 3
-    passes: int = 1
-    batch_size: int = 64
+    windows_per_horizon: int = 1
+    batch_size: int = 32
     num_batches_per_epoch: int = 50
     context_length: int | None = None
     learning_rate: float = 0.01
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for name in ("epochs", "batch_size", "num_batches_per_epoch"):
+        for name in ("epochs", "windows_per_horizon", "batch_size", "num_batches_per_epoch"):
             require_integer(name, getattr(self, name), 1)
-        require_integer("passes", self.passes, 1, self.epochs)
         require_integer("seed", self.seed, 0)
         if self.context_length is not None:
             require_integer("context_length", self.context_length, 1)
@@ -77,8 +78,12 @@ class NeuralModel(Model):
         shape = WindowShape(context, task.horizon, task.season, task.step, task.feature_count)
         return Learner(self.architecture, self.widths, self.distribution, shape)
 
+    def min_length(self, task: Task) -> int:
+        return self.learner(task).shape.min_context + task.horizon
+
     def effort(self, window_count: str) -> dict[str, str]:
-        batches = f"greatest(ceil({window_count} / {self.batch_size}), {self.num_batches_per_epoch})"
+        windows = f"{self.windows_per_horizon} * {window_count}"
+        batches = f"greatest(ceil({windows} / {self.batch_size}), {self.num_batches_per_epoch})"
         return {"epoch": str(self.epochs), "batch_size": str(self.batch_size), "num_batches_per_epoch": batches}
 
     def _as_modelled(self, records: DataFrame) -> DataFrame:
@@ -88,7 +93,7 @@ class NeuralModel(Model):
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         schedule = Schedule(**{name: getattr(self, name) for name in Schedule._fields})
-        return sharding.train(self._as_modelled(records), self.learner(task), schedule)
+        return sharding.train(self._as_modelled(self.long_enough(records, task)), self.learner(task), schedule)
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         learner, columns = self.learner(task), "mean array<double>, quantiles array<array<double>>"
@@ -171,7 +176,10 @@ class Transformer(ParametricModel):
 
 @dataclass(frozen=True)
 class MQCNN(NeuralModel):
-    """A convolutional network that gives the nine deciles directly; other levels get the nearest."""
+    """A convolutional network that learns the nine deciles directly.
+
+    It offers those in ``quantiles``. Any other level gets the nearest of them, the lower on a tie.
+    """
 
     label = "MQ-CNN"
     column_prefix = "mqcnn"
@@ -180,10 +188,17 @@ class MQCNN(NeuralModel):
     distribution = distributions.Deciles
 
     channels: int = 16
+    quantiles: Sequence[float] = DECILES
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        object.__setattr__(self, "quantiles", tuple(sorted(self.quantiles)))
+        if not {0.5} <= set(self.quantiles) <= set(DECILES):
+            raise SettingsError(f"'quantiles' must be among {DECILES} and include 0.5, not {self.quantiles}.")
 
     @property
     def widths(self) -> tuple[int, ...]:
         return (self.channels,)
 
     def offered_levels(self, levels: Sequence[float]) -> tuple[float, ...]:
-        return tuple(min(DECILES, key=lambda decile: round(abs(decile - level), 9)) for level in levels)
+        return tuple(min(self.quantiles, key=lambda decile: round(abs(decile - level), 9)) for level in levels)

@@ -24,8 +24,7 @@ class NPTS(Model):
     """Gives each past value of a series a weight, and forecasts with that distribution.
 
     Attributes:
-        use_seasonal_model: Consider only past periods at the same phase of the season. A series
-            shorter than a season uses all its values.
+        use_seasonal_model: Consider only past periods at the same phase of the season.
         kernel_type: ``exponential`` favours recent values; ``uniform`` weighs all alike.
         exp_kernel_weights: The logarithm of the weight ratio across history and horizon.
     """
@@ -43,13 +42,16 @@ class NPTS(Model):
         if not 0 < self.exp_kernel_weights <= 500:
             raise SettingsError("'exp_kernel_weights' must be above 0 and at most 500.")
 
+    def min_length(self, task: Task) -> int:
+        """One candidate for every phase, so this is also the distance between candidates."""
+        return task.season if self.use_seasonal_model else 1
+
     def _with_kernel(self, records: DataFrame, task: Task) -> DataFrame:
         """Add ``cycle``, the distance between candidates, and ``rate``, the growth of the log weight."""
-        season = task.season if self.use_seasonal_model else 1
         steepness = float(self.exp_kernel_weights) if self.kernel_type == "exponential" else 0.0
         return derive(
-            records,
-            cycle=f"if(size(target_values) >= {season}, {season}, 1)",
+            self.long_enough(records, task),
+            cycle=str(self.min_length(task)),
             rate=f"{literal(steepness)} / (size(target_values) + {task.horizon})",
         )
 
@@ -58,10 +60,18 @@ class NPTS(Model):
 
         Whole records are shuffled; the sort of their points and both aggregations then stay local.
         """
-        weighted = self._with_kernel(spread(records, "series"), task)
-        past = weighted.selectExpr(
-            *RECORD_KEY, "cycle", "rate", "size(target_values) AS known", "posexplode(target_values) AS (place, value)"
-        ).selectExpr(*RECORD_KEY, "pmod(place - known, cycle) AS ahead", "value", "exp(place * rate) AS weight")
+        others = [name for name in carried_columns(records) if name not in RECORD_KEY]
+        points = self._with_kernel(spread(records, "series"), task).selectExpr(
+            "*", "size(target_values) AS known", "posexplode(target_values) AS (place, value)"
+        )
+        past = points.selectExpr(
+            *RECORD_KEY,
+            "pmod(place - known, cycle) AS ahead",
+            "value",
+            "exp(place * rate) AS weight",
+            # The record's other columns ride on one of its points, which spares a join to get them back.
+            f"if(place = known - cycle, struct({', '.join(others)}), NULL) AS others",
+        )
         alike = f"PARTITION BY {', '.join(RECORD_KEY)}, ahead ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND"
         share = f"sum(weight) OVER ({alike} CURRENT ROW) / sum(weight) OVER ({alike} UNBOUNDED FOLLOWING)"
         quantiles = [f"min(if(share >= {literal(level * (1 - _ROUNDING))}, value, NULL))" for level in levels]
@@ -69,14 +79,16 @@ class NPTS(Model):
             "ahead": "ahead",
             "mean": "least(greatest(sum(value * weight) / sum(weight), min(value)), max(value))",
             "quantiles": f"array({', '.join(quantiles)})",
+            "others": "first(others, true)",
         }
         by_phase = summarise(derive(past, share=share), [*RECORD_KEY, "ahead"], summary=struct_of(summary))
         by_record = summarise(by_phase, RECORD_KEY, phases="sort_array(collect_list(summary))")
 
         def cycled(field: str) -> str:
-            return f"transform(sequence(0, {task.horizon - 1}), ahead -> phases[ahead % cycle].{field})"
+            return f"transform(sequence(0, {task.horizon - 1}), ahead -> phases[ahead % size(phases)].{field})"
 
-        return as_forecasts(weighted.join(by_record, RECORD_KEY), records, cycled("mean"), cycled("quantiles"))
+        whole = derive(by_record, **{name: f"phases[0].others.{name}" for name in others})
+        return as_forecasts(whole, records, cycled("mean"), cycled("quantiles"))
 
     def sample(self, records: DataFrame, task: Task, count: int = 100, seed: int = 0) -> DataFrame:
         """Like ``forecast``, but with ``samples``: ``count`` independent draws for each future period.

@@ -27,14 +27,21 @@ _STARTING_LEVEL = arrays.mean(f"slice(target_values, 1, {_STARTING_PERIODS})")
 
 @dataclass(frozen=True)
 class TrendSmoothing:
-    """Exponential smoothing with additive errors and an additive, damped or absent trend."""
+    """Exponential smoothing with additive errors and an additive, damped or absent trend.
+
+    It has no seasonal part, as that is already taken out. So ``seasonal_periods``, which settings written
+    for a general smoothing model may carry, is checked but changes nothing.
+    """
 
     trend: str | None = "add"
     damped_trend: bool = False
+    seasonal_periods: int | None = None
 
     def __post_init__(self) -> None:
         require_choice("trend", self.trend, ("add", None))
         require_choice("damped_trend", self.damped_trend, (True, False))
+        if self.seasonal_periods is not None:
+            require_integer("seasonal_periods", self.seasonal_periods, 1)
 
     def fit(self, records: DataFrame, task: Task, starting_level: str = _STARTING_LEVEL) -> DataFrame:
         """One row per record: the parameters of least squared error, and the final level and slope."""
@@ -72,7 +79,7 @@ class SeasonalTrend(Model):
 
     Attributes:
         model: ``ETSModel`` (see ``TrendSmoothing``) or ``ARIMA`` (see ``AutoARIMA``).
-        model_kwargs: That model's options.
+        model_kwargs: That model's options, such as a fixed ARIMA ``order``.
         seasonal: How many seasons each estimate of the pattern looks at; odd.
         seasonal_deg: 1 lets the pattern drift within that window, 0 takes it as level.
         trend, low_pass: The other two loess windows; by default as the method's authors advise.
@@ -108,6 +115,10 @@ class SeasonalTrend(Model):
         if task.season < 2:
             raise SettingsError("SeasonalTrend needs a season length of at least 2. Raise it, or drop the model.")
 
+    def min_length(self, task: Task) -> int:
+        adjusted = self._adjusted_model()
+        return max(2 * task.season, adjusted.min_length(replace(task, season=1)) if isinstance(adjusted, Model) else 1)
+
     def loess_settings(self, season: int) -> LoessSettings:
         passes = {"inner_passes": 2, "robust_passes": 15} if self.robust else {}
         trend = self.trend or _odd_above(1.5 * season / (1 - 1.5 / self.seasonal))
@@ -118,7 +129,7 @@ class SeasonalTrend(Model):
         """The records without their seasonal part, whose last season is kept as ``pattern``."""
         self.check(task)
         return derive_once(
-            loess_decomposition(records, self.loess_settings(task.season)),
+            loess_decomposition(self.long_enough(records, task), self.loess_settings(task.season)),
             target_values="zip_with(target_values, seasonal, (v, own) -> v - own)",
             pattern=arrays.take_last("seasonal", task.season),
         ).drop("trend", "seasonal")

@@ -5,8 +5,8 @@ a large partition is just more shards. In each epoch every shard runs gradient d
 same weights, and Spark averages the results (Zinkevich et al., 2010). The weights are a DataFrame
 with one row per partition and backtest window, checkpointed after each epoch.
 
-Given enough windows, the epochs take turns at them. Training then cuts, shuffles and learns from
-every window exactly once, however many epochs there are, and nothing has to be cached.
+A record's windows follow from its own length alone and cover all its periods. They are cut and
+shuffled once, and every epoch learns from every one of them.
 
 Shards and seeds follow from the data alone, and weights are averaged as integers, so the result
 depends neither on row order nor on the size of the cluster.
@@ -29,16 +29,16 @@ from morrowcast.kernels.ragged import nested_lists
 from morrowcast.models.base import carried_columns
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import lookup
-from morrowcast.operators.windows import latest_window, sliding_windows
-from morrowcast.runtime import checkpoint, task_count
+from morrowcast.operators.windows import covering_windows, latest_window
+from morrowcast.runtime import cached, checkpoint, task_count
 from morrowcast.sources.tables import materialise
 
 _NETWORK_KEY = ["run", "cut"]
-_PLAN = [*_NETWORK_KEY, "stride", "turns", "shards"]
+_PLAN = [*_NETWORK_KEY, "windows", "shards"]
 _WINDOW_COLUMNS = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
 
 # Shards start at the smaller size. Once there are enough to share the work, they grow to the larger.
-_SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 6_400, 50_000, 16
+_SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 3_200, 50_000, 16
 # A shard of wide windows has fewer, so that it holds at most about this many numbers.
 _SHARD_VALUES = 10_000_000
 _WEIGHT_UNIT = 2.0**-24
@@ -46,13 +46,15 @@ _WEIGHT_UNIT = 2.0**-24
 
 def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame:
     """One row per partition and cut: ``weights``, and the ``loss`` and ``window_count`` of its ``epochs``."""
-    plan = materialise(_training_plan(records, learner.shape, schedule.epochs // schedule.passes), "training-plan")
-    windows = _windows_by_epoch(lookup(records, plan, _NETWORK_KEY, salt_by=["series"]), learner.shape, schedule.epochs)
-    shards = _in_shards(windows, task_count(records), carried=["epoch"])
+    shape = learner.shape
+    count = f"{schedule.windows_per_horizon} * ceil(size(target_values) / {shape.horizon})"
+    plan = materialise(_training_plan(records, shape, count), "training-plan")
+    planned = lookup(records, plan, _NETWORK_KEY, salt_by=["series"])
+    windows = covering_windows(planned, shape.context, shape.horizon, count, shape.step, shape.min_context)
     networks = derive(plan, epochs="cast(array() AS array<struct<loss: double, window_count: bigint>>)")
-    for epoch in range(schedule.epochs):
-        trained = _descend_on_shards(shards.where(f"epoch = {epoch}"), networks, learner, schedule, epoch)
-        networks = checkpoint(_averaged(trained))
+    with cached(_in_shards(windows, task_count(records), carried=[])) as shards:
+        for epoch in range(schedule.epochs):
+            networks = checkpoint(_averaged(_descend_on_shards(shards, networks, learner, schedule, epoch)))
     return networks
 
 
@@ -66,8 +68,7 @@ def apply(
     """Give the records the array ``columns`` that ``compute`` makes from their latest windows and weights."""
     carried, added = carried_columns(records), StructType.fromDDL(columns)
     names = added.names
-    # Every record had a training window, so the shards of all turns together are enough for these.
-    networks = derive(networks, shards="shards * turns")
+    # Every record had a training window, so the shards of training are enough for these.
     latest = latest_window(records, shape.context, shape.horizon, shape.step)
     sized = lookup(latest, networks.select(*_NETWORK_KEY, "shards"), _NETWORK_KEY, salt_by=["series"])
     shards = _in_shards(sized, task_count(records), carried)
@@ -79,37 +80,11 @@ def apply(
     return _per_shard(shards, networks, run, StructType([*(shards.schema[name] for name in carried), *added]))
 
 
-def _training_plan(records: DataFrame, shape: WindowShape, most_turns: int) -> DataFrame:
-    """For each network: the ``stride`` between windows, the ``turns`` taken at them, and the ``shards`` per turn.
-
-    Windows lie about a horizon apart, so that each period is a target once, and closer if that would
-    not fill a shard in every turn. The stride shares no factor with the season, to start at every phase.
-    """
-    origins = f"sum(greatest(size(target_values) - {shape.horizon + shape.min_context - 1}, 0))"
-    plan = summarise(records, _NETWORK_KEY, origins=origins, record_count="count(*)")
-
-    strides = literal([stride for stride in range(1, shape.horizon + 1) if math.gcd(stride, shape.season) == 1])
-    fills_shards = f"origins / s >= {most_turns * _SMALL_SHARD}"
-    plan = derive(plan, stride=f"array_max(filter({strides}, s -> s = 1 OR {fills_shards}))")
-
-    windows = "greatest(origins / stride, record_count)"
-    plan = derive(plan, turns=f"int(greatest(least(floor({windows} / {_SMALL_SHARD}), {most_turns}), 1))")
-
+def _training_plan(records: DataFrame, shape: WindowShape, count: str) -> DataFrame:
+    """For each network, the number of its ``windows``, at ``count`` per record, and of their ``shards``."""
     largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
-    needed, useful = f"ceil({windows} / turns / {largest})", f"floor({windows} / turns / {_SMALL_SHARD})"
-    return derive(plan, shards=f"int(greatest({needed}, least({useful}, {_ENOUGH_SHARDS})))").select(*_PLAN)
-
-
-def _windows_by_epoch(planned: DataFrame, shape: WindowShape, epochs: int) -> DataFrame:
-    """For each ``epoch``, the windows whose turn it is. A filter on it applies before any is cut.
-
-    Records start at different turns, so each turn gets a like share.
-    """
-    records = planned.selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
-    offset = "int(pmod(bigint(hash(series, target_name)) + epoch, turns)) * stride"
-    return sliding_windows(
-        records, shape.context, shape.horizon, "stride * turns", shape.step, shape.min_context, offset
-    )
+    shards = f"greatest(ceil(windows / {largest}), least(ceil(windows / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
+    return derive(summarise(records, _NETWORK_KEY, windows=f"sum({count})"), shards=f"int({shards})")
 
 
 def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
@@ -142,7 +117,8 @@ def _descend_on_shards(
 
     def descend(windows: pa.Table, network: pa.Table) -> pa.Table:
         start = _weights_of(network) if epoch else learner.network().starting_weights(schedule.seed)
-        weights, loss = learner.descend(windows, start, schedule, epoch, shard=network["shard"][0].as_py())
+        shard, share = network["shard"][0].as_py(), len(windows) / network["windows"][0].as_py()
+        weights, loss = learner.descend(windows, start, schedule, epoch, shard, share)
         units = nested_lists(np.rint(weights / _WEIGHT_UNIT).astype(np.int64)[None])
         results = {"units": units, "loss": pa.array([loss]), "window_count": pa.array([len(windows)])}
         return _extended(network.select(kept), results)

@@ -5,6 +5,7 @@ A *series table* has one row per series:
 * ``series``: a struct of the key columns;
 * ``points``: its periods in time order, each a struct of ``_position`` and the value columns;
 * ``first_time``, ``last_time``, ``row_count``, ``period_count``: what the input held for it;
+* ``truncated_count``: how many of its times alignment changed;
 * ``reason``: why it cannot be used, or null. A series with a reason has no points.
 
 Ordinary series are gathered in a single shuffle. A series with very many rows is first reduced to
@@ -117,6 +118,7 @@ def _fault_facts(history: DataFrame, spec: SeriesSpec, compare_times: bool) -> d
     phase, off_grid = f"pmod({frequency.position('_aligned')}, {frequency.step})", frequency.is_off_grid("_aligned")
     repeats = Fact("max", "count(DISTINCT _time) < count(*)", f"{_distinct_count('_time')} < count(*)")
     return {
+        "truncated_count": Fact("sum", "count_if(_time <> cast(_aligned AS timestamp_ntz))"),
         "has_missing": Fact("max", f"max({' OR '.join(missing)})"),
         "repeats_time": repeats if compare_times else Fact("max", "false"),
         "is_off_grid": Fact("max", off_grid, f"max({off_grid})"),
@@ -134,11 +136,11 @@ def pack_series(
     ``duplicate_period``, ``weekend``, ``gap`` and ``too_short``. Telling two rows at the very same
     time from two rows in one period costs extra, so it is done only with ``compare_times``.
 
-    This runs one small job right away: it probes the key columns for series with very many rows.
+    If the spec's series ``may_be_crowded``, this runs one small job right away to probe the key columns.
     """
     check_schema(history.schema, spec)
     facts, parts = _fault_facts(history, spec, compare_times), []
-    ordinary, crowded = split_off_crowded(history, spec.keys)
+    ordinary, crowded = split_off_crowded(history, spec.keys) if spec.may_be_crowded else (history, None)
     if ordinary is not None:
         parts.append(_gather_rows(ordinary, spec, facts))
     if crowded is not None:
@@ -158,10 +160,16 @@ def pack_series(
         }
     )
     return derive(stack(parts), reason=reason).selectExpr(
-        "series", "reason", *_EXTENT, "if(reason IS NULL, points, NULL) AS points"
+        "series", "reason", *_EXTENT, "truncated_count", "if(reason IS NULL, points, NULL) AS points"
     )
 
 
+def reject(series: DataFrame, condition: str, reason: str) -> DataFrame:
+    """Give a reason to those series of a series table that meet the condition and have none yet."""
+    labelled = derive(series, reason=f"coalesce(reason, if({condition}, {literal(reason)}, NULL))")
+    return derive(labelled, points="if(reason IS NULL, points, NULL)")
+
+
 def accepted(series: DataFrame) -> DataFrame:
     return series.where("reason IS NULL")
 

@@ -3,18 +3,37 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from morrowcast.errors import require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import literal
+from morrowcast.kernels.regression import ocsb_fits
 from morrowcast.operators.frames import derive, derive_once
 
 # The 5% critical value of the level-stationarity test (Kwiatkowski, Phillips, Schmidt and Shin, 1992).
 KPSS_CRITICAL_VALUE = 0.463
-# The seasonal test's regression needs more equations than its two coefficients.
-_MIN_EQUATIONS = 3
-_NEGLIGIBLE = 1e-12
+# Each information criterion's penalty for k parameters and n observations.
+PENALTIES = {"aic": "2 * {k}", "aicc": "2 * {k} * {n} / greatest({n} - {k} - 1, 1)", "bic": "{k} * ln({n})"}
+
+
+@dataclass(frozen=True)
+class LagChoice:
+    """The lag terms of the seasonal test: ``max_lag`` if ``fixed``, else as many as a criterion prefers."""
+
+    max_lag: int = 3
+    lag_method: str = "aic"
+
+    def __post_init__(self) -> None:
+        require_integer("max_lag", self.max_lag, 0)
+        require_choice("lag_method", self.lag_method, ("fixed", *PENALTIES))
+
+    def min_length(self, season: int) -> int:
+        """Two seasons, and more equations than the largest regression has coefficients."""
+        return max(2 * season, season + 2 * self.max_lag + 4)
 
 
 def ocsb_critical_value(season: int) -> float:
@@ -23,50 +42,47 @@ def ocsb_critical_value(season: int) -> float:
     return -0.2937411 * math.exp(-0.2850853 * distance - 0.05983644 * distance**2) - 1.652202
 
 
-def ocsb_test(records: DataFrame, column: str, season: int) -> DataFrame:
-    """Test the array ``column`` for a seasonal unit root (Osborn, Chui, Smith and Birchenhall, 1988).
+def ocsb_test(records: DataFrame, values: str, season: int, lags: LagChoice = LagChoice()) -> DataFrame:
+    """Test the array expression ``values`` for a seasonal unit root (Osborn, Chui, Smith and Birchenhall, 1988).
 
-    The doubly differenced series is regressed on its seasonal difference one step earlier and its
-    first difference one season earlier. Adds ``season_ok``, whether the series is long enough for
-    that; ``ocsb_statistic``, the t-value of the second coefficient; and ``seasonal_differences``,
-    1 unless the unit root is rejected. A series that repeats itself exactly has no statistic and
-    gets 1; a constant or a straight line gets 0.
+    The doubly differenced series is regressed on ``ocsb_lags`` of its own past values, on its seasonal
+    difference one step earlier, and on its first difference one season earlier. Adds ``season_ok``,
+    whether the series is long enough for that; ``ocsb_statistic``, the t-value of the last coefficient;
+    and ``has_seasonal_root``, true unless the root is rejected. A series that repeats itself exactly has
+    no statistic but a root; a constant, a straight line or a short series has neither.
     """
-    equations = f"(size({column}) - {season + 1})"
-    rows = derive_once(
-        records,
-        season_ok=f"size({column}) >= {2 * season} AND {equations} >= {_MIN_EQUATIONS}",
-        _seasonal=arrays.differences(column, season),
-        _stepwise=arrays.differences(column),
-    )
-    # The response y, the regressors a and b, and then the sums of their products.
-    rows = derive_once(
-        rows,
-        _y=arrays.differences("_seasonal"),
-        _a=arrays.drop_last("_seasonal", 1),
-        _b=arrays.drop_last("_stepwise", season),
-    )
-    pairs = ("aa", "ab", "bb", "ay", "by", "yy")
-    rows = derive_once(rows, **{f"_{pair}": arrays.dot(f"_{pair[0]}", f"_{pair[1]}") for pair in pairs})
-
-    # Taking the first regressor out of the others leaves a regression on a single variable.
-    def without_a(pair: str) -> str:
-        return f"_{pair} - coalesce(try_divide(_a{pair[0]} * _a{pair[1]}, _aa), 0D)"
-
-    rows = derive(rows, _spread=without_a("bb"), _shared=without_a("by"), _total=without_a("yy"))
-    rows = derive(
-        rows,
-        _varies=f"season_ok AND _spread > {_NEGLIGIBLE} * _bb",
-        _residual="_total - try_divide(_shared * _shared, _spread)",
-    )
-    statistic = f"_shared / sqrt(_spread * _residual / ({equations} - 2))"
-    rows = derive(rows, ocsb_statistic=f"if(_varies AND _residual > {_NEGLIGIBLE} * _bb, {statistic}, NULL)")
-    has_root = f"coalesce(ocsb_statistic > {literal(ocsb_critical_value(season))}, true)"
-    return rows.selectExpr(
-        *records.columns, "season_ok", "ocsb_statistic", f"int(_varies AND {has_root}) AS seasonal_differences"
+    is_fixed, needed = lags.lag_method == "fixed", lags.min_length(season)
+    orders = [lags.max_lag] if is_fixed else list(range(lags.max_lag + 1))
+    rows = records.withColumn("_fits", ocsb_fits(season, orders, needed)(F.expr(values)))
+    equations = f"(size({values}) - {season + 1 + lags.max_lag})"
+    penalty = "0" if is_fixed else PENALTIES[lags.lag_method].format(k="(fit.lags + 2)", n=equations)
+    criterion = f"{equations} * ln(greatest(fit.variance, 1e-300)) + {penalty}"
+    chosen = derive_once(rows, _fit=f"array_min(transform(_fits, fit -> struct({criterion} AS criterion, fit))).fit")
+    return chosen.selectExpr(
+        *records.columns,
+        f"size({values}) >= {needed} AS season_ok",
+        "if(_fit.statistic IS NULL, NULL, int(_fit.lags)) AS ocsb_lags",
+        "_fit.statistic AS ocsb_statistic",
+        f"_fit.varies AND coalesce(_fit.statistic > {literal(ocsb_critical_value(season))}, true) AS has_seasonal_root",
     )
 
 
+def difference_seasons(
+    records: DataFrame, column: str, season: int, lags: LagChoice, at_most: int, at_least: int = 0
+) -> DataFrame:
+    """Difference the array ``column`` by season while it has a root; ``seasonal_differences`` counts how often."""
+    rows = derive(records, seasonal_differences="0")
+    for done in range(at_most):
+        if done < at_least:
+            tested = derive(rows, has_seasonal_root="true")
+        else:
+            tested = ocsb_test(rows, f"if(seasonal_differences = {done}, {column}, array())", season, lags)
+        changes = {column: f"if(has_seasonal_root, {arrays.differences(column, season)}, {column})"}
+        counted = derive_once(tested, **changes, seasonal_differences="seasonal_differences + int(has_seasonal_root)")
+        rows = counted.select(*rows.columns)
+    return rows
+
+
 def kpss_test(records: DataFrame, values: str) -> DataFrame:
     """Add ``kpss_statistic`` for the array expression ``values``; null if that is null or constant.
 

@@ -79,28 +79,34 @@ def _with_scale(windows: DataFrame) -> DataFrame:
     return derive(sized, scale=f"if(scale = 0, 1D, least(scale, {literal(sys.float_info.max)}))")
 
 
+def _windows_at(records: DataFrame, origins: str, context: int, horizon: int, step: int) -> DataFrame:
+    fields = _window_at("origin", context, horizon, step)
+    kept = [name for name in records.columns if name not in fields]
+    return _with_scale(records.selectExpr(*kept, f"inline(transform({origins}, origin -> {struct_of(fields)}))"))
+
+
 def sliding_windows(
-    records: DataFrame,
-    context: int,
-    horizon: int,
-    stride: int | str,
-    step: int,
-    min_context: int | None = None,
-    offset: int | str = 0,
+    records: DataFrame, context: int, horizon: int, stride: int, step: int, min_context: int | None = None
 ) -> DataFrame:
     """Cut records into windows of ``context_values`` and the ``target_values`` that follow them.
 
-    The last window ends ``offset`` periods before the record does, and each earlier one ``stride``
-    periods before the next, as long as ``min_context`` values precede its targets.
-    ``next_position`` is that of its first target, and ``scale`` the mean absolute context value,
-    or 1 if that is 0.
+    The last window ends with the record, and each earlier one ``stride`` periods before the next, as
+    long as ``min_context`` values precede its targets. ``next_position`` is that of its first target, and
+    ``scale`` the mean absolute context value, or 1 if that is 0.
     """
-    earliest = context if min_context is None else min_context
-    latest = f"size(target_values) - {horizon} - ({offset})"
-    origins = f"if({latest} >= {earliest}, sequence({latest}, {earliest}, -({stride})), array())"
-    fields = _window_at("origin", context, horizon, step)
-    kept = [name for name in records.columns if name not in fields]
-    return _with_scale(records.selectExpr(*kept, f"inline(transform({origins}, origin -> {struct_of(fields)}))"))
+    earliest, latest = min_context or context, f"size(target_values) - {horizon}"
+    origins = f"if({latest} >= {earliest}, sequence({latest}, {earliest}, -{stride}), array())"
+    return _windows_at(records, origins, context, horizon, step)
+
+
+def covering_windows(records: DataFrame, context: int, horizon: int, count: str, step: int, lead: int) -> DataFrame:
+    """``count`` evenly spaced windows per record, from the one after its first ``lead`` periods to its last.
+
+    With one window per horizon of the record's length, every later period is a target in at least one.
+    """
+    room = f"(size(target_values) - {horizon + lead})"
+    origins = f"transform(sequence(0, {count} - 1), nth -> int({lead} + nth * {room} DIV ({count} - 1)))"
+    return _windows_at(records, origins, context, horizon, step)
 
 
 def latest_window(records: DataFrame, context: int, horizon: int, step: int) -> DataFrame:

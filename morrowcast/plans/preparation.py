@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from morrowcast.sources.tables import materialise, write_table
 from morrowcast.sources.versioned import VersionedTable
 from morrowcast.spec import SeriesSpec
 
+_log = logging.getLogger(__name__)
+
 _MONTHS = Frequency("M")
 
 
@@ -27,14 +30,45 @@ class PreparedHistory(NamedTuple):
     prepared: DataFrame
     rejected_rows: DataFrame
     identifiers: DataFrame
+    changes: DataFrame
+
+
+def preparation_changes(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Per partition of a series table: the times that alignment changed, and the lengths before and after any cap."""
+    before, after = "if(reason IS NULL, period_count, NULL)", "bigint(array_size(points))"
+    return summarise(
+        series,
+        spec.key_columns[: len(spec.partitions)],
+        row_count="sum(row_count)",
+        truncated_count="sum(truncated_count)",
+        accepted_series="count_if(reason IS NULL)",
+        rejected_series="count(reason)",
+        capped_rows=f"coalesce(sum({before} - {after}), 0)",
+        min_length=f"min({before})",
+        max_length=f"max({before})",
+        min_kept_length=f"min({after})",
+        max_kept_length=f"max({after})",
+    )
+
+
+def log_changes(series: DataFrame, spec: SeriesSpec) -> None:
+    """Warn of everything that preparing a history altered or left out, over all partitions."""
+    total = preparation_changes(series, spec.but(partitions=())).first()
+    if total.truncated_count:
+        _log.warning("Alignment changed %d of %d times.", total.truncated_count, total.row_count)
+    if total.rejected_series:
+        _log.warning("%d series were set aside, and %d accepted.", total.rejected_series, total.accepted_series)
+    if total.capped_rows:
+        _log.warning("'max_length' removed %d rows; the longest series had %d.", total.capped_rows, total.max_length)
 
 
 def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict: bool = False) -> PreparedHistory:
-    """Validate and align a history, and write three tables to ``folder``.
+    """Validate and align a history, and write four tables to ``folder``.
 
     ``prepared`` has the rows of the sound series in order, with ``period_index`` and
-    ``series_length``; ``rejected_rows`` has the input rows of the others, with a ``reason``; and
-    ``identifiers`` lists the sound series. With ``strict``, any rejected series stops the job.
+    ``series_length``; ``rejected_rows`` has the input rows of the others, with a ``reason``;
+    ``identifiers`` lists the sound series; and ``changes`` counts what alignment and any cap did.
+    With ``strict``, any rejected series stops the job.
     """
     require_unused(history.sparkSession, *(f"{folder}/{name}" for name in PreparedHistory._fields))
     check_schema(history.schema, spec)
@@ -55,9 +89,11 @@ def prepare_history(history: DataFrame, spec: SeriesSpec, folder: str, *, strict
         prepared=unpack_in_order(sound, spec, columns, spec.identifiers, newest_first=False),
         rejected_rows=labelled.where("reason IS NOT NULL").drop("_series"),
         identifiers=sound.selectExpr(*spec.key_columns, "series_length"),
+        changes=preparation_changes(series, spec),
     )
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables._asdict().items()]
-    return PreparedHistory(*run_together(history.sparkSession, writes))
+    *written, _ = run_together(history.sparkSession, [*writes, partial(log_changes, series, spec)])
+    return PreparedHistory(*written)
 
 
 def _period_of(rows: DataFrame, spec: SeriesSpec) -> str:

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions.sql import aliased, literal, quote, quote_all, struct_of
 from morrowcast.models import Model
-from morrowcast.operators.frames import derive, stack, summarise, with_comments
+from morrowcast.operators.frames import derive, derive_once, stack, summarise, with_comments
 from morrowcast.operators.metrics import AGGREGATED, METRIC_DESCRIPTIONS, METRICS, pool_scores, series_labels
 from morrowcast.operators.selection import displayed_rows
 from morrowcast.operators.series import point_columns, unpack_in_order
+from morrowcast.operators.skew import lookup
 from morrowcast.operators.windows import WINDOW_COLUMN
 from morrowcast.plans.session import Session
 from morrowcast.settings import TrainingSettings
+from morrowcast.sources.tables import materialise
 
 COLUMN_DESCRIPTIONS = {
     "target_column": f"The forecast column, or {AGGREGATED} for all series together",
@@ -23,6 +25,10 @@ COLUMN_DESCRIPTIONS = {
     **METRIC_DESCRIPTIONS,
     "run_time": "Seconds spent on fitting and backtesting the model",
     "model_params": "The model's settings and the size of its training data, as JSON",
+    "lower_prob": "The quantile level of the lower bounds",
+    "upper_prob": "The quantile level of the upper bounds",
+    "confidence_interval": "The width of the interval really given, in percent",
+    "is_centred": "Whether that interval leaves as much out above as below",
     "row_origin": "Whether the row was learned from or forecast",
     WINDOW_COLUMN: "The cross-validation window, counted from the oldest",
     "training_session": "The UTC time at which the training session started",
@@ -55,14 +61,16 @@ def _options_struct(options: dict) -> str:
     return struct_of(fields) if fields else "struct()"
 
 
-def _model_params(model: Model, settings: TrainingSettings) -> str:
+def model_params(model: Model, settings: TrainingSettings) -> str:
+    """The ``model_description`` and the model's options, as JSON."""
     fields = model_description(model, settings)
     if model.uses_season:
         fields["season_length"] = literal(settings.season_length)
     return f"to_json({struct_of(fields | {'model_parameters': _options_struct(model.options)})})"
 
 
-def _by_model(values: dict[str, str]) -> str:
+def by_model(values: dict[str, str]) -> str:
+    """An expression that is the value for the label in the column ``model``."""
     return f"CASE model {' '.join(f'WHEN {literal(label)} THEN {value}' for label, value in values.items())} END"
 
 
@@ -74,7 +82,7 @@ def _over_windows(scores: DataFrame, keys: Sequence[str], /, **others: str) -> D
 def session_metrics(session: Session) -> DataFrame:
     """A session's scores: one overall row per model, each series' mean over the windows, and each window's.
 
-    The overall row averages the windows' overall metrics. Only it has ``run_time`` and ``model_params``.
+    The overall row averages the windows' overall metrics. Only it has a ``run_time``.
     """
     settings = session.settings
     spec, windows, sizes = settings.spec, settings.rolling_windows, training_sizes(settings.horizon)
@@ -89,9 +97,13 @@ def session_metrics(session: Session) -> DataFrame:
     overall = derive(
         overall,
         _window=literal(AGGREGATED),
-        run_time=_by_model({label: literal(session.params(label)["run_time"]) for label in settings.labels}),
-        model_params=_by_model({model.label: _model_params(model, settings) for model in settings.models}),
+        run_time=by_model({label: literal(session.params(label)["run_time"]) for label in settings.labels}),
+        model_params=by_model({model.label: model_params(model, settings) for model in settings.models}),
     )
+    overall = materialise(overall, "overall-metrics")
+    # A lone model's label is a constant, which would otherwise leave the join without a key.
+    labelled = derive_once(stack(per_series), model="model")
+    described = lookup(labelled, overall.select(*run, "model_params"), run, salt_by=["series"])
     columns = {
         **partitions,
         **series_labels("target_column", spec.identifiers),
@@ -99,14 +111,14 @@ def session_metrics(session: Session) -> DataFrame:
         WINDOW_COLUMN: f"coalesce(_window, {literal(AGGREGATED)})",
         "training_session": literal(session.name),
     }
-    return stack([overall, *per_series]).selectExpr(*aliased(columns))
+    return stack([overall, described]).selectExpr(*aliased(columns))
 
 
 def metrics_table(session: Session) -> DataFrame:
-    """The metrics for readers: overall rows first, then each series' means, then single windows."""
+    """A finished session's metrics for readers: overall rows first, then each series' means, then single windows."""
     spec, has_windows = session.settings.spec, session.settings.windows > 1
     only_target = spec.targets[0] if len(spec.targets) == 1 and not spec.identifiers else None
-    shown = displayed_rows(session_metrics(session), f"string({literal(only_target)})", literal(has_windows))
+    shown = displayed_rows(session.metrics(), f"string({literal(only_target)})", literal(has_windows))
     order = [*spec.partitions, "display_group", "target_column", *spec.identifiers, "model", WINDOW_COLUMN]
     ordered = shown.orderBy(*quote_all(order)).drop("display_group")
     return with_comments(ordered if has_windows else ordered.drop(WINDOW_COLUMN), COLUMN_DESCRIPTIONS)

@@ -13,7 +13,7 @@ from morrowcast.operators.selection import LATEST_SESSION
 from morrowcast.operators.series import rejections
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
-from morrowcast.sources.sessions import SessionFolders, find_sessions
+from morrowcast.sources.sessions import SessionFolders, finished_sessions
 from morrowcast.sources.tables import restore_empty_text
 
 
@@ -33,9 +33,16 @@ class Session:
         """The series table that the models were trained on."""
         return self._table(sessions.TRAINING_SERIES, self._document["series_schema"])
 
+    def _rejected_series(self) -> DataFrame:
+        return self._table(sessions.REJECTED_SERIES, self._document["series_schema"])
+
+    def all_series(self) -> DataFrame:
+        """The series table of the whole history, with those that were set aside."""
+        return stack([self.series(), self._rejected_series()])
+
     def rejected(self) -> DataFrame:
         """The series that training set aside, each with its reason."""
-        return rejections(self._table(sessions.REJECTED_SERIES, self._document["series_schema"]), self.settings.spec)
+        return rejections(self._rejected_series(), self.settings.spec)
 
     def model(self, label: str) -> Model:
         if label not in self.settings.labels:
@@ -45,10 +52,10 @@ class Session:
     def params(self, label: str) -> dict:
         return self.folders.read_document(f"{label}/{sessions.PARAMS}")
 
-    def fitted(self, label: str) -> DataFrame | None:
-        """A model's parameters for the full history, if it has any."""
+    def fitted(self, label: str, cut: int = 0) -> DataFrame | None:
+        """A model's parameters, if it has any: for the full history, or for the backtest with this cut."""
         schema = self.params(label)["model_schema"]
-        return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where("cut = 0")
+        return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where(f"cut = {cut}")
 
     def backtests(self) -> DataFrame:
         """All models' scores and ``median`` forecasts per record and cut, told apart by ``model``."""
@@ -70,12 +77,7 @@ def open_sessions(spark: SparkSession, model_folder: str, name: str = LATEST_SES
 
     Partitions that were last trained together share a ``Session``, and so one plan.
     """
-    partitions_by_name: dict[str, list[str]] = {}
-    for partition, names in find_sessions(spark, model_folder).items():
-        for candidate in (found for found in names if name in (found, LATEST_SESSION)):
-            if SessionFolders(spark, model_folder, candidate, [partition]).has(sessions.MANIFEST):
-                partitions_by_name.setdefault(candidate, []).append(partition)
-                break
+    partitions_by_name = finished_sessions(spark, model_folder, None if name == LATEST_SESSION else name)
     if not partitions_by_name:
         wanted = "" if name == LATEST_SESSION else f" named {name}"
         raise SelectionError(f"There is no finished training session{wanted} in '{model_folder}'.")

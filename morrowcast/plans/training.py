@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,15 +13,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from morrowcast.errors import EmptyInputError, ModelError, SettingsError
+from morrowcast.errors import DataError, EmptyInputError, ModelError, SettingsError
 from morrowcast.functions.sql import literal, quote
 from morrowcast.models import Model, Task
 from morrowcast.models.base import RECORD_KEY
 from morrowcast.operators.frames import column_comments, derive
 from morrowcast.operators.metrics import MEDIANS, METRICS, SCORE_SUMS, SCORED_LEVELS, score_forecasts
-from morrowcast.operators.series import hold_out, pack_series, series_records
-from morrowcast.operators.validation import check_schema, check_single_partition, check_week_end, refuse_rejected
+from morrowcast.operators.series import hold_out, pack_series, reject, series_records
+from morrowcast.operators.validation import (
+    TOO_SHORT_FOR_MODEL,
+    check_schema,
+    check_single_partition,
+    check_week_end,
+    refuse_rejected,
+)
 from morrowcast.plans.backtest import with_seasonal_error
+from morrowcast.plans.preparation import log_changes, preparation_changes
 from morrowcast.plans.reports import evaluation_table, metrics_table, session_metrics
 from morrowcast.plans.session import Session
 from morrowcast.runtime import run_together
@@ -30,12 +37,22 @@ from morrowcast.sources import sessions
 from morrowcast.sources.files import require_unused
 from morrowcast.sources.sessions import SessionFolders, new_session_name
 from morrowcast.sources.tables import write_table
+from morrowcast.spec import SeriesSpec
 
 _log = logging.getLogger(__name__)
 
 _BACKTEST_COLUMNS = (*RECORD_KEY, "length", f"{MEDIANS} AS median", *METRICS, *SCORE_SUMS)
 
 
+def _fitted_to(history: DataFrame, spec: SeriesSpec) -> SeriesSpec:
+    """The spec with its targets in the table's order, and every column without a role as a passthrough."""
+    if unordered := [name for name, kind in history.dtypes if re.search(r"\bmap<|\bvariant\b(?!:)", kind)]:
+        raise DataError(f"The evaluation table cannot carry the maps or variants in {unordered}. Drop or convert them.")
+    others = [name for name in history.columns if name not in spec.columns]
+    targets = [name for name in history.columns if name in spec.targets]
+    return spec.but(targets=targets, passthrough=(*spec.passthrough, *others))
+
+
 class TrainingJob:
     """The stages of one training session.
 
@@ -47,9 +64,8 @@ class TrainingJob:
         self, history: DataFrame, settings: TrainingSettings, model_folder: str, session_name: str | None = None
     ) -> None:
         check_schema(history.schema, settings.spec)
-        targets_in_table_order = [name for name in history.columns if name in settings.spec.targets]
         self.history = history
-        self.settings = replace(settings, spec=settings.spec.but(targets=targets_in_table_order))
+        self.settings = replace(settings, spec=_fitted_to(history, settings.spec))
         self.folders = SessionFolders(history.sparkSession, model_folder, session_name or new_session_name())
 
     def _partition_values(self, holder: str) -> dict[str, str]:
@@ -86,6 +102,8 @@ class TrainingJob:
         if not folders.has(sessions.SETTINGS):
             check_week_end(self.history, settings.spec)
             series = pack_series(self.history, settings.spec, settings.rolling_windows.min_length)
+            needed = settings.rolling_windows.cuts[0] + settings.model_length
+            series = reject(series, f"size(points) < {needed}", TOO_SHORT_FOR_MODEL)
             entries = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES]
             folders.write_tables(series, entries, self._partition_values("series"), choice="int(reason IS NOT NULL)")
             if not folders.partitions:
@@ -134,7 +152,10 @@ class TrainingJob:
     def train_all(self) -> Session:
         """Do everything but ``finish``. The models' Spark jobs run side by side."""
         session = self.prepare()
-        run_together(self.history.sparkSession, [partial(self.train, session, model) for model in self.settings.models])
+        trainings = [partial(self.train, session, model) for model in self.settings.models]
+        run_together(
+            self.history.sparkSession, [*trainings, partial(log_changes, session.all_series(), self.settings.spec)]
+        )
         return session
 
 
@@ -158,6 +179,10 @@ class TrainingResult:
     def rejected(self) -> DataFrame:
         return self.session.rejected()
 
+    @property
+    def changes(self) -> DataFrame:
+        return preparation_changes(self.session.all_series(), self.session.settings.spec)
+
 
 def train_evaluate(
     history: DataFrame,
@@ -172,7 +197,8 @@ def train_evaluate(
     """Backtest the chosen models on a history, refit them on all of it, and store the session.
 
     With partition columns in the spec, every partition gets its own models, overall metrics and
-    session folder, all from the same Spark jobs.
+    session folder, all from the same Spark jobs. The evaluation table has every column of the history,
+    so select only the spec's columns if the others are not wanted.
 
     Args:
         model_folder: Where sessions are kept. Earlier ones are never touched.
@@ -187,8 +213,12 @@ def train_evaluate(
     job = TrainingJob(history, settings, model_folder, session_name)
     session = job.train_all()
 
-    def write(report: Callable[[Session], DataFrame], path: str | None) -> DataFrame | None:
-        return None if path is None else write_table(report(session), path, partition_by=partitions)
+    def finish() -> tuple[Session, DataFrame | None]:
+        finished = job.finish(session)
+        return finished, metrics_path and write_table(metrics_table(finished), metrics_path, partition_by=partitions)
+
+    def evaluate() -> DataFrame | None:
+        return evaluation_path and write_table(evaluation_table(session), evaluation_path, partition_by=partitions)
 
-    writes = [partial(write, metrics_table, metrics_path), partial(write, evaluation_table, evaluation_path)]
-    return TrainingResult(*run_together(history.sparkSession, [partial(job.finish, session), *writes]))
+    (finished, metrics), evaluation = run_together(history.sparkSession, [finish, evaluate])
+    return TrainingResult(finished, metrics, evaluation)

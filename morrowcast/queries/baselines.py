@@ -81,7 +81,7 @@ def meter_hourly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_store_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's total volume for the next four weeks, which end on Tuesdays."""
-    spec = SeriesSpec("obs_time", "W-TUE", targets="volume", identifiers="store_id", max_length=None)
+    spec = SeriesSpec("obs_time", "W-TUE", targets="volume", identifiers="store_id")
     sales = table(spark, sf_dir, "store_demand").where(all_present(spec.columns)).distinct()
     weeks = fill_whole_periods(resample(sales, spec, {"volume": "sum(volume)"}), spec)
     return _next_periods(weeks, spec, Task(4, spec.frequency.season)).selectExpr(
@@ -94,7 +94,7 @@ def weekly_store_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def supplier_monthly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the year before predicts each supplier's last twelve monthly totals."""
-    spec = SeriesSpec("l_shipdate", "M", ("l_quantity", "l_extendedprice"), identifiers="l_suppkey", max_length=None)
+    spec = SeriesSpec("l_shipdate", "M", ("l_quantity", "l_extendedprice"), identifiers="l_suppkey")
     task = Task(12, spec.frequency.season)
     lines = table(spark, sf_dir, "lineitem").where(f"{all_present(spec.columns)} AND {all_finite(spec.targets)}")
     months = fill_with_zeros(resample(lines, spec, {name: f"sum({name})" for name in spec.targets}), spec)
@@ -113,7 +113,7 @@ def supplier_monthly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many events of each type to expect in every six hours of the next two days."""
-    spec = SeriesSpec("ts", "6H", targets="event_count", identifiers="event_type", max_length=None)
+    spec = SeriesSpec("ts", "6H", targets="event_count", identifiers="event_type")
     events = table(spark, sf_dir, "events").where(all_present(["ts", "event_type"]))
     steps = fill_common_range(resample(events, spec, {"event_count": "count(*)"}), spec)
     return _next_periods(steps, spec, Task(8, spec.frequency.season, spec.frequency.step)).selectExpr(

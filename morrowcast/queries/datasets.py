@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.functions.calendar import FrequencyColumn
@@ -14,10 +16,10 @@ from morrowcast.operators.windows import TRAINING_HORIZONS, RollingWindows
 from morrowcast.sources.tables import read_table
 from morrowcast.spec import SeriesSpec
 
-# Daily demand: two weeks ahead, with a weekly season. One point per day bounds a series, so none is capped.
+# Daily demand: two weeks ahead, with a weekly season.
 IDS = ("store_id", "item_id")
 FEATURES = ("price", "is_promo", "is_holiday")
-DEMAND = SeriesSpec("obs_time", "D", targets=("volume", "revenue"), identifiers=IDS, max_length=None)
+DEMAND = SeriesSpec("obs_time", "D", targets=("volume", "revenue"), identifiers=IDS)
 DEMAND_WITH_FEATURES = DEMAND.but(features=FEATURES)
 DEMAND_BY_MARKET = DEMAND.but(partitions="market")
 HORIZON, WEEK = 14, 7
@@ -26,15 +28,15 @@ SPLIT = RollingWindows(HORIZON)
 THREE_WINDOWS = RollingWindows(HORIZON, 3)
 FORECASTABLE = TRAINING_HORIZONS * HORIZON
 OBS_DAY = f"{DEMAND.grid.time_at('position')} AS obs_day"
+# The later feed is meant to cover the six weeks from this day.
+FEED_START, FEED_DAYS = date(2025, 2, 24), 6 * WEEK
 
 # Meter load: one day ahead in hours, with a daily season.
-LOAD = SeriesSpec("read_at", "H", targets="load_kw", identifiers="meter_id", max_length=None)
+LOAD = SeriesSpec("read_at", "H", targets="load_kw", identifiers="meter_id")
 HOURLY = Task(24, 24)
 
 # Account reports: every row names its own calendar frequency.
-REPORTS = SeriesSpec(
-    "reported_at", FrequencyColumn("frequency"), targets="amount", identifiers=("account", "frequency"), max_length=None
-)
+REPORTS = SeriesSpec("reported_at", FrequencyColumn("frequency"), "amount", identifiers=("account", "frequency"))
 
 # The file names in the listed archive of earlier sessions.
 ARCHIVE_LAYOUT = Layout(model="model.pk.gz", when_complete=("metrics.csv", "train_dataset.pk.gz", "manifest.json"))

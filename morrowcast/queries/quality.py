@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morrowcast.functions.calendar import WEEKLY_CODES, Frequency, FrequencyColumn
 from morrowcast.functions.sql import all_present, literal
@@ -16,6 +17,8 @@ from morrowcast.queries.datasets import (
     DEMAND_BY_MARKET,
     DEMAND_WITH_FEATURES,
     FEATURES,
+    FEED_DAYS,
+    FEED_START,
     FORECASTABLE,
     HORIZON,
     IDS,
@@ -23,7 +26,6 @@ from morrowcast.queries.datasets import (
     REPORTS,
     SPLIT,
     THREE_WINDOWS,
-    WEEK,
     calendar_reports,
     table,
 )
@@ -96,10 +98,9 @@ def missing_date_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feed_grid_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The series of the later feed that do not have exactly one row for each day of its last six weeks."""
-    feed, days = table(spark, sf_dir, "fresh_demand"), 6 * WEEK
-    start = feed.selectExpr(f"date_sub(date(max(obs_time)), {days - 1})").scalar()
-    return quality.grid_mismatches(feed, DEMAND, start, days).selectExpr(*_DAILY_VERDICT)
+    """The series of the later feed that do not have exactly one row for each day of its six agreed weeks."""
+    feed = table(spark, sf_dir, "fresh_demand")
+    return quality.grid_mismatches(feed, DEMAND, F.lit(FEED_START), FEED_DAYS).selectExpr(*_DAILY_VERDICT)
 
 
 def unknown_identifiers(spark: SparkSession, sf_dir: str) -> DataFrame:

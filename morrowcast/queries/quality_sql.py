@@ -86,7 +86,7 @@ FEED_GRID_MISMATCHES = """
 SELECT store_id, item_id, CASE
         WHEN count(*) > count(DISTINCT obs_time::DATE) THEN 'duplicate_day'
         WHEN count(*) <= max(obs_time::DATE) - min(obs_time::DATE) THEN 'gap'
-        WHEN count(*) <> 42 OR max(obs_time::DATE) <> (SELECT max(obs_time::DATE) FROM fresh_demand) THEN 'wrong_range'
+        WHEN count(*) <> 42 OR min(obs_time::DATE) <> DATE '2025-02-24' THEN 'wrong_range'
     END AS reason,
     count(*) AS row_count, min(obs_time::DATE) AS first_day, max(obs_time::DATE) AS last_day
 FROM fresh_demand

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowcast.functions.quantiles import interval_levels
 from morrowcast.operators.frames import derive, stack
 from morrowcast.operators.metrics import calibration, pool_scores, score_forecasts, series_labels
-from morrowcast.operators.samples import quantile_columns, tested_samples, snap_to_levels
-from morrowcast.queries.datasets import DEMAND, IDS, WEEK, demand_series, table
+from morrowcast.operators.samples import quantile_columns, snap_to_levels, tested_samples
+from morrowcast.operators.series import valid_series
+from morrowcast.queries.datasets import DEMAND, IDS, WEEK, table
 from morrowcast.runtime import checkpoint
 
 _SCORED = (*DEMAND.key_columns, "target_name", "model", "point_count AS day_count")
@@ -16,7 +17,8 @@ _SCORED = (*DEMAND.key_columns, "target_name", "model", "point_count AS day_coun
 
 def _tested(spark: SparkSession, sf_dir: str) -> DataFrame:
     samples = table(spark, sf_dir, "model_samples")
-    return tested_samples(samples, demand_series(spark, sf_dir), DEMAND, "forecast_day", WEEK)
+    history = table(spark, sf_dir, "store_demand").join(samples.select(*IDS).distinct(), list(IDS), "left_semi")
+    return tested_samples(samples, valid_series(history, DEMAND), DEMAND, "forecast_day", WEEK)
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:

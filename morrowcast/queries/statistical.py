@@ -9,12 +9,12 @@ from morrowcast.functions.sql import literal
 from morrowcast.kernels.arma import PARTS
 from morrowcast.models import NPTS, AutoARIMA, SeasonalTrend
 from morrowcast.models.autoregression import first_order_forecasts
-from morrowcast.models.base import RECORD_KEY
 from morrowcast.models.seasonal_trend import TrendSmoothing
 from morrowcast.operators import decomposition
 from morrowcast.operators.samples import with_sample_bounds
 from morrowcast.operators.stationarity import ocsb_critical_value, ocsb_test
-from morrowcast.plans.backtest import backtest_points, by_period
+from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
+from morrowcast.plans.backtest import by_period
 from morrowcast.queries.datasets import (
     DAILY,
     DEMAND,
@@ -29,7 +29,7 @@ from morrowcast.queries.datasets import (
     volume_records,
 )
 from morrowcast.queries.holdout import BOUNDS, DAY_AND_ACTUAL, Holdout, volume_intervals
-from morrowcast.runtime import checkpoint, spread
+from morrowcast.runtime import spread
 from morrowcast.sources.tables import materialise
 
 _IDS = DEMAND.key_columns
@@ -43,16 +43,21 @@ def seasonal_strength(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def seasonal_differencing_test(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The OCSB test of every series and target: can it carry a weekly season, and must it be differenced?"""
+    """The OCSB test of every series and target: can it carry a weekly season, and must it be differenced?
+
+    One that cannot gets the ``refusal`` with which the training job sets it aside.
+    """
     return ocsb_test(demand_records(spark, sf_dir), "target_values", WEEK).selectExpr(
         *_IDS,
         "target_name",
         _DAY_COUNT,
         f"{WEEK} AS season_length",
         "season_ok",
+        "ocsb_lags",
         "ocsb_statistic",
         f"{literal(ocsb_critical_value(WEEK))} AS critical_value",
-        "seasonal_differences",
+        "if(season_ok, int(has_seasonal_root), NULL) AS seasonal_differences",
+        f"if(season_ok, NULL, {literal(TOO_SHORT_FOR_MODEL)}) AS refusal",
     )
 
 
@@ -97,8 +102,7 @@ def forecast_autoregression(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_npts_seasonal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each series' next fortnight as the weighted distribution of its past volumes on the same weekday."""
-    records = checkpoint(volume_records(spark, sf_dir, FORECASTABLE))
-    forecasts = NPTS().forecast(records, None, DAILY, interval_levels())
+    forecasts = NPTS().forecast(volume_records(spark, sf_dir, FORECASTABLE), None, DAILY, interval_levels())
     days = by_period(forecasts, DAILY, mean="mean", quantiles="quantiles")
     return days.selectExpr(*_IDS, OBS_DAY, *BOUNDS, "mean AS forecast_mean")
 
@@ -114,16 +118,15 @@ def autoarima_order_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seasonal ARIMA that stepwise search chooses for every series and target, as stored."""
     fitted = AutoARIMA().fit(demand_records(spark, sf_dir, FORECASTABLE), DAILY)
     chosen = fitted.selectExpr(
-        *_IDS, "target_name", "arima_orders", "constant", *PARTS, "variance", "criterion AS aicc", "models_tried"
+        *_IDS, "target_name", "arima_orders", "constant", *PARTS, "variance", "criterion AS aicc", "models_tried",
+        "converged",
     )
     return materialise(chosen, "autoarima")
 
 
 def forecast_autoarima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A backtest of each series' own seasonal ARIMA, with the orders that were chosen for it."""
-    holdout = Holdout.of_volume(spark, sf_dir, AutoARIMA())
-    forecasts = holdout.forecasts().join(holdout.fitted.select(*RECORD_KEY, "arima_orders"), RECORD_KEY)
-    return backtest_points(forecasts, DAILY).selectExpr(*DAY_AND_ACTUAL, *BOUNDS, "arima_orders")
+    return Holdout.of_volume(spark, sf_dir, AutoARIMA()).points().selectExpr(*DAY_AND_ACTUAL, *BOUNDS, "arima_orders")
 
 
 def forecast_autoarima_features(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.errors import EmptyInputError
-from morrowcast.functions.sql import aliased, struct_of
-from morrowcast.models import BASELINES, MODELS, FeedForward
+from morrowcast.functions.sql import aliased, literal, struct_of
+from morrowcast.models import BASELINES, MODELS, FeedForward, Model
 from morrowcast.operators import catalog
-from morrowcast.operators.frames import derive, summarise
+from morrowcast.operators.frames import derive, stack, summarise, where_equal
 from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.resample import fill_with_zeros, resample
 from morrowcast.operators.selection import IS_OVERALL
 from morrowcast.operators.series import unpack_series
+from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
 from morrowcast.operators.windows import WINDOW_COLUMN
-from morrowcast.plans.reports import model_description, training_sizes
+from morrowcast.plans.reports import model_description, model_params, training_sizes
+from morrowcast.plans.session import Session
 from morrowcast.plans.training import TrainingJob, TrainingResult, train_evaluate
 from morrowcast.queries.datasets import (
     DEMAND,
@@ -24,24 +28,36 @@ from morrowcast.queries.datasets import (
     HORIZON,
     IDS,
     SPLIT,
+    WEEK,
     demand_series,
     table,
     usable_readings,
 )
-from morrowcast.runtime import checkpoint, work_folder
+from morrowcast.runtime import checkpoint, run_together, work_folder
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources.listing import list_model_folder
+from morrowcast.sources.sessions import new_session_name
 from morrowcast.spec import SeriesSpec
 
 _SERIES_AND_MODEL = ("target_column", *IDS, "model")
 _POINT_METRICS = ("mse", "mase", "mape", "smape", "rmse", "nd")
+# Options as a form or a file would hold them.
+_CUSTOM_MODELS = {
+    "AutoARIMA": {"max_D": "3", "seasonal_test_args": "{'max_lag': 2}"},
+    "SeasonalTrend": {"model": "ARIMA", "model_kwargs": {"order": "(2, 1, 1)"}},
+}
+_CUSTOM_REPORT = (
+    "account string, frequency string, model string, truncated_count bigint, accepted boolean, "
+    "arima_orders array<int>, forecasts array<double>, mase double, model_params string"
+)
 
 
 def _train(history: DataFrame, settings: TrainingSettings, *reports: str) -> TrainingResult:
     """Run the job in a new folder, writing the named reports: ``metrics``, ``evaluation`` or both."""
     folder = work_folder(history.sparkSession, "training")
     paths = {f"{report}_path": f"{folder}/{report}" for report in reports}
-    return train_evaluate(history, settings, f"{folder}/models", **paths)
+    needed = history if "evaluation" in reports else history.select(*settings.spec.columns)
+    return train_evaluate(needed, settings, f"{folder}/models", **paths)
 
 
 def _compare_models(spark: SparkSession, sf_dir: str, settings: TrainingSettings) -> DataFrame:
@@ -68,7 +84,7 @@ def train_evaluate_cross_validation(spark: SparkSession, sf_dir: str) -> DataFra
 
 def train_evaluate_forecast_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history with each baseline's cross-validation forecasts beside the actual values."""
-    settings = TrainingSettings(DEMAND.but(passthrough=("market", *FEATURES)), HORIZON, BASELINES, windows=3)
+    settings = TrainingSettings(DEMAND, HORIZON, BASELINES, windows=3)
     evaluation = _train(table(spark, sf_dir, "store_demand"), settings, "evaluation").evaluation
     forecasts = [f"{model.column_prefix}_{target}" for model in BASELINES for target in DEMAND.targets]
     return evaluation.selectExpr(
@@ -85,8 +101,8 @@ def train_evaluate_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_evaluate_single_series(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Both baselines on the total load of all meters per minute: one series, under the default cap."""
-    spec = SeriesSpec("read_at", "min", targets="load_kw")
+    """Both baselines on the total load of all meters per minute: one series, capped at its last 10,000."""
+    spec = SeriesSpec("read_at", "min", targets="load_kw", max_length=10_000)
     totals = resample(usable_readings(spark, sf_dir, spec), spec, {"load_kw": "sum(load_kw)"})
     history = unpack_series(fill_with_zeros(totals, spec), spec)
     try:
@@ -118,10 +134,44 @@ def train_evaluate_statistical(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON, models))
 
 
+def _account_outcomes(session: Session, model: Model) -> DataFrame:
+    """One model's backtest of each sound account, and an empty one for those too short for its season."""
+    backtest = where_equal(session.backtests(), {"model": model.label})
+    sizes = summarise(backtest, [], **training_sizes(session.settings.horizon))
+    orders = session.fitted(model.label, cut=session.settings.horizon).select("series", "arima_orders")
+    sound = session.all_series().where(f"reason IS NULL OR reason = {literal(TOO_SHORT_FOR_MODEL)}")
+    outcomes = sound.join(backtest.join(orders, "series"), "series", "left").selectExpr(
+        "series.account AS account",
+        f"{literal(session.settings.spec.frequency.code)} AS frequency",
+        f"{literal(model.label)} AS model",
+        "truncated_count",
+        "reason IS NULL AS accepted",
+        "arima_orders",
+        "median AS forecasts",
+        "mase",
+    )
+    return outcomes.withColumn("model_params", sizes.selectExpr(model_params(model, session.settings)).scalar())
+
+
+def train_evaluate_customized(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly and quarterly accounts under two models with options of their own: who was accepted, and how they did."""
+
+    def run(frequency: str) -> DataFrame:
+        settings = TrainingSettings(SeriesSpec("reported_at", frequency, "amount", "account"), 4, _CUSTOM_MODELS)
+        reports = where_equal(table(spark, sf_dir, "period_reports"), {"frequency": frequency})
+        try:
+            session = _train(reports, settings, "metrics", "evaluation").session
+        except EmptyInputError:
+            return spark.createDataFrame([], _CUSTOM_REPORT)
+        return stack(_account_outcomes(session, model) for model in settings.models)
+
+    return stack(run_together(spark, [partial(run, "M"), partial(run, "3M")]))
+
+
 def train_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics of a session that is left after its first model and finished by a second job."""
-    history, settings = table(spark, sf_dir, "store_demand"), TrainingSettings(DEMAND, HORIZON, BASELINES)
-    model_folder = work_folder(spark, "models")
+    history = table(spark, sf_dir, "store_demand").select(*DEMAND.columns)
+    settings, model_folder = TrainingSettings(DEMAND, HORIZON, BASELINES), work_folder(spark, "models")
     stopped = TrainingJob(history, settings, model_folder)
     unfinished = stopped.prepare()
     stopped.train(unfinished, settings.models[0])
@@ -132,15 +182,22 @@ def train_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stored_session_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train every market, then list from the files alone which models each one's session offers."""
+    """Train every market twice and start a third run, then list from the files alone what the finished ones offer.
+
+    ``session_rank`` counts a market's sessions from the latest, finished or not.
+    """
     model_folder = work_folder(spark, "models")
-    settings = TrainingSettings(DEMAND_BY_MARKET, HORIZON, BASELINES)
-    train_evaluate(table(spark, sf_dir, "store_demand"), settings, model_folder)
-    listing, layout = checkpoint(list_model_folder(spark, model_folder)), catalog.Layout()
-    latest = catalog.latest_sessions(listing, layout).withColumnRenamed("latest_session", "training_session")
-    sessions = latest.join(catalog.session_manifests(listing), catalog.SESSION_KEY)
-    return sessions.join(catalog.trained_models(listing, layout, tuple(MODELS)), catalog.SESSION_KEY).select(
-        "partition_root", "model", "is_complete", "frequency", "prediction_length", "target_columns_names"
+    history = table(spark, sf_dir, "store_demand").select(*DEMAND_BY_MARKET.columns)
+    fortnight, week = (TrainingSettings(DEMAND_BY_MARKET, horizon, BASELINES) for horizon in (HORIZON, WEEK))
+    runs = [
+        partial(train_evaluate, history, settings, model_folder, session_name=new_session_name())
+        for settings in (fortnight, week)
+    ]
+    run_together(spark, [*runs, TrainingJob(history, week, model_folder).train_all])
+    listing = checkpoint(list_model_folder(spark, model_folder))
+    models = catalog.trained_models(listing, catalog.Layout(), tuple(MODELS))
+    return models.join(catalog.session_manifests(listing), catalog.SESSION_KEY).select(
+        "partition_root", "session_rank", "model", "frequency", "prediction_length", "target_columns_names"
     )
 
 

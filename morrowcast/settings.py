@@ -13,7 +13,7 @@ from morrowcast.models import MODELS, PRESETS, Model, Task, make_model
 from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.selection import ALL_MODELS, DEFAULT_METRIC, LATEST_SESSION
 from morrowcast.operators.windows import WINDOW_COLUMN, RollingWindows
-from morrowcast.spec import DEFAULT_MAX_LENGTH, SeriesSpec
+from morrowcast.spec import SeriesSpec
 
 # Columns that the result tables add. An input column of the same name would be ambiguous there.
 _ADDED_TO_ROWS = {"model", "row_origin", WINDOW_COLUMN, "training_session"}
@@ -86,14 +86,20 @@ class TrainingSettings:
             object.__setattr__(self, "error_season", self.season_length)
         require_integer("season_length", self.season_length, 1)
         require_integer("error_season", self.error_season, 1)
-        if spec.max_length is not None and spec.max_length < (needed := self.rolling_windows.min_length):
-            raise SettingsError(f"This horizon and these windows need {needed} periods; raise 'max_length'.")
 
         object.__setattr__(self, "models", _chosen_models(self.models))
         if not self.models or len(set(self.labels)) < len(self.labels):
             raise SettingsError(f"Choose at least one model, and each only once, not {self.labels}.")
         for model in self.models:
             model.check(self.task)
+        needed = max(self.rolling_windows.min_length, self.rolling_windows.cuts[0] + self.model_length)
+        if spec.max_length is not None and spec.max_length < needed:
+            raise SettingsError(f"This horizon and these windows and models need {needed} periods; raise 'max_length'.")
+
+    @property
+    def model_length(self) -> int:
+        """The fewest periods that every chosen model can work with. All models are compared on the same series."""
+        return max(model.min_length(self.task) for model in self.models)
 
     @property
     def labels(self) -> list[str]:
@@ -135,7 +141,9 @@ class ForecastSettings:
         horizon: At most the trained horizon, which is the default.
         confidence_interval: The width of the interval around the median, in percent.
         include_history: Show each series' history with its forecasts.
-        history_limit: How many periods of it at most, or ``None`` for all. It never changes a forecast.
+        history_limit: How many periods of it at most; by default all. It never changes a forecast.
+        show_levels: Add the interval that each row's model really gave: ``lower_prob``, ``upper_prob``,
+            ``confidence_interval`` and ``is_centred``.
         strict: Stop if any series cannot be forecast, instead of setting it aside.
     """
 
@@ -145,7 +153,8 @@ class ForecastSettings:
     horizon: int | None = None
     confidence_interval: int = 95
     include_history: bool = True
-    history_limit: int | None = DEFAULT_MAX_LENGTH
+    history_limit: int | None = None
+    show_levels: bool = False
     strict: bool = False
 
     def __post_init__(self) -> None:

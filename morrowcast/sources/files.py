@@ -5,13 +5,27 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from morrowcast.errors import StorageError
 
+Result = TypeVar("Result")
+
+_CONCURRENT_CALLS = 32
+
+
+def for_each_path(call: Callable[[str], Result], paths: Sequence[str]) -> dict[str, Result]:
+    """Make a file-system call for every path, many at a time, since each mostly waits for the store."""
+    if len(paths) < 2:
+        return {path: call(path) for path in paths}
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return dict(zip(paths, pool.map(call, paths)))
+
 
 def escape_glob(path: str) -> str:
     """A path as a pattern that matches only itself, for Spark's readers."""

@@ -13,22 +13,24 @@
         manifest.json          written last: only now can the session be chosen
 
 One Spark job writes a table for all partitions. Each partition's part then gets its name by a
-rename, so whatever lies in a session is complete, and nothing in it is ever rewritten.
+rename, so whatever lies in a session is complete, and nothing in it is ever rewritten. The
+listings, renames and documents of different partitions are all handled concurrently.
 """
 
 from __future__ import annotations
 
 import re
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from morrowcast.errors import SettingsError
 from morrowcast.operators.frames import derive
-from morrowcast.sources.files import FileSystem, escape_glob
+from morrowcast.sources.files import FileSystem, escape_glob, for_each_path
 from morrowcast.sources.tables import read_files, write_files
 
 # A session is named by its UTC start time, as in 2025-01-31T08:30:00.000000Z.
@@ -58,13 +60,17 @@ def _session_name(folder: str) -> str:
     return f"{day}T{clock.replace('-', ':')}"
 
 
-def _walk_partitions(files: FileSystem, root: str, below: str = "") -> dict[str, list[str]]:
-    """The entries of ``root`` and of every partition folder under it, by relative path."""
-    names = files.names(f"{root}{below}")
-    found = {below: names}
-    for name in names:
-        if "=" in name and not name.startswith(f"{_TABLE}="):
-            found |= _walk_partitions(files, root, f"{below}/{name}")
+def _entry_path(model_folder: str, partition: str, session: str, entry: str) -> str:
+    return f"{model_folder}{partition}/{session.replace(':', '-')}/{entry}"
+
+
+def _walk_partitions(files: FileSystem, root: str) -> dict[str, list[str]]:
+    """The entries of ``root`` and of every partition folder under it, by relative path, a level at a time."""
+    found, level = {}, [""]
+    while level:
+        found |= for_each_path(lambda below: files.names(root + below), level)
+        entries = ((below, name) for below in level for name in found[below])
+        level = [f"{below}/{name}" for below, name in entries if "=" in name and not name.startswith(f"{_TABLE}=")]
     return found
 
 
@@ -77,6 +83,21 @@ def find_sessions(spark: SparkSession, model_folder: str) -> dict[str, list[str]
     return {partition: names for partition, names in sessions.items() if names}
 
 
+def finished_sessions(spark: SparkSession, model_folder: str, name: str | None) -> dict[str, list[str]]:
+    """By session, the partitions whose latest finished session it is; or those that finished the named one."""
+    files, started = FileSystem(spark, model_folder), find_sessions(spark, model_folder)
+
+    def latest(partition: str) -> str | None:
+        wanted = (own for own in started[partition] if name in (own, None))
+        return next((own for own in wanted if files.exists(_entry_path(model_folder, partition, own, MANIFEST))), None)
+
+    partitions: dict[str, list[str]] = {}
+    for partition, found in for_each_path(latest, list(started)).items():
+        if found is not None:
+            partitions.setdefault(found, []).append(partition)
+    return partitions
+
+
 class SessionFolders:
     """The folders of one session: one under each of the partition paths in ``partitions``."""
 
@@ -89,18 +110,23 @@ class SessionFolders:
         self._files = FileSystem(spark, model_folder)
 
     def path(self, partition: str, entry: str) -> str:
-        return f"{self.model_folder}{partition}/{self.name.replace(':', '-')}/{entry}"
+        return _entry_path(self.model_folder, partition, self.name, entry)
+
+    def _lacking(self, entry: str, partitions: Sequence[str]) -> list[str]:
+        found = for_each_path(lambda partition: self._files.exists(self.path(partition, entry)), partitions)
+        return [partition for partition, exists in found.items() if not exists]
 
-    def _lacking(self, entry: str) -> list[str]:
-        return [partition for partition in self.partitions if not self._files.exists(self.path(partition, entry))]
+    def _create(self, entry: str, make: Callable[[str, str], None]) -> None:
+        """Call ``make`` with each partition that lacks the entry, and the entry's path in it."""
+        for_each_path(lambda own: make(own, self.path(own, entry)), self._lacking(entry, self.partitions))
 
     def has(self, entry: str) -> bool:
-        """Whether every partition has the entry."""
-        return bool(self.partitions) and all(self._files.exists(self.path(own, entry)) for own in self.partitions)
+        """Whether every partition has the entry. If one that is not yet made is asked for, one look is enough."""
+        first, others = self.partitions[:1], self.partitions[1:]
+        return bool(first) and not self._lacking(entry, first) and not self._lacking(entry, others)
 
     def write_document(self, entry: str, document: dict) -> None:
-        for partition in self._lacking(entry):
-            self._files.write_json(self.path(partition, entry), document)
+        self._create(entry, lambda _, path: self._files.write_json(path, document))
 
     def read_document(self, entry: str) -> dict:
         return self._files.read_json(self.path(self.partitions[0], entry))
@@ -124,15 +150,18 @@ class SessionFolders:
             write_files(derive(rows, **folders), f"{staging}/rows", file_format, list(folders))
             staged = self._staged_parts(f"{staging}/rows")
             # All folders come first, so that a restart knows every partition that is still owed a table.
-            for partition in sorted({partition for partition, _ in staged}.difference(self.partitions)):
-                self._files.make_folder(self.path(partition, ""))
-                self.partitions.append(partition)
+            new = sorted({partition for partition, _ in staged}.difference(self.partitions))
+            for_each_path(self._files.make_folder, [self.path(partition, "") for partition in new])
+            self.partitions += new
+
+            def publish(number: int, partition: str, path: str) -> None:
+                if (partition, number) in staged:
+                    self._files.publish(staged[partition, number], path)
+                else:
+                    self._files.make_folder(path)
+
             for number, entry in enumerate(entries):
-                for partition in self._lacking(entry):
-                    if (partition, number) in staged:
-                        self._files.publish(staged[partition, number], self.path(partition, entry))
-                    else:
-                        self._files.make_folder(self.path(partition, entry))
+                self._create(entry, partial(publish, number))
 
     def _staged_parts(self, root: str) -> dict[tuple[str, int], str]:
         """The folder that Spark wrote for each partition path and table number."""

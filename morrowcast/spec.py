@@ -9,7 +9,6 @@ from morrowcast.errors import SettingsError, require_integer
 from morrowcast.functions.calendar import Frequency, FrequencyColumn, Grid
 from morrowcast.functions.sql import aliased, quote, struct_of
 
-DEFAULT_MAX_LENGTH = 10_000
 SMALLEST_MAX_LENGTH = 4
 
 
@@ -25,9 +24,10 @@ class SeriesSpec:
         features: Numeric columns known both in the past and in the future.
         partitions: Columns that split the table into runs that share nothing.
         checked: Numeric columns that no model reads, but that must be complete all the same.
-        passthrough: Columns that are not checked, but shown in the evaluation table.
-        max_length: How many of each series' latest periods to keep. ``None`` keeps all, and a
-            series is then bounded by the number of periods in its time span.
+        passthrough: Columns that are carried along unchecked. Training adds all that have no other role.
+        max_length: How many of each series' latest periods to keep. By default all are kept, and a
+            series is bounded by the number of periods in its time span.
+        may_be_crowded: If false, no series has tens of thousands of rows, which spares a scan of the keys.
     """
 
     time_column: str
@@ -38,7 +38,8 @@ class SeriesSpec:
     partitions: Sequence[str] = ()
     checked: Sequence[str] = ()
     passthrough: Sequence[str] = ()
-    max_length: int | None = DEFAULT_MAX_LENGTH
+    max_length: int | None = None
+    may_be_crowded: bool = True
 
     def __post_init__(self) -> None:
         if isinstance(self.frequency, str):

@@ -3,7 +3,7 @@ import pytest
 
 from morrowcast.models import SeasonalTrend
 from morrowcast.operators import decomposition
-from morrowcast.operators.stationarity import difference_until_level, kpss_test, ocsb_test
+from morrowcast.operators.stationarity import LagChoice, difference_until_level, kpss_test, ocsb_test
 from tests.builders import by_shop, frame, records, weekly_series
 from tests.plain import plain_stl
 
@@ -22,11 +22,11 @@ def test_loess_decomposition_equals_a_point_by_point_version(spark, season, mode
         assert row.seasonal == pytest.approx(seasonal, abs=1e-6)
 
 
-def test_constant_and_very_short_series_are_all_trend(spark):
+def test_a_constant_is_all_trend_and_a_very_short_series_has_no_parts(spark):
     series = {"constant": [0.1] * 30, "short": [1, 5, 2]}
     found = by_shop(decomposition.loess_decomposition(records(spark, series), SeasonalTrend().loess_settings(7)))
-    for shop, values in series.items():
-        assert (found[shop].trend, found[shop].seasonal) == (values, [0] * len(values))
+    assert (found["constant"].trend, found["constant"].seasonal) == (series["constant"], [0] * 30)
+    assert (found["short"].trend, found["short"].seasonal) == (None, None)
 
 
 @pytest.mark.parametrize("pattern", [[3, -1, -2], [3, -1, -4, 2]])
@@ -56,19 +56,31 @@ def test_seasonal_strength(spark, season):
     assert (found["short"].season_ok, found["short"].strength) == (False, None)
 
 
-def test_the_seasonal_unit_root_test(spark):
+def plain_ocsb(y: np.ndarray, lags: int, most_lags: int) -> tuple[float, float]:
+    """The information criterion and the t-value of the weekly regression."""
+    t = np.arange(8 + most_lags, len(y))[:, None] - np.arange(lags + 1)
+    response, past = np.hsplit(y[t] - y[t - 1] - y[t - 7] + y[t - 8], [1])
+    whitening = np.append(1, -np.linalg.lstsq(past, response)[0])
+    design = np.column_stack([past, (y[t - 1] - y[t - 8]) @ whitening, (y[t - 7] - y[t - 8]) @ whitening])
+    coefficients, (sse,), *_ = np.linalg.lstsq(design, response[:, 0])
+    deviation = np.sqrt(sse / (len(t) - lags - 2) * np.linalg.inv(design.T @ design)[-1, -1])
+    return len(t) * np.log(sse) + 2 * lags, coefficients[-1] / deviation
+
+
+@pytest.mark.parametrize(
+    ("choice", "orders"), [(LagChoice(0), [0]), (LagChoice(2, "fixed"), [2]), (LagChoice(), range(4))]
+)
+def test_the_seasonal_unit_root_test(spark, choice, orders):
     random = np.random.default_rng(5)
     walk, stable = random.normal(size=(60, 7)).cumsum(axis=0).ravel(), weekly_series(random, 200, noise=0.3)
     odd = {"repeating": np.resize([1, 5, 2, 8, 3, 3, 9], 40), "flat": [2] * 40, "line": range(40), "short": range(13)}
-    found = by_shop(ocsb_test(records(spark, {"walk": walk, "stable": stable} | odd), "target_values", 7))
+    found = by_shop(ocsb_test(records(spark, {"walk": walk, "stable": stable} | odd), "target_values", 7, choice))
 
     for shop, y in (("walk", walk), ("stable", stable)):
-        t = np.arange(8, len(y))
-        design = np.column_stack([y[t - 1] - y[t - 8], y[t - 7] - y[t - 8]])
-        coefficients, (sse,), *_ = np.linalg.lstsq(design, y[t] - y[t - 1] - y[t - 7] + y[t - 8])
-        deviation = np.sqrt(sse / (len(t) - 2) * np.linalg.inv(design.T @ design)[1, 1])
-        assert found[shop].ocsb_statistic == pytest.approx(coefficients[1] / deviation)
-    assert {shop for shop, row in found.items() if row.seasonal_differences} == {"walk", "repeating"}
+        assert found[shop].ocsb_statistic == pytest.approx(
+            min(plain_ocsb(y, lags, choice.max_lag) for lags in orders)[1]
+        )
+    assert {shop for shop, row in found.items() if row.has_seasonal_root} == {"walk", "repeating"}
     assert {shop for shop, row in found.items() if not row.season_ok} == {"short"}
 
 

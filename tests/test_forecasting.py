@@ -107,6 +107,28 @@ def test_each_partition_has_its_own_session_and_winner(spark, folder):
     assert sorted((row.session_count, row.is_complete) for row in latest) == [(1, True)] * 3 + [(2, True)]
 
 
+def test_hundreds_of_partitions_get_their_winners_by_a_join(spark, folder, capsys):
+    shops = {f"shop{number}": BY_THREES if number % 3 else BY_TWOS for number in range(200)}
+    settings = TrainingSettings(SALES.but(identifiers=(), partitions="shop"), 2, BASELINES, season_length=3)
+    train_evaluate(sales(spark, shops), settings, folder)
+    forecasts = predict(spark, folder, ForecastSettings(**BARE)).forecasts
+    winners = {shop: "TrivialIdentity" if values is BY_TWOS else "SeasonalNaive" for shop, values in shops.items()}
+    assert dict(forecasts.select("shop", "model").collect()) == winners
+    forecasts.explain()
+    assert '{"shop":' not in capsys.readouterr().out
+
+
+def test_an_interval_that_a_model_lacks_is_described_as_given(spark, folder, caplog):
+    train_evaluate(sales(spark, {"a": BY_TWOS}), TrainingSettings(SALES, 2, {"MQ-CNN": {"epochs": 1}}), folder)
+    wide = predict(spark, folder).forecasts
+    assert column_comments(wide)["forecast_upper_sold"] == "Upper bound of the 80% forecast interval"
+    assert "not centred" not in caplog.text
+    skewed = predict(spark, folder, ForecastSettings(confidence_interval=50)).forecasts
+    assert "50% (from 0.2 to 0.7)" in column_comments(skewed)["forecast_upper_sold"] and "not centred" in caplog.text
+    with pytest.raises(SettingsError, match="from 1 to 99"):
+        ForecastSettings(confidence_interval=100)
+
+
 @pytest.mark.parametrize(
     ("code", "times", "following"),
     [

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from morrowcast import SettingsError
 from morrowcast.functions.quantiles import interval_levels
@@ -37,10 +38,10 @@ def test_baselines(spark):
 @pytest.mark.parametrize("model", [NPTS(), NPTS(False, exp_kernel_weights=5), NPTS(kernel_type="uniform")])
 def test_npts_quantiles_and_draws_follow_the_weights(spark, model):
     values = np.random.default_rng(7).integers(0, 15, 45).astype(float)
-    rows = records(spark, {"a": values, "shorter_than_a_season": [4, 4, 4]})
+    rows = records(spark, {"a": values, "one_season": [4] * 7})
     exact = forecasts(model, rows)
     draws = by_shop(model.sample(rows, WEEKLY, 2_000))["a"].samples
-    assert exact["shorter_than_a_season"].quantiles == [[4] * 3] * 9
+    assert exact["one_season"].quantiles == [[4] * 3] * 9
     for ahead in range(9):
         steepness = model.exp_kernel_weights * (model.kernel_type == "exponential")
         weights = np.exp(steepness * np.arange(45) / (45 + 9))
@@ -81,7 +82,7 @@ def test_smoothing_state_and_path_follow_from_the_parameters(spark, model):
 def test_a_pattern_on_a_trend_is_continued_and_odd_series_survive(spark, model):
     truth = np.resize(10 * PATTERN, 129) + 2.0 * np.arange(129)
     noisy = truth[:120] + np.random.default_rng(9).normal(0, 0.5, 120)
-    odd = {"flat": [0.1] * 30, "zeros": [0] * 30, "spike": [0] * 29 + [1e9], "tiny": [3, 4], "brief": range(9)}
+    odd = {"flat": [0.1] * 30, "zeros": [0] * 30, "spike": [0] * 29 + [1e9], "brief": range(model.min_length(WEEKLY))}
     found = forecasts(model, records(spark, {"seasonal": noisy} | odd))
     assert found["seasonal"].mean == pytest.approx(truth[120:], abs=4)
     assert np.array(found["flat"].quantiles) == pytest.approx(0.1, abs=1e-12)
@@ -91,6 +92,12 @@ def test_a_pattern_on_a_trend_is_continued_and_odd_series_survive(spark, model):
         assert (np.diff(widths(row)) >= -1e-6).all()
 
 
+@pytest.mark.parametrize("model", [SeasonalTrend(), AutoARIMA(), NPTS()], ids=lambda model: model.label)
+def test_a_series_too_short_for_the_season_is_refused_rather_than_modelled_without(spark, model):
+    with pytest.raises(PySparkException, match=f"{model.label} needs [0-9]+ periods.*brief"):
+        forecasts(model, records(spark, {"brief": range(model.min_length(WEEKLY) - 1)}))
+
+
 def simulated(random, length: int, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """A process with the full lag polynomials ``ar(B) y = ma(B) e``."""
     driven, values = np.convolve(random.normal(size=length), ma)[:length], np.zeros(length + len(ar))
@@ -104,7 +111,9 @@ def test_arma_coefficients_are_recovered():
     first = simulated(random, 4_000, np.convolve([1, -0.5, 0.3], [1, 0, 0, 0, -0.6]), np.ones(1))
     second = simulated(random, 3_000, np.array([1, -0.7]), np.convolve([1, 0.4], [1, 0, 0, 0, -0.5]))
     series = Ragged(np.append(first, second), np.array([4_000, 3_000]))
-    polynomials, sse = fit_orders(series, np.array([[2, 0, 1, 0], [1, 1, 0, 1]]), season=4)
+    orders = np.array([[2, 0, 1, 0], [1, 1, 0, 1]])
+    polynomials, sse, converged = fit_orders(series, orders, season=4, max_iterations=100)
+    assert converged.all() and not fit_orders(series, orders, season=4, max_iterations=1)[2].any()
     expected = [[-0.5, 0.3, 0, -0.6, 0], [-0.7, 0, 0.4, 0, -0.5]]
     assert np.concatenate(polynomials).T == pytest.approx(np.array(expected), abs=0.05)
     assert sse / series.lengths == pytest.approx([1, 1], abs=0.06)
@@ -125,7 +134,7 @@ def test_the_search_ends_at_orders_that_no_neighbour_beats(spark):
     orders = np.vstack([[0] * 4, moves, -moves]) + [p, q, seasonal_p, seasonal_q]
     orders = orders[(orders >= 0).all(axis=1)]
     centred = np.tile(series["third_order"] - series["third_order"].mean(), len(orders))
-    _, sse = fit_orders(Ragged(centred, np.full(len(orders), 1_500)), orders, season=4)
+    _, sse, _ = fit_orders(Ragged(centred, np.full(len(orders), 1_500)), orders, season=4, max_iterations=500)
     assert (d, seasonal_d, np.argmin(1_500 * np.log(sse) + orders.sum(axis=1) * np.log(1_500))) == (0, 0, 0)
     assert fitted["third_order"].variance == pytest.approx(1, abs=0.05)
 
@@ -138,6 +147,30 @@ def test_the_full_search_with_fixed_differences_finds_the_true_orders(spark):
     assert fit.ar == pytest.approx([0.5, -0.4, 0.5], abs=0.06)
 
 
+def test_a_fit_is_the_same_alone_and_among_many():
+    values = simulated(np.random.default_rng(22), 300, np.array([1, -0.7]), np.array([1, 0.4, 0.3]))
+    errors = [
+        fit_orders(Ragged(np.tile(values, count), np.full(count, 300)), np.tile([1, 3, 1, 2], (count, 1)), 4, 100)[1][0]
+        for count in (1, 200)
+    ]
+    assert errors[0] == pytest.approx(errors[1], rel=1e-9)
+
+
+def test_a_fixed_order_is_the_only_one_fitted(spark):
+    model = make_model("SeasonalTrend", {"model": "ARIMA", "model_kwargs": {"order": "(2, 1, 1)"}})
+    rows = records(spark, {"a": weekly_series(np.random.default_rng(23), 60), "flat": [3] * 14})
+    fits = model.fit(rows, WEEKLY).collect()
+    assert [(fit.arima_orders, fit.models_tried) for fit in fits] == [([2, 1, 1, 0, 0, 0], 1)] * 2
+
+
+def test_a_second_seasonal_difference_is_taken_only_if_allowed(spark):
+    truth = np.random.default_rng(24).normal(size=(81, 4)).cumsum(axis=0).cumsum(axis=0).ravel()
+    rows, task = records(spark, {"a": truth[:-4]}), Task(4, season=4)
+    once, freely = (forecasts(AutoARIMA(max_D=most), rows, task)["a"] for most in (1, 3))
+    assert (once.arima_orders[4], freely.arima_orders[4]) == (1, 2)
+    assert freely.mean == pytest.approx(truth[-4:], abs=3)
+
+
 def test_arima_paths_equal_the_plain_recursion(spark):
     random = np.random.default_rng(12)
     series = {"long": weekly_series(random, 60), "short": weekly_series(random, 25)}
@@ -185,6 +218,8 @@ def test_options_may_be_text():
     assert make_model("AutoARIMA", {"seasonal": "False", "max_p": "2"}) == AutoARIMA(seasonal=False, max_p=2)
     assert make_model("FeedForward", {"num_hidden_dimensions": "[8, 4]"}).widths == (8, 4)
     assert make_model("SeasonalTrend", {"model_kwargs": {"trend": "None"}}).model_kwargs == {"trend": None}
+    assert make_model("SeasonalTrend", {"model_kwargs": {"seasonal_periods": "13"}}).min_length(WEEKLY) == 14
+    assert make_model("AutoARIMA", {"seasonal_test_args": "{'max_lag': 5}"}).min_length(WEEKLY) == 21
 
 
 @pytest.mark.parametrize(
@@ -198,6 +233,10 @@ def test_options_may_be_text():
         ("SeasonalTrend", {"model": "Prophecy"}, "must be one of"),
         ("SeasonalTrend", {"seasonal": 8}, "odd"),
         ("SeasonalTrend", {"model_kwargs": {"colour": 1}}, "do not suit"),
+        ("SeasonalTrend", {"model_kwargs": {"seasonal_periods": "0"}}, "seasonal_periods"),
+        ("AutoARIMA", {"order": "(2, 1)"}, "order"),
+        ("AutoARIMA", {"seasonal_test_args": {"lag_method": "guess"}}, "lag_method"),
+        ("MQ-CNN", {"quantiles": "[0.25, 0.5]"}, "quantiles"),
         ("Transformer", {"distr_output": "uniform"}, "distr_output"),
     ],
 )

@@ -7,8 +7,10 @@ import pytest
 from morrowcast.functions.quantiles import interval_levels
 from morrowcast.kernels import distributions
 from morrowcast.kernels.batches import Batch, WindowShape, read_windows
+from morrowcast.kernels.learner import Schedule
 from morrowcast.models import MQCNN, DeepAR, FeedForward, Task, Transformer
 from morrowcast.operators.frames import derive
+from morrowcast.operators.windows import covering_windows
 from tests.builders import by_shop, records, weekly_series
 
 LEVELS = interval_levels()
@@ -26,6 +28,7 @@ def windows(random, shape: WindowShape, context_lengths: list[int]) -> pa.Table:
             "feature_values": pa.array(features, pa.list_(pa.list_(pa.float64()))),
             "scale": [6.0] * len(context_lengths),
             "next_position": context_lengths,
+            "seed": range(len(context_lengths)),
         }
     )
 
@@ -99,18 +102,73 @@ def test_networks_with_features_halve_the_seasonal_baselines_error(promoted, mod
     assert missed < sum(np.abs(values[shop][70:] - values[shop][63:70]).sum() for shop in found) / 2
 
 
-def test_a_network_sees_each_window_once_and_depends_on_neither_row_layout_nor_other_partitions(spark):
+@pytest.mark.parametrize(("shops", "epochs"), [(20, 4), (400, 2)])
+def test_every_epoch_learns_from_all_windows_at_any_size(spark, shops, epochs):
+    random, lengths = np.random.default_rng(17), [28 + shop for shop in range(shops)]
+    rows = records(spark, {str(length): weekly_series(random, length) for length in lengths})
+    fitted = FeedForward(epochs=epochs).fit(rows, Task(14, season=7)).first()
+    assert [epoch.window_count for epoch in fitted.epochs] == [sum(math.ceil(n / 14) for n in lengths)] * epochs
+
+
+def test_training_windows_make_every_period_after_the_first_horizon_a_target(spark):
+    rows = records(spark, {str(length): range(length) for length in range(28, 120)})
+    cut = covering_windows(rows, 28, 14, "ceil(size(target_values) / 14)", 1, lead=14).collect()
+    targets = {(int(window.series.shop), value) for window in cut for value in window.target_values}
+    assert targets == {(length, value) for length in range(28, 120) for value in range(14, length)}
+
+
+@pytest.mark.parametrize("count", [40, 3000])
+def test_an_epoch_takes_as_many_steps_as_the_model_reports(spark, monkeypatch, count):
+    model, steps = FeedForward(), []
+    learner, schedule = model.learner(Task(2)), Schedule(*(getattr(model, name) for name in Schedule._fields))
+    monkeypatch.setattr(learner.architecture, "backward", lambda _, slopes: steps.append(slopes))
+    learner.descend(windows(np.random.default_rng(0), learner.shape, [4] * count), np.zeros(9999), schedule, 0, 0, 1)
+    assert len(steps) == spark.sql(f"SELECT {model.effort(str(count))['num_batches_per_epoch']}").first()[0]
+
+
+def test_a_network_depends_on_neither_row_layout_nor_other_partitions(spark):
     random = np.random.default_rng(17)
-    rows = records(spark, {str(shop): weekly_series(random, 500) for shop in range(60)})
+    rows = records(spark, {str(shop): weekly_series(random, 150) for shop in range(60)})
     other = derive(records(spark, {"other": weekly_series(random, 40)}), run="'elsewhere'")
     model, task = FeedForward(epochs=2), Task(1, season=7)
     alone = model.fit(rows.coalesce(1), task).first()
     together = model.fit(other.union(rows).repartition(5), task).where("run = ''").first()
-    assert (alone.turns, alone.shards) == (2, 2)
-    assert sum(epoch.window_count for epoch in alone.epochs) == 60 * 499
+    assert alone.shards == 3
     assert together.weights == alone.weights
 
 
+def test_equal_inputs_give_equal_forecasts_whatever_other_series_there_are(spark):
+    random, model, task = np.random.default_rng(20), FeedForward(epochs=1, context_length=14), Task(14, season=7)
+    latest = weekly_series(random, 14)
+    rows = records(spark, {str(shop): [*weekly_series(random, 20 + shop), *latest] for shop in range(5)})
+    fitted = model.fit(rows, task)
+    found = [row for some in (rows, rows.limit(1)) for row in model.forecast(some, fitted, task, LEVELS).collect()]
+    assert all(np.allclose(row.quantiles, found[0].quantiles, rtol=1e-12) for row in found)
+
+
+@pytest.mark.parametrize("output", ["student_t", "gaussian"])
+def test_a_recurrent_network_reads_its_whole_context_and_survives_huge_targets(output):
+    model, random = DeepAR(context_length=60, distr_output=output), np.random.default_rng(21)
+    learner, schedule = model.learner(Task(3)), Schedule(*(getattr(model, name) for name in Schedule._fields))
+    usual = windows(random, learner.shape, [60])
+    spike = usual.to_pylist()[0] | {"context_values": [0.0] * 60, "target_values": [1e30] * 3}
+    rows = pa.Table.from_pylist([spike, *usual.to_pylist()], usual.schema)
+    network, batch = learner.network(), read_windows(rows, learner.shape, np.float32)
+    weights, loss = learner.descend(rows, network.starting_weights(0), schedule, 0, 0, 1)
+    network.use(weights)
+    network.forward(batch)
+    assert np.isfinite([*weights, loss]).all() and batch.standardise(batch.future).max() > 1e30
+    assert len(network.cells[0].states) == 60 + 3
+
+
+def test_each_series_draws_its_own_shocks():
+    one = np.ones((2, 1))
+    batch = Batch(past=one, future=one, known=np.zeros((2, 2, 1)), centre=one, spread=one)
+    first, second = distributions.StudentT().sampler(batch, np.array([1, 2]))(np.zeros((2, 100, 2)), 0)
+    assert sorted(first) == sorted(second) and abs(np.corrcoef(first, second)[0, 1]) < 0.3
+
+
 def test_fixed_quantiles_offer_the_nearest_levels():
     assert MQCNN().offered_levels(LEVELS) == (0.1, 0.5, 0.9)
     assert MQCNN().offered_levels(interval_levels(50)) == (0.2, 0.5, 0.7)
+    assert MQCNN(quantiles=[0.5, 0.8, 0.2]).offered_levels(LEVELS) == (0.2, 0.5, 0.8)

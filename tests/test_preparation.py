@@ -17,6 +17,15 @@ def test_every_row_is_either_prepared_in_order_or_set_aside(spark, tmp_path):
     assert sorted(rows_of(stored.identifiers)) == [("a", 1), ("b", 2)]
 
 
+def test_nothing_is_capped_by_default_and_a_cap_and_moved_times_are_reported(spark, folder, caplog):
+    history = frame(spark, SALES_SCHEMA, [("a", at(t + 0.5 * (t < 7)), 1) for t in range(12_000)])
+    whole = prepare_history(history, SALES.but(may_be_crowded=False), f"{folder}/whole")
+    assert (whole.prepared.count(), whole.changes.first().capped_rows) == (12_000, 0)
+    capped = prepare_history(history, SALES.but(max_length=10_000), f"{folder}/capped")
+    assert rows_of(capped.changes) == [(12_000, 7, 1, 0, 2_000, 12_000, 12_000, 10_000, 10_000)]
+    assert "changed 7 of 12000 times" in caplog.text and "removed 2000 rows" in caplog.text
+
+
 def test_unusable_input_stops_the_job(spark, folder):
     with pytest.raises(DataError, match="no rows"):
         prepare_history(sales(spark, {}), SALES, folder)

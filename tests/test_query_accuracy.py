@@ -1,13 +1,17 @@
 """The ready-made queries that no statement can express: held-out accuracy, error bounds and plain versions."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from morrowcast.kernels.arma import fit_orders
+from morrowcast.kernels.ragged import Ragged
 from morrowcast.models import SeasonalTrend
 from morrowcast.operators.metrics import AGGREGATED, METRICS
 from morrowcast.queries import baselines, forecasting, networks, quality, statistical, training
-from morrowcast.queries.baselines_sql import WEEKLY_ERRORS
+from morrowcast.queries.baselines_sql import BACKTEST_CALENDAR_SERIES, WEEKLY_ERRORS
 from morrowcast.queries.datasets_sql import HOURLY_LOAD, baseline_backtest, sound_days
 from morrowcast.queries.forecasting_sql import PREDICT_NEW_HISTORY
 from morrowcast.queries.quality_sql import EXACT_SERIES_COUNTS
@@ -106,7 +110,44 @@ def test_trained_models_have_a_lower_mase_than_the_seasonal_baseline(outcome, qu
     overall, to_beat = (table[table.store_id == AGGREGATED].set_index("model") for table in (rows, naive))
     assert (overall.mase[labels] < to_beat.mase["SeasonalNaive"]).all()
     assert overall.point_count.sum() == 14 * (len(rows) - len(overall))
-    assert not (rows[list(METRICS)] < 0).any(axis=None)
+    assert all(value is None or value >= 0 for metric in METRICS for value in outcome.rows[metric].to_pylist())
+    own = rows[rows.model.isin(naive.model) & (rows.store_id != AGGREGATED)]
+    stated_too = own[["target_column", *IDS, "model"]].merge(naive)
+    assert np.allclose(own[list(METRICS)], stated_too[list(METRICS)].astype(float), equal_nan=True)
+
+
+@runs(training.train_evaluate_customized, MEDIUM)
+def test_accounts_are_accepted_by_length_and_modelled_with_the_given_options(outcome):
+    counts = stated(
+        """SELECT account, frequency, count(*) AS amounts, count_if(reported_at <> last_day(reported_at)) AS moved
+        FROM period_reports WHERE frequency IN ('M', '3M') GROUP BY ALL""",
+        outcome.tables,
+    )
+    naive = stated(BACKTEST_CALENDAR_SERIES, outcome.tables).rename(columns={"mase": "naive_mase"}).merge(counts)
+    rows = outcome.rows.to_pandas().merge(naive, how="outer")
+    assert len(rows) == 2 * len(naive) and (rows.truncated_count == rows.moved).all()
+    assert (rows.accepted == (rows.amounts - 4 >= rows.frequency.map({"M": 24, "3M": 12}))).all()
+    assert rows[~rows.accepted][["arima_orders", "forecasts", "mase"]].isna().all(axis=None)
+    for row in rows.itertuples():
+        params = json.loads(row.model_params)
+        assert (params["model_name"], params["season_length"]) == (row.model, row.season_length)
+        assert params["timeseries_number"] == rows[rows.frequency == row.frequency].accepted.sum() / 2
+    for label, own in rows[rows.accepted].groupby("model"):
+        assert np.isfinite(np.stack(own.forecasts)).all() and own.mase.median() <= 1.3 * own.naive_mase.median()
+        assert (np.stack(own.arima_orders) == [2, 1, 1, 0, 0, 0]).all() == (label == "SeasonalTrend")
+
+
+@runs(forecasting.predict_fixed_quantiles, SMALL)
+def test_requests_get_the_nearest_deciles(outcome):
+    rows = outcome.rows.to_pandas().sort_values([*IDS, "obs_day"])
+    given = rows[["requested_interval", "lower_prob", "upper_prob", "confidence_interval", "is_centred"]]
+    assert set(given.itertuples(index=False)) == {(95, 0.1, 0.9, 80, True), (50, 0.2, 0.7, 50, False)}
+    narrow, wide = (own.filter(like="_volume").to_numpy() for _, own in rows.groupby("requested_interval"))
+    assert (np.diff(np.column_stack([wide[:, 0], narrow, wide[:, 2]])) >= 0).all()
+    assert (wide[:, 1] == narrow[:, 1]).all()
+    earlier = np.concatenate([values[-14:] for _, values in sorted(volumes(outcome.tables, 42).items())])
+    assert wide[:, 1].sum() == pytest.approx(earlier.sum(), rel=0.25)
+    assert 0.6 <= np.mean((wide[:, 0] <= earlier) & (earlier <= wide[:, 2])) <= 0.98
 
 
 @runs(networks.train_neural_networks, SMALL)
@@ -135,7 +176,10 @@ def test_a_stored_network_follows_a_new_history(outcome):
     rows = outcome.rows.to_pandas()
     assert_ordered_bounds(rows)
     assert_follows_the_new_history(rows, "forecast", outcome.tables)
-    assert rows.history_length.between(28, 42).all()
+    lengths = stated(
+        "SELECT store_id, item_id, count(*) AS history_length FROM fresh_demand GROUP BY ALL", outcome.tables
+    )
+    assert len(rows.merge(lengths)) == len(rows)
 
 
 @runs(forecasting.predict_new_history_statistical, SMALL)
@@ -147,20 +191,39 @@ def test_stored_parameters_of_single_series_follow_a_new_history(outcome):
 
 
 @runs(forecasting.predict_monthly_accounts, MEDIUM)
-def test_monthly_accounts_get_the_next_three_month_ends(outcome):
+def test_every_sound_monthly_account_gets_the_next_three_month_ends_from_its_runs_winner(outcome):
     rows = outcome.rows.to_pandas()
-    statement = """SELECT account, last_day(max(reported_at) + to_months(unnest([1, 2, 3]))) AS month_end
-        FROM period_reports WHERE frequency = 'M' GROUP BY account"""
+    sound = stated(
+        """SELECT account, list(amount ORDER BY reported_at) AS amounts, max(reported_at) AS latest
+        FROM period_reports WHERE frequency = 'M' AND account IS NOT NULL GROUP BY account
+        HAVING count(*) >= 9 AND count_if(isfinite(amount)) = count(*)
+            AND count(DISTINCT last_day(reported_at)) = count(*)
+            AND date_diff('month', min(reported_at), latest) = count(*) - 1""",
+        outcome.tables,
+    )
+    month_ends = [
+        (own.account, (own.latest.to_period("M") + n).end_time.date()) for own in sound.itertuples() for n in (1, 2, 3)
+    ]
     assert_ordered_bounds(rows, "_amount")
-    assert len(rows.merge(stated(statement, outcome.tables))) == len(rows) == 3 * rows.account.nunique()
+    assert sorted(zip(rows.account, rows.month_end)) == sorted(month_ends)
+
+    def baseline_errors(amounts: np.ndarray) -> dict[str, float]:
+        past, lag = amounts[:-3], 12 if len(amounts) > 15 else 1
+        guesses = {"TrivialIdentity": past[-3:], "SeasonalNaive": past[-12:-9] if len(past) >= 12 else past.mean()}
+        scale = np.abs(past[lag:] - past[:-lag]).mean() or np.nan
+        return {label: np.abs(amounts[-3:] - guess).mean() / scale for label, guess in guesses.items()}
+
+    young = sound[sound.amounts.map(len) < 24 + 3]
+    winner = pd.DataFrame(baseline_errors(np.array(amounts)) for amounts in young.amounts).mean().idxmin()
+    assert set(zip(rows.account.isin(young.account), rows.model)) == {(True, winner), (False, "SeasonalTrend")}
 
 
 @runs(training.stored_session_inventory, SMALL)
-def test_the_inventory_finds_both_models_in_every_market(outcome):
+def test_the_inventory_lists_both_finished_sessions_and_not_the_unfinished_one(outcome):
     rows = outcome.rows.to_pandas()
     markets = stated("SELECT DISTINCT market FROM store_demand", outcome.tables).market
-    assert sorted(rows.partition_root) == sorted(2 * [f"market={market}" for market in markets])
-    assert set(zip(rows.is_complete, rows.frequency, rows.prediction_length)) == {(True, "D", 14)}
+    assert sorted(rows.partition_root) == sorted(4 * [f"market={market}" for market in markets])
+    assert set(zip(rows.session_rank, rows.frequency, rows.prediction_length)) == {(3, "D", 14), (2, "D", 7)}
 
 
 @runs(statistical.decompose_loess, SMALL)
@@ -203,8 +266,8 @@ def test_sampled_days_follow_each_series_weights(outcome):
 def test_every_series_and_target_gets_a_seasonal_verdict(outcome):
     tests = outcome.rows.to_pandas()
     assert len(tests) == 2 * len(volumes(outcome.tables, 1))
-    assert (tests.season_ok == (tests.day_count >= 14)).all()
-    decided = tests.dropna()
+    assert (tests.season_ok == (tests.day_count >= 17)).all() and (tests.season_ok == tests.refusal.isna()).all()
+    decided = tests.dropna(subset="ocsb_statistic")
     assert (decided.seasonal_differences == (decided.ocsb_statistic > decided.critical_value)).all()
 
 
@@ -218,6 +281,24 @@ def test_every_series_and_target_gets_orders_with_their_coefficients(outcome):
         assert sizes == list(np.delete(fit.arima_orders, [1, 4]))
 
 
+@runs(statistical.autoarima_order_search, MEDIUM)
+def test_no_allowed_neighbour_beats_any_series_stored_criterion(outcome):
+    fits, series = outcome.rows.to_pandas(), volumes(outcome.tables, 28)
+    moves = np.vstack([np.eye(5, dtype=int), [1, 1, 0, 0, 0], [0, 0, 1, 1, 0]])
+    assert fits.converged.all()
+    for fit in fits.query("target_name == 'volume' and variance > 0").itertuples():
+        (p, d, q, seasonal_p, seasonal_d, seasonal_q), values = fit.arima_orders, series[fit.store_id, fit.item_id]
+        changes = np.diff(values[7:] - values[:-7] if seasonal_d else values, d)
+        rivals, count = np.vstack([moves, -moves]) + [p, q, seasonal_p, seasonal_q, fit.constant != 0], len(changes)
+        is_within = ((rivals >= 0) & (rivals <= [5, 5, 2, 2, d + seasonal_d < 2])).all(axis=1)
+        rivals = rivals[is_within & (rivals.sum(axis=1) <= count / 3)]
+        centred = Ragged((changes - changes.mean() * rivals[:, 4:]).ravel(), np.full(len(rivals), count))
+        sse, sizes = fit_orders(centred, rivals[:, :4], season=7, max_iterations=1000)[1], rivals.sum(axis=1) + 1
+        assert (
+            count * (np.log(2 * np.pi * sse / count) + 1) + 2 * sizes * count / (count - sizes - 1) > fit.aicc - 1e-3
+        ).all()
+
+
 @runs(quality.approx_series_counts, MEDIUM)
 def test_series_estimates_are_close(outcome):
     exact = stated(EXACT_SERIES_COUNTS, outcome.tables)

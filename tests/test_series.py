@@ -68,7 +68,7 @@ def test_crowded_and_ordinary_series_come_out_together(spark):
     long = many.selectExpr("'long' AS shop", f"timestampadd(DAY, id, {start}) AS day", "double(id) AS sold")
     found = by_shop(packed.pack_series(sales(spark, {"plain": [1, 2]}).union(copies).union(long), SALES))
     assert (found["copies"].reason, found["copies"].row_count) == ("duplicate_period", 3 * CROWDED_ROWS)
-    assert [point.sold for point in found["long"].points] == list(range(3 * CROWDED_ROWS))[-SALES.max_length :]
+    assert [point.sold for point in found["long"].points] == list(range(3 * CROWDED_ROWS))
     assert len(found["plain"].points) == 2
 
 

@@ -50,6 +50,7 @@ def test_the_metrics_table_has_overall_rows_then_means_then_windows(run):
     assert windows == pytest.approx([np.mean([2 / y, 2 / (y + 1)]) for y in (5, 6, 7)])
     assert mean == pytest.approx(np.mean(windows))
     assert rows[0]["run_time"] > 0
+    assert {json.loads(row["model_params"])["model_name"] == row["model"] for row in rows} == {True}
     assert json.loads(rows[0]["model_params"]) == {
         "model_name": "SeasonalNaive",
         "frequency": "D",
@@ -95,6 +96,23 @@ def test_a_single_series_reports_under_its_target_without_a_window_column(spark,
     assert "rolling_windows_index" not in metrics.columns
 
 
+def test_columns_without_a_role_reach_the_evaluation_table(spark, folder):
+    history = derive(sales(spark, {"a": SHOPS["a"]}), note="if(sold > 2, array(string(sold)), NULL)")
+    evaluation = train_evaluate(history, TrainingSettings(SALES, 2, ["TrivialIdentity"]), folder).evaluation
+    assert sorted(evaluation.select("sold", "note").collect()) == history.select("sold", "note").collect()
+    with pytest.raises(DataError, match="Drop or convert"):
+        train_evaluate(derive(history, note="map(1, 2)"), SETTINGS, folder)
+
+
+@pytest.mark.parametrize("label", ["AutoARIMA", "SeasonalTrend"])
+def test_a_series_that_cannot_carry_the_season_is_set_aside_or_stops_a_strict_job(spark, folder, label):
+    history = sales(spark, {"young": np.arange(22 + 3) % 12, "old": np.arange(24 + 3) % 12})
+    session = TrainingJob(history, TrainingSettings(SALES, 3, [label], season_length=12), folder).prepare()
+    assert [(row.shop, row.reason) for row in session.rejected().collect()] == [("young", "too_short_for_model")]
+    with pytest.raises(DataError, match="1 series cannot carry"):
+        train_evaluate(history, TrainingSettings(SALES, 3, [label], season_length=12, strict=True), folder)
+
+
 def test_a_failed_session_is_not_chosen_and_resumes_without_redoing_anything(spark, run, folder, monkeypatch):
     history, forecast = sales(spark, SHOPS), SeasonalNaive.forecast
 
@@ -156,4 +174,6 @@ def test_bad_settings_are_refused(change, message):
 def test_presets_choose_models_and_the_frequency_chooses_the_season():
     quick = TrainingSettings(SALES.but(frequency="6H"), 2)
     assert (quick.labels, quick.season_length) == (["TrivialIdentity", "SeasonalNaive", "FeedForward"], 4)
-    assert TrainingSettings(SALES, 2, "high_performance").labels == [*quick.labels, "DeepAR", "Transformer"]
+    thorough = TrainingSettings(SALES, 2, "high_performance")
+    assert thorough.labels == [*quick.labels, "DeepAR", "Transformer"]
+    assert all(model.epochs > quick.models[-1].epochs for model in thorough.models[2:])

@@ -2,7 +2,7 @@
 
 Spark counts the pieces by length. The packing is planned on that histogram, whose size is the capacity,
 so it is one plan for the whole corpus, not one per partition. Spark then ranks the pieces by length, and
-a piece's rank gives its sequence and offset.
+a piece's rank gives its sequence and offset. Token ids take no part in that, and join it at the end.
 """
 
 from __future__ import annotations
@@ -33,12 +33,14 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
         counts[length] = count
     # The plan has a few kinds of sequence per length, however many pieces there are.
     slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_bins(counts))))
-    ranked = running_totals(pieces, ["length", "doc_id", "piece", "ids_crc32", "serial"], rank="1")
+    ranked = running_totals(pieces.drop("ids"), ["length", "doc_id", "piece", "ids_crc32", "serial"], rank="1")
     placed = derive(
         ranked.join(slots, "length").where("rank >= first_rank AND rank < first_rank + items"),
         sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
         offset="first_offset + (rank - first_rank) % per_sequence * length",
     )
+    if with_ids:
+        placed = placed.join(pieces.select("serial", "ids"), "serial")
     return placed.select(*pieces.drop("serial").columns, "sequence_id", "offset")
 
 

@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_length: int =
         with scratch(docs.sparkSession) as store_briefly:
             anchored = store_briefly(_anchored(texts, min_length, anchor_length))
             suspects = store(_as_passages(anchored.join(store_briefly(_homes(anchored, crowded)), "anchor")))
-        passages = store(_earliest_passages(texts, suspects, min_length))
+        listed = store(summarise(suspects, DOCUMENT_KEY, passages="collect_list(struct(home, turn, start, windows))"))
+        passages = store(_earliest_passages(texts, listed, min_length))
         indexed = _unmatched_at_homes(passages.where("home IS NOT NULL"), min_length)
         firsts = indexed.unionByName(_earliest_windows(passages.where("home IS NULL"), min_length))
         repeated = stored(_edges_between(suspects, firsts).withColumnRenamed("edges", edges))
@@ -108,8 +109,8 @@ def _as_passages(suspects: DataFrame) -> DataFrame:
     return summarise(stretches, keys, start="min(start)", windows="int(sum(windows))").drop("stretch")
 
 
-def _earliest_passages(texts: DataFrame, suspects: DataFrame, min_length: int) -> DataFrame:
-    listed = summarise(suspects, DOCUMENT_KEY, passages="collect_list(struct(home, turn, start, windows))")
+def _earliest_passages(texts: DataFrame, listed: DataFrame, min_length: int) -> DataFrame:
+    """Cut each document's listed passages out of its text, and keep the first of equal ones."""
     passages = texts.join(listed, list(DOCUMENT_KEY)).selectExpr(*texts.columns, "inline(passages)")
     passages = derive(passages, bytes=f"substr(bytes, start + 1, windows + {min_length - 1})")
     earliest = summarise(passages, ["home", "bytes"], place="min(struct(id, variant, start, turn))")

@@ -38,9 +38,8 @@ LOOSE_SHAPES = {
     "bearer": Shape(r"Bearer ([A-Za-z0-9+/_.=~-]{16,})", 1),
     "random": Shape(r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*?[0-9])(?=[\w-]*?[a-z])(?=[\w-]*?[A-Z])[\w-]++"),
 }
-# Words that mark a value as a stand-in for a secret.
-_PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}"
-_MIN_DISTINCT_CHARACTERS = 4
+# What marks a value as a stand-in for a secret: a telling word, or nothing but a few characters over and over.
+_PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}|^(.{1,3})\1++$"
 
 
 def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
@@ -68,7 +67,6 @@ def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     gaps = by_kind(lambda shape: f"split(text, {literal(shape.pattern)})")
     hits = hits.selectExpr(*carried, "kind", "found", f"{gaps} AS gaps")
     matches = hits.selectExpr(*carried, "kind", "posexplode(arrays_zip(found, gaps)) AS (place, hit)")
-    varied = f"size(array_distinct(split(value, ''))) >= {_MIN_DISTINCT_CHARACTERS}"
     return derive(matches.where("hit.found IS NOT NULL"), value=by_kind(secret_in)).selectExpr(
         *carried,
         "kind",
@@ -78,7 +76,7 @@ def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         "length(value) AS secret_length",
         f"if(length(value) >= {by_kind(lambda shape: shape.min_length)}, "
         "sha2(trim(TRAILING '.' FROM value), 256), NULL) AS secret",
-        f"{varied} AND NOT value RLIKE {literal(_PLACEHOLDER)} AS looks_live",
+        f"NOT value RLIKE {literal(_PLACEHOLDER)} AS looks_live",
     )
 
 

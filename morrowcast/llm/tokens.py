@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +22,10 @@ from morrowcast.llm.words import Words, blocks
 
 _REMEMBERED_WORDS = 1 << 20
 _BLOCK_BYTES = 1 << 22
-_BYTES_PER_CALL = 1 << 14
+# Most words are a run of these letters, with perhaps a run of these marks after it.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 
 
 @dataclass(frozen=True)
@@ -77,6 +82,27 @@ def _cut(doc_ids: pa.Array, ids: Ragged, max_length: int) -> pa.RecordBatch:
     )
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer hands its model for each letter and mark, if it prepares plain words character by character.
+
+    Those can then go straight to the model. Preparing them would cost several times as much as encoding.
+    """
+    characters = _LETTERS + _MARKS
+    added = tokenizer.get_added_tokens_decoder().values()
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(
+        not own.content.strip(characters) for own in added
+    ):
+        return None
+
+    def prepared(text: str) -> list[str]:
+        return [
+            piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
+        ]
+
+    spelling = {ord(character): "".join(prepared(character)) for character in characters}
+    return spelling if prepared(characters) == [_LETTERS.translate(spelling), _MARKS.translate(spelling)] else None
+
+
 class _Encoder:
     """A tokenizer with a bounded memory of the words it has encoded."""
 
@@ -84,6 +110,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._spelling = self._tokenizer.model, _plain_spelling(self._tokenizer)
         self._forget()
 
     def by_text(self, texts: pa.Array) -> Ragged:
@@ -93,11 +120,17 @@ class _Encoder:
     def by_word(self, texts: pa.Array) -> Ragged:
         words = Words(texts)
         places = self._places_of(words.vocabulary)
-        ids = self._ids.take(places[words.ids])
+        ids = Ragged.of(self._ids.take(places[words.ids]))
         return Ragged(ids.values, np.bincount(words.owners, ids.lengths, len(texts)))
 
+    def _encode_word(self, word: str) -> list[int]:
+        if self._spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+            runs = filter(None, plain.groups())
+            return [token.id for run in runs for token in self._model.tokenize(run.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), Ragged(np.zeros(0, np.int32), np.zeros(0))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def _places_of(self, words: pa.Array) -> np.ndarray:
         """Where the distinct words are in the memory, after adding those that it lacks."""
@@ -109,11 +142,7 @@ class _Encoder:
         missing = np.flatnonzero(places[:-1] < 0)
         places[missing] = len(found) + np.arange(len(missing))
 
-        new, values, lengths = words.take(missing).cast(pa.string()), [self._ids.values], [self._ids.lengths]
-        for block in blocks(new, _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode(new[block].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            values.append(np.array(encoded.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new[block])))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = Ragged(np.concatenate(values), np.concatenate(lengths))
+        new = words.take(missing).cast(pa.string())
+        encoded = pa.array(map(self._encode_word, new.to_numpy(zero_copy_only=False)), self._ids.type)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, encoded])
         return places

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from morrowcast.kernels.ragged import Ragged
+from morrowcast.llm.tables import stored
 from morrowcast.llm.words import GOLDEN, Words, blocks, distinct_per_text, fingerprints, run_starts, scrambled, slices
 from morrowcast.operators.frames import summarise
 
@@ -83,7 +84,7 @@ def fit_weigher(texts: DataFrame, width: int, smoothing: float) -> Weigher:
         return pa.table({"hash": hashes, "documents": counts}).filter(counts >= max(parts, 2))
 
     counted = texts.select("text").mapInArrow(count_in_blocks, "part long, hashes array<long>, counts array<int>")
-    common = counted.groupBy("part").applyInArrow(add_up, "hash long, documents long")
+    common = stored(counted.groupBy("part").applyInArrow(add_up, "hash long, documents long"))
     return _as_weigher(common.toArrow().sort_by("hash"), width, max(documents, 1), smoothing)
 
 

@@ -26,7 +26,7 @@ from morrowcast.errors import SettingsError, require_integer
 from morrowcast.functions.sql import aliased, literal
 from morrowcast.kernels.ragged import nested_lists
 from morrowcast.llm.components import connected_components
-from morrowcast.llm.shingles import Sampler, Weigher, band_keys, fit_weigher, similarities
+from morrowcast.llm.shingles import NO_SAMPLE, Sampler, Weigher, band_keys, fit_weigher, similarities
 from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, Store, attach, scratch, shipped, stored
 from morrowcast.llm.words import blocks
 from morrowcast.operators.frames import derive, summarise
@@ -111,12 +111,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _signatures(rows: DataFrame, weigher: Callable[[], Weigher], similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(similarity.bands * similarity.band_samples, similarity.seed)
+        sampler = Sampler(similarity.bands * similarity.band_samples, weigher().idf[-1], similarity.seed)
         for batch in batches:
             for block in blocks(batch["text"]):
                 some = batch[block]
                 samples = sampler.sample(weigher().weigh(some["text"]), len(some))
-                some = some.drop_columns("text").append_column("has_words", pa.array(samples.any(axis=1)))
+                some = some.drop_columns("text").append_column("has_words", pa.array(samples[:, 0] != NO_SAMPLE))
                 yield some.append_column("buckets", nested_lists(band_keys(samples, similarity.bands)))
 
     schema = "digest binary, id long, doc_id long, bytes int, has_words boolean, buckets array<long>"

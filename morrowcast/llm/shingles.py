@@ -15,9 +15,11 @@ from morrowcast.llm.tables import stored
 from morrowcast.llm.words import GOLDEN, Words, blocks, distinct_per_text, fingerprints, run_starts, scrambled, slices
 from morrowcast.operators.frames import summarise
 
+NO_SAMPLE = np.uint64(2**64 - 1)
+
 # Shingles are counted in parts of this much text. One that fewer documents have than there are parts is rare.
 _BYTES_PER_PART = 1 << 23
-_VARIATE_BITS = 16
+_LOW_BITS = np.uint64(2**32 - 1)
 _SHINGLES_IN_CACHE = 1 << 14
 # Weights are multiples of this, so their sums are exact in any order.
 _WEIGHT_UNIT = 2.0**-10
@@ -94,39 +96,54 @@ def _as_weigher(common: pa.Table, width: int, documents: int, smoothing: float)
     return Weigher(width, common["hash"].to_numpy(), np.rint(idf / _WEIGHT_UNIT) * _WEIGHT_UNIT)
 
 
+def _exponential(bits: np.ndarray) -> np.ndarray:
+    """A finite, positive, standard exponential variate that rises with its 32 random bits."""
+    return -np.log1p((bits.view(np.int64).astype(np.float32) + 0.5) * np.float32(2.0**-55 - 2.0**-32))
+
+
+def _outcomes(hashes: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+    """The bits of Ioffe's ``ln a = ln c - r * (t - beta + 1)``, followed by bits of the hash that tell shingles apart.
+
+    Three exponentials give the independent variates: ``c = head + tail`` and ``r = below + ln(c / head)``
+    are Gamma(2, 1), and ``beta = below / r`` is uniform. That leaves ``ln a = ln head - r * t``.
+    """
+    further = scrambled(hashes)
+    head, tail, below = map(_exponential, (hashes >> 32, further >> 32, further & _LOW_BITS))
+    r = below + np.log1p(tail / head)
+    t = np.floor((log_weights + below) / r)
+    # The constant keeps the number positive, so that its bits sort as it does.
+    return (64 + np.log(head) - r * t).view(np.uint32).astype(np.uint64) << 32 | hashes & _LOW_BITS
+
+
 class Sampler:
     """Improved consistent weighted sampling (Ioffe, 2010).
 
-    Two texts agree in a sample with a probability equal to their weighted Jaccard similarity. The three
-    variates of a shingle and a sample are not drawn anew but read from a table, at a place that their hash gives.
+    Two texts agree in a sample with a probability equal to their weighted Jaccard similarity. The variates
+    of a shingle and a sample come from their joint hash, in such a way that at ``usual_weight`` the outcome
+    rises with that hash. Among a text's many shingles of that weight, only the least hash needs any arithmetic.
     """
 
-    def __init__(self, count: int, seed: int) -> None:
-        random = np.random.default_rng(seed)
-        (r, c), beta = random.gamma(2, size=(2, 1 << _VARIATE_BITS)), random.random(1 << _VARIATE_BITS)
-        # ln a = ln c - r * (t - beta + 1). The constant keeps it positive, so that its bits sort as it does.
-        self._r, self._beta, self._base = np.float32([r, beta, 128 + np.log(c) - r * (1 - beta)])
-        self._multipliers = random.integers(0, 2**64, count, np.uint64) | np.uint64(1)
+    def __init__(self, count: int, usual_weight: float, seed: int) -> None:
+        self._usual_weight = usual_weight
+        self._multipliers = np.random.default_rng(seed).integers(0, 2**64, count, np.uint64) | np.uint64(1)
 
     def sample(self, shingles: Shingles, texts: int) -> np.ndarray:
-        """A row per text, with a number per sample that names the drawn shingle and its level; 0 without shingles."""
-        samples = np.zeros((texts, len(self._multipliers)), np.uint64)
-        bounds = np.append(run_starts(shingles.owners), len(shingles.owners))
+        """A row per text, with a number per sample that names the drawn shingle and its level, or ``NO_SAMPLE``."""
+        log_weights = np.log(shingles.tf * shingles.idf / self._usual_weight).astype(np.float32)
+        least = self._least(shingles, log_weights == 0, texts, lambda hashes, _: hashes)
+        others = self._least(shingles, log_weights != 0, texts, lambda hashes, own: _outcomes(hashes, log_weights[own]))
+        return np.where(least == NO_SAMPLE, others, np.minimum(_outcomes(least, np.float32(0)), others))
+
+    def _least(self, shingles: Shingles, chosen: np.ndarray, texts: int, value: Callable) -> np.ndarray:
+        """By text and sample, the least ``value`` of the chosen shingles' joint hashes and indexes."""
+        least, chosen = np.full((texts, len(self._multipliers)), NO_SAMPLE), np.flatnonzero(chosen)
+        bounds = np.append(run_starts(shingles.owners[chosen]), len(chosen))
         for some in slices(np.diff(bounds), _SHINGLES_IN_CACHE):
-            own = slice(bounds[some.start], bounds[some.stop])
-            log_weights = np.log(shingles.tf[own] * shingles.idf[own]).astype(np.float32)
-            drawn = self._draw(shingles.hashes[own].view(np.uint64), log_weights, bounds[some] - own.start)
-            samples[shingles.owners[bounds[some]]] = np.transpose(list(drawn))
-        return samples
-
-    def _draw(self, hashes: np.ndarray, log_weights: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        entries = hashes.astype("<u8")
-        log_a = entries.view("<f4")[1::2]
-        for multiplier in self._multipliers:
-            places = (hashes * multiplier >> 64 - _VARIATE_BITS).view(np.int64)
-            r, beta, base = (table.take(places, mode="wrap") for table in (self._r, self._beta, self._base))
-            log_a[:] = base - r * np.floor(log_weights / r + beta)
-            yield np.minimum.reduceat(entries, starts)
+            own, starts = chosen[bounds[some.start] : bounds[some.stop]], bounds[some] - bounds[some.start]
+            hashes = shingles.hashes[own].view(np.uint64)
+            minima = [np.minimum.reduceat(value(hashes * factor, own), starts) for factor in self._multipliers]
+            least[shingles.owners[own[starts]]] = np.transpose(minima)
+        return least
 
 
 def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:

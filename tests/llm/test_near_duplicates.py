@@ -54,10 +54,12 @@ def docs() -> list[Doc]:
     return [Doc(number, text) for number, text in zip(chance.sample(range(999), len(texts)), texts)] + odd_docs()
 
 
-def test_samples_agree_as_often_as_the_exact_weighted_similarity_says():
+@pytest.mark.parametrize("usual_weight", [3.0, 1.0])
+def test_samples_agree_as_often_as_the_exact_weighted_similarity_says(usual_weight):
     texts = [prose(1, 100), edited(prose(1, 100), [20, 70]), "", prose(1, 100) + " la" * 200, "la " * 300, prose(2)]
+    texts.append(f"{prose(1, 100)} {prose(1, 70)}")
     shingles = Weigher(5, np.zeros(0, np.int64), np.array([3.0])).weigh(pa.array(texts))
-    samples = Sampler(3000, seed=0).sample(shingles, len(texts))
+    samples = Sampler(3000, usual_weight, seed=0).sample(shingles, len(texts))
     for probe, exact in zip([0, 3], similarities(shingles, len(texts), np.array([0, 3]))):
         assert exact == pytest.approx([jaccard(shingle_counts(texts[probe]), shingle_counts(text)) for text in texts])
         assert (samples == samples[probe]).mean(axis=1) == pytest.approx(exact, abs=0.03)

@@ -160,8 +160,8 @@ class _Linker:
         grids = summarise(
             circles,
             ["circle"],
-            height=f"sum(if(is_probe, bytes, 0)) DIV {tile_bytes} + 1",
-            width=f"sum(bytes) DIV {tile_bytes} + 1",
+            height=f"least(sum(if(is_probe, bytes, 0)) DIV {tile_bytes} + 1, count_if(is_probe))",
+            width=f"least(sum(bytes) DIV {tile_bytes} + 1, count(*))",
             is_mixed="bool_or(is_probe) AND count(*) > 1",
         )
         row, column = "pmod(xxhash64(digest), height)", "pmod(xxhash64(digest), width)"

@@ -116,6 +116,12 @@ def numbered(rows: DataFrame, name: str = "serial") -> DataFrame:
     return stored(derive(rows, **{name: "monotonically_increasing_id()"}))
 
 
+def thinned(rows: DataFrame, about: int, lot: str) -> DataFrame:
+    """The rows of least ``lot``, a 64-bit hash, and ``about`` so many. An exact top of these has little to merge."""
+    count = rows.count()
+    return rows if count <= about else rows.where(f"{lot} < {2**64 * about // count - 2**63}")
+
+
 def running_totals(rows: DataFrame, order: Sequence[str], **values: str) -> DataFrame:
     """Add each value's sum over all rows up to and including this one, in the order of the named columns.
 

@@ -20,7 +20,7 @@ from morrowcast.errors import require_integer
 from morrowcast.functions.sql import quote
 from morrowcast.kernels.ragged import Ragged, nested_lists
 from morrowcast.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from morrowcast.llm.tables import TEXT, spare_name, stored
+from morrowcast.llm.tables import TEXT, spare_name, stored, thinned
 from morrowcast.llm.words import Words, blocks, distinct_per_text, fingerprints
 from morrowcast.operators.frames import derive, summarise
 
@@ -90,7 +90,8 @@ def fit_severity(
     require_integer("max_rows", max_rows, 1)
     require_integer("max_features", max_features, 1)
     graded = summarise(labels, ["doc_id"], grade=f"max(int({quote(grade_column)}))").where("grade >= 0")
-    chosen = graded.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    usable = stored(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = thinned(usable, 2 * max_rows, "xxhash64(doc_id)").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
     sample = stored(summarise(labelled, ["doc_id", "grade"], text="max(text)"))
     cues = _select_cues(sample, max_features)

@@ -16,7 +16,7 @@ _POINTS_PER_CHUNK = 200_000
 # With fewer values than this in each step, a recursion costs more in overhead than in arithmetic.
 _NARROW_STEP = 128
 # A fit has converged when a step changes its information criterion by less than this.
-_SMALLEST_GAIN = 0.1
+_SMALLEST_GAIN = 1e-3
 _DAMPING = 1e-3
 # A polynomial takes the first of these shares of its step that keeps it stable.
 _SHRINKAGES = np.array([1, 0.8, 0.5, 0.25, 0.07, 0.01, 0])

@@ -27,9 +27,8 @@ def _effects(targets: Ragged, features: Ragged, season: int) -> np.ndarray:
     spans[spans == 0] = np.inf
     columns = np.concatenate([regressors / spans, target[:, None]], axis=1)
     for phase in range(season):
-        columns[..., phase::season] -= columns[..., phase::season].mean(
-            2, where=exists[..., phase::season], keepdims=True
-        )
+        alike = columns[..., phase::season]
+        alike -= alike.mean(axis=2, where=exists[..., phase::season], keepdims=True)
     products = (columns * exists) @ columns.swapaxes(1, 2)
     ridge = _RIDGE * targets.lengths[:, None, None] * np.eye(regressors.shape[1])
     return (np.linalg.solve(products[:, :-1, :-1] + ridge, products[:, :-1, -1:]) / spans)[:, :-1, 0]
@@ -49,9 +48,8 @@ def feature_effects(season: int, feature_count: int):
             own = targets.take(rows)
             features = Ragged.of(feature_values.take(rows).flatten())
             known = np.repeat(own.lengths, feature_count)
-            effects[rows] = _effects(
-                own, Ragged(features.values[features.places < features.each(known)], known), season
-            )
+            past = Ragged(features.values[features.places < features.each(known)], known)
+            effects[rows] = _effects(own, past, season)
         return nested_lists(effects)
 
     return linear_effects
@@ -66,6 +64,8 @@ def _coefficients(responses: np.ndarray, regressors: np.ndarray) -> np.ndarray:
 def _ocsb_fit(series: Ragged, season: int, lags: int, most_lags: int) -> np.ndarray:
     """The residual variance, the t-value and whether the tested regressor varies, on the periods that all lags have."""
     values, places = _rows(series)
+    # Scaling by a power of two rounds nothing, and keeps the squares of huge values finite.
+    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     stepwise, seasonal = values - np.roll(values, 1, axis=1), values - np.roll(values, season, axis=1)
     used = places > season + most_lags
 
@@ -83,9 +83,8 @@ def _ocsb_fit(series: Ragged, season: int, lags: int, most_lags: int) -> np.ndar
     with np.errstate(divide="ignore", invalid="ignore"):
         residual = total - np.where(spread > floor, shared * shared / spread, 0)
         statistic = shared / np.sqrt(spread * residual / (equations - lags - 2))
-    return np.stack(
-        [residual / equations, np.where(np.minimum(spread, residual) > floor, statistic, np.nan), spread > floor]
-    )
+    statistic[np.minimum(spread, residual) <= floor] = np.nan
+    return np.stack([residual / equations, statistic, spread > floor])
 
 
 def ocsb_fits(season: int, lag_orders: Sequence[int], min_length: int):

@@ -8,7 +8,7 @@ No bucket is capped, and none is expanded into its pairs:
 1. Exact copies are one text from the start.
 2. Each text is compared with the leader of its bucket. That settles most buckets in linear time.
 3. In the others, a text drops out if too little of its weight occurs in any other class. That exact bound
-   removes documents that only share boilerplate.
+   removes documents that only share boilerplate, and copies that were edited too much.
 4. The remaining strays are compared with the rest of their buckets in tiles of bounded size. A tile
    emits only links that join two classes.
 """
@@ -33,6 +33,7 @@ from morrowcast.operators.frames import derive, summarise
 
 _DIGEST = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 _COPY_KEY = {"digest": _DIGEST, "id": DOCUMENT_KEY["id"]}
+_LINK = pa.struct({"one": pa.binary(), "other": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         roots = connected_components(linker.links(_around_leaders(members, store)), store)
         unsettled = store(_around_main_classes(store(_labelled(members, roots)), store))
-        hopeful = store(unsettled.join(linker.within_reach(unsettled), "digest", "left_semi"))
-        roots = connected_components(linker.links(hopeful).union(roots), store)
+        roots = connected_components(linker.links(linker.within_reach(unsettled)).union(roots), store)
 
         labelled = store(_labelled(distinct.select("digest", "id", "doc_id", "copies"), roots))
         classes = store(
@@ -176,14 +176,15 @@ class _Linker:
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [pair for tile in batch["entries"] for pair in _link_tile(tile.values, weigher(), threshold)]
-                yield pa.RecordBatch.from_struct_array(
-                    pa.array(found, pa.struct({"one": pa.binary(), "other": pa.binary()}))
-                )
+                yield pa.RecordBatch.from_struct_array(pa.array(found, _LINK))
 
         return tiles.mapInArrow(link, "one binary, other binary")
 
     def within_reach(self, circles: DataFrame) -> DataFrame:
-        """The texts that have enough of their weight in shingles of other classes to be similar to any of them."""
+        """The circles without the texts that cannot be similar to any text of another class.
+
+        At best, a text shares all its shingles that other classes have at all, with the lightest text of its circle.
+        """
         weigher = self.weigher
 
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +202,14 @@ class _Linker:
         reach = summarise(
             shingles.drop("class_hash").join(self.store(spread), "shingle", "left"),
             ["digest"],
-            share="sum(if(is_shared, weight, 0)) / sum(weight)",
+            shared="sum(if(is_shared, weight, 0))",
+            total="sum(weight)",
         )
-        return self.store(reach.where(f"share >= {literal(self.similarity.threshold)}"))
+        threshold = literal(self.similarity.threshold)
+        hopeful = self.store(circles.join(reach.where(f"shared / total >= {threshold}"), "digest"))
+        lightest = self.store(summarise(hopeful, ["circle"], lightest="min(total)"))
+        best = "shared / (total + greatest(lightest - shared, 0))"
+        return self.store(hopeful.join(lightest, "circle").where(f"{best} >= {threshold}").select(*circles.columns))
 
 
 def _link_tile(entries: pa.StructArray, weigher: Weigher, threshold: float) -> Iterator[tuple[bytes, bytes]]:

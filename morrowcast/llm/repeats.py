@@ -4,7 +4,7 @@ The corpus is indexed in many small parts, which are chosen so that equal window
 
 1. Every window has an anchor. Windows whose anchor occurs once in the corpus cannot be repeats.
 2. The others travel, as whole passages, to their anchor's home: its place in the document of least hash.
-   So a home gathers the copies and near copies of one stretch of text. Equal passages travel once.
+   So a home gathers the copies and near copies of one stretch of text.
 3. At each home, earlier passages are put in a run-length Burrows-Wheeler index, and later ones are
    streamed against it. A matching statistic of a window's length marks a repeat.
 
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_length: int =
             anchored = store_briefly(_anchored(texts, min_length, anchor_length))
             suspects = store(_as_passages(anchored.join(store_briefly(_homes(anchored, crowded)), "anchor")))
         listed = store(summarise(suspects, DOCUMENT_KEY, passages="collect_list(struct(home, turn, start, windows))"))
-        passages = store(_earliest_passages(texts, listed, min_length))
+        passages = store(_cut_passages(texts, listed, min_length))
         indexed = _unmatched_at_homes(passages.where("home IS NOT NULL"), min_length)
         firsts = indexed.unionByName(_earliest_windows(passages.where("home IS NULL"), min_length))
         repeated = stored(_edges_between(suspects, firsts).withColumnRenamed("edges", edges))
@@ -109,17 +109,15 @@ def _as_passages(suspects: DataFrame) -> DataFrame:
     return summarise(stretches, keys, start="min(start)", windows="int(sum(windows))").drop("stretch")
 
 
-def _earliest_passages(texts: DataFrame, listed: DataFrame, min_length: int) -> DataFrame:
-    """Cut each document's listed passages out of its text, and keep the first of equal ones."""
+def _cut_passages(texts: DataFrame, listed: DataFrame, min_length: int) -> DataFrame:
     passages = texts.join(listed, list(DOCUMENT_KEY)).selectExpr(*texts.columns, "inline(passages)")
-    passages = derive(passages, bytes=f"substr(bytes, start + 1, windows + {min_length - 1})")
-    earliest = summarise(passages, ["home", "bytes"], place="min(struct(id, variant, start, turn))")
-    return earliest.select("home", "bytes", "place.*")
+    return derive(passages, bytes=f"substr(bytes, start + 1, windows + {min_length - 1})")
 
 
 def _earliest_windows(passages: DataFrame, min_length: int) -> DataFrame:
-    """The first place of each distinct window, which travels as a 128-bit fingerprint."""
-    windows = passages.selectExpr("*", f"explode(sequence(0, length(bytes) - {min_length})) AS shift")
+    """The first place of each distinct window. Equal passages are combined, and windows travel as 128-bit hashes."""
+    distinct = summarise(passages, ["bytes"], place="min(struct(id, variant, start))")
+    windows = distinct.selectExpr("bytes", "place.*", f"explode(sequence(0, length(bytes) - {min_length})) AS shift")
     halves = [f"xxhash64({half}, substr(bytes, shift + 1, {min_length}))" for half in (0, 1)]
     earliest = summarise(windows, halves, place="min(struct(id, variant, start + shift AS start))")
     return earliest.selectExpr("place.*", "1 AS windows")
@@ -140,7 +138,7 @@ def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
                 found = (starts.to_numpy()[passage] + shift).astype(np.int32), windows.astype(np.int32)
                 yield pa.record_batch([ids.take(passage), variants.take(passage), *found], _STRETCH)
 
-    gathered = "sort_array(collect_list(struct(id, variant, turn, start, bytes)))"
+    gathered = "sort_array(collect_set(struct(id, variant, turn, start, bytes)))"
     homes = summarise(passages, ["home"], passages=gathered, size="sum(length(bytes))")
     return homes.mapInArrow(match, "id long, variant long, start int, windows int")
 

@@ -22,7 +22,7 @@ from morrowcast.functions.sql import literal
 from morrowcast.llm.personal_examples import made_up_examples
 from morrowcast.llm.segments import TRIGGER
 from morrowcast.llm.semi_markov import Span, Tagger, fit_tagger
-from morrowcast.llm.tables import TEXT, masked_text, shipped
+from morrowcast.llm.tables import TEXT, masked_text, shipped, thinned
 from morrowcast.llm.words import blocks
 from morrowcast.operators.frames import derive
 
@@ -48,8 +48,10 @@ def fit_corpus_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> T
     tagger too, trained on a built-in sentence.
     """
     require_integer("examples", examples, 1)
-    start = f"int(pmod(xxhash64({literal(seed)}, text), greatest(length(text) - {_PASSAGE_CHARACTERS}, 1))) + 1"
-    passages = docs.selectExpr(f"explode(array(substr({TEXT}, {start}, {_PASSAGE_CHARACTERS}))) AS passage")
+    lot = f"xxhash64({literal(seed)}, text)"
+    start = f"int(pmod({lot}, greatest(length(text) - {_PASSAGE_CHARACTERS}, 1))) + 1"
+    passage = f"explode(array(substr({TEXT}, {start}, {_PASSAGE_CHARACTERS}))) AS passage"
+    passages = thinned(docs, 2 * examples, lot).selectExpr(passage).distinct()
     drawn = passages.where(f"NOT passage RLIKE {literal(TRIGGER)}").orderBy(F.xxhash64("passage")).limit(examples)
     return fit_tagger(made_up_examples([row.passage for row in drawn.collect()], examples, seed))
 

@@ -14,6 +14,7 @@ from morrowcast.llm.near_duplicates import drop_near_duplicates
 from morrowcast.llm.packing import pack_documents
 from morrowcast.llm.quality import check_rules, judge_by_host
 from morrowcast.llm.queries import MIX, SEQUENCE_LENGTH, word_vocabulary
+from morrowcast.llm.tables import stored
 from morrowcast.operators.frames import type_of
 
 _READ_COLUMNS = ("doc_id", "text", "source")
@@ -28,7 +29,7 @@ def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a rule, as null and empty texts do, or whose source mostly does."""
-    return _keeping_columns(docs, lambda rows: judge_by_host(check_rules(rows)).where("kept"))
+    return _keeping_columns(docs, lambda rows: judge_by_host(stored(check_rules(rows))).where("kept"))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

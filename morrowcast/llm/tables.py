@@ -24,18 +24,25 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # What tells documents apart and orders them, even where ids are null or repeated. Neither part is ever null.
 DOCUMENT_KEY = {"id": f"coalesce(bigint(doc_id), {2**63 - 1})", "variant": "xxhash64(doc_id IS NULL, text)"}
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing will read the shuffle files behind a written table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are long, and a batch is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table, and have Spark release the shuffle files behind it at once, as nothing will read them again."""
+    """Write a table, under those of the settings above that the session leaves open."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    borrowed = [name for name in _WHILE_WRITING if settings.get(name, None) is None]
+    for name in borrowed:
+        settings.set(name, _WHILE_WRITING[name])
     try:
         return write_table(rows, path, compression="zstd")
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name in borrowed:
+            settings.unset(name)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from itertools import accumulate
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
 from morrowcast.llm.components import connected_components
@@ -36,6 +37,15 @@ def test_scratch_tables_go_at_the_end_and_stored_ones_stay(spark):
     assert lasting.count() == 3
 
 
+def test_storing_borrows_open_settings_and_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    texts = session.range(0, 40, 1, 1).selectExpr("repeat(string(id % 10), 1 << 20) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"rows": [len(own)]}) for own in batches), "rows long")
+    assert max(row.rows for row in stored(sizes).collect()) <= 8
+    assert session.conf.getAll == before
+
+
 def test_overlapping_spans_share_a_mask(spark):
     spans = ", ".join(f"named_struct('kind', '{k}', 'start', {s}, 'end', {e})" for k, s, e in ["b35", "a14", "c78"])
     rows = spark.sql(f"SELECT '🙂123456789' AS text, array({spans}) AS spans")

@@ -153,8 +153,9 @@ def _layers(home_sizes: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.
 def unmatched_stretches(passages: Ragged, homes: np.ndarray, layers: np.ndarray, min_length: int) -> np.ndarray:
     """The passage, first window and window count of every stretch that occurs in no lower layer of its home.
 
-    As in a merge sort, neighbouring layers are paired: the lower is indexed, the upper is streamed
-    against it, and what stays unmatched joins the lower. All homes and pairs share one index per step.
+    First all others are streamed against the lowest layer, which leaves little of its copies. Then, as in
+    a merge sort, neighbouring layers are paired: the lower is indexed, the upper is streamed against it,
+    and what stays unmatched joins the lower. All homes and pairs share one index per step.
     """
     stretches = np.stack([np.arange(len(homes)), np.zeros_like(homes), passages.lengths - min_length + 1])
 
@@ -164,8 +165,11 @@ def unmatched_stretches(passages: Ragged, homes: np.ndarray, layers: np.ndarray,
         data = passages.values[parts.each(passages.starts[passage] + shift) + parts.places]
         return tagged(Ragged(data, parts.lengths), pairs[chosen])
 
-    for step in range(int(layers.max()).bit_length()):
-        layer = layers[stretches[0]] >> step
+    # Past the first step, the lowest layer sits alone in its pair, and the others begin at a power of two.
+    steps = int(max(layers.max() - 1, 0)).bit_length()
+    later = np.where(layers > 0, layers - 1 + (2 << steps), 0)
+    for merged in (np.minimum(layers, 1), *(later >> step for step in range(steps))):
+        layer = merged[stretches[0]]
         pairs, is_upper = np.unique(homes[stretches[0]] << 32 | layer >> 1, return_inverse=True)[1], layer % 2 == 1
         indexed, streamed = ~is_upper & np.isin(pairs, pairs[is_upper]), is_upper & np.isin(pairs, pairs[~is_upper])
         if not streamed.any():

@@ -66,14 +66,17 @@ class RunLengthIndex:
         All patterns are read backwards, in step. Each carries a row of the transform, that row's text
         position, and the length of its match there.
         """
-        longest_first = np.argsort(-patterns.lengths)
-        places = (patterns.starts + patterns.lengths)[longest_first]
+        # In the order of their collections, the patterns look up neighbouring runs one after the other.
+        order = np.argsort(patterns.values[patterns.starts])
+        starts, places = patterns.starts[order], (patterns.starts + patterns.lengths)[order]
         rows, samples, matched = np.zeros((3, len(places)), np.int64)
         statistics = np.zeros(len(patterns.values), np.int32)
-        for count in np.searchsorted(-patterns.lengths[longest_first], -np.arange(patterns.lengths.max(initial=0))):
-            places, samples, matched = places[:count] - 1, samples[:count], matched[:count]
+        for _ in range(patterns.lengths.max(initial=0)):
+            unread = places > starts
+            starts, places = starts[unread], places[unread] - 1
+            rows, samples, matched = rows[unread], samples[unread], matched[unread]
             symbols = patterns.values[places]
-            wanted = symbols << _ROW_BITS | rows[:count]
+            wanted = symbols << _ROW_BITS | rows
             runs = self.keys.searchsorted(wanted, "right") - 1
             depths = wanted - self.keys[runs]
             lost = np.flatnonzero((depths >= self.lengths[runs]) | (matched == 0))

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from morrowcast.functions.sql import quote_all
+from morrowcast.functions.sql import quote_all, struct_of
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import LOOKUP_SALTS
 from morrowcast.runtime import estimated_bytes, shared_folder, work_folder
@@ -24,6 +24,7 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # What tells documents apart and orders them, even where ids are null or repeated. Neither part is ever null.
 DOCUMENT_KEY = {"id": f"coalesce(bigint(doc_id), {2**63 - 1})", "variant": "xxhash64(doc_id IS NULL, text)"}
 
+_CHUNK_LENGTH = 256
 _WHILE_WRITING = {
     # Nothing will read the shuffle files behind a written table again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -152,12 +153,20 @@ def span_list(spans: str) -> str:
 
 
 def masked_text(spans: str) -> str:
-    """The text with ``[KIND]`` in place of each span. Spans that overlap share the mask of the first."""
-    ordered = f"array_sort(transform({spans}, span -> struct(span.start AS start, span.end AS end, span.kind AS kind)))"
-    gap = f"substr({TEXT}, state.at + 1, span.start - state.at)"
-    step = f"""named_struct(
-        'done', if(span.start < state.at, state.done, concat(state.done, {gap}, '[', upper(span.kind), ']')),
-        'at', greatest(state.at, int(span.end)))"""
-    masked = f"""aggregate({ordered}, named_struct('done', '', 'at', 0), (state, span) -> {step},
-        state -> concat(state.done, substr({TEXT}, state.at + 1)))"""
-    return f"if(size({spans}) > 0, {masked}, text)"
+    """The text with ``[KIND]`` in place of each span. Spans that overlap share the mask of the first.
+
+    With starts and ends sorted apart, a span overlaps an earlier one just if it starts before the previous
+    end. The text between spans is read from chunks, since finding a code point means scanning up to it.
+    So the time is linear, however many spans a long text has.
+    """
+    parts = {
+        "spans": f"sort_array(transform({spans}, s -> struct(int(s.start) AS start, s.end AS end, s.kind AS kind)))",
+        "ends": f"sort_array(array_prepend(transform({spans}, s -> int(s.end)), 0))",
+        "chunks": f"regexp_extract_all({TEXT}, '(?s).{{1,{_CHUNK_LENGTH}}}', 0)",
+    }
+    numbers = f"sequence(own.ends[n] DIV {_CHUNK_LENGTH}, span.start DIV {_CHUNK_LENGTH})"
+    chunks = f"array_join(transform({numbers}, number -> get(own.chunks, int(number))), '')"
+    gap = f"substr({chunks}, own.ends[n] % {_CHUNK_LENGTH} + 1, span.start - own.ends[n])"
+    piece = f"if(span.start < own.ends[n], '', concat({gap}, '[', upper(span.kind), ']'))"
+    masked = f"array_join(transform(own.spans, (span, n) -> {piece}), '') || substr({TEXT}, array_max(own.ends) + 1)"
+    return f"if(size({spans}) > 0, transform(array({struct_of(parts)}), own -> {masked})[0], text)"

@@ -1,4 +1,5 @@
-from itertools import accumulate
+import random
+from itertools import accumulate, product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -52,6 +53,27 @@ def test_overlapping_spans_share_a_mask(spark):
     assert rows.selectExpr(masked_text("spans")).first()[0] == "🙂[A]56[C]89"
 
 
+def plainly_masked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    pieces, reached = [], 0
+    for start, end, kind in sorted(spans):
+        if start >= reached:
+            pieces += [text[reached:start], f"[{kind.upper()}]"]
+        reached = max(reached, end)
+    return "".join(pieces) + text[reached:]
+
+
+def test_nested_touching_and_distant_spans_are_masked_as_by_a_plain_scan(spark):
+    chance, cases = random.Random(0), []
+    for length, count in [*product((1, 9, 256, 512, 2000), range(12)), (1_000_000, 100_000)]:
+        starts = chance.choices(range(length), k=count)
+        spans = [(start, min(start + chance.choice((1, 2, 20)), length), chance.choice("ab")) for start in starts]
+        cases.append(("".join(chance.choices("ab \n\ré語🙂", k=length)), spans))
+    schema = "text string, spans array<struct<start: long, end: long, kind: string>>"
+    rows = spark.createDataFrame([*cases, (None, []), ("", []), ("a", None)], schema)
+    masked = [row[0] for row in rows.selectExpr(masked_text("spans")).collect()]
+    assert masked == [*(plainly_masked(*case) for case in cases), None, "", "a"]
+
+
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     path = [number * 29 % 64 for number in range(64)]
     links = [*zip(path, path[1:]), *((150, leaf) for leaf in range(100, 200)), (300, 300)]

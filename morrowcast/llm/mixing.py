@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame
 
 from morrowcast.errors import SettingsError, require_integer
 from morrowcast.functions.sql import literal, quote
-from morrowcast.llm.tables import DOCUMENT_KEY, attach, look_up, numbered, other_columns_hash, running_totals, stored
+from morrowcast.llm.tables import (
+    DOCUMENT_KEY,
+    attach,
+    look_up,
+    numbered,
+    other_columns_hash,
+    running_totals,
+    spare_name,
+    stored,
+)
 from morrowcast.operators.frames import derive, summarise
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -43,10 +52,19 @@ class Mix:
             "doc_id", "size", "source_size", "target", "size * coalesce(draws, 0) AS taken", "source"
         )
 
-    def documents(self) -> DataFrame:
-        """The input's rows once per draw, with ``epoch`` and ``position``. Sort by the latter to train."""
-        draws = self.stream.select(*DOCUMENT_KEY, "epoch", "position")
-        return attach(self.docs, draws, _row_key(self.docs), "inner", once=True)
+    def documents(self, part_draws: int = 10_000) -> DataFrame:
+        """The input's rows once per draw, with ``epoch`` and ``position``. Sort by the latter to train.
+
+        Identical rows are shuffled as one. Where they have more than ``part_draws`` draws, those are dealt
+        into parts that each get their own copy of the row. That spreads the work, and changes no result.
+        """
+        require_integer("part_draws", part_draws, 1)
+        key, draws = _row_key(self.docs), self.stream.select(*DOCUMENT_KEY, "epoch", "position")
+        crowded = stored(summarise(draws, key, draws="count(*)").where(f"draws > {part_draws}"))
+        if crowded.isEmpty():
+            return attach(self.docs, draws, key, "inner", once=True)
+        ordinary = attach(self.docs, draws.join(crowded, list(key), "left_anti"), key, "inner", once=True)
+        return ordinary.unionByName(_drawn_in_parts(self.docs, draws, crowded, part_draws))
 
 
 def mix_sources(
@@ -99,6 +117,18 @@ def _row_key(docs: DataFrame) -> dict[str, str]:
     return DOCUMENT_KEY | {"variant": f"xxhash64(text, {other_columns_hash(docs)})"}
 
 
+def _drawn_in_parts(docs: DataFrame, draws: DataFrame, crowded: DataFrame, part_draws: int) -> DataFrame:
+    """The crowded rows once per draw, by a salted join. No row has more parts than a shuffle has tasks."""
+    key, part = _row_key(docs), spare_name(docs)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = crowded.selectExpr(*key, f"least(ceil(draws / {part_draws}), {tasks}) AS parts")
+    parts = crowded.selectExpr(*key, f"explode(sequence(0L, parts - 1)) AS {part}")
+    copies = attach(attach(docs, crowded.drop("parts"), key, "left_semi"), parts, key, "inner", once=True)
+    dealt = derive(draws.join(crowded, list(key)), part="pmod(xxhash64(position), parts)").drop("parts")
+    # Broadcasting the draws would put them all beside the copies, in one task again.
+    return attach(copies, dealt.hint("merge"), key | {"part": part}, "inner").drop(part)
+
+
 def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
     totals = derive(summarise(sizes, ["source"], source_size="sum(size)"), unnamed="source IS NULL")
     ranked = running_totals(totals, ["unnamed", "source"], source_rank="1", words_ahead="source_size")

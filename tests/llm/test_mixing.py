@@ -71,6 +71,18 @@ def test_documents_come_once_per_draw_whatever_the_partitioning(spark, mix):
     assert set(map(as_doc, drawn)) <= set(DOCS) and {row["size"] for row in drawn} == {"size"}
 
 
+def test_the_draws_of_a_much_repeated_row_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repeated = Doc(None, prose(1), None)
+    planned = mix_sources(corpus(session, [*DOCS, *[repeated] * 200]), [1], 2, 2)
+    whole = planned.documents()
+    split = planned.documents(part_draws=10).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(repr(row[:-1]) for row in split) == sorted(repr(tuple(row)) for row in whole.collect())
+    tasks = Counter(row.task for row in split if as_doc(row) == repeated)
+    assert tasks.total() == 400 and len(tasks) > 2
+
+
 def test_named_weights_leave_other_sources_out_and_a_very_long_text_is_counted_whole(spark):
     docs = [*DOCS, Doc(7777, prose(1, 60_000), "long")]
     report = mix_sources(corpus(spark, docs), {"a": 3, None: 1}, 0.01).report().collect()

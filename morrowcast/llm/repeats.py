@@ -128,8 +128,9 @@ def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch["size"].to_numpy(), _INDEX_BYTES):
-                homes = batch["passages"][some]
+            combined, sizes = _combine_copies(batch["passages"])
+            for some in slices(sizes, _INDEX_BYTES):
+                homes = combined[some]
                 ids, variants, turns, starts, strings = homes.flatten().flatten()
                 layers = _layers(
                     homes.value_lengths().to_numpy(), ids.to_numpy(), variants.to_numpy(), turns.to_numpy()
@@ -139,10 +140,25 @@ def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
                 yield pa.record_batch([ids.take(passage), variants.take(passage), *found], _STRETCH)
 
     gathered = "sort_array(collect_set(struct(id, variant, turn, start, bytes)))"
-    homes = summarise(passages, ["home"], passages=gathered, size="sum(length(bytes))")
+    homes = summarise(passages, ["home"], passages=gathered)
     return homes.mapInArrow(match, "id long, variant long, start int, windows int")
 
 
+def _combine_copies(homes: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:
+    """Each home's passages with one repeat standing for all further equal ones, and their size in bytes.
+
+    All repeats of a passage follow its first occurrence, so streaming gives the same result for each of them.
+    """
+    passages, owners = homes.flatten(), np.repeat(np.arange(len(homes)), homes.value_lengths().to_numpy())
+    kinds = owners << 32 | passages.field("bytes").dictionary_encode().indices.to_numpy()
+    order, stays = np.argsort(kinds, kind="stable"), np.ones(len(kinds), bool)
+    stays[order[2:]] = kinds[order[2:]] != kinds[order[:-2]]
+    passages, owners = passages.filter(stays), owners[stays]
+    bounds = np.searchsorted(owners, np.arange(len(homes) + 1)).astype(np.int32)
+    sizes = np.bincount(owners, _byte_strings(passages.field("bytes")).lengths).astype(np.int64)
+    return pa.ListArray.from_arrays(bounds, passages), sizes
+
+
 def _layers(home_sizes: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each passage's home, and the dense rank from 0 that the sorted ``order`` columns give it there."""
     homes = np.repeat(np.arange(len(home_sizes)), home_sizes)

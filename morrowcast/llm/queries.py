@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from morrowcast.functions.sql import is_in
 from morrowcast.llm import (
     credentials,
+    languages,
     mixing,
     near_duplicates,
     packing,
@@ -19,6 +20,7 @@ from morrowcast.llm import (
     sharding,
     toxicity,
 )
+from morrowcast.llm.lattice import read_pieces
 from morrowcast.llm.tables import span_list, stored
 from morrowcast.llm.tokens import Vocabulary
 from morrowcast.queries.datasets import table
@@ -34,6 +36,11 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(f"{folder or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=0, splits_at_spaces=True)
 
 
+def multilingual_pieces(folder: str | None = None) -> list[bytes]:
+    """The byte-level vocabulary for many languages, from ``folder`` or else from ``$TOKENIZER_DIR``."""
+    return read_pieces(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, whose sources weigh 5, 2, 1, 5, ..."""
     return mixing.mix_sources(table(spark, sf_dir, "documents"), **MIX).report()
@@ -110,6 +117,14 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model that has not seen the third of them that is ``held_out``."""
+    docs, held_out = table(spark, sf_dir, "documents"), "crc32(string(doc_id)) % 3 <=> 1"
+    model = languages.fit_languages(docs.where(f"NOT {held_out}"), multilingual_pieces())
+    identified = languages.identify_languages(docs, model)
+    return identified.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score")
+
+
 def _span_digest(spans: str, base_kinds, is_base: str | None = None) -> list[str]:
     """The number of base spans by kind, a checksum of them, and a list of all spans."""
     base = f"filter({spans}, s -> {is_base or is_in('s.kind', base_kinds)})"

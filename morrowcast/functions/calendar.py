@@ -3,7 +3,7 @@
 A grid maps a time to its period's label (``align``) and a label to an integer (``position``), in
 such a way that neighbouring periods are ``step`` apart. Gaps, lags and future dates are then plain
 arithmetic and need no sort. All of it works on wall-clock time: the session's time zone and
-daylight saving never matter.
+daylight saving never matter. Series without a calendar have numbered steps instead of times.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ WEEKLY_CODES = tuple(f"W-{day}" for day in WEEKDAYS)
 CALENDAR_CODES = ("B", *WEEKLY_CODES, "M", "3M", "6M", "12M")
 
 # Single steps of each unit in its usual season.
-_SEASONS = {"min": 1, "H": 24, "D": 7, "B": 5, "W": 52, "M": 12}
+_SEASONS = {"min": 1, "H": 24, "D": 7, "B": 5, "W": 52, "M": 12, "step": 1}
 # What people call each unit, and the common steps of months.
-_UNIT_NAMES = {"min": "minute", "H": "hour", "D": "day", "B": "business day", "W": "week", "M": "month"}
+_UNIT_NAMES = {"min": "minute", "H": "hour", "D": "day", "B": "business day", "W": "week", "M": "month", "step": "step"}
 _MONTH_STEP_NAMES = {1: "end of month", 3: "quarter", 6: "semester", 12: "year"}
 
 _CLOCK_UNITS = {"min": "MINUTE", "H": "HOUR"}
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _EPOCH_WEEKDAY = WEEKDAYS.index("THU")
-_CODE = re.compile(rf"(?P<step>[1-9][0-9]*)?(?:(?P<unit>min|H|D|B|M)|W(?:-(?P<day>{'|'.join(WEEKDAYS)}))?)")
+_CODE = re.compile(rf"(?P<step>[1-9][0-9]*)?(?:(?P<unit>min|H|D|B|M|step)|W(?:-(?P<day>{'|'.join(WEEKDAYS)}))?)")
 
 
 def wall_clock(value: str, data_type: DataType) -> str:
@@ -48,7 +48,7 @@ def wall_clock(value: str, data_type: DataType) -> str:
 
 @dataclass(frozen=True)
 class Frequency:
-    """A grid of ``step`` minutes, hours, days, business days, weeks or months."""
+    """A grid of ``step`` minutes, hours, days, business days, weeks, months or numbered steps."""
 
     unit: str
     step: int = 1
@@ -56,12 +56,12 @@ class Frequency:
 
     @classmethod
     def parse(cls, code: str) -> Frequency:
-        """Read a code such as ``15min``, ``2H``, ``D``, ``B``, ``W-TUE``, ``M`` or ``3M``."""
+        """Read a code such as ``15min``, ``2H``, ``D``, ``B``, ``W-TUE``, ``M``, ``3M`` or ``step``."""
         parts = _CODE.fullmatch(code)
         if parts is None:
             raise SettingsError(
                 f"Unsupported frequency {code!r}. Use an optional count and one of min, H, D, B, "
-                "W-MON to W-SUN or M; quarters are 3M and years 12M."
+                "W-MON to W-SUN, M or step; quarters are 3M and years 12M."
             )
         return cls(parts["unit"] or "W", int(parts["step"] or 1), parts["day"] or "SUN")
 
@@ -90,6 +90,11 @@ class Frequency:
         periods, rest = divmod(_SEASONS[self.unit], self.step)
         return 1 if rest else periods
 
+    @property
+    def is_numbered(self) -> bool:
+        """Whether times are whole numbers, which count the steps of a sequence."""
+        return self.unit == "step"
+
     @property
     def _first_week_end(self) -> int:
         return (self.weekday - _EPOCH_WEEKDAY) % 7
@@ -101,6 +106,8 @@ class Frequency:
         last day, whatever the step, so quarters may start in any month. A weekend stays where it
         is under business days; ``is_off_grid`` reports it.
         """
+        if self.is_numbered:
+            return f"({time} - pmod({time}, {self.step}))"
         if self.unit in _CLOCK_UNITS:
             return self.time_at(f"floor({self.position(time)} / {self.step}) * {self.step}")
         day = f"date({time})"
@@ -114,6 +121,8 @@ class Frequency:
 
     def position(self, aligned: str) -> str:
         """The number of single units from a fixed origin to an aligned time."""
+        if self.is_numbered:
+            return f"bigint({aligned})"
         if self.unit in _CLOCK_UNITS:
             # timestampdiff would read both times in the session's zone, and miscount across a clock change.
             hours = f"(unix_date(date({aligned})) * 24L + hour({aligned}))"
@@ -129,6 +138,8 @@ class Frequency:
     def time_at(self, position: str) -> str:
         """The inverse of ``position``."""
         position = f"({position})"
+        if self.is_numbered:
+            return f"bigint{position}"
         if self.unit in _CLOCK_UNITS:
             return f"timestampadd({_CLOCK_UNITS[self.unit]}, {position}, {_EPOCH})"
         if self.unit == "M":
@@ -154,6 +165,7 @@ class FrequencyColumn:
 
     column: str
     codes: tuple[str, ...] = CALENDAR_CODES
+    is_numbered = False
 
     def _by_code(self, expression: Callable[[Frequency], object]) -> str:
         codes_by_expression: dict[object, list[str]] = {}

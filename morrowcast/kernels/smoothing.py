@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from morrowcast.kernels.ragged import Ragged, chunks_by_length, structs
+from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, structs
 
 PARAMETERS = ("alpha", "beta", "damping")
 _FIELDS = (*PARAMETERS, "final_level", "final_slope", "sse")
 _SCHEMA = ", ".join(f"{name} double" for name in _FIELDS)
 _POINTS_PER_CHUNK = 25_000
+_STATES_PER_STEP = 2_048
+_STEPS_PER_FLUSH = 32
 _COARSE = np.linspace(0, 1, 11)
 _FINE = np.array([0, -0.075, -0.05, -0.025, 0.025, 0.05, 0.075])
 
@@ -72,3 +74,47 @@ def apply_smoothing():
         return _smooth(values, start_level, lambda deviations, rows: _best_of(deviations, given[rows, None]))
 
     return smoothing_state
+
+
+def _transfers(deviations: Ragged, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``move`` and ``cost`` of blocks that are sorted by falling length, by block and candidate.
+
+    Three recursions run side by side: from a unit level and from a unit slope without data, and over the
+    data from nothing. Any other is a weighted sum of these.
+    """
+    move, cost = np.zeros((2, 3, *alpha.shape)), np.zeros((3, 3, *alpha.shape))
+    move[0, 0] = move[1, 1] = 1
+    gains, unfinished = np.stack([alpha, alpha * beta])[:, None], len(alpha)
+    for place, observed in enumerate(deviations.columns(align_ends=False)):
+        while deviations.lengths[unfinished - 1] <= place:
+            unfinished -= 1
+        state = move[:, :, :unfinished]
+        state[0] += state[1]
+        error = -state[0]
+        error[2] += observed[:unfinished, None]
+        state += gains[:, :, :unfinished] * error
+        cost[:, :, :unfinished] += error[:, None] * error
+        if place % _STEPS_PER_FLUSH == 0:
+            # The unit responses die away, and arithmetic on subnormal numbers is very slow.
+            state[:, :2][np.abs(state[:, :2]) < 1e-80] = 0
+    return move.reshape(6, -1).T, cost.reshape(9, -1).T
+
+
+def block_transfers():
+    """A Spark function from a block's values and equally many [alpha, beta] per row to an ``operators.scan`` transfer each."""
+    transfer = "struct<origin: double, move: array<double>, cost: array<double>>"
+
+    @F.arrow_udf(f"array<struct<alpha: double, beta: double, transfer: {transfer}>>")
+    def smoothing_transfers(values: pa.Array, candidates: pa.Array) -> pa.Array:
+        blocks = Ragged.of(values)
+        alpha, beta = np.moveaxis(Ragged.of(candidates.flatten()).values.reshape(len(values), -1, 2), -1, 0)
+        origins, count = blocks.values[blocks.starts], alpha.shape[1]
+        move, cost = np.empty((alpha.size, 6)), np.empty((alpha.size, 9))
+        for rows in np.array_split(np.argsort(-blocks.lengths), min(alpha.size // _STATES_PER_STEP + 1, len(values))):
+            own = (rows[:, None] * count + np.arange(count)).ravel()
+            move[own], cost[own] = _transfers(blocks.take(rows).minus(origins[rows]), alpha[rows], beta[rows])
+        transfers = structs(origin=np.repeat(origins, count), move=nested_lists(move), cost=nested_lists(cost))
+        results = structs(alpha=alpha.ravel(), beta=beta.ravel(), transfer=transfers)
+        return Ragged(results, np.full(len(values), count)).to_arrow()
+
+    return smoothing_transfers

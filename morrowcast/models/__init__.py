@@ -1,4 +1,4 @@
-"""The nine forecasting models, and how to choose them by label."""
+"""The forecasting models, and how to choose them by label."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from morrowcast.models.baselines import Baseline, SeasonalNaive, TrivialIdentity
 from morrowcast.models.neural import MQCNN, DeepAR, FeedForward, Transformer
 from morrowcast.models.npts import NPTS
 from morrowcast.models.seasonal_trend import SeasonalTrend
+from morrowcast.models.smoothing import SeasonalSmoothing
 
 __all__ = [
     "BASELINES",
@@ -26,6 +27,7 @@ __all__ = [
     "FeedForward",
     "Model",
     "SeasonalNaive",
+    "SeasonalSmoothing",
     "SeasonalTrend",
     "Task",
     "Transformer",
@@ -33,7 +35,7 @@ __all__ = [
     "make_model",
 ]
 
-_PER_SERIES = (TrivialIdentity, SeasonalNaive, AutoARIMA, SeasonalTrend, NPTS)
+_PER_SERIES = (TrivialIdentity, SeasonalNaive, AutoARIMA, SeasonalTrend, SeasonalSmoothing, NPTS)
 _ACROSS_SERIES = (FeedForward, DeepAR, Transformer, MQCNN)
 MODELS: dict[str, type[Model]] = {model.label: model for model in (*_PER_SERIES, *_ACROSS_SERIES)}
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions.sql import literal
 from morrowcast.operators.frames import derive, derive_once
+from morrowcast.operators.series import RECORD_KEY
+from morrowcast.runtime import spread
 
-# The columns that name a record, and with it a model fitted to that record alone.
-RECORD_KEY = ["series", "target_name", "cut"]
 _VALUE_COLUMNS = ("target_values", "feature_values")
 
 
@@ -52,16 +52,29 @@ class Model(ABC):
         """The fewest periods that the model can work with. It never falls back on a simpler method."""
         return 1
 
+    def reach(self, task: Task) -> int | None:
+        """How many periods in a row the model reads at most, or ``None`` if it needs whole series.
+
+        A model with a reach can be fitted to blocks that overlap by that much (see ``operators.blocks``),
+        and can forecast from records that have only so many of their latest values.
+        """
+        return None
+
     def long_enough(self, records: DataFrame, task: Task) -> DataFrame:
         """The records, made to fail on one that is too short. The jobs set such series aside beforehand."""
         needed = self.min_length(task)
         message = literal(f"{self.label} needs {needed} periods with these settings, but gets fewer for ")
-        return records.where(f"assert_true(size(target_values) >= {needed}, {message} || to_json(series)) IS NULL")
+        length = "series_length" if "series_length" in records.columns else "size(target_values)"
+        return records.where(f"assert_true({length} >= {needed}, {message} || to_json(series)) IS NULL")
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame | None:
         """The fitted parameters, or ``None`` for a model that has none."""
         return None
 
+    def follow(self, records: DataFrame, fitted: DataFrame | None, task: Task) -> DataFrame | None:
+        """Bring any state in ``fitted`` to the end of other records of the same series. Nothing is estimated."""
+        return fitted
+
     @abstractmethod
     def forecast(self, records: DataFrame, fitted: DataFrame | None, task: Task, levels: Sequence[float]) -> DataFrame:
         """Continue each record with the ``fitted`` parameters, which stay as they are.
@@ -89,6 +102,11 @@ class Model(ABC):
         return derive(records, feature_values="cast(array() AS array<array<double>>)"), replace(task, feature_count=0)
 
 
+def with_parameters(records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
+    """Join each record to its own row of parameters, in enough tasks for costly work."""
+    return spread(records, *RECORD_KEY).join(fitted, RECORD_KEY)
+
+
 def carried_columns(records: DataFrame) -> list[str]:
     """The columns of records that pass on to their forecasts."""
     return [name for name in records.columns if name not in _VALUE_COLUMNS]

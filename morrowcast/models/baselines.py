@@ -20,6 +20,9 @@ class Baseline(Model):
     def cycle(self, task: Task) -> int | str:
         """How many of the latest values are repeated."""
 
+    def reach(self, task: Task) -> int:
+        return self.cycle(task)
+
     def path(self, task: Task, known: str = "size(target_values)") -> str:
         """The forecast after the first ``known`` of ``target_values``, as an array.
 

@@ -81,6 +81,9 @@ class NeuralModel(Model):
     def min_length(self, task: Task) -> int:
         return self.learner(task).shape.min_context + task.horizon
 
+    def reach(self, task: Task) -> int:
+        return self.learner(task).shape.context + task.horizon
+
     def effort(self, window_count: str) -> dict[str, str]:
         windows = f"{self.windows_per_horizon} * {window_count}"
         batches = f"greatest(ceil({windows} / {self.batch_size}), {self.num_batches_per_epoch})"

@@ -27,6 +27,7 @@ from morrowcast.kernels.batches import WindowShape
 from morrowcast.kernels.learner import Learner, Schedule
 from morrowcast.kernels.ragged import nested_lists
 from morrowcast.models.base import carried_columns
+from morrowcast.operators.blocks import OWN_START, as_blocks
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import lookup
 from morrowcast.operators.windows import covering_windows, latest_window
@@ -47,7 +48,7 @@ _WEIGHT_UNIT = 2.0**-24
 def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame:
     """One row per partition and cut: ``weights``, and the ``loss`` and ``window_count`` of its ``epochs``."""
     shape = learner.shape
-    count = f"{schedule.windows_per_horizon} * ceil(size(target_values) / {shape.horizon})"
+    count = f"{schedule.windows_per_horizon} * ceil(series_length / {shape.horizon})"
     plan = materialise(_training_plan(records, shape, count), "training-plan")
     planned = lookup(records, plan, _NETWORK_KEY, salt_by=["series"])
     windows = covering_windows(planned, shape.context, shape.horizon, count, shape.step, shape.min_context)
@@ -84,7 +85,8 @@ def _training_plan(records: DataFrame, shape: WindowShape, count: str) -> DataFr
     """For each network, the number of its ``windows``, at ``count`` per record, and of their ``shards``."""
     largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
     shards = f"greatest(ceil(windows / {largest}), least(ceil(windows / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
-    return derive(summarise(records, _NETWORK_KEY, windows=f"sum({count})"), shards=f"int({shards})")
+    firsts = as_blocks(records).where(f"{OWN_START} = 0")
+    return derive(summarise(firsts, _NETWORK_KEY, windows=f"sum({count})"), shards=f"int({shards})")
 
 
 def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:

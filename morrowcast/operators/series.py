@@ -11,7 +11,7 @@ A *series table* has one row per series:
 Ordinary series are gathered in a single shuffle. A series with very many rows is first reduced to
 one row per period, with map-side combining, so that no task sees more of it than its time span has
 periods, nor more than twice ``max_length``. Splits, forecasts and scores then work on whole series
-without another shuffle.
+without another shuffle. For series that are too long for one row, see ``blocks``.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import aliased, all_finite, first_label, literal, quote, quote_all, struct_of
 from morrowcast.operators.frames import derive, derive_once, stack, summarise, type_of
 from morrowcast.operators.skew import split_off_crowded
-from morrowcast.operators.validation import check_schema, is_missing, time_of
+from morrowcast.operators.validation import check_schema, is_missing, is_orderable, time_of
 from morrowcast.spec import SeriesSpec
 
+# The columns that name a record, and with it a model fitted to that record alone.
+RECORD_KEY = ["series", "target_name", "cut"]
+
 
 class Fact(NamedTuple):
     """A column of the series table, as an aggregate over one period's rows and a function that merges those.
@@ -59,6 +63,13 @@ def _with_periods(history: DataFrame, spec: SeriesSpec) -> DataFrame:
     return derive(history, _time=time, _aligned=spec.frequency.align(time))
 
 
+def _in_time_order(points: str, point_type: DataType) -> str:
+    """Sort points by position. Comparing whole points is faster, where their type allows it."""
+    if is_orderable(point_type):
+        return f"sort_array({points})"
+    return f"array_sort({points}, (a, b) -> int(sign(coalesce(a._position, 0) - coalesce(b._position, 0))))"
+
+
 def _gather_rows(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]) -> DataFrame:
     """Make a point of every row, for series that are known to have few."""
     rows = derive(_with_periods(history, spec), _series=spec.series_key).repartition("_series")
@@ -70,7 +81,8 @@ def _gather_rows(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]
         **{name: f"collect_list(struct({quote(name)} AS value)).value" for name in spec.passthrough},
     }
     fields = ["_position: bigint", *(f"{quote(name)}: {type_of(history, name)}" for name in spec.values)]
-    points = f"sort_array(cast(arrays_zip({', '.join(lists.values())}) AS array<struct<{', '.join(fields)}>>))"
+    zipped = f"cast(arrays_zip({', '.join(lists.values())}) AS array<struct<{', '.join(fields)}>>)"
+    points = _in_time_order(zipped, StructType([history.schema[name] for name in spec.values]))
     columns = {name: fact.of_series or fact.of_period for name, fact in (_EXTENT | facts).items()}
     # Grouping sorts by its first column, and numbers compare much faster than structs.
     grouping = ["xxhash64(_series) AS _hash", "_series AS series"]
@@ -92,7 +104,8 @@ def gather_periods(
     ).selectExpr(*(f"_{name} AS {name}" for name in ("series", "point", *facts)))
     merged = {name: f"{fact.merge}({name})" for name, fact in facts.items()}
     if spec.max_length is None:
-        return summarise(periods, ["series"], **merged, points="sort_array(collect_list(point))")
+        points = _in_time_order("collect_list(point)", periods.schema["point"].dataType)
+        return summarise(periods, ["series"], **merged, points=points)
     return _gather_latest(periods, merged, span=f"{spec.max_length}L * {spec.grid.step}")
 
 
@@ -106,7 +119,7 @@ def _gather_latest(periods: DataFrame, merged: Mapping[str, str], span: str) ->
     blocks = summarise(periods, ["series", block], **merged, points="collect_list(point)")
     even, odd = (f"coalesce(max_by(points, if(pmod(block, 2) = {rest}, block, NULL)), array())" for rest in (0, 1))
     series = summarise(blocks, ["series"], **merged, points=f"concat({even}, {odd})")
-    series = derive_once(series, points="sort_array(points)")
+    series = derive_once(series, points=_in_time_order("points", periods.schema["point"].dataType))
     last = "element_at(points, -1)._position"
     return derive_once(series, points=f"filter(points, point -> point._position > {last} - {span})")
 
@@ -117,8 +130,9 @@ def _fault_facts(history: DataFrame, spec: SeriesSpec, compare_times: bool) -> d
     missing += ["_aligned IS NULL", f"NOT {all_finite(spec.measures)}"]
     phase, off_grid = f"pmod({frequency.position('_aligned')}, {frequency.step})", frequency.is_off_grid("_aligned")
     repeats = Fact("max", "count(DISTINCT _time) < count(*)", f"{_distinct_count('_time')} < count(*)")
+    label = "_aligned" if frequency.is_numbered else "cast(_aligned AS timestamp_ntz)"
     return {
-        "truncated_count": Fact("sum", "count_if(_time <> cast(_aligned AS timestamp_ntz))"),
+        "truncated_count": Fact("sum", f"count_if(_time <> {label})"),
         "has_missing": Fact("max", f"max({' OR '.join(missing)})"),
         "repeats_time": repeats if compare_times else Fact("max", "false"),
         "is_off_grid": Fact("max", off_grid, f"max({off_grid})"),
@@ -139,16 +153,25 @@ def pack_series(
     If the spec's series ``may_be_crowded``, this runs one small job right away to probe the key columns.
     """
     check_schema(history.schema, spec)
+    return with_reasons(gather_series(history, spec, compare_times)[0], spec, min_length)
+
+
+def gather_series(history: DataFrame, spec: SeriesSpec, compare_times: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """Each series' points and the facts that show its faults; and the aggregates that merge such facts over time."""
     facts, parts = _fault_facts(history, spec, compare_times), []
     ordinary, crowded = split_off_crowded(history, spec.keys) if spec.may_be_crowded else (history, None)
     if ordinary is not None:
         parts.append(_gather_rows(ordinary, spec, facts))
     if crowded is not None:
-        parts.append(gather_periods(crowded, spec, {name: f"max({quote(name)})" for name in spec.values}, facts))
+        # A period with several rows gets its series rejected, so it does not matter which of them is taken.
+        parts.append(gather_periods(crowded, spec, {name: f"any_value({quote(name)})" for name in spec.values}, facts))
+    return stack(parts), {name: f"{fact.merge}({name})" for name, fact in (_EXTENT | facts).items()}
+
 
+def with_reasons(gathered: DataFrame, spec: SeriesSpec, min_length: int) -> DataFrame:
+    """The series table that follows from the gathered facts."""
     grid = spec.grid
     span = f"{grid.position('last_time')} - {grid.position('first_time')}"
-    kept = "period_count" if spec.max_length is None else f"least(period_count, {spec.max_length})"
     reason = first_label(
         {
             "missing_value": "has_missing",
@@ -156,10 +179,10 @@ def pack_series(
             "duplicate_period": "row_count > period_count",
             "weekend": "is_off_grid",
             "gap": f"lowest_phase < highest_phase OR {span} > (period_count - 1) * {grid.step}",
-            "too_short": f"{kept} < {min_length}",
+            "too_short": f"{spec.kept_periods} < {min_length}",
         }
     )
-    return derive(stack(parts), reason=reason).selectExpr(
+    return derive(gathered, reason=reason).selectExpr(
         "series", "reason", *_EXTENT, "truncated_count", "if(reason IS NULL, points, NULL) AS points"
     )
 
@@ -204,7 +227,7 @@ def unpack_series(series: DataFrame, spec: SeriesSpec, /, **columns: str) -> Dat
 def unpack_in_order(
     series: DataFrame, spec: SeriesSpec, columns: Sequence[str], order: Sequence[str], *, newest_first: bool
 ) -> DataFrame:
-    """Unpack series into a globally ordered table, shuffling whole series instead of their points.
+    """Unpack series into a globally ordered table, shuffling whole series or blocks instead of their points.
 
     Args:
         columns: The output, in terms of the packed columns, ``point`` and ``point_index``.
@@ -212,14 +235,15 @@ def unpack_in_order(
     """
     order = [*spec.partitions, *order]
     packed = [f"series.{quote(name)}" if name in spec.keys else quote(name) for name in order]
-    in_order = series.orderBy(*map(F.asc_nulls_last, packed)) if order else series
+    by_time = F.desc if newest_first else F.asc
+    in_order = series.orderBy(*map(F.asc_nulls_last, packed), by_time(F.expr("get(points, 0)._position")))
     places = f"reverse({arrays.places('points')})" if newest_first else arrays.places("points")
     points = derive(in_order.selectExpr("*", f"explode({places}) AS point_index"), point="points[point_index]")
     rows = points.selectExpr(*columns)
     if not spec.partitions:
         return rows
     # A partitioned write would sort the rows by partition alone, unless it can see that they are sorted.
-    time = (F.desc if newest_first else F.asc)(quote(spec.time_column))
+    time = by_time(quote(spec.time_column))
     within = map(F.asc_nulls_last, quote_all(order[len(spec.partitions) :]))
     return rows.sortWithinPartitions(*quote_all(spec.partitions), *within, time)
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.functions.sql import is_in, quote_all
+from morrowcast.functions.sql import is_in, partition_by, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.runtime import estimated_bytes
+from morrowcast.sources.tables import materialise
 
 LOOKUP_SALTS = 16
 TOP_ROWS_SALTS = 256
@@ -18,6 +19,13 @@ _PROBED_SHARE = 1 / 200
 _MOST_CROWDED_KEYS = 256
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """About how many rows the most frequent key has, by a thin probe of the key columns."""
+    key = f"xxhash64({', '.join(quote_all(keys)) or 'true'}) AS _key"
+    sizes = summarise(rows.sample(_PROBED_SHARE, seed=0), [key], _rows="count(*)")
+    return round((sizes.selectExpr("max(_rows)").first()[0] or 0) / _PROBED_SHARE)
+
+
 def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
     """Divide a table into the rows of ordinary keys and those of keys with very many rows.
 
@@ -87,3 +95,21 @@ def rank_descending(rows: DataFrame, key: str, value: str, bucket: str, rank: st
     inside = f"dense_rank() OVER (PARTITION BY {key}, _bucket ORDER BY {value} DESC)"
     ranked = derive(bucketed.join(ahead, [key, "_bucket"]), **{rank: f"_ahead + {inside}"})
     return ranked.drop("_bucket", "_ahead")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
+    """Count each key's rows from 0 in the ``order`` of some columns, without one task per key.
+
+    Rows are range-partitioned, and stored so that they keep their ranges. They are numbered within those,
+    and only the ranges' sizes are accumulated per key.
+    """
+    keys, order, within = list(keys), ", ".join(quote_all(order)), partition_by(["_range", *keys])
+    ranged = rows.repartitionByRange(*quote_all(keys), F.expr(f"struct({order})"))
+    ranged = materialise(derive(ranged, _range="spark_partition_id()"), "ranges")
+    # Only the key that a range begins with can have rows in earlier ones.
+    key = f"struct({', '.join(['true', *quote_all(keys)])})"
+    sizes = summarise(ranged, ["_range", f"{key} AS _key"], _rows="count(*)")
+    ahead = sizes.selectExpr("_range", "_key", "sum(_rows) OVER (PARTITION BY _key ORDER BY _range) - _rows AS _ahead")
+    continued = ranged.join(F.broadcast(ahead.where("_ahead > 0")), "_range", "left")
+    counted = f"if(_key <=> {key}, _ahead, 0) + row_number() OVER ({within} ORDER BY {order}) - 1"
+    return derive(continued, **{number: counted}).drop("_range", "_key", "_ahead")

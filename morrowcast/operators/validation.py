@@ -6,16 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
     DoubleType,
     FloatType,
+    IntegralType,
+    MapType,
     NumericType,
     StringType,
     StructType,
     TimestampNTZType,
     TimestampType,
+    VariantType,
 )
 
 from morrowcast.errors import DataError
@@ -27,6 +31,7 @@ from morrowcast.spec import SeriesSpec
 # The column types that each role accepts, and how a message names them.
 ROLE_TYPES = {
     "time": ((TimestampNTZType, TimestampType, DateType, StringType), "a timestamp, a date or text"),
+    "step": ((IntegralType,), "a whole number"),
     "target": ((NumericType,), "numeric"),
     "identifier": ((NumericType, StringType, BooleanType), "numeric, text or boolean"),
     "feature": ((NumericType,), "numeric"),
@@ -50,6 +55,15 @@ def fits_role(data_type: DataType, role: str) -> bool:
     return isinstance(data_type, ROLE_TYPES[role][0])
 
 
+def is_orderable(data_type: DataType) -> bool:
+    """Whether Spark can compare such values, which it cannot if they hold a map or a variant anywhere."""
+    if isinstance(data_type, StructType):
+        return all(is_orderable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return is_orderable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
 def require_columns(schema: StructType, names: Sequence[str], table: str = "history") -> None:
     missing = [name for name in names if name not in schema.names]
     if missing:
@@ -60,7 +74,7 @@ def check_schema(schema: StructType, spec: SeriesSpec, table: str = "history") -
     """Refuse a table that lacks one of the spec's columns or has one of the wrong type."""
     require_columns(schema, spec.columns, table)
     roles = {
-        "time": [spec.time_column],
+        "step" if spec.frequency.is_numbered else "time": [spec.time_column],
         "target": spec.targets,
         "identifier": spec.identifiers,
         "feature": (*spec.features, *spec.checked),
@@ -77,7 +91,9 @@ def check_schema(schema: StructType, spec: SeriesSpec, table: str = "history") -
 
 
 def time_of(history: DataFrame, spec: SeriesSpec) -> str:
-    """The spec's time column as a wall-clock timestamp expression."""
+    """The spec's time column as a wall-clock timestamp expression, or as the number of a step."""
+    if spec.frequency.is_numbered:
+        return f"bigint({quote(spec.time_column)})"
     return wall_clock(quote(spec.time_column), history.schema[spec.time_column].dataType)
 
 

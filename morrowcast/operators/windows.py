@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from morrowcast.errors import require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import literal, struct_of
+from morrowcast.operators.blocks import BLOCK_COLUMNS, OWN_START, as_blocks
 from morrowcast.operators.frames import derive, derive_once
 
 WINDOW_COLUMN = "rolling_windows_index"
@@ -103,10 +104,14 @@ def covering_windows(records: DataFrame, context: int, horizon: int, count: str,
     """``count`` evenly spaced windows per record, from the one after its first ``lead`` periods to its last.
 
     With one window per horizon of the record's length, every later period is a target in at least one.
+    Records in blocks give the very same windows, each from the block that owns its last period.
     """
-    room = f"(size(target_values) - {horizon + lead})"
-    origins = f"transform(sequence(0, {count} - 1), nth -> int({lead} + nth * {room} DIV ({count} - 1)))"
-    return _windows_at(records, origins, context, horizon, step)
+    room, gaps = f"(series_length - {horizon + lead})", f"({count} - 1)"
+    skipped, seen = f"({OWN_START} - {horizon + lead})", f"(first_index + size(target_values) + 1 - {horizon + lead})"
+    first, last = (f"least(greatest({end} * {gaps} DIV greatest({room}, 1), 0), {gaps})" for end in (skipped, seen))
+    nearby = f"transform(sequence({first}, {last}), nth -> int({lead} + nth * {room} DIV {gaps} - first_index))"
+    origins = f"filter({nearby}, own -> own + {horizon} > overlap AND own + {horizon} <= size(target_values))"
+    return _windows_at(as_blocks(records), origins, context, horizon, step).drop(*BLOCK_COLUMNS)
 
 
 def latest_window(records: DataFrame, context: int, horizon: int, step: int) -> DataFrame:

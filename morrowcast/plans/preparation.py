@@ -35,7 +35,7 @@ class PreparedHistory(NamedTuple):
 
 def preparation_changes(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Per partition of a series table: the times that alignment changed, and the lengths before and after any cap."""
-    before, after = "if(reason IS NULL, period_count, NULL)", "bigint(array_size(points))"
+    before, after = (f"if(reason IS NULL, {periods}, NULL)" for periods in ("period_count", spec.kept_periods))
     return summarise(
         series,
         spec.key_columns[: len(spec.partitions)],

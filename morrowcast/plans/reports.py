@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions.sql import aliased, literal, quote, quote_all, struct_of
 from morrowcast.models import Model
+from morrowcast.operators.blocks import own_points
 from morrowcast.operators.frames import derive, derive_once, stack, summarise, with_comments
 from morrowcast.operators.metrics import AGGREGATED, METRIC_DESCRIPTIONS, METRICS, pool_scores, series_labels
 from morrowcast.operators.selection import displayed_rows
@@ -125,9 +126,8 @@ def metrics_table(session: Session) -> DataFrame:
 
 
 def _outside_windows(cuts: Sequence[int], horizon: int) -> str:
-    from_end = "size(points) - place"
-    tested = f"exists({literal(list(cuts))}, own -> {from_end} <= own AND {from_end} > own - {horizon})"
-    return f"filter(points, (p, place) -> {from_end} > {max(cuts)} OR NOT {tested})"
+    tested = f"exists({literal(list(cuts))}, own -> {{age}} <= own AND {{age}} > own - {horizon})"
+    return f"{{age}} > {max(cuts)} OR NOT {tested}"
 
 
 def evaluation_table(session: Session) -> DataFrame:
@@ -153,7 +153,7 @@ def evaluation_table(session: Session) -> DataFrame:
         "medians",
         f"{windows.index_of('cut')} AS {WINDOW_COLUMN}",
     )
-    trained = derive(series, points=_outside_windows(windows.cuts, settings.horizon))
+    trained = own_points(session.packed().stretches, _outside_windows(windows.cuts, settings.horizon))
     added = {
         **{name: f"medians[{place}][point_index]" for place, name in enumerate(pairs)},
         "row_origin": "if(medians IS NULL, 'train', 'evaluation')",

@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 from morrowcast.errors import SelectionError
 from morrowcast.functions.sql import literal
 from morrowcast.models import Model
+from morrowcast.operators.blocks import own_points
 from morrowcast.operators.frames import derive, stack
 from morrowcast.operators.selection import LATEST_SESSION
-from morrowcast.operators.series import rejections
+from morrowcast.operators.series import rejections, unpack_series
+from morrowcast.plans.packing import Packed
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
 from morrowcast.sources.sessions import SessionFolders, finished_sessions
@@ -33,6 +35,15 @@ class Session:
         """The series table that the models were trained on."""
         return self._table(sessions.TRAINING_SERIES, self._document["series_schema"])
 
+    def packed(self) -> Packed:
+        """The series that the models were trained on, with their blocks if they are kept in any."""
+        schema = self._document.get("block_schema")
+        return Packed(self.settings, self.series(), schema and self._table(sessions.TRAINING_BLOCKS, schema))
+
+    def history(self) -> DataFrame:
+        """The same as a history table again, with one row per series and period."""
+        return unpack_series(own_points(self.packed().stretches), self.settings.spec)
+
     def _rejected_series(self) -> DataFrame:
         return self._table(sessions.REJECTED_SERIES, self._document["series_schema"])
 
@@ -52,10 +63,10 @@ class Session:
     def params(self, label: str) -> dict:
         return self.folders.read_document(f"{label}/{sessions.PARAMS}")
 
-    def fitted(self, label: str, cut: int = 0) -> DataFrame | None:
-        """A model's parameters, if it has any: for the full history, or for the backtest with this cut."""
-        schema = self.params(label)["model_schema"]
-        return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where(f"cut = {cut}")
+    def fitted(self, label: str, cut: int | None = 0) -> DataFrame | None:
+        """A model's parameters, if it has any: for the full history, for the backtest with this cut, or for all."""
+        schema, wanted = self.params(label)["model_schema"], "true" if cut is None else f"cut = {cut}"
+        return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where(wanted)
 
     def backtests(self) -> DataFrame:
         """All models' scores and ``median`` forecasts per record and cut, told apart by ``model``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import time
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,21 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from morrowcast.errors import DataError, EmptyInputError, ModelError, SettingsError
+from morrowcast.errors import EmptyInputError, ModelError, SettingsError
 from morrowcast.functions.sql import literal, quote
-from morrowcast.models import Model, Task
+from morrowcast.models import Model
 from morrowcast.models.base import RECORD_KEY
-from morrowcast.operators.frames import column_comments, derive
+from morrowcast.operators.frames import column_comments
 from morrowcast.operators.metrics import MEDIANS, METRICS, SCORE_SUMS, SCORED_LEVELS, score_forecasts
-from morrowcast.operators.series import hold_out, pack_series, reject, series_records
-from morrowcast.operators.validation import (
-    TOO_SHORT_FOR_MODEL,
-    check_schema,
-    check_single_partition,
-    check_week_end,
-    refuse_rejected,
-)
-from morrowcast.plans.backtest import with_seasonal_error
+from morrowcast.operators.validation import check_schema, check_single_partition, refuse_rejected
+from morrowcast.plans.packing import Packed, pack_history
 from morrowcast.plans.preparation import log_changes, preparation_changes
 from morrowcast.plans.reports import evaluation_table, metrics_table, session_metrics
 from morrowcast.plans.session import Session
@@ -46,8 +38,6 @@ _BACKTEST_COLUMNS = (*RECORD_KEY, "length", f"{MEDIANS} AS median", *METRICS, *S
 
 def _fitted_to(history: DataFrame, spec: SeriesSpec) -> SeriesSpec:
     """The spec with its targets in the table's order, and every column without a role as a passthrough."""
-    if unordered := [name for name, kind in history.dtypes if re.search(r"\bmap<|\bvariant\b(?!:)", kind)]:
-        raise DataError(f"The evaluation table cannot carry the maps or variants in {unordered}. Drop or convert them.")
     others = [name for name in history.columns if name not in spec.columns]
     targets = [name for name in history.columns if name in spec.targets]
     return spec.but(targets=targets, passthrough=(*spec.passthrough, *others))
@@ -76,10 +66,10 @@ class TrainingJob:
         if not self.folders.has(entry):
             self.folders.write_tables(rows, [entry], self._partition_values(holder), file_format=file_format)
 
-    def _fit(self, model: Model, records: DataFrame, task: Task) -> DataFrame | None:
+    def _fit(self, model: Model, packed: Packed) -> DataFrame | None:
         """Fit a model for every window and for the full history in one plan, and return it as stored."""
         cuts, entry = [*self.settings.rolling_windows.cuts, 0], f"{model.label}/{sessions.MODEL}"
-        fitted = model.fit(hold_out(records, cuts, task.horizon, task.step).drop("held_out"), task)
+        fitted = model.fit(*model.own_view(packed.training_records(cuts), self.settings.task))
         if fitted is None:
             return None
         # A network belongs to no series, and names its partition only in the JSON text of ``run``.
@@ -88,31 +78,35 @@ class TrainingJob:
         self._store(fitted, entry, holder)
         return self.folders.read_table(entry, fitted.schema)
 
-    def _backtest(self, model: Model, records: DataFrame, fitted: DataFrame | None, task: Task) -> DataFrame:
-        tested = hold_out(records, self.settings.rolling_windows.cuts, task.horizon, task.step)
-        tested = derive(with_seasonal_error(tested, self.settings.error_season), length="size(target_values)")
+    def _backtest(self, model: Model, packed: Packed, fitted: DataFrame | None) -> DataFrame:
+        tested, task = model.own_view(packed.tested_records(self.settings.rolling_windows.cuts), self.settings.task)
         scores = score_forecasts(model.forecast(tested, fitted, task, SCORED_LEVELS)).selectExpr(*_BACKTEST_COLUMNS)
         self._store(scores, f"{model.label}/{sessions.BACKTEST}")
         return scores
 
+    def _store_history(self) -> dict:
+        """Store the accepted and the rejected series, and return what it takes to read them."""
+        windows, folders = self.settings.rolling_windows, self.folders
+        series, blocks_of = pack_history(self.history, self.settings, [*windows.cuts, 0], windows.min_length)
+        entries = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES]
+        folders.write_tables(series, entries, self._partition_values("series"), choice="int(reason IS NOT NULL)")
+        if not folders.partitions:
+            raise EmptyInputError("The history table has no rows.")
+        described = {"series_schema": series.schema.jsonValue(), "column_comments": column_comments(self.history)}
+        if (blocks := blocks_of(series)) is not None:
+            self._store(blocks, sessions.TRAINING_BLOCKS)
+            described["block_schema"] = blocks.schema.jsonValue()
+        return described
+
     def prepare(self) -> Session:
         """Read the history, once, into the accepted and the rejected series."""
         settings, folders = self.settings, self.folders
         wanted = settings.to_document()
         if not folders.has(sessions.SETTINGS):
-            check_week_end(self.history, settings.spec)
-            series = pack_series(self.history, settings.spec, settings.rolling_windows.min_length)
-            needed = settings.rolling_windows.cuts[0] + settings.model_length
-            series = reject(series, f"size(points) < {needed}", TOO_SHORT_FOR_MODEL)
-            entries = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES]
-            folders.write_tables(series, entries, self._partition_values("series"), choice="int(reason IS NOT NULL)")
-            if not folders.partitions:
-                raise EmptyInputError("The history table has no rows.")
-            described = {"series_schema": series.schema.jsonValue(), "column_comments": column_comments(self.history)}
-            folders.write_document(sessions.SETTINGS, wanted | described)
+            folders.write_document(sessions.SETTINGS, wanted | self._store_history())
 
         stored = folders.read_document(sessions.SETTINGS)
-        if changed := [name for name in wanted if wanted[name] != stored[name]]:
+        if changed := [name for name in wanted if wanted[name] != stored.get(name)]:
             raise SettingsError(f"Session {folders.name} was started with other values of {changed}. Start a new one.")
         session = Session(folders, stored)
         if settings.strict:
@@ -124,10 +118,10 @@ class TrainingJob:
         label, started = model.label, time.perf_counter()
         if self.folders.has(f"{label}/{sessions.PARAMS}"):
             return
-        records, task = model.own_view(series_records(session.series(), self.settings.spec), self.settings.task)
+        packed = session.packed()
         try:
-            fitted = self._fit(model, records, task)
-            backtest = self._backtest(model, records, fitted, task)
+            fitted = self._fit(model, packed)
+            backtest = self._backtest(model, packed, fitted)
         except (PySparkException, Py4JJavaError) as error:
             raise ModelError(f"{label} failed. Resume with the session name {session.name}.") from error
         params = {

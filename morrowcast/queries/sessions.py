@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowcast.models import MODELS
 from morrowcast.operators import catalog
 from morrowcast.operators.catalog import SESSION_KEY
 from morrowcast.operators.requests import check_requests, resolve_requests
@@ -13,7 +12,11 @@ from morrowcast.queries.datasets import ARCHIVE_LAYOUT, table
 from morrowcast.runtime import work_folder
 from morrowcast.sources.tables import write_table
 
-_LABELS = tuple(MODELS)
+# The labels that the runs which filled the archive could train.
+_LABELS = (
+    "TrivialIdentity", "SeasonalNaive", "AutoARIMA", "SeasonalTrend", "NPTS",
+    "FeedForward", "DeepAR", "Transformer", "MQ-CNN",
+)
 
 
 def latest_session(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.errors import EmptyInputError
 from morrowcast.functions.sql import aliased, literal, struct_of
-from morrowcast.models import BASELINES, MODELS, FeedForward, Model
+from morrowcast.models import BASELINES, MODELS, FeedForward, Model, SeasonalNaive, SeasonalSmoothing
 from morrowcast.operators import catalog
 from morrowcast.operators.frames import derive, stack, summarise, where_equal
 from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.resample import fill_with_zeros, resample
 from morrowcast.operators.selection import IS_OVERALL
-from morrowcast.operators.series import unpack_series
+from morrowcast.operators.series import RECORD_KEY, unpack_series
+from morrowcast.operators.skew import number_rows
 from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
 from morrowcast.operators.windows import WINDOW_COLUMN
 from morrowcast.plans.reports import model_description, model_params, training_sizes
@@ -50,6 +51,10 @@ _CUSTOM_REPORT = (
     "account string, frequency string, model string, truncated_count bigint, accepted boolean, "
     "arima_orders array<int>, forecasts array<double>, mase double, model_params string"
 )
+_LONG_SERIES_REPORT = (
+    "meter_id bigint, model string, rolling_windows_index int, train_length bigint, rmse double, mase double, "
+    "final_level double, final_slope double, sse double"
+)
 
 
 def _train(history: DataFrame, settings: TrainingSettings, *reports: str) -> TrainingResult:
@@ -114,6 +119,28 @@ def train_evaluate_single_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.selectExpr("target_column", "model", train_length, *_POINT_METRICS)
 
 
+def train_evaluate_long_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A baseline and a smoothing model cross-validated on every meter's whole sequence of readings, in blocks.
+
+    Each reading is one step, whatever the time since the last. The smoothing rows show their final state.
+    """
+    spec, smoothing = SeriesSpec("reading_number", "step", "load_kw", "meter_id"), SeasonalSmoothing(0.2, 0.05)
+    settings = TrainingSettings(spec, 12, [SeasonalNaive(), smoothing], season_length=24, windows=3, block_length=4_096)
+    history = number_rows(usable_readings(spark, sf_dir), spec.keys, ["read_at", "reading_id"], spec.time_column)
+    try:
+        session = _train(history, settings).session
+    except EmptyInputError:
+        return spark.createDataFrame([], _LONG_SERIES_REPORT)
+    states = derive(session.fitted(smoothing.label, cut=None), model=literal(smoothing.label))
+    return session.backtests().join(states, [*RECORD_KEY, "model"], "left").selectExpr(
+        *spec.key_columns,
+        "model",
+        f"{settings.rolling_windows.index_of('cut')} AS {WINDOW_COLUMN}",
+        "length AS train_length",
+        *("rmse", "mase", "final_level", "final_slope", "sse"),
+    )
+
+
 def train_evaluate_quick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default choice of models: the baselines and a feed-forward network learned from all series."""
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON))

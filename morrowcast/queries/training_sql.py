@@ -120,3 +120,39 @@ SELECT *, printf(
 ) AS model_params
 FROM sizes
 """
+
+TRAIN_EVALUATE_LONG_SERIES = """
+WITH numbered AS (
+    SELECT meter_id, load_kw AS y, row_number() OVER in_order - 1 AS t, lag(load_kw, 24) OVER in_order AS earlier,
+        count(*) OVER (PARTITION BY meter_id) AS n
+    FROM (SELECT DISTINCT reading_id, meter_id, read_at, load_kw FROM meter_readings)
+    WHERE meter_id IS NOT NULL AND read_at IS NOT NULL AND isfinite(load_kw)
+    WINDOW in_order AS (PARTITION BY meter_id ORDER BY read_at, reading_id)
+),
+windowed AS (
+    SELECT *, avg(y) FILTER (t < train_length) OVER (PARTITION BY meter_id, w, t % 24) AS usual
+    FROM (SELECT *, n - 24 + 6 * w AS train_length FROM (SELECT *, unnest([0, 1, 2]) AS w FROM numbered WHERE n >= 72))
+),
+trained AS (
+    SELECT meter_id, w, avg(abs(y - earlier)) AS s,
+        list_reduce(list([y - usual, 0, 0] ORDER BY t), lambda own, x: [
+            own[1] + own[2] + 0.2 * (x[1] - own[1] - own[2]),
+            own[2] + 0.2 * 0.05 * (x[1] - own[1] - own[2]),
+            own[3] + (x[1] - own[1] - own[2]) ^ 2
+        ]) AS smoothed
+    FROM windowed
+    WHERE t < train_length
+    GROUP BY meter_id, w
+),
+pairs AS (
+    SELECT meter_id, w, train_length, s, y, unnest(['SeasonalNaive', 'SeasonalSmoothing']) AS model,
+        unnest([earlier, smoothed[1] + (t - train_length + 1) * smoothed[2] + usual]) AS f,
+        unnest([NULL, smoothed]) AS own
+    FROM windowed JOIN trained USING (meter_id, w)
+    WHERE t - train_length BETWEEN 0 AND 11
+)
+SELECT meter_id, model, w AS rolling_windows_index, train_length, sqrt(avg((y - f) ^ 2)) AS rmse,
+    avg(abs(y - f)) / nullif(s, 0) AS mase, own[1] AS final_level, own[2] AS final_slope, own[3] AS sse
+FROM pairs
+GROUP BY meter_id, model, w, train_length, s, own
+"""

@@ -10,6 +10,7 @@ from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions.calendar import Frequency
 from morrowcast.functions.quantiles import interval_levels
 from morrowcast.models import MODELS, PRESETS, Model, Task, make_model
+from morrowcast.operators.blocks import Blocking
 from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.selection import ALL_MODELS, DEFAULT_METRIC, LATEST_SESSION
 from morrowcast.operators.windows import WINDOW_COLUMN, RollingWindows
@@ -31,7 +32,8 @@ _MANIFEST_NAMES = {
     "passthrough": "passthrough_columns_names",
     "max_length": "max_timeseries_length",
 }
-_EVALUATION_SETTINGS = ("season_length", "windows", "window_spacing", "error_season")
+_JOB_SETTINGS = ("season_length", "windows", "window_spacing", "error_season", "block_length")
+_BLOCK_LENGTH = 8_192
 
 ModelChoice = str | Sequence[Model | str] | Mapping[str, Mapping]
 
@@ -59,6 +61,9 @@ class TrainingSettings:
         window_spacing: Periods between windows; by default half a horizon.
         error_season: The lag whose mean change scales MASE and MSIS; by default the season.
         strict: Stop if any series is unfit for training, instead of setting it aside.
+        block_length: Check, store, fit and score every series in blocks of so many periods, so that its
+            length does not matter. By default the job does so if it finds a very long series. The results
+            are the same either way.
     """
 
     spec: SeriesSpec
@@ -69,6 +74,7 @@ class TrainingSettings:
     window_spacing: int | None = None
     error_season: int | None = None
     strict: bool = False
+    block_length: int | None = None
 
     def __post_init__(self) -> None:
         spec = self.spec
@@ -95,6 +101,24 @@ class TrainingSettings:
         needed = max(self.rolling_windows.min_length, self.rolling_windows.cuts[0] + self.model_length)
         if spec.max_length is not None and spec.max_length < needed:
             raise SettingsError(f"This horizon and these windows and models need {needed} periods; raise 'max_length'.")
+        if self.block_length is not None:
+            require_integer("block_length", self.block_length, 1)
+            if self.blocking is None:
+                raise SettingsError(f"{self.whole_series_labels} cannot work in blocks. Use 'max_length' instead.")
+
+    @property
+    def whole_series_labels(self) -> list[str]:
+        """The chosen models that need each series in one piece."""
+        return [model.label for model in self.models if model.reach(self.task) is None]
+
+    @property
+    def blocking(self) -> Blocking | None:
+        """Blocks whose overlap has room for the test windows and all that is read before them, if the models allow any."""
+        if self.whole_series_labels:
+            return None
+        reach = max(self.error_season, self.model_length, *(model.reach(self.task) for model in self.models))
+        overlap = self.rolling_windows.cuts[0] + reach
+        return Blocking(max(self.block_length or _BLOCK_LENGTH, overlap), overlap)
 
     @property
     def model_length(self) -> int:
@@ -120,15 +144,15 @@ class TrainingSettings:
             "frequency": self.spec.frequency.code,
             "prediction_length": self.horizon,
             "models": {model.label: model.options for model in self.models},
-            **{name: getattr(self, name) for name in _EVALUATION_SETTINGS},
+            **{name: getattr(self, name) for name in _JOB_SETTINGS},
         }
         return json.loads(json.dumps(document))
 
     @classmethod
     def from_document(cls, document: Mapping) -> TrainingSettings:
         spec = SeriesSpec(**{name: document[stored] for name, stored in _MANIFEST_NAMES.items()})
-        evaluation = {name: document[name] for name in _EVALUATION_SETTINGS}
-        return cls(spec, document["prediction_length"], document["models"], **evaluation)
+        others = {name: document.get(name) for name in _JOB_SETTINGS}
+        return cls(spec, document["prediction_length"], document["models"], **others)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@
     <model folder>/[<column>=<value>/...]<UTC start time>/
         train_dataset/         the accepted series, which are also the trained identifiers
         rejected_series/       the others, each with its reason
+        train_blocks/          all their points, if the series are kept in blocks
         settings.json          written when the history has been read
         <label>/model/         fitted parameters, unless the model has none
         <label>/backtest/      scores and median forecasts for the held-out periods
@@ -39,7 +40,7 @@ SESSION_NAME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}
 _SESSION_FOLDER = re.compile(SESSION_NAME.replace(":", "-"))
 
 SETTINGS, MANIFEST, METRICS = "settings.json", "manifest.json", "metrics.csv"
-TRAINING_SERIES, REJECTED_SERIES = "train_dataset", "rejected_series"
+TRAINING_SERIES, REJECTED_SERIES, TRAINING_BLOCKS = "train_dataset", "rejected_series", "train_blocks"
 MODEL, BACKTEST, PARAMS = "model", "backtest", "params.json"
 
 # Folders are made from copies of the partition columns, so the files keep the exact values.

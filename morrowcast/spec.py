@@ -17,7 +17,7 @@ class SeriesSpec:
     """The layout of a wide or long history table.
 
     Attributes:
-        time_column: A timestamp, a date, or text that holds one.
+        time_column: A timestamp, a date, or text that holds one; a whole number under the frequency ``step``.
         frequency: The grid that times are aligned to; a code such as ``"D"`` is parsed.
         targets: Numeric columns to forecast. Each is a series of its own.
         identifiers: Columns that name a series in a long table; none for a wide one.
@@ -25,8 +25,7 @@ class SeriesSpec:
         partitions: Columns that split the table into runs that share nothing.
         checked: Numeric columns that no model reads, but that must be complete all the same.
         passthrough: Columns that are carried along unchecked. Training adds all that have no other role.
-        max_length: How many of each series' latest periods to keep. By default all are kept, and a
-            series is bounded by the number of periods in its time span.
+        max_length: How many of each series' latest periods to keep. By default all are kept.
         may_be_crowded: If false, no series has tens of thousands of rows, which spares a scan of the keys.
     """
 
@@ -89,6 +88,11 @@ class SeriesSpec:
         """The fields of the ``series`` struct as columns again."""
         return aliased({name: f"series.{quote(name)}" for name in self.keys})
 
+    @property
+    def kept_periods(self) -> str:
+        """How many periods of a sound series are used, as an expression over a series table."""
+        return "period_count" if self.max_length is None else f"least(period_count, {self.max_length})"
+
     def run_key(self, prefix: str = "series.") -> str:
         """One text per partition, and the empty text for a table without partitions."""
         fields = {name: prefix + quote(name) for name in self.partitions}

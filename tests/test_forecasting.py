@@ -145,7 +145,7 @@ def test_forecasts_start_one_step_after_the_history(spark, folder, code, times,
     assert (row.day, row.forecast_sold) == (following, 3)
 
 
-def test_all_nine_models_from_awkward_columns_to_planned_features(spark, folder):
+def test_all_models_from_awkward_columns_to_planned_features(spark, folder):
     random = np.random.default_rng(18)
     keys = [(True, 0.5), (False, 2.0)]
     rows = [(at(t), *key, sold, -sold, t % 5 // 4) for key in keys for t, sold in enumerate(weekly_series(random, 40))]
@@ -156,7 +156,7 @@ def test_all_nine_models_from_awkward_columns_to_planned_features(spark, folder)
     models = {label: {"epochs": 1} if issubclass(model, NeuralModel) else {} for label, model in MODELS.items()}
 
     result = train_evaluate(history, TrainingSettings(spec, 2, models), folder)
-    assert result.metrics.where("mase >= 0 AND msis >= 0").count() == 9 * (2 * 2 + 1)
+    assert result.metrics.where("mase >= 0 AND msis >= 0").count() == len(MODELS) * (2 * 2 + 1)
     assert result.evaluation.where("mqcnn_points IS NOT NULL").count() == 2 * 2
     with pytest.raises(DataError, match="Give their future values"):
         predict(spark, folder)

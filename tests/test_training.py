@@ -100,8 +100,17 @@ def test_columns_without_a_role_reach_the_evaluation_table(spark, folder):
     history = derive(sales(spark, {"a": SHOPS["a"]}), note="if(sold > 2, array(string(sold)), NULL)")
     evaluation = train_evaluate(history, TrainingSettings(SALES, 2, ["TrivialIdentity"]), folder).evaluation
     assert sorted(evaluation.select("sold", "note").collect()) == history.select("sold", "note").collect()
-    with pytest.raises(DataError, match="Drop or convert"):
-        train_evaluate(derive(history, note="map(1, 2)"), SETTINGS, folder)
+
+
+@pytest.mark.parametrize("spec", [SALES, SALES.but(identifiers=(), max_length=8)], ids=["ordinary", "crowded"])
+def test_maps_and_variants_reach_the_evaluation_table(spark, folder, spec, monkeypatch):
+    monkeypatch.setattr("morrowcast.plans.packing.CROWDED_ROWS", 0)
+    added = {"tags": "if(sold > 2, map('sold', sold), NULL)", "extra": "array(struct(parse_json(string(sold)) AS v))"}
+    history = derive(sales(spark, {"a": SHOPS["a"]}), **added).orderBy("sold", ascending=False)
+    evaluation = train_evaluate(history, TrainingSettings(spec, 2, ["TrivialIdentity"]), folder).evaluation
+    shown = ["sold", "tags", "to_json(extra)"]
+    assert evaluation.orderBy("day", ascending=False).selectExpr(*shown).collect() == history.selectExpr(*shown).collect()
+    assert evaluation.where("trivial_identity_sold = sold - 2").count() == 2
 
 
 @pytest.mark.parametrize("label", ["AutoARIMA", "SeasonalTrend"])

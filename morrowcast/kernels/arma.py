@@ -1,4 +1,4 @@
-"""Fit and continue multiplicative seasonal ARMA models of given orders.
+"""Filter and continue series by multiplicative seasonal ARMA models. ``arma_fit`` estimates them.
 
 Series are the columns of a matrix and are zero before they begin. A lag polynomial
 ``1 + c1 B + c2 B^2 + ...`` is the matrix of its coefficients, also with one column per series.
@@ -12,17 +12,12 @@ from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, st
 
 # The four polynomials, each with the sign that turns its terms into the usual coefficients.
 PARTS = {"ar": -1, "ma": 1, "seasonal_ar": -1, "seasonal_ma": 1}
-_POINTS_PER_CHUNK = 200_000
+POINTS_PER_CHUNK = 200_000
 # With fewer values than this in each step, a recursion costs more in overhead than in arithmetic.
 _NARROW_STEP = 128
-# A fit has converged when a step changes its information criterion by less than this.
-_SMALLEST_GAIN = 1e-3
-_DAMPING = 1e-3
-# A polynomial takes the first of these shares of its step that keeps it stable.
-_SHRINKAGES = np.array([1, 0.8, 0.5, 0.25, 0.07, 0.01, 0])
 
 
-def _multiply(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
+def multiply(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
     product = series.copy()
     for power, term in enumerate(terms, 1):
         product[power * lag :] += term * series[: -power * lag]
@@ -36,11 +31,11 @@ def _divide_by_doubling(series: np.ndarray, terms: np.ndarray, lag: int) -> np.n
         divisor, product = np.insert(terms, 0, 1, axis=0), np.zeros((2 * len(terms) + 1, terms.shape[1]))
         for power, term in enumerate(divisor * signs):
             product[power : power + len(divisor)] += term * divisor
-        series, terms, lag = _multiply(series, terms * signs[1:], lag), product[2::2], 2 * lag
+        series, terms, lag = multiply(series, terms * signs[1:], lag), product[2::2], 2 * lag
     return series
 
 
-def _divide(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
+def divide(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
     if lag * series.shape[1] < _NARROW_STEP or not len(terms):
         return _divide_by_doubling(series, terms, lag)
     lead = len(terms) * lag + -len(series) % lag
@@ -52,123 +47,21 @@ def _divide(series: np.ndarray, terms: np.ndarray, lag: int) -> np.ndarray:
     return blocks.reshape(-1, series.shape[1])[lead:]
 
 
-def _is_stable(terms: np.ndarray) -> np.ndarray:
-    """Whether all roots lie outside the unit circle, by the step-down recursion."""
-    stable = np.ones(terms.shape[1:], bool)
+def roots_beyond(terms: np.ndarray, radius: float) -> np.ndarray:
+    """Whether all roots lie outside the circle of this radius, by the step-down recursion."""
+    terms, beyond = (terms.T * radius ** np.arange(1, len(terms) + 1)).T, np.ones(terms.shape[1:], bool)
     while len(terms):
-        stable &= np.abs(terms[-1]) < 0.9999
-        reflection = np.where(stable, terms[-1], 0)
+        beyond &= np.abs(terms[-1]) < 1
+        reflection = np.where(beyond, terms[-1], 0)
         terms = (terms[:-1] - reflection * terms[:-1][::-1]) / (1 - reflection**2)
-    return stable
+    return beyond
 
 
-def _shocks(series: np.ndarray, polynomials: list[np.ndarray], season: int) -> tuple[np.ndarray, np.ndarray]:
+def shocks_of(series: np.ndarray, polynomials: list[np.ndarray], season: int) -> tuple[np.ndarray, np.ndarray]:
     """The one-step errors, and the series with only its moving-average parts undone."""
     ar, ma, seasonal_ar, seasonal_ma = polynomials
-    undone = _divide(_divide(series, ma, 1), seasonal_ma, season)
-    return _multiply(_multiply(undone, ar, 1), seasonal_ar, season), undone
-
-
-def _linearised(shocks, undone, polynomials: list[np.ndarray], season: int) -> tuple[np.ndarray, np.ndarray]:
-    """Half the squared error's curvature and gradient in the terms, as Gauss and Newton see them.
-
-    The errors' derivative in a term is a lagged copy of one filtered series.
-    """
-    ar, ma, seasonal_ar, seasonal_ma = polynomials
-    filtered = (
-        _multiply(undone, seasonal_ar, season),
-        _divide(-shocks, ma, 1),
-        _multiply(undone, ar, 1),
-        _divide(-shocks, seasonal_ma, season),
-    )
-    slopes = np.zeros((shocks.shape[1], sum(map(len, polynomials)), len(shocks)))
-    row = 0
-    for terms, source, lag in zip(polynomials, filtered, (1, 1, season, season)):
-        for power in range(1, len(terms) + 1):
-            slopes[:, row, power * lag :] = source[: -power * lag].T
-            row += 1
-    return slopes @ slopes.swapaxes(1, 2) + _DAMPING * np.eye(row), slopes @ shocks.T[:, :, None]
-
-
-def _best_step(curvature: np.ndarray, gradient: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """The change in the ``free`` terms that minimises the linearised error."""
-    both_free = free[:, :, None] & free[:, None, :]
-    return -np.linalg.solve(np.where(both_free, curvature, np.eye(free.shape[1])), gradient * free[:, :, None])
-
-
-def _free_terms(orders: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """For each row of four orders, which of the polynomials' stacked terms its model has."""
-    return np.concatenate([np.arange(width) < order[:, None] for order, width in zip(orders.T, widths)], axis=1)
-
-
-def _orders_of(candidates: pa.Array) -> np.ndarray:
-    listed = Ragged.of(candidates.flatten())
-    return listed.values[listed.starts[:, None] + np.arange(len(PARTS))]
-
-
-def fit_orders(
-    series: Ragged, orders: np.ndarray, season: int, max_iterations: int
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Least-squares polynomials, their squared error and whether they converged, for four orders per series.
-
-    Gauss-Newton steps start from zero. A step that does not help is retried shorter, and a series
-    leaves the ``active`` ones once its steps hardly matter.
-    """
-    data = series.columns()
-    energy = (data * data).sum(axis=0)
-    data /= np.sqrt(np.where(energy > 0, energy, 1))
-    edges = np.cumsum(orders.max(axis=0))[:-1]
-    free = _free_terms(orders, orders.max(axis=0))
-    terms, sse, step_size = np.zeros(free.T.shape), np.ones(len(energy)), np.ones(len(energy))
-
-    active = np.flatnonzero(free.any(axis=1) & (energy > 0))
-    shocks = undone = data = data[:, active]
-    for _ in range(max_iterations):
-        if not len(active):
-            break
-        now = terms[:, active]
-        step = _best_step(*_linearised(shocks, undone, np.split(now, edges), season), free[active])[:, :, 0].T
-        step *= step_size[active]
-        for current, change in zip(np.split(now, edges), np.split(step, edges)):
-            change *= _SHRINKAGES[_is_stable(current[..., None] + change[..., None] * _SHRINKAGES).argmax(axis=1)]
-        new_shocks, new_undone = _shocks(data, np.split(now + step, edges), season)
-        new_sse = np.einsum("ij,ij->j", new_shocks, new_shocks)
-        gain = series.lengths[active] * np.log(sse[active] / new_sse)
-        better = gain > 0
-        terms[:, active[better]] += step[:, better]
-        sse[active[better]] = new_sse[better]
-        step_size[active] = np.where(better, np.minimum(2 * step_size[active], 1), step_size[active] / 4)
-        going = np.abs(gain) > _SMALLEST_GAIN
-        shocks = np.where(better, new_shocks, shocks).compress(going, axis=1)
-        undone = np.where(better, new_undone, undone).compress(going, axis=1)
-        active, data = active[going], data.compress(going, axis=1)
-    return np.split(terms, edges), sse * energy, ~np.isin(np.arange(len(sse)), active)
-
-
-def fit_candidates(season: int, max_iterations: int):
-    """A Spark function that fits one stationary series under each of its candidates.
-
-    It takes the values, an array of ``[p, q, P, Q, ...]`` and an array of the mean that each
-    candidate assumes, and returns each candidate's coefficients, squared error and ``converged``.
-    """
-    coefficients = ", ".join(f"{part}: array<double>" for part in PARTS)
-
-    @F.arrow_udf(f"array<struct<{coefficients}, sse: double, converged: boolean>>")
-    def arma_fits(values: pa.Array, candidates: pa.Array, means: pa.Array) -> pa.Array:
-        series, mean, orders = Ragged.of(values), Ragged.of(means), _orders_of(candidates)
-        owner = mean.each(np.arange(len(values)))
-        fitted = [Ragged(np.empty(order.sum()), order) for order in orders.T]
-        sse, converged = np.empty(len(owner)), np.empty(len(owner), bool)
-        for fits in chunks_by_length(series.lengths[owner], _POINTS_PER_CHUNK):
-            centred = series.take(owner[fits]).minus(mean.values[fits])
-            polynomials, sse[fits], converged[fits] = fit_orders(centred, orders[fits], season, max_iterations)
-            for part, terms, sign in zip(fitted, polynomials, PARTS.values()):
-                used = np.arange(len(terms)) < part.lengths[fits, None]
-                part.values[part.elements_of(fits)] = sign * terms.T[used]
-        results = structs(**{name: part.to_arrow() for name, part in zip(PARTS, fitted)}, sse=sse, converged=converged)
-        return Ragged(results, mean.lengths).to_arrow()
-
-    return arma_fits
+    undone = divide(divide(series, ma, 1), seasonal_ma, season)
+    return multiply(multiply(undone, ar, 1), seasonal_ar, season), undone
 
 
 def _polynomials_of(model: pa.StructArray) -> list[np.ndarray]:
@@ -189,14 +82,14 @@ def _continue(series: Ragged, model: pa.StructArray, season: int, horizon: int)
     differencing, seasonal_differencing = _differencing(plain), _differencing(seasonal)
 
     def from_shocks(shocks: np.ndarray) -> np.ndarray:
-        return _divide(_divide(_multiply(_multiply(shocks, ma, 1), seasonal_ma, season), ar, 1), seasonal_ar, season)
+        return divide(divide(multiply(multiply(shocks, ma, 1), seasonal_ma, season), ar, 1), seasonal_ar, season)
 
     def integrate(changes: np.ndarray) -> np.ndarray:
-        return _divide(_divide(changes, differencing, 1), seasonal_differencing, season)[-horizon:].T
+        return divide(divide(changes, differencing, 1), seasonal_differencing, season)[-horizon:].T
 
-    changes = _multiply(_multiply(series.columns(), differencing, 1), seasonal_differencing, season)
+    changes = multiply(multiply(series.columns(), differencing, 1), seasonal_differencing, season)
     complete = np.arange(len(changes))[:, None] >= len(changes) - series.lengths + plain + season * seasonal
-    shocks, _ = _shocks((changes - mean) * complete, polynomials, season)
+    shocks, _ = shocks_of((changes - mean) * complete, polynomials, season)
     future = from_shocks(np.pad(shocks, ((0, horizon), (0, 0))))[-horizon:] + mean
     impulse = np.pad(np.ones((1, len(mean))), ((0, horizon - 1), (0, 0)))
     return integrate(np.concatenate([changes, future])), integrate(from_shocks(impulse))
@@ -209,7 +102,7 @@ def continue_series(season: int, horizon: int):
     def arima_path(values: pa.Array, model: pa.Array) -> pa.Array:
         series = Ragged.of(values)
         mean, response = np.empty((2, len(values), horizon))
-        for rows in chunks_by_length(series.lengths, _POINTS_PER_CHUNK):
+        for rows in chunks_by_length(series.lengths, POINTS_PER_CHUNK):
             mean[rows], response[rows] = _continue(series.take(rows), model.take(rows), season, horizon)
         variance = model.field("variance").to_numpy()[:, None] * np.cumsum(response**2, axis=1)
         return structs(mean=nested_lists(mean), deviation=nested_lists(np.sqrt(variance)))

@@ -11,6 +11,7 @@ from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, st
 _POINTS_PER_CHUNK = 100_000
 _RIDGE = 1e-5
 _NEGLIGIBLE = 1e-10
+_SINGULAR = 1e-9
 
 
 def _rows(series: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -107,3 +108,33 @@ def ocsb_fits(season: int, lag_orders: Sequence[int], min_length: int):
         return Ragged(results, np.full(len(values), len(lag_orders))).to_arrow()
 
     return seasonal_regressions
+
+
+def _drift(residuals: Ragged, lags: np.ndarray, season: int) -> np.ndarray:
+    """Bartlett's weights make the long-run covariance that of moving sums, which are differences of running sums."""
+    values = np.pad(residuals.columns().T, ((0, 0), (1, lags.max())))
+    sizes = np.abs(values).max(axis=1, initial=1e-100)
+    angles = 2 * np.pi * np.outer(np.arange(values.shape[1]) % season, np.arange(1, season // 2 + 1)) / season
+    waves = np.hstack([np.cos(angles), np.sin(angles)])[:, : season - 1]
+    running = np.cumsum((values / sizes[:, None])[..., None] * waves, axis=1)
+    earlier = np.maximum(np.arange(values.shape[1]) - lags[:, None] - 1, 0)
+    moving = running - np.take_along_axis(running, earlier[..., None], axis=1)
+    spreads, axes = np.linalg.eigh(moving.swapaxes(1, 2) @ moving / (residuals.lengths * (lags + 1))[:, None, None])
+    spreads[spreads[:, 0] < _SINGULAR * np.maximum(spreads[:, -1], sizes**-2)] = np.nan
+    along_axes = running[:, : values.shape[1] - lags.max()] @ axes
+    return ((along_axes**2).sum(axis=1) / spreads).sum(axis=1) / residuals.lengths**2
+
+
+def drift_statistics(season: int):
+    """A Spark function from a series without its phases' means, and a number of lags, to the Canova-Hansen statistic."""
+
+    @F.arrow_udf("double")
+    def seasonal_drift(values: pa.Array, lags: pa.Array) -> pa.Array:
+        series, statistics = Ragged.of(values), np.full(len(values), np.nan)
+        testable = np.flatnonzero(series.lengths)
+        for chunk in chunks_by_length(series.lengths[testable] * season, _POINTS_PER_CHUNK):
+            rows = testable[chunk]
+            statistics[rows] = _drift(series.take(rows), lags.to_numpy()[rows], season)
+        return pa.array(statistics, from_pandas=True)
+
+    return seasonal_drift

@@ -1,4 +1,4 @@
-"""The recursion of exponential smoothing with an additive, optionally damped trend."""
+"""The recursion of exponential smoothing with an additive or multiplicative, optionally damped trend."""
 
 import itertools
 
@@ -18,45 +18,58 @@ _COARSE = np.linspace(0, 1, 11)
 _FINE = np.array([0, -0.075, -0.05, -0.025, 0.025, 0.05, 0.075])
 
 
-def _best_of(deviations: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Smooth each column under each of its candidates, and return the fields of the best.
-
-    The columns are distances from the starting level, so the zeros that pad them change nothing.
-    """
-    alpha, beta, damping = np.ascontiguousarray(np.moveaxis(candidates, -1, 0))
-    slope_gain = alpha * beta
+def _added(series: Ragged, start: np.ndarray, alpha, slope_gain, damping) -> tuple[np.ndarray, ...]:
+    """The final level and slope, and the squared error. Values are distances from the start, so padding is idle."""
     level, slope, sse = np.zeros((3, *alpha.shape))
-    for observed in deviations:
+    for observed in series.minus(start).columns():
         slope *= damping
         level += slope
         error = observed[:, None] - level
         level += alpha * error
         slope += slope_gain * error
         sse += error * error
+    return level + start[:, None], slope, sse
+
+
+def _multiplied(series: Ragged, start: np.ndarray, alpha, growth_gain, damping) -> tuple[np.ndarray, ...]:
+    """The same for positive values whose slope is a factor of growth. They are padded with their start."""
+    level, growth, sse = start[:, None], np.ones(alpha.shape), np.zeros(alpha.shape)
+    columns, is_damped = series.columns(), (damping < 1).any()
+    with np.errstate(all="ignore"):
+        for observed in np.where(columns > 0, columns, start):
+            growth = growth**damping if is_damped else growth
+            error = observed[:, None] - level * growth
+            level, growth = level * growth + alpha * error, growth + growth_gain * error / level
+            sse += error * error
+    return level, growth, np.where(np.isfinite(sse + growth), sse, np.inf)
+
+
+def _best_of(series: Ragged, start: np.ndarray, candidates: np.ndarray, trend: str | None) -> np.ndarray:
+    """Smooth each series under each of its candidates, and return the fields of the best."""
+    alpha, beta, damping = np.ascontiguousarray(np.moveaxis(candidates, -1, 0))
+    level, slope, sse = (_multiplied if trend == "mul" else _added)(series, start, alpha, alpha * beta, damping)
     return np.stack([alpha, beta, damping, level, slope, sse], axis=-1)[np.arange(len(sse)), sse.argmin(axis=1)]
 
 
 def _smooth(values: pa.Array, start_level: pa.Array, choose) -> pa.Array:
-    start = start_level.to_numpy()
-    series = Ragged.of(values).minus(start)
+    series, start = Ragged.of(values), start_level.to_numpy()
     fits = np.empty((len(start), len(_FIELDS)))
     for rows in chunks_by_length(series.lengths, _POINTS_PER_CHUNK):
-        fits[rows] = choose(series.take(rows).columns(), rows)
-    fits[:, _FIELDS.index("final_level")] += start
+        fits[rows] = choose(series.take(rows), start[rows], rows)
     return structs(**dict(zip(_FIELDS, fits.T)))
 
 
-def fit_smoothing(*, has_trend: bool = True, dampings: tuple[float, ...] = (1.0,)):
+def fit_smoothing(trend: str | None = "add", dampings: tuple[float, ...] = (1.0,)):
     """A Spark function from values and a starting level to the parameters of least squared error.
 
     It tries alpha and beta in tenths, then in fortieths around the best pair.
     """
-    coarse = np.array(list(itertools.product(_COARSE, _COARSE if has_trend else [0], dampings)))
-    fine = np.array(list(itertools.product(_FINE, _FINE if has_trend else [0], [0])))
+    coarse = np.array(list(itertools.product(_COARSE, _COARSE if trend else [0], dampings)))
+    fine = np.array(list(itertools.product(_FINE, _FINE if trend else [0], [0])))
 
-    def search(deviations: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        rough = _best_of(deviations, np.tile(coarse, (len(rows), 1, 1)))
-        return _best_of(deviations, np.clip(rough[:, None, : len(PARAMETERS)] + fine, 0, 1))
+    def search(series: Ragged, start: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        rough = _best_of(series, start, np.tile(coarse, (len(rows), 1, 1)), trend)
+        return _best_of(series, start, np.clip(rough[:, None, : len(PARAMETERS)] + fine, 0, 1), trend)
 
     @F.arrow_udf(_SCHEMA)
     def smoothing_fit(values: pa.Array, start_level: pa.Array) -> pa.Array:
@@ -65,13 +78,13 @@ def fit_smoothing(*, has_trend: bool = True, dampings: tuple[float, ...] = (1.0,
     return smoothing_fit
 
 
-def apply_smoothing():
+def apply_smoothing(trend: str | None = "add"):
     """A Spark function from values, a starting level and a struct of parameters to the final state."""
 
     @F.arrow_udf(_SCHEMA)
     def smoothing_state(values: pa.Array, start_level: pa.Array, fitted: pa.Array) -> pa.Array:
         given = np.stack([fitted.field(name).to_numpy() for name in PARAMETERS], axis=-1)
-        return _smooth(values, start_level, lambda deviations, rows: _best_of(deviations, given[rows, None]))
+        return _smooth(values, start_level, lambda own, start, rows: _best_of(own, start, given[rows, None], trend))
 
     return smoothing_state
 

@@ -2,7 +2,9 @@
 
 The search follows Hyndman and Khandakar (2008) and runs as a sequence of map-only Spark jobs. Each
 step fits every untried neighbour of a series' best model. A series without any is done, and takes no
-part in later steps.
+part in later steps. A candidate whose error keeps falling until a root reaches the unit circle is rejected.
+
+Spark sums each series' lagged products once. The starting values of all its candidates follow from those.
 """
 
 from __future__ import annotations
@@ -18,11 +20,18 @@ from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal, sum_of
-from morrowcast.kernels.arma import PARTS, continue_series, fit_candidates
+from morrowcast.kernels.arma import PARTS, continue_series
+from morrowcast.kernels.arma_fit import fit_candidates
 from morrowcast.kernels.regression import feature_effects
-from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts
+from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, with_parameters
 from morrowcast.operators.frames import derive, derive_once, stack
-from morrowcast.operators.stationarity import PENALTIES, LagChoice, difference_seasons, difference_until_level
+from morrowcast.operators.stationarity import (
+    PENALTIES,
+    SEASONAL_TESTS,
+    SeasonalTest,
+    difference_seasons,
+    difference_until_level,
+)
 from morrowcast.runtime import checkpoint, spread, task_count
 
 # A candidate is [p, q, P, Q, 1 if it has a constant]. Its neighbours are it plus or minus one of these.
@@ -35,6 +44,10 @@ _MOVES = (
     (0, 0, 1, 1, 0),
     (0, 0, 0, 0, 1),
 )
+_TIE = 1e-7
+# The autoregression that stands in for the shocks has a season more lags than any candidate, or this many.
+_SPARE_LAGS = 5
+_SEARCH_INPUTS = ("changes", "feature_changes", "products")
 _PARAMETER_COLUMNS = ("differences", "seasonal_differences", "constant", *PARTS, "variance")
 
 
@@ -42,17 +55,20 @@ _PARAMETER_COLUMNS = ("differences", "seasonal_differences", "constant", *PARTS,
 class AutoARIMA(Model):
     """A linear effect of the external features plus a seasonal ARIMA process.
 
-    Differences are chosen by the OCSB and KPSS tests, orders by the information criterion, and
-    coefficients by conditional least squares.
+    Differences are chosen by a seasonal test and the KPSS test, and orders by the information criterion.
+    Effects, constant and coefficients are fitted together, by conditional least squares. All roots lie
+    at least 0.001 outside the unit circle. A fit is ``converged`` if it is a local minimum of the error.
 
     Attributes:
         order: A fixed (p, d, q) without season, instead of any test or search. It has a mean if d is 0.
+            As it cannot be rejected, a polynomial that reaches the root bound is held there.
         d, D: Fixed numbers of plain and seasonal differences, instead of the tests' choice.
         with_intercept: Let a model have a mean or, after one difference, a drift.
         stepwise: If false, fit every model whose four orders add up to at most ``max_order``.
+        seasonal_test: ``ocsb`` tests for a seasonal unit root, and ``ch`` for a drifting seasonal pattern.
         seasonal_test_args: ``max_lag`` and ``lag_method`` of the OCSB test.
         periods_per_parameter: A model is tried only on a series with this many values for each coefficient.
-        max_iterations: A safety limit for one fit. If any fit of a series reaches it, ``converged`` is false.
+        max_iterations: A safety limit for the Newton steps of one fit.
     """
 
     label = "AutoARIMA"
@@ -77,9 +93,10 @@ class AutoARIMA(Model):
     max_P: int = 2
     max_D: int = 1
     max_Q: int = 2
+    seasonal_test: str = "ocsb"
     seasonal_test_args: dict = field(default_factory=dict)
     periods_per_parameter: int = 3
-    max_iterations: int = 500
+    max_iterations: int = 200
 
     def __post_init__(self) -> None:
         require_choice("information_criterion", self.information_criterion, PENALTIES)
@@ -91,7 +108,8 @@ class AutoARIMA(Model):
             require_integer(name, getattr(self, name) or 0, 0)
         for name in ("periods_per_parameter", "max_iterations"):
             require_integer(name, getattr(self, name), 1)
-        LagChoice(**self.seasonal_test_args)
+        require_choice("seasonal_test", self.seasonal_test, SEASONAL_TESTS)
+        self._seasonal_test()
         if self.order is not None:
             object.__setattr__(self, "order", tuple(self.order))
             if len(self.order) != 3 or (self.d, self.D) != (None, None):
@@ -99,6 +117,9 @@ class AutoARIMA(Model):
             for count in self.order:
                 require_integer("order", count, 0)
 
+    def _seasonal_test(self) -> SeasonalTest:
+        return SEASONAL_TESTS[self.seasonal_test](**self.seasonal_test_args)
+
     def _starts(self) -> list[tuple[int, ...]]:
         if self.order:
             p, d, q = self.order
@@ -118,62 +139,80 @@ class AutoARIMA(Model):
         season, plain = self._season(task), (self.d or 0) + 1
         if season == 1:
             return plain
-        return max(LagChoice(**self.seasonal_test_args).min_length(season), (self.D or 0) * season + plain)
+        return max(self._seasonal_test().min_length(season), (self.D or 0) * season + plain)
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
-        """One row per record: ``arima_orders`` as [p, d, q, P, D, Q], coefficients and criterion."""
-        searching = derive(
-            self._stationary(records, task), tried="cast(array() AS array<array<int>>)", converged="true"
-        )
+        """One row per record: ``arima_orders`` as [p, d, q, P, D, Q], coefficients and criterion.
+
+        ``constant`` is the mean of the differenced series without the features' effects, or 0 if the model
+        has none. A feature's effect is null if that constant and the earlier features explain it.
+        """
+        searching = derive(self._stationary(records, task), tried="cast(array() AS array<array<int>>)")
         starts = literal(self._starts())
         within = f"array_distinct(transform({starts}, start -> zip_with(start, limits, (a, b) -> least(a, b))))"
         searching = derive_once(searching, candidates=starts if self.order else self._untried(within))
         finished = []
         while True:
-            stepped = checkpoint(self._search_step(searching, self._season(task)))
+            stepped = checkpoint(self._search_step(searching, task))
             finished.append(stepped.where("size(candidates) = 0"))
             searching = stepped.where("size(candidates) > 0")
             if searching.isEmpty():
                 break
-        p, q, seasonal_p, seasonal_q, has_constant = (f"best.candidate[{place}]" for place in range(5))
+        p, q, seasonal_p, seasonal_q = (f"best.candidate[{place}]" for place in range(4))
         return stack(finished).coalesce(task_count(records)).selectExpr(
             *RECORD_KEY,
             f"array({p}, differences, {q}, {seasonal_p}, seasonal_differences, {seasonal_q}) AS arima_orders",
             "differences",
             "seasonal_differences",
-            f"centre * {has_constant} AS constant",
-            *(f"best.fit.{part} AS {part}" for part in PARTS),
-            "feature_effects",
-            f"best.fit.sse / greatest(periods - {arrays.total('best.candidate')}, 1) AS variance",
+            *(f"best.fit.{name} AS {name}" for name in ("constant", *PARTS, "feature_effects", "sse", "converged")),
+            "best.fit.sse / greatest(periods - best.coefficients, 1) AS variance",
             "best.criterion AS criterion",
             "size(tried) AS models_tried",
-            "converged",
+            "period_count",
         )
 
     def _stationary(self, records: DataFrame, task: Task) -> DataFrame:
-        """Take out feature effects and unit roots, leaving ``changes`` and the ``limits`` of the orders."""
+        """Difference target and features alike, into ``changes`` and ``feature_changes``; and set the orders' ``limits``.
+
+        The tests, and the lagged ``products``, see the ``noise`` that a first regression on the features leaves.
+        """
         season = self._season(task)
         rows = spread(self.long_enough(records, task), *RECORD_KEY)
         if task.feature_count:
             effects = feature_effects(season, task.feature_count)("target_values", "feature_values")
-            rows = _without_features(rows.withColumn("feature_effects", effects), task)
-        else:
-            rows = derive(rows, feature_effects="cast(array() AS array<double>)")
-        rows = rows.selectExpr(*RECORD_KEY, "feature_effects", "target_values AS changes")
+            rows = rows.withColumn("feature_effects", effects)
+        past = "transform(feature_values, feature -> slice(feature, 1, size(target_values)))"
+        rows = _without_features(derive_once(rows, observed="target_values", features=past), task)
+        rows = rows.selectExpr(*RECORD_KEY, "observed", "features", "target_values AS noise")
         seasonal = _between(self.D if season > 1 else 0, self.max_D)
-        rows = difference_seasons(rows, "changes", season, LagChoice(**self.seasonal_test_args), **seasonal)
-        seasonal_limits = f"{self.max_P}, {self.max_Q}" if season > 1 else "0, 0"
+        rows = difference_seasons(rows, "noise", season, self._seasonal_test(), **seasonal)
+        rows = difference_until_level(rows, "noise", **_between(self.order[1] if self.order else self.d, self.max_d))
+
+        def differenced(values: str) -> str:
+            lags = f"concat(array_repeat({season}, seasonal_differences), array_repeat(1, differences))"
+            return f"aggregate({lags}, {values}, (so_far, lag) -> {arrays.differences('so_far', 'lag')})"
+
+        # Without an intercept to explain it, a feature that never changes would stand in for one.
+        feature = "own" if self.with_intercept else "if(array_min(own) < array_max(own), own, transform(own, v -> 0D))"
+        seasonal_limits = (self.max_P, self.max_Q) if season > 1 else (0, 0)
         constant_limit = f"int({self.with_intercept} AND differences + seasonal_differences < 2)"
-        return derive_once(
-            difference_until_level(rows, "changes", **_between(self.order[1] if self.order else self.d, self.max_d)),
-            periods="size(changes)",
-            centre=f"changes[0] + {arrays.mean('changes', 'v - changes[0]')}",
-            limits=f"array({self.max_p}, {self.max_q}, {seasonal_limits}, {constant_limit})",
+        rows = derive_once(
+            rows,
+            changes=differenced("observed"),
+            feature_changes=f"transform(features, own -> {differenced(feature)})",
+            period_count="bigint(size(observed))",
+            periods="size(noise)",
+            centre=f"noise[0] + {arrays.mean('noise', 'v - noise[0]')}",
+            limits=f"array_append({literal([self.max_p, self.max_q, *seasonal_limits])}, {constant_limit})",
         )
+        rows = derive_once(rows, noise="transform(noise, v -> v - centre)")
+        longest = max(*(self.order or (self.max_p, self.max_q)), season * max(seasonal_limits))
+        products = arrays.lagged_products("noise", longest + max(season, _SPARE_LAGS))
+        return derive_once(rows, products=products).drop("observed", "features", "noise", "centre")
 
-    def _criterion(self, sse: str) -> str:
-        """The information criterion of the ``candidate`` that has this squared error."""
-        penalty = PENALTIES[self.information_criterion].format(k=f"({arrays.total('candidate')} + 1)", n="periods")
+    def _criterion(self, sse: str, coefficients: str) -> str:
+        """The information criterion of a fit with this squared error. The variance counts as one more parameter."""
+        penalty = PENALTIES[self.information_criterion].format(k=f"({coefficients} + 1)", n="periods")
         return f"periods * (ln(2 * pi() * greatest({sse} / periods, 1e-300)) + 1) + {penalty}"
 
     def _untried(self, candidates: str) -> str:
@@ -182,26 +221,27 @@ class AutoARIMA(Model):
         identifiable = f"{arrays.total('next')} <= greatest(periods / {self.periods_per_parameter}, next[4])"
         return f"filter({candidates}, next -> {within} AND {identifiable} AND NOT array_contains(tried, next))"
 
-    def _search_step(self, searching: DataFrame, season: int) -> DataFrame:
+    def _search_step(self, searching: DataFrame, task: Task) -> DataFrame:
         """Fit each row's ``candidates``, update its ``best``, and list the next. Finished rows shed their values."""
-        means = F.expr("transform(candidates, candidate -> centre * candidate[4])")
-        rows = searching.withColumn("fits", fit_candidates(season, self.max_iterations)("changes", "candidates", means))
-        result = f"struct({self._criterion('fit.sse')} AS criterion, candidate, fit)"
-        winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {result}))"
-        rows = derive_once(
-            rows,
-            best=f"least(best, {winner})" if "best" in rows.columns else winner,
-            tried="concat(tried, candidates)",
-            converged="converged AND array_min(fits.converged)",
-        )
+        fit = fit_candidates(self._season(task), task.feature_count, self.max_iterations, bool(self.order))
+        rows = searching.withColumn("fits", fit(*_SEARCH_INPUTS, "candidates"))
+        coefficients = f"({arrays.total('candidate')} + size(array_compact(fit.feature_effects)))"
+        criterion = self._criterion("fit.sse", coefficients)
+        # Features that add up to a constant fit just as well without one, but their effects then mean less.
+        rank = f"{criterion} - {literal(_TIE)} * candidate[4]"
+        result = f"struct({rank} AS rank, {criterion} AS criterion, {coefficients} AS coefficients, candidate, fit)"
+        allowed = result if self.order else f"if(fit.at_bound, NULL, {result})"
+        winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {allowed}))"
+        best = f"least(best, {winner})" if "best" in rows.columns else winner
+        rows = derive_once(rows, best=best, tried="concat(tried, candidates)")
         moves = literal([[sign * change for change in move] for move in _MOVES for sign in (-1, 1)])
         neighbours = f"transform({moves}, move -> zip_with(best.candidate, move, (own, change) -> own + change))"
         following = neighbours if self.stepwise and not self.order else "candidates"
         rows = derive_once(rows.drop("fits"), candidates=self._untried(following))
-        return derive(rows, changes="if(size(candidates) > 0, changes, NULL)")
+        return derive(rows, **{name: f"if(size(candidates) > 0, {name}, NULL)" for name in _SEARCH_INPUTS})
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
-        rows = self.with_paths(spread(self.long_enough(records, task), *RECORD_KEY).join(fitted, RECORD_KEY), task)
+        rows = self.with_paths(with_parameters(self.long_enough(records, task), fitted, task), task)
         return as_forecasts(rows, records, "mean", normal_quantiles("mean", "deviation", levels), "arima_orders")
 
     def with_paths(self, rows: DataFrame, task: Task) -> DataFrame:
@@ -217,7 +257,7 @@ def _between(fixed: int | None, most: int) -> dict[str, int]:
 
 
 def _effect_at(place: str, task: Task) -> str:
-    terms = [f"feature_effects[{index}] * feature_values[{index}][{place}]" for index in range(task.feature_count)]
+    terms = [f"nvl(feature_effects[{nth}], 0) * feature_values[{nth}][{place}]" for nth in range(task.feature_count)]
     return sum_of(terms) if terms else "0D"
 
 

@@ -67,6 +67,10 @@ class Model(ABC):
         length = "series_length" if "series_length" in records.columns else "size(target_values)"
         return records.where(f"assert_true({length} >= {needed}, {message} || to_json(series)) IS NULL")
 
+    def refusals(self, records: DataFrame, task: Task) -> DataFrame | None:
+        """The ``series`` of the records whose values the model cannot work with, and a ``reason``; if it has any."""
+        return None
+
     def fit(self, records: DataFrame, task: Task) -> DataFrame | None:
         """The fitted parameters, or ``None`` for a model that has none."""
         return None

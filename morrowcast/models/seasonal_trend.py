@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
+from morrowcast.functions.sql import literal
 from morrowcast.kernels.loess import LoessSettings
 from morrowcast.kernels.smoothing import PARAMETERS, apply_smoothing, fit_smoothing
 from morrowcast.models.arima import AutoARIMA
-from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts
+from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, with_parameters
+from morrowcast.models.smoothing import damped_steps, smoothing_deviations
 from morrowcast.operators.decomposition import loess_decomposition
 from morrowcast.operators.frames import derive_once
+from morrowcast.operators.validation import NOT_POSITIVE
 from morrowcast.runtime import spread
 
 _DAMPINGS = (0.8, 0.9, 0.98)
@@ -27,7 +30,10 @@ _STARTING_LEVEL = arrays.mean(f"slice(target_values, 1, {_STARTING_PERIODS})")
 
 @dataclass(frozen=True)
 class TrendSmoothing:
-    """Exponential smoothing with additive errors and an additive, damped or absent trend.
+    """Exponential smoothing with additive errors, and a trend that is ``add``, ``mul`` or absent, and may be damped.
+
+    A multiplicative trend needs positive values. Its ``final_slope`` is the factor of growth per period, and
+    its intervals are those of the additive case, which it approaches while errors are small beside the level.
 
     It has no seasonal part, as that is already taken out. So ``seasonal_periods``, which settings written
     for a general smoothing model may carry, is checked but changes nothing.
@@ -38,31 +44,36 @@ class TrendSmoothing:
     seasonal_periods: int | None = None
 
     def __post_init__(self) -> None:
-        require_choice("trend", self.trend, ("add", None))
+        require_choice("trend", self.trend, ("add", "mul", None))
         require_choice("damped_trend", self.damped_trend, (True, False))
         if self.seasonal_periods is not None:
             require_integer("seasonal_periods", self.seasonal_periods, 1)
 
-    def fit(self, records: DataFrame, task: Task, starting_level: str = _STARTING_LEVEL) -> DataFrame:
+    @property
+    def starting_level(self) -> str:
+        """Growth is measured from the first value, and a slope from the mean of the first few."""
+        return "target_values[0]" if self.trend == "mul" else _STARTING_LEVEL
+
+    @property
+    def accepts(self) -> str:
+        """Whether a record's values suit the trend."""
+        return "array_min(target_values) > 0" if self.trend == "mul" else "true"
+
+    def fit(self, records: DataFrame, task: Task, starting_level: str | None = None) -> DataFrame:
         """One row per record: the parameters of least squared error, and the final level and slope."""
-        search = fit_smoothing(has_trend=self.trend is not None, dampings=_DAMPINGS if self.damped_trend else (1.0,))
-        fits = records.withColumn("fit", search("target_values", F.expr(starting_level)))
+        search = fit_smoothing(self.trend, _DAMPINGS if self.damped_trend else (1.0,))
+        fits = records.withColumn("fit", search("target_values", F.expr(starting_level or self.starting_level)))
         return fits.selectExpr(*RECORD_KEY, "bigint(size(target_values)) AS period_count", "fit.*")
 
     def with_paths(self, rows: DataFrame, task: Task) -> DataFrame:
         """Add the arrays ``mean`` and ``deviation`` to records that are joined with their parameters."""
-        state = apply_smoothing()("target_values", F.expr(_STARTING_LEVEL), F.struct(*PARAMETERS))
-        steps = f"sequence(1, {task.horizon})"
-
-        def slopes(periods: str) -> str:
-            return f"if(damping = 1, {periods}, damping * (1 - pow(damping, {periods})) / (1 - damping))"
-
-        echo = f"if(v = 0, 1D, pow(alpha * (1 + beta * {slopes('v')}), 2))"
-        variance = f"sse / greatest(period_count - 2, 1) * {arrays.total('sequence(0, ahead - 1)', echo)}"
+        state = apply_smoothing(self.trend)("target_values", F.expr(self.starting_level), F.struct(*PARAMETERS))
+        path = "{0} * pow({1}, {2})" if self.trend == "mul" else "{0} + {1} * {2}"
+        value = path.format("state.final_level", "state.final_slope", damped_steps("ahead"))
         return derive_once(
             rows.withColumn("state", state),
-            mean=f"transform({steps}, ahead -> state.final_level + state.final_slope * {slopes('ahead')})",
-            deviation=f"transform({steps}, ahead -> sqrt({variance}))",
+            mean=f"transform(sequence(1, {task.horizon}), ahead -> {value})",
+            deviation=smoothing_deviations(task.horizon),
         )
 
 
@@ -106,9 +117,9 @@ class SeasonalTrend(Model):
                 require_integer(name, window, 3)
                 if window % 2 == 0:
                     raise SettingsError(f"The loess window '{name}' must be odd, not {window}.")
-        self._adjusted_model()
+        self.adjusted_model()
 
-    def _adjusted_model(self) -> TrendSmoothing | AutoARIMA:
+    def adjusted_model(self) -> TrendSmoothing | AutoARIMA:
         return _ADJUSTED_MODELS[self.model](**self.model_kwargs)
 
     def check(self, task: Task) -> None:
@@ -116,7 +127,7 @@ class SeasonalTrend(Model):
             raise SettingsError("SeasonalTrend needs a season length of at least 2. Raise it, or drop the model.")
 
     def min_length(self, task: Task) -> int:
-        adjusted = self._adjusted_model()
+        adjusted = self.adjusted_model()
         return max(2 * task.season, adjusted.min_length(replace(task, season=1)) if isinstance(adjusted, Model) else 1)
 
     def loess_settings(self, season: int) -> LoessSettings:
@@ -125,7 +136,7 @@ class SeasonalTrend(Model):
         low_pass = self.low_pass or _odd_above(season)
         return LoessSettings(season, self.seasonal, trend, low_pass, self.seasonal_deg, **passes)
 
-    def _adjusted(self, records: DataFrame, task: Task) -> DataFrame:
+    def adjusted(self, records: DataFrame, task: Task) -> DataFrame:
         """The records without their seasonal part, whose last season is kept as ``pattern``."""
         self.check(task)
         return derive_once(
@@ -134,12 +145,21 @@ class SeasonalTrend(Model):
             pattern=arrays.take_last("seasonal", task.season),
         ).drop("trend", "seasonal")
 
+    def refusals(self, records: DataFrame, task: Task) -> DataFrame | None:
+        if self.model_kwargs.get("trend") != "mul":
+            return None
+        refused = self.adjusted(spread(records, *RECORD_KEY), task).where(f"NOT {self.adjusted_model().accepts}")
+        return refused.selectExpr("series", f"{literal(NOT_POSITIVE)} AS reason")
+
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """The adjusted series' model. The decomposition has no parameters, and follows any history."""
-        return self._adjusted_model().fit(self._adjusted(spread(records, *RECORD_KEY), task), replace(task, season=1))
+        return self.adjusted_model().fit(self.adjusted(spread(records, *RECORD_KEY), task), replace(task, season=1))
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
-        adjusted = self._adjusted(spread(records, *RECORD_KEY).join(fitted, RECORD_KEY), task)
-        paths = self._adjusted_model().with_paths(adjusted, replace(task, season=1))
-        restored = derive_once(paths, mean="transform(mean, (v, ahead) -> v + pattern[ahead % size(pattern)])")
-        return as_forecasts(restored, records, "mean", normal_quantiles("mean", "deviation", levels))
+        paths = self.with_paths(self.adjusted(with_parameters(records, fitted, task), task), task)
+        return as_forecasts(paths, records, "mean", normal_quantiles("mean", "deviation", levels))
+
+    def with_paths(self, adjusted: DataFrame, task: Task) -> DataFrame:
+        """Add the arrays ``mean`` and ``deviation`` to adjusted records that are joined with their parameters."""
+        paths = self.adjusted_model().with_paths(adjusted, replace(task, season=1))
+        return derive_once(paths, mean="transform(mean, (v, ahead) -> v + pattern[ahead % size(pattern)])")

@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from morrowcast.errors import require_choice, require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import literal
-from morrowcast.kernels.regression import ocsb_fits
+from morrowcast.kernels.regression import drift_statistics, ocsb_fits
+from morrowcast.operators.decomposition import without_phase_means
 from morrowcast.operators.frames import derive, derive_once
 
 # The 5% critical value of the level-stationarity test (Kwiatkowski, Phillips, Schmidt and Shin, 1992).
 KPSS_CRITICAL_VALUE = 0.463
 # Each information criterion's penalty for k parameters and n observations.
 PENALTIES = {"aic": "2 * {k}", "aicc": "2 * {k} * {n} / greatest({n} - {k} - 1, 1)", "bic": "{k} * ln({n})"}
+# The 5% critical values of the seasonal stability test (Canova and Hansen, 1995), by season length.
+_STABILITY_CRITICAL_VALUES = {
+    2: 0.4617146, 3: 0.7479655, 4: 1.0007818, 5: 1.2375350, 6: 1.4625240, 7: 1.6920200, 8: 1.9043096,
+    9: 2.1169602, 10: 2.3268562, 11: 2.5406922, 12: 2.7391007, 24: 5.098624, 52: 10.341416, 365: 65.44445,
+}
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,44 @@ class LagChoice:
         """Two seasons, and more equations than the largest regression has coefficients."""
         return max(2 * season, season + 2 * self.max_lag + 4)
 
+    def apply(self, records: DataFrame, values: str, season: int) -> DataFrame:
+        return ocsb_test(records, values, season, self)
+
+
+@dataclass(frozen=True)
+class CanovaHansen:
+    """The test of whether a seasonal pattern is stable. Unlike OCSB, it differences only on evidence of drift."""
+
+    def min_length(self, season: int) -> int:
+        return 2 * season + 5
+
+    @staticmethod
+    def critical_value(season: int) -> float:
+        """The tabulated value, or else Hyndman and Khandakar's curve through such values."""
+        return _STABILITY_CRITICAL_VALUES.get(season, 0.269 * season**0.928)
+
+    def apply(self, records: DataFrame, values: str, season: int) -> DataFrame:
+        """Test the array expression ``values``, and add ``ch_lags``, ``ch_statistic`` and ``has_seasonal_root``.
+
+        What is left beside the phases' means is multiplied by the sine and cosine of every seasonal
+        frequency. The statistic is the size of those products' running sums, measured by their long-run
+        covariance over ``ch_lags`` Bartlett-weighted lags. It is null, and there is no root, for a series
+        that is too short or whose covariance is singular, as when it repeats itself exactly.
+        """
+        long_enough = f"if(size({values}) >= {self.min_length(season)}, {values}, array())"
+        rows = derive_once(records, _tested=long_enough, ch_lags=f"int(rint({season} * pow(size({values}) / 100, 0.25)))")
+        rows = derive(without_phase_means(rows, "_tested", season, "_tested"), _tested="coalesce(_tested, array())")
+        return rows.withColumn("ch_statistic", drift_statistics(season)("_tested", "ch_lags")).selectExpr(
+            *records.columns,
+            "ch_lags",
+            "ch_statistic",
+            f"coalesce(ch_statistic > {literal(self.critical_value(season))}, false) AS has_seasonal_root",
+        )
+
+
+SeasonalTest = LagChoice | CanovaHansen
+SEASONAL_TESTS = {"ocsb": LagChoice, "ch": CanovaHansen}
+
 
 def ocsb_critical_value(season: int) -> float:
     """The 5% critical value of the OCSB statistic: Hyndman's curve through simulated values."""
@@ -68,7 +112,7 @@ def ocsb_test(records: DataFrame, values: str, season: int, lags: LagChoice = La
 
 
 def difference_seasons(
-    records: DataFrame, column: str, season: int, lags: LagChoice, at_most: int, at_least: int = 0
+    records: DataFrame, column: str, season: int, test: SeasonalTest, at_most: int, at_least: int = 0
 ) -> DataFrame:
     """Difference the array ``column`` by season while it has a root; ``seasonal_differences`` counts how often."""
     rows = derive(records, seasonal_differences="0")
@@ -76,7 +120,7 @@ def difference_seasons(
         if done < at_least:
             tested = derive(rows, has_seasonal_root="true")
         else:
-            tested = ocsb_test(rows, f"if(seasonal_differences = {done}, {column}, array())", season, lags)
+            tested = test.apply(rows, f"if(seasonal_differences = {done}, {column}, array())", season)
         changes = {column: f"if(has_seasonal_root, {arrays.differences(column, season)}, {column})"}
         counted = derive_once(tested, **changes, seasonal_differences="seasonal_differences + int(has_seasonal_root)")
         rows = counted.select(*rows.columns)

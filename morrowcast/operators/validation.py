@@ -38,7 +38,7 @@ ROLE_TYPES = {
     "partition": ((NumericType, StringType, BooleanType, DateType), "numeric, text, boolean or a date"),
 }
 
-TOO_SHORT_FOR_MODEL = "too_short_for_model"
+TOO_SHORT_FOR_MODEL, NOT_POSITIVE = "too_short_for_model", "not_positive"
 _ADVICE = {
     "missing_value": "have missing, infinite or unreadable values; fill or resample them",
     "duplicate_time": "have the same time twice; check that the identifiers name every series",
@@ -47,6 +47,7 @@ _ADVICE = {
     "gap": "lack periods between their first and last; resample them",
     "too_short": "are too short; shorten the horizon or use fewer windows",
     TOO_SHORT_FOR_MODEL: "cannot carry a chosen model's season or order; shorten the season or drop the model",
+    NOT_POSITIVE: "are not positive once their season is taken out; use an additive trend",
     "unknown_series": "were not part of the training history",
 }
 

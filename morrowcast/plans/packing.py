@@ -9,11 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from morrowcast.operators.blocks import BlockedHistory, block_records, seasonal_errors
-from morrowcast.operators.frames import derive
-from morrowcast.operators.series import RECORD_KEY, hold_out, pack_series, reject, series_records
+from morrowcast.operators.frames import derive, stack, summarise
+from morrowcast.operators.series import RECORD_KEY, accepted, hold_out, pack_series, reject, series_records
 from morrowcast.operators.skew import CROWDED_ROWS, largest_group
 from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL, check_schema, check_week_end
 from morrowcast.plans.backtest import with_seasonal_error
+from morrowcast.runtime import checkpoint
 from morrowcast.settings import TrainingSettings
 
 _log = logging.getLogger(__name__)
@@ -75,4 +76,19 @@ def pack_history(
         series, blocks_of = blocked.series(min_length), blocked.blocks
     else:
         series, blocks_of = pack_series(history, spec, min_length), lambda _: None
-    return reject(series, f"{spec.kept_periods} < {max(cuts) + settings.model_length}", TOO_SHORT_FOR_MODEL), blocks_of
+    series = reject(series, f"{spec.kept_periods} < {max(cuts) + settings.model_length}", TOO_SHORT_FOR_MODEL)
+    return _with_refusals(series, settings, cuts), blocks_of
+
+
+def _with_refusals(series: DataFrame, settings: TrainingSettings, cuts: Sequence[int]) -> DataFrame:
+    """Set aside what any model refuses under any cut, so that all models are compared on the same series."""
+
+    def refusals(table: DataFrame) -> list[DataFrame]:
+        records = Packed(settings, accepted(table)).training_records(cuts)
+        return [own for model in settings.models if (own := model.refusals(records, settings.task)) is not None]
+
+    if not settings.whole_series_labels or not refusals(series):
+        return series
+    series = checkpoint(series)
+    judged = series.join(summarise(stack(refusals(series)), ["series"], _refusal="min(reason)"), "series", "left")
+    return derive(judged, reason="nvl(reason, _refusal)", points="nvl2(_refusal, NULL, points)").drop("_refusal")

@@ -8,7 +8,7 @@ from morrowcast.functions.sql import all_finite, all_present, literal
 from morrowcast.models import BASELINES, SeasonalNaive, Task
 from morrowcast.operators.metrics import errors_by_step, score_forecasts
 from morrowcast.operators.resample import fill_common_range, fill_whole_periods, fill_with_zeros, resample
-from morrowcast.operators.series import series_records, valid_series
+from morrowcast.operators.series import series_records
 from morrowcast.operators.skew import top_rows
 from morrowcast.operators.windows import TRAINING_HORIZONS, RollingWindows
 from morrowcast.plans import backtest
@@ -23,17 +23,16 @@ from morrowcast.queries.datasets import (
     SPLIT,
     THREE_WINDOWS,
     WEEK,
-    calendar_reports,
     demand_records,
     demand_series,
     hourly_records,
+    report_records,
     table,
     volume_records,
 )
 from morrowcast.spec import SeriesSpec
 
 _BOTH = tuple(model.column_prefix for model in BASELINES)
-_SHORTEST_REPORT_SERIES = 12
 _WORST_PER_STORE = 5
 _ERROR_PER_MILLES = (25, 100, 500, 900, 975)
 # Sums of money that should cancel leave rounding dust below this.
@@ -51,14 +50,10 @@ def _next_periods(series: DataFrame, spec: SeriesSpec, task: Task) -> DataFrame:
     return backtest.baseline_forecasts(series_records(long_enough, spec), BASELINES, task)
 
 
-def _report_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return series_records(valid_series(calendar_reports(spark, sf_dir), REPORTS, _SHORTEST_REPORT_SERIES), REPORTS)
-
-
 def forecast_calendar_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The next six periods of every account, each at its own frequency and season, in one plan."""
     grid = REPORTS.grid
-    forecasts = backtest.baseline_forecasts(_report_records(spark, sf_dir), BASELINES, Task(6, grid.season, grid.step))
+    forecasts = backtest.baseline_forecasts(report_records(spark, sf_dir), BASELINES, Task(6, grid.season, grid.step))
     return forecasts.selectExpr(
         *REPORTS.key_columns, "ahead + 1 AS horizon_step", f"{grid.time_at('position')} AS forecast_date", *_BOTH
     )
@@ -67,7 +62,7 @@ def forecast_calendar_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backtest_calendar_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seasonal baseline's error on every account's last four periods, scaled to be comparable."""
     grid = REPORTS.grid
-    scores = _seasonal_baseline_scores(_report_records(spark, sf_dir), Task(4, grid.season, grid.step))
+    scores = _seasonal_baseline_scores(report_records(spark, sf_dir), Task(4, grid.season, grid.step))
     return scores.selectExpr(*REPORTS.key_columns, f"{grid.season} AS season_length", "mae", "seasonal_error", "mase")
 
 

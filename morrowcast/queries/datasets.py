@@ -37,6 +37,7 @@ HOURLY = Task(24, 24)
 
 # Account reports: every row names its own calendar frequency.
 REPORTS = SeriesSpec("reported_at", FrequencyColumn("frequency"), "amount", identifiers=("account", "frequency"))
+SHORTEST_REPORT_SERIES = 12
 
 # The file names in the listed archive of earlier sessions.
 ARCHIVE_LAYOUT = Layout(model="model.pk.gz", when_complete=("metrics.csv", "train_dataset.pk.gz", "manifest.json"))
@@ -85,3 +86,8 @@ def hourly_records(spark: SparkSession, sf_dir: str, min_length: int, spec: Seri
 def calendar_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reports whose frequency is a supported calendar code."""
     return table(spark, sf_dir, "period_reports").where(REPORTS.frequency.is_known)
+
+
+def report_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The amounts of the sound accounts that have a dozen reports or more."""
+    return series_records(valid_series(calendar_reports(spark, sf_dir), REPORTS, SHORTEST_REPORT_SERIES), REPORTS)

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from morrowcast.functions.quantiles import BOUND_NAMES, interval_levels
+from morrowcast.functions.calendar import CALENDAR_CODES, Frequency
+from morrowcast.functions.quantiles import BOUND_NAMES, interval_levels, normal_quantiles
 from morrowcast.functions.sql import literal
 from morrowcast.kernels.arma import PARTS
-from morrowcast.models import NPTS, AutoARIMA, SeasonalTrend
+from morrowcast.models import NPTS, AutoARIMA, SeasonalTrend, Task
 from morrowcast.models.autoregression import first_order_forecasts
 from morrowcast.models.seasonal_trend import TrendSmoothing
 from morrowcast.operators import decomposition
+from morrowcast.operators.frames import derive, stack
+from morrowcast.operators.metrics import SCORED_LEVELS, score_forecasts
 from morrowcast.operators.samples import with_sample_bounds
-from morrowcast.operators.stationarity import ocsb_critical_value, ocsb_test
+from morrowcast.operators.series import RECORD_KEY, hold_out
+from morrowcast.operators.stationarity import CanovaHansen, ocsb_critical_value, ocsb_test
 from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
-from morrowcast.plans.backtest import by_period
+from morrowcast.plans.backtest import by_period, with_seasonal_error
 from morrowcast.queries.datasets import (
     DAILY,
     DEMAND,
@@ -23,13 +29,16 @@ from morrowcast.queries.datasets import (
     HOURLY,
     LOAD,
     OBS_DAY,
+    REPORTS,
+    SPLIT,
     WEEK,
     demand_records,
     hourly_means,
+    report_records,
     volume_records,
 )
 from morrowcast.queries.holdout import BOUNDS, DAY_AND_ACTUAL, Holdout, volume_intervals
-from morrowcast.runtime import spread
+from morrowcast.runtime import checkpoint, spread
 from morrowcast.sources.tables import materialise
 
 _IDS = DEMAND.key_columns
@@ -61,6 +70,18 @@ def seasonal_differencing_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def seasonal_stability_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Canova-Hansen test of every series and target: does its weekly pattern drift enough to be differenced?"""
+    return CanovaHansen().apply(demand_records(spark, sf_dir), "target_values", WEEK).selectExpr(
+        *_IDS,
+        "target_name",
+        _DAY_COUNT,
+        "ch_lags AS lag_count",
+        "ch_statistic AS statistic",
+        "has_seasonal_root AS needs_differencing",
+    )
+
+
 def decompose_classical(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every meter's hourly load as a moving-average trend, a fixed daily pattern and a remainder."""
     hours = hourly_means(spark, sf_dir).selectExpr("series", "inline(points) AS (position, value)")
@@ -118,12 +139,28 @@ def autoarima_order_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seasonal ARIMA that stepwise search chooses for every series and target, as stored."""
     fitted = AutoARIMA().fit(demand_records(spark, sf_dir, FORECASTABLE), DAILY)
     chosen = fitted.selectExpr(
-        *_IDS, "target_name", "arima_orders", "constant", *PARTS, "variance", "criterion AS aicc", "models_tried",
-        "converged",
+        *_IDS, "target_name", "arima_orders", "constant", *PARTS, "sse", "variance", "criterion AS aicc",
+        "models_tried", "converged",
     )
     return materialise(chosen, "autoarima")
 
 
+def autoarima_feature_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a promotion, a holiday and a unit of price do to each series' volume, fitted with its ARIMA errors.
+
+    An effect is null where the series cannot tell its feature from the earlier ones or from a constant.
+    """
+    effects = {"is_promo": "promo_effect", "is_holiday": "holiday_effect", "price": "price_effect"}
+    records = volume_records(spark, sf_dir, SPLIT.min_length, DEMAND.but(features=effects))
+    fitted = materialise(AutoARIMA().fit(records, replace(DAILY, feature_count=len(effects))), "autoarima")
+    return fitted.selectExpr(
+        *_IDS,
+        "period_count AS day_count",
+        *(f"feature_effects[{place}] AS {name}" for place, name in enumerate(effects.values())),
+        *("arima_orders", *PARTS, "constant", "sse", "criterion AS aicc"),
+    )
+
+
 def forecast_autoarima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A backtest of each series' own seasonal ARIMA, with the orders that were chosen for it."""
     return Holdout.of_volume(spark, sf_dir, AutoARIMA()).points().selectExpr(*DAY_AND_ACTUAL, *BOUNDS, "arima_orders")
@@ -142,3 +179,27 @@ def forecast_seasonal_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_seasonal_trend_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A backtest of each series' weekly pattern on top of an ARIMA model of the rest."""
     return volume_intervals(spark, sf_dir, SeasonalTrend(model="ARIMA"))
+
+
+def forecast_growth_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A backtest of each seasonal account's pattern on top of a trend that grows by a factor per period.
+
+    An account is ``accepted`` if it is positive throughout once the pattern is taken out. Others get no fit.
+    """
+    grid, model = REPORTS.grid, SeasonalTrend(model_kwargs={"trend": "mul"})
+    task, smoothing = Task(4, step=grid.step), model.adjusted_model()
+    tested = derive(hold_out(report_records(spark, sf_dir), [task.horizon], task.horizon, task.step), season=grid.season)
+    tested = checkpoint(with_seasonal_error(tested.where("size(target_values) >= 2 * season"), "season"))
+    seasons = sorted({Frequency.parse(code).season for code in CALENDAR_CODES} - {1})
+    adjusted = stack(model.adjusted(tested.where(f"season = {own}"), replace(task, season=own)) for own in seasons)
+    adjusted = materialise(derive(adjusted, accepted=smoothing.accepts), "adjusted")
+
+    positive = adjusted.where("accepted")
+    fitted = materialise(smoothing.fit(spread(positive, *RECORD_KEY), task), model.column_prefix)
+    paths = model.with_paths(positive.join(fitted, RECORD_KEY), task)
+    outcomes = ["alpha", "beta", "final_level", "final_slope AS final_growth", "sse", "mean AS forecasts", "mase"]
+    scores = score_forecasts(derive(paths, quantiles=normal_quantiles("mean", "deviation", SCORED_LEVELS)))
+    described = adjusted.selectExpr(
+        "series", *REPORTS.key_columns, "season AS season_length", "target_values AS adjusted", "accepted"
+    )
+    return described.join(scores.selectExpr("series", *outcomes), "series", "left").drop("series")

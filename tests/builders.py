@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from morrowcast import SeriesSpec
+from morrowcast.kernels.arma_fit import Fits, fit_orders, innovation_weights
+from morrowcast.kernels.ragged import Ragged
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2021, 1, 4)
@@ -63,3 +65,12 @@ def weekly_series(random: np.random.Generator, length: int, noise: float = 0.1)
     """A level times a weekly pattern of its own, with noise."""
     pattern = np.resize(random.uniform(0.5, 1.5, 7), length)
     return random.uniform(10, 100) * (pattern + random.normal(0, noise, length))
+
+
+def arma_fits(series: Sequence[np.ndarray], candidates: np.ndarray, season: int, max_iterations: int = 200) -> Fits:
+    """Each series fitted under its [p, q, P, Q, 1 for a constant], without the detour through Spark."""
+    packed, lags = Ragged(np.concatenate(series), np.array(list(map(len, series)))), 2 * season + max(season, 5)
+    centred = [np.pad(values - values.mean(), (0, lags)) for values in series]
+    moments = innovation_weights(np.array([np.correlate(values, values[:-lags]) for values in centred]))
+    ones = Ragged(packed.each(candidates[:, 4]), packed.lengths).columns()
+    return fit_orders(packed, ones[None], candidates[:, :4], moments, season, max_iterations)

@@ -1,5 +1,7 @@
 """Slow, point-by-point versions of the numeric methods, to hold the library's against."""
 
+from functools import partial
+
 import numpy as np
 
 from morrowcast.kernels.loess import LoessSettings
@@ -43,6 +45,89 @@ def plain_smoothing(values, level: float, alpha: float, beta: float, damping: fl
     return level, slope, sse
 
 
+def plain_growth(values, alpha, beta, damping: float = 1.0) -> tuple:
+    """The same for a multiplicative trend, from the first value."""
+    level, growth, sse = values[0], 1.0, 0.0
+    for value in values[1:]:
+        error = value - level * growth**damping
+        level, growth = level * growth**damping + alpha * error, growth**damping + alpha * beta * error / level
+        sse = sse + error**2
+    return level, growth, sse
+
+
 def least_grid_error(values, level: float) -> float:
     tenths = np.linspace(0, 1, 11)
     return plain_smoothing(values, level, *np.meshgrid(tenths, tenths))[2].min()
+
+
+def plain_arima_error(changes, regressors, orders, season: int, parameters: np.ndarray) -> np.ndarray:
+    """The conditional sum of squares for each row of ``parameters``: ar, ma, their seasonal parts, then effects."""
+    ar, ma, seasonal_ar, seasonal_ma, effects = np.split(np.atleast_2d(parameters).T, np.cumsum(orders))
+    errors = changes[:, None] - regressors @ effects
+    for coefficients, lag in ((ar, 1), (seasonal_ar, season)):
+        before = errors.copy()
+        for power, coefficient in enumerate(coefficients, 1):
+            errors[power * lag :] -= coefficient * before[: -power * lag]
+    for coefficients, lag in ((ma, 1), (seasonal_ma, season)):
+        for t in range(len(errors) if len(coefficients) else 0):
+            for power, coefficient in enumerate(coefficients[: t // lag], 1):
+                errors[t] -= coefficient * errors[t - power * lag]
+    return (errors**2).sum(axis=0)
+
+
+def least_root(fit, season: int) -> float:
+    """The least modulus among the roots of a fit's four lag polynomials."""
+    parts = ((fit.ar, -1, 1), (fit.ma, 1, 1), (fit.seasonal_ar, -1, season), (fit.seasonal_ma, 1, season))
+    roots = (abs(np.roots([*sign * np.array(terms)[::-1], 1])) ** (1 / lag) for terms, sign, lag in parts)
+    return min(own.min(initial=np.inf) for own in roots)
+
+
+def searched_minimum(error, start: np.ndarray, sizes: np.ndarray) -> float:
+    """The least value that a direct search finds near ``start``, along the axes and along random directions."""
+    random, best, least = np.random.default_rng(0), start, error(start)[0]
+    for _ in range(30):
+        directions = np.vstack([np.eye(len(start)), random.normal(size=(12, len(start))) / len(start) ** 0.5]) * sizes
+        trials = best + np.vstack([step * directions for step in (-3e-3, -3e-4, -1e-5, 1e-5, 3e-4, 3e-3)])
+        errors = error(trials)
+        if errors.min() >= least * (1 - 1e-7):
+            break
+        best, least = trials[errors.argmin()], errors.min()
+    return least
+
+
+def arima_shortfall(fit, values: np.ndarray, features=(), effects=(), season: int = 7) -> float:
+    """Check a fit's error, criterion and roots by their definitions, and return what a search still gains in AICc."""
+    p, d, q, seasonal_p, seasonal_d, seasonal_q = fit.arima_orders
+    columns = np.diff(np.column_stack([values, *features]), d, axis=0)
+    for _ in range(seasonal_d):
+        columns = columns[season:] - columns[:-season]
+    changes, count = columns[:, 0], len(columns)
+    weights = np.array([fit.constant or np.nan, *effects], float)
+    regressors = np.column_stack([np.ones(count), columns[:, 1:]])[:, ~np.isnan(weights)]
+    start = np.concatenate([fit.ar, fit.ma, fit.seasonal_ar, fit.seasonal_ma, weights[~np.isnan(weights)]])
+    error = partial(plain_arima_error, changes, regressors, [p, q, seasonal_p, seasonal_q], season)
+    assert least_root(fit, season) >= 1.001
+    assert np.isclose(error(start)[0], fit.sse, rtol=1e-6, atol=1e-9)
+    if fit.sse < 1e-9 or not len(start):
+        return 0
+    size = len(start) + 1
+    assert np.isclose(count * (np.log(2 * np.pi * fit.sse / count) + 1 + 2 * size / (count - size - 1)), fit.aicc)
+    sizes = np.append(np.ones(p + q + seasonal_p + seasonal_q), np.sqrt(fit.sse / (regressors**2).sum(axis=0)))
+    return count * np.log(fit.sse / searched_minimum(error, start, sizes))
+
+
+def plain_stability(values: np.ndarray, season: int) -> float | None:
+    """The Canova-Hansen statistic, term by term."""
+    size, lags = len(values), round(season * (len(values) / 100) ** 0.25)
+    if size < 2 * season + 5:
+        return None
+    errors = values - np.resize([values[phase::season].mean() for phase in range(season)], size)
+    angles = [2 * np.pi * j * np.arange(1, size + 1) / season for j in range(1, season // 2 + 1)]
+    u = np.column_stack([wave(angle) for angle in angles for wave in (np.cos, np.sin)][: season - 1]) * errors[:, None]
+    covariance = u.T @ u / size
+    for lag in range(1, lags + 1):
+        covariance += (1 - lag / (lags + 1)) * (u[lag:].T @ u[:-lag] + u[:-lag].T @ u[lag:]) / size
+    spreads = np.linalg.eigvalsh(covariance)
+    if spreads[0] < 1e-9 * max(spreads[-1], 1):
+        return None
+    return sum(total @ np.linalg.solve(covariance, total) for total in u.cumsum(axis=0)) / size**2

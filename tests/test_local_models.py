@@ -4,15 +4,14 @@ from pyspark.errors import PySparkException
 
 from morrowcast import SettingsError
 from morrowcast.functions.quantiles import interval_levels
-from morrowcast.kernels.arma import fit_orders
-from morrowcast.kernels.ragged import Ragged
 from morrowcast.models import NPTS, AutoARIMA, SeasonalNaive, SeasonalTrend, Task, TrivialIdentity, make_model
 from morrowcast.models.autoregression import first_order_forecasts
 from morrowcast.models.base import RECORD_KEY
 from morrowcast.models.seasonal_trend import TrendSmoothing
 from morrowcast.operators.frames import derive
-from tests.builders import by_shop, records, weekly_series
-from tests.plain import least_grid_error, plain_smoothing
+from morrowcast.operators.stationarity import CanovaHansen
+from tests.builders import arma_fits, by_shop, records, weekly_series
+from tests.plain import arima_shortfall, least_grid_error, least_root, plain_growth, plain_smoothing, plain_stability
 
 LEVELS = interval_levels()
 WEEKLY = Task(horizon=9, season=7)
@@ -110,13 +109,65 @@ def test_arma_coefficients_are_recovered():
     random = np.random.default_rng(10)
     first = simulated(random, 4_000, np.convolve([1, -0.5, 0.3], [1, 0, 0, 0, -0.6]), np.ones(1))
     second = simulated(random, 3_000, np.array([1, -0.7]), np.convolve([1, 0.4], [1, 0, 0, 0, -0.5]))
-    series = Ragged(np.append(first, second), np.array([4_000, 3_000]))
-    orders = np.array([[2, 0, 1, 0], [1, 1, 0, 1]])
-    polynomials, sse, converged = fit_orders(series, orders, season=4, max_iterations=100)
-    assert converged.all() and not fit_orders(series, orders, season=4, max_iterations=1)[2].any()
-    expected = [[-0.5, 0.3, 0, -0.6, 0], [-0.7, 0, 0.4, 0, -0.5]]
-    assert np.concatenate(polynomials).T == pytest.approx(np.array(expected), abs=0.05)
-    assert sse / series.lengths == pytest.approx([1, 1], abs=0.06)
+    candidates = np.array([[2, 0, 1, 0, 0], [1, 1, 0, 1, 0]])
+    fits, starts = (arma_fits([first, second], candidates, season=4, max_iterations=most) for most in (100, 0))
+    assert fits.converged.all() and not starts.converged.any()
+    expected = np.array([[-0.5, 0.3, 0, -0.6, 0], [-0.7, 0, 0.4, 0, -0.5]])
+    assert np.concatenate(fits.polynomials).T == pytest.approx(expected, abs=0.05)
+    assert np.concatenate(starts.polynomials).T == pytest.approx(expected, abs=0.2)
+    assert fits.sse / [4_000, 3_000] == pytest.approx([1, 1], abs=0.06)
+
+
+def test_a_fit_that_runs_into_the_unit_circle_is_rejected_unless_its_order_is_fixed(spark):
+    rows = records(spark, {"a": simulated(np.random.default_rng(25), 150, np.array([1, -1.03]), np.ones(1))})
+    fixed = AutoARIMA(order=(1, 0, 1), with_intercept=False).fit(rows, Task(4)).first()
+    searched = AutoARIMA(d=0, max_p=1, max_q=0, with_intercept=False).fit(rows, Task(4)).first()
+    assert 1.001 <= least_root(fixed, 1) < 1.002 and not fixed.converged
+    assert (searched.arima_orders, searched.models_tried, searched.converged) == ([0] * 6, 2, True)
+
+
+def test_effects_are_fitted_together_with_the_errors_and_explained_features_get_none(spark):
+    random = np.random.default_rng(26)
+    promo, price = (random.random(400) < 0.2).astype(float), random.normal(size=400).cumsum()
+    values = 50 + 3 * promo - 2 * price + simulated(random, 400, np.array([1, -0.9]), np.array([1, 0.5]))
+    features = [promo, np.zeros(400), 5 - promo, price, price + 2 * promo]
+    rows = records(spark, {"a": values}, {"a": [own.tolist() for own in features]})
+    fit = derive(AutoARIMA(d=0, seasonal=False).fit(rows, Task(4, feature_count=5)), aicc="criterion").first()
+    assert fit.feature_effects == pytest.approx([3, None, None, -2, None], abs=0.15)
+    assert fit.converged and arima_shortfall(fit, values, features, fit.feature_effects) < 0.01
+
+
+@pytest.mark.parametrize("season", [2, 7, 12])
+def test_the_stability_statistic_equals_the_plain_one(spark, season):
+    random = np.random.default_rng(27)
+    series = {str(length): random.normal(size=length).cumsum() for length in (1, 2 * season + 4, 2 * season + 5, 300)}
+    series |= {"flat": np.full(60, 0.1), "exact": np.arange(60.0) % season, "huge": 1e150 * series["300"]}
+    series["patterned"] = series["300"] + np.arange(300) % season
+    found = by_shop(CanovaHansen().apply(records(spark, series).coalesce(1), "target_values", season))
+    assert {shop: row.ch_statistic for shop, row in found.items()} == pytest.approx(
+        {shop: plain_stability(values, season) for shop, values in series.items()}
+    )
+    assert found["patterned"].ch_statistic == pytest.approx(found["300"].ch_statistic)
+
+
+def test_the_stability_test_can_decide_the_seasonal_differences(spark):
+    random = np.random.default_rng(28)
+    series = {"drifting": random.normal(size=(60, 7)).cumsum(axis=0).ravel(), "fixed": np.tile(PATTERN, 60)}
+    model = AutoARIMA(seasonal_test="ch", stepwise=False, max_order=0)
+    fitted = by_shop(model.fit(records(spark, series | {"noisy": weekly_series(random, 420)}), WEEKLY))
+    assert {shop: fit.seasonal_differences for shop, fit in fitted.items()} == {"drifting": 1, "fixed": 0, "noisy": 0}
+
+
+@pytest.mark.parametrize("damped", [False, True])
+def test_a_multiplicative_trend_equals_the_plain_recursion(spark, damped):
+    random, model = np.random.default_rng(29), TrendSmoothing("mul", damped)
+    series = {str(length): 1.05 ** np.arange(length) * random.uniform(99, 101, length) for length in (12, 60)}
+    rows = records(spark, series).coalesce(1)
+    for shop, fit in by_shop(model.with_paths(rows.join(model.fit(rows, WEEKLY), RECORD_KEY), WEEKLY)).items():
+        level, growth, sse = plain_growth(series[shop], fit.alpha, fit.beta, fit.damping)
+        assert (fit.final_level, fit.final_slope, fit.sse) == pytest.approx((level, growth, sse))
+        assert fit.mean == pytest.approx(level * growth ** np.cumsum(fit.damping ** np.arange(1, 10)))
+        assert growth == pytest.approx(1.05, abs=0.02)
 
 
 def test_the_search_ends_at_orders_that_no_neighbour_beats(spark):
@@ -133,8 +184,7 @@ def test_the_search_ends_at_orders_that_no_neighbour_beats(spark):
     moves = np.vstack([np.eye(4, dtype=int), [1, 1, 0, 0], [0, 0, 1, 1]])
     orders = np.vstack([[0] * 4, moves, -moves]) + [p, q, seasonal_p, seasonal_q]
     orders = orders[(orders >= 0).all(axis=1)]
-    centred = np.tile(series["third_order"] - series["third_order"].mean(), len(orders))
-    _, sse, _ = fit_orders(Ragged(centred, np.full(len(orders), 1_500)), orders, season=4, max_iterations=500)
+    sse = arma_fits([series["third_order"]] * len(orders), np.insert(orders, 4, 1, axis=1), season=4).sse
     assert (d, seasonal_d, np.argmin(1_500 * np.log(sse) + orders.sum(axis=1) * np.log(1_500))) == (0, 0, 0)
     assert fitted["third_order"].variance == pytest.approx(1, abs=0.05)
 
@@ -149,10 +199,7 @@ def test_the_full_search_with_fixed_differences_finds_the_true_orders(spark):
 
 def test_a_fit_is_the_same_alone_and_among_many():
     values = simulated(np.random.default_rng(22), 300, np.array([1, -0.7]), np.array([1, 0.4, 0.3]))
-    errors = [
-        fit_orders(Ragged(np.tile(values, count), np.full(count, 300)), np.tile([1, 3, 1, 2], (count, 1)), 4, 100)[1][0]
-        for count in (1, 200)
-    ]
+    errors = [arma_fits([values] * count, np.tile([1, 3, 1, 2, 0], (count, 1)), 4).sse[0] for count in (1, 200)]
     assert errors[0] == pytest.approx(errors[1], rel=1e-9)
 
 
@@ -234,7 +281,11 @@ def test_options_may_be_text():
         ("SeasonalTrend", {"seasonal": 8}, "odd"),
         ("SeasonalTrend", {"model_kwargs": {"colour": 1}}, "do not suit"),
         ("SeasonalTrend", {"model_kwargs": {"seasonal_periods": "0"}}, "seasonal_periods"),
+        ("SeasonalTrend", {"model_kwargs": {"trend": "cubic"}}, "trend"),
+        ("SeasonalSmoothing", {"alpha": "1.5"}, "alpha"),
         ("AutoARIMA", {"order": "(2, 1)"}, "order"),
+        ("AutoARIMA", {"seasonal_test": "guess"}, "seasonal_test"),
+        ("AutoARIMA", {"seasonal_test": "ch", "seasonal_test_args": {"max_lag": 2}}, "do not suit"),
         ("AutoARIMA", {"seasonal_test_args": {"lag_method": "guess"}}, "lag_method"),
         ("MQ-CNN", {"quantiles": "[0.25, 0.5]"}, "quantiles"),
         ("Transformer", {"distr_output": "uniform"}, "distr_output"),

@@ -6,8 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from morrowcast.kernels.arma import fit_orders
-from morrowcast.kernels.ragged import Ragged
 from morrowcast.models import SeasonalTrend
 from morrowcast.operators.metrics import AGGREGATED, METRICS
 from morrowcast.queries import baselines, forecasting, networks, quality, statistical, training
@@ -16,8 +14,17 @@ from morrowcast.queries.datasets_sql import HOURLY_LOAD, baseline_backtest, soun
 from morrowcast.queries.forecasting_sql import PREDICT_NEW_HISTORY
 from morrowcast.queries.quality_sql import EXACT_SERIES_COUNTS
 from morrowcast.queries.training_sql import TRAIN_EVALUATE_BASELINES
+from tests.builders import arma_fits
 from tests.compare import MEDIUM, SMALL, connect
-from tests.plain import least_grid_error, plain_smoothing, plain_stl
+from tests.plain import (
+    arima_shortfall,
+    least_grid_error,
+    least_root,
+    plain_growth,
+    plain_smoothing,
+    plain_stability,
+    plain_stl,
+)
 
 IDS = ["store_id", "item_id"]
 
@@ -286,17 +293,68 @@ def test_no_allowed_neighbour_beats_any_series_stored_criterion(outcome):
     fits, series = outcome.rows.to_pandas(), volumes(outcome.tables, 28)
     moves = np.vstack([np.eye(5, dtype=int), [1, 1, 0, 0, 0], [0, 0, 1, 1, 0]])
     assert fits.converged.all()
+    contests = []
     for fit in fits.query("target_name == 'volume' and variance > 0").itertuples():
         (p, d, q, seasonal_p, seasonal_d, seasonal_q), values = fit.arima_orders, series[fit.store_id, fit.item_id]
         changes = np.diff(values[7:] - values[:-7] if seasonal_d else values, d)
         rivals, count = np.vstack([moves, -moves]) + [p, q, seasonal_p, seasonal_q, fit.constant != 0], len(changes)
         is_within = ((rivals >= 0) & (rivals <= [5, 5, 2, 2, d + seasonal_d < 2])).all(axis=1)
         rivals = rivals[is_within & (rivals.sum(axis=1) <= count / 3)]
-        centred = Ragged((changes - changes.mean() * rivals[:, 4:]).ravel(), np.full(len(rivals), count))
-        sse, sizes = fit_orders(centred, rivals[:, :4], season=7, max_iterations=1000)[1], rivals.sum(axis=1) + 1
-        assert (
-            count * (np.log(2 * np.pi * sse / count) + 1) + 2 * sizes * count / (count - sizes - 1) > fit.aicc - 1e-3
-        ).all()
+        contests += [(changes, rival, fit.aicc) for rival in rivals]
+    changes, rivals, stored = zip(*contests)
+    refitted, counts = arma_fits(changes, np.array(rivals), season=7), np.array(list(map(len, changes)))
+    sizes = np.sum(rivals, axis=1) + 1
+    criteria = counts * (np.log(2 * np.pi * refitted.sse / counts) + 1) + 2 * sizes * counts / (counts - sizes - 1)
+    assert ((criteria > np.array(stored) - 1e-3) | refitted.at_bound).all()
+
+
+@runs(statistical.autoarima_order_search, MEDIUM)
+def test_chosen_models_keep_off_the_unit_circle_and_an_independent_search_cannot_improve_them(outcome):
+    fits, series = outcome.rows.to_pandas(), volumes(outcome.tables, 28)
+    assert min(least_root(fit, 7) for fit in fits.itertuples()) >= 1.001
+    for fit in fits.query("target_name == 'volume'").itertuples():
+        assert arima_shortfall(fit, series[fit.store_id, fit.item_id]) < 0.1
+
+
+@runs(statistical.autoarima_feature_effects, MEDIUM)
+def test_feature_effects_are_part_of_a_joint_minimum(outcome):
+    columns = ", ".join(f"list({name} ORDER BY t) AS {name}" for name in ("volume", "is_promo", "is_holiday", "price"))
+    series = stated(f"WITH {sound_days(42, features=True)} SELECT store_id, item_id, {columns} FROM days GROUP BY ALL", outcome.tables)
+    fits = outcome.rows.to_pandas().merge(series, how="outer", validate="1:1")
+    assert (fits.promo_effect.dropna() > 0).mean() >= 0.75
+    assert np.stack(fits.arima_orders)[:, [0, 2, 3, 5]].any(axis=1).mean() >= 0.4
+    for fit in fits.itertuples():
+        features, effects = [fit.is_promo, fit.is_holiday, fit.price], [fit.promo_effect, fit.holiday_effect, fit.price_effect]
+        assert arima_shortfall(fit, np.array(fit.volume, float), features, effects) < 0.1
+        changes = np.diff(features, fit.arima_orders[1])
+        changes = changes[:, 7:] - changes[:, :-7] if fit.arima_orders[4] else changes
+        for place, (own, effect) in enumerate(zip(changes, effects)):
+            earlier = np.column_stack([np.full(len(own), fit.constant != 0), *changes[:place]]).astype(float)
+            rest = own - earlier @ np.linalg.lstsq(earlier, own)[0]
+            assert np.isnan(effect) == (rest @ rest <= 1e-9 * own @ own)
+
+
+@runs(statistical.seasonal_stability_test, SMALL)
+def test_every_series_gets_the_plain_stability_statistic(outcome):
+    tests, series = outcome.rows.to_pandas(), volumes(outcome.tables, 1)
+    assert len(tests) == 2 * len(series) and (tests.needs_differencing == (tests.statistic > 1.69202)).all()
+    assert (tests.lag_count == np.rint(7 * (tests.day_count / 100) ** 0.25)).all()
+    for test in tests.query("target_name == 'volume'").itertuples():
+        expected = plain_stability(series[test.store_id, test.item_id], 7)
+        assert test.statistic == pytest.approx(np.nan if expected is None else expected, nan_ok=True)
+
+
+@runs(statistical.forecast_growth_trend, MEDIUM)
+def test_growth_is_fitted_to_the_positive_accounts_as_well_as_by_a_search_in_tenths(outcome):
+    naive = stated(BACKTEST_CALENDAR_SERIES, outcome.tables).rename(columns={"mase": "naive_mase"})
+    rows, tenths = outcome.rows.to_pandas().merge(naive, how="left"), np.meshgrid(*[np.linspace(0, 1, 11)] * 2)
+    assert (rows.accepted == (rows.adjusted.map(min) > 0)).all() and rows.accepted.mean() > 0.7
+    assert rows[~rows.accepted].loc[:, "alpha":"mase"].isna().all(axis=None)
+    fits = rows[rows.accepted]
+    assert fits.mase.median() <= 1.3 * fits.naive_mase.median()
+    for fit in fits.itertuples():
+        assert (fit.final_level, fit.final_growth, fit.sse) == pytest.approx(plain_growth(fit.adjusted, fit.alpha, fit.beta))
+        assert fit.sse <= plain_growth(fit.adjusted, *tenths)[2].min() * (1 + 1e-9) + 1e-6
 
 
 @runs(quality.approx_series_counts, MEDIUM)

@@ -122,6 +122,13 @@ def test_a_series_that_cannot_carry_the_season_is_set_aside_or_stops_a_strict_jo
         train_evaluate(history, TrainingSettings(SALES, 3, [label], season_length=12, strict=True), folder)
 
 
+def test_a_multiplicative_trend_sets_aside_series_that_are_not_positive(spark, folder):
+    history = sales(spark, {"up": np.arange(1, 21) + 9, "down": 18 - np.arange(20)})
+    settings = TrainingSettings(SALES, 3, {"SeasonalTrend": {"model_kwargs": {"trend": "mul"}}})
+    session = TrainingJob(history, settings, folder).prepare()
+    assert [(row.shop, row.reason) for row in session.rejected().collect()] == [("down", "not_positive")]
+
+
 def test_a_failed_session_is_not_chosen_and_resumes_without_redoing_anything(spark, run, folder, monkeypatch):
     history, forecast = sales(spark, SHOPS), SeasonalNaive.forecast
 

@@ -8,6 +8,7 @@ from morrowcast.errors import DataError, ModelError, MorrowcastError, SelectionE
 from morrowcast.functions.calendar import Frequency
 from morrowcast.plans.forecasting import ForecastResult, predict
 from morrowcast.plans.preparation import prepare_history
+from morrowcast.plans.retraining import RetrainingResult, retrain_drifted
 from morrowcast.plans.session import Session, open_sessions
 from morrowcast.plans.training import TrainingResult, train_evaluate
 from morrowcast.settings import ForecastSettings, TrainingSettings
@@ -20,6 +21,7 @@ __all__ = [
     "Frequency",
     "ModelError",
     "MorrowcastError",
+    "RetrainingResult",
     "SelectionError",
     "SeriesSpec",
     "Session",
@@ -30,6 +32,7 @@ __all__ = [
     "open_sessions",
     "predict",
     "prepare_history",
+    "retrain_drifted",
     "train_evaluate",
 ]
 

@@ -25,9 +25,11 @@ from morrowcast import (
     TrainingSettings,
     predict,
     prepare_history,
+    retrain_drifted,
     train_evaluate,
 )
-from morrowcast.sources.tables import read_table
+from morrowcast.sources.files import require_unused
+from morrowcast.sources.tables import read_table, write_table
 
 Result = TypeVar("Result")
 # A Parquet path, or the arguments of ``read_table``.
@@ -80,7 +82,16 @@ def _predict(
     return forecasts_path
 
 
-_JOBS = {"prepare": _prepare, "train": _train, "predict": _predict}
+def _retrain(spark: SparkSession, feed: Source, drift_path: str, history_path: str | None = None, **options) -> str:
+    require_unused(spark, drift_path, history_path)
+    result = _with_fields(retrain_drifted, _read(spark, feed), **options)
+    write_table(result.drift, drift_path)
+    if history_path is not None:
+        write_table(result.history, history_path)
+    return drift_path
+
+
+_JOBS = {"prepare": _prepare, "train": _train, "predict": _predict, "retrain": _retrain}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -9,8 +9,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
+from morrowcast.functions.calendar import Frequency
 from morrowcast.functions.sql import literal
-from morrowcast.operators.frames import derive, derive_once
+from morrowcast.operators.frames import derive, derive_once, summarise
 from morrowcast.operators.series import RECORD_KEY
 from morrowcast.runtime import spread
 
@@ -22,13 +23,17 @@ class Task:
     """What a model is asked to do.
 
     ``step`` is the distance between positions on the grid. For the baselines, it and ``season``
-    may be SQL expressions, so that one plan serves series of different frequencies.
+    may be SQL expressions, so that one plan serves series of different frequencies. Without a
+    ``frequency``, no model sees the calendar. ``in_buckets`` says that records and parameters are
+    stored in the same buckets.
     """
 
     horizon: int
     season: int | str = 1
     step: int | str = 1
     feature_count: int = 0
+    frequency: Frequency | None = None
+    in_buckets: bool = False
 
 
 @dataclass(frozen=True)
@@ -107,8 +112,17 @@ class Model(ABC):
 
 
 def with_parameters(records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
-    """Join each record to its own row of parameters, in enough tasks for costly work."""
-    return spread(records, *RECORD_KEY).join(fitted, RECORD_KEY)
+    """Join each record to its own row of parameters, in enough tasks for costly work.
+
+    Buckets spare the shuffle only if the join's key is exactly theirs. So there a record meets all rows of
+    its series, and picks its own.
+    """
+    if not task.in_buckets:
+        return spread(records, *RECORD_KEY).join(fitted, RECORD_KEY)
+    parameters = ", ".join(name for name in fitted.columns if name not in RECORD_KEY)
+    offers = summarise(fitted, ["series"], _offers=f"collect_list(struct(target_name, cut, struct({parameters}) AS own))")
+    picked = "filter(_offers, offer -> offer.target_name = target_name AND offer.cut = cut).own"
+    return records.join(offers, "series").selectExpr(*records.columns, f"inline({picked})")
 
 
 def carried_columns(records: DataFrame) -> list[str]:

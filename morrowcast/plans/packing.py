@@ -42,11 +42,15 @@ class Packed(NamedTuple):
         return block_records(self.blocks, self.settings.spec, cuts)
 
     def tested_records(self, cuts: Sequence[int]) -> DataFrame:
-        """What they forecast from, with the values ``held_out``, the training ``length`` and its ``seasonal_error``."""
-        tested, season = self._held_out(cuts), self.settings.error_season
+        """What they forecast from, with the values ``held_out`` and their scales."""
+        return self.with_scales(self._held_out(cuts), cuts)
+
+    def with_scales(self, records: DataFrame, cuts: Sequence[int]) -> DataFrame:
+        """Give records under these cuts the ``length`` and the ``seasonal_error`` of all their training periods."""
+        season = self.settings.error_season
         if self.blocks is None:
-            return derive(with_seasonal_error(tested, season), length="bigint(size(target_values))")
-        return tested.join(seasonal_errors(self.training_records(cuts), season), RECORD_KEY)
+            return derive(with_seasonal_error(records, season), length="bigint(size(target_values))")
+        return records.join(seasonal_errors(self.training_records(cuts), season), RECORD_KEY)
 
     def _held_out(self, cuts: Sequence[int]) -> DataFrame:
         task = self.settings.task

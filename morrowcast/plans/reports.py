@@ -158,10 +158,11 @@ def evaluation_table(session: Session) -> DataFrame:
         **{name: f"medians[{place}][point_index]" for place, name in enumerate(pairs)},
         "row_origin": "if(medians IS NULL, 'train', 'evaluation')",
         WINDOW_COLUMN: WINDOW_COLUMN,
-        "training_session": literal(session.name),
+        "training_session": "training_session",
     }
     columns, order = [*point_columns(spec, spec.values), *aliased(added)], [*spec.identifiers, WINDOW_COLUMN]
-    table = unpack_in_order(stack([tested, trained]), spec, columns, order, newest_first=True)
+    named = session.folders.with_names(stack([tested, trained]), spec.run_key())
+    table = unpack_in_order(named, spec, columns, order, newest_first=True)
     comments = {name: f"Median forecast of {target} by {label}" for name, (label, target) in pairs.items()}
     described = with_comments(table, COLUMN_DESCRIPTIONS | comments | session.input_comments)
     return described if windows.count > 1 else described.drop(WINDOW_COLUMN)

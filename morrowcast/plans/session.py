@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from morrowcast.errors import SelectionError
+from morrowcast.errors import SelectionError, SettingsError, require_choice
 from morrowcast.functions.sql import literal
 from morrowcast.models import Model
 from morrowcast.operators.blocks import own_points
@@ -15,21 +15,30 @@ from morrowcast.operators.series import rejections, unpack_series
 from morrowcast.plans.packing import Packed
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
-from morrowcast.sources.sessions import SessionFolders, finished_sessions
+from morrowcast.sources.session_index import IndexedSession, is_indexed, open_indexed
+from morrowcast.sources.sessions import SessionFolders, SessionStore, finished_sessions, has_session_folders
 from morrowcast.sources.tables import restore_empty_text
 
+LAYOUTS = {"folders": SessionFolders, "indexed": IndexedSession}
+
 
 class Session:
     """Reads what a training job has stored. Every table is lazy, and spans all its partitions."""
 
-    def __init__(self, folders: SessionFolders, document: dict) -> None:
+    def __init__(self, folders: SessionStore, document: dict) -> None:
         self.folders, self.name = folders, folders.name
         self.settings = TrainingSettings.from_document(document)
         self.input_comments: dict[str, str] = document["column_comments"]
         self._document = document
 
     def _table(self, entry: str, schema: dict, file_format: str = "parquet") -> DataFrame:
-        return self.folders.read_table(entry, StructType.fromJson(schema), file_format)
+        columns = StructType.fromJson(schema)
+        return self.folders.read_table(entry, columns, file_format, buckets_of(self.settings, entry, columns))
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        """The columns by which result tables are split into folders: the partitions, if the session is so split too."""
+        return self.settings.spec.partitions if isinstance(self.folders, SessionFolders) else ()
 
     def series(self) -> DataFrame:
         """The series table that the models were trained on."""
@@ -83,14 +92,40 @@ class Session:
         return restore_empty_text(stored, self.settings.spec.keys)
 
 
+def buckets_of(settings: TrainingSettings, entry: str, schema: StructType) -> int | None:
+    """A table's number of buckets. Only those with a few rows per series have any, so blocks stay apart."""
+    is_by_series = "series" in schema.names and entry not in (sessions.TRAINING_BLOCKS, sessions.METRICS)
+    return settings.buckets if is_by_series else None
+
+
+def new_store(
+    spark: SparkSession, model_folder: str, name: str, settings: TrainingSettings, layout: str | None
+) -> SessionStore:
+    """A model folder keeps the layout that it has. A new one is indexed if there are partitions or buckets."""
+    require_choice("layout", layout, (None, *LAYOUTS))
+    in_use = "indexed" if is_indexed(spark, model_folder) else has_session_folders(spark, model_folder) and "folders"
+    layout = layout or in_use or ("indexed" if settings.spec.partitions or settings.buckets else "folders")
+    if in_use and in_use != layout:
+        raise SettingsError(f"'{model_folder}' has the layout '{in_use}'. Use another folder for '{layout}'.")
+    if settings.buckets and layout != "indexed":
+        raise SettingsError("Only a model folder with the layout 'indexed' can have 'buckets'.")
+    return LAYOUTS[layout](spark, model_folder, name)
+
+
 def open_sessions(spark: SparkSession, model_folder: str, name: str = LATEST_SESSION) -> list[Session]:
     """The finished session with this name, or the latest finished one of each partition.
 
-    Partitions that were last trained together share a ``Session``, and so one plan.
+    Partitions share a ``Session``, and so one plan, if they were last trained together. In an indexed
+    folder, it is enough that they were trained with the same settings.
     """
-    partitions_by_name = finished_sessions(spark, model_folder, None if name == LATEST_SESSION else name)
-    if not partitions_by_name:
-        wanted = "" if name == LATEST_SESSION else f" named {name}"
+    named = None if name == LATEST_SESSION else name
+    if is_indexed(spark, model_folder):
+        found = open_indexed(spark, model_folder, named)
+    else:
+        partitions_by_name = sorted(finished_sessions(spark, model_folder, named).items())
+        opened = (SessionFolders(spark, model_folder, *own) for own in partitions_by_name)
+        found = [(folders, folders.read_document(sessions.MANIFEST)) for folders in opened]
+    if not found:
+        wanted = "" if named is None else f" named {name}"
         raise SelectionError(f"There is no finished training session{wanted} in '{model_folder}'.")
-    opened = [SessionFolders(spark, model_folder, *named) for named in sorted(partitions_by_name.items())]
-    return [Session(folders, folders.read_document(sessions.MANIFEST)) for folders in opened]
+    return [Session(*own) for own in found]

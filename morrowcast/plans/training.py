@@ -22,12 +22,12 @@ from morrowcast.operators.validation import check_schema, check_single_partition
 from morrowcast.plans.packing import Packed, pack_history
 from morrowcast.plans.preparation import log_changes, preparation_changes
 from morrowcast.plans.reports import evaluation_table, metrics_table, session_metrics
-from morrowcast.plans.session import Session
+from morrowcast.plans.session import Session, buckets_of, new_store
 from morrowcast.runtime import run_together
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
 from morrowcast.sources.files import require_unused
-from morrowcast.sources.sessions import SessionFolders, new_session_name
+from morrowcast.sources.sessions import new_session_name
 from morrowcast.sources.tables import write_table
 from morrowcast.spec import SeriesSpec
 
@@ -43,6 +43,11 @@ def _fitted_to(history: DataFrame, spec: SeriesSpec) -> SeriesSpec:
     return spec.but(targets=targets, passthrough=(*spec.passthrough, *others))
 
 
+def _described(rows: DataFrame) -> dict:
+    """A table's schema as it will be read, so that sessions on histories of the same types describe it alike."""
+    return rows.schema.toNullable().jsonValue()
+
+
 class TrainingJob:
     """The stages of one training session.
 
@@ -51,12 +56,17 @@ class TrainingJob:
     """
 
     def __init__(
-        self, history: DataFrame, settings: TrainingSettings, model_folder: str, session_name: str | None = None
+        self,
+        history: DataFrame,
+        settings: TrainingSettings,
+        model_folder: str,
+        session_name: str | None = None,
+        layout: str | None = None,
     ) -> None:
         check_schema(history.schema, settings.spec)
         self.history = history
         self.settings = replace(settings, spec=_fitted_to(history, settings.spec))
-        self.folders = SessionFolders(history.sparkSession, model_folder, session_name or new_session_name())
+        self.folders = new_store(history.sparkSession, model_folder, session_name or new_session_name(), settings, layout)
 
     def _partition_values(self, holder: str) -> dict[str, str]:
         """Each partition column's value, as a field of the struct ``holder``, or a column if that is empty."""
@@ -64,7 +74,8 @@ class TrainingJob:
 
     def _store(self, rows: DataFrame, entry: str, holder: str = "series", file_format: str = "parquet") -> None:
         if not self.folders.has(entry):
-            self.folders.write_tables(rows, [entry], self._partition_values(holder), file_format=file_format)
+            options = {"file_format": file_format, "buckets": buckets_of(self.settings, entry, rows.schema)}
+            self.folders.write_tables(rows, [entry], self._partition_values(holder), **options)
 
     def _fit(self, model: Model, packed: Packed) -> DataFrame | None:
         """Fit a model for every window and for the full history in one plan, and return it as stored."""
@@ -76,7 +87,7 @@ class TrainingJob:
         partition = StructType([self.history.schema[name] for name in self.settings.spec.partitions])
         holder = "series" if "series" in fitted.columns else f"from_json(run, {literal(partition.json())})"
         self._store(fitted, entry, holder)
-        return self.folders.read_table(entry, fitted.schema)
+        return self.folders.read_table(entry, fitted.schema, buckets=buckets_of(self.settings, entry, fitted.schema))
 
     def _backtest(self, model: Model, packed: Packed, fitted: DataFrame | None) -> DataFrame:
         tested, task = model.own_view(packed.tested_records(self.settings.rolling_windows.cuts), self.settings.task)
@@ -88,14 +99,13 @@ class TrainingJob:
         """Store the accepted and the rejected series, and return what it takes to read them."""
         windows, folders = self.settings.rolling_windows, self.folders
         series, blocks_of = pack_history(self.history, self.settings, [*windows.cuts, 0], windows.min_length)
-        entries = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES]
-        folders.write_tables(series, entries, self._partition_values("series"), choice="int(reason IS NOT NULL)")
-        if not folders.partitions:
+        entries, partitions = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES], self._partition_values("series")
+        if not folders.write_tables(series, entries, partitions, "int(reason IS NOT NULL)", buckets=self.settings.buckets):
             raise EmptyInputError("The history table has no rows.")
-        described = {"series_schema": series.schema.jsonValue(), "column_comments": column_comments(self.history)}
+        described = {"series_schema": _described(series), "column_comments": column_comments(self.history)}
         if (blocks := blocks_of(series)) is not None:
             self._store(blocks, sessions.TRAINING_BLOCKS)
-            described["block_schema"] = blocks.schema.jsonValue()
+            described["block_schema"] = _described(blocks)
         return described
 
     def prepare(self) -> Session:
@@ -139,8 +149,8 @@ class TrainingJob:
         if not folders.has(sessions.MANIFEST):
             metrics = session_metrics(session)
             self._store(metrics, sessions.METRICS, holder="", file_format="csv")
-            manifest = folders.read_document(sessions.SETTINGS) | {"metrics_schema": metrics.schema.jsonValue()}
-            folders.write_document(sessions.MANIFEST, manifest)
+            manifest = folders.read_document(sessions.SETTINGS) | {"metrics_schema": _described(metrics)}
+            folders.commit(manifest, session.all_series().selectExpr(f"{self.settings.spec.run_key()} AS run"))
         return Session(folders, folders.read_document(sessions.MANIFEST))
 
     def train_all(self) -> Session:
@@ -187,11 +197,12 @@ def train_evaluate(
     evaluation_path: str | None = None,
     session_name: str | None = None,
     single_partition: bool = False,
+    layout: str | None = None,
 ) -> TrainingResult:
     """Backtest the chosen models on a history, refit them on all of it, and store the session.
 
     With partition columns in the spec, every partition gets its own models, overall metrics and
-    session folder, all from the same Spark jobs. The evaluation table has every column of the history,
+    session, all from the same Spark jobs. The evaluation table has every column of the history,
     so select only the spec's columns if the others are not wanted.
 
     Args:
@@ -199,20 +210,24 @@ def train_evaluate(
         metrics_path, evaluation_path: New paths to write the two reports to.
         session_name: The name of a stopped session to finish; by default a new one starts.
         single_partition: Refuse a history that holds more than one partition.
+        layout: How a new model folder is laid out. ``indexed``, the default with partitions, keeps each table
+            of all partitions together, and suits any number of them. ``folders`` gives each partition
+            its own session folders, and its own folder in every result table.
     """
     partitions = settings.spec.partitions
     require_unused(history.sparkSession, metrics_path, evaluation_path)
     if single_partition and partitions:
         check_single_partition(history, partitions)
-    job = TrainingJob(history, settings, model_folder, session_name)
+    job = TrainingJob(history, settings, model_folder, session_name, layout)
     session = job.train_all()
+    write = partial(write_table, partition_by=session.folder_columns)
 
     def finish() -> tuple[Session, DataFrame | None]:
         finished = job.finish(session)
-        return finished, metrics_path and write_table(metrics_table(finished), metrics_path, partition_by=partitions)
+        return finished, metrics_path and write(metrics_table(finished), metrics_path)
 
     def evaluate() -> DataFrame | None:
-        return evaluation_path and write_table(evaluation_table(session), evaluation_path, partition_by=partitions)
+        return evaluation_path and write(evaluation_table(session), evaluation_path)
 
     (finished, metrics), evaluation = run_together(history.sparkSession, [finish, evaluate])
     return TrainingResult(finished, metrics, evaluation)

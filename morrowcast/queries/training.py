@@ -58,11 +58,14 @@ _LONG_SERIES_REPORT = (
 
 
 def _train(history: DataFrame, settings: TrainingSettings, *reports: str) -> TrainingResult:
-    """Run the job in a new folder, writing the named reports: ``metrics``, ``evaluation`` or both."""
+    """Run the job in a new folder, writing the named reports: ``metrics``, ``evaluation`` or both.
+
+    Markets are few, so each gets folders of its own.
+    """
     folder = work_folder(history.sparkSession, "training")
     paths = {f"{report}_path": f"{folder}/{report}" for report in reports}
     needed = history if "evaluation" in reports else history.select(*settings.spec.columns)
-    return train_evaluate(needed, settings, f"{folder}/models", **paths)
+    return train_evaluate(needed, settings, f"{folder}/models", **paths, layout="folders")
 
 
 def _compare_models(spark: SparkSession, sf_dir: str, settings: TrainingSettings) -> DataFrame:
@@ -217,10 +220,10 @@ def stored_session_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = table(spark, sf_dir, "store_demand").select(*DEMAND_BY_MARKET.columns)
     fortnight, week = (TrainingSettings(DEMAND_BY_MARKET, horizon, BASELINES) for horizon in (HORIZON, WEEK))
     runs = [
-        partial(train_evaluate, history, settings, model_folder, session_name=new_session_name())
+        partial(train_evaluate, history, settings, model_folder, session_name=new_session_name(), layout="folders")
         for settings in (fortnight, week)
     ]
-    run_together(spark, [*runs, TrainingJob(history, week, model_folder).train_all])
+    run_together(spark, [*runs, TrainingJob(history, week, model_folder, layout="folders").train_all])
     listing = checkpoint(list_model_folder(spark, model_folder))
     models = catalog.trained_models(listing, catalog.Layout(), tuple(MODELS))
     return models.join(catalog.session_manifests(listing), catalog.SESSION_KEY).select(

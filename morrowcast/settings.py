@@ -32,7 +32,7 @@ _MANIFEST_NAMES = {
     "passthrough": "passthrough_columns_names",
     "max_length": "max_timeseries_length",
 }
-_JOB_SETTINGS = ("season_length", "windows", "window_spacing", "error_season", "block_length")
+_JOB_SETTINGS = ("season_length", "windows", "window_spacing", "error_season", "block_length", "buckets")
 _BLOCK_LENGTH = 8_192
 
 ModelChoice = str | Sequence[Model | str] | Mapping[str, Mapping]
@@ -64,6 +64,8 @@ class TrainingSettings:
         block_length: Check, store, fit and score every series in blocks of so many periods, so that its
             length does not matter. By default the job does so if it finds a very long series. The results
             are the same either way.
+        buckets: Store series, their parameters and their backtests in so many buckets of the series' key,
+            so that they join in place. Each bucket is one task, so choose about one per 100 MB of series.
     """
 
     spec: SeriesSpec
@@ -75,6 +77,7 @@ class TrainingSettings:
     error_season: int | None = None
     strict: bool = False
     block_length: int | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         spec = self.spec
@@ -101,10 +104,11 @@ class TrainingSettings:
         needed = max(self.rolling_windows.min_length, self.rolling_windows.cuts[0] + self.model_length)
         if spec.max_length is not None and spec.max_length < needed:
             raise SettingsError(f"This horizon and these windows and models need {needed} periods; raise 'max_length'.")
-        if self.block_length is not None:
-            require_integer("block_length", self.block_length, 1)
-            if self.blocking is None:
-                raise SettingsError(f"{self.whole_series_labels} cannot work in blocks. Use 'max_length' instead.")
+        for name in ("block_length", "buckets"):
+            if getattr(self, name) is not None:
+                require_integer(name, getattr(self, name), 1)
+        if self.block_length is not None and self.blocking is None:
+            raise SettingsError(f"{self.whole_series_labels} cannot work in blocks. Use 'max_length' instead.")
 
     @property
     def whole_series_labels(self) -> list[str]:
@@ -135,7 +139,8 @@ class TrainingSettings:
 
     @property
     def task(self) -> Task:
-        return Task(self.horizon, self.season_length, self.spec.frequency.step, len(self.spec.features))
+        grid, features = self.spec.frequency, len(self.spec.features)
+        return Task(self.horizon, self.season_length, grid.step, features, grid, in_buckets=self.buckets is not None)
 
     def to_document(self) -> dict:
         """The settings as plain JSON values, as a session's manifest holds them."""

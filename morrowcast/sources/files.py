@@ -42,6 +42,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same to a catalog."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 

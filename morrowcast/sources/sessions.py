@@ -1,4 +1,4 @@
-"""The layout of a model folder.
+"""What a stored session holds, and the layout that gives every partition folders of its own.
 
 ::
 
@@ -15,13 +15,15 @@
 
 One Spark job writes a table for all partitions. Each partition's part then gets its name by a
 rename, so whatever lies in a session is complete, and nothing in it is ever rewritten. The
-listings, renames and documents of different partitions are all handled concurrently.
+listings, renames and documents of different partitions are all handled concurrently, but by the
+submitting process. That suits a few hundred partitions; for any number, see ``session_index``.
 """
 
 from __future__ import annotations
 
 import re
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from morrowcast.errors import SettingsError
+from morrowcast.functions.sql import literal
 from morrowcast.operators.frames import derive
 from morrowcast.sources.files import FileSystem, escape_glob, for_each_path
 from morrowcast.sources.tables import read_files, write_files
@@ -45,7 +48,7 @@ MODEL, BACKTEST, PARAMS = "model", "backtest", "params.json"
 
 # Folders are made from copies of the partition columns, so the files keep the exact values.
 _FOLDER_COPY = "_in_"
-_TABLE = "_table"
+TABLE_NUMBER = "_table"
 
 
 def new_session_name() -> str:
@@ -71,7 +74,7 @@ def _walk_partitions(files: FileSystem, root: str) -> dict[str, list[str]]:
     while level:
         found |= for_each_path(lambda below: files.names(root + below), level)
         entries = ((below, name) for below in level for name in found[below])
-        level = [f"{below}/{name}" for below, name in entries if "=" in name and not name.startswith(f"{_TABLE}=")]
+        level = [f"{below}/{name}" for below, name in entries if "=" in name and not name.startswith(f"{TABLE_NUMBER}=")]
     return found
 
 
@@ -84,6 +87,11 @@ def find_sessions(spark: SparkSession, model_folder: str) -> dict[str, list[str]
     return {partition: names for partition, names in sessions.items() if names}
 
 
+def has_session_folders(spark: SparkSession, model_folder: str) -> bool:
+    names = FileSystem(spark, model_folder).names(model_folder)
+    return any("=" in name or _SESSION_FOLDER.fullmatch(name) for name in names)
+
+
 def finished_sessions(spark: SparkSession, model_folder: str, name: str | None) -> dict[str, list[str]]:
     """By session, the partitions whose latest finished session it is; or those that finished the named one."""
     files, started = FileSystem(spark, model_folder), find_sessions(spark, model_folder)
@@ -99,22 +107,72 @@ def finished_sessions(spark: SparkSession, model_folder: str, name: str | None)
     return partitions
 
 
-class SessionFolders:
-    """The folders of one session: one under each of the partition paths in ``partitions``."""
+class SessionStore(ABC):
+    """The tables and JSON documents of a session, by the name of their *entry*. None is ever rewritten."""
 
-    def __init__(self, spark: SparkSession, model_folder: str, name: str, partitions: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, model_folder: str, name: str) -> None:
         if not re.fullmatch(SESSION_NAME, name):
             raise SettingsError(f"A session is named like 2025-01-31T08:30:00.000000Z, not {name!r}.")
+        self.spark, self.model_folder, self.name = spark, model_folder, name
+        self.files = FileSystem(spark, model_folder)
+
+    @abstractmethod
+    def has(self, entry: str) -> bool:
+        """Whether the entry is stored in full."""
+
+    @abstractmethod
+    def write_document(self, entry: str, document: dict) -> None:
+        """Store a document, unless an earlier start of the session has."""
+
+    @abstractmethod
+    def read_document(self, entry: str) -> dict:
+        """A stored document. It is the same for all partitions."""
+
+    @abstractmethod
+    def write_tables(
+        self,
+        rows: DataFrame,
+        entries: Sequence[str],
+        partition_by: Mapping[str, str],
+        choice: str = "0",
+        file_format: str = "parquet",
+        buckets: int | None = None,
+    ) -> bool:
+        """Write each row to the table ``entries[choice]``, and tell whether there was any.
+
+        ``partition_by`` has an expression for each partition column, and ``buckets`` is a number of buckets
+        of ``series``. What an earlier start of the session has stored is left alone.
+        """
+
+    @abstractmethod
+    def read_table(
+        self, entry: str, schema: StructType, file_format: str = "parquet", buckets: int | None = None
+    ) -> DataFrame:
+        """A stored table's rows for all partitions."""
+
+    @abstractmethod
+    def commit(self, manifest: dict, runs: DataFrame) -> None:
+        """Make the session available for forecasting, in the partitions that the column ``run`` names."""
+
+    def with_names(self, rows: DataFrame, run: str) -> DataFrame:
+        """Add the ``training_session`` that serves each row, whose partition is the expression ``run``."""
+        return derive(rows, training_session=literal(self.name))
+
+
+class SessionFolders(SessionStore):
+    """The folders of one session: one under each of the partition paths in ``partitions``."""
+
+    def __init__(self, spark: SparkSession, model_folder: str, name: str, partitions: Sequence[str] | None = None):
+        super().__init__(spark, model_folder, name)
         if partitions is None:
             partitions = [path for path, names in find_sessions(spark, model_folder).items() if name in names]
-        self.spark, self.model_folder, self.name, self.partitions = spark, model_folder, name, list(partitions)
-        self._files = FileSystem(spark, model_folder)
+        self.partitions = list(partitions)
 
     def path(self, partition: str, entry: str) -> str:
         return _entry_path(self.model_folder, partition, self.name, entry)
 
     def _lacking(self, entry: str, partitions: Sequence[str]) -> list[str]:
-        found = for_each_path(lambda partition: self._files.exists(self.path(partition, entry)), partitions)
+        found = for_each_path(lambda partition: self.files.exists(self.path(partition, entry)), partitions)
         return [partition for partition, exists in found.items() if not exists]
 
     def _create(self, entry: str, make: Callable[[str, str], None]) -> None:
@@ -127,10 +185,10 @@ class SessionFolders:
         return bool(first) and not self._lacking(entry, first) and not self._lacking(entry, others)
 
     def write_document(self, entry: str, document: dict) -> None:
-        self._create(entry, lambda _, path: self._files.write_json(path, document))
+        self._create(entry, lambda _, path: self.files.write_json(path, document))
 
     def read_document(self, entry: str) -> dict:
-        return self._files.read_json(self.path(self.partitions[0], entry))
+        return self.files.read_json(self.path(self.partitions[0], entry))
 
     def write_tables(
         self,
@@ -139,40 +197,40 @@ class SessionFolders:
         partition_by: Mapping[str, str],
         choice: str = "0",
         file_format: str = "parquet",
-    ) -> None:
-        """Write each row to its partition's copy of the table ``entries[choice]``.
-
-        ``partition_by`` has an expression for each partition column. A partition that first shows
-        up in ``rows`` joins the session, and one without rows gets empty tables. Parts that an
-        earlier start of the session has stored are left alone.
-        """
-        folders = {f"{_FOLDER_COPY}{name}": value for name, value in partition_by.items()} | {_TABLE: choice}
-        with self._files.staging_folder(self.model_folder) as staging:
+        buckets: None = None,
+    ) -> bool:
+        """A partition that first shows up in ``rows`` joins the session, and one without rows gets empty tables."""
+        folders = {f"{_FOLDER_COPY}{name}": value for name, value in partition_by.items()} | {TABLE_NUMBER: choice}
+        with self.files.staging_folder(self.model_folder) as staging:
             write_files(derive(rows, **folders), f"{staging}/rows", file_format, list(folders))
             staged = self._staged_parts(f"{staging}/rows")
             # All folders come first, so that a restart knows every partition that is still owed a table.
             new = sorted({partition for partition, _ in staged}.difference(self.partitions))
-            for_each_path(self._files.make_folder, [self.path(partition, "") for partition in new])
+            for_each_path(self.files.make_folder, [self.path(partition, "") for partition in new])
             self.partitions += new
 
             def publish(number: int, partition: str, path: str) -> None:
                 if (partition, number) in staged:
-                    self._files.publish(staged[partition, number], path)
+                    self.files.publish(staged[partition, number], path)
                 else:
-                    self._files.make_folder(path)
+                    self.files.make_folder(path)
 
             for number, entry in enumerate(entries):
                 self._create(entry, partial(publish, number))
+        return bool(staged)
+
+    def commit(self, manifest: dict, runs: DataFrame) -> None:
+        self.write_document(MANIFEST, manifest)
 
     def _staged_parts(self, root: str) -> dict[tuple[str, int], str]:
         """The folder that Spark wrote for each partition path and table number."""
         return {
             (path.replace(f"/{_FOLDER_COPY}", "/"), int(name.partition("=")[2])): f"{root}{path}/{name}"
-            for path, names in _walk_partitions(self._files, root).items()
+            for path, names in _walk_partitions(self.files, root).items()
             for name in names
-            if name.startswith(f"{_TABLE}=")
+            if name.startswith(f"{TABLE_NUMBER}=")
         }
 
-    def read_table(self, entry: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    def read_table(self, entry: str, schema: StructType, file_format: str = "parquet", buckets: None = None) -> DataFrame:
         paths = [escape_glob(self.path(partition, entry)) for partition in self.partitions]
         return read_files(self.spark, paths, schema, file_format)

@@ -37,13 +37,13 @@ _MICROSECOND_TIMES = {
 
 
 def read_files(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str, file_format: str = "parquet", **options
 ) -> DataFrame:
     """Read files that this library wrote. The declared schema spares a job to infer it."""
     if not paths:
         # The limit lets the optimiser see that there are no rows, and drop any join with them.
         return spark.createDataFrame([], schema).limit(0)
-    options = _CSV_OPTIONS if file_format == "csv" else {}
+    options |= _CSV_OPTIONS if file_format == "csv" else {}
     return spark.read.load(list(paths), file_format, schema, **options)
 
 

@@ -22,6 +22,7 @@ from morrowcast.models.neural import NeuralModel
 from morrowcast.operators import catalog
 from morrowcast.operators.frames import column_comments
 from morrowcast.sources.listing import list_model_folder
+from morrowcast.sources.session_index import session_index
 from tests.builders import SALES, at, day, frame, sales, weekly_series
 from tests.compare import rows_in_file_order
 
@@ -91,11 +92,12 @@ def test_what_cannot_be_done_is_refused(spark, trained, tmp_path):
         predict(spark, folder, forecasts_path=folder)
 
 
-def test_each_partition_has_its_own_session_and_winner(spark, folder):
+@pytest.mark.parametrize("layout", ["folders", "indexed"])
+def test_each_partition_has_its_own_session_and_winner(spark, folder, layout):
     spec = SALES.but(identifiers=(), partitions="shop")
     shops = {"": BY_TWOS, "a/b=c [é]}": BY_THREES, "007": BY_TWOS, "..": [1]}
     history = sales(spark, shops)
-    train_evaluate(history, TrainingSettings(spec, 2, BASELINES, season_length=3), folder)
+    train_evaluate(history, TrainingSettings(spec, 2, BASELINES, season_length=3), folder, layout=layout)
     retrained = TrainingSettings(spec, 1, [FeedForward(epochs=1)])
     train_evaluate(history.where("shop = '007'"), retrained, folder, single_partition=True)
 
@@ -103,8 +105,11 @@ def test_each_partition_has_its_own_session_and_winner(spark, folder):
     for newer in (None, history):
         forecasts = predict(spark, folder, ForecastSettings(**BARE), history=newer).forecasts
         assert set(map(tuple, forecasts.groupBy("shop", "model").count().collect())) == winners
-    latest = catalog.latest_sessions(list_model_folder(spark, folder), catalog.Layout()).collect()
-    assert sorted((row.session_count, row.is_complete) for row in latest) == [(1, True)] * 3 + [(2, True)]
+    if layout == "indexed":
+        assert sorted(count for _, count in session_index(spark, folder).groupBy("run").count().collect()) == [1, 1, 1, 2]
+    else:
+        latest = catalog.latest_sessions(list_model_folder(spark, folder), catalog.Layout()).collect()
+        assert sorted((row.session_count, row.is_complete) for row in latest) == [(1, True)] * 3 + [(2, True)]
 
 
 def test_hundreds_of_partitions_get_their_winners_by_a_join(spark, folder, capsys):

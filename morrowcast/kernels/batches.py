@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.kernels.ragged import Ragged
 
 _SMALLEST_SPREAD = 1e-3
@@ -19,6 +20,7 @@ class WindowShape(NamedTuple):
     season: int
     step: int
     feature_count: int
+    time_features: TimeFeatures = TimeFeatures()
 
     @property
     def min_context(self) -> int:
@@ -27,7 +29,14 @@ class WindowShape(NamedTuple):
 
     @property
     def known_inputs(self) -> int:
-        return _BUILT_IN_INPUTS + 2 * self.feature_count
+        calendar = sum(len(_encoding(cycle)) for cycle in self.time_features.cycles)
+        return _BUILT_IN_INPUTS + 2 * self.feature_count + len(self.time_features.lags) + calendar
+
+
+def _encoding(cycle: int) -> np.ndarray:
+    """By input and calendar code: a flag for each day of the week, or a point on the circle of a longer cycle."""
+    angles = 2 * np.pi * np.arange(cycle) / cycle
+    return 2 * np.eye(cycle) if cycle <= 7 else np.stack([np.sin(angles), np.cos(angles)])
 
 
 class Batch(NamedTuple):
@@ -97,9 +106,16 @@ def read_windows(windows: pa.Table, shape: WindowShape, precision: type) -> Batc
     variability, repeated_share = np.log(spread) / 2 + 0.5, 1 - lengths / shape.context
     inputs = [profile, seasonal_share, variability, repeated_share]
     inputs += [np.sin(angles)[phase], np.cos(angles)[phase], periods / shape.context]
-    features = Ragged.of(windows["feature_values"].combine_chunks().flatten())
-    for starts in features.starts.reshape(len(windows), shape.feature_count).T:
-        feature = features.values[starts[:, None] + places]
+
+    def unpacked(column: str, count: int) -> list[np.ndarray]:
+        lists = count and Ragged.of(windows[column].combine_chunks().flatten())
+        return [lists.values[lists.starts[number::count, None] + places] for number in range(count)]
+
+    for cycle, codes in zip(shape.time_features.cycles, unpacked("calendar_codes", len(shape.time_features.cycles))):
+        inputs += list(_encoding(cycle)[:, codes])
+    for lagged in unpacked("lag_values", len(shape.time_features.lags)):
+        inputs.append(np.tanh(np.nan_to_num((lagged / scale - centre) / spread - profile) / 2))
+    for feature in unpacked("feature_values", shape.feature_count):
         size = np.abs(feature).max(axis=1, keepdims=True)
         feature /= np.where(size > 0, size, 1)
         feature = 2 * (feature - feature[:, : shape.context].mean(axis=1, keepdims=True))

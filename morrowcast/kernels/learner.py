@@ -34,15 +34,16 @@ class Schedule(NamedTuple):
 
 
 class Learner(NamedTuple):
-    """An architecture, the widths of its layers, and the distribution that it predicts."""
+    """An architecture, the widths of its layers, any further ``options`` of it, and the distribution that it predicts."""
 
     architecture: type[Network]
     widths: tuple[int, ...]
     distribution: type
     shape: WindowShape
+    options: tuple = ()
 
     def network(self) -> Network:
-        return self.architecture(self.shape, self.distribution.outputs, self.widths)
+        return self.architecture(self.shape, self.distribution.outputs, self.widths, *self.options)
 
     def _batches(self, windows: pa.Table, order: np.ndarray, batch_size: int) -> Iterator[Batch]:
         chunk_size = batch_size * max(_WINDOWS_PER_CHUNK // batch_size, 1)
@@ -60,7 +61,7 @@ class Learner(NamedTuple):
         """
         network, distribution, weights = self.network(), self.distribution(), weights.astype(np.float32)
         gradient = network.use(weights)
-        random = np.random.default_rng([schedule.seed, epoch, shard])
+        random = network.noise = np.random.default_rng([schedule.seed, epoch, shard])
         shuffled = random.permutation(windows["seed"].to_numpy().argsort())
         fewest = round(share * schedule.num_batches_per_epoch * schedule.batch_size)
         order = np.resize(shuffled, max(len(windows), fewest))
@@ -91,10 +92,10 @@ class Learner(NamedTuple):
             return np.stack([draw(outputs[:, period], period) for period in range(self.shape.horizon)], axis=1)
 
         network.read(batch.past, batch.known_past)
-        states, draws = [np.repeat(state, PATH_COUNT, axis=0) for state in network.last_states], []
+        states, draws = [np.repeat(state, PATH_COUNT, axis=1) for state in network.last_states], []
         for period in range(self.shape.horizon):
             known = np.repeat(batch.known_future[:, period], PATH_COUNT, axis=0)
-            draws.append(draw(network.decode(states[-1], known).reshape(len(seeds), PATH_COUNT, -1), period))
+            draws.append(draw(network.decode(states[-1][0], known).reshape(len(seeds), PATH_COUNT, -1), period))
             network.read(batch.standardise(draws[-1]).reshape(-1, 1), known[:, None], states)
             states = network.last_states
         return np.stack(draws, axis=1)

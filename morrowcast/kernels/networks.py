@@ -46,6 +46,9 @@ class Dense:
 class Network:
     """An encoder of the context, defined by subclasses, followed by dense decoder layers."""
 
+    # Random numbers for dropout, which only training provides.
+    noise: np.random.Generator | None = None
+
     def __init__(self) -> None:
         self.layers: list[Dense] = []
 
@@ -102,50 +105,99 @@ class FeedForwardNetwork(Network):
         self.decode_backward(slope.reshape(len(slope), -1))
 
 
-class _GatedCell:
-    """A recurrent layer whose state moves towards a candidate by the share that a gate opens."""
+def _gated_step(entered: np.ndarray, looped: np.ndarray, state: np.ndarray) -> tuple:
+    """The state moves towards a candidate by the share that a single gate opens."""
+    gate, candidate = active = np.tanh(entered + looped)
+
+    def undo(slope: np.ndarray) -> tuple:
+        inner = slope * np.stack([candidate - state[0], gate + 1]) / 2 * (1 - active**2)
+        return inner, inner, slope * (1 - gate) / 2
+
+    return state + (gate + 1) / 2 * (candidate - state), undo
+
+
+def _gru_step(entered: np.ndarray, looped: np.ndarray, state: np.ndarray) -> tuple:
+    """A second gate decides how much of the state the candidate sees (Cho et al., 2014)."""
+    gate, reset = gates = (np.tanh(entered[:2] + looped[:2]) + 1) / 2
+    candidate = np.tanh(entered[2] + reset * looped[2])
+
+    def undo(slope: np.ndarray) -> tuple:
+        inner = slope * gate * (1 - candidate**2)
+        opened = np.concatenate([slope * (candidate - state), inner * looped[2]]) * 2 * gates * (1 - gates)
+        return np.concatenate([opened, inner]), np.concatenate([opened, inner * reset]), slope * (1 - gate)
+
+    return state + gate * (candidate - state), undo
+
+
+def _lstm_step(entered: np.ndarray, looped: np.ndarray, state: np.ndarray) -> tuple:
+    """Three gates write, keep and show a memory, the state's second part (Hochreiter and Schmidhuber, 1997)."""
+    active = np.tanh(entered + looped)
+    write, keep, show = (active[:3] + 1) / 2
+    memory = keep * state[1] + write * active[3]
+    shown = np.tanh(memory)
 
-    def __init__(self, network: Network, inputs: int, width: int) -> None:
-        self.width = width
-        self.entry, self.loop = network.dense(inputs, 2 * width, False), network.dense(width, 2 * width, False)
+    def undo(slope: np.ndarray) -> tuple:
+        total = slope[1] + slope[0] * show * (1 - shown**2)
+        inner = np.stack([total * active[3], total * state[1], slope[0] * shown, 2 * total * write]) / 2 * (1 - active**2)
+        return inner, inner, np.stack([0 * total, total * keep])
+
+    return np.stack([show * shown, memory]), undo
+
+
+# Each kind of cell's step, and the numbers of parts in its input and in its state. A step gives the new
+# state, and a function from the slope in that to the slopes in its three arguments.
+CELLS = {"gated": (_gated_step, 2, 1), "gru": (_gru_step, 3, 1), "lstm": (_lstm_step, 4, 2)}
+
+
+class _Cell:
+    """A recurrent layer. Its output is the first part of its state."""
+
+    def __init__(self, network: Network, kind: str, inputs: int, width: int) -> None:
+        (self.step, parts, self.memories), self.width = CELLS[kind], width
+        self.entry, self.loop = (network.dense(size, parts * width, False) for size in (inputs, width))
+
+    def _parts(self, values: np.ndarray) -> np.ndarray:
+        return values.reshape(len(values), -1, self.width).swapaxes(0, 1)
 
     def forward(self, steps: np.ndarray, state: np.ndarray | int) -> np.ndarray:
-        self.active = self.entry.forward(steps)
-        self.states = np.empty((len(steps) + 1, steps.shape[1], self.width), steps.dtype)
-        self.states[0] = state
-        for active, before, after in zip(self.active, self.states, self.states[1:]):
-            np.tanh(active + before @ self.loop.weights[:-1], out=active)
-            after[:] = before + (active[:, : self.width] + 1) / 2 * (active[:, self.width :] - before)
-        return self.states[1:]
+        self.states = np.empty((len(steps) + 1, self.memories, steps.shape[1], self.width), steps.dtype)
+        self.states[0], self.undoings = state, []
+        for entered, before, after in zip(self.entry.forward(steps), self.states, self.states[1:]):
+            after[:], undo = self.step(self._parts(entered), self._parts(before[0] @ self.loop.weights[:-1]), before)
+            self.undoings.append(undo)
+        return self.states[1:, 0]
 
     def backward(self, slope: np.ndarray) -> np.ndarray:
-        gate, candidate = (self.active[..., : self.width] + 1) / 2, self.active[..., self.width :]
-        inner = np.concatenate([(candidate - self.states[:-1]) / 2, gate], axis=-1) * (1 - self.active**2)
-        carried = np.zeros_like(slope[0])
-        for own, kept, through in zip(slope[::-1], 1 - gate[::-1], inner[::-1]):
-            carried += own
-            through *= np.concatenate([carried, carried], axis=1)
-            carried = carried * kept + through @ self.loop.weights[:-1].T
-        self.loop.gradient[:-1] = self.states[:-1].reshape(-1, self.width).T @ inner.reshape(-1, 2 * self.width)
-        return self.entry.backward(inner)
+        carried = np.zeros_like(self.states[0])
+        entered, looped = np.empty((2, *slope.shape[:2], self.loop.shape[1]), slope.dtype)
+        for now in reversed(range(len(slope))):
+            carried[0] += slope[now]
+            self._parts(entered[now])[:], self._parts(looped[now])[:], carried = self.undoings[now](carried)
+            carried[0] += looped[now] @ self.loop.weights[:-1].T
+        self.loop.gradient[:-1] = self.states[:-1, 0].reshape(-1, self.width).T @ looped.reshape(-1, looped.shape[-1])
+        return self.entry.backward(entered)
 
 
 class RecurrentNetwork(Network):
     """Reads its whole context one period at a time, each with the value before it (Salinas et al., 2020)."""
 
-    def __init__(self, shape: WindowShape, outputs: int, widths: Sequence[int]) -> None:
+    def __init__(self, shape: WindowShape, outputs: int, widths: Sequence[int], kind: str, dropout: float) -> None:
         super().__init__()
-        self.cells = [_GatedCell(self, *pair) for pair in pairwise([shape.known_inputs + 1, *widths])]
+        self.dropout = dropout
+        self.cells = [_Cell(self, kind, *pair) for pair in pairwise([shape.known_inputs + 1, *widths])]
         self.add_decoder(widths[-1] + shape.known_inputs, _DECODER_WIDTH, outputs)
 
     def read(self, values: np.ndarray, known: np.ndarray, states: Sequence | None = None) -> np.ndarray:
-        """The top state after each period. Each cell's last state is then in ``last_states``.
+        """The top output after each period. Each cell's last state is then in ``last_states``.
 
         Values enter by their inverse hyperbolic sine, so that an outlier of any size leaves the cell working.
         """
         steps = np.concatenate([np.arcsinh(values.T[..., None]), known.swapaxes(0, 1)], axis=-1, dtype=known.dtype)
         for index, cell in enumerate(self.cells):
-            steps = cell.forward(steps, 0 if states is None else states[index])
+            steps, cell.kept = cell.forward(steps, 0 if states is None else states[index]), 1
+            if self.dropout and self.noise is not None:
+                cell.kept = (self.noise.random(steps.shape) >= self.dropout) / steps.dtype.type(1 - self.dropout)
+            steps = steps * cell.kept
         self.last_states = [cell.states[-1] for cell in self.cells]
         return steps.swapaxes(0, 1)
 
@@ -158,7 +210,7 @@ class RecurrentNetwork(Network):
     def backward(self, slope: np.ndarray) -> None:
         slope = np.pad(self.decode_backward(slope).swapaxes(0, 1), ((self.warm_up, 0), (0, 0), (0, 0)))
         for cell in reversed(self.cells):
-            slope = cell.backward(slope)
+            slope = cell.backward(slope * cell.kept)
 
 
 class AttentionNetwork(Network):

@@ -14,6 +14,7 @@ from morrowcast.models.neural import MQCNN, DeepAR, FeedForward, Transformer
 from morrowcast.models.npts import NPTS
 from morrowcast.models.seasonal_trend import SeasonalTrend
 from morrowcast.models.smoothing import SeasonalSmoothing
+from morrowcast.models.trees import BoostedTrees
 
 __all__ = [
     "BASELINES",
@@ -23,6 +24,7 @@ __all__ = [
     "PRESETS",
     "AutoARIMA",
     "Baseline",
+    "BoostedTrees",
     "DeepAR",
     "FeedForward",
     "Model",
@@ -36,7 +38,7 @@ __all__ = [
 ]
 
 _PER_SERIES = (TrivialIdentity, SeasonalNaive, AutoARIMA, SeasonalTrend, SeasonalSmoothing, NPTS)
-_ACROSS_SERIES = (FeedForward, DeepAR, Transformer, MQCNN)
+_ACROSS_SERIES = (FeedForward, DeepAR, Transformer, MQCNN, BoostedTrees)
 MODELS: dict[str, type[Model]] = {model.label: model for model in (*_PER_SERIES, *_ACROSS_SERIES)}
 
 BASELINES = (TrivialIdentity(), SeasonalNaive())

@@ -15,6 +15,9 @@ from morrowcast.operators.frames import derive, derive_once, summarise
 from morrowcast.operators.series import RECORD_KEY
 from morrowcast.runtime import spread
 
+# The columns that name a model which is learned from all records of a partition and backtest window.
+POOL_KEY = ["run", "cut"]
+_CONTEXT_SEASONS = 4
 _VALUE_COLUMNS = ("target_values", "feature_values")
 
 
@@ -111,6 +114,11 @@ class Model(ABC):
         return derive(records, feature_values="cast(array() AS array<array<double>>)"), replace(task, feature_count=0)
 
 
+def usual_context(task: Task) -> int:
+    """How many past periods a pooled model sees, unless it is told otherwise."""
+    return max(task.horizon, _CONTEXT_SEASONS * task.season)
+
+
 def with_parameters(records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
     """Join each record to its own row of parameters, in enough tasks for costly work.
 

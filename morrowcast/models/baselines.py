@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from morrowcast.errors import require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import certain_quantiles
-from morrowcast.models.base import Model, Task, as_forecasts
+from morrowcast.models.base import Model, Task, as_forecasts, carried_columns
 from morrowcast.operators.frames import derive_once
 
 
@@ -40,15 +41,25 @@ class Baseline(Model):
 
 @dataclass(frozen=True)
 class TrivialIdentity(Baseline):
-    """Repeats the last horizon of values in order."""
+    """Repeats the last horizon of values in order. Its ``num_samples`` draws are all that same path."""
 
     label = "TrivialIdentity"
     column_prefix = "trivial_identity"
     uses_season = False
 
+    num_samples: int = 100
+
+    def __post_init__(self) -> None:
+        require_integer("num_samples", self.num_samples, 1)
+
     def cycle(self, task: Task) -> int:
         return task.horizon
 
+    def sample(self, records: DataFrame, task: Task) -> DataFrame:
+        """Like ``forecast``, but with ``samples``: per future period, one value for each draw."""
+        draws = f"transform({self.path(task)}, value -> array_repeat(value, {self.num_samples})) AS samples"
+        return records.selectExpr(*carried_columns(records), draws)
+
 
 @dataclass(frozen=True)
 class SeasonalNaive(Baseline):

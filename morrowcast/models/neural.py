@@ -12,19 +12,25 @@ from pyspark.sql import DataFrame
 
 from morrowcast.errors import SettingsError, require_choice, require_integer
 from morrowcast.functions.quantiles import DECILES
+from morrowcast.functions.sql import literal
+from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.kernels import distributions, networks
 from morrowcast.kernels.batches import WindowShape
 from morrowcast.kernels.learner import Learner, Schedule
 from morrowcast.models import sharding
-from morrowcast.models.base import Model, Task
-from morrowcast.operators.frames import derive
-
+from morrowcast.models.base import POOL_KEY, Model, Task, usual_context
+from morrowcast.operators.frames import derive, derive_once
+from morrowcast.operators.residuals import residual_quantiles
+from morrowcast.operators.skew import lookup
+from morrowcast.sources.tables import materialise
+
+_PREDICTED = "mean array<double>, quantiles array<array<double>>"
+_DECILE_RANGE = "(deciles[8] - deciles[0])"
 _DISTRIBUTIONS = {
     "student_t": distributions.StudentT,
     "gaussian": distributions.Gaussian,
     "negative_binomial": distributions.NegativeBinomial,
 }
-_CONTEXT_SEASONS = 4
 
 
 @dataclass(frozen=True)
@@ -73,16 +79,24 @@ class NeuralModel(Model):
     def distribution(self) -> type:
         """The class from ``kernels.distributions`` that reads the network's outputs."""
 
+    def inputs(self, task: Task) -> TimeFeatures:
+        """The calendar fields and lags that the network reads."""
+        return TimeFeatures()
+
     def learner(self, task: Task) -> Learner:
-        context = self.context_length or max(task.horizon, _CONTEXT_SEASONS * task.season)
-        shape = WindowShape(context, task.horizon, task.season, task.step, task.feature_count)
+        context = self.context_length or usual_context(task)
+        shape = WindowShape(context, task.horizon, task.season, task.step, task.feature_count, self.inputs(task))
         return Learner(self.architecture, self.widths, self.distribution, shape)
 
+    @property
+    def schedule(self) -> Schedule:
+        return Schedule(**{name: getattr(self, name) for name in Schedule._fields})
+
     def min_length(self, task: Task) -> int:
         return self.learner(task).shape.min_context + task.horizon
 
     def reach(self, task: Task) -> int:
-        return self.learner(task).shape.context + task.horizon
+        return self.learner(task).shape.context + task.horizon + self.inputs(task).reach
 
     def effort(self, window_count: str) -> dict[str, str]:
         windows = f"{self.windows_per_horizon} * {window_count}"
@@ -95,13 +109,42 @@ class NeuralModel(Model):
         return records
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
-        schedule = Schedule(**{name: getattr(self, name) for name in Schedule._fields})
-        return sharding.train(self._as_modelled(self.long_enough(records, task)), self.learner(task), schedule)
+        """The networks of ``sharding.train``, each with the ``time_features`` and the ``lags_seq`` that it reads."""
+        trained = sharding.train(self._as_modelled(self.long_enough(records, task)), self.learner(task), self.schedule)
+        fields, lags = literal(self.inputs(task).fields), literal(self.inputs(task).lags)
+        return derive(trained, time_features=f"cast({fields} AS array<string>)", lags_seq=f"cast({lags} AS array<int>)")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
-        learner, columns = self.learner(task), "mean array<double>, quantiles array<array<double>>"
-        predict = partial(learner.predict, levels=self.offered_levels(levels))
-        return sharding.apply(self._as_modelled(records), fitted, learner.shape, predict, columns)
+        learner = self.learner(task)
+        predict = partial(learner.predict, levels=levels)
+        return sharding.apply(self._as_modelled(records), fitted, learner.shape, predict, _PREDICTED)
+
+
+@dataclass(frozen=True)
+class CalendarModel(NeuralModel):
+    """A network that knows external features, the calendar, and what happened whole cycles earlier.
+
+    Attributes:
+        time_features: Any of ``minute``, ``hour``, ``weekday``, ``day``, ``week`` and ``month``; ``None``
+            gives the frequency's usual ones, such as hour and weekday for hourly series.
+        lags_seq: Distances in periods, which may exceed the context; ``None`` gives the frequency's usual
+            cycles, such as a day and a week for hourly series.
+    """
+
+    uses_features = True
+
+    time_features: Sequence[str] | None = None
+    lags_seq: Sequence[int] | None = None
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        for name in ("time_features", "lags_seq"):
+            if getattr(self, name) is not None:
+                object.__setattr__(self, name, tuple(getattr(self, name)))
+        TimeFeatures(fields=self.time_features or (), lags=self.lags_seq or ())
+
+    def inputs(self, task: Task) -> TimeFeatures:
+        return TimeFeatures.of(task.frequency, self.time_features, self.lags_seq)
 
 
 @dataclass(frozen=True)
@@ -145,16 +188,31 @@ class FeedForward(ParametricModel):
 
 
 @dataclass(frozen=True)
-class DeepAR(ParametricModel):
-    """A recurrent network that forecasts period by period, reading its own draws as it goes."""
+class DeepAR(ParametricModel, CalendarModel):
+    """A recurrent network that forecasts period by period, reading its own draws as it goes.
+
+    Attributes:
+        cell_type: ``gru``, ``lstm``, or the cheaper ``gated``, which has a single gate.
+        dropout_rate: The share of each layer's outputs that is left out at random in training.
+    """
 
     label = "DeepAR"
     column_prefix = "deepar"
-    uses_features = True
     architecture = networks.RecurrentNetwork
 
     num_layers: int = 1
     num_cells: int = 16
+    cell_type: str = "gated"
+    dropout_rate: float = 0.0
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        require_choice("cell_type", self.cell_type, networks.CELLS)
+        if not 0 <= self.dropout_rate < 1:
+            raise SettingsError(f"'dropout_rate' must be at least 0 and below 1, not {self.dropout_rate!r}.")
+
+    def learner(self, task: Task) -> Learner:
+        return super().learner(task)._replace(options=(self.cell_type, self.dropout_rate))
 
     @property
     def widths(self) -> tuple[int, ...]:
@@ -162,12 +220,11 @@ class DeepAR(ParametricModel):
 
 
 @dataclass(frozen=True)
-class Transformer(ParametricModel):
+class Transformer(ParametricModel, CalendarModel):
     """An attention network in which each future period looks for the past periods that resemble it."""
 
     label = "Transformer"
     column_prefix = "transformer"
-    uses_features = True
     architecture = networks.AttentionNetwork
 
     model_dim: int = 16
@@ -178,30 +235,78 @@ class Transformer(ParametricModel):
 
 
 @dataclass(frozen=True)
-class MQCNN(NeuralModel):
-    """A convolutional network that learns the nine deciles directly.
+class MQCNN(CalendarModel):
+    """A convolutional network that gives a fixed list of ``quantiles``. It reads calendar and lags only on request.
 
-    It offers those in ``quantiles``. Any other level gets the nearest of them, the lower on a tie.
+    It learns the nine deciles directly. Any other listed level starts from the nearest decile, and is moved
+    by that level's quantile of the decile's training errors, pooled by step over all windows. A level
+    that is not listed gets the nearest that is, the lower on a tie.
     """
 
     label = "MQ-CNN"
     column_prefix = "mqcnn"
-    uses_features = True
     architecture = networks.ConvolutionalNetwork
     distribution = distributions.Deciles
 
+    time_features: Sequence[str] | None = ()
+    lags_seq: Sequence[int] | None = ()
     channels: int = 16
     quantiles: Sequence[float] = DECILES
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        object.__setattr__(self, "quantiles", tuple(sorted(self.quantiles)))
-        if not {0.5} <= set(self.quantiles) <= set(DECILES):
-            raise SettingsError(f"'quantiles' must be among {DECILES} and include 0.5, not {self.quantiles}.")
+        object.__setattr__(self, "quantiles", tuple(sorted(set(self.quantiles))))
+        if not self.quantiles or not all(0 < level < 1 for level in self.quantiles):
+            raise SettingsError(f"'quantiles' must be one or more levels between 0 and 1, not {self.quantiles}.")
 
     @property
     def widths(self) -> tuple[int, ...]:
         return (self.channels,)
 
+    @property
+    def _added_levels(self) -> list[float]:
+        return [level for level in self.quantiles if level not in DECILES]
+
     def offered_levels(self, levels: Sequence[float]) -> tuple[float, ...]:
-        return tuple(min(self.quantiles, key=lambda decile: round(abs(decile - level), 9)) for level in levels)
+        return tuple(_nearest(self.quantiles, level) for level in levels)
+
+    def fit(self, records: DataFrame, task: Task) -> DataFrame:
+        """With levels beside the deciles, each network also has their ``residual_quantiles``."""
+        trained, learner = super().fit(records, task), self.learner(task)
+        if not self._added_levels:
+            return trained
+        windows = sharding.training_windows(records, learner.shape, self.schedule)
+        predict, carried = partial(learner.predict, levels=DECILES), [*POOL_KEY, "target_values"]
+        periods = sharding.apply_to_windows(windows, trained, predict, carried, _PREDICTED).selectExpr(
+            *carried, "posexplode(quantiles) AS (ahead, deciles)"
+        )
+        errors = ", ".join(
+            f"struct({literal(level)}, try_divide(target_values[ahead] - {_nearest_decile(level)}, {_DECILE_RANGE}))"
+            for level in self._added_levels
+        )
+        residuals = periods.selectExpr(*POOL_KEY, "ahead", f"inline(array({errors})) AS (level, residual)")
+        offsets = residual_quantiles(residuals, POOL_KEY, "array(level)", by=["level"])
+        return materialise(trained.join(offsets, POOL_KEY), self.column_prefix)
+
+    def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
+        """Forecasts also have ``quantile_map``: per period, every listed level with its quantile. They never cross."""
+        rows = super().forecast(records, fitted, task, DECILES)
+        if self._added_levels:
+            rows = lookup(rows, fitted.select(*POOL_KEY, "residual_quantiles"), POOL_KEY, salt_by=["series"])
+
+        def value(level: float) -> str:
+            offset = f" + {_DECILE_RANGE} * residual_quantiles[ahead][{literal(level)}]"
+            return _nearest_decile(level) + ("" if level in DECILES else offset)
+
+        listed = f"map_from_arrays({literal(self.quantiles)}, sort_array(array({', '.join(map(value, self.quantiles))})))"
+        mapped = derive_once(rows, quantile_map=f"transform(quantiles, (deciles, ahead) -> {listed})")
+        wanted = f"transform(quantile_map, own -> transform({literal(self.offered_levels(levels))}, level -> own[level]))"
+        return derive_once(mapped, quantiles=wanted).drop("residual_quantiles")
+
+
+def _nearest(offered: Sequence[float], level: float) -> float:
+    return min(offered, key=lambda own: round(abs(own - level), 9))
+
+
+def _nearest_decile(level: float) -> str:
+    return f"deciles[{DECILES.index(_nearest(DECILES, level))}]"

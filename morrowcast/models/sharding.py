@@ -26,7 +26,7 @@ from morrowcast.functions.sql import literal
 from morrowcast.kernels.batches import WindowShape
 from morrowcast.kernels.learner import Learner, Schedule
 from morrowcast.kernels.ragged import nested_lists
-from morrowcast.models.base import carried_columns
+from morrowcast.models.base import POOL_KEY, carried_columns
 from morrowcast.operators.blocks import OWN_START, as_blocks
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.operators.skew import lookup
@@ -34,9 +34,9 @@ from morrowcast.operators.windows import covering_windows, latest_window
 from morrowcast.runtime import cached, checkpoint, task_count
 from morrowcast.sources.tables import materialise
 
-_NETWORK_KEY = ["run", "cut"]
-_PLAN = [*_NETWORK_KEY, "windows", "shards"]
+_PLAN = [*POOL_KEY, "windows", "shards"]
 _WINDOW_COLUMNS = ["seed", "scale", "next_position", "context_values", "target_values", "feature_values"]
+_TIME_COLUMNS = ["calendar_codes", "lag_values"]
 
 # Shards start at the smaller size. Once there are enough to share the work, they grow to the larger.
 _SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 3_200, 50_000, 16
@@ -44,14 +44,24 @@ _SMALL_SHARD, _LARGE_SHARD, _ENOUGH_SHARDS = 3_200, 50_000, 16
 _SHARD_VALUES = 10_000_000
 _WEIGHT_UNIT = 2.0**-24
 
+# From a shard's windows and its network's weights to some arrays, each with one entry per window.
+Compute = Callable[[pa.Table, np.ndarray], Sequence[np.ndarray]]
+
+
+def _window_count(shape: WindowShape, schedule: Schedule) -> str:
+    return f"{schedule.windows_per_horizon} * ceil(series_length / {shape.horizon})"
+
+
+def training_windows(records: DataFrame, shape: WindowShape, schedule: Schedule) -> DataFrame:
+    count, inputs = _window_count(shape, schedule), shape.time_features
+    return covering_windows(records, shape.context, shape.horizon, count, shape.step, shape.min_context, inputs)
+
 
 def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame:
     """One row per partition and cut: ``weights``, and the ``loss`` and ``window_count`` of its ``epochs``."""
     shape = learner.shape
-    count = f"{schedule.windows_per_horizon} * ceil(series_length / {shape.horizon})"
-    plan = materialise(_training_plan(records, shape, count), "training-plan")
-    planned = lookup(records, plan, _NETWORK_KEY, salt_by=["series"])
-    windows = covering_windows(planned, shape.context, shape.horizon, count, shape.step, shape.min_context)
+    plan = materialise(_training_plan(records, shape, _window_count(shape, schedule)), "training-plan")
+    windows = training_windows(lookup(records, plan, POOL_KEY, salt_by=["series", "next_position"]), shape, schedule)
     networks = derive(plan, epochs="cast(array() AS array<struct<loss: double, window_count: bigint>>)")
     with cached(_in_shards(windows, task_count(records), carried=[])) as shards:
         for epoch in range(schedule.epochs):
@@ -59,24 +69,24 @@ def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame
     return networks
 
 
-def apply(
-    records: DataFrame,
-    networks: DataFrame,
-    shape: WindowShape,
-    compute: Callable[[pa.Table, np.ndarray], Sequence[np.ndarray]],
-    columns: str,
-) -> DataFrame:
+def apply(records: DataFrame, networks: DataFrame, shape: WindowShape, compute: Compute, columns: str) -> DataFrame:
     """Give the records the array ``columns`` that ``compute`` makes from their latest windows and weights."""
-    carried, added = carried_columns(records), StructType.fromDDL(columns)
+    latest = latest_window(records, shape.context, shape.horizon, shape.step, shape.time_features)
+    return apply_to_windows(latest, networks, compute, carried_columns(records), columns)
+
+
+def apply_to_windows(
+    windows: DataFrame, networks: DataFrame, compute: Compute, carried: Sequence[str], columns: str
+) -> DataFrame:
+    """The windows' ``carried`` columns and the computed ones. There must be no more windows than in training."""
+    added, networks = StructType.fromDDL(columns), networks.select(*POOL_KEY, "shards", "weights")
     names = added.names
-    # Every record had a training window, so the shards of training are enough for these.
-    latest = latest_window(records, shape.context, shape.horizon, shape.step)
-    sized = lookup(latest, networks.select(*_NETWORK_KEY, "shards"), _NETWORK_KEY, salt_by=["series"])
-    shards = _in_shards(sized, task_count(records), carried)
+    sized = lookup(windows, networks.drop("weights"), POOL_KEY, salt_by=["series", "next_position"])
+    shards = _in_shards(sized, task_count(windows), carried)
 
-    def run(windows: pa.Table, network: pa.Table) -> pa.Table:
-        results = map(nested_lists, compute(windows, _weights_of(network)))
-        return _extended(windows.select(carried), dict(zip(names, results)))
+    def run(own: pa.Table, network: pa.Table) -> pa.Table:
+        results = map(nested_lists, compute(own, _weights_of(network)))
+        return _extended(own.select(carried), dict(zip(names, results)))
 
     return _per_shard(shards, networks, run, StructType([*(shards.schema[name] for name in carried), *added]))
 
@@ -86,7 +96,7 @@ def _training_plan(records: DataFrame, shape: WindowShape, count: str) -> DataFr
     largest = min(_LARGE_SHARD, math.ceil(_SHARD_VALUES / (shape.context + shape.horizon) / (1 + shape.feature_count)))
     shards = f"greatest(ceil(windows / {largest}), least(ceil(windows / {_SMALL_SHARD}), {_ENOUGH_SHARDS}))"
     firsts = as_blocks(records).where(f"{OWN_START} = 0")
-    return derive(summarise(firsts, _NETWORK_KEY, windows=f"sum({count})"), shards=f"int({shards})")
+    return derive(summarise(firsts, POOL_KEY, windows=f"sum({count})"), shards=f"int({shards})")
 
 
 def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
@@ -97,7 +107,8 @@ def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
 def _in_shards(windows: DataFrame, tasks: int, carried: Sequence[str]) -> DataFrame:
     """Give each window a ``seed`` and a shard. Spare tasks make it less likely that two shards share one."""
     seeded = derive(windows, seed="xxhash64(series, target_name, next_position)")
-    columns = dict.fromkeys([*carried, "shard_name", *_WINDOW_COLUMNS])
+    inputs = [name for name in (*_WINDOW_COLUMNS, *_TIME_COLUMNS) if name in seeded.columns]
+    columns = dict.fromkeys([*carried, "shard_name", *inputs])
     return _with_shard_name(seeded, "pmod(seed, shards)").select(*columns).repartition(3 * tasks, "shard_name")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from morrowcast.errors import require_integer
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import literal, struct_of
+from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.operators.blocks import BLOCK_COLUMNS, OWN_START, as_blocks
 from morrowcast.operators.frames import derive, derive_once
 
@@ -63,15 +64,16 @@ def window_layout(series: DataFrame, windows: RollingWindows) -> DataFrame:
     return derive(rows, test_points=tested).drop("points")
 
 
-def _window_at(origin: str, context: int, horizon: int, step: int) -> dict[str, str]:
+def _window_at(origin: str, context: int, horizon: int, step: int, inputs: TimeFeatures) -> dict[str, str]:
     """The window whose first forecast period is element ``origin`` of a record."""
     seen = f"least({origin}, {context})"
-    start = f"{origin} - {seen} + 1"
+    start, position = f"{origin} - {seen} + 1", f"next_position - (size(target_values) - {origin}) * {step}L"
     return {
         "context_values": f"slice(target_values, {start}, {seen})",
         "target_values": f"slice(target_values, {origin} + 1, {horizon})",
         "feature_values": f"transform(feature_values, feature -> slice(feature, {start}, {seen} + {horizon}))",
-        "next_position": f"next_position - (size(target_values) - {origin}) * {step}L",
+        "next_position": position,
+        **inputs.of_window(origin, position, seen, horizon),
     }
 
 
@@ -80,8 +82,7 @@ def _with_scale(windows: DataFrame) -> DataFrame:
     return derive(sized, scale=f"if(scale = 0, 1D, least(scale, {literal(sys.float_info.max)}))")
 
 
-def _windows_at(records: DataFrame, origins: str, context: int, horizon: int, step: int) -> DataFrame:
-    fields = _window_at("origin", context, horizon, step)
+def _windows_at(records: DataFrame, origins: str, fields: dict[str, str]) -> DataFrame:
     kept = [name for name in records.columns if name not in fields]
     return _with_scale(records.selectExpr(*kept, f"inline(transform({origins}, origin -> {struct_of(fields)}))"))
 
@@ -97,10 +98,18 @@ def sliding_windows(
     """
     earliest, latest = min_context or context, f"size(target_values) - {horizon}"
     origins = f"if({latest} >= {earliest}, sequence({latest}, {earliest}, -{stride}), array())"
-    return _windows_at(records, origins, context, horizon, step)
+    return _windows_at(records, origins, _window_at("origin", context, horizon, step, TimeFeatures()))
 
 
-def covering_windows(records: DataFrame, context: int, horizon: int, count: str, step: int, lead: int) -> DataFrame:
+def covering_windows(
+    records: DataFrame,
+    context: int,
+    horizon: int,
+    count: str,
+    step: int,
+    lead: int,
+    inputs: TimeFeatures = TimeFeatures(),
+) -> DataFrame:
     """``count`` evenly spaced windows per record, from the one after its first ``lead`` periods to its last.
 
     With one window per horizon of the record's length, every later period is a target in at least one.
@@ -111,12 +120,15 @@ def covering_windows(records: DataFrame, context: int, horizon: int, count: str,
     first, last = (f"least(greatest({end} * {gaps} DIV greatest({room}, 1), 0), {gaps})" for end in (skipped, seen))
     nearby = f"transform(sequence({first}, {last}), nth -> int({lead} + nth * {room} DIV {gaps} - first_index))"
     origins = f"filter({nearby}, own -> own + {horizon} > overlap AND own + {horizon} <= size(target_values))"
-    return _windows_at(as_blocks(records), origins, context, horizon, step).drop(*BLOCK_COLUMNS)
+    fields = _window_at("origin", context, horizon, step, inputs)
+    return _windows_at(as_blocks(records), origins, fields).drop(*BLOCK_COLUMNS)
 
 
-def latest_window(records: DataFrame, context: int, horizon: int, step: int) -> DataFrame:
+def latest_window(
+    records: DataFrame, context: int, horizon: int, step: int, inputs: TimeFeatures = TimeFeatures()
+) -> DataFrame:
     """The window that starts forecasting where each record ends; it has no target values."""
-    return _with_scale(derive_once(records, **_window_at("size(target_values)", context, horizon, step)))
+    return _with_scale(derive_once(records, **_window_at("size(target_values)", context, horizon, step, inputs)))
 
 
 def divide_by_scale(windows: DataFrame) -> DataFrame:

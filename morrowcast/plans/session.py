@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -77,6 +79,13 @@ class Session:
         schema, wanted = self.params(label)["model_schema"], "true" if cut is None else f"cut = {cut}"
         return None if schema is None else self._table(f"{label}/{sessions.MODEL}", schema).where(wanted)
 
+    def backtest_forecasts(self, label: str, levels: Sequence[float]) -> DataFrame:
+        """A stored model's forecasts of the ``held_out`` periods again, at any levels. Nothing is fitted."""
+        model, cuts = self.model(label), self.settings.rolling_windows.cuts
+        tested, task = model.own_view(self.packed().tested_records(cuts), self.settings.task)
+        fitted = self.fitted(label, cut=None)
+        return model.forecast(tested, None if fitted is None else fitted.where("cut > 0"), task, levels)
+
     def backtests(self) -> DataFrame:
         """All models' scores and ``median`` forecasts per record and cut, told apart by ``model``."""
 

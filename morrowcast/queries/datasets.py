@@ -23,7 +23,7 @@ DEMAND = SeriesSpec("obs_time", "D", targets=("volume", "revenue"), identifiers=
 DEMAND_WITH_FEATURES = DEMAND.but(features=FEATURES)
 DEMAND_BY_MARKET = DEMAND.but(partitions="market")
 HORIZON, WEEK = 14, 7
-DAILY = Task(HORIZON, WEEK)
+DAILY = Task(HORIZON, WEEK, frequency=DEMAND.frequency)
 SPLIT = RollingWindows(HORIZON)
 THREE_WINDOWS = RollingWindows(HORIZON, 3)
 FORECASTABLE = TRAINING_HORIZONS * HORIZON
@@ -33,7 +33,7 @@ FEED_START, FEED_DAYS = date(2025, 2, 24), 6 * WEEK
 
 # Meter load: one day ahead in hours, with a daily season.
 LOAD = SeriesSpec("read_at", "H", targets="load_kw", identifiers="meter_id")
-HOURLY = Task(24, 24)
+HOURLY = Task(24, 24, frequency=LOAD.frequency)
 
 # Account reports: every row names its own calendar frequency.
 REPORTS = SeriesSpec("reported_at", FrequencyColumn("frequency"), "amount", identifiers=("account", "frequency"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from morrowcast.errors import EmptyInputError
+from morrowcast.functions.quantiles import BOUND_NAMES, interval_levels
 from morrowcast.functions.sql import aliased, literal, struct_of
 from morrowcast.models import BASELINES, MODELS, FeedForward, Model, SeasonalNaive, SeasonalSmoothing
 from morrowcast.operators import catalog
@@ -18,6 +19,7 @@ from morrowcast.operators.series import RECORD_KEY, unpack_series
 from morrowcast.operators.skew import number_rows
 from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
 from morrowcast.operators.windows import WINDOW_COLUMN
+from morrowcast.plans.backtest import backtest_points
 from morrowcast.plans.reports import model_description, model_params, training_sizes
 from morrowcast.plans.session import Session
 from morrowcast.plans.training import TrainingJob, TrainingResult, train_evaluate
@@ -28,12 +30,14 @@ from morrowcast.queries.datasets import (
     FEATURES,
     HORIZON,
     IDS,
+    OBS_DAY,
     SPLIT,
     WEEK,
     demand_series,
     table,
     usable_readings,
 )
+from morrowcast.queries.holdout import BOUNDS
 from morrowcast.runtime import checkpoint, run_together, work_folder
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources.listing import list_model_folder
@@ -47,6 +51,12 @@ _CUSTOM_MODELS = {
     "AutoARIMA": {"max_D": "3", "seasonal_test_args": "{'max_lag': 2}"},
     "SeasonalTrend": {"model": "ARIMA", "model_kwargs": {"order": "(2, 1, 1)"}},
 }
+_TUNED_NETWORKS = {
+    "DeepAR": {"epochs": "10", "dropout_rate": "0.3", "cell_type": "gru"},
+    "Transformer": {"epochs": "10", "model_dim": "16"},
+    "MQ-CNN": {"epochs": "10", "quantiles": "[0.025, 0.5, 0.975]"},
+    "TrivialIdentity": {"num_samples": "100"},
+}
 _CUSTOM_REPORT = (
     "account string, frequency string, model string, truncated_count bigint, accepted boolean, "
     "arima_orders array<int>, forecasts array<double>, mase double, model_params string"
@@ -198,6 +208,27 @@ def train_evaluate_customized(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack(run_together(spark, [partial(run, "M"), partial(run, "3M")]))
 
 
+def train_evaluate_tuned_networks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three networks and a baseline with options of their own: every held-out value with its 95% interval.
+
+    The market travels as a map of labels that no setting names, and is read back from the evaluation table.
+    """
+    spec = DEMAND_WITH_FEATURES
+    history = table(spark, sf_dir, "store_demand").selectExpr(*spec.columns, "map('market', market) AS labels")
+    settings = TrainingSettings(spec, HORIZON, _TUNED_NETWORKS)
+    result = _train(history, settings, "metrics", "evaluation")
+
+    def intervals(label: str) -> DataFrame:
+        points = backtest_points(result.session.backtest_forecasts(label, interval_levels()), settings.task)
+        return points.selectExpr(*spec.key_columns, "target_name", f"{literal(label)} AS model", OBS_DAY, "actual", *BOUNDS)
+
+    days = result.evaluation.where("row_origin = 'evaluation'")
+    markets, forecasts = days.selectExpr(*IDS, "obs_time AS obs_day", "labels.market"), stack(map(intervals, settings.labels))
+    return forecasts.join(markets, [*IDS, "obs_day"]).select(
+        *IDS, "target_name", "model", "obs_day", "market", "actual", *BOUND_NAMES
+    )
+
+
 def train_resume_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics of a session that is left after its first model and finished by a second job."""
     history = table(spark, sf_dir, "store_demand").select(*DEMAND.columns)

@@ -79,25 +79,31 @@ class FileSystem:
         finally:
             self._files.delete(self._path(folder), True)
 
-    def write_json(self, path: str, document: object) -> None:
-        """Create a document that readers see either whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
+    def write_bytes(self, path: str, content: bytes) -> None:
+        stream = self._files.create(self._path(path), False)
         try:
-            stream.write(json.dumps(document, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.publish(draft, path)
 
-    def read_json(self, path: str) -> dict:
+    def read_bytes(self, path: str) -> bytes:
         if not self.exists(path):
             raise StorageError(f"There is no file at '{path}'.")
         stream = self._files.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_json(self, path: str, document: object) -> None:
+        """Create a document that readers see either whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, json.dumps(document, indent=1).encode())
+        self.publish(draft, path)
+
+    def read_json(self, path: str) -> dict:
+        return json.loads(self.read_bytes(path))
+
 
 def require_unused(spark: SparkSession, *paths: str | None) -> None:
     """Refuse output paths that are taken, before a job spends any time on what would go there."""

@@ -4,14 +4,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from morrowcast import Frequency, SettingsError
 from morrowcast.functions.quantiles import interval_levels
+from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.kernels import distributions
 from morrowcast.kernels.batches import Batch, WindowShape, read_windows
 from morrowcast.kernels.learner import Schedule
-from morrowcast.models import MQCNN, DeepAR, FeedForward, Task, Transformer
+from morrowcast.models import MQCNN, BoostedTrees, DeepAR, FeedForward, Task, Transformer
 from morrowcast.operators.frames import derive
+from morrowcast.operators.residuals import residual_quantiles
 from morrowcast.operators.windows import covering_windows
-from tests.builders import by_shop, records, weekly_series
+from morrowcast.sources.tables import write_table
+from tests.builders import NAN, by_shop, frame, records, weekly_series
 
 LEVELS = interval_levels()
 
@@ -37,6 +41,7 @@ def windows(random, shape: WindowShape, context_lengths: list[int]) -> pa.Table:
     "model",
     [
         FeedForward(num_hidden_dimensions=(5, 4), distr_output="gaussian"),
+        *(DeepAR(num_layers=2, num_cells=3, cell_type=kind, dropout_rate=0.3) for kind in ("gru", "lstm")),
         DeepAR(num_layers=2, num_cells=3),
         Transformer(model_dim=4, distr_output="negative_binomial"),
         MQCNN(channels=3),
@@ -51,6 +56,7 @@ def test_gradients_equal_finite_differences(model):
     gradient = network.use(weights)
 
     def loss() -> tuple:
+        network.noise = np.random.default_rng(0)
         return distribution.loss(network.forward(batch), batch.anchor, batch)
 
     network.backward(loss()[1] / batch.future.size)
@@ -172,3 +178,79 @@ def test_fixed_quantiles_offer_the_nearest_levels():
     assert MQCNN().offered_levels(LEVELS) == (0.1, 0.5, 0.9)
     assert MQCNN().offered_levels(interval_levels(50)) == (0.2, 0.5, 0.7)
     assert MQCNN(quantiles=[0.5, 0.8, 0.2]).offered_levels(LEVELS) == (0.2, 0.5, 0.8)
+    assert MQCNN(quantiles=[0.975, 0.025, 0.5]).offered_levels(LEVELS) == LEVELS
+
+
+def test_residual_quantiles_equal_the_sorted_residuals_at_each_step(spark):
+    residuals = np.random.default_rng(33).standard_t(2, (2, 1_001)) * [[1], [50]]
+    rows = [("a", ahead, value) for ahead, own in enumerate(residuals) for value in [*own, NAN, None]]
+    table = frame(spark, "run string, ahead int, residual double", rows).repartition(5)
+    (found,) = residual_quantiles(table, ["run"], "array(0.025D, 0.5D, 0.975D)").collect()
+    for own, quantiles in zip(residuals, found.residual_quantiles, strict=True):
+        expected = dict(zip(LEVELS, np.quantile(own, LEVELS, method="inverted_cdf")))
+        assert quantiles == pytest.approx(expected, rel=1e-3, abs=1e-3)
+
+
+def test_any_listed_level_is_calibrated_and_deciles_stay_as_they_are(promoted):
+    (rows, values), task = promoted, Task(7, season=7, feature_count=1)
+    model, plain = MQCNN(epochs=2, quantiles=(0.025, 0.25, 0.5, 0.975)), MQCNN(epochs=2)
+    fitted = model.fit(rows, task)
+    found, deciles = (by_shop(own.forecast(rows, fitted, task, LEVELS)) for own in (model, plain))
+    assert all(np.array(found[shop].quantiles)[:, 1] == pytest.approx(np.array(deciles[shop].quantiles)[:, 1]) for shop in found)
+    pairs = [(actual, own) for shop, row in found.items() for actual, own in zip(values[shop][70:], row.quantile_map)]
+    assert np.mean([own[0.025] <= actual <= own[0.975] for actual, own in pairs]) == pytest.approx(0.95, abs=0.04)
+    assert np.mean([actual <= own[0.25] for actual, own in pairs]) == pytest.approx(0.25, abs=0.08)
+
+
+@pytest.mark.parametrize(
+    ("code", "fields", "lags"),
+    [
+        ("30min", ("minute", "hour", "weekday"), (2, 48, 336)),
+        ("H", ("hour", "weekday"), (24, 168)),
+        ("7H", ("hour", "weekday"), (24,)),
+        ("3M", ("month",), (4, 8)),
+        ("step", (), ()),
+    ],
+)
+def test_the_frequency_chooses_calendar_fields_and_lags(code, fields, lags):
+    chosen = DeepAR().inputs(Task(2, frequency=Frequency.parse(code)))
+    assert (chosen.fields, chosen.lags) == (fields, lags)
+
+
+def test_windows_know_the_calendar_and_only_past_values_at_their_lags(spark):
+    # The series starts on the first day of 1970, a Thursday.
+    inputs = TimeFeatures(Frequency("D"), ("weekday", "day"), (2, 5))
+    window = covering_windows(records(spark, {"a": range(9)}), 2, 3, "2", 1, 2, inputs).collect()[-1]
+    assert (window.context_values, window.target_values) == ([4, 5], [6, 7, 8])
+    assert window.calendar_codes == [[0, 1, 2, 3, 4], [4, 5, 6, 7, 8]]
+    assert np.array(window.lag_values) == pytest.approx(np.array([[2, 3, 4, 5, 4], [NAN, 0, 1, 2, 3]]), nan_ok=True)
+    with pytest.raises(SettingsError, match="needs a frequency with a calendar"):
+        DeepAR(time_features=["hour"]).inputs(Task(2, frequency=Frequency("step")))
+
+
+@pytest.mark.parametrize(
+    ("options", "share"), [({"lags_seq": ()}, 0.5), ({"time_features": ()}, 0.5), ({"time_features": (), "lags_seq": ()}, 1)]
+)
+def test_a_weekly_effect_in_hourly_series_is_learned_from_the_calendar_or_from_lags(spark, options, share):
+    # Every series ends with a Saturday, and is halved on Sundays.
+    random, hours = np.random.default_rng(34), np.arange(24 * 59)
+    usual = 10 + 3 * np.sin(hours * np.pi / 12)
+    planted = usual * np.where(hours // 24 % 7 == 3, 0.5, 1)
+    rows = records(spark, {str(shop): (planted * random.normal(1, 0.05, len(hours)))[shop:] for shop in range(24)})
+    model, task = DeepAR(epochs=2, context_length=24, windows_per_horizon=3, **options), Task(24, 24, 1, 0, Frequency("H"))
+    sunday = np.mean([row.mean for row in model.forecast(rows, model.fit(rows, task), task, LEVELS).collect()])
+    assert sunday / 10 == pytest.approx(share, abs=0.15)
+
+
+def test_boosted_trees_beat_the_seasonal_baseline_and_forecast_alike_after_reloading(spark, promoted, folder):
+    (rows, values), task = promoted, Task(7, season=7, feature_count=1, frequency=Frequency("D"))
+    model = BoostedTrees(num_trees=3, max_depth=4)
+    fitted = model.fit(rows, task)
+    found, reloaded = (by_shop(model.forecast(rows, own, task, LEVELS)) for own in (fitted, write_table(fitted, f"{folder}/m")))
+    assert found == reloaded and all((np.diff(row.quantiles) >= 0).all() for row in found.values())
+    assert found.pop("1").mean == pytest.approx([1e9] * 7, rel=0.05)
+    missed = sum(np.abs(values[shop][70:] - np.array(row.quantiles)[:, 1]).sum() for shop, row in found.items())
+    assert missed < sum(np.abs(values[shop][70:] - values[shop][63:70]).sum() for shop in found) / 2
+    assert model.forecast(rows.limit(0), model.fit(rows.limit(0), task), task, LEVELS).isEmpty()
+    with pytest.raises(SettingsError, match="over 32 fits"):
+        model.fit(derive(rows, run="series.shop"), task)

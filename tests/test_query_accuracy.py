@@ -73,6 +73,7 @@ def share_beating_last_week(rows: pd.DataFrame, folder: str, has_features: bool)
         (networks.forecast_global_direct, False, 0.65),
         (networks.forecast_global_autoregressive, True, 0.8),
         (networks.forecast_count_paths, False, 0.7),
+        (networks.forecast_global_gbt, True, 0.8),
     ],
 )
 @pytest.mark.parametrize("scale", [MEDIUM])
@@ -144,6 +145,22 @@ def test_accounts_are_accepted_by_length_and_modelled_with_the_given_options(out
         assert (np.stack(own.arima_orders) == [2, 1, 1, 0, 0, 0]).all() == (label == "SeasonalTrend")
 
 
+@runs(training.train_evaluate_tuned_networks, MEDIUM)
+def test_tuned_networks_beat_last_week_and_keep_the_market(outcome):
+    statement = f"""WITH {sound_days(42, features=True)}, {baseline_backtest()}
+        SELECT store_id, item_id, target_column AS target_name, obs_day, market, y, f
+        FROM pairs JOIN days USING (store_id, item_id, obs_day) WHERE model = 'SeasonalNaive'"""
+    naive = stated(statement, outcome.tables)
+    rows = outcome.rows.to_pandas().merge(naive, how="outer")
+    assert_ordered_bounds(rows)
+    assert len(rows) == 4 * len(naive) and (rows.actual == rows.y).all()
+    for (label, _), own in rows.query("model != 'TrivialIdentity'").groupby(["model", "target_name"]):
+        gain = (own.y - own.f).abs() - (own.y - own.forecast).abs()
+        assert (gain.groupby([own.store_id, own.item_id]).sum() > 0).mean() >= 0.8
+        covered = own.y.between(own.forecast_lower, own.forecast_upper).mean()
+        assert covered == pytest.approx(0.95, abs=0.02 if label == "MQ-CNN" else 0.04)
+
+
 @runs(forecasting.predict_fixed_quantiles, SMALL)
 def test_requests_get_the_nearest_deciles(outcome):
     rows = outcome.rows.to_pandas().sort_values([*IDS, "obs_day"])

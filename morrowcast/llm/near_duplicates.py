@@ -9,13 +9,15 @@ No bucket is capped, and none is expanded into its pairs:
 2. Each text is compared with the leader of its bucket. That settles most buckets in linear time.
 3. In the others, a text drops out if too little of its weight occurs in any other class. That exact bound
    removes documents that only share boilerplate, and copies that were edited too much.
-4. The remaining strays are compared with the rest of their buckets in tiles of bounded size. A tile
-   emits only links that join two classes.
+4. Where many strays remain, as among pages of one template, only texts that share one of their rarest
+   shingles stay together. That prefix filter is exact too.
+5. The strays are compared with the rest of their groups in tiles of bounded size. A tile emits only links
+   that join two classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +28,18 @@ from morrowcast.errors import SettingsError, require_integer
 from morrowcast.functions.sql import aliased, literal
 from morrowcast.kernels.ragged import nested_lists
 from morrowcast.llm.components import connected_components
-from morrowcast.llm.shingles import NO_SAMPLE, Sampler, Weigher, band_keys, fit_weigher, similarities
-from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, Store, attach, scratch, shipped, stored
+from morrowcast.llm.shingle_counts import in_blocks, map_weighed, repeated_shingles
+from morrowcast.llm.shingles import NO_SAMPLE, Sampler, Shingles, Weigher, band_keys, similarities
+from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, Store, attach, scratch, stored
 from morrowcast.llm.words import blocks
 from morrowcast.operators.frames import derive, summarise
 
 _DIGEST = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 _COPY_KEY = {"digest": _DIGEST, "id": DOCUMENT_KEY["id"]}
 _LINK = pa.struct({"one": pa.binary(), "other": pa.binary()})
+_MEMBER = ["circle", "digest", "bytes", "label", "is_probe"]
+# Sending a text to one more group costs about as much as this many comparisons.
+_COMPARISONS_PER_COPY = 64
 
 
 @dataclass(frozen=True)
@@ -44,9 +50,9 @@ class Similarity:
         threshold: The least weighted Jaccard similarity of their shingles.
         shingle_words: Lower-cased words per shingle. A shorter text is a single shingle.
         bands, band_samples: With the defaults, a pair at the threshold shares a bucket 99.96% of the time.
-        idf_smoothing: The share of all documents that is added to every document frequency. Without it,
-            the more often a text is copied, the less its shingles weigh against any edit, and the largest
-            groups of copies fall apart.
+        idf_smoothing: What is added to the share of distinct texts that hold a shingle. With the default, weights
+            run from 1 for a shingle that all texts have up to 7.9. Without it, an edit would weigh ever more
+            against the text that was edited as the corpus grows, and large groups of near copies would fall apart.
         tile_bytes: Text on each side of one task's comparisons. It does not change the result.
     """
 
@@ -54,7 +60,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 20
     band_samples: int = 5
-    idf_smoothing: float = 0.1
+    idf_smoothing: float = 0.001
     tile_bytes: int = 1 << 20
     seed: int = 0
 
@@ -82,16 +88,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text, with its least ``id``, its class, and whether it ``leads`` that class."""
-    spark = docs.sparkSession
     rows = docs.selectExpr(*aliased(_COPY_KEY), "bigint(doc_id) AS doc_id", f"{TEXT} AS text")
-    weigher = shipped(spark, fit_weigher(rows, similarity.shingle_words, similarity.idf_smoothing))
-    with scratch(spark) as store:
-        distinct = store(_signatures(rows, weigher, similarity))
-        entries = distinct.where("has_words").selectExpr("digest", "id", "bytes", "explode(buckets) AS bucket")
+    with scratch(docs.sparkSession) as store:
+        facts = {"id": "min(id)", "doc_id": "min(doc_id)", "copies": "count(*)", "bytes": "max(octet_length(text))"}
+        distinct = store(summarise(rows, ["digest"], **facts))
+        count, size = summarise(distinct, [], texts="greatest(count(*), 1)", size="coalesce(sum(bytes), 0)").first()
+        weigher = Weigher(similarity.shingle_words, count, similarity.idf_smoothing)
+        # Only the first of a task's copies of a text is shuffled.
+        firsts = derive(rows, number="row_number() OVER (PARTITION BY digest ORDER BY id)").where("number = 1")
+        texts = store(in_blocks(firsts))
+        signed = store(_signatures(texts, repeated_shingles(texts, size, weigher, store), weigher, similarity))
+
+        entries = signed.where("has_words").selectExpr("digest", "explode(buckets) AS bucket")
         shared = store(summarise(entries, ["bucket"], bucket_size="count(*)").where("bucket_size > 1"))
-        members = store(entries.join(shared, "bucket"))
-        texts = attach(rows, members.select(*_COPY_KEY), {"digest": "digest", "id": "id"}, "left_semi", once=True)
-        linker = _Linker(store(texts.select("digest", "text")), weigher, similarity, store)
+        members = store(entries.join(shared, "bucket").join(distinct.select("digest", "bytes"), "digest"))
+        weights = signed.select("digest", "idf").join(members, "digest", "left_semi")
+        linker = _Linker(store(texts.drop("block").join(weights.hint("merge"), "digest")), weigher, similarity, store)
 
         roots = connected_components(linker.links(_around_leaders(members, store)), store)
         unsettled = store(_around_main_classes(store(_labelled(members, roots)), store))
@@ -109,20 +121,23 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
 
-def _signatures(rows: DataFrame, weigher: Callable[[], Weigher], similarity: Similarity) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(similarity.bands * similarity.band_samples, weigher().idf[-1], similarity.seed)
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                some = batch[block]
-                samples = sampler.sample(weigher().weigh(some["text"]), len(some))
-                some = some.drop_columns("text").append_column("has_words", pa.array(samples[:, 0] != NO_SAMPLE))
-                yield some.append_column("buckets", nested_lists(band_keys(samples, similarity.bands)))
+def _signatures(texts: DataFrame, repeated: DataFrame, weigher: Weigher, similarity: Similarity) -> DataFrame:
+    """Each text's bucket in every band, and the weights of its shingles, which the exact comparison needs again."""
+    sampler = Sampler(similarity.bands * similarity.band_samples, weigher.idf(1), similarity.seed)
 
-    schema = "digest binary, id long, doc_id long, bytes int, has_words boolean, buckets array<long>"
-    signed = derive(rows, bytes="octet_length(text)").mapInArrow(sign, schema)
-    keys = ["digest", "bytes", "has_words", "buckets"]
-    return summarise(signed, keys, id="min(id)", doc_id="min(doc_id)", copies="count(*)")
+    def sign(digests: pa.Array, shingles: Shingles) -> pa.Table:
+        samples = sampler.sample(shingles, len(digests))
+        return pa.table(
+            {
+                "digest": digests,
+                "has_words": samples[:, 0] != NO_SAMPLE,
+                "buckets": nested_lists(band_keys(samples, similarity.bands)),
+                "idf": shingles.packed_idf(len(digests)),
+            }
+        )
+
+    schema = "digest binary, has_words boolean, buckets array<long>, idf binary"
+    return map_weighed(texts, repeated, weigher, sign, schema)
 
 
 def _labelled(texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -147,10 +162,10 @@ def _around_main_classes(members: DataFrame, store: Store) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Linker:
-    """Exact comparisons among the stored ``texts`` of all candidates."""
+    """Exact comparisons among the stored ``texts`` of all candidates, which carry their weights."""
 
     texts: DataFrame
-    weigher: Callable[[], Weigher]
+    weigher: Weigher
     similarity: Similarity
     store: Store
 
@@ -170,12 +185,12 @@ class _Linker:
         dealt = circles.join(self.store(grids.where("is_mixed")), "circle").join(self.texts, "digest").selectExpr(
             "*", f"explode(array_union(if(is_probe, {as_probe}, array()), {as_partner})) AS tile"
         )
-        entry = f"struct(label, text, is_probe AND tile[0] = {row} AS is_probe)"
+        entry = f"struct(label, text, idf, is_probe AND tile[0] = {row} AS is_probe)"
         tiles = summarise(dealt, ["circle", "tile"], entries=f"collect_list({entry})").select("entries")
 
         def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [pair for tile in batch["entries"] for pair in _link_tile(tile.values, weigher(), threshold)]
+                found = [pair for tile in batch["entries"] for pair in _link_tile(tile.values, weigher, threshold)]
                 yield pa.RecordBatch.from_struct_array(pa.array(found, _LINK))
 
         return tiles.mapInArrow(link, "one binary, other binary")
@@ -190,34 +205,80 @@ class _Linker:
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in blocks(batch["text"]):
-                    shingles = weigher().weigh(batch["text"][block])
-                    owners = batch[block].drop_columns("text").take(shingles.owners)
+                    shingles = weigher.restore(batch["text"][block], batch["idf"][block])
+                    owners = batch[block].drop_columns(["text", "idf"]).take(shingles.owners)
                     columns = [*owners.columns, shingles.hashes, shingles.tf * shingles.idf]
                     yield pa.record_batch(columns, ["digest", "class_hash", "shingle", "weight"])
 
         labels = circles.selectExpr("digest", "xxhash64(label) AS class_hash").distinct()
         schema = "digest binary, class_hash long, shingle long, weight double"
         shingles = self.store(labels.join(self.texts, "digest").mapInArrow(list_shingles, schema))
-        spread = summarise(shingles, ["shingle"], is_shared="min(class_hash) < max(class_hash)").where("is_shared")
-        reach = summarise(
-            shingles.drop("class_hash").join(self.store(spread), "shingle", "left"),
-            ["digest"],
-            shared="sum(if(is_shared, weight, 0))",
-            total="sum(weight)",
-        )
+        spread = summarise(shingles, ["shingle"], holders="count(*)", is_shared="min(class_hash) < max(class_hash)")
+        shingles = shingles.drop("class_hash").join(self.store(spread.where("is_shared")), "shingle", "left")
+        reach = summarise(shingles, ["digest"], shared="sum(if(is_shared, weight, 0))", total="sum(weight)")
         threshold = literal(self.similarity.threshold)
         hopeful = self.store(circles.join(reach.where(f"shared / total >= {threshold}"), "digest"))
         lightest = self.store(summarise(hopeful, ["circle"], lightest="min(total)"))
         best = "shared / (total + greatest(lightest - shared, 0))"
-        return self.store(hopeful.join(lightest, "circle").where(f"{best} >= {threshold}").select(*circles.columns))
+        circles = self.store(hopeful.join(lightest, "circle").where(f"{best} >= {threshold}").select(*_MEMBER, "total"))
+
+        sizes = summarise(circles, ["circle"], texts="count(*)", probes="count_if(is_probe)")
+        crowded = self.store(sizes.where(f"probes > {_COMPARISONS_PER_COPY}"))
+        if crowded.isEmpty():
+            return circles.select(*_MEMBER)
+        return self._split(circles, crowded, shingles.where("is_shared"))
+
+    def _split(self, circles: DataFrame, crowded: DataFrame, shingles: DataFrame) -> DataFrame:
+        """Replace crowded circles by one for every rare shingle of their texts, wherever that is less work.
+
+        A similar pair has a stray, and a text for which the shingle is early. The fewer of those are the probes.
+        """
+        members = circles.join(crowded, "circle", "left_semi")
+        facts = {"total": "max(total)", "is_probe": "bool_or(is_probe)", "circles": "count(*)"}
+        entries = self._prefixes(self.store(summarise(members, ["digest", "bytes", "label"], **facts)), shingles)
+        groups = summarise(
+            entries,
+            ["shingle"],
+            probes="least(count_if(is_probe), count_if(is_early))",
+            by_strays="count_if(is_probe) < count_if(is_early)",
+            is_mixed="min(xxhash64(label)) < max(xxhash64(label))",
+            members="bit_xor(xxhash64(digest, is_early))",
+        )
+        # The overlapping shingles of one rare word gather the same texts.
+        first = "row_number() OVER (PARTITION BY members ORDER BY shingle) = 1"
+        groups = self.store(derive(groups.where("is_mixed AND probes > 0"), is_first=first).where("is_first"))
+        entries, work = self.store(entries.join(groups, "shingle")), f"(probes + {_COMPARISONS_PER_COPY}D)"
+
+        shares = members.join(summarise(entries, ["digest"], share=f"sum({work} / circles)"), "digest")
+        costs = crowded.join(summarise(shares, ["circle"], split_work="sum(share)"), "circle", "left")
+        split = self.store(costs.where(f"coalesce(split_work, 0) < texts * {work}").select("circle"))
+        parts = derive(
+            entries.join(members.join(split, "circle"), "digest", "left_semi"),
+            circle="unhex(hex(shingle))",
+            is_probe="if(by_strays, is_probe, is_early)",
+        )
+        return self.store(circles.join(split, "circle", "left_anti").select(*_MEMBER).union(parts.select(*_MEMBER)))
+
+    def _prefixes(self, texts: DataFrame, shingles: DataFrame) -> DataFrame:
+        """Each text with those of its shingles that could be the rarest that it shares with a similar text.
+
+        They then share no more than the ``rest`` of its weight from that shingle on, and nothing of what either
+        has ahead of it. The shingle ``is_early`` if that would do with a partner that has just as much ahead.
+        """
+        threshold = literal(self.similarity.threshold)
+        rest = "sum(weight) OVER (PARTITION BY digest ORDER BY holders DESC, shingle)"
+        entries = self.store(derive(shingles.join(texts, "digest"), rest=rest).where(f"rest / total >= {threshold}"))
+        least = self.store(summarise(entries, ["shingle"], ahead="min(total - rest)"))
+        entries = entries.join(least, "shingle").where(f"rest / (total + ahead) >= {threshold}")
+        return self.store(derive(entries, is_early=f"rest / (2 * total - rest) >= {threshold}"))
 
 
 def _link_tile(entries: pa.StructArray, weigher: Weigher, threshold: float) -> Iterator[tuple[bytes, bytes]]:
     """A spanning forest of the classes that similar texts connect, so fewer links than there are texts."""
-    labels, texts, is_probe = entries.flatten()
+    labels, texts, idf, is_probe = entries.flatten()
     labels, probes = labels.dictionary_encode(), np.flatnonzero(is_probe.to_numpy(zero_copy_only=False))
     names, classes = labels.dictionary.to_pylist(), labels.indices.to_numpy().copy()
-    for probe, similarity in zip(probes, similarities(weigher.weigh(texts), len(texts), probes)):
+    for probe, similarity in zip(probes, similarities(weigher.restore(texts, idf), len(texts), probes)):
         joined = list(set(classes[similarity >= threshold].tolist()) - {classes[probe]})
         if joined:
             yield from ((names[classes[probe]], names[other]) for other in joined)

@@ -1,24 +1,19 @@
-"""TF-IDF weighted word shingles: their corpus counts, consistent weighted samples, and exact similarities."""
+"""TF-IDF weighted word shingles, their consistent weighted samples, and their exact similarities."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from morrowcast.kernels.ragged import Ragged
-from morrowcast.llm.tables import stored
-from morrowcast.llm.words import GOLDEN, Words, blocks, distinct_per_text, fingerprints, run_starts, scrambled, slices
-from morrowcast.operators.frames import summarise
+from morrowcast.llm.words import GOLDEN, Words, distinct_per_text, fingerprints, run_starts, scrambled, slices
 
 NO_SAMPLE = np.uint64(2**64 - 1)
 
-# Shingles are counted in parts of this much text. One that fewer documents have than there are parts is rare.
-_BYTES_PER_PART = 1 << 23
 _LOW_BITS = np.uint64(2**32 - 1)
 _SHINGLES_IN_CACHE = 1 << 14
 # Weights are multiples of this, so their sums are exact in any order.
@@ -35,65 +30,33 @@ class Shingles(NamedTuple):
     tf: np.ndarray
     idf: np.ndarray
 
+    def packed_idf(self, texts: int) -> pa.Array:
+        """Each text's inverse document frequencies, at two bytes a shingle."""
+        units, ends = np.rint(self.idf / _WEIGHT_UNIT).astype("<u2"), np.searchsorted(self.owners, range(1, texts))
+        return pa.array([own.tobytes() for own in np.split(units, ends)], pa.binary())
+
 
 class Weigher(NamedTuple):
-    """The inverse document frequencies of the ``common`` shingles, in their order, and then that of rare ones."""
+    """How to weigh the shingles of ``width`` words in a corpus of so many distinct ``texts``."""
 
     width: int
-    common: np.ndarray
-    idf: np.ndarray
-
-    def weigh(self, texts: pa.Array) -> Shingles:
-        hashes, owners, tf = _shingles(texts, self.width)
-        idf = np.full(len(hashes), self.idf[-1])
-        if len(self.common):
-            places = np.searchsorted(self.common[:-1], hashes)
-            is_common = self.common[places] == hashes
-            idf[is_common] = self.idf[places[is_common]]
-        return Shingles(hashes, owners, tf, idf)
-
-
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = Words(texts)
-    first, hashes = words.windows(fingerprints(pc.utf8_lower(words.vocabulary)), width)
-    return distinct_per_text(hashes.view(np.int64), words.owners[first])
-
-
-def fit_weigher(texts: DataFrame, width: int, smoothing: float) -> Weigher:
-    """Count the documents of every shingle, and weigh it by ``1 + ln((1 + smoothing) / (share + smoothing))``.
-
-    A shingle that occurs less than once per 8 MiB of the corpus is weighed as if it occurred once, which
-    smoothing makes all but equal. A shingle takes two bytes at least, so about four million common ones
-    is the most that any corpus has. Only they leave the executors.
-    """
-    documents, size = summarise(texts, [], documents="count(*)", size="sum(octet_length(text) + 1)").first()
-    parts = (size or 0) // _BYTES_PER_PART + 1
-
-    def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                hashes, counts = np.unique(_shingles(batch["text"][block], width)[0], return_counts=True)
-                part = ((hashes >> 32) + 2**31) * parts >> 32
-                first = run_starts(part)
-                lists = (
-                    Ragged(values, np.diff(first, append=len(part))) for values in (hashes, counts.astype(np.int32))
-                )
-                yield pa.record_batch([part[first], *map(Ragged.to_arrow, lists)], ["part", "hashes", "counts"])
-
-    def add_up(part: pa.Table) -> pa.Table:
-        hashes, places = np.unique(Ragged.of(part["hashes"]).values, return_inverse=True)
-        counts = np.bincount(places, Ragged.of(part["counts"]).values).astype(np.int64)
-        return pa.table({"hash": hashes, "documents": counts}).filter(counts >= max(parts, 2))
-
-    counted = texts.select("text").mapInArrow(count_in_blocks, "part long, hashes array<long>, counts array<int>")
-    common = stored(counted.groupBy("part").applyInArrow(add_up, "hash long, documents long"))
-    return _as_weigher(common.toArrow().sort_by("hash"), width, max(documents, 1), smoothing)
-
-
-def _as_weigher(common: pa.Table, width: int, documents: int, smoothing: float) -> Weigher:
-    shares = np.append(common["documents"].to_numpy(), 1) / documents
-    idf = 1 + np.log((1 + smoothing) / (shares + smoothing))
-    return Weigher(width, common["hash"].to_numpy(), np.rint(idf / _WEIGHT_UNIT) * _WEIGHT_UNIT)
+    texts: int
+    smoothing: float
+
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes, owners and term frequencies of the texts' shingles."""
+        words = Words(texts)
+        first, hashes = words.windows(fingerprints(pc.utf8_lower(words.vocabulary)), self.width)
+        return distinct_per_text(hashes.view(np.int64), words.owners[first])
+
+    def idf(self, holders: np.ndarray | int) -> np.ndarray:
+        """``1 + ln((1 + smoothing) / (share + smoothing))``, for the share of all texts that hold a shingle."""
+        idf = 1 + np.log((1 + self.smoothing) / (holders / self.texts + self.smoothing))
+        return np.rint(idf / _WEIGHT_UNIT) * _WEIGHT_UNIT
+
+    def restore(self, texts: pa.Array, packed_idf: pa.Array) -> Shingles:
+        """The shingles of texts whose weights were kept by ``Shingles.packed_idf``."""
+        return Shingles(*self.split(texts), np.frombuffer(b"".join(packed_idf.to_pylist()), "<u2") * _WEIGHT_UNIT)
 
 
 def _exponential(bits: np.ndarray) -> np.ndarray:

@@ -6,10 +6,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from morrowcast.llm import near_duplicates
 from morrowcast.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from morrowcast.llm.queries import duplicate_classes
-from morrowcast.llm.shingles import Sampler, Weigher, similarities
+from morrowcast.llm.shingle_counts import repeated_shingles
+from morrowcast.llm.shingles import Sampler, Shingles, Weigher, similarities
+from morrowcast.llm.tables import stored
 from tests.conftest import folder_of
 from tests.llm.corpora import WORD, Doc, corpus, edited, odd_docs, prose, results, stored_docs
 
@@ -25,15 +29,14 @@ def jaccard(one: Counter, other: Counter) -> float:
 
 def plain_classes(docs: list[Doc]) -> set[frozenset[str]]:
     """The classes of distinct texts, from the similarities of all pairs that share a shingle."""
-    copies, frequencies, holders = Counter(doc.text or "" for doc in docs), Counter(), defaultdict(list)
+    copies, holders = {doc.text or "" for doc in docs}, defaultdict(list)
     vectors = {text: shingle_counts(text) for text in copies}
     for text, vector in vectors.items():
         for shingle in vector:
-            frequencies[shingle] += copies[text]
             holders[shingle].append(text)
     for vector in vectors.values():
         for shingle in vector:
-            vector[shingle] *= round(1024 * (1 + math.log(1.1 / (frequencies[shingle] / len(docs) + 0.1))))
+            vector[shingle] *= round(1024 * (1 + math.log(1.001 / (len(holders[shingle]) / len(copies) + 0.001))))
     classes, totals = {text: frozenset([text]) for text in copies}, {text: vectors[text].total() for text in copies}
     for pair in {pair for texts in set(map(tuple, holders.values())) for pair in combinations(texts, 2)}:
         light, heavy = sorted(pair, key=totals.get)
@@ -58,7 +61,8 @@ def docs() -> list[Doc]:
 def test_samples_agree_as_often_as_the_exact_weighted_similarity_says(usual_weight):
     texts = [prose(1, 100), edited(prose(1, 100), [20, 70]), "", prose(1, 100) + " la" * 200, "la " * 300, prose(2)]
     texts.append(f"{prose(1, 100)} {prose(1, 70)}")
-    shingles = Weigher(5, np.zeros(0, np.int64), np.array([3.0])).weigh(pa.array(texts))
+    hashes, owners, tf = Weigher(5, len(texts), 0).split(pa.array(texts))
+    shingles = Shingles(hashes, owners, tf, np.full(len(hashes), 3.0))
     samples = Sampler(3000, usual_weight, seed=0).sample(shingles, len(texts))
     for probe, exact in zip([0, 3], similarities(shingles, len(texts), np.array([0, 3]))):
         assert exact == pytest.approx([jaccard(shingle_counts(texts[probe]), shingle_counts(text)) for text in texts])
@@ -88,6 +92,64 @@ def test_exactly_one_row_of_each_class_stays(spark, docs):
     assert kept.columns == frame.columns
 
 
+def found_classes(spark, docs: list[Doc]) -> set[frozenset[str]]:
+    texts, classes = {doc.doc_id: doc.text for doc in docs}, defaultdict(set)
+    for doc_id, class_id in find_near_duplicates(corpus(spark, docs)).select("doc_id", "class_id").collect():
+        classes[class_id].add(texts[doc_id])
+    return set(map(frozenset, classes.values()))
+
+
+def test_every_repeated_shingle_is_counted_over_many_blocks_parts_and_merges(spark, monkeypatch):
+    monkeypatch.setattr("morrowcast.llm.shingle_counts._ENTRIES_PER_MERGE", 1)
+    texts = [f"{prose(0, 8)} {prose(1 + number % 7, 9)} {prose(100 + number, 6)}" for number in range(60)]
+    frame = spark.createDataFrame([(number // 2, text) for number, text in enumerate(texts)], "block long, text string")
+    weigher = Weigher(5, len(texts), 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = set(repeated_shingles(frame, 20 << 20, weigher, stored).collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    hashes, owners, _ = weigher.split(pa.array(texts))
+    holders = Counter(hashes.tolist())
+    assert found == {(own, text // 2, holders[own]) for own, text in zip(hashes, owners) if holders[own] > 1}
+
+
+def test_weights_do_not_depend_on_the_size_of_unrelated_texts(spark):
+    # Unweighted, the first pair is just above the threshold. Its shared shingles weigh less, which puts it below.
+    pairs = [prose(1, 100), edited(prose(1, 100), [30, 60]), prose(2, 100), edited(prose(2, 100), [50])]
+    expected = {frozenset(pairs[:1]), frozenset(pairs[1:2]), frozenset(pairs[2:])}
+    for length in (10, 9 << 20):
+        docs = [Doc(number, text) for number, text in enumerate([*pairs, "a" * length, "b" * length])]
+        assert expected < found_classes(spark, docs) == plain_classes(docs)
+
+
+def templated_pages(count: int) -> list[Doc]:
+    """Pages of one template with six fields. Only the few pairs that agree in some of them are similar."""
+    chance, words = random.Random(0), prose(7, 420).split()
+    pages = []
+    for number in range(count):
+        words[30::65] = [f"field{chance.randrange(count // 8)}" for _ in range(6)]
+        pages.append(Doc(number, " ".join(words)))
+    return pages + [Doc(count + number, prose(1000 + number, 6)) for number in range(3 * count)]
+
+
+def test_pages_of_one_template_lose_no_link_and_are_not_compared_pair_by_pair(spark, monkeypatch):
+    comparisons, links = [], near_duplicates._Linker.links
+
+    def counting(linker, circles):
+        sizes = circles.groupBy("circle").agg(F.expr("count(*) * count_if(is_probe)")).collect()
+        comparisons.append(sum(size for _, size in sizes))
+        return links(linker, circles)
+
+    monkeypatch.setattr(near_duplicates._Linker, "links", counting)
+    docs = templated_pages(240)
+    classes = found_classes(spark, docs)
+    assert classes == plain_classes(docs) and len(classes) < len(docs)
+    comparisons.clear()
+    found_classes(spark, templated_pages(2000))
+    assert sum(comparisons) < 200 * 2000
+
+
 def test_an_empty_corpus(spark):
     assert find_near_duplicates(corpus(spark, [])).select("class_id").collect() == []
 

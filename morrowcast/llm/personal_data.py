@@ -1,7 +1,7 @@
 """Find personal data with a semi-Markov tagger, on top of four patterns that can be validated.
 
-The patterns are exact but narrow. The tagger chooses boundaries and kinds together, and adds what they
-miss: local phone numbers, spelled-out addresses, mistyped cards, names, birth dates, accounts and ids.
+The patterns are exact but narrow. The tagger scores every segment of every text, chooses boundaries and kinds
+together, and adds what they miss: local phone numbers, addresses, names, birth dates, accounts and ids.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from morrowcast.errors import require_integer
 from morrowcast.functions.sql import literal
 from morrowcast.llm.personal_examples import made_up_examples
-from morrowcast.llm.segments import TRIGGER
+from morrowcast.llm.segments import luhn_sum
 from morrowcast.llm.semi_markov import Span, Tagger, fit_tagger
 from morrowcast.llm.tables import TEXT, masked_text, shipped, thinned
 from morrowcast.llm.words import blocks
@@ -35,13 +34,15 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OCTET = re.compile(r"0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])")
+# Every match of a base pattern has one of these.
+_DIGIT_OR_AT = "[0-9@]"
 
 _PASSAGE_CHARACTERS = 120
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "is_base": pa.bool_()}))
 
 
-def fit_corpus_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> Tagger:
+def fit_corpus_tagger(docs: DataFrame, examples: int = 6000, seed: int = 0) -> Tagger:
     """Train a tagger without annotations, on made-up entities in short passages from at most ``examples`` documents.
 
     With annotated examples at hand, use ``semi_markov.fit_tagger`` instead. An empty corpus gives a
@@ -52,7 +53,7 @@ def fit_corpus_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> T
     start = f"int(pmod({lot}, greatest(length(text) - {_PASSAGE_CHARACTERS}, 1))) + 1"
     passage = f"explode(array(substr({TEXT}, {start}, {_PASSAGE_CHARACTERS}))) AS passage"
     passages = thinned(docs, 2 * examples, lot).selectExpr(passage).distinct()
-    drawn = passages.where(f"NOT passage RLIKE {literal(TRIGGER)}").orderBy(F.xxhash64("passage")).limit(examples)
+    drawn = passages.where(f"NOT passage RLIKE '{_DIGIT_OR_AT}'").orderBy(F.xxhash64("passage")).limit(examples)
     return fit_tagger(made_up_examples([row.passage for row in drawn.collect()], examples, seed))
 
 
@@ -66,13 +67,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     own_tagger = shipped(docs.sparkSession, tagger)
 
     def find(texts: pa.Array) -> pa.Array:
-        found = [()] * len(texts)
-        rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER).to_numpy(zero_copy_only=False))
-        triggered = texts.take(rows)
-        for block in blocks(triggered, _BLOCK_BYTES):
-            some = triggered[block].to_pylist()
-            for row, text, entities in zip(rows[block], some, own_tagger().tag(some)):
-                found[row] = _combined(list(base_spans(text)), entities)
+        found = []
+        for block in blocks(texts, _BLOCK_BYTES):
+            some, may_match = texts[block].to_pylist(), pc.match_substring_regex(texts[block], _DIGIT_OR_AT).to_pylist()
+            for text, is_searched, entities in zip(some, may_match, own_tagger().tag(some)):
+                found.append(_combined(list(base_spans(text)) if is_searched else [], entities))
         return pa.array(found, _SPANS)
 
     finder = F.arrow_udf(find, "array<struct<kind: string, start: int, end: int, is_base: boolean>>")
@@ -98,9 +97,7 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    digits = [int(digit) for digit in reversed(match) if digit.isdigit()]
-    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return 13 <= sum(map(str.isdigit, match)) <= 19 and luhn_sum(match) % 10 == 0
 
 
 def _is_phone(match: str) -> bool:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from morrowcast.llm.segments import as_digits, luhn_sum
 from morrowcast.llm.semi_markov import Example
+from morrowcast.llm.word_classes import GIVEN_NAMES, MONTHS, STREETS, TITLES
 
 # The usual written forms of each kind. The entity is what stands between angle brackets. "#" is a digit, "%" a
-# number up to 255, "{w}" a word, "{W}" a capitalised word and "{K}" a country code.
+# number up to 255, "{w}" a word, "{W}" a capitalised word, "{K}" a country code, and "{G}", "{M}", "{S}" and
+# "{T}" are a given name, a month, a kind of street and a form of address.
 FORMATS = {
     "email": (
-        "<{w}@{w}.com>", "<{w}.{w}@{w}.org>", "<{w}.##@{w}#.{w}.com>", "<{w}_{w}##@{w}.net>",
+        "<{w}@{w}.com>", "<{w}.{w}@{w}.org>", "<{w}.##@{w}#.{w}.com>", "<{w}_{w}##@{w}.net>", "<{w}###@{w}.{w}>",
         "<{w} [at] {w} [dot] com>", "<{w} (at) {w} (dot) org>", "<{w}.{w} [at] {w}.com>", "<{w}(at){w}.net>",
     ),
     "ip": ("<%.%.%.%>", "host <%.%.%.%>", "<%.%.%.%>:####"),
@@ -23,51 +26,76 @@ FORMATS = {
     ),
     "national_id": ("<###-##-####>", "SSN <###-##-####>", "SSN: <#########>"),
     "iban": ("<{K}## #### #### #### #### ##>", "IBAN <{K}####################>", "<{K}## #### #### #### #### ####>"),
-    "birth_date": ("born on <19##-0#-1#>", "born <1#/0#/19##>", "DOB: <0#/2#/19##>", "date of birth: <2#.0#.19##>"),
-    "address": ("<## {W} Street>", "<### {W} Avenue>", "<#### {W} {W} Road>", "<# {W} Lane>", "<### {W} Street>"),
+    "birth_date": (
+        "born on <19##-0#-1#>", "born <1#/0#/19##>", "DOB: <0#/2#/19##>", "date of birth: <2#.0#.19##>",
+        "born on <{M} #, 19##>", "born <{M} 2#, 19##>", "born on <1# {M} 19##>", "geboren am <#. {M} 19##>",
+    ),
+    "address": ("<## {W} {S}>", "<### {W} {S}>, {W}", "<#### {W} {W} {S}>", "<# {W} {S}>", "{W}, <###B {W} {S}>"),
     "name": (
-        "Mr. <{W} {W}>", "Mrs. <{W}>", "Ms <{W} {W}>", "Dr. <{W} {W}>", "Dr. <{W}>", "Prof. <{W}>", "Dear <{W} {W}>,",
-        "Dear <{W}>,", "my name is <{W} {W}>", "Herr <{W}>", "Frau <{W} {W}>", "Monsieur <{W}>", "Madame <{W} {W}>",
-        "Sr. <{W} {W}>", "Sra. <{W}>",
+        "{T}. <{W} {W}>", "{T}. <{W}>", "{T} <{W} {W}>", "{T} <{W}>", "{T}. <{G} {W}>", "Dear <{W} {W}>,", "Dear <{G}>,",
+        "my name is <{W} {W}>", "<{G} {W}>", "<{G} {W}>", "<{G} {W}>, {W}", "<{G} {G} {W}>",
     ),
 }
-# Numbers and signs that say nothing about a person, in the same notation.
+# Numbers and words that say nothing about a person, in the same notation. None of them has a valid checksum.
 DECOYS = (
     "Version #.#.", "version #.", "v#.##.#", "#.#.##", "CC BY #.#.",
     "in 19##", "19##-20##", "on 20##-0#-1#", "19##-0#-1#", "1#/0#/20##", "2#.0#.19##", "##:##",
-    "#", "##", "####", "######", "#########", "#.######", "+##", "(###)", "$#,###.##", "###,###,###",
-    "## {w}", "### {W} {w}", "## {W} {W}", "{W} {W} #", "page ###", "#, ##, ###", "## ## ## ### #",
-    "ISBN 978-#-###-#####-#", "@{w}", 'token = "#a##f#c###e#b##d####a#c#"', "{w}=a#b###c#d##e#f#", "{K}{K}#{K}##{K}#",
+    "on {M} #, 19##", "{M} 2#, 20##", "1# {M} 19##", "am #. {M} 19##", "20##-0#-1# ##:##:##", "20############",
+    "#", "##", "####", "######", "#########", "1#########", "1############", "#.######", "+##", "(###)",
+    "################", "order ################", "#### #### #### ####", "####-####-####-####", "#### ###### #####",
+    "######################", "1Z###AA##########", "{K}## #### #### #### #### ##", "{K}####################",
+    "$#,###.##", "###,###,###", "## {w}", "### {W} {w}", "## {W} {W}", "{W} {W} #", "page ###", "#, ##, ###",
+    "## ## ## ### #", "ISBN 978-#-###-#####-#", "@{w}", 'token = "#a##f#c###e#b##d####a#c#"', "{w}=a#b###c#d##e#f#",
+    "{K}{K}#{K}##{K}#", "www.{w}.com", "{w}.{w}", "{w} ({w}) {w}", "{w} [{w}] {w}",
+    "{W} {W}", "{W} {W} {W}", "the {W} {W}, {W}", "{W}. {W}. {W}", "{W} | {W}", "{W} {S}", "{G} {w}", "{T} {w}",
+    "born in {W}", "born on {w}", "Dear {w},", "its name is {w}", "it is {W} {W}",
 )
 _FILLER = "and then we wrote to the office about it. They said that a reply would follow soon"
-_PLACEHOLDER = re.compile(r"[#%]|\{[wWK]\}")
+_PLACEHOLDER = re.compile(r"[#%]|\{[wWKGMST]\}")
+_ACCOUNT = re.compile(r"([A-Z]{2}[0-9]{2})([0-9]{10,})")
+_CONTEXT_WORDS = 4
 
 
-def made_up_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
+def made_up_examples(
+    passages: Sequence[str],
+    count: int,
+    seed: int = 0,
+    formats: Mapping[str, Sequence[str]] = FORMATS,
+    decoys: Sequence[str] = DECOYS,
+) -> list[Example]:
     """``count`` examples, each a few words of a passage around one or two entities or decoys.
 
     The passages must hold no entity themselves. They teach the model what the corpus's other text looks like.
     """
     chance, examples = random.Random(seed), []
-    carriers = [words for words in map(str.split, [_FILLER, *passages]) if len(words) > 3]
+    carriers = [words for words in (passage.split(" ") for passage in [_FILLER, *passages]) if len(words) > 3]
     names = sorted({word.lower() for words in carriers for word in words if word.isalpha() and word.isascii()})
-    fillers = {
-        "#": lambda: str(chance.randrange(10)),
-        "%": lambda: str(chance.randrange(256)),
-        "{w}": lambda: chance.choice(names),
-        "{W}": lambda: (chance.choice(names) + chance.choice(names)).title(),
-        "{K}": lambda: chance.choice(("DE", "FR", "ES", "GB", "NL")),
+    choices = {
+        "#": "0123456789", "%": range(256), "{w}": names, "{K}": ("DE", "FR", "ES", "GB", "NL"),
+        "{G}": GIVEN_NAMES, "{M}": MONTHS, "{S}": STREETS, "{T}": TITLES,
     }
+
+    def fill(mark: re.Match) -> str:
+        return "".join(chance.choices(names, k=2)).title() if mark[0] == "{W}" else str(chance.choice(choices[mark[0]]))
+
     for _ in range(count):
         words = chance.choice(carriers)
         middle = chance.randrange(len(words) + 1)
-        text, spans = " ".join(words[max(middle - 3, 0) : middle]), []
-        for _ in range(chance.choice((1, 1, 1, 2))):
-            kind = chance.choice([*FORMATS, None, None, None, None])
-            written = _PLACEHOLDER.sub(lambda mark: fillers[mark[0]](), chance.choice(FORMATS.get(kind, DECOYS)))
+        text, spans = " ".join(words[max(middle - _CONTEXT_WORDS, 0) : middle]), []
+        for _ in range(chance.choice((1, 1, 2))):
+            kind = chance.choice([*formats, *[None] * len(formats)])
+            form = chance.choice(formats.get(kind, decoys))
+            while _has_checksum(written := _PLACEHOLDER.sub(fill, form)) != (kind in ("card", "iban")):
+                pass
             text += chance.choice("     \n") * bool(text)
             if kind:
                 spans.append((kind, len(text) + written.index("<"), len(text) + written.index(">") - 1))
             text += re.sub("[<>]", "", written) + chance.choice(("", "", "", "", ".", ",", "!", ";"))
-        examples.append(Example(" ".join([text, *words[middle : middle + 3]]), spans))
+        examples.append(Example(" ".join([text, *words[middle : middle + _CONTEXT_WORDS]]), spans))
     return examples
+
+
+def _has_checksum(written: str) -> bool:
+    if account := _ACCOUNT.search(written.replace(" ", "")):
+        return int(as_digits(account[2] + account[1])) % 97 == 1
+    return 13 <= sum(map(str.isdigit, written)) <= 19 and luhn_sum(written) % 10 == 0

@@ -1,7 +1,8 @@
-"""The candidate segments of texts, and features of each whole segment.
+"""Every segment of some texts, and the features of each whole segment.
 
-A segment is a run of tokens on one line that touches a trigger: a digit, an at sign, or the capital after
-a form of address. Every other token is outside any entity, so only the triggers' surroundings are tokenised.
+A segment is a run of up to twelve tokens with at most a space between them. Its features are those of its
+opening, of its closing, and of its *form*: the shapes of all its tokens, and the number and checksums of its
+digits. Prose has few distinct forms, and each is described once. That makes it cheap to score all segments.
 """
 
 from __future__ import annotations
@@ -11,110 +12,219 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from morrowcast.llm.words import GOLDEN, scrambled
+from morrowcast.llm.word_classes import CLASS_OF
+from morrowcast.llm.words import GOLDEN, fingerprints, scrambled
 
 MAX_TOKENS = 12
-FEATURE_BITS = 17
-# Digits, the at sign and its spelled-out forms, and forms of address in English, German, French and Spanish.
-TRIGGER = r"[0-9@]+|[\[(]at[\])]|(?:Mr|Mrs|Ms|Dr|Prof|Dear|name is|Herr|Frau|Monsieur|Madame|Sr|Sra)\.? [A-ZÀ-Þ]"
-
-_TRIGGER, _TOKEN = re.compile(TRIGGER), re.compile(r"(\s*)([^\W_]+|\S)")
-_REACH = 72
-_GLUED, _SPACED, _APART = range(3)
-_TOKEN_FIELDS = np.dtype(
-    [(name, np.int32) for name in ("text", "region", "start", "end", "digits")]
-    + [(name, np.uint64) for name in ("word", "shape", "outline")]
-    + [("joint", np.uint8), ("opens", bool), ("closes", bool), ("triggers", bool)]
+# Every kind of feature is hashed into its own slots, so no word can be taken for a form.
+_SLOT_BITS = 14
+_OPENING, _CLOSING, _FORM = range(0, 6), range(6, 10), range(10, 21)
+FEATURE_SLOTS = _FORM.stop << _SLOT_BITS
+
+_GLUED, _SPACED, _APART, _FIRST = range(4)
+# The outlines whose presence anywhere in a segment is a feature. All others count as one more.
+_OUTLINES = ("0", "a", "Aa", "A", "A0", "a0", *"@.-/+([,:")
+_ACCOUNT_START = re.compile("[A-Z]{2}[0-9]{2}")
+_LONGEST_NUMBER = 34
+_TYPE_FIELDS = np.dtype(
+    [(name, np.uint64) for name in "shape outline bit digits luhn shifted_luhn value scale body lead".split()]
+    + [("opens", bool), ("closes", bool)]
 )
 
 
-class Candidates(NamedTuple):
-    """Segments by their first token and their number of tokens, with a row of hashed features each."""
+class Forms(NamedTuple):
+    """The segments of one length. ``numbers`` gives each first token's row in the other two arrays."""
 
-    first: np.ndarray
-    length: np.ndarray
+    numbers: np.ndarray
     features: np.ndarray
+    is_candidate: np.ndarray
+
+
+class _Prefixes(NamedTuple):
+    """What is known of some distinct runs of tokens, and can be carried on to the next token."""
+
+    shapes: np.ndarray
+    outlines: np.ndarray
+    head: np.ndarray
+    bits: np.ndarray
+    loose_words: np.ndarray
+    digits: np.ndarray
+    luhn: np.ndarray
+    shifted_luhn: np.ndarray
+    body: np.ndarray
+    lead: np.ndarray
+    breaks: np.ndarray
+
+    def extended(self, added: np.ndarray, joints: np.ndarray, length: int) -> _Prefixes:
+        is_odd = added["digits"] % 2 == 1
+        shapes = self.shapes * GOLDEN + added["shape"] + joints
+        return _Prefixes(
+            shapes=shapes,
+            outlines=self.outlines * GOLDEN + added["outline"] + joints,
+            head=shapes if length <= 2 else self.head,
+            bits=self.bits | added["bit"],
+            loose_words=self.loose_words + ((joints == _SPACED) & (added["bit"] == 1 << _OUTLINES.index("a"))),
+            digits=self.digits + added["digits"],
+            luhn=np.where(is_odd, self.shifted_luhn, self.luhn) + added["luhn"],
+            shifted_luhn=np.where(is_odd, self.luhn, self.shifted_luhn) + added["shifted_luhn"],
+            body=added["body"] if length == 1 else (self.body * added["scale"] + added["value"]) % 97,
+            lead=added["lead"] if length == 1 else self.lead,
+            breaks=self.breaks + (~added["opens"] if length == 1 else joints > _SPACED),
+        )
 
+    def checksums(self) -> np.ndarray:
+        """1 for the digits of a card that pass Luhn's test, and 2 for an account number that leaves 1 modulo 97."""
+        is_card = (self.luhn % 10 == 0) & (self.digits >= 13) & (self.digits <= 19)
+        is_account = (self.lead > 0) & (self.digits >= 10) & ((self.body * 10**6 + self.lead) % 97 == 1)
+        return np.where(is_account, 2, is_card).astype(np.uint64)
+
+
+class Tokens:
+    """The runs of letters and digits in some texts, and their single other characters but for white space.
+
+    ``owners`` has the index of each token's text, and ``starts`` and ``ends`` its place there, in code points.
+    """
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        joined = "\n".join(["", *texts, ""])
+        letters = np.frombuffer(joined.encode("utf-32-le"), "<U1")
+        is_word, is_space = np.strings.isalnum(letters), np.strings.isspace(letters)
+        is_bound = ~(is_word[1:] & is_word[:-1])
+        starts, ends = (np.flatnonzero(is_bound & ~side) + 1 for side in (is_space[1:], is_space[:-1]))
+        origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, origins)))
+        self.starts, self.ends = starts - origins[self.owners], ends - origins[self.owners]
+
+        encoded = _cut_out(joined, starts, ends).dictionary_encode()
+        self._types, type_numbers = _types_of(encoded.dictionary)
+        # After the last token come some that stand for nothing. They also serve as neighbours at a text's ends.
+        self._ids = np.append(encoded.indices.to_numpy(), [-1] * (MAX_TOKENS + 2))
+        self._type_numbers = np.append(type_numbers, len(self._types) - 1)
+        self._words = np.append(fingerprints(pc.utf8_lower(encoded.dictionary)), np.uint64(0))
+        self._shapes, self._outlines = (self._types[name][self._type_numbers] for name in ("shape", "outline"))
+        gaps = starts - np.append(0, ends[:-1])
+        joints = np.select([gaps == 0, (gaps == 1) & (letters[starts - 1] == " ")], [_GLUED, _SPACED], _APART)
+        joints[np.diff(self.owners, prepend=-1) > 0] = _FIRST
+        self._joints = np.append(joints, [_FIRST] * (MAX_TOKENS + 2)).astype(np.uint8)
+
+    def __len__(self) -> int:
+        return len(self.owners)
+
+    def openings(self, places: np.ndarray) -> np.ndarray:
+        """By kind and place, the features of a segment that begins there."""
+        before = np.where(self._joints[places] == _FIRST, -1, places - 1)
+        further = np.where(self._joints[before] == _FIRST, -1, before - 1)
+        own, last, earlier = self._ids[places], self._ids[before], self._ids[further]
+        edge = self._outlines[last] + self._joints[places]
+        return _slots(
+            _OPENING,
+            edge,
+            edge + GOLDEN * self._outlines[own],
+            self._shapes[last] + self._joints[places] + GOLDEN * (self._shapes[earlier] + self._joints[before]),
+            self._words[last],
+            self._words[earlier],
+            self._words[own],
+        )
 
-def tokenise(texts: Sequence[str]) -> np.ndarray:
-    """The tokens around all triggers: runs of letters and digits, and single other characters."""
-    return np.fromiter(_tokens(texts), _TOKEN_FIELDS)
-
-
-def _tokens(texts: Sequence[str]) -> Iterator[tuple]:
-    region, described = 0, {}
-    for number, text in enumerate(texts):
-        marked, regions = bytearray(len(text)), []
-        for trigger in _TRIGGER.finditer(text):
-            marked[trigger.start() : trigger.end()] = b"\1" * len(trigger[0])
-            adjoins = regions and trigger.start() - _REACH <= regions[-1][1]
-            regions.append((regions.pop()[0] if adjoins else max(trigger.start() - _REACH, 0), trigger.end() + _REACH))
-        for low, high in regions:
-            region += 1
-            for token in _TOKEN.finditer(text, low, high):
-                (gap, word), (start, end) = token.groups(), token.span(2)
-                digits, *hashes, opens, closes = described.get(word) or described.setdefault(word, _describe(word))
-                joint = _APART if token.start() == low or gap not in ("", " ") else len(gap)
-                yield number, region, start, end, digits, *hashes, joint, opens, closes, 1 in marked[start:end]
+    def closings(self, places: np.ndarray) -> np.ndarray:
+        """By kind and place, the features of a segment whose last token is there."""
+        after = np.where(self._joints[places + 1] == _FIRST, -2, places + 1)
+        further = np.where(self._joints[after + 1] == _GLUED, after + 1, -1)
+        own, edge = self._ids[places], self._outlines[self._ids[after]] + self._joints[after]
+        beyond = self._outlines[self._ids[further]]
+        return _slots(_CLOSING, edge, edge + GOLDEN * self._outlines[own], edge + GOLDEN * beyond, self._words[own])
+
+    def forms(self, places: np.ndarray) -> Iterator[Forms]:
+        """For every length from 1 up, the forms of the segments that begin at these consecutive places."""
+        reach = slice(places[0], places[-1] + MAX_TOKENS)
+        steps, width = self._type_numbers[self._ids[reach]] * 4 + self._joints[reach], 4 * len(self._types)
+        numbers, prefixes = np.zeros(len(places), np.int64), _Prefixes(*np.zeros((11, 1), np.uint64))
+        last_shapes = np.zeros(1, np.uint64)
+        for length in range(1, MAX_TOKENS + 1):
+            step = steps[length - 1 :][: len(places)]
+            encoded = pa.array(numbers * width + (step if length > 1 else step & ~3)).dictionary_encode()
+            numbers = encoded.indices.to_numpy().astype(np.int64)
+            parents, step = np.divmod(encoded.dictionary.to_numpy(), width)
+            added, joints = self._types[step >> 2], (step & 3).astype(np.uint64)
+            prefixes = _Prefixes(*(field[parents] for field in prefixes)).extended(added, joints, length)
+            digits = np.minimum(prefixes.digits, _LONGEST_NUMBER) * 4 + prefixes.checksums()
+            features = _slots(
+                _FORM,
+                np.zeros_like(digits),
+                prefixes.shapes + prefixes.checksums(),
+                prefixes.outlines + prefixes.checksums(),
+                prefixes.outlines + digits,
+                digits,
+                prefixes.checksums() + 4 * np.minimum(prefixes.digits, 1),
+                prefixes.bits,
+                prefixes.bits + GOLDEN * digits,
+                np.minimum(prefixes.loose_words, 3),
+                prefixes.head,
+                last_shapes[parents] * GOLDEN + added["shape"] + joints,
+            )
+            last_shapes = added["shape"]
+            yield Forms(numbers, features, (prefixes.breaks == 0) & added["closes"])
+
+
+def _slots(kinds: range, *features: np.ndarray) -> np.ndarray:
+    hashed = (scrambled(feature + GOLDEN) >> 64 - _SLOT_BITS for feature in features)
+    return np.stack([slot.view(np.int64) + (kind << _SLOT_BITS) for kind, slot in zip(kinds, hashed, strict=True)])
+
+
+def _cut_out(text: str, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The given stretches of a text, which ascend and leave out its last character."""
+    data = text.encode()
+    offsets = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
+    bounds = np.append(0, offsets[np.column_stack([starts, ends]).ravel()])
+    with_gaps = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
+
+def _types_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct types of token, ending with that of no token, and each word's. Plain words differ only in case."""
+    is_plain = pc.and_not(pc.utf8_is_alpha(words), pc.is_in(words, pa.array(list(CLASS_OF), words.type)))
+    cases = pc.if_else(pc.utf8_is_title(words), "Aa", pc.if_else(pc.utf8_is_upper(words), "AA", "a"))
+    typical = pc.if_else(is_plain, cases.cast(words.type), words).dictionary_encode()
+    types = np.array([_describe(word) for word in (*typical.dictionary.to_pylist(), " ")], _TYPE_FIELDS)
+    return types, typical.indices.to_numpy().astype(np.int64)
 
 
 def _describe(word: str) -> tuple:
-    """A token's digits, the hashes of its text, shape and outline, and whether it can begin and end an entity."""
     digits = sum(map(str.isdigit, word))
     if digits == len(word):
         outline, shape = "0", f"0{min(digits, 20)}{digits == 3 and word > '255'}"
     elif word.isalpha():
         outline = "Aa" if word.istitle() else "A" if word.isupper() else "a"
-        shape = outline
+        shape = CLASS_OF.get(word, outline)
     elif word.isalnum():
         outline = "A0" if word.isupper() else "a0"
-        shape = f"{outline}{word[:2].isalpha() and word[2:].isdigit()}"
+        shape = f"{outline}{word[:2].isalpha()}{word[:-1].isdigit()}"
     else:
         outline = shape = word
-    hashes = (xxh3_64_intdigest(part.encode()) for part in (word.lower(), shape, outline))
-    return digits, *hashes, word.isalnum() or word in "+(", word.isalnum()
+    hashes = (xxh3_64_intdigest(part.encode()) for part in (shape, outline))
+    bit = 1 << (*_OUTLINES, outline).index(outline)
+    is_number = digits and word.isascii() and len(word) <= _LONGEST_NUMBER
+    sums = _partial_checksums(word) if is_number else (0,) * 6
+    return *hashes, bit, digits, *sums, word.isalnum() or word in "+(", word.isalnum()
 
 
-def candidates(tokens: np.ndarray, first: np.ndarray) -> Candidates:
-    """All candidate segments that begin at the given tokens."""
+def luhn_sum(number: str) -> int:
+    """The sum of a number's digits, after doubling every second one from the right. Other characters are skipped."""
+    digits = [int(digit) for digit in reversed(number) if digit.isdigit()]
+    return sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
 
-    def beside(places: np.ndarray, shift: int, field: str) -> np.ndarray:
-        others = np.clip(places + shift, 0, len(tokens) - 1)
-        exists = (others == places + shift) & (tokens["region"][others] == tokens["region"][places])
-        return np.where(exists, tokens[field][others], _APART).astype(np.uint64)
 
-    first, found = first[tokens["opens"][first]], []
-    shapes, outlines, digits, triggers = np.zeros((4, len(first)), np.uint64)
-    for length in range(1, MAX_TOKENS + 1):
-        joint = beside(first, length - 1, "joint") * (length > 1)
-        first, joint, shapes, outlines, digits, triggers = (
-            column[joint != _APART] for column in (first, joint, shapes, outlines, digits, triggers)
-        )
-        added = tokens[first + length - 1]
-        shapes, outlines = shapes * GOLDEN + added["shape"] + joint, outlines * GOLDEN + added["outline"] + joint
-        digits, triggers = digits + added["digits"].astype(np.uint64), triggers + added["triggers"]
-
-        valid = added["closes"] & (triggers > 0)
-        head, tail, outline = first[valid], first[valid] + length - 1, outlines[valid]
-        before = beside(head, -1, "outline") + beside(head, 0, "joint")
-        after = beside(tail, 1, "outline") + beside(tail, 1, "joint")
-        features = [
-            np.zeros_like(outline),
-            shapes[valid],
-            outline,
-            outline + digits[valid],
-            np.minimum(digits[valid], 30),
-            before,
-            after,
-            before + GOLDEN * (beside(head, -1, "joint") == _GLUED) * beside(head, -2, "outline"),
-            after + GOLDEN * (beside(tail, 2, "joint") == _GLUED) * beside(tail, 2, "outline"),
-            beside(head, -1, "word"),
-            beside(head, -1, "word") + GOLDEN * beside(head, -2, "word"),
-            beside(head, 0, "word"),
-            beside(tail, 0, "word"),
-        ]
-        salted = np.stack(features, axis=1) + GOLDEN * np.arange(1, len(features) + 1, dtype=np.uint64)
-        found.append((head, np.full(len(head), length), (scrambled(salted) >> 64 - FEATURE_BITS).astype(np.int32)))
-    return Candidates(*map(np.concatenate, zip(*found)))
+def as_digits(code: str) -> str:
+    """A code of letters and digits with 10 to 35 for its letters, as account numbers are checked."""
+    return "".join(str(int(character, 36)) for character in code)
+
+
+def _partial_checksums(word: str) -> tuple[int, ...]:
+    """What a token adds to both checksums, wherever in a number it stands. An account's four first signs count last."""
+    spelled, lead = as_digits(word), int(as_digits(word[:4])) if _ACCOUNT_START.match(word) else 0
+    body = int("0" + as_digits(word[4:])) % 97
+    return luhn_sum(word), luhn_sum(word + "0"), int(spelled) % 97, pow(10, len(spelled), 97), body, lead

@@ -1,4 +1,4 @@
-"""A semi-Markov conditional random field over candidate segments (Sarawagi and Cohen, 2004).
+"""A semi-Markov conditional random field over all segments of a text (Sarawagi and Cohen, 2004).
 
 A labelling divides a text into entities of bounded length and single outside tokens. Its score sums the
 weights of each entity's whole-span features, and a transition weight for entities that touch. Label 0 is
@@ -7,18 +7,17 @@ the outside, whose weights are fixed at 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from morrowcast.llm.segments import FEATURE_BITS, MAX_TOKENS, Candidates, candidates, tokenise
-from morrowcast.llm.words import run_starts
+from morrowcast.llm.segments import FEATURE_SLOTS, MAX_TOKENS, Forms, Tokens
 
 Span = tuple[str, int, int]
 
-_TOKENS_PER_STEP = 1 << 12
+_TOKENS_PER_STEP = 1 << 15
 _EXAMPLES_PER_STEP = 32
 _LEARNING_RATE = 0.5
 
@@ -37,27 +36,42 @@ class Tagger(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def scores(self, segments: Candidates) -> np.ndarray:
-        return sum(self.weights[feature] for feature in segments.features.T)
+    def scores(self, openings: np.ndarray, closings: np.ndarray, forms: Iterable[Forms]) -> Iterator[np.ndarray]:
+        """For each length in turn, every segment's score by its first token and kind."""
+        opening, closing = self._summed(openings), self._summed(closings)
+        for shift, (numbers, features, is_candidate) in enumerate(forms):
+            scores = np.where(is_candidate[:, None], self._summed(features), -np.inf).take(numbers, axis=0)
+            scores += opening
+            scores += closing[shift : shift + len(numbers)]
+            yield scores
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The entities of each text's best labelling, in order."""
-        tokens, spans = tokenise(texts), [[] for _ in texts]
-        for _, viable in groupby(self._viable(tokens), lambda entity: tokens["region"][entity[0]]):
+        tokens, spans = Tokens(texts), [[] for _ in texts]
+        for text, viable in groupby(self._viable(tokens), lambda entity: tokens.owners[entity[0]]):
             for first, stop, kind in best_labelling(list(viable), self.transitions):
-                span = self.kinds[kind], int(tokens["start"][first]), int(tokens["end"][stop - 1])
-                spans[tokens["text"][first]].append(span)
+                spans[text].append((self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[stop - 1])))
         return spans
 
-    def _viable(self, tokens: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    def _summed(self, features: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(feature, axis=0) for feature in features)
+
+    def _viable(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """Scored entities by first token, without those that lose to outside tokens whatever they touch."""
-        floor = -2 * self.transitions.max(initial=0)
+        floor = np.float32(-2 * self.transitions.max(initial=0))
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            segments = candidates(tokens, np.arange(start, min(start + _TOKENS_PER_STEP, len(tokens))))
-            scores = self.scores(segments)
-            rows, kinds = np.nonzero(scores > floor)
-            columns = segments.first[rows], segments.first[rows] + segments.length[rows], kinds, scores[rows, kinds]
-            yield from sorted(zip(*(column.tolist() for column in columns)))
+            found, features = [], _features(tokens, start, min(start + _TOKENS_PER_STEP, len(tokens)))
+            for length, scores in enumerate(self.scores(*features), 1):
+                rows, kinds = np.divmod(np.flatnonzero(scores > floor), max(len(self.kinds), 1))
+                columns = start + rows, start + rows + length, kinds, scores[rows, kinds]
+                found += zip(*(column.tolist() for column in columns))
+            yield from sorted(found)
+
+
+def _features(tokens: Tokens, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, list[Forms]]:
+    """The features of all segments that begin in a range of tokens."""
+    firsts, lasts = np.arange(start, stop), np.arange(start, stop + MAX_TOKENS - 1)
+    return tokens.openings(firsts), tokens.closings(lasts), list(tokens.forms(firsts))
 
 
 def best_labelling(entities: list[tuple[int, int, int, float]], transitions: np.ndarray) -> list[tuple[int, int, int]]:
@@ -95,22 +109,33 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     entered, begun = np.empty((2, size, count, labels))
     ended[0, :, 0] = remaining[size] = 0
     for place in range(size):
-        stops = slice(place + 1, place + longest + 1)
-        entered[place] = np.logaddexp.reduce(ended[place, :, :, None] + transitions, axis=1)
-        ended[stops] = np.logaddexp(ended[stops], entered[place] + scores[place])
-    total, chances = np.logaddexp.reduce(ended[size], axis=1)[:, None], np.empty_like(scores)
+        shifts = np.arange(min(longest, place + 1))
+        entered[place] = _log_sum(ended[place].T[:, :, None] + transitions[:, None])
+        ended[place + 1] = _log_sum(entered[place - shifts] + scores[place - shifts, shifts])
+    total, chances = _log_sum(ended[size].T)[:, None], np.empty_like(scores)
     for place in reversed(range(size)):
         onward = scores[place] + remaining[place + 1 : place + longest + 1]
-        chances[place] = np.exp(entered[place] + onward - total)
-        begun[place] = np.logaddexp.reduce(onward, axis=0)
-        remaining[place] = np.logaddexp.reduce(transitions + begun[place, :, None], axis=2)
-    return chances, np.exp((ended[:size] - total)[..., None] + transitions + begun[:, :, None]).sum(axis=(0, 1))
+        chances[place] = _exp(entered[place] + onward - total)
+        begun[place] = _log_sum(onward)
+        remaining[place] = _log_sum(begun[place].T[:, :, None] + transitions.T[:, None])
+    return chances, _exp((ended[:size] - total)[..., None] + transitions + begun[:, :, None]).sum(axis=(0, 1))
+
+
+def _exp(values: np.ndarray) -> np.ndarray:
+    """The exponential, without the slow steps that results near 0 take."""
+    return np.exp(np.maximum(values, -100))
+
+
+def _log_sum(values: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum of the exponentials along the first axis."""
+    greatest = values.max(axis=0)
+    return greatest + np.log(_exp(values - np.maximum(greatest, -1e300)).sum(axis=0))
 
 
 def fit_tagger(examples: Sequence[Example], epochs: int = 2) -> Tagger:
-    """Maximise the examples' conditional likelihood by AdaGrad. Entities that are no candidates count as outside."""
+    """Maximise the examples' conditional likelihood by AdaGrad. Entities that are no segments count as outside."""
     kinds = tuple(sorted({kind for example in examples for kind, _, _ in example.spans}))
-    tagger = Tagger(kinds, np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds),) * 2))
+    tagger = Tagger(kinds, np.zeros((FEATURE_SLOTS, len(kinds)), np.float32), np.zeros((len(kinds),) * 2))
     energies = [np.full_like(parameters, 0.01) for parameters in tagger[1:]]
     for start in [*range(0, len(examples), _EXAMPLES_PER_STEP)] * epochs:
         for parameters, energy, (rows, slope) in zip(
@@ -123,30 +148,40 @@ def fit_tagger(examples: Sequence[Example], epochs: int = 2) -> Tagger:
 
 def _slopes(tagger: Tagger, examples: Sequence[Example]) -> list[tuple]:
     """Expected less observed counts: for the rows of the weights that are in use, and for the transitions."""
-    tokens = tokenise([example.text for example in examples])
-    if not len(tokens):
+    tokens = Tokens([example.text for example in examples])
+    if not len(tokens) or not tagger.kinds:
         return []
-    segments = candidates(tokens, np.arange(len(tokens)))
-    heads, stops = tokens[segments.first], segments.first + segments.length
-    regions, starts = heads["region"] - 1, run_starts(tokens["region"])
-    cells = segments.first - starts[regions], segments.length - 1, regions, slice(1, None)
-    scores = np.full(
-        (np.diff(starts, append=len(tokens)).max(), MAX_TOKENS, len(starts), len(tagger.kinds) + 1), -np.inf
-    )
-    scores[:, 0, :, 0], scores[cells] = 0, tagger.scores(segments)
+    openings, closings, forms = _features(tokens, 0, len(tokens))
+    places = np.arange(len(tokens)) - np.searchsorted(tokens.owners, tokens.owners)
+    cells = places, slice(None), tokens.owners, slice(1, None)
+    scores = np.full((places.max() + 1, MAX_TOKENS, len(examples), len(tagger.kinds) + 1), -np.inf)
+    scores[:, 0, :, 0], scores[cells] = 0, np.stack(list(tagger.scores(openings, closings, forms)), axis=1)
     chances, expected = marginals(scores, np.pad(tagger.transitions, (1, 0)))
     excess, transition_excess = chances[cells], expected[1:, 1:]
 
-    gold = {(number, *span[1:]): span[0] for number, example in enumerate(examples) for span in example.spans}
-    bounds = zip(heads["text"].tolist(), heads["start"].tolist(), tokens["end"][stops - 1].tolist())
-    observed = {row: tagger.kinds.index(gold[bound]) for row, bound in enumerate(bounds) if bound in gold}
-    kind_before = {(regions[row], stops[row]): kind for row, kind in observed.items()}
-    for row, kind in observed.items():
-        excess[row, kind] -= 1
-        if (last := kind_before.get((regions[row], segments.first[row]))) is not None:
-            transition_excess[last, kind] -= 1
-
-    rows, places = np.unique(segments.features, return_inverse=True)
-    slope = np.zeros((len(rows), len(tagger.kinds)))
-    np.add.at(slope, places, excess[:, None])
-    return [(rows, slope), (slice(None), transition_excess)]
+    firsts, lasts = (
+        {bound: token for token, bound in enumerate(zip(tokens.owners.tolist(), bounds.tolist()))}
+        for bounds in (tokens.starts, tokens.ends)
+    )
+    for number, example in enumerate(examples):
+        kind_before = {}
+        for name, start, end in sorted(example.spans, key=lambda span: span[1]):
+            kind, first, last = tagger.kinds.index(name), firsts.get((number, start)), lasts.get((number, end))
+            if None in (first, last) or last - first >= MAX_TOKENS:
+                continue
+            if np.isfinite(scores[places[first], last - first, number, kind + 1]):
+                excess[first, last - first, kind] -= 1
+                kind_before[last + 1] = kind
+                if first in kind_before:
+                    transition_excess[kind_before[first], kind] -= 1
+
+    def added_up(rows: np.ndarray, amounts: np.ndarray, count: int) -> np.ndarray:
+        return np.transpose([np.bincount(rows, amount, count) for amount in amounts.T])
+
+    ends = np.add.outer(np.arange(len(tokens)), np.arange(MAX_TOKENS)).ravel()
+    by_last = added_up(ends, excess.reshape(len(ends), -1), closings.shape[1])
+    uses = [(openings, excess.sum(axis=1)), (closings, by_last)]
+    uses += [(own.features, added_up(own.numbers, excess[:, n], own.features.shape[1])) for n, own in enumerate(forms)]
+    rows, slots = np.unique(np.concatenate([features.ravel() for features, _ in uses]), return_inverse=True)
+    amounts = np.vstack([np.tile(amount, (len(features), 1)) for features, amount in uses])
+    return [(rows, added_up(slots, amounts, len(rows))), (slice(None), transition_excess)]

@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from morrowcast.llm.personal_data import base_spans, find_personal_data, fit_corpus_tagger, mask_personal_data
-from morrowcast.llm.personal_examples import made_up_examples
+from morrowcast.llm.personal_examples import DECOYS, FORMATS, made_up_examples
 from morrowcast.llm.queries import personal_data_spans
+from morrowcast.llm.segments import Tokens
 from morrowcast.llm.semi_markov import best_labelling, marginals
 from tests.conftest import folder_of
 from tests.llm.corpora import Doc, corpus, odd_docs, prose, results, stored_docs
@@ -23,6 +24,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [*"a@._+-( é٣0", "a@b.c", "1.2.3.4", "256", "0255", "4111 1111 1111 1111", "+1 (555) 010", "9999"]
+UNSEEN_FORMATS = {
+    "email": ("<{w}-{w}@{w}.co.uk>", "<{w}##@{w}.{w}.edu>"),
+    "card": ("<4### #### #### #>", "<######## ########>"),
+    "phone": ("<+## ### ### ####>", "<(###) ### ####>"),
+    "iban": ("<{K}## #### #### #### ####>", "<{K}######################>"),
+    "birth_date": ("DOB: <19##-1#-2#>", "born <# {M} 19##>"),
+    "address": ("<##### {W} {S}>", "<##A {W} {W} {S}>"),
+    "name": ("signed <{G} {W}>", "({T} <{G} {W}>)"),
+}
+UNSEEN_DECOYS = ("invoice ###-######", "##.## EUR", "20##/0#/1#", "{M} 19##", "{W} of {W}", "id ####################")
 
 
 def plain_spans(text: str):
@@ -85,11 +96,40 @@ def test_both_dynamic_programs_equal_an_enumeration(seed):
     assert best_labelling(entities, transitions[1:, 1:]) == best
 
 
-def test_held_out_examples_get_their_exact_spans(tagger):
-    examples = made_up_examples([prose(number) for number in range(1000, 1100)], 600, seed=7)
+def precision_and_recall(tagger, examples) -> tuple[float, float]:
     found = {(n, span) for n, spans in enumerate(tagger.tag([example.text for example in examples])) for span in spans}
     wanted = {(n, span) for n, example in enumerate(examples) for span in example.spans}
-    assert len(found & wanted) > 0.96 * max(len(found), len(wanted))
+    return len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+
+
+def test_held_out_examples_get_their_exact_spans(tagger):
+    examples = made_up_examples([prose(number) for number in range(1000, 1100)], 600, seed=7)
+    assert min(precision_and_recall(tagger, examples)) > 0.96
+
+
+def test_formats_that_training_never_had(tagger):
+    assert not set(chain(*UNSEEN_FORMATS.values(), UNSEEN_DECOYS)) & set(chain(*FORMATS.values(), DECOYS))
+    examples = made_up_examples([prose(number) for number in range(1000, 1100)], 900, 7, UNSEEN_FORMATS, UNSEEN_DECOYS)
+    precision, recall = precision_and_recall(tagger, examples)
+    assert precision > 0.75 and recall > 0.5
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aÉ7٣_ \n.\x00\x1c\xa0🙂語", max_size=12), max_size=4))
+def test_tokens_cover_all_but_white_space(texts):
+    tokens = Tokens(texts)
+    expected = [(n, *match.span()) for n, text in enumerate(texts) for match in re.finditer(r"[^\W_]+|\S", text)]
+    assert list(zip(tokens.owners, tokens.starts, tokens.ends)) == expected
+
+
+def test_a_name_is_found_anywhere_in_a_long_text_whatever_its_neighbours(tagger):
+    words = prose(5, 70_000).split()
+    # The second name straddles two of the steps in which tokens are scored.
+    for place in (0, 2**15 - 1, len(words) - 2):
+        words[place : place + 2] = "John", "Smith"
+    text = " ".join(words)
+    expected = [("name", *match.span()) for match in re.finditer("John Smith", text)]
+    assert tagger.tag(["born on", text, "Street"])[1] == tagger.tag([text])[0] == expected
 
 
 def test_the_tagger_adds_to_the_base_spans_and_leaves_other_text_alone(spark, tagger):
@@ -98,9 +138,13 @@ def test_the_tagger_adds_to_the_base_spans_and_leaves_other_text_alone(spark, ta
         "ask Dr. Ann Lee at (555) 010-9999 or ann [at] example [dot] com": "ask Dr. [NAME] at [PHONE] or [EMAIL]",
         "born on 1980-02-13, lives at 12 Maple Street now": "born on [BIRTH_DATE], lives at [ADDRESS] now",
         "filed under 078-05-1120": "filed under [NATIONAL_ID]",
-        "from 192.0.2.7 came 4111 1111 1111 1112 again": "from [IP] came [CARD] again",
+        "from 192.0.2.7 came 4111 1111 1111 1112 again": "from [IP] came 4111 1111 1111 1112 again",
+        "both 4111111111111111 5555555555554444 work": "both [CARD] [CARD] work",
+        "ask John Smith, born on March 3, 1985": "ask [NAME], born on [BIRTH_DATE]",
+        "Maria Garcia, 221B Baker Street, London": "[NAME], [ADDRESS], London",
     }
     clean = ["Version 2.0. came out on 2021-03-14 for $1,250.00, on page 112", "x" * 300_000 + "@", "7" * 300_000]
+    clean += ["order 1234567890123456 left New York at 20240131123058 on March 3, 1985", "DE88 3704 0044 0532 0130 00"]
     docs = [Doc(number, text) for number, text in enumerate([*masked, *clean, "1, " * 20_000])] + odd_docs()
     found = find_personal_data(corpus(spark, docs), tagger)
     assert {row["text"] for row in results(found, docs) if row["personal_data"]} == set(masked)
@@ -112,11 +156,13 @@ def test_an_empty_corpus(spark):
     assert find_personal_data(empty, fit_corpus_tagger(empty, examples=40)).collect() == []
 
 
-def test_the_query_has_the_base_spans_and_none_in_documents_without_numbers(spark):
+def test_the_query_has_the_base_spans_and_no_card_that_fails_its_checksum(spark):
     rows = {row.doc_id: row for row in personal_data_spans(spark, folder_of("sf0.01")).collect()}
     for doc in stored_docs("sf0.01"):
         row, base = rows[doc.doc_id], ["{}:{}:{}".format(*span) for span in plain_spans(doc.text)]
         assert row[1:5] == tuple(sum(span.startswith(kind) for span in base) for kind in PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(base or re.search("[0-9]{16}|555-", doc.text))
+        assert not row.spans or base or re.search("[0-9]{16}|555-", doc.text)
+        for start, end in re.findall("card:([0-9]+):([0-9]+)", row.spans):
+            assert [kind for kind, _, _ in plain_spans(doc.text[int(start) : int(end)])] == ["card"]

@@ -1,7 +1,8 @@
 """Grade the toxicity of documents by ordinal regression on their words and word stems.
 
 Spark draws a bounded sample of labelled documents, counts all their features, and keeps those that mark
-toxic ones. The model is fitted to the sample's sparse rows, and then scores every whole text in place.
+toxic ones, however many. Features are hashed into a fixed space, which bounds the model. It is fitted to the
+sample's sparse rows, and then scores every whole text in place.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from morrowcast.llm.tables import TEXT, spare_name, stored, thinned
 from morrowcast.llm.words import Words, blocks, distinct_per_text, fingerprints
 from morrowcast.operators.frames import derive, summarise
 
+FEATURE_BITS = 24
+
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _PUNCTUATION = string.punctuation + "«»„“”‘’¡¿…"
 _BLOCK_BYTES = 1 << 20
@@ -33,7 +36,7 @@ _MIN_LIFT, _MIN_EVIDENCE = 4, 7
 
 
 class Cues(NamedTuple):
-    """The sorted fingerprints of the words and stems that a model knows."""
+    """The sorted hashes of the words and stems that a model knows."""
 
     hashes: np.ndarray
 
@@ -61,13 +64,13 @@ class SeverityModel(NamedTuple):
 
 
 def _word_features(words: Words) -> np.ndarray:
-    """For each word of the vocabulary, the fingerprints of its bare lower-case form and of its shorter beginnings."""
+    """For each word of the vocabulary, the hashes of its bare lower-case form and its shorter beginnings, or 0."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
     features, lengths = [fingerprints(bare)], pc.utf8_length(bare).to_numpy()
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
         features.append(~fingerprints(stems.dictionary)[stems.indices.to_numpy()] * (lengths > length))
-    return np.stack(features, axis=1).view(np.int64)
+    return (np.stack(features, axis=1) >> 64 - FEATURE_BITS).view(np.int64)
 
 
 def fit_severity(
@@ -76,7 +79,6 @@ def fit_severity(
     grade_column: str,
     cue_steps: Sequence[int] = (),
     max_rows: int = 50_000,
-    max_features: int = 4096,
     penalty: float = 0.3,
 ) -> SeverityModel:
     """Fit a model to at most ``max_rows`` labelled documents, chosen by a hash of their ids.
@@ -88,13 +90,12 @@ def fit_severity(
     highest, and one with several texts the greatest. Without any toxic example, every severity is 0.
     """
     require_integer("max_rows", max_rows, 1)
-    require_integer("max_features", max_features, 1)
     graded = summarise(labels, ["doc_id"], grade=f"max(int({quote(grade_column)}))").where("grade >= 0")
     usable = stored(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
     chosen = thinned(usable, 2 * max_rows, "xxhash64(doc_id)").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(F.broadcast(chosen), "doc_id")
     sample = stored(summarise(labelled, ["doc_id", "grade"], text="max(text)"))
-    cues = _select_cues(sample, max_features)
+    cues = _select_cues(sample)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,8 +117,8 @@ def fit_severity(
     return SeverityModel(cues, fit_ordinal(features, rows["grade"].to_numpy(), 2 * len(cues.hashes), penalty))
 
 
-def _select_cues(sample: DataFrame, max_features: int) -> Cues:
-    """The features whose excess in toxic documents is least likely to be chance."""
+def _select_cues(sample: DataFrame) -> Cues:
+    """All features whose excess in toxic documents is unlikely to be chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,15 +142,14 @@ def _select_cues(sample: DataFrame, max_features: int) -> Cues:
     telling = derive(counts, evidence=f"2 * ({' + '.join(surprises)})").where(
         f"toxic / {toxic} >= {_MIN_LIFT} * clean / {clean} AND evidence >= {_MIN_EVIDENCE}"
     )
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features)
-    return Cues(np.sort(best.toArrow()["feature"].to_numpy()))
+    return Cues(np.sort(telling.select("feature").toArrow()["feature"].to_numpy()))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Add ``expected_severity``, the median ``grade``, ``toxic_probability`` for any grade above 0, and ``toxic``.
 
-    Nothing is shuffled, and the model's size is bounded by its ``max_features``. A null or empty text
-    scores as any other text without cues does, and equal texts score alike.
+    Nothing is shuffled. A null or empty text scores as any other text without cues does, and equal texts
+    score alike.
     """
 
     def score(texts: pa.Array) -> pa.Array:

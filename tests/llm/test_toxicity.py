@@ -1,11 +1,15 @@
 import random
+import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from morrowcast.llm.ordinal import SparseRows, fit_ordinal
 from morrowcast.llm.queries import toxicity_grades
-from morrowcast.llm.toxicity import fit_severity, grade_toxicity
+from morrowcast.llm.toxicity import FEATURE_BITS, fit_severity, grade_toxicity
 from morrowcast.queries.datasets import table
 from tests.conftest import folder_of
 from tests.llm.corpora import Doc, corpus, odd_docs, prose, results
@@ -37,6 +41,40 @@ def test_held_out_documents_get_their_grades_and_odd_ones_are_clean(spark):
     assert not any(row["toxic"] for row in rows if row["doc_id"] not in range(600))
 
 
+def plain_features(text: str, cues: list[int]) -> np.ndarray:
+    counts = Counter()
+    for word in (word.lower().strip(string.punctuation) for word in text.split()):
+        stems = (~xxh3_64_intdigest(word[:size].encode()) % 2**64 for size in range(3, min(len(word), 8)))
+        counts.update(hashed >> 64 - FEATURE_BITS for hashed in (xxh3_64_intdigest(word.encode()), *stems))
+    return np.log1p(np.outer([counts[cue] for cue in cues], [1, 400 / (len(text.split()) + 100)])).ravel()
+
+
+def test_scores_equal_a_plain_version_and_no_step_improves_the_plain_likelihood(spark):
+    docs = [Doc(n, f"{prose(n, 12)} {' '.join(INSULTS[n % 4][: n % 3])}") for n in range(240)]
+    frame, grades = corpus(spark, docs), np.arange(len(docs)) % 4
+    model = fit_severity(frame, frame.selectExpr("doc_id", "doc_id % 4 AS harm"), "harm")
+    weights, thresholds = model.regression
+    matrix = np.array([plain_features(doc.text, model.cues.hashes.tolist()) for doc in docs])
+
+    def chances(own: np.ndarray) -> np.ndarray:
+        return np.diff(1 / (1 + np.exp((matrix @ own)[:, None] - thresholds)), prepend=0, append=1)
+
+    def cost(own: np.ndarray) -> float:
+        return 0.15 * own @ own - np.log(chances(own)[range(len(docs)), grades]).sum()
+
+    scores = [row.expected_severity for row in grade_toxicity(frame, model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(chances(weights) @ range(4))
+    assert all(cost(weights + sign * step) > cost(weights) for step in np.eye(len(weights)) / 50 for sign in (-1, 1))
+
+
+def test_every_telling_feature_is_kept_however_many_there_are(spark):
+    insults = prose(0, 4000).split()
+    docs = [Doc(n, " ".join(insults[n % 4 :: 4]) if n < 40 else "kind words") for n in range(200)]
+    frame = corpus(spark, docs)
+    model = fit_severity(frame, frame.selectExpr("doc_id", "doc_id < 40 AS toxic"), "toxic")
+    assert len(model.cues.hashes) > 8000 and model.cues.find(pa.array(insults))[1].all()
+
+
 @pytest.mark.parametrize(("docs", "labels"), [([], [(1, 1)]), (odd_docs(), []), (odd_docs(), [(9004, 0)])])
 def test_without_toxic_examples_every_severity_is_zero(spark, docs, labels):
     frame = corpus(spark, docs)

@@ -12,24 +12,28 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from morrowcast.functions.sql import aliased, is_in, literal, struct_of
+from morrowcast.functions.sql import aliased, first_label, is_in, literal, struct_of
 from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, attach, masked_text, scratch, stored
 from morrowcast.operators.frames import derive, summarise
 
 
 class Shape(NamedTuple):
-    """A pattern, the group at its end that holds the secret, and that group's least length."""
+    """A pattern, the group at its end that holds the secret, and that group's least length.
+
+    A shape that commit ids and checksums have too ``needs_cue``: a word before it that speaks of a credential.
+    """
 
     pattern: str
     group: int = 0
     min_length: int = 1
+    needs_cue: bool = False
 
 
 # What is reported wherever it occurs: assignments, access key ids and long hexadecimal strings.
 BASE_SHAPES = {
     "assign": Shape(r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": Shape(r"AKIA[A-Z0-9]{16,}"),
-    "hex": Shape(r"[0-9a-f]{24,}"),
+    "hex": Shape(r"[0-9a-f]{24,}", needs_cue=True),
 }
 # Looser shapes, reported only where they turn out to be live: passwords in URLs, bearer tokens, and long
 # strings that mix digits with letters of both cases.
@@ -40,13 +44,15 @@ LOOSE_SHAPES = {
 }
 # What marks a value as a stand-in for a secret: a telling word, or nothing but a few characters over and over.
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|x{5}|^(.{1,3})\1++$"
+# The words that speak of a credential, shortly before it on the same line.
+_CUE = r"(?i)(key|secret|token|passw|auth|credential|bearer|session)[^\n]{0,30}\z"
 
 
 def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """One row per match of a shape, leftmost and without overlaps within its ``kind``.
 
     It has the SHA-256 of its ``secret``, which is null if that is too short, and says whether the
-    secret ``looks_live``. ``place``, ``gap`` and ``length`` locate it after the match before it.
+    secret ``looks_live`` and ``is_cued``. ``place``, ``gap`` and ``length`` locate it after the match before it.
     """
     shapes = BASE_SHAPES | LOOSE_SHAPES
     carried = {**DOCUMENT_KEY, "repository": repository, "owner": owner}
@@ -77,15 +83,17 @@ def find_matches(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         f"if(length(value) >= {by_kind(lambda shape: shape.min_length)}, "
         "sha2(trim(TRAILING '.' FROM value), 256), NULL) AS secret",
         f"NOT value RLIKE {literal(_PLACEHOLDER)} AS looks_live",
+        f"NOT {by_kind(lambda shape: shape.needs_cue)} OR right(hit.gaps, 40) RLIKE {literal(_CUE)} AS is_cued",
     )
 
 
 def ownership(matches: DataFrame, min_owners: int = 3, min_repositories: int = 5) -> DataFrame:
     """Per ``secret``: its distinct ``repositories`` and ``owners``, and a ``verdict``.
 
-    That is ``example`` if it reaches both minimums, else ``live`` or ``placeholder`` by its looks. All
-    null owners count as one, and so do an owner's null repositories. Both counts are combined per task,
-    so a secret that is everywhere costs no more than any other.
+    That is ``example`` if it reaches both minimums. Otherwise it is a ``placeholder`` by its looks, a ``digest``
+    if it lacks the cue that it needs wherever it occurs, or else ``live``. All null owners count as one, and so
+    do an owner's null repositories. Both counts are combined per task, so a secret that is everywhere costs no
+    more than any other.
     """
     held = matches.where("secret IS NOT NULL")
     counts = summarise(
@@ -94,26 +102,36 @@ def ownership(matches: DataFrame, min_owners: int = 3, min_repositories: int = 5
         repositories="count(DISTINCT struct(owner, repository))",
         owners="count(DISTINCT struct(owner))",
         looks_live="bool_or(looks_live)",
+        is_cued="bool_or(is_cued)",
     )
     copied = f"owners >= {min_owners} AND repositories >= {min_repositories}"
-    verdict = f"CASE WHEN {copied} THEN 'example' WHEN looks_live THEN 'live' ELSE 'placeholder' END"
-    return derive(counts, verdict=verdict).drop("looks_live")
+    verdict = first_label({"example": copied, "placeholder": "NOT looks_live", "digest": "NOT is_cued"}, "live")
+    return derive(counts, verdict=verdict).drop("looks_live", "is_cued")
 
 
 def scan_secrets(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", min_owners: int = 3, min_repositories: int = 5
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    min_owners: int = 3,
+    min_repositories: int = 5,
+    witnesses: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``secrets``: spans in code points, by start and then kind, each with its ``ownership`` figures.
 
     ``repository`` and ``owner`` are expressions. Matches of the base shapes are all listed; those of the
     loose shapes only if they are live. A null or empty text has no spans. Repeated rows get the same
     spans, and do not make a secret look more widely held.
+
+    ``witnesses`` are further documents that only count as holders, and may include ``docs`` again. After
+    deduplication, give the corpus as it was before: its copies are what shows an example to be one.
     """
     with scratch(docs.sparkSession) as store:
         matches = store(find_matches(docs, repository, owner))
-        verdicts = store(ownership(matches, min_owners, min_repositories))
+        held = matches if witnesses is None else matches.union(find_matches(witnesses, repository, owner))
+        verdicts = store(ownership(held, min_owners, min_repositories))
         located = derive(
-            matches.drop("repository", "owner", "looks_live").distinct(),
+            matches.drop("repository", "owner", "looks_live", "is_cued").distinct(),
             end="sum(gap + length) OVER (PARTITION BY id, variant, kind ORDER BY place)",
         )
         spans = located.join(verdicts, "secret").where(f"{is_in('kind', BASE_SHAPES)} OR verdict = 'live'")
@@ -126,7 +144,7 @@ def scan_secrets(
 
 
 def mask_live_secrets(scanned: DataFrame) -> DataFrame:
-    """Replace the live secrets in the texts of ``scan_secrets`` by ``[SECRET]``. Examples and placeholders stay."""
+    """Replace the live secrets in the texts of ``scan_secrets`` by ``[SECRET]``. All other findings stay."""
     value = "struct('secret' AS kind, found.end - found.secret_length AS start, found.end AS end)"
     live = f"transform(filter(secrets, found -> found.verdict = 'live'), found -> {value})"
     return derive(scanned, text=masked_text(live))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 from morrowcast.llm.credentials import mask_live_secrets, scan_secrets
 from morrowcast.llm.queries import secret_findings
@@ -53,6 +54,35 @@ def test_widely_held_values_are_examples_and_an_owners_own_are_masked(spark):
     }
 
 
+def test_a_bare_checksum_stays_unless_some_document_calls_it_a_key(spark):
+    commit, key = (hashlib.sha256(name).hexdigest()[:40] for name in (b"commit", b"key"))
+    docs = [Doc(1, f"the key\nwas fixed in {commit}"), Doc(2, f"Auth header {key}"), Doc(3, f"see {key}")]
+    rows = mask_live_secrets(scan_secrets(corpus(spark, docs))).collect()
+    expected = {(docs[0].text, "digest"), ("Auth header [SECRET]", "live"), ("see [SECRET]", "live")}
+    assert {(row.text, *(span.verdict for span in row.secrets)) for row in rows} == expected
+
+
+def test_ownership_equals_a_plain_count_over_documents_and_witnesses(spark):
+    chance = random.Random(1)
+
+    def made_up() -> Doc:
+        text = " ".join(f"token=k{int(chance.expovariate(1 / 30))}Jd81Lq" for _ in range(chance.randrange(3)))
+        return Doc(chance.choice([None, *range(40)]), text, chance.choice([None, *"aaaaaabcd"]))
+
+    docs, witnesses, holders = [made_up() for _ in range(200)], [made_up() for _ in range(100)], defaultdict(set)
+    for doc in docs + witnesses:
+        for match in doc.text.split():
+            holders[match].add((doc.source, doc.doc_id))
+    scanned, verdicts = scan_secrets(corpus(spark, docs), witnesses=corpus(spark, docs[:50] + witnesses)), set()
+    for row in results(scanned, docs, replaced=("secrets",)):
+        for match, span in zip(row["text"].split(), row["secrets"], strict=True):
+            repositories, owners = len(holders[match]), len({owner for owner, _ in holders[match]})
+            verdict = "example" if owners >= 3 and repositories >= 5 else "live"
+            assert (span["repositories"], span["owners"], span["verdict"]) == (repositories, owners, verdict)
+            verdicts.add(verdict)
+    assert verdicts == {"example", "live"}
+
+
 def test_an_empty_corpus(spark):
     assert mask_live_secrets(scan_secrets(corpus(spark, []))).collect() == []
 

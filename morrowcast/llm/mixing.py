@@ -59,7 +59,7 @@ class Mix:
         into parts that each get their own copy of the row. That spreads the work, and changes no result.
         """
         require_integer("part_draws", part_draws, 1)
-        key, draws = _row_key(self.docs), self.stream.select(*DOCUMENT_KEY, "epoch", "position")
+        key, draws = row_key(self.docs), self.stream.select(*DOCUMENT_KEY, "epoch", "position")
         crowded = stored(summarise(draws, key, draws="count(*)").where(f"draws > {part_draws}"))
         if crowded.isEmpty():
             return attach(self.docs, draws, key, "inner", once=True)
@@ -91,7 +91,7 @@ def mix_sources(
     sizes = numbered(
         docs.selectExpr(
             "doc_id",
-            *(f"{value} AS {name}" for name, value in _row_key(docs).items()),
+            *(f"{value} AS {name}" for name, value in row_key(docs).items()),
             f"{quote(source_column)} AS source",
             f"bigint(regexp_count(coalesce(text, ''), {literal(_WORD)})) AS size",
         )
@@ -103,7 +103,7 @@ def mix_sources(
         *DOCUMENT_KEY, "serial", "size", "source_rank", "words_ahead", "target",
         f"explode(sequence(0, {max_epochs - 1})) AS epoch",
     )
-    shuffled = derive(queued.where("size > 0"), lot=f"xxhash64({literal(seed)}, epoch, id, variant)")
+    shuffled = derive(queued.where("size > 0"), lot=queue_lot(seed))
     served = running_totals(shuffled, ["source_rank", "epoch", "lot", "serial"], served="size").where("target > 0")
     timed = derive(served, finish=f"(served - {max_epochs} * words_ahead) / target")
     timed = stored(timed.select(*DOCUMENT_KEY, "serial", "size", "source_rank", "epoch", "finish"))
@@ -113,13 +113,19 @@ def mix_sources(
     )
 
 
-def _row_key(docs: DataFrame) -> dict[str, str]:
+def queue_lot(seed: int) -> str:
+    """What shuffles a source's rows within an ``epoch``, given their ``row_key``."""
+    return f"xxhash64({literal(seed)}, epoch, id, variant)"
+
+
+def row_key(docs: DataFrame) -> dict[str, str]:
+    """What tells rows apart unless they are equal in every column."""
     return DOCUMENT_KEY | {"variant": f"xxhash64(text, {other_columns_hash(docs)})"}
 
 
 def _drawn_in_parts(docs: DataFrame, draws: DataFrame, crowded: DataFrame, part_draws: int) -> DataFrame:
     """The crowded rows once per draw, by a salted join. No row has more parts than a shuffle has tasks."""
-    key, part = _row_key(docs), spare_name(docs)
+    key, part = row_key(docs), spare_name(docs)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = crowded.selectExpr(*key, f"least(ceil(draws / {part_draws}), {tasks}) AS parts")
     parts = crowded.selectExpr(*key, f"explode(sequence(0L, parts - 1)) AS {part}")

@@ -7,6 +7,9 @@ a piece's rank gives its sequence and offset. Token ids take no part in that, an
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +20,7 @@ from morrowcast.llm.tables import numbered, running_totals
 from morrowcast.llm.tokens import Vocabulary, token_pieces
 from morrowcast.operators.frames import derive, summarise
 
-_SLOT_COLUMNS = ("length", "first_sequence", "first_offset", "per_sequence", "items", "first_rank")
+_SLOT_COLUMNS = ("lane", "length", "first_sequence", "first_offset", "per_sequence", "items", "first_rank")
 
 
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
@@ -28,22 +31,30 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
     are placed in the order of their ids, so reruns agree. A repeated row is packed once per repeat.
     """
     pieces = numbered(token_pieces(docs, vocabulary, capacity, with_ids))
-    counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        counts[length] = count
-    # The plan has a few kinds of sequence per length, however many pieces there are.
-    slots = F.broadcast(docs.sparkSession.createDataFrame(_slots(plan_bins(counts))))
-    ranked = running_totals(pieces.drop("ids"), ["length", "doc_id", "piece", "ids_crc32", "serial"], rank="1")
-    placed = derive(
-        ranked.join(slots, "length").where("rank >= first_rank AND rank < first_rank + items"),
-        sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
-        offset="first_offset + (rank - first_rank) % per_sequence * length",
-    )
+    placed = place_pieces(derive(pieces.drop("ids"), lane="0"), capacity, ["doc_id", "piece", "ids_crc32"])
     if with_ids:
         placed = placed.join(pieces.select("serial", "ids"), "serial")
     return placed.select(*pieces.drop("serial").columns, "sequence_id", "offset")
 
 
+def place_pieces(pieces: DataFrame, capacity: int, order: Sequence[str]) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to stored pieces with a ``length``, a ``serial`` and one of a few ``lane``s.
+
+    No sequence mixes lanes. Pieces of equal length are placed in the ``order`` of the named columns.
+    """
+    counts = defaultdict(lambda: np.zeros(capacity + 1, np.int64))
+    for lane, length, count in pieces.groupBy("lane", "length").count().collect():
+        counts[lane][length] = count
+    # A plan has a few kinds of sequence per length, however many pieces there are.
+    slots = pieces.sparkSession.createDataFrame(_slots({lane: plan_bins(counts[lane]) for lane in sorted(counts)}))
+    ranked = running_totals(pieces, ["lane", "length", *order, "serial"], rank="1")
+    return derive(
+        ranked.join(F.broadcast(slots), ["lane", "length"]).where("rank >= first_rank AND rank < first_rank + items"),
+        sequence_id="first_sequence + (rank - first_rank) DIV per_sequence",
+        offset="first_offset + (rank - first_rank) % per_sequence * length",
+    ).select(*pieces.columns, "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its token ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     gathered = summarise(packed, ["sequence_id"], pieces="sort_array(collect_list(struct(offset, doc_id, ids)))")
@@ -52,14 +63,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slots(plan: list[Bins]) -> pa.Table:
-    """One row per length in each kind of sequence, with the range of ranks that it takes."""
+def _slots(plans: Mapping[int, list[Bins]]) -> pa.Table:
+    """One row per length in each lane's kinds of sequence, with the range of ranks that it takes."""
     slots, sequence = [], 0
-    for bins in plan:
-        offset = 0
-        for length, each in bins.contents:
-            slots.append((length, sequence, offset, each, each * bins.copies))
-            offset += length * each
-        sequence += bins.copies
+    for lane, plan in plans.items():
+        for bins in plan:
+            offset = 0
+            for length, each in bins.contents:
+                slots.append((lane, length, sequence, offset, each, each * bins.copies))
+                offset += length * each
+            sequence += bins.copies
     columns = np.array(sorted(slots), np.int64).reshape(-1, len(_SLOT_COLUMNS) - 1).T
     return pa.table([*columns, 1 + np.cumsum(columns[-1]) - columns[-1]], _SLOT_COLUMNS)

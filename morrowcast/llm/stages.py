@@ -11,20 +11,25 @@ from morrowcast.functions.sql import quote, quote_all
 from morrowcast.llm.credentials import mask_live_secrets, scan_secrets
 from morrowcast.llm.mixing import mix_sources
 from morrowcast.llm.near_duplicates import drop_near_duplicates
-from morrowcast.llm.packing import pack_documents
 from morrowcast.llm.quality import check_rules, judge_by_host
 from morrowcast.llm.queries import MIX, SEQUENCE_LENGTH, word_vocabulary
 from morrowcast.llm.tables import stored
+from morrowcast.llm.training_order import pack_in_training_order
 from morrowcast.operators.frames import type_of
+from morrowcast.queries.datasets import table
 
 _READ_COLUMNS = ("doc_id", "text", "source")
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and any others in a struct, where none of an operator's own replaces them."""
+    others = quote_all(name for name in docs.columns if name not in _READ_COLUMNS)
+    return docs.selectExpr(*_READ_COLUMNS, *([f"struct({', '.join(others)}) AS others"] if others else []))
+
+
 def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator while the columns it does not read travel in a struct, where none of its own replaces them."""
-    others = [name for name in docs.columns if name not in _READ_COLUMNS]
-    result = operator(docs.selectExpr(*_READ_COLUMNS, f"struct({', '.join(quote_all(others))}) AS others"))
-    return result.selectExpr(*(f"others.{quote(name)}" if name in others else name for name in docs.columns))
+    columns = (name if name in _READ_COLUMNS else f"others.{quote(name)}" for name in docs.columns)
+    return operator(_bundled(docs)).selectExpr(*columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,15 +38,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies, near copies and repeated rows: that with the least id."""
+    """Keep one row of each class of copies, near copies and repeated rows: that with the least id.
+
+    Null and empty texts are all copies of each other, so one of them stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live credentials, and count those texts' ``n_chars`` anew. Every row stays, and so do copied examples."""
+    """Mask live credentials, and count those texts' ``n_chars`` anew. Every row stays, and so do copied examples.
+
+    Earlier stages have dropped most copies, so owners are also counted in the folder's raw ``documents``, if a
+    folder is named. Null and empty texts stay as they are.
+    """
+    raw = table(spark, sf_dir, "documents") if sf_dir else None
 
     def mask(rows: DataFrame) -> DataFrame:
-        masked = mask_live_secrets(scan_secrets(rows))
+        masked = mask_live_secrets(scan_secrets(rows, witnesses=raw))
         if "n_chars" not in docs.columns:
             return masked
         length = f"cast(length(text) AS {type_of(docs, 'n_chars')})"
@@ -57,5 +70,5 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats and empty texts included, and place its pieces in training sequences."""
-    return pack_documents(docs, word_vocabulary(), SEQUENCE_LENGTH)
+    """Tokenise every row, repeats and empty texts included, into sequences that are numbered in the mix's order."""
+    return pack_in_training_order(_bundled(docs), word_vocabulary(), SEQUENCE_LENGTH, MIX["max_epochs"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -41,12 +41,15 @@ class Vocabulary:
     splits_at_spaces: bool = False
 
 
-def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_ids: bool = True) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_ids: bool = True, carried: Sequence[str] = ()
+) -> DataFrame:
     """Encode every row, append the end id, and cut only longer documents, into pieces of ``max_length``.
 
     A piece has its ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its stretch of the
     document, the ``ids`` unless they are not wanted, and ``ids_crc32`` over them as little-endian 32-bit
     numbers. A null or empty text is one piece that holds the end id. Repeated rows give repeated pieces.
+    The whole numbers in the ``carried`` columns are passed on to each piece.
     """
     require_integer("max_length", max_length, 1)
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
@@ -59,20 +62,23 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_
                 texts = batch["text"][block]
                 ids = encoder.by_word(texts) if vocabulary.splits_at_spaces else encoder.by_text(texts)
                 ended = Ragged(np.insert(ids.values, ids.starts + ids.lengths, vocabulary.end_id), ids.lengths + 1)
-                pieces = _cut(batch["doc_id"][block], ended, max_length)
+                pieces = _cut(batch[block].drop_columns("text"), ended, max_length)
                 yield pieces if with_ids else pieces.drop_columns("ids")
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").mapInArrow(encode, schema)
+    keys = ["doc_id", *carried]
+    schema = "".join(f"{name} long, " for name in keys) + "piece int, start long, length long, ids_crc32 long"
+    texts = docs.selectExpr(*(f"bigint({name}) AS {name}" for name in keys), f"{TEXT} AS text")
+    return texts.mapInArrow(encode, schema + ", ids array<int>" * with_ids)
 
 
-def _cut(doc_ids: pa.Array, ids: Ragged, max_length: int) -> pa.RecordBatch:
+def _cut(keys: pa.RecordBatch, ids: Ragged, max_length: int) -> pa.RecordBatch:
     of_document = Ragged(ids.values, -(-ids.lengths // max_length))
     starts = of_document.places * max_length
     pieces = Ragged(ids.values.astype("<i4"), np.minimum(of_document.each(ids.lengths) - starts, max_length))
+    keys = keys.take(of_document.each(np.arange(len(keys))))
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(of_document.each(np.arange(len(doc_ids)))),
+            **dict(zip(keys.column_names, keys.columns)),
             "piece": of_document.places.astype(np.int32),
             "start": starts,
             "length": pieces.lengths,

@@ -1,9 +1,9 @@
-from collections import Counter
+from collections import Counter, defaultdict, deque
 
 import pytest
 
 from morrowcast.errors import SettingsError
-from morrowcast.llm.mixing import mix_sources
+from morrowcast.llm.mixing import mix_sources, queue_lot
 from morrowcast.llm.queries import source_mix
 from tests.conftest import folder_of
 from tests.llm.corpora import WORD, Doc, as_doc, corpus, odd_docs, prose, stored_docs
@@ -62,6 +62,28 @@ def test_the_stream_is_sorted_by_virtual_finish_time_and_epochs_follow_each_othe
     assert [row.finish for row in stream] == sorted(row.finish for row in stream)
 
 
+def test_the_stream_equals_a_replay_of_the_queues(mix):
+    epochs = mix.sizes.where("size > 0").selectExpr("*", "explode(array(0, 1)) AS epoch")
+    queues, targets, served = defaultdict(deque), plain_targets(DOCS), Counter()
+    for row in sorted(epochs.selectExpr("epoch", queue_lot(0), "source", "id", "size").collect(), key=lambda r: r[:2]):
+        queues[row.source].append(row)
+    budget, expected = 1.5 * sum(map(size_of, DOCS)), []
+    while waiting := [queue[0] for queue in queues.values() if queue]:
+        row = min(waiting, key=lambda head: (served[head.source] + head.size) / targets[head.source])
+        served[row.source] += queues[row.source].popleft().size
+        if served.total() > budget:
+            break
+        expected.append((round(served[row.source] / targets[row.source], 9), row.id, row.epoch))
+    stream = [(round(row.finish, 9), row.id, row.epoch) for row in mix.stream.orderBy("position").collect()]
+    assert sorted(stream) == sorted(expected) and [row[0] for row in stream] == [row[0] for row in expected]
+
+
+def test_equal_finish_times_go_to_the_earlier_source(spark):
+    docs = [Doc(number, "two words", [None, "b", "a"][number % 3]) for number in range(12)]
+    drawn = mix_sources(corpus(spark, docs), [1]).documents().orderBy("position")
+    assert [row.source for row in drawn.collect()] == ["a", "b", None] * 4
+
+
 def test_documents_come_once_per_draw_whatever_the_partitioning(spark, mix):
     drawn = mix_sources(corpus(spark, DOCS[::-1], 5), (5, 2, 1), 1.5, 2).documents().collect()
     expected = Counter(

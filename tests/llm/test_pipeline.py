@@ -1,16 +1,21 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from morrowcast.llm.mixing import mix_sources
+from morrowcast.llm.queries import MIX
 from morrowcast.llm.tables import stored
 from tests.conftest import folder_of
 from tests.llm.corpora import CLASHING, Doc, as_doc, corpus, edited, odd_docs, prose, stored_docs
+from tests.llm.test_packing import assert_packed_tightly
 
 # The password is made up for the test.
 LEAK = Doc(103, f"{prose(103)} password=v9Xw27Rt")
 CLEAN = [Doc(number, prose(number, 120), f"source{number % 3}") for number in range(30)]
 DOCS = [*CLEAN, Doc(100, "buy now " * 40), Doc(101, CLEAN[0].text), Doc(102, edited(CLEAN[1].text, [60])), LEAK]
+STAGE = dict(corpus_pipeline.STAGES)
 
 
 def test_every_stages_decisions_take_effect(spark):
@@ -37,9 +42,44 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, stage, docs):
     assert all(as_doc(row) in docs and row[name] == name for row in rows for name in CLASHING)
 
 
-def test_a_table_needs_no_other_columns(spark):
-    bare = corpus(spark, [LEAK]).select("text", "source", "doc_id")
-    assert dict(corpus_pipeline.STAGES)["secret_scan"](spark, bare, "").first().text.endswith("[SECRET]")
+@pytest.mark.parametrize("docs", [odd_docs(), []], ids=["odd", "empty"])
+def test_packing_takes_every_row_of_odd_and_empty_tables(spark, docs):
+    assert_packed_tightly(STAGE["packing"](spark, corpus(spark, docs), "").collect(), docs, 2048)
+
+
+def test_a_bare_table_runs_through_and_its_copied_example_survives_deduplication(spark, folder):
+    # The token is made up for the test.
+    manual = [Doc(200 + number, f"{prose(200)} token=k3Jd81Lq", f"source{number % 4}") for number in range(8)]
+    corpus(spark, [*DOCS, *manual]).select("text", "source", "doc_id").write.parquet(f"{folder}/documents.parquet")
+    docs, seen = spark.read.parquet(f"{folder}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = seen[name] = stored(stage(spark, docs, folder))
+    assert seen["source_mix"].columns == ["text", "source", "doc_id"] and not docs.isEmpty()
+    masked = LEAK._replace(text=f"{prose(103)} password=[SECRET]")
+    assert set(map(as_doc, seen["secret_scan"].collect())) == {*CLEAN, manual[0], masked}
+
+
+def test_sequences_follow_the_mix_and_never_hold_two_draws_of_a_piece(spark):
+    docs = [Doc(number, prose(number, 10 + number * 37 % 400), "aabbbccc"[number % 8]) for number in range(1200)]
+    bare = corpus(spark, docs).select(*Doc._fields)
+    drawn = mix_sources(bare, **MIX).documents()
+    pieces = STAGE["packing"](spark, drawn.select(*bare.columns), "").collect()
+    assert_packed_tightly(pieces, list(map(as_doc, drawn.collect())), 2048)
+    assert len({(row.doc_id, row.piece, row.sequence_id) for row in pieces}) == len(pieces)
+
+    count, tokens = max(row.sequence_id for row in pieces) + 1, np.zeros((4, 3))
+    for row in pieces:
+        tokens[4 * row.sequence_id // count, "abc".index(docs[row.doc_id].source)] += row.length
+    assert np.abs(tokens / tokens.sum(axis=1, keepdims=True) - tokens.sum(axis=0) / tokens.sum()).max() < 0.06
+
+    draws, positions = Counter(row.doc_id for row in pieces), dict(drawn.select("doc_id", "position").collect())
+    leaders = [row for row in pieces if row.offset == 0 and draws[row.doc_id] == 1]
+    assert np.corrcoef([(row.sequence_id, positions[row.doc_id]) for row in leaders], rowvar=False)[0, 1] > 0.99
+
+
+def test_the_whole_run_of_an_empty_table(spark, folder):
+    corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id").collect() == []
 
 
 def test_the_whole_run_packs_most_stored_documents(spark):

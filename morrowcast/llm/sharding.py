@@ -57,7 +57,8 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
     No shard has more than ``max_bytes`` of UTF-8 text, unless it is a single longer document. The hash
     covers the id and the text, so copies, repeated ids and null ids all spread out. Rows that are equal
-    in both and together too large fill overflow shards, named like ``b0110-3``.
+    in both and together too large fill overflow shards, named like ``b0110-3``. A null or empty text has
+    no bytes, and is placed like any other.
     """
     directory = shard_directory(docs, max_bytes)
     overflows = f"bytes > {max_bytes} AND documents > 1"

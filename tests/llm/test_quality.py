@@ -48,6 +48,27 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_is_excused(spark):
     assert (kept["spam"], kept["small"], kept[None], kept["host0"]) == (0, 1, 1, 19)
 
 
+def test_verdicts_equal_a_plain_shrinkage_of_random_hosts(spark):
+    random = np.random.default_rng(1)
+    sizes = random.integers(1, 25, 80)
+    failures = random.binomial(sizes, random.beta(2, 4, 80))
+    docs = [
+        Doc(100 * host + page, prose(page, 3 if page < failures[host] else 30), str(host))
+        for host, size in enumerate(sizes)
+        for page in range(size)
+    ]
+    mean, freedom = failures.sum() / sizes.sum(), len(sizes) - 1
+    chi_square = np.sum(sizes * (failures / sizes - mean) ** 2) / (mean * (1 - mean))
+    strength = (np.sum(sizes * (1 - sizes / sizes.sum())) - freedom) / (chi_square - freedom) - 1
+    shrunk = (failures + mean * strength) / (sizes + strength)
+    trusted = np.minimum(shrunk, failures / sizes) <= 0.5
+    assert not trusted.all() and (trusted & (failures / sizes > 0.5)).any()
+    for row in judge_by_host(check_rules(corpus(spark, docs))).collect():
+        host, page = divmod(row.doc_id, 100)
+        assert row.host_failure_rate == pytest.approx(shrunk[host])
+        assert row.kept == (trusted[host] and page >= failures[host])
+
+
 def test_the_prior_is_recovered_from_hosts_drawn_from_it(spark):
     random = np.random.default_rng(0)
     documents = random.integers(1, 200, 4000)

@@ -31,6 +31,19 @@ def test_every_shard_fits_and_only_oversized_buckets_are_split(spark, limit):
         assert sum(sum(sizes) for shard, sizes in shards.items() if shard.startswith(bucket[:-1])) > limit
 
 
+def plain_split(rows: list, limit: int, prefix: str = "") -> dict[int, str]:
+    if len(rows) < 2 or sum(len(row.text.encode()) for row in rows) <= limit:
+        return {row.doc_id: f"b{prefix}" for row in rows}
+    low, high = ([row for row in rows if row.bits[len(prefix)] == bit] for bit in "01")
+    return plain_split(low, limit, f"{prefix}0") | plain_split(high, limit, f"{prefix}1")
+
+
+def test_shards_equal_a_plain_recursive_split(spark):
+    sharded = assign_shards(corpus(spark, DOCS), 700)
+    rows = sharded.selectExpr("doc_id", "text", "shard", "lpad(bin(xxhash64(doc_id, text)), 64, '0') AS bits").collect()
+    assert {row.doc_id: row.shard for row in rows} == plain_split(rows, 700)
+
+
 def test_shards_are_folders_and_growth_only_refines_them(spark, folder):
     written = results(write_shards(corpus(spark, DOCS[:150]), f"{folder}/shards", 8000), DOCS[:150], ("shard",))
     folders = {path.name for path in Path(folder, "shards").glob("shard=*")}

@@ -8,8 +8,9 @@ The corpus is indexed in many small parts, which are chosen so that equal window
 3. At each home, earlier passages are put in a run-length Burrows-Wheeler index, and later ones are
    streamed against it. A matching statistic of a window's length marks a repeat.
 
-An anchor that is too common for one home has its distinct passages split into single windows. Equal
-ones are then combined before the shuffle, so no task's load depends on how often anything repeats.
+An anchor that is too common for one home gets homes of its own. Its equal passages are combined before the
+shuffle, and the distinct ones are dealt into as many salted homes as they need. What is new at its own home is
+then compared across them, window by window. So no task's load depends on how often anything repeats.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from morrowcast.llm.anchors import WORD_BYTES, segments
 from morrowcast.llm.run_index import RunLengthIndex, tagged
 from morrowcast.llm.tables import DOCUMENT_KEY, attach, scratch, spare_name, stored, with_fields
 from morrowcast.llm.words import blocks, run_starts, slices
-from morrowcast.operators.frames import derive, summarise
+from morrowcast.operators.frames import derive, stack, summarise
 
 _BYTES = "binary(coalesce(text, ''))"
 _HOME_BYTES = 512
@@ -52,16 +53,19 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_length: int =
     """
     require_integer("min_length", min_length, WORD_BYTES, 1 << 16)
     require_integer("anchor_length", anchor_length, WORD_BYTES, min_length)
+    require_integer("crowded", crowded, 1)
     texts = docs.selectExpr(*aliased(DOCUMENT_KEY), f"{_BYTES} AS bytes").where(f"length(bytes) >= {min_length}")
     edges = spare_name(docs)
     with scratch(docs.sparkSession) as store:
         with scratch(docs.sparkSession) as store_briefly:
             anchored = store_briefly(_anchored(texts, min_length, anchor_length))
             suspects = store(_as_passages(anchored.join(store_briefly(_homes(anchored, crowded)), "anchor")))
-        listed = store(summarise(suspects, DOCUMENT_KEY, passages="collect_list(struct(home, turn, start, windows))"))
-        passages = store(_cut_passages(texts, listed, min_length))
-        indexed = _unmatched_at_homes(passages.where("home IS NOT NULL"), min_length)
-        firsts = indexed.unionByName(_earliest_windows(passages.where("home IS NULL"), min_length))
+        listed = summarise(suspects, DOCUMENT_KEY, passages="collect_list(struct(home, crowd, turn, start, windows))")
+        passages = store(_cut_passages(texts, store(listed), min_length))
+        crowds = _in_salted_homes(passages.where("home IS NULL"), crowded, store)
+        settled = stack([passages.where("home IS NOT NULL"), crowds.where("is_final")])
+        unsure = _unmatched_at_homes(crowds.where("NOT is_final"), min_length, with_bytes=True)
+        firsts = _unmatched_at_homes(settled, min_length).unionByName(_earliest_windows(unsure, min_length))
         repeated = stored(_edges_between(suspects, firsts).withColumnRenamed("edges", edges))
 
     def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
@@ -90,10 +94,16 @@ def _anchored(texts: DataFrame, min_length: int, anchor_length: int) -> DataFram
 
 
 def _homes(anchored: DataFrame, crowded: int) -> DataFrame:
-    """The anchors that occur again, each with its ``home``, which is null if it is crowded or follows itself."""
+    """The anchors that occur again, each with its ``home``.
+
+    One that is crowded or follows itself gets a ``crowd`` number instead, which is odd in the latter case.
+    """
     place = f"xxhash64(id, variant) ^ (start DIV {_HOME_BYTES})"
-    counts = summarise(anchored, ["anchor"], uses=f"sum(if(recurs, {crowded} + 2, 1))", home=f"min({place})")
-    return counts.where("uses > 1").selectExpr("anchor", f"if(uses > {crowded}, NULL, home) AS home")
+    counts = summarise(anchored, ["anchor"], uses="count(*)", recurs="bool_or(recurs)", home=f"min({place})")
+    is_crowd = f"uses > {crowded} OR recurs"
+    return counts.where("uses > 1 OR recurs").selectExpr(
+        "anchor", f"if({is_crowd}, NULL, home) AS home", f"if({is_crowd}, anchor & -2 | int(recurs), NULL) AS crowd"
+    )
 
 
 def _as_passages(suspects: DataFrame) -> DataFrame:
@@ -101,11 +111,11 @@ def _as_passages(suspects: DataFrame) -> DataFrame:
 
     So no window occurs twice within one turn of one document, and a later turn is later in the text.
     """
-    own = suspects.select(*_STRETCH, "anchor", "home").distinct().repartition("id", "variant")
+    own = suspects.select(*_STRETCH, "anchor", "home", "crowd").distinct().repartition("id", "variant")
     turns = derive(own, turn="row_number() OVER (PARTITION BY id, variant, anchor ORDER BY start)")
     skipped = "start + windows - sum(windows) OVER (PARTITION BY id, variant, home, turn ORDER BY start)"
     stretches = derive(turns, stretch=f"if(home IS NULL, start, {skipped})")
-    keys = ["id", "variant", "home", "turn", "stretch"]
+    keys = ["id", "variant", "home", "crowd", "turn", "stretch"]
     return summarise(stretches, keys, start="min(start)", windows="int(sum(windows))").drop("stretch")
 
 
@@ -114,16 +124,32 @@ def _cut_passages(texts: DataFrame, listed: DataFrame, min_length: int) -> DataF
     return derive(passages, bytes=f"substr(bytes, start + 1, windows + {min_length - 1})")
 
 
+def _in_salted_homes(passages: DataFrame, crowded: int, store: Store) -> DataFrame:
+    """Give each crowd a home for every ``crowded`` distinct passages. One repeat stands for all further equal ones.
+
+    What a home finds new ``is_final`` if the crowd has no other, and no passage of it can repeat within itself.
+    """
+    place = "struct(id, variant, start)"
+    distinct = store(summarise(passages, ["crowd", "bytes"], first=f"min({place})", last=f"max({place})"))
+    sizes = store(summarise(distinct, ["crowd"], homes=f"ceil(count(*) / {crowded})"))
+    dealt = distinct.join(sizes, "crowd").selectExpr(
+        "xxhash64(crowd, pmod(xxhash64(bytes), homes)) AS home",
+        "homes = 1 AND crowd % 2 = 0 AS is_final",
+        "bytes",
+        "inline(array_distinct(array(first, last)))",
+    )
+    return derive(dealt, turn="start")
+
+
 def _earliest_windows(passages: DataFrame, min_length: int) -> DataFrame:
-    """The first place of each distinct window. Equal passages are combined, and windows travel as 128-bit hashes."""
-    distinct = summarise(passages, ["bytes"], place="min(struct(id, variant, start))")
-    windows = distinct.selectExpr("bytes", "place.*", f"explode(sequence(0, length(bytes) - {min_length})) AS shift")
+    """The first place of each distinct window. Windows travel as 128-bit hashes."""
+    windows = passages.selectExpr("*", "explode(sequence(0, windows - 1)) AS shift")
     halves = [f"xxhash64({half}, substr(bytes, shift + 1, {min_length}))" for half in (0, 1)]
     earliest = summarise(windows, halves, place="min(struct(id, variant, start + shift AS start))")
     return earliest.selectExpr("place.*", "1 AS windows")
 
 
-def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
+def _unmatched_at_homes(passages: DataFrame, min_length: int, with_bytes: bool = False) -> DataFrame:
     """The stretches of windows that no earlier passage at their home contains."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +163,17 @@ def _unmatched_at_homes(passages: DataFrame, min_length: int) -> DataFrame:
                 )
                 passage, shift, windows = unmatched_stretches(_byte_strings(strings), *layers, min_length)
                 found = (starts.to_numpy()[passage] + shift).astype(np.int32), windows.astype(np.int32)
-                yield pa.record_batch([ids.take(passage), variants.take(passage), *found], _STRETCH)
+                new = pa.record_batch([ids.take(passage), variants.take(passage), *found], _STRETCH)
+                if with_bytes:
+                    new = new.append_column("bytes", strings.take(passage)).append_column("skip", pa.array(shift))
+                yield new
 
     gathered = "sort_array(collect_set(struct(id, variant, turn, start, bytes)))"
     homes = summarise(passages, ["home"], passages=gathered)
-    return homes.mapInArrow(match, "id long, variant long, start int, windows int")
+    schema = "id long, variant long, start int, windows int"
+    if not with_bytes:
+        return homes.mapInArrow(match, schema)
+    return derive(homes.mapInArrow(match, f"{schema}, bytes binary, skip long"), bytes="substr(bytes, int(skip) + 1)")
 
 
 def _combine_copies(homes: pa.ListArray) -> tuple[pa.ListArray, np.ndarray]:

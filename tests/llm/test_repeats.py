@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from morrowcast.kernels.ragged import Ragged
+from morrowcast.llm import repeats
 from morrowcast.llm.anchors import segments
 from morrowcast.llm.queries import repeated_passages
 from morrowcast.llm.repeats import remove_repeats
@@ -89,6 +90,31 @@ def test_removal_equals_brute_force(spark, length, anchor_length, crowded):
         assert row["kept_text"] == row["kept_bytes"].decode(errors="replace")
 
 
+@pytest.mark.parametrize("copies", [300, 30_000])
+def test_a_crowded_passage_is_marked_by_the_index(spark, monkeypatch, copies):
+    marked_otherwise, earliest_windows = [], repeats._earliest_windows
+
+    def counting(passages, length):
+        firsts = earliest_windows(passages, length)
+        marked_otherwise.append((passages.groupBy().sum("windows").first()[0] or 0) - firsts.count())
+        return firsts
+
+    monkeypatch.setattr(repeats, "_earliest_windows", counting)
+    passage, greetings = prose(0, 80), [prose(1 + number, 3) for number in range(1000)]
+    docs = [Doc(number, f"{greetings[number % 1000]} {passage}") for number in range(copies)]
+    expected = plain_removal(docs, 100)
+    kept = dict(remove_repeats(corpus(spark, docs)).select("doc_id", "kept_bytes").collect())
+    assert kept == {number: own for (number, _), (_, own) in expected.items()}
+    assert marked_otherwise[0] < 0.01 * copies * (len(passage.encode()) - 99)
+
+
+def test_of_different_texts_under_one_id_the_same_one_always_keeps_their_passage(spark):
+    docs = [Doc(7, f"{mark}{prose(1, 40)}") for mark in "<[{"]
+    frames = (remove_repeats(corpus(spark, rows, len(rows))) for rows in (docs, docs[::-1] * 2))
+    whole, again = ({row.text for row in frame.collect() if not row.removed_spans} for frame in frames)
+    assert len(whole) == 1 and whole == again
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeats(corpus(spark, [])).select("kept_text").collect() == []
 

@@ -4,10 +4,16 @@ The index cuts every shard into ranges of a few documents. A block holds their v
 index, and the largest value of each term. A dimension is two terms, one per sign, so that negative
 weights are bounded too. A query visits the blocks in falling order of its summed term maxima, and stops
 when that bound falls below its k-th score.
+
+Shards are pruned in the same way. They hold rows with the same largest term, and a query first visits one of
+its own kind. It is then sent only to those others whose term maxima can reach the k-th score found there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +21,19 @@ from pyspark.sql import DataFrame
 from morrowcast.errors import require_integer
 from morrowcast.functions.sql import is_finite, literal, quote
 from morrowcast.kernels.ragged import Ragged, nested_lists
-from morrowcast.llm.tables import numbered, stored
-from morrowcast.operators.frames import derive, summarise
+from morrowcast.llm.tables import numbered, running_totals, stored
+from morrowcast.operators.frames import derive, summarise, type_of
 from morrowcast.operators.skew import top_rows
 
 _LONG = np.iinfo(np.int64)
 _BISECTION_STEPS = 3
+# Queries are scored in groups of this many, and routed against this many shards at once.
+_QUERIES_AT_ONCE, _SHARDS_AT_ONCE = 512, 1024
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
+_LARGEST_TERM = (
+    "if(double(array_max(vector)) + array_min(vector) < 0, "
+    "-array_position(vector, array_min(vector)), coalesce(array_position(vector, array_max(vector)), 0))"
+)
 
 
 def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
@@ -33,68 +46,109 @@ def quantise(rows: DataFrame, id_column: str, vector_column: str, scale: float)
     return derive(usable, vector=f"transform(vector, x -> floor({literal(float(scale))} * double(x)))")
 
 
-def build_index(vectors: DataFrame, block_size: int = 16, shard_size: int = 16_384) -> DataFrame:
-    """Index every row of ``quantise``. One row per block: its ``shard``, ``ids``, ``forward`` index and ``maxima``.
+class Index(NamedTuple):
+    """``blocks`` have their ``shard``, ``ids``, ``forward`` index and ``maxima``, and ``shards`` their own ``maxima``.
 
-    Shards are dealt by row number, so they hold about ``shard_size`` rows even if ids or vectors repeat.
+    ``homes`` has the ``first`` and ``last`` shard of the rows whose largest term is ``term``.
     """
+
+    blocks: DataFrame
+    shards: DataFrame
+    homes: DataFrame
+
+
+def build_index(vectors: DataFrame, block_size: int = 16, shard_size: int = 16_384) -> Index:
+    """Index every row of ``quantise``. Shards are ranges of ``shard_size`` rows, even if ids or vectors repeat."""
     require_integer("block_size", block_size, 1)
     require_integer("shard_size", shard_size, 1)
-    rows = numbered(vectors.select("id", "vector"))
-    shards = rows.count() // shard_size + 1
+    rows = _narrowed(numbered(vectors.selectExpr("id", "vector", f"{_LARGEST_TERM} AS term")))
+    dealt = derive(running_totals(rows, ["term", "serial"], shard="1"), shard=f"(shard - 1) DIV {shard_size}")
+    lists = type_of(rows, "vector")
 
     def index_shard(shard: pa.Table) -> pa.Table:
-        matrix = _matrix(shard["vector"])
+        matrix = _matrix(shard["vector"]).astype(shard["vector"].type.value_type.to_pandas_dtype())
         order = _similar_together(matrix, np.arange(len(matrix)), block_size)
         sizes = np.diff(np.arange(0, len(order), block_size), append=len(order))
         forward = matrix[np.pad(order, (0, -len(order) % block_size), "edge")].reshape(len(sizes), block_size, -1)
+        maxima = np.hstack([forward.max(axis=1), -forward.min(axis=1)])
         return pa.table(
             {
                 "shard": shard["shard"][: len(sizes)],
                 "ids": Ragged(shard["id"].to_numpy()[order], sizes).to_arrow(),
                 "forward": nested_lists(forward.reshape(len(sizes), -1)),
-                "maxima": nested_lists(np.hstack([forward.max(axis=1), -forward.min(axis=1)])),
+                "maxima": nested_lists(maxima),
+                "overall": nested_lists(maxima.max(axis=0)[None]).take([0] + [None] * (len(sizes) - 1)),
             }
         )
 
-    dealt = derive(rows, shard=f"pmod(xxhash64(serial), {shards})").groupBy("shard")
-    return stored(
-        dealt.applyInArrow(index_shard, "shard long, ids array<long>, forward array<long>, maxima array<long>")
+    schema = f"shard long, ids array<long>, forward {lists}, maxima {lists}, overall {lists}"
+    blocks = stored(dealt.groupBy("shard").applyInArrow(index_shard, schema))
+    return Index(
+        blocks.drop("overall"),
+        blocks.where("overall IS NOT NULL").selectExpr("shard", "overall AS maxima"),
+        stored(summarise(dealt, ["term"], first="min(shard)", last="max(shard)")),
     )
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 1024, skip_own_id: bool = True) -> DataFrame:
+def search(index: Index, queries: DataFrame, k: int, batch_size: int = 16_384, skip_own_id: bool = True) -> DataFrame:
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
-    Queries are rows of ``quantise``. Batches of them meet every shard in a task of their own, so
+    Queries are rows of ``quantise``. A task gets one shard and about ``batch_size`` of its visitors, so
     neither side is broadcast. Ties go to the smaller id. Shorter vectors are filled up with zeros, and a
     score beyond 64 bits is held at that limit. A repeated indexed row is found once per repeat; a
     repeated query is answered once, and different queries under one id share one ranking.
     """
     require_integer("k", k, 1)
     require_integer("batch_size", batch_size, 1)
-    queries = stored(queries.select("id", "vector").distinct())
-    batches = queries.count() // batch_size + 1
-    shards = (summarise(index, [], last="max(shard)").first().last or 0) + 1
+
+    def visit(visitors: DataFrame) -> DataFrame:
+        loads = stored(summarise(visitors, ["shard"], batches=f"ceil(count(*) / {batch_size})"))
+        tasks = min(2 * (loads.groupBy().sum("batches").first()[0] or 1), _shuffle_tasks(loads))
+        asked = derive(visitors.join(loads, "shard"), batch="pmod(hash(id, vector), batches)").drop("batches")
+        blocks = derive(index.blocks.join(loads, "shard"), batch="explode(sequence(0L, batches - 1))").drop("batches")
+        asked, blocks = (own.repartition(tasks, "shard", "batch").groupBy("shard", "batch") for own in (asked, blocks))
+        return asked.cogroup(blocks).applyInArrow(search_tile, "query_id long, id long, score long")
 
     def search_tile(asked: pa.Table, blocks: pa.Table) -> pa.Table:
-        return search_blocks(asked, blocks, k, skip_own_id)[0]
+        return pa.concat_tables(search_blocks(some, blocks, k, skip_own_id)[0] for some in _in_groups(asked))
+
+    queries = _narrowed(stored(queries.selectExpr("id", "vector", f"{_LARGEST_TERM} AS term").distinct()))
+    home = "coalesce(first + pmod(xxhash64(id), last - first + 1), 0)"
+    at_home = queries.join(index.homes, "term", "left").selectExpr("id", "vector", f"{home} AS shard")
+    near = stored(visit(derive(at_home, least=f"{_LONG.min}L")))
+    bars = summarise(near, ["query_id AS id"], least=f"if(count(*) >= {k}, min(score), NULL)")
+    barred = derive(at_home.join(bars, "id", "left"), least=f"coalesce(least, {_LONG.min}L)")
+    found = near.union(visit(route(stored(barred), index.shards)))
+    return top_rows(found, ["query_id"], "score DESC, id", k, "rank").select("query_id", "rank", "id", "score")
+
+
+def route(queries: DataFrame, shards: DataFrame) -> DataFrame:
+    """Each query once for every ``shard`` but its own whose summed term maxima reach its ``least`` score."""
+    batches, groups = queries.count() // _QUERIES_AT_ONCE + 1, shards.count() // _SHARDS_AT_ONCE + 1
 
-    def tiles(rows: DataFrame):
-        most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartition(min(2 * batches * shards, most), "batch", "shard").groupBy("batch", "shard")
+    def choose(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        numbers, reached = offered["shard"].to_numpy(), np.zeros((len(asked), len(offered)), bool)
+        widths = Ragged.of(offered["maxima"]).lengths // 2
+        for width in np.unique(widths) if len(asked) else ():
+            alike = widths == width
+            bounds, _ = _bounds(_matrix(asked["vector"], width), _matrix(offered["maxima"].filter(alike)))
+            reached[:, alike] = bounds >= asked["least"].to_numpy()[:, None]
+        reached &= numbers != asked["shard"].to_numpy()[:, None]
+        visits = Ragged(numbers[np.nonzero(reached)[1]], reached.sum(axis=1)).to_arrow()
+        return asked.select(["id", "vector", "least"]).append_column("shards", visits)
 
     asked = queries.selectExpr(
-        "*", f"pmod(xxhash64(id, vector), {batches}) AS batch", f"explode(sequence(0L, {shards - 1})) AS shard"
+        "*", f"pmod(xxhash64(id, vector), {batches}) AS batch", f"explode(sequence(0L, {groups - 1})) AS part"
     )
-    blocks = index.selectExpr("*", f"explode(sequence(0L, {batches - 1})) AS batch")
-    found = tiles(asked).cogroup(tiles(blocks)).applyInArrow(search_tile, "query_id long, id long, score long")
-    return top_rows(found, ["query_id"], "score DESC, id", k, "rank").select("query_id", "rank", "id", "score")
+    offered = shards.selectExpr("*", f"shard % {groups} AS part", f"explode(sequence(0L, {batches - 1})) AS batch")
+    schema = f"id long, vector {type_of(queries, 'vector')}, least long, shards array<long>"
+    chosen = asked.groupBy("batch", "part").cogroup(offered.groupBy("batch", "part")).applyInArrow(choose, schema)
+    return chosen.selectExpr("id", "vector", "least", "explode(shards) AS shard")
 
 
 def search_blocks(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool) -> tuple[pa.Table, int]:
-    """Some queries' best rows within one shard's blocks, and the number of blocks that were scored for them."""
-    best = _Best(len(queries), k)
+    """Some queries' best rows in one shard, down to their ``least`` score, and how many blocks were scored for them."""
+    best = _Best(queries["least"].to_numpy(), k)
     query_ids, scored = queries["id"].to_numpy(), 0
     if not len(queries) or not len(blocks):
         return best.table(query_ids), scored
@@ -104,14 +158,12 @@ def search_blocks(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool
     weights, forward = _matrix(queries["vector"], width), _matrix(blocks["forward"]).reshape(len(blocks), -1, width)
     ids = _matrix(blocks["ids"], forward.shape[1])
     is_row = np.arange(ids.shape[1]) < Ragged.of(blocks["ids"]).lengths[:, None]
-    largest = width * max(int(np.abs(weights).max()), 1) * max(int(np.abs(maxima).max()), 1)
-    exact = np.int32 if largest < 2**31 else np.int64 if largest < 2**63 else object
+    bounds, exact = _bounds(weights, maxima)
     weights, forward = weights.astype(exact), forward.astype(exact)
 
-    bounds = _as_long(np.maximum(np.hstack([weights, -weights]), 0) @ maxima.astype(exact).T)
     active = np.arange(len(queries))
     for next_blocks in np.argsort(bounds, axis=1).T[::-1]:
-        active = active[bounds[active, next_blocks[active]] >= best.scores[active, -1]]
+        active = active[bounds[active, next_blocks[active]] >= best.bars(active)]
         if not len(active):
             break
         chosen = next_blocks[active]
@@ -125,11 +177,16 @@ def search_blocks(queries: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool
 class _Best:
     """Each query's best rows so far, in order. The least 64-bit number marks an empty place."""
 
-    def __init__(self, queries: int, k: int) -> None:
-        self.scores, self.ids = np.full((queries, k), _LONG.min), np.zeros((queries, k), np.int64)
+    def __init__(self, least: np.ndarray, k: int) -> None:
+        self.least = least
+        self.scores, self.ids = np.full((len(least), k), _LONG.min), np.zeros((len(least), k), np.int64)
+
+    def bars(self, queries: np.ndarray) -> np.ndarray:
+        """The scores that a row must reach to matter."""
+        return np.maximum(self.scores[queries, -1], self.least[queries])
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        improves = scores.max(axis=1) >= self.scores[queries, -1]
+        improves = scores.max(axis=1) >= self.bars(queries)
         queries = queries[improves]
         scores, ids = np.hstack([self.scores[queries], scores[improves]]), np.hstack([self.ids[queries], ids[improves]])
         order = np.lexsort((ids, ~scores))[:, : self.ids.shape[1]]
@@ -137,10 +194,32 @@ class _Best:
         self.ids[queries] = np.take_along_axis(ids, order, axis=1)
 
     def table(self, query_ids: np.ndarray) -> pa.Table:
-        filled = np.nonzero(self.scores > _LONG.min)
+        filled = np.nonzero((self.scores > _LONG.min) & (self.scores >= self.least[:, None]))
         return pa.table({"query_id": query_ids[filled[0]], "id": self.ids[filled], "score": self.scores[filled]})
 
 
+def _bounds(weights: np.ndarray, maxima: np.ndarray) -> tuple[np.ndarray, type]:
+    """The summed term maxima by query and row of ``maxima``, and the narrowest type that holds all such sums."""
+    largest = weights.shape[1] * max(int(np.abs(weights).max()), 1) * max(int(np.abs(maxima).max()), 1)
+    exact = np.int32 if largest < 2**31 else np.int64 if largest < 2**63 else object
+    return _as_long(np.maximum(np.hstack([weights, -weights]), 0).astype(exact) @ maxima.astype(exact).T), exact
+
+
+def _narrowed(rows: DataFrame) -> DataFrame:
+    """Stored rows with their vectors in the narrowest integer type that holds every component with either sign."""
+    largest = summarise(rows, [], size="max(greatest(array_max(vector), -double(array_min(vector))))").first().size
+    kind = next((kind for kind, bits in _INTEGER_BITS.items() if (largest or 0) < 2 ** (bits - 1)), "bigint")
+    return derive(rows, vector=f"cast(vector AS array<{kind}>)")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_groups(queries: pa.Table) -> Iterator[pa.Table]:
+    return (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, max(len(queries), 1), _QUERIES_AT_ONCE))
+
+
 def _as_long(values: np.ndarray) -> np.ndarray:
     return (np.clip(values, -_LONG.max, _LONG.max) if values.dtype == object else values).astype(np.int64)
 
@@ -149,7 +228,7 @@ def _matrix(lists: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Lists as rows, filled up with zeros or cut to ``width``, with values that can all be negated."""
     rows = Ragged.of(lists)
     matrix = np.zeros((len(lists), max(rows.lengths.max(), width or 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < rows.lengths[:, None]] = np.maximum(rows.values, -_LONG.max)
+    matrix[np.arange(matrix.shape[1]) < rows.lengths[:, None]] = np.maximum(rows.values.astype(np.int64), -_LONG.max)
     return matrix[:, :width]
 
 

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from morrowcast.llm import search as searching
 from morrowcast.llm.queries import nearest_vectors
 from morrowcast.llm.queries_sql import NEAREST_VECTORS
 from morrowcast.llm.search import build_index, quantise, search, search_blocks
@@ -41,15 +42,30 @@ def test_search_equals_brute_force_across_shards_and_batches(spark, k):
     assert_same_rows(rows_of(found), list(plain_search(rows, k)))
 
 
-def test_most_blocks_of_clustered_vectors_are_never_scored(spark):
+def clustered_rows() -> list[tuple[int, list[float]]]:
     random = np.random.default_rng(1)
     points = np.repeat(np.eye(16), 64, axis=0) + random.normal(0, 0.02, (1024, 16))
-    vectors = vectors_of(spark, list(enumerate(random.permutation(points).tolist())))
-    queries, blocks = vectors.where("id < 20").toArrow(), build_index(vectors).toArrow()
+    return list(enumerate(random.permutation(points).tolist()))
+
+
+def test_most_blocks_of_clustered_vectors_are_never_scored(spark):
+    vectors = vectors_of(spark, clustered_rows())
+    queries = vectors.where("id < 20").selectExpr("*", "-1000000L AS least").toArrow()
+    blocks = build_index(vectors).blocks.toArrow()
     found, scored = search_blocks(queries, blocks, 5, skip_own_id=True)
     assert len(found) == 100 and scored < 0.25 * len(queries) * len(blocks)
 
 
+def test_queries_skip_most_shards_of_clustered_vectors(spark, monkeypatch):
+    visits, route = [], searching.route
+    monkeypatch.setattr(searching, "route", lambda *tables: visits.append(route(*tables)) or visits[0])
+    vectors = vectors_of(spark, clustered_rows())
+    index, queries = build_index(vectors, shard_size=32), vectors.where("id % 5 = 0")
+    assert_same_rows(rows_of(search(index, queries, 5)), list(plain_search(clustered_rows(), 5)))
+    assert index.shards.count() == 32 and visits[0].count() == queries.count()
+    assert dict(index.blocks.dtypes)["forward"] == "array<tinyint>"
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_is_found_without_other_rows(spark, rows):
     vectors = vectors_of(spark, rows)

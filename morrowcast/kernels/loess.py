@@ -24,6 +24,15 @@ class LoessSettings(NamedTuple):
     inner_passes: int = 5
     robust_passes: int = 0
 
+    @property
+    def halo(self) -> int:
+        """The farthest that a value sways the decomposition, unless robust passes bring in the whole series' median.
+
+        Each smoother of each pass adds half its window. At a series' end, one of them reads a whole window.
+        """
+        halves = self.season * (self.seasonal_window // 2 + 1), self.low_pass_window // 2, self.trend_window // 2
+        return self.inner_passes * (sum(halves) + self.season) + max(halves)
+
 
 def _local_fits(starts, lengths, places, window: int, degree: int, trust: np.ndarray) -> Callable:
     """A smoother whose output i is the fit at ``places[i]`` of the stretch ``starts[i], lengths[i]``."""

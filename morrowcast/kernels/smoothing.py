@@ -59,13 +59,15 @@ def _smooth(values: pa.Array, start_level: pa.Array, choose) -> pa.Array:
     return structs(**dict(zip(_FIELDS, fits.T)))
 
 
-def fit_smoothing(trend: str | None = "add", dampings: tuple[float, ...] = (1.0,)):
-    """A Spark function from values and a starting level to the parameters of least squared error.
-
-    It tries alpha and beta in tenths, then in fortieths around the best pair.
-    """
+def search_grids(trend: str | None, dampings: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``PARAMETERS`` to try first, with alpha and beta in tenths, and the steps in fortieths from the best."""
     coarse = np.array(list(itertools.product(_COARSE, _COARSE if trend else [0], dampings)))
-    fine = np.array(list(itertools.product(_FINE, _FINE if trend else [0], [0])))
+    return coarse, np.array(list(itertools.product(_FINE, _FINE if trend else [0], [0])))
+
+
+def fit_smoothing(trend: str | None = "add", dampings: tuple[float, ...] = (1.0,)):
+    """A Spark function from values and a starting level to the ``search_grids`` parameters of least squared error."""
+    coarse, fine = search_grids(trend, dampings)
 
     def search(series: Ragged, start: np.ndarray, rows: np.ndarray) -> np.ndarray:
         rough = _best_of(series, start, np.tile(coarse, (len(rows), 1, 1)), trend)
@@ -89,7 +91,7 @@ def apply_smoothing(trend: str | None = "add"):
     return smoothing_state
 
 
-def _transfers(deviations: Ragged, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _transfers(deviations: Ragged, alpha, beta, damping) -> tuple[np.ndarray, np.ndarray]:
     """The ``move`` and ``cost`` of blocks that are sorted by falling length, by block and candidate.
 
     Three recursions run side by side: from a unit level and from a unit slope without data, and over the
@@ -102,6 +104,7 @@ def _transfers(deviations: Ragged, alpha: np.ndarray, beta: np.ndarray) -> tuple
         while deviations.lengths[unfinished - 1] <= place:
             unfinished -= 1
         state = move[:, :, :unfinished]
+        state[1] *= damping[:unfinished]
         state[0] += state[1]
         error = -state[0]
         error[2] += observed[:unfinished, None]
@@ -114,20 +117,23 @@ def _transfers(deviations: Ragged, alpha: np.ndarray, beta: np.ndarray) -> tuple
 
 
 def block_transfers():
-    """A Spark function from a block's values and equally many [alpha, beta] per row to an ``operators.scan`` transfer each."""
+    """A Spark function from a block's values and its candidates to an ``operators.scan`` transfer for each of them.
+
+    Every row has equally many candidates. They are [alpha, beta], or [alpha, beta, damping].
+    """
     transfer = "struct<origin: double, move: array<double>, cost: array<double>>"
 
-    @F.arrow_udf(f"array<struct<alpha: double, beta: double, transfer: {transfer}>>")
+    @F.arrow_udf(f"array<struct<alpha: double, beta: double, damping: double, transfer: {transfer}>>")
     def smoothing_transfers(values: pa.Array, candidates: pa.Array) -> pa.Array:
-        blocks = Ragged.of(values)
-        alpha, beta = np.moveaxis(Ragged.of(candidates.flatten()).values.reshape(len(values), -1, 2), -1, 0)
-        origins, count = blocks.values[blocks.starts], alpha.shape[1]
-        move, cost = np.empty((alpha.size, 6)), np.empty((alpha.size, 9))
-        for rows in np.array_split(np.argsort(-blocks.lengths), min(alpha.size // _STATES_PER_STEP + 1, len(values))):
+        blocks, count = Ragged.of(values), len(candidates[0])
+        given = np.moveaxis(Ragged.of(candidates.flatten()).values.reshape(len(values), count, -1), -1, 0)
+        given, origins = [*given, np.ones_like(given[0])][: len(PARAMETERS)], blocks.values[blocks.starts]
+        move, cost = np.empty((given[0].size, 6)), np.empty((given[0].size, 9))
+        for rows in np.array_split(np.argsort(-blocks.lengths), min(len(move) // _STATES_PER_STEP + 1, len(values))):
             own = (rows[:, None] * count + np.arange(count)).ravel()
-            move[own], cost[own] = _transfers(blocks.take(rows).minus(origins[rows]), alpha[rows], beta[rows])
+            move[own], cost[own] = _transfers(blocks.take(rows).minus(origins[rows]), *(part[rows] for part in given))
         transfers = structs(origin=np.repeat(origins, count), move=nested_lists(move), cost=nested_lists(cost))
-        results = structs(alpha=alpha.ravel(), beta=beta.ravel(), transfer=transfers)
+        results = structs(**dict(zip(PARAMETERS, map(np.ravel, given))), transfer=transfers)
         return Ragged(results, np.full(len(values), count)).to_arrow()
 
     return smoothing_transfers

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from morrowcast.errors import SettingsError, require_choice
 from morrowcast.functions.sql import literal, struct_of
 from morrowcast.kernels.sampling import draw_from_past
-from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, carried_columns
+from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, carried_columns, with_parameters
+from morrowcast.operators.blocks import are_blocks
 from morrowcast.operators.frames import derive, summarise
+from morrowcast.operators.skew import running_sum
 from morrowcast.runtime import spread
 
 # A running sum of weights may fall short of a level by this share through rounding alone.
 _ROUNDING = 1e-12
+# Of a series in blocks, the quantiles at every half percent are kept. Those bound every interval of whole percents.
+_KEPT_LEVELS = 200
 
 
 @dataclass(frozen=True)
@@ -46,20 +50,61 @@ class NPTS(Model):
         """One candidate for every phase, so this is also the distance between candidates."""
         return task.season if self.use_seasonal_model else 1
 
+    def reach(self, task: Task) -> int:
+        return 1
+
     def _with_kernel(self, records: DataFrame, task: Task) -> DataFrame:
         """Add ``cycle``, the distance between candidates, and ``rate``, the growth of the log weight."""
         steepness = float(self.exp_kernel_weights) if self.kernel_type == "exponential" else 0.0
+        length = "series_length" if are_blocks(records) else "size(target_values)"
         return derive(
             self.long_enough(records, task),
             cycle=str(self.min_length(task)),
-            rate=f"{literal(steepness)} / (size(target_values) + {task.horizon})",
+            rate=f"{literal(steepness)} / ({length} + {task.horizon})",
         )
 
-    def forecast(self, records: DataFrame, fitted: None, task: Task, levels: Sequence[float]) -> DataFrame:
-        """The exact weighted quantiles, which sampling only approaches.
+    def fit(self, records: DataFrame, task: Task) -> DataFrame | None:
+        """Nothing for whole records. For those in blocks, the mean and the exact quantiles of each of their ``phases``.
 
-        Whole records are shuffled; the sort of their points and both aggregations then stay local.
+        A phase's weights form a geometric series, so each is divided by their sum in place. Equal values are
+        combined, and the rest is sorted over as many tasks as it needs.
         """
+        if not are_blocks(records):
+            return None
+        points = self._with_kernel(records, task).selectExpr("*", "posexplode(target_values) AS (place, value)")
+        aged = derive(points.where("place >= overlap"), age="series_length - 1 - first_index - place")
+        count, decay = "ceil((series_length - age % cycle) / cycle)", "-rate * cycle"
+        weight = f"exp({decay} * (age DIV cycle)) * if(rate = 0, 1 / {count}, expm1({decay}) / expm1({decay} * {count}))"
+        phase = [*RECORD_KEY, "ahead"]
+        values = summarise(derive(aged, ahead="cycle - 1 - age % cycle"), [*phase, "value"], weight=f"sum({weight})")
+        reached = f"floor(share * {literal(_KEPT_LEVELS / (1 - _ROUNDING))}) AS reached"
+        sums = {"low": "min(value)", "high": "max(value)", "moment": "sum(value * weight)", "weight": "sum(weight)"}
+        steps = summarise(running_sum(values, phase, ["value"], "weight", "share"), [*phase, reached], **sums)
+        mean = "least(greatest(sum(moment) / sum(weight), min(low)), max(high))"
+        by_phase = summarise(steps, phase, mean=mean, steps="sort_array(collect_list(struct(reached, low)))")
+        levels = "int(step.reached - coalesce(get(steps, place - 1).reached, -1))"
+        quantiles = f"flatten(transform(steps, (step, place) -> array_repeat(step.low, {levels}))) AS quantiles"
+        return summarise(by_phase, RECORD_KEY, phases=f"sort_array(collect_list(struct(ahead, mean, {quantiles})))")
+
+    def follow(self, records: DataFrame, fitted: DataFrame | None, task: Task) -> DataFrame | None:
+        return self.fit(records, task)
+
+    def forecast(self, records: DataFrame, fitted: DataFrame | None, task: Task, levels: Sequence[float]) -> DataFrame:
+        """The exact weighted quantiles, which sampling only approaches."""
+
+        def cycled(field: str) -> str:
+            return f"transform(sequence(0, {task.horizon - 1}), ahead -> phases[ahead % size(phases)].{field})"
+
+        if fitted is None:
+            return as_forecasts(self._with_phases(records, task, levels), records, cycled("mean"), cycled("quantiles"))
+        kept = [round(level * _KEPT_LEVELS) for level in levels]
+        if [step / _KEPT_LEVELS for step in kept] != [round(level, 12) for level in levels]:
+            raise SettingsError(f"For series in blocks, NPTS has quantiles at every half percent only, not {levels}.")
+        quantiles = f"transform({cycled('quantiles')}, own -> transform({literal(kept)}, step -> own[step]))"
+        return as_forecasts(with_parameters(records, fitted, task), records, cycled("mean"), quantiles)
+
+    def _with_phases(self, records: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
+        """Whole records are shuffled; the sort of their points and both aggregations then stay local."""
         others = [name for name in carried_columns(records) if name not in RECORD_KEY]
         points = self._with_kernel(spread(records, "series"), task).selectExpr(
             "*", "size(target_values) AS known", "posexplode(target_values) AS (place, value)"
@@ -83,12 +128,7 @@ class NPTS(Model):
         }
         by_phase = summarise(derive(past, share=share), [*RECORD_KEY, "ahead"], summary=struct_of(summary))
         by_record = summarise(by_phase, RECORD_KEY, phases="sort_array(collect_list(summary))")
-
-        def cycled(field: str) -> str:
-            return f"transform(sequence(0, {task.horizon - 1}), ahead -> phases[ahead % size(phases)].{field})"
-
-        whole = derive(by_record, **{name: f"phases[0].others.{name}" for name in others})
-        return as_forecasts(whole, records, cycled("mean"), cycled("quantiles"))
+        return derive(by_record, **{name: f"phases[0].others.{name}" for name in others})
 
     def sample(self, records: DataFrame, task: Task, count: int = 100, seed: int = 0) -> DataFrame:
         """Like ``forecast``, but with ``samples``: ``count`` independent draws for each future period.

@@ -1,4 +1,8 @@
-"""Take each series' seasonal pattern out, forecast the rest, and put the pattern back."""
+"""Take each series' seasonal pattern out, forecast the rest, and put the pattern back.
+
+A series may come in blocks. Each is then decomposed with a halo of its neighbours' values, which gives just
+what the whole series would, and the smoothing is folded from the blocks (see ``operators.scan``).
+"""
 
 from __future__ import annotations
 
@@ -14,16 +18,20 @@ from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal
 from morrowcast.kernels.loess import LoessSettings
-from morrowcast.kernels.smoothing import PARAMETERS, apply_smoothing, fit_smoothing
+from morrowcast.kernels.smoothing import PARAMETERS, apply_smoothing, block_transfers, fit_smoothing, search_grids
 from morrowcast.models.arima import AutoARIMA
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, with_parameters
 from morrowcast.models.smoothing import damped_steps, smoothing_deviations
+from morrowcast.operators.blocks import are_blocks, join_in_parts, without_halos
 from morrowcast.operators.decomposition import loess_decomposition
-from morrowcast.operators.frames import derive_once
+from morrowcast.operators.frames import derive, derive_once, summarise
+from morrowcast.operators.scan import fold_transfers
 from morrowcast.operators.validation import NOT_POSITIVE
 from morrowcast.runtime import spread
+from morrowcast.sources.tables import materialise
 
 _DAMPINGS = (0.8, 0.9, 0.98)
+_STATE = ("final_level", "final_slope")
 _STARTING_PERIODS = 10
 _STARTING_LEVEL = arrays.mean(f"slice(target_values, 1, {_STARTING_PERIODS})")
 
@@ -61,22 +69,61 @@ class TrendSmoothing:
 
     def fit(self, records: DataFrame, task: Task, starting_level: str | None = None) -> DataFrame:
         """One row per record: the parameters of least squared error, and the final level and slope."""
-        search = fit_smoothing(self.trend, _DAMPINGS if self.damped_trend else (1.0,))
-        fits = records.withColumn("fit", search("target_values", F.expr(starting_level or self.starting_level)))
+        dampings, level = _DAMPINGS if self.damped_trend else (1.0,), starting_level or self.starting_level
+        if are_blocks(records):
+            return self._fit_blocks(_from_level(records, level), dampings)
+        fits = records.withColumn("fit", fit_smoothing(self.trend, dampings)("target_values", F.expr(level)))
         return fits.selectExpr(*RECORD_KEY, "bigint(size(target_values)) AS period_count", "fit.*")
 
+    def _fit_blocks(self, blocks: DataFrame, dampings: tuple[float, ...]) -> DataFrame:
+        coarse, steps = (literal(grid.tolist()) for grid in search_grids(self.trend, dampings))
+        blocks = spread(materialise(blocks, "adjusted"), *RECORD_KEY, "first_index")
+        rough = materialise(_best_folded(blocks, coarse).select(*RECORD_KEY, "period_count", *PARAMETERS), "rough-fits")
+        near = f"zip_with(array({', '.join(PARAMETERS)}), step, (own, change) -> least(greatest(own + change, 0), 1))"
+        return _best_folded(join_in_parts(blocks, rough, RECORD_KEY), f"transform({steps}, step -> {near})")
+
+    def follow(self, blocks: DataFrame, fitted: DataFrame) -> DataFrame:
+        """The ``fitted`` parameters, with the ``state`` that they reach at the end of other blocks."""
+        lengths = summarise(blocks, RECORD_KEY, period_count="max(series_length)")
+        given = materialise(fitted.select(*RECORD_KEY, *PARAMETERS).join(lengths, RECORD_KEY), "parameters")
+        joined = join_in_parts(_from_level(blocks, self.starting_level), given, RECORD_KEY)
+        states = _best_folded(joined, f"array(array({', '.join(PARAMETERS)}))").select(*RECORD_KEY, "state")
+        return fitted.drop("state").join(states, RECORD_KEY)
+
     def with_paths(self, rows: DataFrame, task: Task) -> DataFrame:
-        """Add the arrays ``mean`` and ``deviation`` to records that are joined with their parameters."""
-        state = apply_smoothing(self.trend)("target_values", F.expr(self.starting_level), F.struct(*PARAMETERS))
+        """Add the arrays ``mean`` and ``deviation`` to records that are joined with their parameters.
+
+        A whole record is smoothed anew. The tail of one in blocks comes with the ``state`` that they were folded to.
+        """
+        if "state" not in rows.columns:
+            state = apply_smoothing(self.trend)("target_values", F.expr(self.starting_level), F.struct(*PARAMETERS))
+            rows = rows.withColumn("state", state)
         path = "{0} * pow({1}, {2})" if self.trend == "mul" else "{0} + {1} * {2}"
         value = path.format("state.final_level", "state.final_slope", damped_steps("ahead"))
         return derive_once(
-            rows.withColumn("state", state),
+            rows,
             mean=f"transform(sequence(1, {task.horizon}), ahead -> {value})",
             deviation=smoothing_deviations(task.horizon),
         )
 
 
+def _from_level(blocks: DataFrame, level: str) -> DataFrame:
+    """Put the starting level before each series. A fold starts from there, and that value adds no error."""
+    return derive(blocks, target_values=f"if(first_index = 0, array_prepend(target_values, {level}), target_values)")
+
+
+def _best_folded(blocks: DataFrame, candidates: str) -> DataFrame:
+    """Per record, the first of the ``candidates`` with the least squared error, and its final ``state``."""
+    transfers = block_transfers()("target_values", F.expr(candidates))
+    summaries = blocks.withColumn("transfers", transfers).selectExpr(
+        *RECORD_KEY, "series_length AS period_count", "first_index AS start", "posexplode(transfers) AS (turn, own)"
+    )
+    states = fold_transfers(summaries.select("*", "own.*"), [*RECORD_KEY, "period_count", "turn", *PARAMETERS])
+    fields = ", ".join([*PARAMETERS, *_STATE, "sse", f"struct({', '.join(_STATE)}) AS state"])
+    best = summarise(states, [*RECORD_KEY, "period_count"], best=f"min_by(struct({fields}), struct(sse, turn))")
+    return best.select(*RECORD_KEY, "period_count", "best.*")
+
+
 _ADJUSTED_MODELS = {"ETSModel": TrendSmoothing, "ARIMA": AutoARIMA}
 
 
@@ -130,6 +177,12 @@ class SeasonalTrend(Model):
         adjusted = self.adjusted_model()
         return max(2 * task.season, adjusted.min_length(replace(task, season=1)) if isinstance(adjusted, Model) else 1)
 
+    def reach(self, task: Task) -> int | None:
+        """Blocks serve as long as every step is linear: without robust passes, ARIMA or a multiplicative trend."""
+        if self.robust or self.model == "ARIMA" or self.model_kwargs.get("trend") == "mul":
+            return None
+        return 2 * self.loess_settings(task.season).halo
+
     def loess_settings(self, season: int) -> LoessSettings:
         passes = {"inner_passes": 2, "robust_passes": 15} if self.robust else {}
         trend = self.trend or _odd_above(1.5 * season / (1 - 1.5 / self.seasonal))
@@ -153,7 +206,18 @@ class SeasonalTrend(Model):
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """The adjusted series' model. The decomposition has no parameters, and follows any history."""
-        return self.adjusted_model().fit(self.adjusted(spread(records, *RECORD_KEY), task), replace(task, season=1))
+        return self.adjusted_model().fit(self._adjusted_stretches(records, task), replace(task, season=1))
+
+    def follow(self, records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
+        if not are_blocks(records):
+            return fitted.drop("state")
+        return self.adjusted_model().follow(materialise(self._adjusted_stretches(records, task), "adjusted"), fitted)
+
+    def _adjusted_stretches(self, records: DataFrame, task: Task) -> DataFrame:
+        if not are_blocks(records):
+            return self.adjusted(spread(records, *RECORD_KEY), task)
+        adjusted = self.adjusted(spread(records, *RECORD_KEY, "first_index"), task)
+        return without_halos(adjusted, self.loess_settings(task.season).halo)
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         paths = self.with_paths(self.adjusted(with_parameters(records, fitted, task), task), task)

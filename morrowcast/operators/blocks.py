@@ -120,9 +120,13 @@ def join_in_parts(
     return derive(blocks, _part=part(place)).join(copies, [*keys, "_part"]).drop("_part")
 
 
+def are_blocks(rows: DataFrame) -> bool:
+    return "first_index" in rows.columns
+
+
 def as_blocks(rows: DataFrame) -> DataFrame:
     """Whole series or records as one block each. Blocks stay as they are."""
-    if "first_index" in rows.columns:
+    if are_blocks(rows):
         return rows
     values = "target_values" if "target_values" in rows.columns else "points"
     return derive(rows, first_index="0L", overlap="0", series_length=f"bigint(size({values}))")
@@ -134,6 +138,26 @@ def own_points(blocks: DataFrame, condition: str = "true") -> DataFrame:
     return as_blocks(blocks).selectExpr("series", f"filter(points, (p, place) -> place >= overlap AND ({wanted})) AS points")
 
 
+def without_halos(records: DataFrame, halo: int) -> DataFrame:
+    """Cut blocks that overlap by two halos down to the values that are a ``halo`` away from every seam.
+
+    That suits a filter which looks both ways. The blocks then meet without overlap, and the first one of a
+    series has a halo of values at least, unless the series is shorter.
+    """
+
+    def seam(index: str) -> str:
+        return f"if({index} < {2 * halo}, 0, {index} - {halo})"
+
+    end = "(first_index + size(target_values))"
+    ranged = derive(records, _start=seam(OWN_START), _stop=f"if({end} = series_length, series_length, {seam(end)})")
+    return derive_once(
+        ranged.where("_start < _stop"),
+        target_values="slice(target_values, int(_start - first_index) + 1, int(_stop - _start))",
+        first_index="_start",
+        overlap="0",
+    ).select(*RECORD_KEY, *BLOCK_COLUMNS, "target_values")
+
+
 def block_records(blocks: DataFrame, spec: SeriesSpec, cuts: Sequence[int] = (0,)) -> DataFrame:
     """The blocks as records, once for each target and cut, without their series' last ``cut`` periods."""
     records = series_records(as_blocks(blocks), spec, *BLOCK_COLUMNS)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from morrowcast.functions.sql import is_in, partition_by, quote_all
+from morrowcast.functions.sql import is_in, partition_by, quote, quote_all
 from morrowcast.operators.frames import derive, summarise
 from morrowcast.runtime import estimated_bytes
 from morrowcast.sources.tables import materialise
@@ -98,18 +98,24 @@ def rank_descending(rows: DataFrame, key: str, value: str, bucket: str, rank: st
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
-    """Count each key's rows from 0 in the ``order`` of some columns, without one task per key.
+    """Count each key's rows from 0 in the ``order`` of some columns, without one task per key."""
+    return derive(running_sum(rows, keys, order, "1L", number), **{number: f"{quote(number)} - 1"})
 
-    Rows are range-partitioned, and stored so that they keep their ranges. They are numbered within those,
-    and only the ranges' sizes are accumulated per key.
+
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, total: str) -> DataFrame:
+    """Sum a positive ``value`` over each key's rows up to and including this one, in the ``order`` of some columns.
+
+    Rows are range-partitioned, and stored so that they keep their ranges. They are summed within those,
+    and only the ranges' totals are accumulated per key.
     """
     keys, order, within = list(keys), ", ".join(quote_all(order)), partition_by(["_range", *keys])
     ranged = rows.repartitionByRange(*quote_all(keys), F.expr(f"struct({order})"))
     ranged = materialise(derive(ranged, _range="spark_partition_id()"), "ranges")
     # Only the key that a range begins with can have rows in earlier ones.
     key = f"struct({', '.join(['true', *quote_all(keys)])})"
-    sizes = summarise(ranged, ["_range", f"{key} AS _key"], _rows="count(*)")
-    ahead = sizes.selectExpr("_range", "_key", "sum(_rows) OVER (PARTITION BY _key ORDER BY _range) - _rows AS _ahead")
+    sums = summarise(ranged, ["_range", f"{key} AS _key"], _sum=f"sum({value})")
+    earlier = "PARTITION BY _key ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ahead = sums.selectExpr("_range", "_key", f"sum(_sum) OVER ({earlier}) AS _ahead")
     continued = ranged.join(F.broadcast(ahead.where("_ahead > 0")), "_range", "left")
-    counted = f"if(_key <=> {key}, _ahead, 0) + row_number() OVER ({within} ORDER BY {order}) - 1"
-    return derive(continued, **{number: counted}).drop("_range", "_key", "_ahead")
+    summed = f"if(_key <=> {key}, _ahead, 0) + sum({value}) OVER ({within} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return derive(continued, **{total: summed}).drop("_range", "_key", "_ahead")

@@ -2,20 +2,29 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from morrowcast import ForecastSettings, SeriesSpec, SettingsError, TrainingSettings, predict, train_evaluate
 from morrowcast.kernels.smoothing import block_transfers
-from morrowcast.models import FeedForward, SeasonalNaive, SeasonalSmoothing, Task
-from morrowcast.operators.blocks import BlockedHistory, Blocking, block_records, own_points, seasonal_errors
+from morrowcast.models import NPTS, FeedForward, SeasonalNaive, SeasonalSmoothing, SeasonalTrend, Task
+from morrowcast.operators.blocks import (
+    BlockedHistory,
+    Blocking,
+    block_records,
+    own_points,
+    seasonal_errors,
+    without_halos,
+)
 from morrowcast.operators.frames import derive
 from morrowcast.operators.metrics import seasonal_error
 from morrowcast.operators.scan import fold_transfers
-from morrowcast.operators.series import accepted, hold_out, pack_series, series_records, unpack_series
+from morrowcast.operators.series import RECORD_KEY, accepted, hold_out, pack_series, series_records, unpack_series
 from morrowcast.operators.skew import number_rows
 from morrowcast.operators.windows import covering_windows
+from morrowcast.plans.packing import Packed, pack_history
 from morrowcast.runtime import checkpoint, run_together
 from tests.builders import NAN, SALES, SALES_SCHEMA, at, by_shop, frame, records, sales, sales_rows, weekly_series
 from tests.compare import assert_same_rows, rows_of
@@ -74,11 +83,57 @@ def test_smoothing_chooses_the_best_tenths_and_continues_the_pattern(spark):
     assert found["flat"].quantiles == [[3] * 3] * 9
 
 
+@pytest.mark.parametrize(
+    "model",
+    [
+        SeasonalTrend(seasonal=5, seasonal_deg=1),
+        SeasonalTrend(seasonal=3, model_kwargs={"damped_trend": True}),
+        NPTS(exp_kernel_weights=20),
+        NPTS(use_seasonal_model=False, kernel_type="uniform"),
+    ],
+    ids=["trend", "damped", "recent", "uniform"],
+)
+def test_statistical_models_forecast_from_blocks_as_from_whole_series(spark, model):
+    session, random = spark.newSession(), np.random.default_rng(33)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    shops = {str(size): (weekly_series(random, size) + random.normal(size=size).cumsum()).round(1) for size in (40, 2_500)}
+    settings, levels = TrainingSettings(SALES, 9, [model]), (0.025, 0.5, 0.9)
+
+    def forecasts(block_length: int | None) -> list:
+        def packed(history) -> Packed:
+            series, blocks_of = pack_history(history, replace(settings, block_length=block_length), [9], 1)
+            blocks = blocks_of(series := checkpoint(accepted(series)))
+            return Packed(settings, series, blocks and checkpoint(blocks))
+
+        old, new = packed(sales(session, {shop: own[5:-12] for shop, own in shops.items()})), packed(sales(session, shops))
+        assert old.stretches.count() > (5 if block_length else 1)
+        fitted = model.fit(old.training_records([9]), settings.task)
+        fitted = fitted and checkpoint(fitted)
+        runs = (old, fitted), (new, model.follow(new.training_records([9]), fitted, settings.task))
+        found = [by_shop(model.forecast(own.tested_records([9]), given, settings.task, levels)) for own, given in runs]
+        return [np.column_stack([rows[shop].mean, rows[shop].quantiles]) for rows in found for shop in shops]
+
+    whole, blocked = run_together(session, [partial(forecasts, None), partial(forecasts, 300)])
+    assert np.array(blocked) == pytest.approx(np.array(whole), rel=1e-9)
+
+
+@pytest.mark.parametrize("first_size", [1, 5, 6, 7, 11, 12, 13, 20])
+def test_blocks_without_halos_hold_every_value_once(spark, first_size):
+    starts = [0, *range(first_size, 70, 20), 70]
+    rows = [(max(low - 12, 0), min(low, 12), list(range(max(low - 12, 0), high))) for low, high in pairwise(starts)]
+    blocks = frame(spark, "first_index long, overlap int, target_values array<int>", rows)
+    kept = without_halos(derive(blocks, series_length="70", **dict.fromkeys(RECORD_KEY, "0")), 6)
+    parts = sorted(row.target_values for row in kept.collect())
+    assert sum(parts, []) == list(range(70)) and len(parts[0]) >= 6
+
+
 def test_both_jobs_give_the_same_tables_in_blocks(spark, folder):
     random = np.random.default_rng(32)
     shops = {str(length): weekly_series(random, length) for length in (10, 40, 150)}
     history, newer = sales(spark, {shop: values[:-5] for shop, values in shops.items()}), sales(spark, shops)
     models = [SeasonalNaive(), SeasonalSmoothing(0.3, 0.1), FeedForward(epochs=1, context_length=7)]
+    models += [NPTS(), SeasonalTrend()]
     settings = TrainingSettings(SALES, 3, models, windows=2)
 
     def tables(block_length: int | None) -> list[list]:

@@ -67,10 +67,12 @@ def partition_by(names: Iterable[str]) -> str:
     return f"PARTITION BY {listed}" if listed else ""
 
 
-def sum_of(terms: Sequence[str]) -> str:
+def sum_of(terms: Sequence[str], operator: str = "+") -> str:
     """A sum written as a balanced tree. Spark's work on a chain of additions grows steeply with its depth."""
     middle = len(terms) // 2
-    return terms[0] if middle == 0 else f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
+    if middle == 0:
+        return terms[0]
+    return f"({sum_of(terms[:middle], operator)} {operator} {sum_of(terms[middle:], operator)})"
 
 
 def struct_of(fields: Mapping[str, str]) -> str:

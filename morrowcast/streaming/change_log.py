@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from morrowcast.functions.sql import is_in, partition_by, quote_all
+from morrowcast.errors import SettingsError
+from morrowcast.functions.sql import partition_by, quote_all, sum_of
 from morrowcast.operators.frames import derive, stack
-from morrowcast.runtime import cached
+from morrowcast.runtime import cached, estimated_bytes
 from morrowcast.sources.files import escape_glob
 from morrowcast.sources.tables import read_files, rebalanced, write_files
 from morrowcast.sources.versioned import Versions
@@ -20,6 +22,12 @@ Step = Callable[[DataFrame], DataFrame]
 
 COMPACTED_TOGETHER = 8
 _BOOKKEEPING = ("_place", "_version", "_exists")
+# Rows whose places agree in so many low bits are written together.
+_SHELF_BITS = 10
+# Pages are what a lookup reads or skips, so they are small: about four kilobytes over all columns.
+_PAGE_OPTIONS, _PAGE_BYTES = {"parquet.page.row.count.limit": 128}, 4096
+# A batch with more places than this scans the whole table for them.
+_PLACES_PER_SCAN, _MOST_PLACES = 256, 8192
 
 
 class _Part(NamedTuple):
@@ -34,13 +42,15 @@ class ChangeLog:
 
     Whenever eight parts cover equally many batches, they are compacted into one. So a table has few parts,
     and a row is rewritten only once each time the number of batches grows eightfold. Parts are sorted by
-    ``place``, an integer expression of the keys with a bounded range, so a lookup skips the row groups
-    of other places. Writing a version again does nothing, which makes a replayed batch harmless.
+    ``place``, an integer expression of the keys such as a day or a hash, and a lookup reads only the pages that
+    can hold its places. So its cost follows the batch, not the table. Writing a version again does nothing,
+    which makes a replayed batch harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], place: str) -> None:
         self.spark, self.path, self._versions = spark, path, Versions(spark, path)
-        self._keys, self._place = ["_place", *keys], f"bigint({place})"
+        self._keys, place = ["_place", *keys], f"bigint({place})"
+        self._place = f"shiftleft({place}, {64 - _SHELF_BITS}) | shiftrightunsigned({place}, {_SHELF_BITS})"
 
     def read(self) -> DataFrame:
         """The rows as of the latest version."""
@@ -50,8 +60,10 @@ class ChangeLog:
     def look_up(self, wanted: DataFrame, version: int) -> DataFrame:
         """The rows that the keys of ``wanted`` had in a version."""
         contents, keys = self._versions.read(version), self._keys_of(wanted)
-        places = [row[0] for row in keys.select("_place").distinct().collect()]
-        nearby = self._entries(contents, contents["parts"]).where(is_in("_place", places))
+        if contents.get("place") != self._place:
+            raise SettingsError(f"The rows in '{self.path}' were placed by another rule. Start the job in a new folder.")
+        places = sorted(row[0] for row in keys.select("_place").distinct().take(_MOST_PLACES + 1))
+        nearby = _pages_of(self._entries(contents, contents["parts"]), places)
         found = nearby.join(keys, self._keys, "left_semi").selectExpr(*quote_all(nearby.columns))
         return self._visible(self._latest(found, contents["parts"]))
 
@@ -65,6 +77,11 @@ class ChangeLog:
         written = self.written(version)
         return self.look_up(written, version - 1) if version else written.limit(0)
 
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Store rows whose keys are all new."""
+        if not self._versions.has(version):
+            self._append(derive(rows, _exists="true"), version)
+
     def merge(self, rows: DataFrame, version: int, reduce: Step) -> None:
         """Give the keys of ``rows`` what ``reduce`` makes of these and their stored rows together."""
         if self._versions.has(version):
@@ -101,16 +118,25 @@ class ChangeLog:
 
     def _write(self, entries: DataFrame, batches: int) -> _Part:
         part = _Part(f"parts/{uuid.uuid4().hex}", batches)
-        write_files(rebalanced(entries, ["_place"]).sortWithinPartitions("_place"), f"{self.path}/{part.folder}")
+        shelved = rebalanced(derive(entries, _shelf=f"shiftright(_place, {64 - _SHELF_BITS})"), ["_shelf"])
+        write_files(shelved.drop("_shelf").sortWithinPartitions("_place"), f"{self.path}/{part.folder}", **_PAGE_OPTIONS)
         return part
 
     def _append(self, rows: DataFrame, version: int) -> None:
         entries = derive(rows, _place=self._place, _version=f"{version}L")
         earlier = self._versions.read(version - 1)["parts"] if version else []
         parts = [*map(_Part._make, earlier), self._write(entries, 1)]
-        contents = {"schema": entries.schema.jsonValue(), "written": parts[-1].folder}
+        contents = {"schema": entries.schema.jsonValue(), "written": parts[-1].folder, "place": self._place}
         while len(parts) >= COMPACTED_TOGETHER and parts[-COMPACTED_TOGETHER].batches == parts[-1].batches:
             parts, alike = parts[:-COMPACTED_TOGETHER], parts[-COMPACTED_TOGETHER:]
             compacted = self._latest(self._entries(contents, alike), alike)
             parts.append(self._write(compacted, sum(part.batches for part in alike)))
         self._versions.add(version, contents | {"parts": parts})
+
+
+def _pages_of(entries: DataFrame, places: Sequence[int]) -> DataFrame:
+    """At least the entries at these places. Parquet skips pages for single equalities, but not for a long list."""
+    if len(places) > max(min(_MOST_PLACES, estimated_bytes(entries) // _PAGE_BYTES), _PLACES_PER_SCAN):
+        return entries
+    tests = [sum_of([f"_place = {place}L" for place in some], "OR") for some in batched(places, _PLACES_PER_SCAN)]
+    return stack(map(entries.where, tests or ["false"]))

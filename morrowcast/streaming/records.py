@@ -41,13 +41,13 @@ class RecordJob(StreamJob):
 class CurrentHistory(RecordJob):
     """The current record of every series and period, with ``version_count``, the versions seen.
 
-    Records without a series or a time go to ``rejected``.
+    Records without a series or a time go to ``rejected``, each under its ``batch_id`` and a ``row_id`` of its own.
     """
 
     def __init__(self, spark: SparkSession, spec: SeriesSpec, folder: str, version_column: str) -> None:
         super().__init__(spark, spec, folder, version_column)
         self.output = self.period_table("history")
-        self.rejected = self.table("rejected", ["batch_id"], "batch_id")
+        self.rejected = self.table("rejected", ["batch_id", "row_id"], "batch_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -57,7 +57,7 @@ class CurrentHistory(RecordJob):
             return self.current(rows, version_count="sum(version_count)")
 
         unplaced = derive(batch.where(f"NOT {self.is_placed}"), batch_id=f"{batch_id}L")
-        self.rejected.merge(unplaced, batch_id, lambda rows: rows)
+        self.rejected.add(derive(unplaced, row_id="monotonically_increasing_id()"), batch_id)
         placed = batch.where(self.is_placed).selectExpr(*quote_all([self.version_column, *self.spec.columns]))
         new = self._in_periods(self.first_arrivals(placed, batch_id, self.version_column))
         self.output.merge(reduce(derive(new, version_count="1L")), batch_id, reduce)

@@ -16,9 +16,6 @@ from morrowcast.sources.files import FileSystem, escape_glob
 from morrowcast.spec import SeriesSpec
 from morrowcast.streaming.change_log import ChangeLog
 
-# A table's rows are sorted into this many places, by their series' hash or by their day.
-_PLACES = 1024
-
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -43,7 +40,7 @@ class StreamJob(ABC):
         self.is_placed = all_present([*spec.keys, spec.time_column])
 
     def table(self, name: str, keys: Sequence[str], place: str) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.folder}/{name}", keys, f"pmod({place}, {_PLACES})")
+        return ChangeLog(self.spark, f"{self.folder}/{name}", keys, place)
 
     def series_table(self, name: str) -> ChangeLog:
         """A table in which a batch replaces the rows of the series that it touches."""

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morrowcast.errors import SettingsError
 from morrowcast.streaming.change_log import COMPACTED_TOGETHER, ChangeLog
 from morrowcast.streaming.readings import PeriodSummaries, ReadingRuns
 from morrowcast.streaming.records import AccuracyMonitor, CurrentHistory, RollingForecast, SeriesHealth
@@ -115,6 +116,45 @@ def test_a_small_batch_writes_rows_only_for_the_keys_it_touches(spark, tmp_path,
     assert job.output.read().select("shop").distinct().count() == 500
 
 
+def scanned_rows(plan) -> int:
+    """How many rows the file scans of an executed plan have delivered."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        return plan.metrics().apply("numOutputRows").value()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return scanned_rows(plan.plan() if kind.endswith("QueryStageExec") else plan.executedPlan())
+    return sum(scanned_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+def test_a_lookup_reads_about_as_many_rows_when_the_table_grows_tenfold(spark, folder):
+    wanted, scanned = spark.range(0, 30_000, 100).toDF("shop"), []
+    for size in (200_000, 2_000_000):
+        table = ChangeLog(spark, f"{folder}/{size}", ["shop"], "xxhash64(shop)")
+        table.add(spark.range(size).selectExpr("id AS shop", "id % 7 AS sold"), 0)
+        found = table.look_up(wanted, 0)
+        assert dict(found.collect()) == {shop: shop % 7 for shop in range(0, 30_000, 100)}
+        scanned.append(scanned_rows(found._jdf.queryExecution().executedPlan()))
+    # Each key costs its own page, and each of the 1,024 shelves at most one more where a file leaps over it.
+    assert 300 <= scanned[1] < 1.5 * scanned[0] < 128 * (300 + 1024)
+
+
+def test_a_table_refuses_a_lookup_by_another_rule(spark, folder):
+    rows = spark.range(3).toDF("shop")
+    ChangeLog(spark, folder, ["shop"], "shop").add(rows, 0)
+    with pytest.raises(SettingsError, match="another rule"):
+        ChangeLog(spark, folder, ["shop"], "xxhash64(shop)").look_up(rows, 0)
+
+
+def test_the_rejected_rows_of_one_batch_are_read_by_many_tasks(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job = CurrentHistory(session, SALES, folder, "id")
+    for batch_id, count in enumerate([400, 1]):
+        job.process(frame(session, SCHEMA, [(1, None, at(0), 1)] * count), batch_id)
+    tasks = job.rejected.read().selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in tasks) == 401 and max(count for _, count in tasks) < 100
+
+
 def test_compaction_keeps_the_latest_rows_and_withdrawn_keys_stay_gone(spark, folder):
     table, expected = ChangeLog(spark, folder, ["shop"], "shop % 2"), {}
     for version in range(COMPACTED_TOGETHER + 1):

@@ -60,11 +60,16 @@ def fit_ordinal(features: SparseRows, grades: np.ndarray, width: int, penalty: f
         by_weight = np.bincount(features.columns, -(by_upper + by_lower)[features.rows] * features.values, width)
         by_threshold = np.bincount(grades, by_upper)[:-1] + np.bincount(grades, by_lower)[1:]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        return loss + penalties @ point**2 / 2, np.append(by_weight, by_gap) + penalties * point
+        return loss + _dot(penalties, point**2) / 2, np.append(by_weight, by_gap) + penalties * point
 
     return model_of(_minimise(cost, np.zeros(width + steps)))
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """An inner product on one thread. BLAS would wake all cores for it, which costs far more than it saves."""
+    return np.einsum("i,i", left, right)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -75,17 +80,17 @@ def _minimise(cost: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     while True:
         move, shares = -slope, []
         for step, change in reversed(memory):
-            shares.append(step @ move / (step @ change))
+            shares.append(_dot(step, move) / _dot(step, change))
             move = move - shares[-1] * change
         if memory:
-            move *= memory[-1][0] @ memory[-1][1] / (memory[-1][1] @ memory[-1][1])
+            move *= _dot(*memory[-1]) / _dot(memory[-1][1], memory[-1][1])
         for step, change in memory:
-            move += (shares.pop() - change @ move / (step @ change)) * step
+            move += (shares.pop() - _dot(change, move) / _dot(step, change)) * step
         move /= max(np.abs(move).max(), 1)
-        while (tried := cost(point + move))[0] > value + 1e-4 * slope @ move:
+        while (tried := cost(point + move))[0] > value + 1e-4 * _dot(slope, move):
             move /= 2
         if value - tried[0] <= _TOLERANCE * (1 + value):
             return point + move
-        if move @ (tried[1] - slope) > 0:
+        if _dot(move, tried[1] - slope) > 0:
             memory.append((move, tried[1] - slope))
         point, (value, slope) = point + move, tried

@@ -32,8 +32,8 @@ FORMATS = {
     ),
     "address": ("<## {W} {S}>", "<### {W} {S}>, {W}", "<#### {W} {W} {S}>", "<# {W} {S}>", "{W}, <###B {W} {S}>"),
     "name": (
-        "{T}. <{W} {W}>", "{T}. <{W}>", "{T} <{W} {W}>", "{T} <{W}>", "{T}. <{G} {W}>", "Dear <{W} {W}>,", "Dear <{G}>,",
-        "my name is <{W} {W}>", "<{G} {W}>", "<{G} {W}>", "<{G} {W}>, {W}", "<{G} {G} {W}>",
+        "{T}. <{W} {W}>", "{T}. <{W}>", "{T} <{W} {W}>", "{T} <{W}>", "{T}. <{G} {W}>", "Dear <{W} {W}>,",
+        "Dear <{G}>,", "my name is <{W} {W}>", "<{G} {W}>", "<{G} {W}>", "<{G} {W}>, {W}", "<{G} {G} {W}>",
     ),
 }
 # Numbers and words that say nothing about a person, in the same notation. None of them has a valid checksum.

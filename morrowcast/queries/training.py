@@ -57,6 +57,7 @@ _TUNED_NETWORKS = {
     "MQ-CNN": {"epochs": "10", "quantiles": "[0.025, 0.5, 0.975]"},
     "TrivialIdentity": {"num_samples": "100"},
 }
+_LONG_STATISTICAL_REPORT = "meter_id bigint, model string, train_length bigint, rmse double, mase double, msis double"
 _CUSTOM_REPORT = (
     "account string, frequency string, model string, truncated_count bigint, accepted boolean, "
     "arima_orders array<int>, forecasts array<double>, mase double, model_params string"
@@ -132,18 +133,23 @@ def train_evaluate_single_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.selectExpr("target_column", "model", train_length, *_POINT_METRICS)
 
 
+def _train_on_readings(spark: SparkSession, sf_dir: str, models: list[Model | str], windows: int) -> Session:
+    spec = SeriesSpec("reading_number", "step", "load_kw", "meter_id")
+    history = number_rows(usable_readings(spark, sf_dir), spec.keys, ["read_at", "reading_id"], spec.time_column)
+    return _train(history, TrainingSettings(spec, 12, models, 24, windows, block_length=4_096)).session
+
+
 def train_evaluate_long_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A baseline and a smoothing model cross-validated on every meter's whole sequence of readings, in blocks.
 
     Each reading is one step, whatever the time since the last. The smoothing rows show their final state.
     """
-    spec, smoothing = SeriesSpec("reading_number", "step", "load_kw", "meter_id"), SeasonalSmoothing(0.2, 0.05)
-    settings = TrainingSettings(spec, 12, [SeasonalNaive(), smoothing], season_length=24, windows=3, block_length=4_096)
-    history = number_rows(usable_readings(spark, sf_dir), spec.keys, ["read_at", "reading_id"], spec.time_column)
+    smoothing = SeasonalSmoothing(0.2, 0.05)
     try:
-        session = _train(history, settings).session
+        session = _train_on_readings(spark, sf_dir, [SeasonalNaive(), smoothing], windows=3)
     except EmptyInputError:
         return spark.createDataFrame([], _LONG_SERIES_REPORT)
+    settings, spec = session.settings, session.settings.spec
     states = derive(session.fitted(smoothing.label, cut=None), model=literal(smoothing.label))
     return session.backtests().join(states, [*RECORD_KEY, "model"], "left").selectExpr(
         *spec.key_columns,
@@ -154,6 +160,15 @@ def train_evaluate_long_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def train_evaluate_long_statistical(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SeasonalTrend and NPTS backtested on the last 12 of all of each meter's readings, with 95% bounds, in blocks."""
+    try:
+        session = _train_on_readings(spark, sf_dir, ["SeasonalTrend", "NPTS"], windows=1)
+    except EmptyInputError:
+        return spark.createDataFrame([], _LONG_STATISTICAL_REPORT)
+    return session.backtests().selectExpr("series.meter_id", "model", "length AS train_length", "rmse", "mase", "msis")
+
+
 def train_evaluate_quick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default choice of models: the baselines and a feed-forward network learned from all series."""
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON))
@@ -220,10 +235,14 @@ def train_evaluate_tuned_networks(spark: SparkSession, sf_dir: str) -> DataFrame
 
     def intervals(label: str) -> DataFrame:
         points = backtest_points(result.session.backtest_forecasts(label, interval_levels()), settings.task)
-        return points.selectExpr(*spec.key_columns, "target_name", f"{literal(label)} AS model", OBS_DAY, "actual", *BOUNDS)
+        return points.selectExpr(
+            *spec.key_columns, "target_name", f"{literal(label)} AS model", OBS_DAY, "actual", *BOUNDS
+        )
 
     days = result.evaluation.where("row_origin = 'evaluation'")
-    markets, forecasts = days.selectExpr(*IDS, "obs_time AS obs_day", "labels.market"), stack(map(intervals, settings.labels))
+    markets, forecasts = days.selectExpr(
+        *IDS, "obs_time AS obs_day", "labels.market"
+    ), stack(map(intervals, settings.labels))
     return forecasts.join(markets, [*IDS, "obs_day"]).select(
         *IDS, "target_name", "model", "obs_day", "market", "actual", *BOUND_NAMES
     )

@@ -336,12 +336,13 @@ def test_chosen_models_keep_off_the_unit_circle_and_an_independent_search_cannot
 @runs(statistical.autoarima_feature_effects, MEDIUM)
 def test_feature_effects_are_part_of_a_joint_minimum(outcome):
     columns = ", ".join(f"list({name} ORDER BY t) AS {name}" for name in ("volume", "is_promo", "is_holiday", "price"))
-    series = stated(f"WITH {sound_days(42, features=True)} SELECT store_id, item_id, {columns} FROM days GROUP BY ALL", outcome.tables)
-    fits = outcome.rows.to_pandas().merge(series, how="outer", validate="1:1")
+    statement = f"WITH {sound_days(42, features=True)} SELECT store_id, item_id, {columns} FROM days GROUP BY ALL"
+    fits = outcome.rows.to_pandas().merge(stated(statement, outcome.tables), how="outer", validate="1:1")
     assert (fits.promo_effect.dropna() > 0).mean() >= 0.75
     assert np.stack(fits.arima_orders)[:, [0, 2, 3, 5]].any(axis=1).mean() >= 0.4
     for fit in fits.itertuples():
-        features, effects = [fit.is_promo, fit.is_holiday, fit.price], [fit.promo_effect, fit.holiday_effect, fit.price_effect]
+        features = np.array([fit.is_promo, fit.is_holiday, fit.price])
+        effects = [fit.promo_effect, fit.holiday_effect, fit.price_effect]
         assert arima_shortfall(fit, np.array(fit.volume, float), features, effects) < 0.1
         changes = np.diff(features, fit.arima_orders[1])
         changes = changes[:, 7:] - changes[:, :-7] if fit.arima_orders[4] else changes
@@ -370,7 +371,9 @@ def test_growth_is_fitted_to_the_positive_accounts_as_well_as_by_a_search_in_ten
     fits = rows[rows.accepted]
     assert fits.mase.median() <= 1.3 * fits.naive_mase.median()
     for fit in fits.itertuples():
-        assert (fit.final_level, fit.final_growth, fit.sse) == pytest.approx(plain_growth(fit.adjusted, fit.alpha, fit.beta))
+        assert (fit.final_level, fit.final_growth, fit.sse) == pytest.approx(
+            plain_growth(fit.adjusted, fit.alpha, fit.beta)
+        )
         assert fit.sse <= plain_growth(fit.adjusted, *tenths)[2].min() * (1 + 1e-9) + 1e-6
 
 
@@ -390,3 +393,26 @@ def test_error_quantiles_have_about_the_right_rank(outcome):
         own = errors.get_group((row.market, row.target_column))
         assert row.point_count == len(own)
         assert (own < row.error_value).mean() - 0.002 <= row.per_mille / 1000 <= (own <= row.error_value).mean() + 0.002
+
+
+@runs(training.train_evaluate_long_statistical, MEDIUM)
+def test_every_meter_is_scored_on_all_its_readings_and_npts_as_by_plain_weighted_means_and_medians(outcome):
+    meters = stated(
+        """SELECT meter_id, list(load_kw ORDER BY read_at, reading_id) AS loads
+        FROM (SELECT DISTINCT * FROM meter_readings)
+        WHERE meter_id IS NOT NULL AND read_at IS NOT NULL AND isfinite(load_kw) GROUP BY ALL HAVING count(*) >= 60""",
+        outcome.tables,
+    )
+    rows = outcome.rows.to_pandas().set_index(["meter_id", "model"])
+    assert len(rows) == 2 * len(meters) and np.isfinite(rows.rmse).all()
+    for meter, loads in meters.itertuples(index=False):
+        past, forecasts = np.array(loads[:-12]), []
+        for ahead in range(12):
+            places = np.array(sorted(range((len(past) + ahead) % 24, len(past), 24), key=past.__getitem__))
+            weights = np.exp(places / len(loads))
+            median = past[places[np.searchsorted(weights.cumsum(), weights.sum() / 2)]]
+            forecasts.append([np.average(past[places], weights=weights), median])
+        from_means, from_medians = np.transpose(forecasts) - loads[-12:]
+        row, scale = rows.loc[meter, "NPTS"], np.abs(past[24:] - past[:-24]).mean() or np.nan
+        expected = [len(past), np.sqrt(np.mean(from_means**2)), np.abs(from_medians).mean() / scale]
+        assert [row.train_length, row.rmse, row.mase] == pytest.approx(expected, abs=1e-9, nan_ok=True)

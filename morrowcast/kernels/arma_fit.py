@@ -180,7 +180,9 @@ class _Descent:
         shocks, undone = shocks_of(noise, polynomials, self.layout.lags[-1])
         sse = _dot(shocks, shocks)
         gains = self.sse[fits] - sse
-        for state, new in ((self.parameters, parameters), (self.shocks, shocks), (self.undone, undone), (self.sse, sse)):
+        for state, new in (
+            (self.parameters, parameters), (self.shocks, shocks), (self.undone, undone), (self.sse, sse)
+        ):
             state[..., fits[gains > 0]] = new.compress(gains > 0, -1)
         return gains
 
@@ -193,7 +195,9 @@ class _Descent:
         bends, axes = np.linalg.eigh(np.where(is_used[:, None] & is_used[:, :, None], curvature, np.eye(rows.shape[1])))
         slopes, flat = np.einsum("nij,ni->nj", axes, gradient * is_used), 1e-12 * abs(bends).max(axis=1, keepdims=True)
         newton = np.where(bends < -flat, np.copysign(np.inf, slopes), slopes / np.maximum(bends, flat + _EXACT))
-        promised = np.where(bends[:, 0] < -flat[:, 0], np.inf, (slopes * np.nan_to_num(newton, posinf=0, neginf=0)).sum(1))
+        promised = np.where(
+            bends[:, 0] < -flat[:, 0], np.inf, (slopes * np.nan_to_num(newton, posinf=0, neginf=0)).sum(1)
+        )
         self.converged[fits] = self.periods[fits] * promised < _SMALLEST_GAIN * self.sse[fits] + _EXACT
 
         waiting = np.flatnonzero(~self.converged[fits])
@@ -202,7 +206,9 @@ class _Descent:
             # Along the axes of the curvature, the best step within a box is the Newton step cut to size.
             moves = -np.clip(newton[waiting], -radius, radius)
             change = layout.scattered(rows[waiting], np.einsum("nij,nj->ni", axes[waiting], moves) * is_used[waiting])
-            presses = ~layout.is_beyond(now[:, waiting], _NEAR_BOUND) & ~layout.is_beyond(now[:, waiting] + change, ROOT_BOUND)
+            presses = ~layout.is_beyond(now[:, waiting], _NEAR_BOUND) & ~layout.is_beyond(
+                now[:, waiting] + change, ROOT_BOUND
+            )
             self.at_bound[own] |= presses.any(axis=0)
             self.is_free[own, : layout.edges[-1]] &= ~presses[layout.part[: layout.edges[-1]]].T
             layout.shorten(now[:, waiting], change, ROOT_BOUND)
@@ -270,9 +276,13 @@ def fit_candidates(season: int, feature_count: int, max_iterations: int, keep_at
     def arma_fits(values: pa.Array, features: pa.Array, products: pa.Array, candidates: pa.Array) -> pa.Array:
         series, known, counts = Ragged.of(values), Ragged.of(features.flatten()), candidates.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(values)), counts)
-        orders, has_constant = np.split(Ragged.of(candidates.flatten()).values.reshape(-1, len(PARTS) + 1), [-1], axis=1)
+        orders, has_constant = np.split(
+            Ragged.of(candidates.flatten()).values.reshape(-1, len(PARTS) + 1), [-1], axis=1
+        )
         moments = innovation_weights(Ragged.of(products).values.reshape(len(values), -1))
-        terms, effects = [Ragged(np.empty(order.sum()), order) for order in orders.T], np.empty((len(owners), 1 + feature_count))
+        terms, effects = [
+            Ragged(np.empty(order.sum()), order) for order in orders.T
+        ], np.empty((len(owners), 1 + feature_count))
         sse, (converged, at_bound) = np.empty(len(owners)), np.empty((2, len(owners)), bool)
         for fits in chunks_by_length(series.lengths[owners], POINTS_PER_CHUNK):
             own, ones = series.take(owners[fits]), has_constant[fits, 0]

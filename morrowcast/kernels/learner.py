@@ -34,7 +34,7 @@ class Schedule(NamedTuple):
 
 
 class Learner(NamedTuple):
-    """An architecture, the widths of its layers, any further ``options`` of it, and the distribution that it predicts."""
+    """An architecture, the widths of its layers, any further ``options``, and the distribution that it predicts."""
 
     architecture: type[Network]
     widths: tuple[int, ...]

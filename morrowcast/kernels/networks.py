@@ -138,7 +138,9 @@ def _lstm_step(entered: np.ndarray, looped: np.ndarray, state: np.ndarray) -> tu
 
     def undo(slope: np.ndarray) -> tuple:
         total = slope[1] + slope[0] * show * (1 - shown**2)
-        inner = np.stack([total * active[3], total * state[1], slope[0] * shown, 2 * total * write]) / 2 * (1 - active**2)
+        inner = np.stack(
+            [total * active[3], total * state[1], slope[0] * shown, 2 * total * write]
+        ) / 2 * (1 - active**2)
         return inner, inner, np.stack([0 * total, total * keep])
 
     return np.stack([show * shown, memory]), undo

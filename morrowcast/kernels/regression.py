@@ -126,7 +126,7 @@ def _drift(residuals: Ragged, lags: np.ndarray, season: int) -> np.ndarray:
 
 
 def drift_statistics(season: int):
-    """A Spark function from a series without its phases' means, and a number of lags, to the Canova-Hansen statistic."""
+    """A Spark function from a series without its phases' means, and a lag count, to the Canova-Hansen statistic."""
 
     @F.arrow_udf("double")
     def seasonal_drift(values: pa.Array, lags: pa.Array) -> pa.Array:

@@ -172,7 +172,7 @@ class AutoARIMA(Model):
         )
 
     def _stationary(self, records: DataFrame, task: Task) -> DataFrame:
-        """Difference target and features alike, into ``changes`` and ``feature_changes``; and set the orders' ``limits``.
+        """Difference target and features alike, into ``changes`` and ``feature_changes``; set the orders' ``limits``.
 
         The tests, and the lagged ``products``, see the ``noise`` that a first regression on the features leaves.
         """

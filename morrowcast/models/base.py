@@ -128,7 +128,9 @@ def with_parameters(records: DataFrame, fitted: DataFrame, task: Task) -> DataFr
     if not task.in_buckets:
         return spread(records, *RECORD_KEY).join(fitted, RECORD_KEY)
     parameters = ", ".join(name for name in fitted.columns if name not in RECORD_KEY)
-    offers = summarise(fitted, ["series"], _offers=f"collect_list(struct(target_name, cut, struct({parameters}) AS own))")
+    offers = summarise(
+        fitted, ["series"], _offers=f"collect_list(struct(target_name, cut, struct({parameters}) AS own))"
+    )
     picked = "filter(_offers, offer -> offer.target_name = target_name AND offer.cut = cut).own"
     return records.join(offers, "series").selectExpr(*records.columns, f"inline({picked})")
 

@@ -74,8 +74,8 @@ class NPTS(Model):
         points = self._with_kernel(records, task).selectExpr("*", "posexplode(target_values) AS (place, value)")
         aged = derive(points.where("place >= overlap"), age="series_length - 1 - first_index - place")
         count, decay = "ceil((series_length - age % cycle) / cycle)", "-rate * cycle"
-        weight = f"exp({decay} * (age DIV cycle)) * if(rate = 0, 1 / {count}, expm1({decay}) / expm1({decay} * {count}))"
-        phase = [*RECORD_KEY, "ahead"]
+        latest = f"if(rate = 0, 1 / {count}, expm1({decay}) / expm1({decay} * {count}))"
+        phase, weight = [*RECORD_KEY, "ahead"], f"exp({decay} * (age DIV cycle)) * {latest}"
         values = summarise(derive(aged, ahead="cycle - 1 - age % cycle"), [*phase, "value"], weight=f"sum({weight})")
         reached = f"floor(share * {literal(_KEPT_LEVELS / (1 - _ROUNDING))}) AS reached"
         sums = {"low": "min(value)", "high": "max(value)", "moment": "sum(value * weight)", "weight": "sum(weight)"}

@@ -68,7 +68,9 @@ class BoostedTrees(Model):
     seed: int = 0
 
     def __post_init__(self) -> None:
-        for name, least, most in (("num_trees", 1, None), ("max_depth", 1, 12), ("max_fits", 1, None), ("seed", 0, None)):
+        for name, least, most in (
+            ("num_trees", 1, None), ("max_depth", 1, 12), ("max_fits", 1, None), ("seed", 0, None)
+        ):
             require_integer(name, getattr(self, name), least, most)
         if self.context_length is not None:
             require_integer("context_length", self.context_length, 1)
@@ -97,7 +99,9 @@ class BoostedTrees(Model):
         sizes = summarise(records.where(f"{OWN_START} = 0"), POOL_KEY, periods="sum(series_length)")
         pools = sizes.take(self.max_fits + 1)
         if len(pools) > self.max_fits:
-            raise SettingsError(f"{self.label} would need over {self.max_fits} fits. Use a network, or raise 'max_fits'.")
+            raise SettingsError(
+                f"{self.label} would need over {self.max_fits} fits. Use a network, or raise 'max_fits'."
+            )
         fits = run_together(spark, [partial(self._fit_pool, records, task, *pool) for pool in pools])
         return stack(fits) if fits else spark.createDataFrame([], _FITTED)
 
@@ -126,13 +130,17 @@ class BoostedTrees(Model):
         examples = checkpoint(_examples(windows, task, inputs).select(*kept))
 
         def apply(run: str, cut: int, files: dict) -> DataFrame:
-            return load_files(spark, GBTRegressionModel, files).transform(where_equal(examples, {"run": run, "cut": cut}))
+            return load_files(spark, GBTRegressionModel, files).transform(
+                where_equal(examples, {"run": run, "cut": cut})
+            )
 
         predicted = run_together(spark, [partial(apply, *row) for row in fitted.select(*POOL_KEY, "files").collect()])
         wanted = literal([*self.offered_levels(levels), *DECILES])
         steps = fitted.selectExpr(*POOL_KEY, "posexplode(residual_quantiles) AS (ahead, own)")
         errors = steps.selectExpr(*POOL_KEY, "ahead", f"transform({wanted}, level -> own[level]) AS errors")
-        periods = lookup(stack(predicted or [derive(examples, prediction="0D")]), errors, [*POOL_KEY, "ahead"], ["series"])
+        periods = lookup(
+            stack(predicted or [derive(examples, prediction="0D")]), errors, [*POOL_KEY, "ahead"], ["series"]
+        )
         values = f"transform(errors, error -> scale * sinh(anchor + {_CORRECTION} + width * error)) AS own"
         paths = summarise(periods, RECORD_KEY, path=f"sort_array(collect_list(struct(ahead, {values}))).own")
         mean = f"transform(path, own -> {arrays.mean(arrays.take_last('own', len(DECILES)))})"
@@ -169,12 +177,16 @@ def _examples(windows: DataFrame, task: Task, inputs: TimeFeatures) -> DataFrame
     steps = derive(steps, usual=f"coalesce(get(profile, {phase}), level)")
 
     values = ["ahead", seen, "ln(scale)", "level", "spread", "noise", "usual", "usual - level"]
-    values += ["(usual - level) * pow(noise / greatest(spread, 1e-9), 2)", *(f"recent[{nth}] - level" for nth in range(3))]
+    values += [
+        "(usual - level) * pow(noise / greatest(spread, 1e-9), 2)", *(f"recent[{nth}] - level" for nth in range(3))
+    ]
     for nth in range(task.feature_count):
         before = (f"known_levels[{nth}]", f"coalesce(get(known_profiles[{nth}], {phase}), known_levels[{nth}])")
         values += [f"(feature_values[{nth}][{seen} + ahead] - {own}) / sizes[{nth}]" for own in before]
     values += [f"calendar_codes[{nth}][{seen} + ahead]" for nth in range(len(inputs.fields))]
-    values += [f"nanvl(asinh(lag_values[{nth}][{seen} + ahead] / scale) - asinh(usual), 0D)" for nth in range(len(inputs.lags))]
+    values += [
+        f"nanvl(asinh(lag_values[{nth}][{seen} + ahead] / scale) - asinh(usual), 0D)" for nth in range(len(inputs.lags))
+    ]
     examples = derive(
         steps,
         anchor="asinh(usual)",

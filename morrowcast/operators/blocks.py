@@ -52,7 +52,9 @@ class BlockedHistory:
         rows = history.selectExpr(*quote_all(spec.columns))
         rows = derive(rows, _block=self._block_of(spec.frequency.align(time_of(history, spec))))
         # Each block is checked as if it were a series, and the findings are merged afterwards.
-        gathered, self._merged = gather_series(rows, spec.but(identifiers=(*spec.identifiers, "_block"), max_length=None))
+        gathered, self._merged = gather_series(
+            rows, spec.but(identifiers=(*spec.identifiers, "_block"), max_length=None)
+        )
         series = "named_struct('_whole_table', true)" if not spec.keys else f"struct({', '.join(spec.key_columns)})"
         ends = arrays.take_last("points", blocking.overlap)
         self._gathered = materialise(derive(gathered, series=series, block="series._block", ends=ends), "blocks")
@@ -135,7 +137,9 @@ def as_blocks(rows: DataFrame) -> DataFrame:
 def own_points(blocks: DataFrame, condition: str = "true") -> DataFrame:
     """``series`` and the ``points`` that each block owns, if they meet a condition on ``{age}``: 1 for the latest."""
     wanted = condition.format(age="(series_length - first_index - place)")
-    return as_blocks(blocks).selectExpr("series", f"filter(points, (p, place) -> place >= overlap AND ({wanted})) AS points")
+    return as_blocks(blocks).selectExpr(
+        "series", f"filter(points, (p, place) -> place >= overlap AND ({wanted})) AS points"
+    )
 
 
 def without_halos(records: DataFrame, halo: int) -> DataFrame:

@@ -156,7 +156,9 @@ def pack_series(
     return with_reasons(gather_series(history, spec, compare_times)[0], spec, min_length)
 
 
-def gather_series(history: DataFrame, spec: SeriesSpec, compare_times: bool = False) -> tuple[DataFrame, dict[str, str]]:
+def gather_series(
+    history: DataFrame, spec: SeriesSpec, compare_times: bool = False
+) -> tuple[DataFrame, dict[str, str]]:
     """Each series' points and the facts that show its faults; and the aggregates that merge such facts over time."""
     facts, parts = _fault_facts(history, spec, compare_times), []
     ordinary, crowded = split_off_crowded(history, spec.keys) if spec.may_be_crowded else (history, None)

@@ -66,7 +66,9 @@ class CanovaHansen:
         that is too short or whose covariance is singular, as when it repeats itself exactly.
         """
         long_enough = f"if(size({values}) >= {self.min_length(season)}, {values}, array())"
-        rows = derive_once(records, _tested=long_enough, ch_lags=f"int(rint({season} * pow(size({values}) / 100, 0.25)))")
+        rows = derive_once(
+            records, _tested=long_enough, ch_lags=f"int(rint({season} * pow(size({values}) / 100, 0.25)))"
+        )
         rows = derive(without_phase_means(rows, "_tested", season, "_tested"), _tested="coalesce(_tested, array())")
         return rows.withColumn("ch_statistic", drift_statistics(season)("_tested", "ch_lags")).selectExpr(
             *records.columns,

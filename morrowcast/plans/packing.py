@@ -74,7 +74,9 @@ def pack_history(
         spec = spec.but(may_be_crowded=rows >= CROWDED_ROWS)
         in_blocks = min(rows, spec.max_length or rows) > LONG_SERIES_ROWS
         if in_blocks and blocking is None:
-            _log.warning("%s read a series of %d rows in one task. Set 'max_length'.", settings.whole_series_labels, rows)
+            _log.warning(
+                "%s read a series of %d rows in one task. Set 'max_length'.", settings.whole_series_labels, rows
+            )
     if in_blocks and blocking is not None:
         blocked = BlockedHistory(history, spec, blocking)
         series, blocks_of = blocked.series(min_length), blocked.blocks

@@ -64,7 +64,9 @@ def retrain_drifted(
         drifted = drift.where("is_drifted").count()
         _log.info("Session %s: %d partitions have drifted.", session.name, drifted)
         if drifted:
-            judged = lookup(derive(stretches, run=spec.run_key()), drift.select("run", "is_drifted"), ["run"], ["series"])
+            judged = lookup(
+                derive(stretches, run=spec.run_key()), drift.select("run", "is_drifted"), ["run"], ["series"]
+            )
             history = with_comments(unpack_series(judged.where("is_drifted"), spec), session.input_comments)
             sessions.append(train_evaluate(history, session.settings, model_folder).session)
     return RetrainingResult(stack(reports), stack(histories), sessions)

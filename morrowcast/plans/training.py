@@ -66,7 +66,9 @@ class TrainingJob:
         check_schema(history.schema, settings.spec)
         self.history = history
         self.settings = replace(settings, spec=_fitted_to(history, settings.spec))
-        self.folders = new_store(history.sparkSession, model_folder, session_name or new_session_name(), settings, layout)
+        self.folders = new_store(
+            history.sparkSession, model_folder, session_name or new_session_name(), settings, layout
+        )
 
     def _partition_values(self, holder: str) -> dict[str, str]:
         """Each partition column's value, as a field of the struct ``holder``, or a column if that is empty."""
@@ -100,7 +102,9 @@ class TrainingJob:
         windows, folders = self.settings.rolling_windows, self.folders
         series, blocks_of = pack_history(self.history, self.settings, [*windows.cuts, 0], windows.min_length)
         entries, partitions = [sessions.TRAINING_SERIES, sessions.REJECTED_SERIES], self._partition_values("series")
-        if not folders.write_tables(series, entries, partitions, "int(reason IS NOT NULL)", buckets=self.settings.buckets):
+        if not folders.write_tables(
+            series, entries, partitions, "int(reason IS NOT NULL)", buckets=self.settings.buckets
+        ):
             raise EmptyInputError("The history table has no rows.")
         described = {"series_schema": _described(series), "column_comments": column_comments(self.history)}
         if (blocks := blocks_of(series)) is not None:

@@ -188,7 +188,9 @@ def forecast_growth_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     grid, model = REPORTS.grid, SeasonalTrend(model_kwargs={"trend": "mul"})
     task, smoothing = Task(4, step=grid.step), model.adjusted_model()
-    tested = derive(hold_out(report_records(spark, sf_dir), [task.horizon], task.horizon, task.step), season=grid.season)
+    tested = derive(
+        hold_out(report_records(spark, sf_dir), [task.horizon], task.horizon, task.step), season=grid.season
+    )
     tested = checkpoint(with_seasonal_error(tested.where("size(target_values) >= 2 * season"), "season"))
     seasons = sorted({Frequency.parse(code).season for code in CALENDAR_CODES} - {1})
     adjusted = stack(model.adjusted(tested.where(f"season = {own}"), replace(task, season=own)) for own in seasons)

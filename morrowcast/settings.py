@@ -117,7 +117,7 @@ class TrainingSettings:
 
     @property
     def blocking(self) -> Blocking | None:
-        """Blocks whose overlap has room for the test windows and all that is read before them, if the models allow any."""
+        """Blocks whose overlap holds the test windows and all that is read before them, if the models allow any."""
         if self.whole_series_labels:
             return None
         reach = max(self.error_season, self.model_length, *(model.reach(self.task) for model in self.models))

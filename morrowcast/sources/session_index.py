@@ -141,7 +141,9 @@ class IndexedSession(SessionStore):
     def _scan(self, parts: Sequence[str], schema: StructType, file_format: str, buckets: int | None) -> DataFrame:
         if buckets:
             return read_buckets(self.spark, self.model_folder, parts, schema, "series", buckets)
-        return read_files(self.spark, [escape_glob(f"{self.model_folder}/{part}") for part in parts], schema, file_format)
+        return read_files(
+            self.spark, [escape_glob(f"{self.model_folder}/{part}") for part in parts], schema, file_format
+        )
 
 
 class ChosenSessions(IndexedSession):
@@ -173,4 +175,6 @@ class ChosenSessions(IndexedSession):
 
 def _series_columns(schema: StructType) -> list[str]:
     """What tells a partition's series apart: their key, or the texts that spell it in a report."""
-    return ["series"] if "series" in schema.names else [own.name for own in schema if own.dataType.typeName() == "string"]
+    return ["series"] if "series" in schema.names else [
+        own.name for own in schema if own.dataType.typeName() == "string"
+    ]

@@ -74,7 +74,9 @@ def _walk_partitions(files: FileSystem, root: str) -> dict[str, list[str]]:
     while level:
         found |= for_each_path(lambda below: files.names(root + below), level)
         entries = ((below, name) for below in level for name in found[below])
-        level = [f"{below}/{name}" for below, name in entries if "=" in name and not name.startswith(f"{TABLE_NUMBER}=")]
+        level = [
+            f"{below}/{name}" for below, name in entries if "=" in name and not name.startswith(f"{TABLE_NUMBER}=")
+        ]
     return found
 
 
@@ -231,6 +233,8 @@ class SessionFolders(SessionStore):
             if name.startswith(f"{TABLE_NUMBER}=")
         }
 
-    def read_table(self, entry: str, schema: StructType, file_format: str = "parquet", buckets: None = None) -> DataFrame:
+    def read_table(
+        self, entry: str, schema: StructType, file_format: str = "parquet", buckets: None = None
+    ) -> DataFrame:
         paths = [escape_glob(self.path(partition, entry)) for partition in self.partitions]
         return read_files(self.spark, paths, schema, file_format)

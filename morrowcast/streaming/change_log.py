@@ -61,7 +61,9 @@ class ChangeLog:
         """The rows that the keys of ``wanted`` had in a version."""
         contents, keys = self._versions.read(version), self._keys_of(wanted)
         if contents.get("place") != self._place:
-            raise SettingsError(f"The rows in '{self.path}' were placed by another rule. Start the job in a new folder.")
+            raise SettingsError(
+                f"The rows in '{self.path}' were placed by another rule. Start the job in a new folder."
+            )
         places = sorted(row[0] for row in keys.select("_place").distinct().take(_MOST_PLACES + 1))
         nearby = _pages_of(self._entries(contents, contents["parts"]), places)
         found = nearby.join(keys, self._keys, "left_semi").selectExpr(*quote_all(nearby.columns))
@@ -119,7 +121,9 @@ class ChangeLog:
     def _write(self, entries: DataFrame, batches: int) -> _Part:
         part = _Part(f"parts/{uuid.uuid4().hex}", batches)
         shelved = rebalanced(derive(entries, _shelf=f"shiftright(_place, {64 - _SHELF_BITS})"), ["_shelf"])
-        write_files(shelved.drop("_shelf").sortWithinPartitions("_place"), f"{self.path}/{part.folder}", **_PAGE_OPTIONS)
+        write_files(
+            shelved.drop("_shelf").sortWithinPartitions("_place"), f"{self.path}/{part.folder}", **_PAGE_OPTIONS
+        )
         return part
 
     def _append(self, rows: DataFrame, version: int) -> None:

@@ -106,7 +106,9 @@ def test_each_partition_has_its_own_session_and_winner(spark, folder, layout):
         forecasts = predict(spark, folder, ForecastSettings(**BARE), history=newer).forecasts
         assert set(map(tuple, forecasts.groupBy("shop", "model").count().collect())) == winners
     if layout == "indexed":
-        assert sorted(count for _, count in session_index(spark, folder).groupBy("run").count().collect()) == [1, 1, 1, 2]
+        assert sorted(
+            count for _, count in session_index(spark, folder).groupBy("run").count().collect()
+        ) == [1, 1, 1, 2]
     else:
         latest = catalog.latest_sessions(list_model_folder(spark, folder), catalog.Layout()).collect()
         assert sorted((row.session_count, row.is_complete) for row in latest) == [(1, True)] * 3 + [(2, True)]

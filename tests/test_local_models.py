@@ -29,7 +29,9 @@ def widths(row) -> np.ndarray:
 def test_baselines(spark):
     rows, task = records(spark, {"long": [1, 2, 3, 4, 5, 6], "short": [1, 5]}), Task(horizon=4, season=3)
     assert forecasts(TrivialIdentity(), rows.where("series.shop = 'long'"), task)["long"].mean == [3, 4, 5, 6]
-    assert by_shop(TrivialIdentity(num_samples=2).sample(rows, task))["long"].samples == [[3, 3], [4, 4], [5, 5], [6, 6]]
+    assert by_shop(
+        TrivialIdentity(num_samples=2).sample(rows, task)
+    )["long"].samples == [[3, 3], [4, 4], [5, 5], [6, 6]]
     naive = forecasts(SeasonalNaive(), rows, task)
     assert naive["long"].quantiles == [[value] * 3 for value in (4, 5, 6, 4)]
     assert naive["short"].mean == [3] * 4

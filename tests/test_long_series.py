@@ -64,7 +64,9 @@ def test_folded_blocks_equal_the_serial_recursion(spark, periods_per_fold):
     rows = [(int(start), part.tolist()) for start, part in zip(starts, np.split(values, starts[1:]))]
     blocks = frame(spark, "start long, own array<double>", rows).repartition(7)
     blocks = derive(blocks, pairs="array(array(0.2D, 0.05D), array(0D, 0D), array(1D, 1D), array(0.01D, 0.9D))")
-    transfers = blocks.withColumn("transfers", block_transfers()("own", "pairs")).selectExpr("start", "inline(transfers)")
+    transfers = blocks.withColumn(
+        "transfers", block_transfers()("own", "pairs")
+    ).selectExpr("start", "inline(transfers)")
     states = fold_transfers(transfers, ["alpha", "beta"], periods_per_fold).collect()
     assert len(states) == 4
     for alpha, beta, level, slope, sse in states:
@@ -97,7 +99,9 @@ def test_statistical_models_forecast_from_blocks_as_from_whole_series(spark, mod
     session, random = spark.newSession(), np.random.default_rng(33)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    shops = {str(size): (weekly_series(random, size) + random.normal(size=size).cumsum()).round(1) for size in (40, 2_500)}
+    shops = {
+        str(size): (weekly_series(random, size) + random.normal(size=size).cumsum()).round(1) for size in (40, 2_500)
+    }
     settings, levels = TrainingSettings(SALES, 9, [model]), (0.025, 0.5, 0.9)
 
     def forecasts(block_length: int | None) -> list:
@@ -106,7 +110,9 @@ def test_statistical_models_forecast_from_blocks_as_from_whole_series(spark, mod
             blocks = blocks_of(series := checkpoint(accepted(series)))
             return Packed(settings, series, blocks and checkpoint(blocks))
 
-        old, new = packed(sales(session, {shop: own[5:-12] for shop, own in shops.items()})), packed(sales(session, shops))
+        old, new = packed(
+            sales(session, {shop: own[5:-12] for shop, own in shops.items()})
+        ), packed(sales(session, shops))
         assert old.stretches.count() > (5 if block_length else 1)
         fitted = model.fit(old.training_records([9]), settings.task)
         fitted = fitted and checkpoint(fitted)
@@ -164,7 +170,9 @@ def test_a_series_of_ten_million_points_goes_into_blocks_by_itself(spark, folder
     fit, scores = session.fitted("SeasonalSmoothing", cut=12).first(), session.backtests().first()
     assert (fit.final_level, fit.final_slope, fit.sse) == pytest.approx((level, slope, sse), rel=1e-9)
     errors = np.abs(values[-12:] - level - slope * np.arange(1, 13) - pattern[-12:])
-    assert (scores.length, scores.mase) == pytest.approx((size - 12, errors.mean() / np.abs(past[24:] - past[:-24]).mean()))
+    assert (scores.length, scores.mase) == pytest.approx(
+        (size - 12, errors.mean() / np.abs(past[24:] - past[:-24]).mean())
+    )
 
 
 def test_rows_are_numbered_across_ranges(spark):

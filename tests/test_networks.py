@@ -196,7 +196,8 @@ def test_any_listed_level_is_calibrated_and_deciles_stay_as_they_are(promoted):
     model, plain = MQCNN(epochs=2, quantiles=(0.025, 0.25, 0.5, 0.975)), MQCNN(epochs=2)
     fitted = model.fit(rows, task)
     found, deciles = (by_shop(own.forecast(rows, fitted, task, LEVELS)) for own in (model, plain))
-    assert all(np.array(found[shop].quantiles)[:, 1] == pytest.approx(np.array(deciles[shop].quantiles)[:, 1]) for shop in found)
+    for shop in found:
+        assert np.array(found[shop].quantiles)[:, 1] == pytest.approx(np.array(deciles[shop].quantiles)[:, 1])
     pairs = [(actual, own) for shop, row in found.items() for actual, own in zip(values[shop][70:], row.quantile_map)]
     assert np.mean([own[0.025] <= actual <= own[0.975] for actual, own in pairs]) == pytest.approx(0.95, abs=0.04)
     assert np.mean([actual <= own[0.25] for actual, own in pairs]) == pytest.approx(0.25, abs=0.08)
@@ -229,7 +230,9 @@ def test_windows_know_the_calendar_and_only_past_values_at_their_lags(spark):
 
 
 @pytest.mark.parametrize(
-    ("options", "share"), [({"lags_seq": ()}, 0.5), ({"time_features": ()}, 0.5), ({"time_features": (), "lags_seq": ()}, 1)]
+    ("options", "share"), [
+        ({"lags_seq": ()}, 0.5), ({"time_features": ()}, 0.5), ({"time_features": (), "lags_seq": ()}, 1)
+    ]
 )
 def test_a_weekly_effect_in_hourly_series_is_learned_from_the_calendar_or_from_lags(spark, options, share):
     # Every series ends with a Saturday, and is halved on Sundays.
@@ -237,7 +240,9 @@ def test_a_weekly_effect_in_hourly_series_is_learned_from_the_calendar_or_from_l
     usual = 10 + 3 * np.sin(hours * np.pi / 12)
     planted = usual * np.where(hours // 24 % 7 == 3, 0.5, 1)
     rows = records(spark, {str(shop): (planted * random.normal(1, 0.05, len(hours)))[shop:] for shop in range(24)})
-    model, task = DeepAR(epochs=2, context_length=24, windows_per_horizon=3, **options), Task(24, 24, 1, 0, Frequency("H"))
+    model, task = DeepAR(
+        epochs=2, context_length=24, windows_per_horizon=3, **options
+    ), Task(24, 24, 1, 0, Frequency("H"))
     sunday = np.mean([row.mean for row in model.forecast(rows, model.fit(rows, task), task, LEVELS).collect()])
     assert sunday / 10 == pytest.approx(share, abs=0.15)
 
@@ -246,7 +251,9 @@ def test_boosted_trees_beat_the_seasonal_baseline_and_forecast_alike_after_reloa
     (rows, values), task = promoted, Task(7, season=7, feature_count=1, frequency=Frequency("D"))
     model = BoostedTrees(num_trees=3, max_depth=4)
     fitted = model.fit(rows, task)
-    found, reloaded = (by_shop(model.forecast(rows, own, task, LEVELS)) for own in (fitted, write_table(fitted, f"{folder}/m")))
+    found, reloaded = (
+        by_shop(model.forecast(rows, own, task, LEVELS)) for own in (fitted, write_table(fitted, f"{folder}/m"))
+    )
     assert found == reloaded and all((np.diff(row.quantiles) >= 0).all() for row in found.values())
     assert found.pop("1").mean == pytest.approx([1e9] * 7, rel=0.05)
     missed = sum(np.abs(values[shop][70:] - np.array(row.quantiles)[:, 1]).sum() for shop, row in found.items())

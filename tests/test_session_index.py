@@ -74,7 +74,9 @@ def test_an_unfinished_session_is_not_chosen_and_resumes_without_rewriting(spark
     job = TrainingJob(newer, settings, folder)
     session, write = job.train_all(), FileSystem.write_json
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(FileSystem, "write_json", lambda own, path, body: 1 / ("commits" not in path) and write(own, path, body))
+        patched.setattr(
+            FileSystem, "write_json", lambda own, path, body: 1 / ("commits" not in path) and write(own, path, body)
+        )
         job.finish(session)
     assert len(list(Path(folder, "index").iterdir())) == 2
     assert predict(spark, folder, BARE).forecasts.select("shop", "forecast_sold").collect() == [("0", 3), ("1", 3)]

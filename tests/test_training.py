@@ -109,7 +109,9 @@ def test_maps_and_variants_reach_the_evaluation_table(spark, folder, spec, monke
     history = derive(sales(spark, {"a": SHOPS["a"]}), **added).orderBy("sold", ascending=False)
     evaluation = train_evaluate(history, TrainingSettings(spec, 2, ["TrivialIdentity"]), folder).evaluation
     shown = ["sold", "tags", "to_json(extra)"]
-    assert evaluation.orderBy("day", ascending=False).selectExpr(*shown).collect() == history.selectExpr(*shown).collect()
+    assert evaluation.orderBy(
+        "day", ascending=False
+    ).selectExpr(*shown).collect() == history.selectExpr(*shown).collect()
     assert evaluation.where("trivial_identity_sold = sold - 2").count() == 2
 
 

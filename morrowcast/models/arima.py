@@ -228,7 +228,8 @@ class AutoARIMA(Model):
         coefficients = f"({arrays.total('candidate')} + size(array_compact(fit.feature_effects)))"
         criterion = self._criterion("fit.sse", coefficients)
         # Features that add up to a constant fit just as well without one, but their effects then mean less.
-        rank = f"{criterion} - {literal(_TIE)} * candidate[4]"
+        # A constant of exactly 0 reads as none, so it must not be what explains a feature.
+        rank = f"{criterion} - {literal(_TIE)} * candidate[4] * if(fit.constant = 0, -1, 1)"
         result = f"struct({rank} AS rank, {criterion} AS criterion, {coefficients} AS coefficients, candidate, fit)"
         allowed = result if self.order else f"if(fit.at_bound, NULL, {result})"
         winner = f"array_min(zip_with(candidates, fits, (candidate, fit) -> {allowed}))"

@@ -43,6 +43,11 @@ def differences(values: str, lag: int | str = 1) -> str:
     return f"zip_with({drop_first(values, lag)}, {drop_last(values, lag)}, (a, b) -> a - b)"
 
 
+def repeated_differences(values: str, lags: str) -> str:
+    """The differences at each of an array of ``lags`` in turn."""
+    return f"aggregate({lags}, {values}, (so_far, lag) -> {differences('so_far', 'lag')})"
+
+
 def lagged_products(values: str, most_lags: int) -> str:
     """For each lag from 0, the sum of the products of the elements that lie so far apart."""
     products = total(places(values, "lag"), f"{values}[v] * {values}[v - lag]")

@@ -3,10 +3,14 @@
 Coefficients start from a Hannan-Rissanen regression, and take Newton steps together with the constant and
 the features' effects. The steps use the exact curvature, so a fit is ``converged`` only at a true local
 minimum: where the error rises in every direction, and the next step would gain next to nothing.
+
+A long series is fitted by the same steps from its ``LaggedSums``. They then work on the filter that turns the
+series into its errors, in place of the errors themselves, so their cost does not depend on its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from morrowcast.kernels.arma import PARTS, POINTS_PER_CHUNK, divide, multiply, roots_beyond, shocks_of
+from morrowcast.kernels.lagged import LaggedSums, as_matrix
 from morrowcast.kernels.ragged import Ragged, chunks_by_length, structs
 
 # No root may come closer to the unit circle than the first of these. Within the second, it touches that bound.
@@ -27,6 +32,13 @@ _SHARES = np.linspace(1, 0, 17)
 # A regressor that leaves no more than this share of its sum of squares unexplained by earlier ones is left out.
 _COLLINEAR = 1e-9
 _EXACT = 1e-22
+# A fit to sums is trusted only if an error fades by this factor within their lags.
+_FADING = 1e3
+_LISTS = ", ".join(f"{name}: array<double>" for name in (*PARTS, "feature_effects"))
+_FITS = f"array<struct<{_LISTS}, constant: double, sse: double, converged: boolean, at_bound: boolean>>"
+
+# Inner products are taken as ``a @ weigh(b)``, along the last axis.
+Weigh = Callable[[np.ndarray], np.ndarray]
 
 
 class Fits(NamedTuple):
@@ -133,7 +145,13 @@ def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _derivatives(
-    layout: _Layout, rows: np.ndarray, polynomials: list, basis: np.ndarray, shocks: np.ndarray, undone: np.ndarray
+    layout: _Layout,
+    weigh: Weigh,
+    rows: np.ndarray,
+    polynomials: list,
+    basis: np.ndarray,
+    shocks: np.ndarray,
+    undone: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Half the squared error's gradient and exact curvature in each fit's ``rows``.
 
@@ -144,8 +162,8 @@ def _derivatives(
     filtered = [multiply(undone, seasonal_ar, season), divide(-shocks, ma, 1)]
     filtered += [multiply(undone, ar, 1), divide(-shocks, seasonal_ma, season)]
     filtered += [shocks_of(-regressor, polynomials, season)[0] for regressor in basis]
-    reversals = zip(PARTS.values(), polynomials, layout.lags)
-    echoes = [divide(-sign * shocks[::-1], terms, lag)[::-1] for sign, terms, lag in reversals]
+    weighed, reversals = weigh(shocks.T), zip(PARTS.values(), polynomials, layout.lags)
+    echoes = [divide(-sign * weighed.T[::-1], terms, lag)[::-1] for sign, terms, lag in reversals]
     fits, parts, lags, reach = np.arange(len(rows))[:, None], layout.part[rows], layout.lag[rows], layout.lag.max()
 
     def shifted(series: list[np.ndarray], first: int, offsets: np.ndarray) -> np.ndarray:
@@ -159,18 +177,18 @@ def _derivatives(
     # The errors are linear in each autoregressive polynomial, and in all regressors together.
     is_one_average = (parts[:, :, None] == parts[:, None]) & (parts[:, None] % 2 == 1)
     bends *= (parts[:, :, None] < parts[:, None]) | is_one_average
-    gradient = (slopes @ np.ascontiguousarray(shocks.T)[..., None])[..., 0]
-    return gradient, slopes @ slopes.swapaxes(1, 2) + bends + bends.swapaxes(1, 2)
+    gradient = (slopes @ np.ascontiguousarray(weighed)[..., None])[..., 0]
+    return gradient, slopes @ weigh(slopes).swapaxes(1, 2) + bends + bends.swapaxes(1, 2)
 
 
 class _Descent:
     """Newton's method with a trust region, for data of unit length that the orthonormal ``basis`` does not explain."""
 
-    def __init__(self, layout: _Layout, data: np.ndarray, basis: np.ndarray, periods: np.ndarray) -> None:
+    def __init__(self, layout: _Layout, data: np.ndarray, basis: np.ndarray, periods: np.ndarray, weigh: Weigh) -> None:
         self.layout, self.data, self.basis, self.periods, count = layout, data, basis, periods, len(periods)
         self.parameters, self.is_free = np.zeros((len(layout.part), count)), layout.is_free.copy()
-        self.shocks, self.undone, self.sse = data.copy(), data.copy(), _dot(data, data)
-        self.radius = np.full(count, _FIRST_RADIUS)
+        self.shocks, self.undone, self.sse = data.copy(), data.copy(), _dot(data, weigh(data.T).T)
+        self.radius, self.weigh = np.full(count, _FIRST_RADIUS), weigh
         self.converged, self.at_bound = np.zeros((2, count), bool)
 
     def attempt(self, fits: np.ndarray, parameters: np.ndarray) -> np.ndarray:
@@ -178,7 +196,7 @@ class _Descent:
         *polynomials, weights = np.split(parameters, self.layout.edges)
         noise = self.data.take(fits, 1) - np.einsum("ktn,kn->tn", self.basis.take(fits, 2), weights)
         shocks, undone = shocks_of(noise, polynomials, self.layout.lags[-1])
-        sse = _dot(shocks, shocks)
+        sse = _dot(shocks, self.weigh(shocks.T).T)
         gains = self.sse[fits] - sse
         for state, new in (
             (self.parameters, parameters), (self.shocks, shocks), (self.undone, undone), (self.sse, sse)
@@ -191,7 +209,7 @@ class _Descent:
         layout, now = self.layout, self.parameters[:, fits]
         rows, is_used = layout.own_rows(self.is_free[fits])
         series = (state.take(fits, -1) for state in (self.basis, self.shocks, self.undone))
-        gradient, curvature = _derivatives(layout, rows, np.split(now, layout.edges)[:-1], *series)
+        gradient, curvature = _derivatives(layout, self.weigh, rows, np.split(now, layout.edges)[:-1], *series)
         bends, axes = np.linalg.eigh(np.where(is_used[:, None] & is_used[:, :, None], curvature, np.eye(rows.shape[1])))
         slopes, flat = np.einsum("nij,ni->nj", axes, gradient * is_used), 1e-12 * abs(bends).max(axis=1, keepdims=True)
         newton = np.where(bends < -flat, np.copysign(np.inf, slopes), slopes / np.maximum(bends, flat + _EXACT))
@@ -230,11 +248,13 @@ def fit_orders(
     max_iterations: int,
     *,
     keep_at_bound: bool = False,
+    sums: LaggedSums | None = None,
 ) -> Fits:
     """Fit each series under its row of four ``orders``, from its row of ``innovation_weights``.
 
     ``regressors`` is laid out like the series' columns, once for each; the effect of one that is left out
     is NaN. A fit that reaches the root bound ends there, unless it is to go on with that polynomial held.
+    With ``sums``, all fits are of that one long series, and series and regressors are given as its coordinates.
     """
     basis, recipes = _orthonormal(regressors)
     data = series.columns()
@@ -245,7 +265,12 @@ def fit_orders(
     lengths = np.sqrt(_dot(data, data))
     lengths *= lengths**2 > _EXACT * energy
     layout = _Layout(orders, basis.any(axis=1).T, season)
-    descent = _Descent(layout, data / np.where(lengths > 0, lengths, np.inf), basis, series.lengths)
+    data /= np.where(lengths > 0, lengths, np.inf)
+    if sums is None:
+        descent = _Descent(layout, data, basis, series.lengths, lambda errors: errors)
+    else:
+        periods = np.full(len(orders), sums.periods)
+        descent = _Descent(layout, sums.filters(data), sums.filters(basis), periods, sums.weigh)
 
     descent.converged[:] = (lengths == 0) | ~orders.any(axis=1)
     active = np.flatnonzero(~descent.converged)
@@ -257,12 +282,32 @@ def fit_orders(
         active = descent.step(active)
         active = active[keep_at_bound | ~descent.at_bound[active]]
 
+    if sums is not None:
+        _, ma_fades, _, seasonal_ma_fades = layout.is_beyond(descent.parameters, _FADING ** (1 / sums.lags))
+        descent.converged &= ma_fades & seasonal_ma_fades
     *polynomials, corrections = np.split(descent.parameters, layout.edges)
     effects = np.einsum("kjn,kn->jn", recipes, weights + corrections * lengths) * sizes
     effects, sse = np.where(basis.any(axis=1), effects, np.nan), descent.sse * (lengths * sizes) ** 2
     return Fits(polynomials, effects, sse, descent.converged & ~descent.at_bound, descent.at_bound)
 
 
+def _as_structs(fits: Fits, orders: np.ndarray, origins: np.ndarray) -> pa.StructArray:
+    """One struct per fit of a series that was measured from its origin."""
+    lists = {
+        name: Ragged(sign * terms.T[np.arange(len(terms)) < order[:, None]], order).to_arrow()
+        for (name, sign), terms, order in zip(PARTS.items(), fits.polynomials, orders.T)
+    }
+    effects = pa.array(fits.effects[1:].T.ravel(), from_pandas=True)
+    return structs(
+        **lists,
+        feature_effects=Ragged(effects, np.full(len(orders), len(fits.effects) - 1)).to_arrow(),
+        constant=np.nan_to_num(fits.effects[0]) + origins,
+        sse=fits.sse,
+        converged=fits.converged,
+        at_bound=fits.at_bound,
+    )
+
+
 def fit_candidates(season: int, feature_count: int, max_iterations: int, keep_at_bound: bool):
     """A Spark function that fits one stationary series under each of its candidates.
 
@@ -270,9 +315,8 @@ def fit_candidates(season: int, feature_count: int, max_iterations: int, keep_at
     array of ``[p, q, P, Q, 1 if there is a constant]``. The constant is the mean of what the features
     leave, and is 0 if there is none. A feature that it and the earlier ones explain has a null effect.
     """
-    lists = ", ".join(f"{name}: array<double>" for name in (*PARTS, "feature_effects"))
 
-    @F.arrow_udf(f"array<struct<{lists}, constant: double, sse: double, converged: boolean, at_bound: boolean>>")
+    @F.arrow_udf(_FITS)
     def arma_fits(values: pa.Array, features: pa.Array, products: pa.Array, candidates: pa.Array) -> pa.Array:
         series, known, counts = Ragged.of(values), Ragged.of(features.flatten()), candidates.value_lengths().to_numpy()
         owners = np.repeat(np.arange(len(values)), counts)
@@ -280,17 +324,14 @@ def fit_candidates(season: int, feature_count: int, max_iterations: int, keep_at
             Ragged.of(candidates.flatten()).values.reshape(-1, len(PARTS) + 1), [-1], axis=1
         )
         moments = innovation_weights(Ragged.of(products).values.reshape(len(values), -1))
-        terms, effects = [
-            Ragged(np.empty(order.sum()), order) for order in orders.T
-        ], np.empty((len(owners), 1 + feature_count))
-        sse, (converged, at_bound) = np.empty(len(owners)), np.empty((2, len(owners)), bool)
-        for fits in chunks_by_length(series.lengths[owners], POINTS_PER_CHUNK):
+        chunks, results = list(chunks_by_length(series.lengths[owners], POINTS_PER_CHUNK)), []
+        for fits in chunks:
             own, ones = series.take(owners[fits]), has_constant[fits, 0]
             # Measuring from the first value keeps a constant series exact.
             origins = own.values[own.starts] * ones
             columns = [Ragged(own.each(ones), own.lengths)]
             columns += [known.take(owners[fits] * feature_count + number) for number in range(feature_count)]
-            polynomials, found, sse[fits], converged[fits], at_bound[fits] = fit_orders(
+            found = fit_orders(
                 own.minus(origins),
                 np.array([column.columns() for column in columns]),
                 orders[fits],
@@ -299,17 +340,45 @@ def fit_candidates(season: int, feature_count: int, max_iterations: int, keep_at
                 max_iterations,
                 keep_at_bound=keep_at_bound,
             )
-            effects[fits], effects[fits, 0] = found.T, np.nan_to_num(found[0]) + origins
-            for part, fitted, sign in zip(terms, polynomials, PARTS.values()):
-                part.values[part.elements_of(fits)] = sign * fitted.T[np.arange(len(fitted)) < part.lengths[fits, None]]
-        by_feature = Ragged(pa.array(effects[:, 1:].ravel(), from_pandas=True), np.full(len(owners), feature_count))
-        results = structs(
-            **{name: part.to_arrow() for name, part in zip((*PARTS, "feature_effects"), (*terms, by_feature))},
-            constant=effects[:, 0],
-            sse=sse,
-            converged=converged,
-            at_bound=at_bound,
-        )
-        return Ragged(results, counts).to_arrow()
+            results.append(_as_structs(found, orders[fits], origins))
+        return Ragged(pa.concat_arrays(results).take(np.argsort(np.concatenate(chunks))), counts).to_arrow()
 
     return arma_fits
+
+
+def fit_candidates_to_sums(season: int, starting_lags: int, max_iterations: int, keep_at_bound: bool):
+    """Like ``fit_candidates``, for a struct that sums up a long stationary series, and its candidates.
+
+    The struct has the ``centres``, ``products`` and ``ends`` of the features and, last, the target (see
+    ``operators.block_sums``), their number of ``periods``, and rough ``feature_effects`` to start from.
+    """
+
+    def fit(record: pa.StructScalar, candidates: np.ndarray) -> Iterator[pa.StructArray]:
+        centres, ends = record["centres"].values.to_numpy(), as_matrix(record["ends"])
+        products = record["products"].values.to_numpy().reshape(len(ends), *ends.shape)
+        sums = LaggedSums(products, ends, record["periods"].as_py())
+        noise = np.array([0, *np.negative(record["feature_effects"].as_py()), 1])
+        moments = innovation_weights((noise @ products[..., : starting_lags + 1].T @ noise)[None])
+        ones, *features, target = sums.coordinates
+        features = [feature + centre * ones for feature, centre in zip(features, centres)]
+        for fits in chunks_by_length(np.full(len(candidates), sums.filter_length), POINTS_PER_CHUNK):
+            orders, has_constant, count = candidates[fits, :-1], candidates[fits, -1], len(fits)
+            origins = centres[-1] * has_constant
+            found = fit_orders(
+                Ragged((target + np.outer(centres[-1] - origins, ones)).ravel(), np.full(count, len(ones))),
+                np.array([np.outer(ones, has_constant), *(np.outer(own, np.ones(count)) for own in features)]),
+                orders,
+                tuple(moment.repeat(count, axis=0) for moment in moments),
+                season,
+                max_iterations,
+                keep_at_bound=keep_at_bound,
+                sums=sums,
+            )
+            yield _as_structs(found, orders, origins)
+
+    @F.arrow_udf(_FITS)
+    def summed_arma_fits(records: pa.Array, candidates: pa.Array) -> pa.Array:
+        results = [part for record, own in zip(records, candidates) for part in fit(record, as_matrix(own))]
+        return Ragged(pa.concat_arrays(results), candidates.value_lengths().to_numpy()).to_arrow()
+
+    return summed_arma_fits

@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from morrowcast.kernels.lagged import stand_ins
 from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, structs
 
 _POINTS_PER_CHUNK = 100_000
 _RIDGE = 1e-5
 _NEGLIGIBLE = 1e-10
 _SINGULAR = 1e-9
+_OCSB_FITS = "array<struct<lags: long, variance: double, statistic: double, varies: boolean>>"
 
 
 def _rows(series: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -30,8 +32,12 @@ def _effects(targets: Ragged, features: Ragged, season: int) -> np.ndarray:
     for phase in range(season):
         alike = columns[..., phase::season]
         alike -= alike.mean(axis=2, where=exists[..., phase::season], keepdims=True)
-    products = (columns * exists) @ columns.swapaxes(1, 2)
-    ridge = _RIDGE * targets.lengths[:, None, None] * np.eye(regressors.shape[1])
+    return _ridge_effects((columns * exists) @ columns.swapaxes(1, 2), spans, targets.lengths)
+
+
+def _ridge_effects(products: np.ndarray, spans: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """The features' coefficients, from the products of features, line and target; the first two over their spans."""
+    ridge = _RIDGE * periods[:, None, None] * np.eye(spans.shape[1])
     return (np.linalg.solve(products[:, :-1, :-1] + ridge, products[:, :-1, -1:]) / spans)[:, :-1, 0]
 
 
@@ -56,31 +62,43 @@ def feature_effects(season: int, feature_count: int):
     return linear_effects
 
 
+def effects_of_sums():
+    """Like ``feature_effects``, from the products of features, line and target about their phases' means."""
+
+    @F.arrow_udf("array<double>")
+    def summed_effects(products: pa.Array, spans: pa.Array, periods: pa.Array) -> pa.Array:
+        units = np.column_stack([Ragged.of(spans).values.reshape(len(periods), -1), np.ones(len(periods))])[..., None]
+        units[units == 0] = np.inf
+        scaled = Ragged.of(products).values.reshape(*units.shape[:2], -1) / units / units.swapaxes(1, 2)
+        return nested_lists(_ridge_effects(scaled, units[:, :-1], periods.to_numpy()))
+
+    return summed_effects
+
+
 def _coefficients(responses: np.ndarray, regressors: np.ndarray) -> np.ndarray:
     """Least squares for arrays by series, variable and period. Regressors may be collinear or zero."""
     products = regressors @ regressors.swapaxes(1, 2)
     return responses @ regressors.swapaxes(1, 2) @ np.linalg.pinv(products, 1e-13, hermitian=True)
 
 
-def _ocsb_fit(series: Ragged, season: int, lags: int, most_lags: int) -> np.ndarray:
-    """The residual variance, the t-value and whether the tested regressor varies, on the periods that all lags have."""
-    values, places = _rows(series)
-    # Scaling by a power of two rounds nothing, and keeps the squares of huge values finite.
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+def _ocsb_variables(values: np.ndarray, season: int, most_lags: int) -> np.ndarray:
+    """By series, variable and period: the double, the plain and the seasonal differences, each at all its lags."""
     stepwise, seasonal = values - np.roll(values, 1, axis=1), values - np.roll(values, season, axis=1)
-    used = places > season + most_lags
+    firsts = (seasonal - np.roll(seasonal, 1, axis=1), 0), (stepwise, season), (seasonal, 1)
+    return np.stack([np.roll(own, first + lag, axis=1) for own, first in firsts for lag in range(most_lags + 1)], 1)
 
-    def lagged(variable: np.ndarray, first: int) -> np.ndarray:
-        return np.stack([np.roll(variable, first + lag, axis=1) * used for lag in range(lags + 1)], axis=1)
 
-    response, own_past = np.split(lagged(seasonal - np.roll(seasonal, 1, axis=1), 0), [1], axis=1)
+def _ocsb_fit(variables: np.ndarray, equations: np.ndarray, lags: int) -> np.ndarray:
+    """The residual variance, the t-value and whether the tested regressor varies. Only inner products matter."""
+    double, stepwise, seasonal = (group[:, : lags + 1] for group in np.split(variables, 3, axis=1))
+    response, own_past = np.split(double, [1], axis=1)
     whitening = np.insert(-_coefficients(response, own_past), 0, 1, axis=2)
-    tested = whitening @ lagged(stepwise, season)
+    tested = whitening @ stepwise
     # Taking all other regressors out of these two leaves a regression on a single variable.
-    pair, others = np.hstack([tested, response]), np.hstack([own_past, whitening @ lagged(seasonal, 1)])
+    pair, others = np.hstack([tested, response]), np.hstack([own_past, whitening @ seasonal])
     pair -= _coefficients(pair, others) @ others
     (spread, shared), (_, total) = (pair @ pair.swapaxes(1, 2)).T
-    floor, equations = _NEGLIGIBLE * (tested**2).sum(axis=(1, 2)), used.sum(axis=1)
+    floor = _NEGLIGIBLE * (tested**2).sum(axis=(1, 2))
     with np.errstate(divide="ignore", invalid="ignore"):
         residual = total - np.where(spread > floor, shared * shared / spread, 0)
         statistic = shared / np.sqrt(spread * residual / (equations - lags - 2))
@@ -88,6 +106,14 @@ def _ocsb_fit(series: Ragged, season: int, lags: int, most_lags: int) -> np.ndar
     return np.stack([residual / equations, statistic, spread > floor])
 
 
+def _as_ocsb_fits(fits: np.ndarray, lag_orders: Sequence[int]) -> pa.Array:
+    """Results by kind, series and lag order as one list per series."""
+    variance, statistic, varies = fits.reshape(3, -1)
+    lags, statistic = np.tile(lag_orders, fits.shape[1]), np.ma.masked_invalid(statistic)
+    results = structs(lags=lags, variance=variance, statistic=statistic, varies=varies == 1)
+    return Ragged(results, np.full(fits.shape[1], len(lag_orders))).to_arrow()
+
+
 def ocsb_fits(season: int, lag_orders: Sequence[int], min_length: int):
     """A Spark function that runs the seasonal unit-root regression of a series once for each lag order.
 
@@ -95,21 +121,50 @@ def ocsb_fits(season: int, lag_orders: Sequence[int], min_length: int):
     shorter than ``min_length``.
     """
 
-    @F.arrow_udf("array<struct<lags: long, variance: double, statistic: double, varies: boolean>>")
+    @F.arrow_udf(_OCSB_FITS)
     def seasonal_regressions(values: pa.Array) -> pa.Array:
         series, fits = Ragged.of(values), np.full((3, len(values), len(lag_orders)), np.nan)
         testable = np.flatnonzero(series.lengths >= min_length)
         for chunk in chunks_by_length(series.lengths[testable], _POINTS_PER_CHUNK):
+            rows, places = _rows(series.take(testable[chunk]))
+            # Scaling by a power of two rounds nothing, and keeps the squares of huge values finite.
+            rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+            used = places > season + max(lag_orders)
+            variables = _ocsb_variables(rows, season, max(lag_orders)) * used[:, None]
             for place, lags in enumerate(lag_orders):
-                fits[:, testable[chunk], place] = _ocsb_fit(series.take(testable[chunk]), season, lags, max(lag_orders))
-        variance, statistic, varies = fits.reshape(3, -1)
-        lags, statistic = np.tile(lag_orders, len(values)), np.ma.masked_invalid(statistic)
-        results = structs(lags=lags, variance=variance, statistic=statistic, varies=varies == 1)
-        return Ragged(results, np.full(len(values), len(lag_orders))).to_arrow()
+                fits[:, testable[chunk], place] = _ocsb_fit(variables, used.sum(axis=1), lags)
+        return _as_ocsb_fits(fits, lag_orders)
 
     return seasonal_regressions
 
 
+def ocsb_sums(season: int, most_lags: int):
+    """A Spark function from a block's values and overlap to its share of those regressions' Gram matrix."""
+
+    def gram(values: np.ndarray, overlap: int) -> np.ndarray:
+        variables = _ocsb_variables(values[None], season, most_lags)[0, :, max(overlap, season + most_lags + 1) :]
+        return (variables @ variables.T).ravel()
+
+    @F.arrow_udf("array<double>")
+    def seasonal_sums(values: pa.Array, overlaps: pa.Array) -> pa.Array:
+        blocks = zip(values, overlaps.to_pylist())
+        return pa.array([gram(own.values.to_numpy(), overlap) for own, overlap in blocks], pa.list_(pa.float64()))
+
+    return seasonal_sums
+
+
+def ocsb_fits_of_sums(season: int, lag_orders: Sequence[int]):
+    """Like ``ocsb_fits``, from the total of a series' ``ocsb_sums`` and its length."""
+
+    @F.arrow_udf(_OCSB_FITS)
+    def summed_regressions(grams: pa.Array, lengths: pa.Array) -> pa.Array:
+        variables = stand_ins(Ragged.of(grams).values.reshape(len(grams), 3 * (max(lag_orders) + 1), -1))
+        equations = lengths.to_numpy() - season - max(lag_orders) - 1
+        return _as_ocsb_fits(np.stack([_ocsb_fit(variables, equations, lags) for lags in lag_orders], -1), lag_orders)
+
+    return summed_regressions
+
+
 def _drift(residuals: Ragged, lags: np.ndarray, season: int) -> np.ndarray:
     """Bartlett's weights make the long-run covariance that of moving sums, which are differences of running sums."""
     values = np.pad(residuals.columns().T, ((0, 0), (1, lags.max())))

@@ -5,6 +5,9 @@ step fits every untried neighbour of a series' best model. A series without any
 part in later steps. A candidate whose error keeps falling until a root reaches the unit circle is rejected.
 
 Spark sums each series' lagged products once. The starting values of all its candidates follow from those.
+
+A long series may come in blocks. Spark then merges all that the tests and the search need from the blocks' partial
+sums (see ``operators.block_sums``). The search reads only that summary, whose size is the same for any length.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.errors import SettingsError, require_choice, require_integer
@@ -21,9 +25,11 @@ from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal, sum_of
 from morrowcast.kernels.arma import PARTS, continue_series
-from morrowcast.kernels.arma_fit import fit_candidates
+from morrowcast.kernels.arma_fit import fit_candidates, fit_candidates_to_sums
 from morrowcast.kernels.regression import feature_effects
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, with_parameters
+from morrowcast.operators import block_sums
+from morrowcast.operators.blocks import BLOCK_COLUMNS, are_blocks, whole_records
 from morrowcast.operators.frames import derive, derive_once, stack
 from morrowcast.operators.stationarity import (
     PENALTIES,
@@ -32,7 +38,8 @@ from morrowcast.operators.stationarity import (
     difference_seasons,
     difference_until_level,
 )
-from morrowcast.runtime import checkpoint, spread, task_count
+from morrowcast.runtime import checkpoint, run_together, spread, task_count
+from morrowcast.sources.tables import materialise
 
 # A candidate is [p, q, P, Q, 1 if it has a constant]. Its neighbours are it plus or minus one of these.
 _MOVES = (
@@ -47,7 +54,12 @@ _MOVES = (
 _TIE = 1e-7
 # The autoregression that stands in for the shocks has a season more lags than any candidate, or this many.
 _SPARE_LAGS = 5
-_SEARCH_INPUTS = ("changes", "feature_changes", "products")
+# The least memory covers the lags of the KPSS test for a series of a billion periods.
+_LEAST_MEMORY = 256
+# A series of at most so many times the memory is quicker to fit from its values than from its sums.
+_WHOLE_MEMORIES = 4
+_VALUE_INPUTS = ("changes", "feature_changes", "products")
+_DIFFERENCING_LAGS = "concat(array_repeat({season}, seasonal_differences), array_repeat(1, differences))"
 _PARAMETER_COLUMNS = ("differences", "seasonal_differences", "constant", *PARTS, "variance")
 
 
@@ -69,6 +81,9 @@ class AutoARIMA(Model):
         seasonal_test_args: ``max_lag`` and ``lag_method`` of the OCSB test.
         periods_per_parameter: A model is tried only on a series with this many values for each coefficient.
         max_iterations: A safety limit for the Newton steps of one fit.
+        memory: For a long series in blocks, over how many periods an error is traced back. What is left out is of
+            the order of the nearest moving-average root to the power of minus this: by default 1e-9 for a root
+            of 1.005. Above a thousandth, the fit does not count as ``converged``.
     """
 
     label = "AutoARIMA"
@@ -97,6 +112,7 @@ class AutoARIMA(Model):
     seasonal_test_args: dict = field(default_factory=dict)
     periods_per_parameter: int = 3
     max_iterations: int = 200
+    memory: int = 4_096
 
     def __post_init__(self) -> None:
         require_choice("information_criterion", self.information_criterion, PENALTIES)
@@ -108,6 +124,7 @@ class AutoARIMA(Model):
             require_integer(name, getattr(self, name) or 0, 0)
         for name in ("periods_per_parameter", "max_iterations"):
             require_integer(name, getattr(self, name), 1)
+        require_integer("memory", self.memory, _LEAST_MEMORY)
         require_choice("seasonal_test", self.seasonal_test, SEASONAL_TESTS)
         self._seasonal_test()
         if self.order is not None:
@@ -141,25 +158,75 @@ class AutoARIMA(Model):
             return plain
         return max(self._seasonal_test().min_length(season), (self.D or 0) * season + plain)
 
+    def reach(self, task: Task) -> int | None:
+        """The memory and what differencing takes. Only the Canova-Hansen test needs a series in one piece."""
+        seasonal, plain = self._difference_bounds(task)
+        if self.seasonal_test == "ch" and seasonal["at_least"] < seasonal["at_most"]:
+            return None
+        return self._memory(task) + self._season(task) * seasonal["at_most"] + plain["at_most"]
+
+    def _memory(self, task: Task) -> int:
+        return max(self.memory, 2 * self._starting_lags(task), self.min_length(task))
+
+    def _difference_bounds(self, task: Task) -> tuple[dict[str, int], dict[str, int]]:
+        """Those of the seasonal and of the plain differences."""
+        seasonal = _between(self.D if self._season(task) > 1 else 0, self.max_D)
+        return seasonal, _between(self.order[1] if self.order else self.d, self.max_d)
+
+    def _seasonal_limits(self, task: Task) -> tuple[int, int]:
+        return (self.max_P, self.max_Q) if self._season(task) > 1 else (0, 0)
+
+    def _limits(self, task: Task) -> str:
+        """The largest candidate that a row's differences allow."""
+        constant = f"int({self.with_intercept} AND differences + seasonal_differences < 2)"
+        return f"array_append({literal([self.max_p, self.max_q, *self._seasonal_limits(task)])}, {constant})"
+
+    def _starting_lags(self, task: Task) -> int:
+        season = self._season(task)
+        longest = max(*(self.order or (self.max_p, self.max_q)), season * max(self._seasonal_limits(task)))
+        return longest + max(season, _SPARE_LAGS)
+
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """One row per record: ``arima_orders`` as [p, d, q, P, D, Q], coefficients and criterion.
 
         ``constant`` is the mean of the differenced series without the features' effects, or 0 if the model
         has none. A feature's effect is null if that constant and the earlier features explain it.
         """
-        searching = derive(self._stationary(records, task), tried="cast(array() AS array<array<int>>)")
+        if not are_blocks(records):
+            return self._fit_whole(records, task)
+        blocks = materialise(records.select(*RECORD_KEY, *BLOCK_COLUMNS, "target_values", "feature_values"), "blocks")
+        is_long = f"series_length > {_WHOLE_MEMORIES * self._memory(task)}"
+        fits = [partial(self._fit_whole, whole_records(blocks.where(f"NOT {is_long}"), task.feature_count), task)]
+        if not blocks.where(is_long).isEmpty():
+            fits.append(partial(self._fit_long, blocks.where(is_long), task))
+        return stack(run_together(records.sparkSession, fits))
+
+    def _fit_whole(self, records: DataFrame, task: Task) -> DataFrame:
+        fit = fit_candidates(self._season(task), task.feature_count, self.max_iterations, bool(self.order))
+        found = self._search(self._stationary(records, task), fit(*_VALUE_INPUTS, "candidates"), _VALUE_INPUTS)
+        return found.coalesce(task_count(records))
+
+    def _fit_long(self, blocks: DataFrame, task: Task) -> DataFrame:
+        season, lags = self._season(task), self._starting_lags(task)
+        fit = fit_candidates_to_sums(season, lags, self.max_iterations, bool(self.order))
+        found = self._search(self._stationary_sums(blocks, task), fit("sums", "candidates"), ["sums"])
+        return found.coalesce(task_count(blocks))
+
+    def _search(self, stationary: DataFrame, fits: Column, inputs: Sequence[str]) -> DataFrame:
+        """Each row's best model. ``fits`` fits a row's ``candidates``, from the columns named as ``inputs``."""
+        searching = derive(stationary, tried="cast(array() AS array<array<int>>)")
         starts = literal(self._starts())
         within = f"array_distinct(transform({starts}, start -> zip_with(start, limits, (a, b) -> least(a, b))))"
         searching = derive_once(searching, candidates=starts if self.order else self._untried(within))
         finished = []
         while True:
-            stepped = checkpoint(self._search_step(searching, task))
+            stepped = checkpoint(self._search_step(searching.withColumn("fits", fits), inputs))
             finished.append(stepped.where("size(candidates) = 0"))
             searching = stepped.where("size(candidates) > 0")
             if searching.isEmpty():
                 break
         p, q, seasonal_p, seasonal_q = (f"best.candidate[{place}]" for place in range(4))
-        return stack(finished).coalesce(task_count(records)).selectExpr(
+        return stack(finished).selectExpr(
             *RECORD_KEY,
             f"array({p}, differences, {q}, {seasonal_p}, seasonal_differences, {seasonal_q}) AS arima_orders",
             "differences",
@@ -184,18 +251,13 @@ class AutoARIMA(Model):
         past = "transform(feature_values, feature -> slice(feature, 1, size(target_values)))"
         rows = _without_features(derive_once(rows, observed="target_values", features=past), task)
         rows = rows.selectExpr(*RECORD_KEY, "observed", "features", "target_values AS noise")
-        seasonal = _between(self.D if season > 1 else 0, self.max_D)
+        seasonal, plain = self._difference_bounds(task)
         rows = difference_seasons(rows, "noise", season, self._seasonal_test(), **seasonal)
-        rows = difference_until_level(rows, "noise", **_between(self.order[1] if self.order else self.d, self.max_d))
-
-        def differenced(values: str) -> str:
-            lags = f"concat(array_repeat({season}, seasonal_differences), array_repeat(1, differences))"
-            return f"aggregate({lags}, {values}, (so_far, lag) -> {arrays.differences('so_far', 'lag')})"
+        rows = difference_until_level(rows, "noise", **plain)
+        differenced = partial(arrays.repeated_differences, lags=_DIFFERENCING_LAGS.format(season=season))
 
         # Without an intercept to explain it, a feature that never changes would stand in for one.
         feature = "own" if self.with_intercept else "if(array_min(own) < array_max(own), own, transform(own, v -> 0D))"
-        seasonal_limits = (self.max_P, self.max_Q) if season > 1 else (0, 0)
-        constant_limit = f"int({self.with_intercept} AND differences + seasonal_differences < 2)"
         rows = derive_once(
             rows,
             changes=differenced("observed"),
@@ -203,13 +265,35 @@ class AutoARIMA(Model):
             period_count="bigint(size(observed))",
             periods="size(noise)",
             centre=f"noise[0] + {arrays.mean('noise', 'v - noise[0]')}",
-            limits=f"array_append({literal([self.max_p, self.max_q, *seasonal_limits])}, {constant_limit})",
+            limits=self._limits(task),
         )
         rows = derive_once(rows, noise="transform(noise, v -> v - centre)")
-        longest = max(*(self.order or (self.max_p, self.max_q)), season * max(seasonal_limits))
-        products = arrays.lagged_products("noise", longest + max(season, _SPARE_LAGS))
+        products = arrays.lagged_products("noise", self._starting_lags(task))
         return derive_once(rows, products=products).drop("observed", "features", "noise", "centre")
 
+    def _stationary_sums(self, blocks: DataFrame, task: Task) -> DataFrame:
+        """Like ``_stationary``, for blocks. Each record's differenced values are then reduced to their ``sums``."""
+        season, (seasonal, plain) = self._season(task), self._difference_bounds(task)
+        rows = block_sums.with_feature_effects(derive(blocks, period_count="series_length"), season, task.feature_count)
+        rows = _without_features(derive(rows, observed="target_values"), task)
+        rows = rows.withColumnRenamed("target_values", "noise")
+        seasonal_test = partial(block_sums.ocsb_in_blocks, season=season, lags=self._seasonal_test())
+        rows = block_sums.difference_blocks(rows, "seasonal_differences", season, seasonal_test, **seasonal)
+        rows = block_sums.difference_blocks(rows, "differences", 1, block_sums.kpss_in_blocks, **plain)
+
+        changing = "transform(feature_values, (own, nth) -> if(spans[nth] > 0, own, transform(own, v -> 0D)))"
+        variables = f"array_append({'feature_values' if self.with_intercept else changing}, observed)"
+        changes = arrays.repeated_differences("own", _DIFFERENCING_LAGS.format(season=season))
+        rows = derive_once(rows, variables=f"transform({variables}, own -> {changes})", periods="series_length")
+        counts = ("differences", "seasonal_differences", "periods")
+        summed = block_sums.lagged_sums(rows, self._memory(task), *counts, "feature_effects").selectExpr(
+            *block_sums.SUM_KEY,
+            *counts,
+            "struct(centres, products, ends, periods, feature_effects) AS sums",
+            f"{self._limits(task)} AS limits",
+        )
+        return summed.repartition(task_count(blocks), *RECORD_KEY)
+
     def _criterion(self, sse: str, coefficients: str) -> str:
         """The information criterion of a fit with this squared error. The variance counts as one more parameter."""
         penalty = PENALTIES[self.information_criterion].format(k=f"({coefficients} + 1)", n="periods")
@@ -221,10 +305,8 @@ class AutoARIMA(Model):
         identifiable = f"{arrays.total('next')} <= greatest(periods / {self.periods_per_parameter}, next[4])"
         return f"filter({candidates}, next -> {within} AND {identifiable} AND NOT array_contains(tried, next))"
 
-    def _search_step(self, searching: DataFrame, task: Task) -> DataFrame:
-        """Fit each row's ``candidates``, update its ``best``, and list the next. Finished rows shed their values."""
-        fit = fit_candidates(self._season(task), task.feature_count, self.max_iterations, bool(self.order))
-        rows = searching.withColumn("fits", fit(*_SEARCH_INPUTS, "candidates"))
+    def _search_step(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Update each row's ``best`` from its ``fits``, and list new candidates. Finished rows shed ``inputs``."""
         coefficients = f"({arrays.total('candidate')} + size(array_compact(fit.feature_effects)))"
         criterion = self._criterion("fit.sse", coefficients)
         # Features that add up to a constant fit just as well without one, but their effects then mean less.
@@ -239,7 +321,7 @@ class AutoARIMA(Model):
         neighbours = f"transform({moves}, move -> zip_with(best.candidate, move, (own, change) -> own + change))"
         following = neighbours if self.stepwise and not self.order else "candidates"
         rows = derive_once(rows.drop("fits"), candidates=self._untried(following))
-        return derive(rows, **{name: f"if(size(candidates) > 0, {name}, NULL)" for name in _SEARCH_INPUTS})
+        return derive(rows, **{name: f"if(size(candidates) > 0, {name}, NULL)" for name in inputs})
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         rows = self.with_paths(with_parameters(self.long_enough(records, task), fitted, task), task)

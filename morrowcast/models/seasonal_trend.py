@@ -1,7 +1,8 @@
 """Take each series' seasonal pattern out, forecast the rest, and put the pattern back.
 
 A series may come in blocks. Each is then decomposed with a halo of its neighbours' values, which gives just
-what the whole series would, and the smoothing is folded from the blocks (see ``operators.scan``).
+what the whole series would, and the smoothing is folded from the blocks (see ``operators.scan``). ARIMA is
+fitted to their sums.
 """
 
 from __future__ import annotations
@@ -178,10 +179,14 @@ class SeasonalTrend(Model):
         return max(2 * task.season, adjusted.min_length(replace(task, season=1)) if isinstance(adjusted, Model) else 1)
 
     def reach(self, task: Task) -> int | None:
-        """Blocks serve as long as every step is linear: without robust passes, ARIMA or a multiplicative trend."""
-        if self.robust or self.model == "ARIMA" or self.model_kwargs.get("trend") == "mul":
+        """Blocks serve as long as every step is linear: without robust passes or a multiplicative trend."""
+        if self.robust or self.model_kwargs.get("trend") == "mul":
             return None
-        return 2 * self.loess_settings(task.season).halo
+        return 2 * self.loess_settings(task.season).halo + self._adjusted_reach(task)
+
+    def _adjusted_reach(self, task: Task) -> int:
+        adjusted = self.adjusted_model()
+        return adjusted.reach(replace(task, season=1)) if isinstance(adjusted, Model) else 0
 
     def loess_settings(self, season: int) -> LoessSettings:
         passes = {"inner_passes": 2, "robust_passes": 15} if self.robust else {}
@@ -209,7 +214,7 @@ class SeasonalTrend(Model):
         return self.adjusted_model().fit(self._adjusted_stretches(records, task), replace(task, season=1))
 
     def follow(self, records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
-        if not are_blocks(records):
+        if self.model == "ARIMA" or not are_blocks(records):
             return fitted.drop("state")
         return self.adjusted_model().follow(materialise(self._adjusted_stretches(records, task), "adjusted"), fitted)
 
@@ -217,7 +222,8 @@ class SeasonalTrend(Model):
         if not are_blocks(records):
             return self.adjusted(spread(records, *RECORD_KEY), task)
         adjusted = self.adjusted(spread(records, *RECORD_KEY, "first_index"), task)
-        return without_halos(adjusted, self.loess_settings(task.season).halo)
+        stretches = without_halos(adjusted, self.loess_settings(task.season).halo, self._adjusted_reach(task))
+        return derive(stretches, feature_values="cast(array() AS array<array<double>>)")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:
         paths = self.with_paths(self.adjusted(with_parameters(records, fitted, task), task), task)

@@ -142,10 +142,19 @@ def own_points(blocks: DataFrame, condition: str = "true") -> DataFrame:
     )
 
 
-def without_halos(records: DataFrame, halo: int) -> DataFrame:
-    """Cut blocks that overlap by two halos down to the values that are a ``halo`` away from every seam.
+def whole_records(blocks: DataFrame, feature_count: int) -> DataFrame:
+    """Put records together again from their blocks. That is only for series whose length is known to be bounded."""
+    own = f"transform(array_append(feature_values, target_values), own -> {arrays.drop_first('own', 'overlap')})"
+    parts = summarise(blocks, RECORD_KEY, parts=f"sort_array(collect_list(struct({OWN_START}, {own} AS own))).own")
+    *features, target = (f"flatten(transform(parts, part -> part[{number}]))" for number in range(feature_count + 1))
+    features = f"cast(array({', '.join(features)}) AS array<array<double>>)"
+    return derive_once(parts, target_values=target, feature_values=features).drop("parts")
 
-    That suits a filter which looks both ways. The blocks then meet without overlap, and the first one of a
+
+def without_halos(records: DataFrame, halo: int, overlap: int = 0) -> DataFrame:
+    """Cut blocks that overlap by two halos and ``overlap`` down to the values that are a ``halo`` from every seam.
+
+    That suits a filter which looks both ways. The blocks then share only that ``overlap``, and the first one of a
     series has a halo of values at least, unless the series is shorter.
     """
 
@@ -155,10 +164,10 @@ def without_halos(records: DataFrame, halo: int) -> DataFrame:
     end = "(first_index + size(target_values))"
     ranged = derive(records, _start=seam(OWN_START), _stop=f"if({end} = series_length, series_length, {seam(end)})")
     return derive_once(
-        ranged.where("_start < _stop"),
-        target_values="slice(target_values, int(_start - first_index) + 1, int(_stop - _start))",
-        first_index="_start",
-        overlap="0",
+        derive(ranged.where("_start < _stop"), _first=f"greatest(_start - {overlap}, 0)"),
+        target_values="slice(target_values, int(_first - first_index) + 1, int(_stop - _first))",
+        first_index="_first",
+        overlap="int(_start - _first)",
     ).select(*RECORD_KEY, *BLOCK_COLUMNS, "target_values")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.errors import require_choice, require_integer
@@ -17,6 +17,7 @@ from morrowcast.operators.frames import derive, derive_once
 
 # The 5% critical value of the level-stationarity test (Kwiatkowski, Phillips, Schmidt and Shin, 1992).
 KPSS_CRITICAL_VALUE = 0.463
+KPSS_REJECTS = f"coalesce(kpss_statistic > {KPSS_CRITICAL_VALUE}D, false)"
 # Each information criterion's penalty for k parameters and n observations.
 PENALTIES = {"aic": "2 * {k}", "aicc": "2 * {k} * {n} / greatest({n} - {k} - 1, 1)", "bic": "{k} * ln({n})"}
 # The 5% critical values of the seasonal stability test (Canova and Hansen, 1995), by season length.
@@ -37,6 +38,10 @@ class LagChoice:
         require_integer("max_lag", self.max_lag, 0)
         require_choice("lag_method", self.lag_method, ("fixed", *PENALTIES))
 
+    @property
+    def orders(self) -> list[int]:
+        return [self.max_lag] if self.lag_method == "fixed" else list(range(self.max_lag + 1))
+
     def min_length(self, season: int) -> int:
         """Two seasons, and more equations than the largest regression has coefficients."""
         return max(2 * season, season + 2 * self.max_lag + 4)
@@ -97,16 +102,20 @@ def ocsb_test(records: DataFrame, values: str, season: int, lags: LagChoice = La
     and ``has_seasonal_root``, true unless the root is rejected. A series that repeats itself exactly has
     no statistic but a root; a constant, a straight line or a short series has neither.
     """
+    fits = ocsb_fits(season, lags.orders, lags.min_length(season))(F.expr(values))
+    return ocsb_verdicts(records, fits, f"size({values})", season, lags)
+
+
+def ocsb_verdicts(records: DataFrame, fits: Column, length: str, season: int, lags: LagChoice) -> DataFrame:
+    """Choose among the ``fits`` of a series of this ``length``, and add the columns of ``ocsb_test``."""
     is_fixed, needed = lags.lag_method == "fixed", lags.min_length(season)
-    orders = [lags.max_lag] if is_fixed else list(range(lags.max_lag + 1))
-    rows = records.withColumn("_fits", ocsb_fits(season, orders, needed)(F.expr(values)))
-    equations = f"(size({values}) - {season + 1 + lags.max_lag})"
+    rows, equations = records.withColumn("_fits", fits), f"({length} - {season + 1 + lags.max_lag})"
     penalty = "0" if is_fixed else PENALTIES[lags.lag_method].format(k="(fit.lags + 2)", n=equations)
     criterion = f"{equations} * ln(greatest(fit.variance, 1e-300)) + {penalty}"
     chosen = derive_once(rows, _fit=f"array_min(transform(_fits, fit -> struct({criterion} AS criterion, fit))).fit")
     return chosen.selectExpr(
         *records.columns,
-        f"size({values}) >= {needed} AS season_ok",
+        f"{length} >= {needed} AS season_ok",
         "if(_fit.statistic IS NULL, NULL, int(_fit.lags)) AS ocsb_lags",
         "_fit.statistic AS ocsb_statistic",
         f"_fit.varies AND coalesce(_fit.statistic > {literal(ocsb_critical_value(season))}, true) AS has_seasonal_root",
@@ -129,15 +138,18 @@ def difference_seasons(
     return rows
 
 
+def kpss_lags(length: str) -> str:
+    """The lags of the long-run variance in the KPSS test of a series of this length."""
+    return f"greatest(int(4 * pow(greatest({length}, 0) / 100, 0.25)), 1)"
+
+
 def kpss_test(records: DataFrame, values: str) -> DataFrame:
     """Add ``kpss_statistic`` for the array expression ``values``; null if that is null or constant.
 
     Large values speak against a stable level. The long-run variance uses Bartlett weights.
     """
     rows = derive_once(records, _values=values)
-    rows = derive_once(
-        rows, _centre=arrays.mean("_values"), _lags="greatest(int(4 * pow(greatest(size(_values), 0) / 100, 0.25)), 1)"
-    )
+    rows = derive_once(rows, _centre=arrays.mean("_values"), _lags=kpss_lags("size(_values)"))
     varies = "array_min(_values) < array_max(_values)"
     rows = derive_once(rows, _e=f"if({varies}, transform(_values, v -> v - _centre), NULL)")
     squared_sums = (
@@ -157,7 +169,7 @@ def difference_until_level(records: DataFrame, column: str, at_most: int, at_lea
         drifts = f"size({column}) > 1"
         if done >= at_least:
             rows = kpss_test(rows, f"if(differences = {done}, {column}, NULL)")
-            drifts = f"coalesce(kpss_statistic > {KPSS_CRITICAL_VALUE}D, false)"
+            drifts = KPSS_REJECTS
         changes = {column: f"if({drifts}, {arrays.differences(column)}, {column})"}
         rows = derive_once(rows, **changes, differences=f"differences + int({drifts})").drop("kpss_statistic")
     return rows

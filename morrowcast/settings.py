@@ -63,7 +63,7 @@ class TrainingSettings:
         strict: Stop if any series is unfit for training, instead of setting it aside.
         block_length: Check, store, fit and score every series in blocks of so many periods, so that its
             length does not matter. By default the job does so if it finds a very long series. The results
-            are the same either way.
+            are the same either way, within the ``memory`` of an ARIMA model.
         buckets: Store series, their parameters and their backtests in so many buckets of the series' key,
             so that they join in place. Each bucket is one task, so choose about one per 100 MB of series.
     """

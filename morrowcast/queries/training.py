@@ -39,7 +39,7 @@ from morrowcast.queries.datasets import (
 )
 from morrowcast.queries.holdout import BOUNDS
 from morrowcast.runtime import checkpoint, run_together, work_folder
-from morrowcast.settings import TrainingSettings
+from morrowcast.settings import ModelChoice, TrainingSettings
 from morrowcast.sources.listing import list_model_folder
 from morrowcast.sources.sessions import new_session_name
 from morrowcast.spec import SeriesSpec
@@ -57,6 +57,10 @@ _TUNED_NETWORKS = {
     "MQ-CNN": {"epochs": "10", "quantiles": "[0.025, 0.5, 0.975]"},
     "TrivialIdentity": {"num_samples": "100"},
 }
+_LONG_ARIMA_REPORT = (
+    "meter_id bigint, model string, train_length bigint, arima_orders array<int>, sse double, criterion double, "
+    "converged boolean, rmse double, mase double, msis double"
+)
 _LONG_STATISTICAL_REPORT = "meter_id bigint, model string, train_length bigint, rmse double, mase double, msis double"
 _CUSTOM_REPORT = (
     "account string, frequency string, model string, truncated_count bigint, accepted boolean, "
@@ -133,7 +137,7 @@ def train_evaluate_single_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.selectExpr("target_column", "model", train_length, *_POINT_METRICS)
 
 
-def _train_on_readings(spark: SparkSession, sf_dir: str, models: list[Model | str], windows: int) -> Session:
+def _train_on_readings(spark: SparkSession, sf_dir: str, models: ModelChoice, windows: int) -> Session:
     spec = SeriesSpec("reading_number", "step", "load_kw", "meter_id")
     history = number_rows(usable_readings(spark, sf_dir), spec.keys, ["read_at", "reading_id"], spec.time_column)
     return _train(history, TrainingSettings(spec, 12, models, 24, windows, block_length=4_096)).session
@@ -169,6 +173,23 @@ def train_evaluate_long_statistical(spark: SparkSession, sf_dir: str) -> DataFra
     return session.backtests().selectExpr("series.meter_id", "model", "length AS train_length", "rmse", "mase", "msis")
 
 
+def train_evaluate_long_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """ARIMA, alone and after STL, searched on all of each meter's readings in blocks, and backtested on the last 12.
+
+    Each row has the chosen orders and their fit beside the scores.
+    """
+    models = {"AutoARIMA": {"seasonal": False}, "SeasonalTrend": {"model": "ARIMA"}}
+    try:
+        session = _train_on_readings(spark, sf_dir, models, windows=1)
+    except EmptyInputError:
+        return spark.createDataFrame([], _LONG_ARIMA_REPORT)
+    fits = stack(derive(session.fitted(label, cut=None), model=literal(label)) for label in models)
+    return session.backtests().join(fits, [*RECORD_KEY, "model"]).selectExpr(
+        *("series.meter_id", "model", "length AS train_length"),
+        *("arima_orders", "sse", "criterion", "converged", "rmse", "mase", "msis"),
+    )
+
+
 def train_evaluate_quick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default choice of models: the baselines and a feed-forward network learned from all series."""
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON))

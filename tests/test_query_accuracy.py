@@ -416,3 +416,19 @@ def test_every_meter_is_scored_on_all_its_readings_and_npts_as_by_plain_weighted
         row, scale = rows.loc[meter, "NPTS"], np.abs(past[24:] - past[:-24]).mean() or np.nan
         expected = [len(past), np.sqrt(np.mean(from_means**2)), np.abs(from_medians).mean() / scale]
         assert [row.train_length, row.rmse, row.mase] == pytest.approx(expected, abs=1e-9, nan_ok=True)
+
+
+@runs(training.train_evaluate_long_arima, MEDIUM)
+def test_every_meter_gets_arima_models_of_all_its_readings_that_beat_white_noise(outcome):
+    meters = stated(
+        """SELECT meter_id, list(load_kw ORDER BY read_at, reading_id) AS loads
+        FROM (SELECT DISTINCT * FROM meter_readings)
+        WHERE meter_id IS NOT NULL AND read_at IS NOT NULL AND isfinite(load_kw) GROUP BY ALL HAVING count(*) >= 60""",
+        outcome.tables,
+    )
+    rows = outcome.rows.to_pandas().set_index(["meter_id", "model"])
+    assert len(rows) == 2 * len(meters) and np.isfinite(rows.rmse).all() and rows.converged.all()
+    for meter, loads in meters.itertuples(index=False):
+        row = rows.loc[meter, "AutoARIMA"]
+        changes = np.diff(np.array(loads[:-12]), row.arima_orders[1])
+        assert row.train_length == len(loads) - 12 and row.sse <= (1 + 1e-9) * changes @ changes

@@ -13,7 +13,6 @@ from morrowcast.llm.mixing import mix_sources
 from morrowcast.llm.near_duplicates import drop_near_duplicates
 from morrowcast.llm.quality import check_rules, judge_by_host
 from morrowcast.llm.queries import MIX, SEQUENCE_LENGTH, word_vocabulary
-from morrowcast.llm.tables import stored
 from morrowcast.llm.training_order import pack_in_training_order
 from morrowcast.operators.frames import type_of
 from morrowcast.queries.datasets import table
@@ -33,8 +32,11 @@ def _keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, as null and empty texts do, or whose source mostly does."""
-    return _keeping_columns(docs, lambda rows: judge_by_host(stored(check_rules(rows))).where("kept"))
+    """Drop documents that break a rule, as null and empty texts do, or whose source mostly does.
+
+    The texts are measured twice, for the sources' rates and for the filter, so that no copy of the corpus is kept.
+    """
+    return _keeping_columns(docs, lambda rows: judge_by_host(check_rules(rows)).where("kept"))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

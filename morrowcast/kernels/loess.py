@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from morrowcast.kernels.ragged import Ragged, chunks_by_length
 
+OUTLYING_MEDIANS = 6
 _WEIGHTS_PER_CHUNK = 300_000
+_PARTS = "trend array<double>, seasonal array<double>"
 
 
 class LoessSettings(NamedTuple):
@@ -26,12 +28,12 @@ class LoessSettings(NamedTuple):
 
     @property
     def halo(self) -> int:
-        """The farthest that a value sways the decomposition, unless robust passes bring in the whole series' median.
+        """The farthest that a value sways the decomposition, other than through the medians of robust passes.
 
         Each smoother of each pass adds half its window. At a series' end, one of them reads a whole window.
         """
         halves = self.season * (self.seasonal_window // 2 + 1), self.low_pass_window // 2, self.trend_window // 2
-        return self.inner_passes * (sum(halves) + self.season) + max(halves)
+        return (self.robust_passes + 1) * self.inner_passes * (sum(halves) + self.season) + max(halves)
 
 
 def _local_fits(starts, lengths, places, window: int, degree: int, trust: np.ndarray) -> Callable:
@@ -57,15 +59,22 @@ def _local_fits(starts, lengths, places, window: int, degree: int, trust: np.nda
     return lambda values: np.einsum("ij,ij->i", weights, neighbours(values))
 
 
-def _trust(remainder: Ragged) -> np.ndarray:
-    """Bisquare weights that fall to zero at six times a series' median absolute remainder."""
+def _trust(remainder: Ragged, medians: np.ndarray | float) -> np.ndarray:
+    """Bisquare weights that fall to zero at six times a series' median absolute remainder; its own if that is NaN."""
     sizes = np.abs(remainder.values)
-    limit = 6 * remainder.each(np.array([np.median(part) for part in np.split(sizes, remainder.starts[1:])]))
+    own = [np.median(part) for part in np.split(sizes, remainder.starts[1:])]
+    limit = OUTLYING_MEDIANS * remainder.each(np.where(np.isnan(medians), own, medians))
     return (1 - np.minimum(np.divide(sizes, limit, out=np.zeros_like(sizes), where=limit > 0), 1) ** 2) ** 2
 
 
-def decompose(series: Ragged, settings: LoessSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Trend and seasonal part of series that each span at least two seasons."""
+def decompose(
+    series: Ragged, settings: LoessSettings, medians: np.ndarray | None = None, start: tuple | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and seasonal part of series that each span at least two seasons.
+
+    Stretches of longer series are given the ``medians`` of those, by series and robust pass. ``start`` is the
+    trend and the trust with which earlier passes ended.
+    """
     season = settings.season
     whole = series.each(series.starts), series.each(series.lengths), series.places
     by_phase = np.lexsort((series.places % season, whole[0]))
@@ -82,6 +91,8 @@ def decompose(series: Ragged, settings: LoessSettings) -> tuple[np.ndarray, np.n
     base = series.values[whole[0]]
     values, trend, trust = series.values - base, np.zeros_like(base), np.ones_like(base)
     low_pass = _local_fits(*whole, settings.low_pass_window, 1, trust)
+    if start is not None:
+        trend, trust = start[0] - base, start[1]
     for passes_left in reversed(range(settings.robust_passes + 1)):
         smooth_phases = _local_fits(*phases, settings.seasonal_window, settings.seasonal_degree, trust[by_phase])
         smooth_trend = _local_fits(*whole, settings.trend_window, 1, trust)
@@ -90,27 +101,50 @@ def decompose(series: Ragged, settings: LoessSettings) -> tuple[np.ndarray, np.n
             seasonal = pattern[observed] - low_pass(np.convolve(pattern, moving_averages, "same")[observed])
             trend = smooth_trend(values - seasonal)
         if passes_left:
-            trust = _trust(Ragged(values - trend - seasonal, series.lengths))
+            given = np.nan if medians is None else medians[:, -passes_left]
+            trust = _trust(Ragged(values - trend - seasonal, series.lengths), given)
     return trend + base, seasonal
 
 
+def _components(values: pa.Array, settings: LoessSettings, split: Callable) -> pa.Array:
+    """What ``split`` makes of each chunk of series and their row numbers; null for those under two seasons."""
+    series, widest = Ragged.of(values), max(settings.seasonal_window, settings.trend_window, settings.low_pass_window)
+    trend, seasonal = np.zeros((2, len(series.values)))
+    long_enough = np.flatnonzero(series.lengths >= 2 * settings.season)
+    for chunk in chunks_by_length(series.lengths[long_enough], _WEIGHTS_PER_CHUNK // widest):
+        rows = long_enough[chunk]
+        elements = series.elements_of(rows)
+        trend[elements], seasonal[elements] = split(series.take(rows), rows)
+    parts = [Ragged(part, series.lengths).to_arrow() for part in (trend, seasonal)]
+    is_short = pa.array(series.lengths < 2 * settings.season)
+    return pa.StructArray.from_arrays(parts, ["trend", "seasonal"], mask=is_short)
+
+
 def loess_components(settings: LoessSettings):
-    """A Spark function from an array to its ``trend`` and ``seasonal`` arrays.
+    """A Spark function from an array, and the medians of its robust passes or null, to ``trend`` and ``seasonal``.
 
-    Both are null for a series shorter than two seasons, in which no pattern can be told from the rest.
+    Both arrays are null for a series shorter than two seasons, in which no pattern can be told from the rest.
     """
-    widest = max(settings.seasonal_window, settings.trend_window, settings.low_pass_window)
-
-    @F.arrow_udf("trend array<double>, seasonal array<double>")
-    def loess(values: pa.Array) -> pa.Array:
-        series = Ragged.of(values)
-        trend, seasonal = np.zeros((2, len(series.values)))
-        long_enough = np.flatnonzero(series.lengths >= 2 * settings.season)
-        for chunk in chunks_by_length(series.lengths[long_enough], _WEIGHTS_PER_CHUNK // widest):
-            elements = series.elements_of(long_enough[chunk])
-            trend[elements], seasonal[elements] = decompose(series.take(long_enough[chunk]), settings)
-        parts = [Ragged(part, series.lengths).to_arrow() for part in (trend, seasonal)]
-        is_short = pa.array(series.lengths < 2 * settings.season)
-        return pa.StructArray.from_arrays(parts, ["trend", "seasonal"], mask=is_short)
+
+    @F.arrow_udf(_PARTS)
+    def loess(values: pa.Array, medians: pa.Array) -> pa.Array:
+        given = np.array([own or [np.nan] * settings.robust_passes for own in medians.to_pylist()])
+        return _components(values, settings, lambda series, rows: decompose(series, settings, given[rows]))
 
     return loess
+
+
+def robust_pass(settings: LoessSettings):
+    """A Spark function from an array, its two parts so far and its series' median remainder to the next two parts."""
+    one_pass = settings._replace(robust_passes=0)
+
+    @F.arrow_udf(_PARTS)
+    def reweighted_loess(values: pa.Array, trend: pa.Array, seasonal: pa.Array, medians: pa.Array) -> pa.Array:
+        def split(series: Ragged, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            level, pattern = (Ragged.of(part.take(rows)).values for part in (trend, seasonal))
+            trust = _trust(Ragged(series.values - level - pattern, series.lengths), medians.to_numpy()[rows])
+            return decompose(series, one_pass, start=(level, trust))
+
+        return _components(values, settings, split)
+
+    return reweighted_loess

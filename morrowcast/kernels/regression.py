@@ -165,12 +165,17 @@ def ocsb_fits_of_sums(season: int, lag_orders: Sequence[int]):
     return summed_regressions
 
 
+def _waves(places: np.ndarray, season: int) -> np.ndarray:
+    """For each place, the cosine and sine of every seasonal frequency."""
+    angles = 2 * np.pi * np.outer(places % season, np.arange(1, season // 2 + 1)) / season
+    return np.hstack([np.cos(angles), np.sin(angles)])[:, : season - 1]
+
+
 def _drift(residuals: Ragged, lags: np.ndarray, season: int) -> np.ndarray:
     """Bartlett's weights make the long-run covariance that of moving sums, which are differences of running sums."""
     values = np.pad(residuals.columns().T, ((0, 0), (1, lags.max())))
     sizes = np.abs(values).max(axis=1, initial=1e-100)
-    angles = 2 * np.pi * np.outer(np.arange(values.shape[1]) % season, np.arange(1, season // 2 + 1)) / season
-    waves = np.hstack([np.cos(angles), np.sin(angles)])[:, : season - 1]
+    waves = _waves(np.arange(values.shape[1]), season)
     running = np.cumsum((values / sizes[:, None])[..., None] * waves, axis=1)
     earlier = np.maximum(np.arange(values.shape[1]) - lags[:, None] - 1, 0)
     moving = running - np.take_along_axis(running, earlier[..., None], axis=1)
@@ -193,3 +198,42 @@ def drift_statistics(season: int):
         return pa.array(statistics, from_pandas=True)
 
     return seasonal_drift
+
+
+def drift_sums(season: int):
+    """A Spark function that gives a block's share of the Gram matrices of those running sums and moving sums.
+
+    It takes the block's residuals, each phase's total of the residuals ``before`` its own, and a struct of
+    ``first_index``, ``overlap``, ``lags`` and ``is_last``. The moving sums of the last block run out beyond its end.
+    """
+    waves = _waves(np.arange(season), season)
+
+    def grams(residuals: np.ndarray, before: np.ndarray, first_index: int, overlap: int, lags: int, is_last: bool):
+        terms = residuals[:, None] * waves[(first_index + np.arange(len(residuals))) % season]
+        totals = np.pad(terms, ((lags + 1, lags * is_last), (0, 0))).cumsum(axis=0)
+        moving = (totals[lags + 1 :] - totals[: -lags - 1])[overlap:]
+        running = totals[lags + 1 :][overlap : len(residuals)] - totals[lags + overlap] + before @ waves
+        return np.stack([running.T @ running, moving.T @ moving]).ravel()
+
+    @F.arrow_udf("array<double>")
+    def partial_drift(residuals: pa.Array, before: pa.Array, places: pa.Array) -> pa.Array:
+        blocks = zip(residuals, before, places.to_pylist())
+        shares = [grams(own.values.to_numpy(), totals.values.to_numpy(), **place) for own, totals, place in blocks]
+        return pa.array(shares, pa.list_(pa.float64()))
+
+    return partial_drift
+
+
+def drift_of_sums(season: int):
+    """Like ``drift_statistics``, from the total of a series' ``drift_sums``, its length and the lag count."""
+
+    @F.arrow_udf("double")
+    def summed_drift(grams: pa.Array, lengths: pa.Array, lags: pa.Array) -> pa.Array:
+        running, moving = Ragged.of(grams).values.reshape(len(grams), 2, season - 1, season - 1).swapaxes(0, 1)
+        periods = lengths.to_numpy().astype(float)
+        spreads, axes = np.linalg.eigh(moving / (periods * (lags.to_numpy() + 1))[:, None, None])
+        spreads[spreads[:, 0] < _SINGULAR * np.maximum(spreads[:, -1], 1)] = np.nan
+        along_axes = (axes * (running @ axes)).sum(axis=1)
+        return pa.array((along_axes / spreads).sum(axis=1) / periods**2, from_pandas=True)
+
+    return summed_drift

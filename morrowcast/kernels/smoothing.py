@@ -11,7 +11,9 @@ from morrowcast.kernels.ragged import Ragged, chunks_by_length, nested_lists, st
 PARAMETERS = ("alpha", "beta", "damping")
 _FIELDS = (*PARAMETERS, "final_level", "final_slope", "sse")
 _SCHEMA = ", ".join(f"{name} double" for name in _FIELDS)
+_RUN_FIELDS = (*_FIELDS, "entry_level", "entry_slope")
 _POINTS_PER_CHUNK = 25_000
+_POINTS_PER_RUN = 150_000
 _STATES_PER_STEP = 2_048
 _STEPS_PER_FLUSH = 32
 _COARSE = np.linspace(0, 1, 11)
@@ -31,15 +33,19 @@ def _added(series: Ragged, start: np.ndarray, alpha, slope_gain, damping) -> tup
     return level + start[:, None], slope, sse
 
 
+def _grown(level, growth, observed: np.ndarray, alpha, growth_gain) -> tuple[np.ndarray, ...]:
+    """One step under a multiplicative trend: the next level and growth, and the error."""
+    error = observed[:, None] - level * growth
+    return level * growth + alpha * error, growth + growth_gain * error / level, error
+
+
 def _multiplied(series: Ragged, start: np.ndarray, alpha, growth_gain, damping) -> tuple[np.ndarray, ...]:
     """The same for positive values whose slope is a factor of growth. They are padded with their start."""
     level, growth, sse = start[:, None], np.ones(alpha.shape), np.zeros(alpha.shape)
     columns, is_damped = series.columns(), (damping < 1).any()
     with np.errstate(all="ignore"):
         for observed in np.where(columns > 0, columns, start):
-            growth = growth**damping if is_damped else growth
-            error = observed[:, None] - level * growth
-            level, growth = level * growth + alpha * error, growth + growth_gain * error / level
+            level, growth, error = _grown(level, growth**damping if is_damped else growth, observed, alpha, growth_gain)
             sse += error * error
     return level, growth, np.where(np.isfinite(sse + growth), sse, np.inf)
 
@@ -137,3 +143,39 @@ def block_transfers():
         return Ragged(results, np.full(len(values), count)).to_arrow()
 
     return smoothing_transfers
+
+
+def _runs(blocks: Ragged, overlaps: np.ndarray, start: np.ndarray, first: np.ndarray, given: np.ndarray) -> np.ndarray:
+    """The ``_RUN_FIELDS`` by block and candidate. With an alpha of 0, the level never leaves the series' ``first``."""
+    alpha, beta, damping = np.ascontiguousarray(np.moveaxis(given, -1, 0))
+    level, growth = np.where(alpha > 0, start[:, None], first[:, None]), np.ones(alpha.shape)
+    entry, sse = np.empty((2, *alpha.shape)), np.zeros(alpha.shape)
+    columns, growth_gain, is_damped = blocks.columns(), alpha * beta, (damping < 1).any()
+    seams = len(columns) - blocks.lengths + overlaps
+    with np.errstate(all="ignore"):
+        for place, observed in enumerate(np.where(columns > 0, columns, start)):
+            if (entering := seams == place).any():
+                entry[:, entering], sse[entering] = (level[entering], growth[entering]), 0
+            level, growth, error = _grown(level, growth**damping if is_damped else growth, observed, alpha, growth_gain)
+            sse += error * error
+    return np.stack([alpha, beta, damping, level, growth, np.where(np.isfinite(sse + growth), sse, np.inf), *entry], -1)
+
+
+def block_runs():
+    """A Spark function that smooths a block under a multiplicative trend, once for each of equally many candidates.
+
+    It takes the values, the overlap, the level to start from, the series' first level and the candidates. The
+    overlap only serves to reach ``entry_level`` and ``entry_slope``; its errors do not count.
+    """
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in _RUN_FIELDS)}>>")
+    def growth_runs(values: pa.Array, overlap: pa.Array, start: pa.Array, first: pa.Array, tried: pa.Array) -> pa.Array:
+        blocks, facts = Ragged.of(values), [column.to_numpy() for column in (overlap, start, first)]
+        given = Ragged.of(tried.flatten()).values.reshape(len(values), -1, len(PARAMETERS))
+        runs = np.empty((*given.shape[:2], len(_RUN_FIELDS)))
+        for rows in chunks_by_length(blocks.lengths, _POINTS_PER_RUN):
+            runs[rows] = _runs(blocks.take(rows), *(fact[rows] for fact in facts), given[rows])
+        results = structs(**dict(zip(_RUN_FIELDS, runs.reshape(-1, len(_RUN_FIELDS)).T)))
+        return Ragged(results, np.full(len(values), given.shape[1])).to_arrow()
+
+    return growth_runs

@@ -158,12 +158,11 @@ class AutoARIMA(Model):
             return plain
         return max(self._seasonal_test().min_length(season), (self.D or 0) * season + plain)
 
-    def reach(self, task: Task) -> int | None:
-        """The memory and what differencing takes. Only the Canova-Hansen test needs a series in one piece."""
-        seasonal, plain = self._difference_bounds(task)
-        if self.seasonal_test == "ch" and seasonal["at_least"] < seasonal["at_most"]:
-            return None
-        return self._memory(task) + self._season(task) * seasonal["at_most"] + plain["at_most"]
+    def reach(self, task: Task) -> int:
+        """The memory or the seasonal test's lags, and what differencing takes."""
+        season, (seasonal, plain) = self._season(task), self._difference_bounds(task)
+        lags = max(self._memory(task), self._seasonal_test().reach(season))
+        return lags + season * seasonal["at_most"] + plain["at_most"]
 
     def _memory(self, task: Task) -> int:
         return max(self.memory, 2 * self._starting_lags(task), self.min_length(task))
@@ -277,7 +276,10 @@ class AutoARIMA(Model):
         rows = block_sums.with_feature_effects(derive(blocks, period_count="series_length"), season, task.feature_count)
         rows = _without_features(derive(rows, observed="target_values"), task)
         rows = rows.withColumnRenamed("target_values", "noise")
-        seasonal_test = partial(block_sums.ocsb_in_blocks, season=season, lags=self._seasonal_test())
+        if self.seasonal_test == "ch":
+            seasonal_test = partial(block_sums.stability_in_blocks, season=season)
+        else:
+            seasonal_test = partial(block_sums.ocsb_in_blocks, season=season, lags=self._seasonal_test())
         rows = block_sums.difference_blocks(rows, "seasonal_differences", season, seasonal_test, **seasonal)
         rows = block_sums.difference_blocks(rows, "differences", 1, block_sums.kpss_in_blocks, **plain)
 

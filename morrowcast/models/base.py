@@ -75,6 +75,11 @@ class Model(ABC):
         length = "series_length" if "series_length" in records.columns else "size(target_values)"
         return records.where(f"assert_true({length} >= {needed}, {message} || to_json(series)) IS NULL")
 
+    @property
+    def may_refuse(self) -> bool:
+        """Whether the jobs must ask for ``refusals``."""
+        return False
+
     def refusals(self, records: DataFrame, task: Task) -> DataFrame | None:
         """The ``series`` of the records whose values the model cannot work with, and a ``reason``; if it has any."""
         return None

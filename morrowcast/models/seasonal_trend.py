@@ -2,7 +2,7 @@
 
 A series may come in blocks. Each is then decomposed with a halo of its neighbours' values, which gives just
 what the whole series would, and the smoothing is folded from the blocks (see ``operators.scan``). ARIMA is
-fitted to their sums.
+fitted to their sums. Robust passes share each series' medians among its blocks (see ``operators.robust_loess``).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.errors import SettingsError, require_choice, require_integer
@@ -19,22 +19,33 @@ from morrowcast.functions import arrays
 from morrowcast.functions.quantiles import normal_quantiles
 from morrowcast.functions.sql import literal
 from morrowcast.kernels.loess import LoessSettings
-from morrowcast.kernels.smoothing import PARAMETERS, apply_smoothing, block_transfers, fit_smoothing, search_grids
+from morrowcast.kernels.smoothing import (
+    PARAMETERS,
+    apply_smoothing,
+    block_runs,
+    block_transfers,
+    fit_smoothing,
+    search_grids,
+)
 from morrowcast.models.arima import AutoARIMA
 from morrowcast.models.base import RECORD_KEY, Model, Task, as_forecasts, with_parameters
 from morrowcast.models.smoothing import damped_steps, smoothing_deviations
-from morrowcast.operators.blocks import are_blocks, join_in_parts, without_halos
-from morrowcast.operators.decomposition import loess_decomposition
+from morrowcast.operators.blocks import OWN_START, are_blocks, join_in_parts, without_halos
+from morrowcast.operators.decomposition import MEDIANS, loess_decomposition
 from morrowcast.operators.frames import derive, derive_once, summarise
-from morrowcast.operators.scan import fold_transfers
+from morrowcast.operators.robust_loess import robust_decomposition
+from morrowcast.operators.scan import chain_runs, fold_transfers
 from morrowcast.operators.validation import NOT_POSITIVE
 from morrowcast.runtime import spread
 from morrowcast.sources.tables import materialise
 
 _DAMPINGS = (0.8, 0.9, 0.98)
 _STATE = ("final_level", "final_slope")
+_CANDIDATE_KEY = [*RECORD_KEY, "period_count", "turn", *PARAMETERS]
 _STARTING_PERIODS = 10
 _STARTING_LEVEL = arrays.mean(f"slice(target_values, 1, {_STARTING_PERIODS})")
+# The slowest parameters of the search forget an eightieth of their state per period, and so all of it in this many.
+_RUN_IN = 3_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +54,7 @@ class TrendSmoothing:
 
     A multiplicative trend needs positive values. Its ``final_slope`` is the factor of growth per period, and
     its intervals are those of the additive case, which it approaches while errors are small beside the level.
+    In blocks, parameters under which the smoothing does not forget its start within the ``run_in`` are passed over.
 
     It has no seasonal part, as that is already taken out. So ``seasonal_periods``, which settings written
     for a general smoothing model may carry, is checked but changes nothing.
@@ -68,27 +80,42 @@ class TrendSmoothing:
         """Whether a record's values suit the trend."""
         return "array_min(target_values) > 0" if self.trend == "mul" else "true"
 
+    @property
+    def run_in(self) -> int:
+        """By how many periods blocks must overlap."""
+        return _RUN_IN if self.trend == "mul" else 0
+
     def fit(self, records: DataFrame, task: Task, starting_level: str | None = None) -> DataFrame:
         """One row per record: the parameters of least squared error, and the final level and slope."""
         dampings, level = _DAMPINGS if self.damped_trend else (1.0,), starting_level or self.starting_level
         if are_blocks(records):
-            return self._fit_blocks(_from_level(records, level), dampings)
+            return self._fit_blocks(records, level, dampings)
         fits = records.withColumn("fit", fit_smoothing(self.trend, dampings)("target_values", F.expr(level)))
         return fits.selectExpr(*RECORD_KEY, "bigint(size(target_values)) AS period_count", "fit.*")
 
-    def _fit_blocks(self, blocks: DataFrame, dampings: tuple[float, ...]) -> DataFrame:
+    def _fit_blocks(self, blocks: DataFrame, level: str, dampings: tuple[float, ...]) -> DataFrame:
         coarse, steps = (literal(grid.tolist()) for grid in search_grids(self.trend, dampings))
-        blocks = spread(materialise(blocks, "adjusted"), *RECORD_KEY, "first_index")
-        rough = materialise(_best_folded(blocks, coarse).select(*RECORD_KEY, "period_count", *PARAMETERS), "rough-fits")
+        blocks = spread(self._started(materialise(blocks, "adjusted"), level), *RECORD_KEY, "first_index")
+        rough = materialise(self._best(blocks, coarse).select(*RECORD_KEY, "period_count", *PARAMETERS), "rough-fits")
         near = f"zip_with(array({', '.join(PARAMETERS)}), step, (own, change) -> least(greatest(own + change, 0), 1))"
-        return _best_folded(join_in_parts(blocks, rough, RECORD_KEY), f"transform({steps}, step -> {near})")
+        return self._best(join_in_parts(blocks, rough, RECORD_KEY), f"transform({steps}, step -> {near})")
+
+    def _started(self, blocks: DataFrame, level: str) -> DataFrame:
+        return (_with_first_level if self.trend == "mul" else _from_level)(blocks, level)
+
+    def _best(self, blocks: DataFrame, candidates: str) -> DataFrame:
+        """Per record, the first of the ``candidates`` with the least squared error, and its final ``state``."""
+        states = (_chained_states if self.trend == "mul" else _folded_states)(blocks, candidates)
+        fields = ", ".join([*PARAMETERS, *_STATE, "sse", f"struct({', '.join(_STATE)}) AS state"])
+        best = f"min_by(struct({fields}), struct(strays, sse, turn))"
+        return summarise(states, [*RECORD_KEY, "period_count"], best=best).select(*RECORD_KEY, "period_count", "best.*")
 
     def follow(self, blocks: DataFrame, fitted: DataFrame) -> DataFrame:
         """The ``fitted`` parameters, with the ``state`` that they reach at the end of other blocks."""
         lengths = summarise(blocks, RECORD_KEY, period_count="max(series_length)")
         given = materialise(fitted.select(*RECORD_KEY, *PARAMETERS).join(lengths, RECORD_KEY), "parameters")
-        joined = join_in_parts(_from_level(blocks, self.starting_level), given, RECORD_KEY)
-        states = _best_folded(joined, f"array(array({', '.join(PARAMETERS)}))").select(*RECORD_KEY, "state")
+        joined = join_in_parts(self._started(blocks, self.starting_level), given, RECORD_KEY)
+        states = self._best(joined, f"array(array({', '.join(PARAMETERS)}))").select(*RECORD_KEY, "state")
         return fitted.drop("state").join(states, RECORD_KEY)
 
     def with_paths(self, rows: DataFrame, task: Task) -> DataFrame:
@@ -113,16 +140,37 @@ def _from_level(blocks: DataFrame, level: str) -> DataFrame:
     return derive(blocks, target_values=f"if(first_index = 0, array_prepend(target_values, {level}), target_values)")
 
 
-def _best_folded(blocks: DataFrame, candidates: str) -> DataFrame:
-    """Per record, the first of the ``candidates`` with the least squared error, and its final ``state``."""
-    transfers = block_transfers()("target_values", F.expr(candidates))
-    summaries = blocks.withColumn("transfers", transfers).selectExpr(
-        *RECORD_KEY, "series_length AS period_count", "first_index AS start", "posexplode(transfers) AS (turn, own)"
-    )
-    states = fold_transfers(summaries.select("*", "own.*"), [*RECORD_KEY, "period_count", "turn", *PARAMETERS])
-    fields = ", ".join([*PARAMETERS, *_STATE, "sse", f"struct({', '.join(_STATE)}) AS state"])
-    best = summarise(states, [*RECORD_KEY, "period_count"], best=f"min_by(struct({fields}), struct(sse, turn))")
-    return best.select(*RECORD_KEY, "period_count", "best.*")
+def _with_first_level(blocks: DataFrame, level: str) -> DataFrame:
+    """Tell every block the ``first_level`` of its series."""
+    keys = [*RECORD_KEY, "series_length"]
+    levels = blocks.where(f"{OWN_START} = 0").selectExpr(*keys, f"double({level}) AS first_level")
+    return join_in_parts(blocks, materialise(levels, "first-levels"), keys, last="series_length")
+
+
+def _by_candidate(blocks: DataFrame, results: Column) -> DataFrame:
+    """One row for each block and each of its ``results``, whose ``turn`` is that of their candidate."""
+    return blocks.withColumn("results", results).selectExpr(
+        *RECORD_KEY, "series_length AS period_count", f"{OWN_START} AS start", "posexplode(results) AS (turn, own)"
+    ).select("*", "own.*")
+
+
+def _folded_states(blocks: DataFrame, candidates: str) -> DataFrame:
+    transfers = _by_candidate(blocks, block_transfers()("target_values", F.expr(candidates)))
+    return derive(fold_transfers(transfers, _CANDIDATE_KEY), strays="false")
+
+
+def _chained_states(blocks: DataFrame, candidates: str) -> DataFrame:
+    start = F.expr("if(first_index = 0, first_level, target_values[0])")
+    runs = block_runs()("target_values", "overlap", start, "first_level", F.expr(candidates))
+    return chain_runs(_by_candidate(blocks, runs), _CANDIDATE_KEY)
+
+
+def _with_medians(fitted: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Keep the medians of a long series' robust passes, with which a forecast can decompose its tail alone."""
+    if MEDIANS not in stretches.columns:
+        return fitted
+    medians = stretches.where(f"{MEDIANS} IS NOT NULL AND {OWN_START} = 0").select(*RECORD_KEY, MEDIANS)
+    return fitted.join(medians, RECORD_KEY, "left")
 
 
 _ADJUSTED_MODELS = {"ETSModel": TrendSmoothing, "ARIMA": AutoARIMA}
@@ -178,15 +226,12 @@ class SeasonalTrend(Model):
         adjusted = self.adjusted_model()
         return max(2 * task.season, adjusted.min_length(replace(task, season=1)) if isinstance(adjusted, Model) else 1)
 
-    def reach(self, task: Task) -> int | None:
-        """Blocks serve as long as every step is linear: without robust passes or a multiplicative trend."""
-        if self.robust or self.model_kwargs.get("trend") == "mul":
-            return None
+    def reach(self, task: Task) -> int:
         return 2 * self.loess_settings(task.season).halo + self._adjusted_reach(task)
 
     def _adjusted_reach(self, task: Task) -> int:
         adjusted = self.adjusted_model()
-        return adjusted.reach(replace(task, season=1)) if isinstance(adjusted, Model) else 0
+        return adjusted.reach(replace(task, season=1)) if isinstance(adjusted, Model) else adjusted.run_in
 
     def loess_settings(self, season: int) -> LoessSettings:
         passes = {"inner_passes": 2, "robust_passes": 15} if self.robust else {}
@@ -197,32 +242,43 @@ class SeasonalTrend(Model):
     def adjusted(self, records: DataFrame, task: Task) -> DataFrame:
         """The records without their seasonal part, whose last season is kept as ``pattern``."""
         self.check(task)
+        decomposition = robust_decomposition if self.robust and are_blocks(records) else loess_decomposition
         return derive_once(
-            loess_decomposition(self.long_enough(records, task), self.loess_settings(task.season)),
+            decomposition(self.long_enough(records, task), self.loess_settings(task.season)),
             target_values="zip_with(target_values, seasonal, (v, own) -> v - own)",
             pattern=arrays.take_last("seasonal", task.season),
         ).drop("trend", "seasonal")
 
+    @property
+    def may_refuse(self) -> bool:
+        return self.model_kwargs.get("trend") == "mul"
+
     def refusals(self, records: DataFrame, task: Task) -> DataFrame | None:
-        if self.model_kwargs.get("trend") != "mul":
+        if not self.may_refuse:
             return None
-        refused = self.adjusted(spread(records, *RECORD_KEY), task).where(f"NOT {self.adjusted_model().accepts}")
+        refused = self._adjusted_stretches(records, task).where(f"NOT {self.adjusted_model().accepts}")
         return refused.selectExpr("series", f"{literal(NOT_POSITIVE)} AS reason")
 
     def fit(self, records: DataFrame, task: Task) -> DataFrame:
         """The adjusted series' model. The decomposition has no parameters, and follows any history."""
-        return self.adjusted_model().fit(self._adjusted_stretches(records, task), replace(task, season=1))
+        stretches = self._adjusted_stretches(records, task)
+        return _with_medians(self.adjusted_model().fit(stretches, replace(task, season=1)), stretches)
 
     def follow(self, records: DataFrame, fitted: DataFrame, task: Task) -> DataFrame:
-        if self.model == "ARIMA" or not are_blocks(records):
-            return fitted.drop("state")
-        return self.adjusted_model().follow(materialise(self._adjusted_stretches(records, task), "adjusted"), fitted)
+        fitted = fitted.drop("state", MEDIANS)
+        if not are_blocks(records):
+            return fitted
+        stretches = self._adjusted_stretches(records, task)
+        if self.model != "ARIMA":
+            fitted = self.adjusted_model().follow(materialise(stretches, "adjusted"), fitted)
+        return _with_medians(fitted, stretches)
 
     def _adjusted_stretches(self, records: DataFrame, task: Task) -> DataFrame:
         if not are_blocks(records):
             return self.adjusted(spread(records, *RECORD_KEY), task)
         adjusted = self.adjusted(spread(records, *RECORD_KEY, "first_index"), task)
-        stretches = without_halos(adjusted, self.loess_settings(task.season).halo, self._adjusted_reach(task))
+        halo, carried = self.loess_settings(task.season).halo, [MEDIANS] if self.robust else []
+        stretches = without_halos(adjusted, halo, self._adjusted_reach(task), carried)
         return derive(stretches, feature_values="cast(array() AS array<array<double>>)")
 
     def forecast(self, records: DataFrame, fitted: DataFrame, task: Task, levels: Sequence[float]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Regressions, unit-root tests and lagged products of series that span many tasks.
+"""Regressions, unit-root tests, medians and lagged products of series that span many tasks.
 
 Each block gives partial sums over the periods that it owns, and a Spark aggregate merges them. The results are
 those of the whole series, as ``operators.stationarity`` finds them. The blocks are records (see
@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.functions import arrays
-from morrowcast.functions.sql import struct_of
+from morrowcast.functions.sql import literal, struct_of
 from morrowcast.kernels.lagged import block_products
-from morrowcast.kernels.regression import effects_of_sums, ocsb_fits_of_sums, ocsb_sums
+from morrowcast.kernels.regression import drift_of_sums, drift_sums, effects_of_sums, ocsb_fits_of_sums, ocsb_sums
 from morrowcast.operators.blocks import OWN_START, join_in_parts
 from morrowcast.operators.frames import derive, derive_once, summarise
 from morrowcast.operators.series import RECORD_KEY
-from morrowcast.operators.stationarity import KPSS_REJECTS, LagChoice, kpss_lags, ocsb_verdicts
+from morrowcast.operators.stationarity import KPSS_REJECTS, CanovaHansen, LagChoice, kpss_lags, ocsb_verdicts
 from morrowcast.sources.tables import materialise
 
 SUM_KEY = [*RECORD_KEY, "period_count"]
+# A quantile sketch errs by at most one part in so many of the ranks, so these two of its quantiles enclose the median.
+_SKETCH_ACCURACY = 10_000
+_AROUND_MEDIAN = (0.4995, 0.5005)
 
 # From blocks and the columns that tell their series apart to one row per series, which says if it ``has_root``.
 RootTest = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -40,6 +43,19 @@ def summed_arrays(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     return summarise(totals, keys, **{column: "sort_array(collect_list(struct(place, total))).total"})
 
 
+def block_medians(blocks: DataFrame, column: str) -> DataFrame:
+    """The exact ``median`` of each series' elements of the array ``column``.
+
+    A mergeable sketch first encloses it. Pulling all other values in to those bounds leaves the median as it is,
+    and leaves about a thousandth as many different values for the exact aggregate to count.
+    """
+    own = arrays.drop_first(column, "overlap")
+    sketch = f"percentile_approx(v, {literal(list(_AROUND_MEDIAN))}, {_SKETCH_ACCURACY})"
+    bounds = summarise(blocks.selectExpr(*SUM_KEY, f"explode({own}) AS v"), SUM_KEY, bounds=sketch)
+    pulled_in = f"explode(transform({own}, v -> least(greatest(v, bounds[0]), bounds[1]))) AS v"
+    return summarise(_with_facts(blocks, bounds, SUM_KEY).selectExpr(*SUM_KEY, pulled_in), SUM_KEY, median="median(v)")
+
+
 def with_feature_effects(blocks: DataFrame, season: int, feature_count: int) -> DataFrame:
     """Add the whole series' ``feature_effects``, beside a seasonal pattern and a line, and the features' ``spans``."""
     if not feature_count:
@@ -74,6 +90,41 @@ def ocsb_in_blocks(blocks: DataFrame, keys: Sequence[str], season: int, lags: La
     return derive(verdicts.drop("gram"), has_root="has_seasonal_root")
 
 
+def _with_phase_sums(blocks: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
+    """Add ``phases``: for each, the whole series' mean ``noise``, and the total beside that mean before the block."""
+    blocks, first = derive(blocks, start=OWN_START), f"overlap + int(pmod(phase - start, {season}))"
+    alike = f"if({first} < size(noise), sequence({first}, size(noise) - 1, {season}), array())"
+    share = struct_of({"phase": "phase", "owned": f"size({alike})", "total": arrays.total(alike, "noise[v]")})
+    shares = blocks.selectExpr(*keys, "start", f"inline(transform(sequence(0, {season - 1}), phase -> {share}))")
+    whole = f"PARTITION BY {', '.join(keys)}, phase"
+    earlier = f"{whole} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    shares = derive(shares, centre=f"sum(total) OVER ({whole}) / greatest(sum(owned) OVER ({whole}), 1)")
+    shares = derive(shares, before=f"coalesce(sum(total - owned * centre) OVER ({earlier}), 0D)")
+    phases = summarise(shares, [*keys, "start"], phases="sort_array(collect_list(struct(phase, centre, before)))")
+    return blocks.join(phases, [*keys, "start"])
+
+
+def stability_in_blocks(blocks: DataFrame, keys: Sequence[str], season: int) -> DataFrame:
+    """The ``ch_lags`` and ``ch_statistic`` of each series' ``noise``. It fails if blocks overlap by fewer lags.
+
+    One total per block and phase tells where each block's running sums begin. The blocks then give their shares
+    of two matrices, whose size depends on the season alone.
+    """
+    keys, test = [*keys, "series_length"], CanovaHansen()
+    lags = test.lags("series_length", season)
+    overlaps = f"assert_true(first_index = 0 OR overlap >= {lags}, 'The blocks must overlap by the lags of the test.')"
+    rows = derive_once(
+        _with_phase_sums(blocks.where(f"{overlaps} IS NULL"), keys, season),
+        residuals=f"transform(noise, (v, place) -> v - phases[int((first_index + place) % {season})].centre)",
+        place=f"struct(first_index, overlap, {lags} AS lags, first_index + size(noise) = series_length AS is_last)",
+    )
+    partial = rows.withColumn("grams", drift_sums(season)("residuals", "phases.before", "place"))
+    sums = derive(summed_arrays(partial, keys, "grams"), ch_lags=lags)
+    statistics = sums.withColumn("ch_statistic", drift_of_sums(season)("grams", "series_length", "ch_lags"))
+    statistics = derive(statistics, ch_statistic=f"if(series_length >= {test.min_length(season)}, ch_statistic, NULL)")
+    return derive(statistics.drop("grams"), has_root=test.rejects(season))
+
+
 def kpss_in_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``kpss_statistic`` of each series' ``noise``. The blocks must overlap by the test's lags.
 

@@ -151,11 +151,11 @@ def whole_records(blocks: DataFrame, feature_count: int) -> DataFrame:
     return derive_once(parts, target_values=target, feature_values=features).drop("parts")
 
 
-def without_halos(records: DataFrame, halo: int, overlap: int = 0) -> DataFrame:
+def without_halos(records: DataFrame, halo: int, overlap: int = 0, carried: Sequence[str] = ()) -> DataFrame:
     """Cut blocks that overlap by two halos and ``overlap`` down to the values that are a ``halo`` from every seam.
 
     That suits a filter which looks both ways. The blocks then share only that ``overlap``, and the first one of a
-    series has a halo of values at least, unless the series is shorter.
+    series has a halo of values at least, unless the series is shorter. The ``carried`` columns stay as they are.
     """
 
     def seam(index: str) -> str:
@@ -168,7 +168,7 @@ def without_halos(records: DataFrame, halo: int, overlap: int = 0) -> DataFrame:
         target_values="slice(target_values, int(_first - first_index) + 1, int(_stop - _first))",
         first_index="_first",
         overlap="int(_start - _first)",
-    ).select(*RECORD_KEY, *BLOCK_COLUMNS, "target_values")
+    ).select(*RECORD_KEY, *BLOCK_COLUMNS, "target_values", *carried)
 
 
 def block_records(blocks: DataFrame, spec: SeriesSpec, cuts: Sequence[int] = (0,)) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import sum_of
@@ -12,6 +13,8 @@ from morrowcast.operators.frames import derive, derive_once, summarise
 # Above this seasonal strength, seasonal differencing pays (Wang, Smith and Hyndman, 2006).
 STRONG_SEASON = 0.64
 _NO_VARIANCE = 1e-9
+# The column with a series' median absolute remainder before each robust pass of STL.
+MEDIANS = "remainder_medians"
 
 
 def classical_decomposition(points: DataFrame, season: int, step: int = 1) -> DataFrame:
@@ -41,8 +44,16 @@ def classical_decomposition(points: DataFrame, season: int, step: int = 1) -> Da
 
 
 def loess_decomposition(records: DataFrame, settings: LoessSettings) -> DataFrame:
-    """Add the arrays ``trend`` and ``seasonal`` to records, by STL; the pattern may drift slowly."""
-    split = records.withColumn("_parts", loess_components(settings)("target_values"))
+    """Add the arrays ``trend`` and ``seasonal`` to records, by STL; the pattern may drift slowly.
+
+    A record that is only a stretch of its series may bring that series' ``remainder_medians`` for the robust passes.
+    """
+    medians = MEDIANS if MEDIANS in records.columns else F.expr("cast(NULL AS array<double>)")
+    return with_parts(records, loess_components(settings)("target_values", medians))
+
+
+def with_parts(records: DataFrame, parts: Column) -> DataFrame:
+    split = records.withColumn("_parts", parts)
     return derive_once(split, trend="_parts.trend", seasonal="_parts.seasonal").drop("_parts")
 
 

@@ -7,6 +7,9 @@ adds are a quadratic form in the state that it starts from. Neither needs that s
 A transfer is a struct of ``origin``, ``move`` and ``cost``. For a state ``s`` of level minus origin, slope
 and 1, the first two elements become ``move @ s``, and the errors add up to ``s @ cost @ s``. Both matrices
 are listed row by row. Measuring each block from its own first value keeps large levels from swamping small errors.
+
+A recursion that is not linear has no transfer. But if it forgets where it began, each block can find its own
+starting state by a run-in over its overlap, and the seams then show whether it did (see ``chain_runs``).
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import DataFrame
 
 from morrowcast.functions import arrays
 from morrowcast.functions.sql import struct_of, sum_of
-from morrowcast.operators.frames import derive_once, summarise
+from morrowcast.operators.frames import derive, derive_once, summarise
 
 PERIODS_PER_FOLD = 1 << 22
+_SEAM_TOLERANCE = 1e-9
 
 Matrix = list[list[str]]
 
@@ -64,3 +68,20 @@ def fold_transfers(blocks: DataFrame, keys: Sequence[str], periods_per_fold: int
         "transfer.move[5] AS final_slope",
         "greatest(transfer.cost[8], 0D) AS sse",
     )
+
+
+def chain_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``fold_transfers``, for blocks that each ran from an ``entry_level`` and ``entry_slope`` of their own.
+
+    The result is that of one serial run, unless it ``strays``: some block did not begin where the one before it ended.
+    """
+    before = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
+    gaps = [f"abs(try_divide(entry_{part}, lag(final_{part}) {before}) - 1)" for part in ("level", "slope")]
+    return summarise(
+        derive(runs, gap=f"greatest({', '.join(gaps)}, 0D)"),
+        keys,
+        final_level="max_by(final_level, start)",
+        final_slope="max_by(final_slope, start)",
+        sse="sum(sse)",
+        strays=f"max(gap) > {_SEAM_TOLERANCE}",
+    )

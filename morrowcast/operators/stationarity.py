@@ -46,6 +46,10 @@ class LagChoice:
         """Two seasons, and more equations than the largest regression has coefficients."""
         return max(2 * season, season + 2 * self.max_lag + 4)
 
+    def reach(self, season: int) -> int:
+        """By how much blocks must overlap: the farthest lag of the regressions."""
+        return season + self.max_lag + 1
+
     def apply(self, records: DataFrame, values: str, season: int) -> DataFrame:
         return ocsb_test(records, values, season, self)
 
@@ -62,6 +66,18 @@ class CanovaHansen:
         """The tabulated value, or else Hyndman and Khandakar's curve through such values."""
         return _STABILITY_CRITICAL_VALUES.get(season, 0.269 * season**0.928)
 
+    @staticmethod
+    def lags(length: str, season: int) -> str:
+        """The lags of the long-run covariance for a series of this length."""
+        return f"int(rint({season} * pow({length} / 100, 0.25)))"
+
+    def reach(self, season: int) -> int:
+        """By how much blocks must overlap: the lags for a series of a billion periods."""
+        return math.ceil(season * (1e9 / 100) ** 0.25)
+
+    def rejects(self, season: int) -> str:
+        return f"coalesce(ch_statistic > {literal(self.critical_value(season))}, false)"
+
     def apply(self, records: DataFrame, values: str, season: int) -> DataFrame:
         """Test the array expression ``values``, and add ``ch_lags``, ``ch_statistic`` and ``has_seasonal_root``.
 
@@ -71,15 +87,10 @@ class CanovaHansen:
         that is too short or whose covariance is singular, as when it repeats itself exactly.
         """
         long_enough = f"if(size({values}) >= {self.min_length(season)}, {values}, array())"
-        rows = derive_once(
-            records, _tested=long_enough, ch_lags=f"int(rint({season} * pow(size({values}) / 100, 0.25)))"
-        )
+        rows = derive_once(records, _tested=long_enough, ch_lags=self.lags(f"size({values})", season))
         rows = derive(without_phase_means(rows, "_tested", season, "_tested"), _tested="coalesce(_tested, array())")
         return rows.withColumn("ch_statistic", drift_statistics(season)("_tested", "ch_lags")).selectExpr(
-            *records.columns,
-            "ch_lags",
-            "ch_statistic",
-            f"coalesce(ch_statistic > {literal(self.critical_value(season))}, false) AS has_seasonal_root",
+            *records.columns, "ch_lags", "ch_statistic", f"{self.rejects(season)} AS has_seasonal_root"
         )
 
 

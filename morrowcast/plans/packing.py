@@ -83,18 +83,18 @@ def pack_history(
     else:
         series, blocks_of = pack_series(history, spec, min_length), lambda _: None
     series = reject(series, f"{spec.kept_periods} < {max(cuts) + settings.model_length}", TOO_SHORT_FOR_MODEL)
-    return _with_refusals(series, settings, cuts), blocks_of
+    return _with_refusals(series, blocks_of, settings, cuts), blocks_of
 
 
-def _with_refusals(series: DataFrame, settings: TrainingSettings, cuts: Sequence[int]) -> DataFrame:
+def _with_refusals(
+    series: DataFrame, blocks_of: Callable, settings: TrainingSettings, cuts: Sequence[int]
+) -> DataFrame:
     """Set aside what any model refuses under any cut, so that all models are compared on the same series."""
-
-    def refusals(table: DataFrame) -> list[DataFrame]:
-        records = Packed(settings, accepted(table)).training_records(cuts)
-        return [own for model in settings.models if (own := model.refusals(records, settings.task)) is not None]
-
-    if not settings.whole_series_labels or not refusals(series):
+    models = [model for model in settings.models if model.may_refuse]
+    if not models:
         return series
     series = checkpoint(series)
-    judged = series.join(summarise(stack(refusals(series)), ["series"], _refusal="min(reason)"), "series", "left")
+    records = Packed(settings, accepted(series), blocks_of(series)).training_records(cuts)
+    refusals = stack(model.refusals(records, settings.task) for model in models)
+    judged = series.join(summarise(refusals, ["series"], _refusal="min(reason)"), "series", "left")
     return derive(judged, reason="nvl(reason, _refusal)", points="nvl2(_refusal, NULL, points)").drop("_refusal")

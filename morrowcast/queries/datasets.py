@@ -12,6 +12,7 @@ from morrowcast.models import Task
 from morrowcast.operators.catalog import Layout
 from morrowcast.operators.resample import keep_last_run, resample, steady_mean
 from morrowcast.operators.series import series_records, valid_series
+from morrowcast.operators.skew import number_rows
 from morrowcast.operators.windows import TRAINING_HORIZONS, RollingWindows
 from morrowcast.sources.tables import read_table
 from morrowcast.spec import SeriesSpec
@@ -34,6 +35,9 @@ FEED_START, FEED_DAYS = date(2025, 2, 24), 6 * WEEK
 # Meter load: one day ahead in hours, with a daily season.
 LOAD = SeriesSpec("read_at", "H", targets="load_kw", identifiers="meter_id")
 HOURLY = Task(24, 24, frequency=LOAD.frequency)
+# The same as one long sequence per meter, in which each reading is one step.
+READINGS = SeriesSpec("reading_number", "step", "load_kw", "meter_id")
+READINGS_PER_SEASON, READINGS_PER_BLOCK = 24, 4_096
 
 # Account reports: every row names its own calendar frequency.
 REPORTS = SeriesSpec("reported_at", FrequencyColumn("frequency"), "amount", identifiers=("account", "frequency"))
@@ -72,6 +76,11 @@ def usable_readings(spark: SparkSession, sf_dir: str, spec: SeriesSpec = LOAD) -
     return usable.select("reading_id", *spec.columns).distinct()
 
 
+def numbered_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The usable readings, each with its ``reading_number`` from 0 in the order of its meter's times."""
+    return number_rows(usable_readings(spark, sf_dir), READINGS.keys, ["read_at", "reading_id"], READINGS.time_column)
+
+
 def hourly_means(spark: SparkSession, sf_dir: str, spec: SeriesSpec = LOAD) -> DataFrame:
     """A series table of every meter's hourly means; hours without readings are absent."""
     return resample(usable_readings(spark, sf_dir, spec), spec, {name: steady_mean(name) for name in spec.measures})

@@ -16,7 +16,6 @@ from morrowcast.operators.metrics import METRICS
 from morrowcast.operators.resample import fill_with_zeros, resample
 from morrowcast.operators.selection import IS_OVERALL
 from morrowcast.operators.series import RECORD_KEY, unpack_series
-from morrowcast.operators.skew import number_rows
 from morrowcast.operators.validation import TOO_SHORT_FOR_MODEL
 from morrowcast.operators.windows import WINDOW_COLUMN
 from morrowcast.plans.backtest import backtest_points
@@ -31,9 +30,13 @@ from morrowcast.queries.datasets import (
     HORIZON,
     IDS,
     OBS_DAY,
+    READINGS,
+    READINGS_PER_BLOCK,
+    READINGS_PER_SEASON,
     SPLIT,
     WEEK,
     demand_series,
+    numbered_readings,
     table,
     usable_readings,
 )
@@ -57,6 +60,10 @@ _TUNED_NETWORKS = {
     "MQ-CNN": {"epochs": "10", "quantiles": "[0.025, 0.5, 0.975]"},
     "TrivialIdentity": {"num_samples": "100"},
 }
+_LONG_GROWTH_REPORT = (
+    "meter_id bigint, train_length bigint, alpha double, beta double, damping double, final_level double, "
+    "growth_rate double, rmse double, mase double, msis double, reason string"
+)
 _LONG_ARIMA_REPORT = (
     "meter_id bigint, model string, train_length bigint, arima_orders array<int>, sse double, criterion double, "
     "converged boolean, rmse double, mase double, msis double"
@@ -138,9 +145,8 @@ def train_evaluate_single_series(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _train_on_readings(spark: SparkSession, sf_dir: str, models: ModelChoice, windows: int) -> Session:
-    spec = SeriesSpec("reading_number", "step", "load_kw", "meter_id")
-    history = number_rows(usable_readings(spark, sf_dir), spec.keys, ["read_at", "reading_id"], spec.time_column)
-    return _train(history, TrainingSettings(spec, 12, models, 24, windows, block_length=4_096)).session
+    settings = TrainingSettings(READINGS, 12, models, READINGS_PER_SEASON, windows, block_length=READINGS_PER_BLOCK)
+    return _train(numbered_readings(spark, sf_dir), settings).session
 
 
 def train_evaluate_long_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,6 +196,24 @@ def train_evaluate_long_arima(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def train_evaluate_long_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Robust STL and a damped multiplicative trend, backtested on the last 12 of all of each meter's readings.
+
+    Spikes then do not bend the pattern. A meter that is set aside, as when its adjusted load is not always
+    positive, has only a ``reason``.
+    """
+    options = {"robust": True, "model_kwargs": {"trend": "mul", "damped_trend": True}}
+    try:
+        session = _train_on_readings(spark, sf_dir, {"SeasonalTrend": options}, windows=1)
+    except EmptyInputError:
+        return spark.createDataFrame([], _LONG_GROWTH_REPORT)
+    scored = session.backtests().join(session.fitted("SeasonalTrend", cut=None), RECORD_KEY).selectExpr(
+        *("series.meter_id", "length AS train_length", "alpha", "beta", "damping", "final_level"),
+        *("final_slope - 1 AS growth_rate", "rmse", "mase", "msis"),
+    )
+    return stack([scored, session.rejected().select("meter_id", "reason")])
+
+
 def train_evaluate_quick(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default choice of models: the baselines and a feed-forward network learned from all series."""
     return _compare_models(spark, sf_dir, TrainingSettings(DEMAND, HORIZON))

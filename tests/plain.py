@@ -10,7 +10,8 @@ from morrowcast.kernels.loess import LoessSettings
 def _loess_at(values: np.ndarray, place: int, window: int, degree: int, trust: np.ndarray) -> float:
     distances = np.abs(np.arange(len(values)) - place)
     reach = np.sort(distances)[min(window, len(values)) - 1] + max(window - len(values), 0) // 2
-    weights = np.clip(1 - (distances / reach) ** 3, 0, None) ** 3 * trust
+    nearness = np.clip(1 - (distances / reach) ** 3, 0, None) ** 3
+    weights = nearness * trust if nearness @ trust > 0 else nearness
     return np.polyval(np.polyfit(np.arange(len(values)), values, degree, w=np.sqrt(weights)), place)
 
 

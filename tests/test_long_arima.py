@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -17,40 +16,19 @@ from morrowcast.operators.blocks import whole_records, without_halos
 from morrowcast.operators.frames import derive
 from morrowcast.operators.stationarity import LagChoice, kpss_test, ocsb_test
 from morrowcast.runtime import run_together
-from tests.builders import SALES, arma_fits, by_shop, frame, records, sales
+from tests.builders import SALES, arma_fits, by_shop, records, sales
 from tests.compare import rows_of
+from tests.long_series import arma, in_blocks
+from tests.plain import plain_stability
 
 COEFFICIENTS = ("ar", "ma", "seasonal_ar", "seasonal_ma", "feature_effects", "constant")
 
 
-def arma(random: np.random.Generator, size: int, ar: float, ma: float, lag: int = 1) -> np.ndarray:
-    shocks = random.normal(size=size)
-    values = shocks.copy()
-    for t in range(lag, size):
-        values[t] += ar * values[t - lag] + ma * shocks[t - lag]
-    return values
-
-
 def close_to(expected, **tolerances):
     """Compare numbers, or lists of them, among which a null equals only a null."""
     return pytest.approx(np.array(expected, float), nan_ok=True, **tolerances)
 
 
-def in_blocks(spark, shops: dict, overlap: int, features: dict | None = None, first_size: int = 3):
-    """Blocks of 400 periods, after a first one that differencing can use up."""
-    rows = []
-    for shop, values in shops.items():
-        for low, high in pairwise([0, *range(first_size, len(values), 400), len(values)]):
-            first = max(low - overlap, 0)
-            known = [feature[first:high] for feature in (features or {}).get(shop, [])]
-            rows.append(({"shop": shop}, list(map(float, values[first:high])), known, first, low - first, len(values)))
-    schema = (
-        "series struct<shop: string>, target_values array<double>, feature_values array<array<double>>, "
-        "first_index long, overlap int, series_length long"
-    )
-    return derive(frame(spark, schema, rows).repartition(3), target_name="'sold'", cut="0")
-
-
 def test_sums_measure_any_filter_as_the_series_does():
     random, size, lags = np.random.default_rng(40), 300, 16
     walk = random.normal(size=size).cumsum()
@@ -95,6 +73,43 @@ def test_unit_root_tests_in_blocks_equal_those_of_whole_series(spark):
         assert np.array(found, float) == close_to((expected.ocsb_statistic, expected.kpss_statistic), rel=1e-4)
 
 
+def stability_of(spark, shops: dict, season: int, overlap: int) -> dict:
+    blocks = derive(in_blocks(spark, shops, overlap), noise="target_values", period_count="series_length")
+    return by_shop(block_sums.stability_in_blocks(blocks, block_sums.SUM_KEY, season))
+
+
+@pytest.mark.parametrize(("season", "critical_value"), [(2, 0.4617), (7, 1.692), (24, 5.099)])
+def test_the_stability_test_in_blocks_equals_a_plain_one(spark, season, critical_value):
+    random, t = np.random.default_rng(45), np.arange(1_204)
+    shops = {
+        "stable": 1e6 + t % season + arma(random, len(t), 0.5, 0),
+        "seasonal walk": arma(random, len(t), 1, 0, lag=season),
+        "two blocks": random.normal(size=2 * season + 5),
+    }
+    untestable = {"repeating": t % season, "flat": 0.1 + 0 * t, "short": random.normal(size=2 * season + 4), "one": [1]}
+    found = stability_of(spark, shops | untestable, season, 2 * season)
+    for shop, values in shops.items():
+        expected = plain_stability(values, season)
+        assert (found[shop].ch_statistic, found[shop].has_root) == (pytest.approx(expected), expected > critical_value)
+    assert all((found[shop].ch_statistic, found[shop].has_root) == (None, False) for shop in untestable)
+
+
+def test_the_stability_test_refuses_blocks_that_overlap_by_less_than_its_lags(spark):
+    with pytest.raises(Exception, match="must overlap by the lags"):
+        stability_of(spark, {"a": range(1_000)}, 7, 5)
+
+
+def test_the_stability_test_decides_the_seasonal_differences_in_blocks(spark):
+    random, size, task = np.random.default_rng(46), 2_000, Task(5, season=7)
+    model = AutoARIMA(max_p=1, max_q=0, max_P=0, max_Q=0, d=0, max_D=2, seasonal_test="ch", memory=256)
+    shops = {"stable": np.arange(size) % 7 + arma(random, size, 0.5, 0), "drifting": arma(random, size, 1, 0, lag=7)}
+    tables = records(spark, shops), in_blocks(spark, shops, model.reach(task))
+    whole, blocked = run_together(spark, [lambda own=table: by_shop(model.fit(own, task)) for table in tables])
+    assert {shop: fit.seasonal_differences for shop, fit in blocked.items()} == {"stable": 0, "drifting": 1}
+    for shop, expected in whole.items():
+        assert (blocked[shop].arima_orders, blocked[shop].sse) == (expected.arima_orders, pytest.approx(expected.sse))
+
+
 @pytest.mark.parametrize(
     "model",
     [

@@ -187,5 +187,9 @@ def test_rows_are_numbered_across_ranges(spark):
 
 
 def test_models_that_need_whole_series_refuse_blocks():
-    with pytest.raises(SettingsError, match="AutoARIMA.*cannot work in blocks"):
-        TrainingSettings(SALES, 2, {"SeasonalNaive": {}, "AutoARIMA": {"seasonal_test": "ch"}}, block_length=100)
+    class WholeHistory(NPTS):
+        def reach(self, task: Task) -> None:
+            return None
+
+    with pytest.raises(SettingsError, match="NPTS.*cannot work in blocks"):
+        TrainingSettings(SALES, 2, [SeasonalNaive(), WholeHistory()], block_length=100)

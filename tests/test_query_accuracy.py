@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from morrowcast.kernels.loess import decompose
+from morrowcast.kernels.ragged import Ragged
 from morrowcast.models import SeasonalTrend
 from morrowcast.operators.metrics import AGGREGATED, METRICS
-from morrowcast.queries import baselines, forecasting, networks, quality, statistical, training
+from morrowcast.queries import baselines, forecasting, long_series, networks, quality, statistical, training
 from morrowcast.queries.baselines_sql import BACKTEST_CALENDAR_SERIES, WEEKLY_ERRORS
 from morrowcast.queries.datasets_sql import HOURLY_LOAD, baseline_backtest, sound_days
 from morrowcast.queries.forecasting_sql import PREDICT_NEW_HISTORY
@@ -432,3 +434,50 @@ def test_every_meter_gets_arima_models_of_all_its_readings_that_beat_white_noise
         row = rows.loc[meter, "AutoARIMA"]
         changes = np.diff(np.array(loads[:-12]), row.arima_orders[1])
         assert row.train_length == len(loads) - 12 and row.sse <= (1 + 1e-9) * changes @ changes
+
+
+def meter_loads(folder: str) -> dict[int, np.ndarray]:
+    statement = """SELECT meter_id, list(load_kw ORDER BY read_at, reading_id)
+        FROM (SELECT DISTINCT * FROM meter_readings)
+        WHERE meter_id IS NOT NULL AND read_at IS NOT NULL AND isfinite(load_kw) GROUP BY ALL"""
+    return {meter: np.array(loads) for meter, loads in connect(folder).sql(statement).fetchall()}
+
+
+def robust_parts(loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and pattern of a sequence in one piece."""
+    return decompose(Ragged(loads, np.array([len(loads)])), SeasonalTrend(robust=True).loess_settings(24))
+
+
+@runs(long_series.seasonal_stability_long_series, MEDIUM)
+def test_every_meter_has_the_plain_stability_statistic_of_all_its_readings(outcome):
+    rows, meters = {row["meter_id"]: row for row in outcome.rows.to_pylist()}, meter_loads(outcome.tables)
+    assert rows.keys() == meters.keys() and len(rows) == len(outcome.rows)
+    for meter, loads in meters.items():
+        expected = plain_stability(loads, 24) if len(loads) >= 53 else None
+        assert (rows[meter]["reading_count"], rows[meter]["ch_statistic"]) == (len(loads), pytest.approx(expected))
+
+
+@runs(long_series.outlying_readings, MEDIUM)
+def test_outlying_readings_are_those_of_each_meter_decomposed_in_one_piece(outcome):
+    expected = []
+    for meter, loads in meter_loads(outcome.tables).items():
+        if len(loads) >= 48:
+            distances = np.abs(loads - sum(robust_parts(loads)))
+            expected += [(meter, at, loads[at]) for at in np.flatnonzero(distances > 6 * np.median(distances) + 1e-8)]
+    found = outcome.rows.select(["meter_id", "reading_number", "load_kw"]).to_pylist()
+    assert expected and sorted(tuple(row.values()) for row in found) == sorted(expected)
+
+
+@runs(training.train_evaluate_long_growth, MEDIUM)
+def test_every_meter_has_the_plain_growth_of_its_adjusted_readings_or_a_reason(outcome):
+    rows, meters = outcome.rows.to_pandas().set_index("meter_id"), meter_loads(outcome.tables)
+    assert sorted(rows.index) == sorted(meters) and rows.reason.isna().any()
+    for meter, loads in meters.items():
+        row, past = rows.loc[meter], loads[:-12]
+        if len(past) < 48:
+            assert row.reason.startswith("too_short")
+        elif (adjusted := past - robust_parts(past)[1]).min() <= 0:
+            assert row.reason == "not_positive"
+        else:
+            level, growth, _ = plain_growth(adjusted, row.alpha, row.beta, row.damping)
+            assert (row.train_length, row.final_level, row.growth_rate + 1) == pytest.approx((len(past), level, growth))

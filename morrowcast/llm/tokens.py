@@ -40,6 +40,9 @@ class Vocabulary:
     end_id: int = 0
     splits_at_spaces: bool = False
 
+    def largest_id(self) -> int:
+        return max(self.end_id, *Tokenizer.from_file(str(self.path)).get_vocab().values())
+
 
 def token_pieces(
     docs: DataFrame, vocabulary: Vocabulary, max_length: int, with_ids: bool = True, carried: Sequence[str] = ()

@@ -16,6 +16,8 @@ from morrowcast.llm.tables import look_up, numbered, running_totals, stored
 from morrowcast.llm.tokens import Vocabulary, token_pieces
 from morrowcast.operators.frames import derive, summarise
 
+_SMALLINT_RANGE = 1 << 16
+
 
 def pack_in_training_order(
     mixed: DataFrame,
@@ -44,7 +46,15 @@ def pack_in_training_order(
     order = running_totals(sequences, ["finish", "sequence_id"], position="1").drop("finish")
     ordered = derive(placed.join(order, "sequence_id"), sequence_id="position - 1")
     columns = pieces.drop("serial", *carried).columns
-    return ordered.join(pieces.select("serial", "ids"), "serial").select(*columns, "sequence_id", "offset")
+    return _with_ids(ordered, pieces, vocabulary).select(*columns, "sequence_id", "offset")
+
+
+def _with_ids(placed: DataFrame, pieces: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Join the pieces' ``ids``. They are nearly all of that shuffle, so they cross it in 16 bits if they fit."""
+    if vocabulary.largest_id() >= _SMALLINT_RANGE:
+        return placed.join(pieces.select("serial", "ids"), "serial")
+    narrow = pieces.selectExpr("serial", f"transform(ids, token -> smallint(token - {_SMALLINT_RANGE // 2})) AS ids")
+    return derive(placed.join(narrow, "serial"), ids=f"transform(ids, token -> token + {_SMALLINT_RANGE // 2})")
 
 
 def _with_epochs(pieces: DataFrame, max_epochs: int) -> DataFrame:

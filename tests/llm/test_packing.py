@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from morrowcast.llm.bins import best_fit, fix_dominant_sets, plan_bins
 from morrowcast.llm.packing import assemble_sequences, pack_documents
 from morrowcast.llm.queries import packed_pieces, word_vocabulary
+from morrowcast.llm.training_order import pack_in_training_order
 from tests.conftest import folder_of
 from tests.llm.corpora import Doc, corpus, odd_docs, prose, stored_docs
 
@@ -101,3 +102,12 @@ def test_corpora_without_words(spark, docs):
 
 def test_the_query_on_stored_documents(spark):
     assert_packed_tightly(packed_pieces(spark, folder_of("sf0.01")).collect(), stored_docs("sf0.01"), 2048)
+
+
+@pytest.mark.parametrize("end_id", [0, 65_535, 65_536])
+def test_ids_of_any_size_reach_the_training_order_unchanged(spark, end_id):
+    vocabulary, text = replace(word_vocabulary(), end_id=end_id), f"{prose(1, 200)} <|startoftext|>"
+    packed = pack_in_training_order(corpus(spark, [Doc(1, text)]), vocabulary, 64)
+    expected = Tokenizer.from_file(vocabulary.path).encode(text, add_special_tokens=False).ids
+    assert max(expected) > 1 << 15 and dict(packed.dtypes)["ids"] == "array<int>"
+    assert [token for row in packed.orderBy("piece").collect() for token in row.ids] == [*expected, end_id]

@@ -30,7 +30,7 @@ from morrowcast.kernels.ragged import nested_lists
 from morrowcast.llm.components import connected_components
 from morrowcast.llm.shingle_counts import in_blocks, map_weighed, repeated_shingles
 from morrowcast.llm.shingles import NO_SAMPLE, Sampler, Shingles, Weigher, band_keys, similarities
-from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, Store, attach, scratch, stored
+from morrowcast.llm.tables import DOCUMENT_KEY, TEXT, Store, attach, scratch, sifted, stored
 from morrowcast.llm.words import blocks
 from morrowcast.operators.frames import derive, summarise
 
@@ -101,9 +101,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         entries = signed.where("has_words").selectExpr("digest", "explode(buckets) AS bucket")
         shared = store(summarise(entries, ["bucket"], bucket_size="count(*)").where("bucket_size > 1"))
-        members = store(entries.join(shared, "bucket").join(distinct.select("digest", "bytes"), "digest"))
-        weights = signed.select("digest", "idf").join(members, "digest", "left_semi")
-        linker = _Linker(store(texts.drop("block").join(weights.hint("merge"), "digest")), weigher, similarity, store)
+        entries = sifted(entries, shared, "bucket").join(shared, "bucket")
+        members = store(entries.join(distinct.select("digest", "bytes"), "digest"))
+        linker = _Linker(store(_candidates(texts, signed, members)), weigher, similarity, store)
 
         roots = connected_components(linker.links(_around_leaders(members, store)), store)
         unsettled = store(_around_main_classes(store(_labelled(members, roots)), store))
@@ -140,6 +140,12 @@ def _signatures(texts: DataFrame, repeated: DataFrame, weigher: Weigher, similar
     return map_weighed(texts, repeated, weigher, sign, schema)
 
 
+def _candidates(texts: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts that share a bucket, with their weights. Most share none, and are dropped before the shuffle."""
+    weights = sifted(signed.select("digest", "idf"), members, "digest").join(members, "digest", "left_semi")
+    return sifted(texts.drop("block"), members, "digest").join(weights.hint("merge"), "digest")
+
+
 def _labelled(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return derive(texts.join(roots.toDF("digest", "label"), "digest", "left"), label="coalesce(label, digest)")
 
@@ -214,8 +220,9 @@ class _Linker:
         schema = "digest binary, class_hash long, shingle long, weight double"
         shingles = self.store(labels.join(self.texts, "digest").mapInArrow(list_shingles, schema))
         spread = summarise(shingles, ["shingle"], holders="count(*)", is_shared="min(class_hash) < max(class_hash)")
-        shingles = shingles.drop("class_hash").join(self.store(spread.where("is_shared")), "shingle", "left")
-        reach = summarise(shingles, ["digest"], shared="sum(if(is_shared, weight, 0))", total="sum(weight)")
+        shingles, spread = shingles.drop("class_hash"), self.store(spread.where("is_shared"))
+        marked = shingles.join(spread, "shingle", "left")
+        reach = summarise(marked, ["digest"], shared="sum(if(is_shared, weight, 0))", total="sum(weight)")
         threshold = literal(self.similarity.threshold)
         hopeful = self.store(circles.join(reach.where(f"shared / total >= {threshold}"), "digest"))
         lightest = self.store(summarise(hopeful, ["circle"], lightest="min(total)"))
@@ -226,16 +233,17 @@ class _Linker:
         crowded = self.store(sizes.where(f"probes > {_COMPARISONS_PER_COPY}"))
         if crowded.isEmpty():
             return circles.select(*_MEMBER)
-        return self._split(circles, crowded, shingles.where("is_shared"))
+        return self._split(circles, crowded, shingles, spread)
 
-    def _split(self, circles: DataFrame, crowded: DataFrame, shingles: DataFrame) -> DataFrame:
+    def _split(self, circles: DataFrame, crowded: DataFrame, shingles: DataFrame, spread: DataFrame) -> DataFrame:
         """Replace crowded circles by one for every rare shingle of their texts, wherever that is less work.
 
         A similar pair has a stray, and a text for which the shingle is early. The fewer of those are the probes.
         """
         members = circles.join(crowded, "circle", "left_semi")
         facts = {"total": "max(total)", "is_probe": "bool_or(is_probe)", "circles": "count(*)"}
-        entries = self._prefixes(self.store(summarise(members, ["digest", "bytes", "label"], **facts)), shingles)
+        texts = self.store(summarise(members, ["digest", "bytes", "label"], **facts))
+        entries = self._prefixes(texts, sifted(shingles, texts, "digest").join(spread, "shingle"))
         groups = summarise(
             entries,
             ["shingle"],

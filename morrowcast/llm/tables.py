@@ -25,6 +25,7 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 DOCUMENT_KEY = {"id": f"coalesce(bigint(doc_id), {2**63 - 1})", "variant": "xxhash64(doc_id IS NULL, text)"}
 
 _CHUNK_LENGTH = 256
+_SIEVE_WORDS = 1 << 18
 _WHILE_WRITING = {
     # Nothing will read the shuffle files behind a written table again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -119,6 +120,18 @@ def look_up(docs: DataFrame, facts: DataFrame, key: str, value: str) -> DataFram
     return attach(docs, copies, keys | {"salt": f"pmod(hash(doc_id), {LOOKUP_SALTS})"})
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and a few others, without a shuffle of the rows.
+
+    This spares an exact join most of its input. Keys are marked in a bitmap of fixed size, which is broadcast.
+    More keys only let more of the other rows through: about one in sixteen at a million.
+    """
+    word, bit = f"pmod(shiftright(xxhash64({key}), 6), {_SIEVE_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    marks = spare_name(rows)
+    bitmap = summarise(wanted, [f"{word} AS word"], **{marks: f"bit_or({bit})"})
+    return attach(rows, F.broadcast(bitmap), {"word": word}, "inner").where(f"({marks} & {bit}) != 0").drop(marks)
+
+
 def numbered(rows: DataFrame, name: str = "serial") -> DataFrame:
     """Store rows with a unique number each, which can split even identical rows. Storing makes it stable."""
     return stored(derive(rows, **{name: "monotonically_increasing_id()"}))

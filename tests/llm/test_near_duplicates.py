@@ -13,7 +13,7 @@ from morrowcast.llm.near_duplicates import Similarity, drop_near_duplicates, fin
 from morrowcast.llm.queries import duplicate_classes
 from morrowcast.llm.shingle_counts import repeated_shingles
 from morrowcast.llm.shingles import Sampler, Shingles, Weigher, similarities
-from morrowcast.llm.tables import stored
+from morrowcast.llm.tables import sifted, stored
 from tests.conftest import folder_of
 from tests.llm.corpora import WORD, Doc, corpus, edited, odd_docs, prose, results, stored_docs
 
@@ -150,6 +150,16 @@ def test_pages_of_one_template_lose_no_link_and_are_not_compared_pair_by_pair(sp
     assert sum(comparisons) < 200 * 2000
 
 
+@pytest.mark.parametrize(("words", "most"), [(1 << 18, 110), (4, 2_500)])
+def test_sifting_keeps_every_wanted_text_and_drops_most_others(spark, monkeypatch, words, most):
+    monkeypatch.setattr("morrowcast.llm.tables._SIEVE_WORDS", words)
+    texts = spark.range(5_000).selectExpr("id", "unhex(md5(string(id))) AS digest")
+    kept = sifted(texts, texts.where("id % 50 = 0"), "digest")
+    ids = [row.id for row in kept.collect()]
+    assert set(ids) >= set(range(0, 5_000, 50)) and len(set(ids)) == len(ids) < most
+    assert kept.columns == texts.columns
+
+
 def test_an_empty_corpus(spark):
     assert find_near_duplicates(corpus(spark, [])).select("class_id").collect() == []
 

@@ -1,8 +1,10 @@
 import math
+import threading
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import StorageLevel
 
 from morrowcast import Frequency, SettingsError
 from morrowcast.functions.quantiles import interval_levels
@@ -10,7 +12,7 @@ from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.kernels import distributions
 from morrowcast.kernels.batches import Batch, WindowShape, read_windows
 from morrowcast.kernels.learner import Schedule
-from morrowcast.models import MQCNN, BoostedTrees, DeepAR, FeedForward, Task, Transformer
+from morrowcast.models import MQCNN, BoostedTrees, DeepAR, FeedForward, Task, Transformer, trees
 from morrowcast.operators.frames import derive
 from morrowcast.operators.residuals import residual_quantiles
 from morrowcast.operators.windows import covering_windows
@@ -261,3 +263,18 @@ def test_boosted_trees_beat_the_seasonal_baseline_and_forecast_alike_after_reloa
     assert model.forecast(rows.limit(0), model.fit(rows.limit(0), task), task, LEVELS).isEmpty()
     with pytest.raises(SettingsError, match="over 32 fits"):
         model.fit(derive(rows, run="series.shop"), task)
+
+
+def test_large_pools_of_trees_are_fitted_in_turn_with_their_examples_on_disk(spark, monkeypatch):
+    kept, cached = [], trees.cached
+
+    def noting(examples, *level):
+        kept.append((threading.current_thread(), *level))
+        return cached(examples, *level)
+
+    monkeypatch.setattr(trees, "cached", noting)
+    monkeypatch.setattr(trees, "_LARGE_PART", 70 // spark.sparkContext.defaultParallelism)
+    rows = records(spark, {shop: weekly_series(np.random.default_rng(0), 70) for shop in "ab"})
+    fitted = BoostedTrees(num_trees=1, max_depth=1).fit(derive(rows, run="series.shop"), Task(7, season=7))
+    assert sorted(row.run for row in fitted.collect()) == ["a", "b"]
+    assert kept == [(threading.current_thread(), StorageLevel.DISK_ONLY)] * 2

@@ -6,7 +6,8 @@ same weights, and Spark averages the results (Zinkevich et al., 2010). The weigh
 with one row per partition and backtest window, checkpointed after each epoch.
 
 A record's windows follow from its own length alone and cover all its periods. They are cut and
-shuffled once, and every epoch learns from every one of them.
+shuffled once, and every epoch learns from every one of them. Windows repeat each value many times
+over, so they travel and wait in compressed parcels, which are sorted by shard once for all epochs.
 
 Shards and seeds follow from the data alone, and weights are averaged as integers, so the result
 depends neither on row order nor on the size of the cluster.
@@ -16,15 +17,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from morrowcast.functions.sql import literal
 from morrowcast.kernels.batches import WindowShape
 from morrowcast.kernels.learner import Learner, Schedule
+from morrowcast.kernels.parcels import PARCEL_COLUMNS, unwrap, wrap
 from morrowcast.kernels.ragged import nested_lists
 from morrowcast.models.base import POOL_KEY, carried_columns
 from morrowcast.operators.blocks import OWN_START, as_blocks
@@ -63,9 +67,14 @@ def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame
     plan = materialise(_training_plan(records, shape, _window_count(shape, schedule)), "training-plan")
     windows = training_windows(lookup(records, plan, POOL_KEY, salt_by=["series", "next_position"]), shape, schedule)
     networks = derive(plan, epochs="cast(array() AS array<struct<loss: double, window_count: bigint>>)")
-    with cached(_in_shards(windows, task_count(records), carried=[])) as shards:
+    windows = _with_shards(windows, carried=[])
+    parcels = windows.mapInArrow(partial(wrap, key="shard_name"), f"shard_name string, {PARCEL_COLUMNS}")
+    schema = to_arrow_schema(windows.drop("shard_name").schema)
+    with cached(_by_shard(parcels, task_count(records)).sortWithinPartitions("shard_name")) as shards:
+        # Until the cache is filled, the planner does not know how it is partitioned, and would shuffle it again.
+        shards.count()
         for epoch in range(schedule.epochs):
-            networks = checkpoint(_averaged(_descend_on_shards(shards, networks, learner, schedule, epoch)))
+            networks = checkpoint(_averaged(_descend_on_shards(shards, schema, networks, learner, schedule, epoch)))
     return networks
 
 
@@ -82,7 +91,7 @@ def apply_to_windows(
     added, networks = StructType.fromDDL(columns), networks.select(*POOL_KEY, "shards", "weights")
     names = added.names
     sized = lookup(windows, networks.drop("weights"), POOL_KEY, salt_by=["series", "next_position"])
-    shards = _in_shards(sized, task_count(windows), carried)
+    shards = _by_shard(_with_shards(sized, carried), task_count(windows))
 
     def run(own: pa.Table, network: pa.Table) -> pa.Table:
         results = map(nested_lists, compute(own, _weights_of(network)))
@@ -104,12 +113,17 @@ def _with_shard_name(rows: DataFrame, number: str) -> DataFrame:
     return derive(rows, shard_name=f"concat_ws('/', run, string(cut), string({number}))")
 
 
-def _in_shards(windows: DataFrame, tasks: int, carried: Sequence[str]) -> DataFrame:
-    """Give each window a ``seed`` and a shard. Spare tasks make it less likely that two shards share one."""
+def _with_shards(windows: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Give each window a ``seed`` and a shard."""
     seeded = derive(windows, seed="xxhash64(series, target_name, next_position)")
     inputs = [name for name in (*_WINDOW_COLUMNS, *_TIME_COLUMNS) if name in seeded.columns]
     columns = dict.fromkeys([*carried, "shard_name", *inputs])
-    return _with_shard_name(seeded, "pmod(seed, shards)").select(*columns).repartition(3 * tasks, "shard_name")
+    return _with_shard_name(seeded, "pmod(seed, shards)").select(*columns)
+
+
+def _by_shard(rows: DataFrame, tasks: int) -> DataFrame:
+    """Spare tasks make it less likely that two shards share one."""
+    return rows.repartition(3 * tasks, "shard_name")
 
 
 def _per_shard(shards: DataFrame, networks: DataFrame, work: Callable, schema: StructType) -> DataFrame:
@@ -123,12 +137,13 @@ def _per_shard(shards: DataFrame, networks: DataFrame, work: Callable, schema: S
 
 
 def _descend_on_shards(
-    shards: DataFrame, networks: DataFrame, learner: Learner, schedule: Schedule, epoch: int
+    shards: DataFrame, schema: pa.Schema, networks: DataFrame, learner: Learner, schedule: Schedule, epoch: int
 ) -> DataFrame:
-    """One row per shard, with its own new weights as whole ``units``."""
+    """One row per shard, with its own new weights as whole ``units``. Its parcels hold windows of the ``schema``."""
     kept = [*_PLAN, "epochs"]
 
-    def descend(windows: pa.Table, network: pa.Table) -> pa.Table:
+    def descend(parcels: pa.Table, network: pa.Table) -> pa.Table:
+        windows = unwrap(parcels, schema)
         start = _weights_of(network) if epoch else learner.network().starting_weights(schedule.seed)
         shard, share = network["shard"][0].as_py(), len(windows) / network["windows"][0].as_py()
         weights, loss = learner.descend(windows, start, schedule, epoch, shard, share)

@@ -12,7 +12,7 @@ from morrowcast.operators.frames import derive, derive_once, stack, summarise
 from morrowcast.operators.series import Fact, gather_periods
 from morrowcast.operators.skew import split_off_crowded, top_rows
 from morrowcast.operators.validation import time_of
-from morrowcast.runtime import checkpoint
+from morrowcast.runtime import checkpoint, spread_by_size
 from morrowcast.spec import SMALLEST_MAX_LENGTH, SeriesSpec
 
 
@@ -98,12 +98,12 @@ def repair_history(history: DataFrame, spec: SeriesSpec) -> DataFrame:
 
     A period takes the mean of its distinct complete rows. One without any lies on the straight line
     between its neighbours, and ``is_filled``. Ordinary series go through all of this after a single
-    shuffle; crowded ones shrink before each step's own.
+    shuffle, into tasks of bounded size; crowded ones shrink before each step's own.
     """
     complete = f"{all_present(spec.keys)} AND {time_of(history, spec)} IS NOT NULL AND {all_finite(spec.measures)}"
     rows = history.where(complete).selectExpr(*quote_all([spec.time_column, *spec.keys, *spec.measures]))
     ordinary, crowded = split_off_crowded(rows, spec.keys)
-    together = None if ordinary is None else ordinary.repartition(*quote_all(spec.keys))
+    together = None if ordinary is None else spread_by_size(ordinary, *quote_all(spec.keys))
     return stack(_repaired(part, spec) for part in (together, crowded) if part is not None)
 
 

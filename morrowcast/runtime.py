@@ -17,6 +17,9 @@ from morrowcast.errors import SettingsError
 Result = TypeVar("Result")
 
 _BYTES_PER_COSTLY_TASK = 4 << 20
+# In the hash tables and sorts of a task, rows take some hundred times the room that they take in Parquet.
+_BYTES_PER_BOUNDED_TASK = 1 << 20
+_MOST_TASKS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +79,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over more tasks as the table grows, so that the share of each stays the same.
+
+    The size is that of the sources, or the estimate for the rows if that is less. Rows from an RDD have
+    no size to go by, and get the tasks of a full shuffle.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    size = sum(int(str(source.stats().sizeInBytes())) for source in sources)
+    if size >= spark._jconf.defaultSizeInBytes() or any(source.nodeName() == "LogicalRDD" for source in sources):
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        tasks = min(min(size, estimated_bytes(rows)) // _BYTES_PER_BOUNDED_TASK, _MOST_TASKS)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, tasks), *keys)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     actions = list(actions)

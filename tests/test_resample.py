@@ -59,3 +59,11 @@ def test_the_latest_rows_are_kept_with_ties_broken(spark):
     assert sorted(map(tuple, kept.collect())) == [("a", 0, 3), ("a", 1, 4), ("a", 2, 5), ("a", 3, 6), ("b", 0, 0)]
     with pytest.raises(SettingsError):
         resample.keep_last_rows(history, SALES, 3, tie_breaker="sold")
+
+
+def test_a_larger_history_is_repaired_by_more_tasks(spark):
+    def tasks(count: int) -> int:
+        columns = "string(id DIV 50) AS shop", "date_from_unix_date(int(id % 50)) AS day", "1D AS sold"
+        return resample.repair_history(spark.range(count).selectExpr(*columns), SPEC).rdd.getNumPartitions()
+
+    assert tasks(3 << 19) == 3 * tasks(1 << 19)

@@ -12,6 +12,7 @@ from morrowcast.kernels.ragged import Ragged, chunks_by_length
 
 OUTLYING_MEDIANS = 6
 _WEIGHTS_PER_CHUNK = 300_000
+_LEAST_MOMENT = 0.1
 _PARTS = "trend array<double>, seasonal array<double>"
 
 
@@ -37,7 +38,41 @@ class LoessSettings(NamedTuple):
 
 
 def _local_fits(starts, lengths, places, window: int, degree: int, trust: np.ndarray) -> Callable:
-    """A smoother whose output i is the fit at ``places[i]`` of the stretch ``starts[i], lengths[i]``."""
+    """A smoother whose output i is the fit at ``places[i]`` of the stretch ``starts[i], lengths[i]``.
+
+    Away from a stretch's ends all neighbourhoods have the same shape, so their fits follow from a few moving sums.
+    Only the ends, and neighbourhoods in which too little is trusted for those sums to be precise, get own weights.
+    """
+    half = window // 2
+    inner = np.flatnonzero((places >= half) & (places < lengths - half))
+    if not len(inner):
+        return _weighted_fits(starts, lengths, places, window, degree, trust)
+    offsets, firsts = np.arange(-half, half + 1.0), (starts + places - half)[inner]
+    kernel = (1 - np.abs(offsets / half) ** 3) ** 3
+
+    def moving_sums(values: np.ndarray, power: int) -> np.ndarray:
+        return np.correlate(values, kernel * offsets**power)[firsts]
+
+    total = np.maximum(moving_sums(trust, 0), _LEAST_MOMENT)
+    centre = moving_sums(trust, 1) / total if degree else 0
+    variance = np.maximum(moving_sums(trust, 2) / total - centre**2, _LEAST_MOMENT) if degree else 1
+    is_own = np.ones(len(places), bool)
+    is_own[inner] = np.minimum(total, variance) <= _LEAST_MOMENT
+    own = np.flatnonzero(is_own)
+    own_fits = _weighted_fits(starts[own], lengths[own], places[own], window, degree, trust)
+
+    def smooth(values: np.ndarray) -> np.ndarray:
+        fits, trusted = np.empty(len(places)), values * trust
+        mean = moving_sums(trusted, 0) / total
+        fits[inner] = mean - centre / variance * (moving_sums(trusted, 1) / total - centre * mean) if degree else mean
+        fits[own] = own_fits(values)
+        return fits
+
+    return smooth
+
+
+def _weighted_fits(starts, lengths, places, window: int, degree: int, trust: np.ndarray) -> Callable:
+    """The same smoother by a row of weights for each output."""
 
     def neighbours(values: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.pad(values, (0, window)), window)[starts + left]

@@ -23,7 +23,7 @@ from morrowcast.plans.packing import Packed, pack_history
 from morrowcast.plans.preparation import log_changes, preparation_changes
 from morrowcast.plans.reports import evaluation_table, metrics_table, session_metrics
 from morrowcast.plans.session import Session, buckets_of, new_store
-from morrowcast.runtime import run_together
+from morrowcast.runtime import run_together, small_batches
 from morrowcast.settings import TrainingSettings
 from morrowcast.sources import sessions
 from morrowcast.sources.files import require_unused
@@ -159,11 +159,11 @@ class TrainingJob:
 
     def train_all(self) -> Session:
         """Do everything but ``finish``. The models' Spark jobs run side by side."""
-        session = self.prepare()
-        trainings = [partial(self.train, session, model) for model in self.settings.models]
-        run_together(
-            self.history.sparkSession, [*trainings, partial(log_changes, session.all_series(), self.settings.spec)]
-        )
+        spark = self.history.sparkSession
+        with small_batches(spark):
+            session = self.prepare()
+            trainings = [partial(self.train, session, model) for model in self.settings.models]
+            run_together(spark, [*trainings, partial(log_changes, session.all_series(), self.settings.spec)])
         return session
 
 

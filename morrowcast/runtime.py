@@ -58,6 +58,23 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
         rows.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send Python a few megabytes of rows at a time, unless the session has a limit of its own.
+
+    A row may hold thousands of periods, and a worker holds its batch several times over, outside the heap.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    is_open = spark.conf.get(name, None) is None
+    if is_open:
+        spark.conf.set(name, "8m")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(name)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a table's size. It errs on the large side where it knows little."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -14,6 +14,7 @@ _SCHEMA = ", ".join(f"{name} double" for name in _FIELDS)
 _RUN_FIELDS = (*_FIELDS, "entry_level", "entry_slope")
 _POINTS_PER_CHUNK = 25_000
 _POINTS_PER_RUN = 150_000
+_POINTS_PER_TRANSFER = 500_000
 _STATES_PER_STEP = 2_048
 _STEPS_PER_FLUSH = 32
 _COARSE = np.linspace(0, 1, 11)
@@ -135,7 +136,8 @@ def block_transfers():
         given = np.moveaxis(Ragged.of(candidates.flatten()).values.reshape(len(values), count, -1), -1, 0)
         given, origins = [*given, np.ones_like(given[0])][: len(PARAMETERS)], blocks.values[blocks.starts]
         move, cost = np.empty((given[0].size, 6)), np.empty((given[0].size, 9))
-        for rows in np.array_split(np.argsort(-blocks.lengths), min(len(move) // _STATES_PER_STEP + 1, len(values))):
+        points = min(_STATES_PER_STEP * blocks.lengths.max() // count, _POINTS_PER_TRANSFER)
+        for rows in chunks_by_length(blocks.lengths, points):
             own = (rows[:, None] * count + np.arange(count)).ravel()
             move[own], cost[own] = _transfers(blocks.take(rows).minus(origins[rows]), *(part[rows] for part in given))
         transfers = structs(origin=np.repeat(origins, count), move=nested_lists(move), cost=nested_lists(cost))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morrowcast.functions.sql import is_in, partition_by, quote, quote_all
-from morrowcast.operators.frames import derive, summarise
-from morrowcast.runtime import estimated_bytes
+from morrowcast.operators.frames import derive, stack, summarise
+from morrowcast.runtime import estimated_bytes, spread_by_size
 from morrowcast.sources.tables import materialise
 
 LOOKUP_SALTS = 16
@@ -47,6 +47,17 @@ def split_off_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame |
     return rows.where(f"NOT {is_crowded}"), rows.where(is_crowded)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like ``distinct``, in tasks of bounded size.
+
+    Where most rows differ, combining them before the shuffle only makes each task hold its whole share of the
+    files, uncompressed. So that is left to the rows that have very many copies.
+    """
+    ordinary, crowded = split_off_crowded(rows, rows.columns)
+    together = None if ordinary is None else spread_by_size(ordinary, *quote_all(rows.columns))
+    return stack(part.distinct() for part in (together, crowded) if part is not None)
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Left-join ``facts``, which has one row per key, to ``rows``, where a key may be hot.
 

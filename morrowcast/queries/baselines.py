@@ -9,7 +9,7 @@ from morrowcast.models import BASELINES, SeasonalNaive, Task
 from morrowcast.operators.metrics import errors_by_step, score_forecasts
 from morrowcast.operators.resample import fill_common_range, fill_whole_periods, fill_with_zeros, resample
 from morrowcast.operators.series import series_records
-from morrowcast.operators.skew import top_rows
+from morrowcast.operators.skew import distinct_rows, top_rows
 from morrowcast.operators.windows import TRAINING_HORIZONS, RollingWindows
 from morrowcast.plans import backtest
 from morrowcast.queries.datasets import (
@@ -77,7 +77,7 @@ def meter_hourly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_store_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each store's total volume for the next four weeks, which end on Tuesdays."""
     spec = SeriesSpec("obs_time", "W-TUE", targets="volume", identifiers="store_id")
-    sales = table(spark, sf_dir, "store_demand").where(all_present(spec.columns)).distinct()
+    sales = distinct_rows(table(spark, sf_dir, "store_demand").where(all_present(spec.columns)))
     weeks = fill_whole_periods(resample(sales, spec, {"volume": "sum(volume)"}), spec)
     return _next_periods(weeks, spec, Task(4, spec.frequency.season)).selectExpr(
         *spec.key_columns,

@@ -37,3 +37,14 @@ def test_ranks_run_on_across_buckets(spark):
     plain = ranked.selectExpr("place", "dense_rank() OVER (PARTITION BY key ORDER BY value DESC)").collect()
     assert len(plain) == 95
     assert all(place == expected for place, expected in plain)
+
+
+def test_distinct_rows_are_found_by_more_tasks_as_they_grow(spark):
+    small, large = (skew.distinct_rows(spark.range(count)).rdd.getNumPartitions() for count in (1 << 19, 3 << 19))
+    assert large == 3 * small
+
+
+def test_distinct_rows_keep_one_of_few_or_very_many_copies(spark):
+    rows = spark.range(9 * skew.CROWDED_ROWS).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS key", "'a' AS `odd.name`")
+    found = skew.distinct_rows(rows).collect()
+    assert len(found) == 1_001 and {row.key for row in found} == {None, *range(1_000)}

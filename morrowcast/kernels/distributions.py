@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
@@ -56,11 +57,14 @@ class Gaussian:
         """The shocks are evenly spaced quantiles, which keeps a hundred paths accurate, in each window's own order."""
         streams = [np.random.default_rng(seed) for seed in seeds]
 
+        @cache
+        def shocks(paths: int) -> np.ndarray:
+            steps = np.tile(self.standard_quantiles((np.arange(paths) + 0.5) / paths), (batch.anchor.shape[1], 1))
+            return np.stack([own.permuted(steps, axis=1) for own in streams], axis=1)
+
         def draw(outputs: np.ndarray, period: int) -> np.ndarray:
-            (location, width), paths = self._parameters(outputs, batch.anchor[:, period, None]), outputs.shape[1]
-            steps = self.standard_quantiles((np.arange(paths) + 0.5) / paths)
-            shocks = np.array([own.permutation(steps) for own in streams])
-            return batch.centre + batch.spread * (location + width * shocks)
+            location, width = self._parameters(outputs, batch.anchor[:, period, None])
+            return batch.centre + batch.spread * (location + width * shocks(outputs.shape[1])[period])
 
         return draw
 
@@ -113,7 +117,8 @@ class NegativeBinomial:
 
         def draw(outputs: np.ndarray, period: int) -> np.ndarray:
             mean, shape = self._parameters(outputs, batch.anchor[:, period, None], batch)
-            return np.array([own.poisson(own.gamma(*both)) for own, *both in zip(streams, shape, mean / shape)], float)
+            windows = zip(streams, shape, mean / shape)
+            return np.array([own.poisson(scale * own.standard_gamma(size)) for own, size, scale in windows], float)
 
         return draw
 

@@ -28,6 +28,7 @@ from morrowcast.functions.sql import aliased, all_finite, first_label, literal,
 from morrowcast.operators.frames import derive, derive_once, stack, summarise, type_of
 from morrowcast.operators.skew import split_off_crowded
 from morrowcast.operators.validation import check_schema, is_missing, is_orderable, time_of
+from morrowcast.runtime import spread_for_sorting
 from morrowcast.spec import SeriesSpec
 
 # The columns that name a record, and with it a model fitted to that record alone.
@@ -39,11 +40,14 @@ class Fact(NamedTuple):
 
     The aggregate may use ``_time``, a row's wall-clock time, and ``_aligned``, its period's label.
     ``of_series`` is its counterpart over a whole series' rows, where that has to differ.
+    ``of_row`` is worked out before any shuffle, so that what it reads need not travel. The aggregates find it
+    under the fact's name, after ``_row_``.
     """
 
     merge: str
     of_period: str
     of_series: str | None = None
+    of_row: str | None = None
 
 
 def _distinct_count(value: str) -> str:
@@ -58,9 +62,9 @@ _EXTENT = {
 }
 
 
-def _with_periods(history: DataFrame, spec: SeriesSpec) -> DataFrame:
-    time = time_of(history, spec)
-    return derive(history, _time=time, _aligned=spec.frequency.align(time))
+def _with_periods(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]) -> DataFrame:
+    time, own = time_of(history, spec), {f"_row_{name}": fact.of_row for name, fact in facts.items() if fact.of_row}
+    return derive(derive(history, _time=time, _aligned=spec.frequency.align(time)), **own)
 
 
 def _in_time_order(points: str, point_type: DataType) -> str:
@@ -72,7 +76,7 @@ def _in_time_order(points: str, point_type: DataType) -> str:
 
 def _gather_rows(history: DataFrame, spec: SeriesSpec, facts: Mapping[str, Fact]) -> DataFrame:
     """Make a point of every row, for series that are known to have few."""
-    rows = derive(_with_periods(history, spec), _series=spec.series_key).repartition("_series")
+    rows = spread_for_sorting(derive(_with_periods(history, spec, facts), _series=spec.series_key), "_series")
     # Lists of plain values are the cheapest to gather. They skip nulls, which only passthrough columns
     # can have in a series that is accepted.
     lists = {
@@ -96,7 +100,7 @@ def gather_periods(
     """Make a point of every period by the aggregates in ``values``, for series of any number of rows."""
     facts = _EXTENT | facts
     periods = summarise(
-        _with_periods(history, spec),
+        _with_periods(history, spec, facts),
         [*quote_all(spec.keys), "_aligned"],
         _series=spec.series_key,
         _point=struct_of({"_position": spec.frequency.position("_aligned"), **values}),
@@ -132,8 +136,8 @@ def _fault_facts(history: DataFrame, spec: SeriesSpec, compare_times: bool) -> d
     repeats = Fact("max", "count(DISTINCT _time) < count(*)", f"{_distinct_count('_time')} < count(*)")
     label = "_aligned" if frequency.is_numbered else "cast(_aligned AS timestamp_ntz)"
     return {
-        "truncated_count": Fact("sum", f"count_if(_time <> {label})"),
-        "has_missing": Fact("max", f"max({' OR '.join(missing)})"),
+        "truncated_count": Fact("sum", "count_if(_row_truncated_count)", of_row=f"_time <> {label}"),
+        "has_missing": Fact("max", "max(_row_has_missing)", of_row=" OR ".join(missing)),
         "repeats_time": repeats if compare_times else Fact("max", "false"),
         "is_off_grid": Fact("max", off_grid, f"max({off_grid})"),
         "lowest_phase": Fact("min", phase, f"min({phase})"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -19,6 +20,7 @@ Result = TypeVar("Result")
 _BYTES_PER_COSTLY_TASK = 4 << 20
 # In the hash tables and sorts of a task, rows take some hundred times the room that they take in Parquet.
 _BYTES_PER_BOUNDED_TASK = 1 << 20
+_BYTES_PER_SORTING_TASK = 2 << 20
 _MOST_TASKS = 100_000
 
 
@@ -96,22 +98,40 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def _stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the sources, or the estimate for the rows if that is less. Rows from an RDD have none to go by."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    size = sum(int(str(source.stats().sizeInBytes())) for source in sources)
+    if size >= rows.sparkSession._jconf.defaultSizeInBytes() or any(own.nodeName() == "LogicalRDD" for own in sources):
+        return None
+    return min(size, estimated_bytes(rows))
+
+
 def spread_by_size(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over more tasks as the table grows, so that the share of each stays the same.
 
-    The size is that of the sources, or the estimate for the rows if that is less. Rows from an RDD have
-    no size to go by, and get the tasks of a full shuffle.
+    Rows of unknown size get the tasks of a full shuffle.
     """
-    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sources = [leaves.apply(number) for number in range(leaves.size())]
-    size = sum(int(str(source.stats().sizeInBytes())) for source in sources)
-    if size >= spark._jconf.defaultSizeInBytes() or any(source.nodeName() == "LogicalRDD" for source in sources):
+    spark, size = rows.sparkSession, _stored_bytes(rows)
+    if size is None:
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     else:
-        tasks = min(min(size, estimated_bytes(rows)) // _BYTES_PER_BOUNDED_TASK, _MOST_TASKS)
+        tasks = min(size // _BYTES_PER_BOUNDED_TASK, _MOST_TASKS)
     return rows.repartition(max(spark.sparkContext.defaultParallelism, tasks), *keys)
 
 
+def spread_for_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash a large table over so many tasks that each can sort its share in memory.
+
+    Adaptive execution goes by compressed bytes, and never exceeds the tasks of a full shuffle. It still sizes
+    the tasks of a small table, and of one whose size is unknown.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil((_stored_bytes(rows) or 0) / (cores * _BYTES_PER_SORTING_TASK))
+    return rows.repartition(min(waves * cores, _MOST_TASKS), *keys) if waves > 1 else rows.repartition(*keys)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     actions = list(actions)

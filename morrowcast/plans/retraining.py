@@ -19,7 +19,6 @@ from morrowcast.operators.validation import check_schema, require_columns, time_
 from morrowcast.plans.forecasting import best_per_partition, records_by_winner
 from morrowcast.plans.session import Session, open_sessions
 from morrowcast.plans.training import train_evaluate
-from morrowcast.runtime import checkpoint
 from morrowcast.settings import ForecastSettings
 from morrowcast.sources.tables import materialise
 
@@ -55,7 +54,8 @@ def retrain_drifted(
     reports, histories, sessions = [], [], []
     for session in open_sessions(feed.sparkSession, model_folder):
         spec = session.settings.spec
-        arrived = checkpoint(_continuations(session, feed, version_column))
+        # As files, these have a size, by which the extended history is later spread over tasks.
+        arrived = materialise(_continuations(session, feed, version_column), "arrived")
         drift = materialise(_drift(session, arrived, metric, tolerance), "drift")
         stretches = stack([own_points(session.packed().stretches), arrived])
         reports.append(drift.drop("run"))

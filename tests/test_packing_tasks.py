@@ -1,7 +1,12 @@
 from morrowcast import runtime
+from morrowcast.models import SeasonalNaive
 from morrowcast.operators.series import pack_series
+from morrowcast.plans.retraining import retrain_drifted
+from morrowcast.plans.training import train_evaluate
+from morrowcast.settings import TrainingSettings
 from morrowcast.sources.tables import write_table
 from morrowcast.spec import SeriesSpec
+from tests.builders import SALES, SALES_SCHEMA, at, frame, sales
 
 STEPS = SeriesSpec("number", "step", "sold", "shop", may_be_crowded=False)
 
@@ -16,3 +21,13 @@ def test_a_larger_history_is_packed_by_more_tasks(spark, folder, monkeypatch):
         assert [row.length for row in packed] == [100] * shops
         tasks.append(len({row.task for row in packed}))
     assert tasks[1] >= 4 * tasks[0]
+
+
+def test_an_extended_history_is_packed_by_more_tasks_than_a_full_shuffle_has(spark, folder, monkeypatch):
+    train_evaluate(sales(spark, {"a": [4] * 8}), TrainingSettings(SALES, 2, [SeasonalNaive()], 3), folder)
+    feed = frame(spark, f"{SALES_SCHEMA}, version long", [("a", at(8), 4, 1), ("a", at(9), 4, 2)])
+    extended = retrain_drifted(feed, folder, "version").history
+    monkeypatch.setattr(runtime, "_BYTES_PER_SORTING_TASK", 20, raising=False)
+    series = pack_series(extended, SALES)
+    assert [row.period_count for row in series.collect()] == [10]
+    assert series.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))

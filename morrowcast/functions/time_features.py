@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,21 +62,32 @@ class TimeFeatures:
     def reach(self) -> int:
         return max(self.lags, default=0)
 
-    def of_window(self, origin: str, position: str, seen: str, horizon: int) -> dict[str, str]:
+    def of_record(self, seen: str, horizon: int) -> dict[str, str]:
+        """The columns that ``of_window`` cuts from, for a record's last ``seen`` periods and the horizon after them."""
+        columns = {}
+        for name in self.fields:
+            code = CALENDAR_FIELDS[name][0].format(self.frequency.time_at(f"next_position + t * {self.frequency.step}"))
+            columns[f"_{name}_codes"] = f"transform(sequence(-{seen}, {horizon - 1}), t -> tinyint({code}))"
+        if self.lags:
+            columns["_padded_values"] = f"concat(array_repeat(double('nan'), {self.reach}), target_values)"
+        return columns
+
+    def of_window(self, origin: str, seen: str, horizon: int) -> dict[str, str]:
         """``calendar_codes`` and ``lag_values``, if there are any: one array per field or lag, over a window's periods.
 
-        The window has ``seen`` periods before element ``origin`` of ``target_values``, which lies at
-        ``position``. A lag that would end at or after the origin goes back by as many more lags as it takes,
-        so no future value is read. One that ends before the series gives NaN.
+        The window has ``seen`` periods before element ``origin`` of ``target_values``. A lag that would end at or
+        after the origin goes back by as many more lags as it takes, so no future value is read. One that ends
+        before the series gives NaN.
         """
-        periods, columns = f"sequence(-{seen}, {horizon - 1})", {}
-        if self.fields:
-            time = self.frequency.time_at(f"{position} + t * {self.frequency.step}")
-            columns["calendar_codes"] = [f"tinyint({CALENDAR_FIELDS[name][0].format(time)})" for name in self.fields]
-        if self.lags:
-            earlier = (f"get(target_values, {origin} + least(t, pmod(t, {lag})) - {lag})" for lag in self.lags)
-            columns["lag_values"] = [f"coalesce({value}, double('nan'))" for value in earlier]
-        return {
-            name: f"array({', '.join(f'transform({periods}, t -> {value})' for value in values)})"
-            for name, values in columns.items()
+
+        def lagged(lag: int) -> str:
+            now = f"{origin} + {self.reach - lag + 1}"
+            cycles = f"array_repeat(slice(_padded_values, {now}, {min(lag, horizon)}), {math.ceil(horizon / lag)})"
+            return f"concat(slice(_padded_values, {now} - {seen}, {seen}), slice(flatten({cycles}), 1, {horizon}))"
+
+        from_end = f"{origin} - {seen} - size(target_values) - {horizon}"
+        columns = {
+            "calendar_codes": [f"slice(_{name}_codes, {from_end}, {seen} + {horizon})" for name in self.fields],
+            "lag_values": [lagged(lag) for lag in self.lags],
         }
+        return {name: f"array({', '.join(values)})" for name, values in columns.items() if values}

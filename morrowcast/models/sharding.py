@@ -57,8 +57,8 @@ def _window_count(shape: WindowShape, schedule: Schedule) -> str:
 
 
 def training_windows(records: DataFrame, shape: WindowShape, schedule: Schedule) -> DataFrame:
-    count, inputs = _window_count(shape, schedule), shape.time_features
-    return covering_windows(records, shape.context, shape.horizon, count, shape.step, shape.min_context, inputs)
+    count, inputs = _window_count(shape, schedule), (shape.time_features, shape.feature_count)
+    return covering_windows(records, shape.context, shape.horizon, count, shape.step, shape.min_context, *inputs)
 
 
 def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame:
@@ -80,7 +80,7 @@ def train(records: DataFrame, learner: Learner, schedule: Schedule) -> DataFrame
 
 def apply(records: DataFrame, networks: DataFrame, shape: WindowShape, compute: Compute, columns: str) -> DataFrame:
     """Give the records the array ``columns`` that ``compute`` makes from their latest windows and weights."""
-    latest = latest_window(records, shape.context, shape.horizon, shape.step, shape.time_features)
+    latest = latest_window(records, shape.context, shape.horizon, shape.step, shape.time_features, shape.feature_count)
     return apply_to_windows(latest, networks, compute, carried_columns(records), columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from morrowcast.errors import require_integer
 from morrowcast.functions import arrays
-from morrowcast.functions.sql import literal, struct_of
+from morrowcast.functions.sql import aliased, literal, quote_all
 from morrowcast.functions.time_features import TimeFeatures
 from morrowcast.operators.blocks import BLOCK_COLUMNS, OWN_START, as_blocks
 from morrowcast.operators.frames import derive, derive_once
@@ -64,16 +64,23 @@ def window_layout(series: DataFrame, windows: RollingWindows) -> DataFrame:
     return derive(rows, test_points=tested).drop("points")
 
 
-def _window_at(origin: str, context: int, horizon: int, step: int, inputs: TimeFeatures) -> dict[str, str]:
+def _window_at(
+    origin: str, context: int, horizon: int, step: int, inputs: TimeFeatures, feature_count: int | None
+) -> dict[str, str]:
     """The window whose first forecast period is element ``origin`` of a record."""
     seen = f"least({origin}, {context})"
-    start, position = f"{origin} - {seen} + 1", f"next_position - (size(target_values) - {origin}) * {step}L"
+    start = f"{origin} - {seen} + 1"
+    if feature_count is None:
+        features = f"transform(feature_values, feature -> slice(feature, {start}, {seen} + {horizon}))"
+    else:
+        slices = (f"slice(feature_values[{nth}], {start}, {seen} + {horizon})" for nth in range(feature_count))
+        features = f"cast(array({', '.join(slices)}) AS array<array<double>>)"
     return {
         "context_values": f"slice(target_values, {start}, {seen})",
         "target_values": f"slice(target_values, {origin} + 1, {horizon})",
-        "feature_values": f"transform(feature_values, feature -> slice(feature, {start}, {seen} + {horizon}))",
-        "next_position": position,
-        **inputs.of_window(origin, position, seen, horizon),
+        "feature_values": features,
+        "next_position": f"next_position - (size(target_values) - {origin}) * {step}L",
+        **inputs.of_window(origin, seen, horizon),
     }
 
 
@@ -82,9 +89,27 @@ def _with_scale(windows: DataFrame) -> DataFrame:
     return derive(sized, scale=f"if(scale = 0, 1D, least(scale, {literal(sys.float_info.max)}))")
 
 
-def _windows_at(records: DataFrame, origins: str, fields: dict[str, str]) -> DataFrame:
+def _windows_at(
+    records: DataFrame,
+    origins: str,
+    context: int,
+    horizon: int,
+    step: int,
+    inputs: TimeFeatures = TimeFeatures(),
+    feature_count: int | None = None,
+) -> DataFrame:
+    """One row per record and element of ``origins``.
+
+    Within a lambda, every ``slice`` first unpacks its whole array. So the windows are cut by plain expressions,
+    and given the ``feature_count``, a window costs the same in a series of any length.
+    """
+    fields = _window_at("_origin", context, horizon, step, inputs, feature_count)
     kept = [name for name in records.columns if name not in fields]
-    return _with_scale(records.selectExpr(*kept, f"inline(transform({origins}, origin -> {struct_of(fields)}))"))
+    rows = derive_once(records, _origins=origins)
+    if shared := inputs.of_record(f"(size(target_values) - greatest(array_min(_origins) - {context}, 0))", horizon):
+        rows = derive_once(rows, **shared)
+    placed = rows.selectExpr("*", "explode(_origins) AS _origin")
+    return _with_scale(placed.selectExpr(*quote_all(kept), *aliased(fields)))
 
 
 def sliding_windows(
@@ -98,7 +123,7 @@ def sliding_windows(
     """
     earliest, latest = min_context or context, f"size(target_values) - {horizon}"
     origins = f"if({latest} >= {earliest}, sequence({latest}, {earliest}, -{stride}), array())"
-    return _windows_at(records, origins, _window_at("origin", context, horizon, step, TimeFeatures()))
+    return _windows_at(records, origins, context, horizon, step)
 
 
 def covering_windows(
@@ -109,6 +134,7 @@ def covering_windows(
     step: int,
     lead: int,
     inputs: TimeFeatures = TimeFeatures(),
+    feature_count: int | None = None,
 ) -> DataFrame:
     """``count`` evenly spaced windows per record, from the one after its first ``lead`` periods to its last.
 
@@ -120,15 +146,19 @@ def covering_windows(
     first, last = (f"least(greatest({end} * {gaps} DIV greatest({room}, 1), 0), {gaps})" for end in (skipped, seen))
     nearby = f"transform(sequence({first}, {last}), nth -> int({lead} + nth * {room} DIV {gaps} - first_index))"
     origins = f"filter({nearby}, own -> own + {horizon} > overlap AND own + {horizon} <= size(target_values))"
-    fields = _window_at("origin", context, horizon, step, inputs)
-    return _windows_at(as_blocks(records), origins, fields).drop(*BLOCK_COLUMNS)
+    return _windows_at(as_blocks(records), origins, context, horizon, step, inputs, feature_count).drop(*BLOCK_COLUMNS)
 
 
 def latest_window(
-    records: DataFrame, context: int, horizon: int, step: int, inputs: TimeFeatures = TimeFeatures()
+    records: DataFrame,
+    context: int,
+    horizon: int,
+    step: int,
+    inputs: TimeFeatures = TimeFeatures(),
+    feature_count: int | None = None,
 ) -> DataFrame:
     """The window that starts forecasting where each record ends; it has no target values."""
-    return _with_scale(derive_once(records, **_window_at("size(target_values)", context, horizon, step, inputs)))
+    return _windows_at(records, "array(size(target_values))", context, horizon, step, inputs, feature_count)
 
 
 def divide_by_scale(windows: DataFrame) -> DataFrame:

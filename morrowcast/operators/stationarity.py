@@ -154,22 +154,25 @@ def kpss_lags(length: str) -> str:
     return f"greatest(int(4 * pow(greatest({length}, 0) / 100, 0.25)), 1)"
 
 
+def _squared_running_sums(values: str) -> str:
+    step = "array(s[0] + v, s[1] + (s[0] + v) * (s[0] + v))"
+    return f"aggregate({values}, array(0D, 0D), (s, v) -> {step}, s -> s[1])"
+
+
 def kpss_test(records: DataFrame, values: str) -> DataFrame:
     """Add ``kpss_statistic`` for the array expression ``values``; null if that is null or constant.
 
-    Large values speak against a stable level. The long-run variance uses Bartlett weights.
+    Large values speak against a stable level. The long-run variance uses Bartlett weights, which makes it
+    a sum of squared moving sums: one pass over the series, however many lags there are.
     """
     rows = derive_once(records, _values=values)
     rows = derive_once(rows, _centre=arrays.mean("_values"), _lags=kpss_lags("size(_values)"))
     varies = "array_min(_values) < array_max(_values)"
     rows = derive_once(rows, _e=f"if({varies}, transform(_values, v -> v - _centre), NULL)")
-    squared_sums = (
-        "aggregate(_e, array(0D, 0D), (s, v) -> array(s[0] + v, s[1] + (s[0] + v) * (s[0] + v)), s -> s[1])"
-    )
-    covariance = "aggregate(sequence(0, size(_e) - 1), 0D, (s, t) -> s + _e[t] * coalesce(get(_e, t - lag), 0D))"
-    weight = "if(lag = 0, 1D, 2 * (1 - lag / (_lags + 1)))"
-    long_run = f"aggregate(sequence(0, _lags), 0D, (so_far, lag) -> so_far + {weight} * {covariance})"
-    statistic = f"if(_e IS NULL, NULL, try_divide({squared_sums}, size(_e) * {long_run}))"
+    # The running sums of these changes are the moving sums, from the first value's entry to the last one's exit.
+    changes = "zip_with(_e, concat(array_repeat(0D, _lags + 1), _e), (new, old) -> coalesce(new, 0D) - old)"
+    long_run = f"{_squared_running_sums(changes)} / (_lags + 1)"
+    statistic = f"if(_e IS NULL, NULL, try_divide({_squared_running_sums('_e')}, size(_e) * {long_run}))"
     return derive_once(rows, kpss_statistic=statistic).select(*records.columns, "kpss_statistic")
 
 

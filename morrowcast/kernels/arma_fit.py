@@ -309,7 +309,7 @@ class _Descent:
             bends[alike, :size], axes[alike, :size, :size] = np.linalg.eigh(curvature)
         return bends, axes
 
-    def step(self, fits: np.ndarray) -> np.ndarray:
+    def step(self, fits: np.ndarray, keep_at_bound: bool) -> np.ndarray:
         """Try one step for each of the fits, and return those that are not done. A step in vain is not counted."""
         layout, (bends, axes) = self.layout, self._axes(fits)
         slopes = np.einsum("nij,ni->nj", axes, self.gradient[fits] * self.is_used[fits])
@@ -335,6 +335,11 @@ class _Descent:
             self.is_used[fits[near]] &= ~is_held[layout.part[rows[near]], near[:, None]]
         is_pressing = presses.any(axis=0)
         self.at_bound[fits] |= is_pressing
+        if not keep_at_bound:
+            # A fit that ends at the bound is rejected whatever its error there, so that is not worked out.
+            free = np.flatnonzero(~is_pressing)
+            fits, bends, slopes, moves, radius = (own[free] for own in (fits, bends, slopes, moves, radius))
+            now, change, is_pressing = now.take(free, 1), change.take(free, 1), is_pressing[free]
         layout.shorten(now, change, ROOT_BOUND)
         gains = self.attempt(fits, now + change)
         expected = -np.einsum("nj,nj->n", moves, 2 * slopes + bends * moves)
@@ -387,8 +392,7 @@ def fit_orders(
     if len(active):
         descent.start(active, _starting_terms(layout, *moments)[:, active])
     while len(active := active[descent.steps[active] < max_iterations]):
-        active = descent.step(active)
-        active = active[keep_at_bound | ~descent.at_bound[active]]
+        active = descent.step(active, keep_at_bound)
 
     if sums is not None:
         _, ma_fades, _, seasonal_ma_fades = layout.is_beyond(descent.parameters, _FADING ** (1 / sums.lags))
